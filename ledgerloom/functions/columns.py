@@ -54,6 +54,12 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def fence(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """`evaluated_once` for several columns that `rows` already has. They move to the end."""
+    listed = ", ".join(names)
+    return rows.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
+
+
 def aggregate(rows: DataFrame, keys: Sequence[Column | str], *results: Column | str) -> DataFrame:
     """`groupBy(keys).agg(results)`, where each item is a column or a piece of SQL."""
     return rows.groupBy(*map(expression, keys)).agg(*map(expression, results))

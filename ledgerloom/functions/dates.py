@@ -10,7 +10,8 @@ from ledgerloom.functions.text import SPACE, strip
 
 _YEAR = r"((?!0000)\d{4})"
 _TIME = r"(?: (?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?"
-_DAY = rf"{SPACE}*+(?:(\d\d?)/(\d\d?)/{_YEAR}|{_YEAR}-(\d\d?)-(\d\d?)){_TIME}{SPACE}*+\z"
+_USUAL_DAY = r"^\d\d?+/\d\d?+/[12]\d\d\d\z"
+_DAY = rf"^{SPACE}*+(?:(\d\d?)/(\d\d?)/{_YEAR}|{_YEAR}-(\d\d?)-(\d\d?)){_TIME}{SPACE}*+\z"
 
 
 @remembered
@@ -21,9 +22,12 @@ def parse_day(text: ColumnOrName, extra_formats: tuple[str, ...] = ()) -> Column
     patterns) reads them. Each row is read on its own, so no row's format affects another's.
     """
     written = column(text).cast("string")
-    # One pass rewrites both forms as year-month-day, and anything else as two hyphens. Trying
-    # datetime patterns in turn would throw and catch an exception for each one that fails.
-    rewritten = F.regexp_replace(written, rf"(?s)^(?:{_DAY}|.*)", "$3$4-$1$5-$2$6")
+    # Both forms are rewritten as year-month-day and cast. Trying datetime patterns in turn would
+    # throw and catch an exception for each one that fails.
+    month_and_day = F.replace(F.substring_index(written, "/", 2), F.lit("/"), F.lit("-"))
+    usual = F.concat_ws("-", F.substring_index(written, "/", -1), month_and_day)
+    general = F.regexp_replace(written, _DAY, "$3$4-$1$5-$2$6")
+    rewritten = F.when(written.rlike(_USUAL_DAY), usual).when(written.rlike(_DAY), general)
     others = [F.try_to_timestamp(strip(written), F.lit(f)).cast("date") for f in extra_formats]
     return F.coalesce(rewritten.try_cast("date"), *others)
 

@@ -6,19 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnOrName, column, remembered
-from ledgerloom.functions.text import SPACE
+from ledgerloom.functions.text import strip
 
 # Six places keep fractions of a cent apart from zero. Sums widen to decimal(38,6), and being
 # exact they don't depend on how the rows are partitioned.
 MONEY = "decimal(28,6)"
 MONEY_TOTAL = "decimal(38,6)"
 
+# Text made only of these characters needs no checks beyond those of the decimal cast.
+_ORDINARY = r"^[-$(),.0-9]++\z"
+
 _DIGITS = r"(?:\d++\.?\d*+|\.\d++)"
-_NUMBER = rf"^{SPACE}*+([+-]?{_DIGITS}(?:[eE][+-]?0*\d{{1,4}})?){SPACE}*+\z"
+_NUMBER = rf"^[+-]?{_DIGITS}(?:[eE][+-]?0*\d{{1,4}})?\z"
 
 # Zero with any exponent, or any number with a vast negative one: a decimal cast refuses the
 # first, and takes minutes to round the second.
-_VANISHING = rf"^{SPACE}*+[+-]?(?:(?=[0.]++[eE]){_DIGITS}[eE][+-]?|{_DIGITS}[eE]-0*+\d{{4}})\d++"
+_VANISHING = rf"^[+-]?(?:(?=[0.]++[eE]){_DIGITS}[eE][+-]?|{_DIGITS}[eE]-0*+\d{{4}})\d++\z"
 
 
 @remembered
@@ -28,12 +31,17 @@ def parse_amount(amount: ColumnOrName) -> Column:
     Dollar signs, commas and closing parentheses are ignored wherever they stand, and an opening
     parenthesis is a minus sign. What remains must be a plain number below 10^22.
     """
-    bare = F.replace(column(amount).cast("string"), F.lit("("), F.lit("-"))
+    written = column(amount).cast("string")
+    bare = F.replace(written, F.lit("("), F.lit("-"))
     for ignored in "$,)":
         bare = F.replace(bare, F.lit(ignored))
-    number = F.get(F.regexp_extract_all(bare, F.lit(_NUMBER), 1), 0)
-    vanishes = bare.rlike(rf"{_VANISHING}{SPACE}*+\z")
-    return F.coalesce(number.try_cast(MONEY), F.when(vanishes, F.lit(0).cast(MONEY)))
+    stripped = strip(bare)
+    return (
+        F.when(written.rlike(_ORDINARY), bare)
+        .when(stripped.rlike(_VANISHING), "0")
+        .when(stripped.rlike(_NUMBER), stripped)
+        .try_cast(MONEY)
+    )
 
 
 @remembered

@@ -58,21 +58,26 @@ TYPE_ALIASES = {
 def account_code(account: ColumnOrName) -> Column:
     """The five digits that an account starts with, whatever follows them; else null."""
     written = column(account).cast("string")
-    digits = F.regexp_extract_all(written, F.lit(rf"^{SPACE}*+(\d{{5}})"), 1)
-    return F.get(digits, 0).cast("int")
+    padded = F.get(F.regexp_extract_all(written, F.lit(rf"^{SPACE}++(\d{{5}})"), 1), 0)
+    return F.when(written.rlike(r"^\d{5}"), written.substr(1, 5)).otherwise(padded).cast("int")
 
 
 @remembered
-def resolve_alias(spelling: ColumnOrName) -> Column:
-    """The type that a normalized spelling stands for; unknown spellings pass through."""
-    aliases = F.create_map(*[F.lit(text) for pair in TYPE_ALIASES.items() for text in pair])
-    return F.coalesce(F.try_element_at(aliases, column(spelling)), column(spelling))
+def _type_by_spelling() -> Column:
+    known = {name: name for rule in STANDARD_RULES for name in rule.types}
+    return F.str_to_map(F.lit(",".join(map(":".join, {**TYPE_ALIASES, **known}.items()))))
 
 
 @remembered
 def canonical_type(txn_type: ColumnOrName) -> Column:
-    """A loosely written transaction type in the spelling that the rules use."""
-    return resolve_alias(normalize_text(txn_type))
+    """A loosely written type, normalized and with aliases resolved. Unknown types pass through."""
+    normalized = normalize_text(txn_type)
+    # Nearly every row is recognized once it is lower-cased, and skips the normalizing.
+    return F.coalesce(
+        F.try_element_at(_type_by_spelling(), F.lower(column(txn_type))),
+        F.try_element_at(_type_by_spelling(), normalized),
+        normalized,
+    )
 
 
 @remembered

@@ -26,7 +26,9 @@ def _null_tokens() -> Column:
 @remembered
 def is_missing(text: ColumnOrName) -> Column:
     """True for null, empty text and the null tokens. A lone space is not missing."""
-    return F.coalesce(F.array_contains(_null_tokens(), column(text).cast("string")), F.lit(True))
+    written = column(text).cast("string")
+    is_short = F.octet_length(written) <= max(map(len, NULL_TOKENS))
+    return F.coalesce(is_short & F.array_contains(_null_tokens(), written), F.lit(True))
 
 
 @remembered

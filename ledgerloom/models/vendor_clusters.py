@@ -21,7 +21,7 @@ def cluster_vendors(
     shares = [f"avg(int(class_name = '{name}')) AS {name}_share" for name in MEASURE_OF_CLASS]
     counted = aggregate(reportable, ["vendor"], *shares, "count(*) AS n")
     vendors = materialize(counted.where(f"n >= {min_rows}").drop("n"))
-    if vendors.isEmpty():
+    if len(vendors.select(SHARES).distinct().take(2)) < 2:
         return vendors.withColumn("cluster", F.lit(0))
     points = vendors.withColumn("features", array_to_vector(F.array(*SHARES)))
     model = KMeans(k=clusters, predictionCol="cluster", seed=seed, tol=2e-3).fit(points)

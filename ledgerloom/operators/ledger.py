@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from ledgerloom import functions as L
-from ledgerloom.functions.columns import absent_columns, column, evaluated_once, remembered
+from ledgerloom.functions.columns import absent_columns, column, evaluated_once, fence, remembered
 from ledgerloom.functions.measures import MEASURE_OF_CLASS
 from ledgerloom.functions.money import MONEY
-from ledgerloom.functions.rules import STANDARD_RULES, Rule, resolve_alias
+from ledgerloom.functions.rules import STANDARD_RULES, Rule
 from ledgerloom.settings import DEFAULT_SEGMENT, TABLE_COLUMNS, DateRange, LedgerColumns, Segment
 
 HAS_DAY_AND_VENDOR = "txn_day IS NOT NULL AND vendor IS NOT NULL"
@@ -110,30 +110,18 @@ def filter_ledger(
     )
 
 
-@remembered
-def _classification(rules: tuple[Rule, ...]) -> Column:
-    """Code, type and class from one generator, for the reason that `evaluated_once` gives."""
-    verdict = F.struct(
-        F.col("_code").alias("account_code"),
-        F.col("_type").alias("canonical_type"),
-        L.classify("_code", "_type", rules).alias("class_name"),
-    )
-    return F.inline(F.array(verdict))
-
-
 def with_class(
     ledger: DataFrame,
     columns: LedgerColumns = TABLE_COLUMNS,
     rules: tuple[Rule, ...] = STANDARD_RULES,
 ) -> DataFrame:
     """Add `account_code`, `canonical_type` and `class_name`."""
-    spelt = {"_code": L.account_code(columns.account), "_type": L.normalize_text(columns.type)}
-    return (
-        ledger.withColumns(spelt)
-        .withColumn("_type", resolve_alias("_type"))
-        .select("*", _classification(rules))
-        .drop("_code", "_type")
-    )
+    read = {
+        "account_code": L.account_code(columns.account),
+        "canonical_type": L.canonical_type(columns.type),
+    }
+    classified = ledger.withColumns(read).withColumn("class_name", L.classify(*read, rules))
+    return fence(classified, [*read, "class_name"])
 
 
 def typed_ledger(

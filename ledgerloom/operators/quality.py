@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import functions as L
-from ledgerloom.functions.columns import aggregate, column, evaluated_once
+from ledgerloom.functions.columns import aggregate, column, evaluated_once, fence
 from ledgerloom.functions.measures import IS_CLASSIFIED, measure_totals, total_where
 from ledgerloom.operators.ledger import blank_missing, is_kept
 from ledgerloom.settings import DEFAULT_SEGMENT, TABLE_COLUMNS, DateRange, LedgerColumns, Segment
@@ -49,8 +49,10 @@ def with_faults(ledger: DataFrame, segment: Segment = DEFAULT_SEGMENT) -> DataFr
         "near_merch": ~L.equals_exactly("merch_type", segment.merch_type) & meant_merch,
         "near_category": ~L.equals_folded("category", segment.category) & meant_category,
     }
-    found = F.array(*[F.when(test, name).otherwise("") for name, test in faults.items()])
-    return blank_missing(ledger.withColumn("reasons", evaluated_once(F.array_remove(found, ""))))
+    found = ", ".join(f"if({name}, '{name}', '')" for name in faults)
+    tested = fence(ledger.withColumns(faults), faults)
+    reasons = F.expr(f"array_remove(array({found}), '')")
+    return blank_missing(tested.withColumn("reasons", evaluated_once(reasons)).drop(*faults))
 
 
 def count_faults(faulty: DataFrame) -> DataFrame:

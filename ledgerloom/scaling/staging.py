@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SMALLEST_SPLIT = 4 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This session's folder under `spark.checkpoint.dir`.
@@ -56,6 +58,17 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for_small_scan(scan: DataFrame, bytes_per_task: int) -> int | None:
+    """How many tasks a scan deserves if Spark would leave cores idle on it; None if it wouldn't.
+
+    Spark makes no split below 4 MB, and that much compressed input can be seconds of parsing.
+    """
+    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // bytes_per_task)
+    return tasks if tasks > 1 + size // _SMALLEST_SPLIT else None
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import functions as L
-from ledgerloom.functions.columns import aggregate, evaluated_once, remembered
+from ledgerloom.functions.columns import aggregate, evaluated_once, fence, remembered
 from ledgerloom.scaling.joins import broadcast_if_small
 from ledgerloom.scaling.staging import materialize
 from ledgerloom.settings import FILE_HEADERS, HEADER_OF_FIELD
@@ -222,6 +222,7 @@ def _pick_fields(blocks: DataFrame, places: Mapping[str, Column]) -> DataFrame:
         .withColumns({name: _unquoted(name) for name in places})
         .withColumns({name: L.null_if_missing(name) for name in places})
         .drop("fields")
+        .transform(fence, places)
     )
 
 

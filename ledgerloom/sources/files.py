@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import aggregate
 from ledgerloom.scaling.joins import broadcast_if_small
+from ledgerloom.scaling.staging import tasks_for_small_scan
 from ledgerloom.sources.filesystem import FileSystem, literal_path
 
+_BYTES_PER_TASK = 100_000
 _PIECE_CHARACTERS = 2_000_000
 _PIECE_LINES = 20_000
 
@@ -52,10 +54,12 @@ class FileTable(FileSource):
         return self._files.selectExpr("file_path", "bigint(length(file_bytes)) AS size_bytes")
 
     def contents(self, wanted: DataFrame | None = None) -> DataFrame:
-        if wanted is None:
-            return self._files
-        paths = broadcast_if_small(wanted.select("file_path"))
-        return self._files.join(paths, "file_path", "left_semi")
+        files = self._files
+        if wanted is not None:
+            paths = broadcast_if_small(wanted.select("file_path"))
+            files = files.join(paths, "file_path", "left_semi")
+        tasks = tasks_for_small_scan(self._files, _BYTES_PER_TASK)
+        return files.repartition(tasks, "file_path") if tasks else files
 
     def text_pieces(self, wanted: DataFrame) -> DataFrame:
         pieces = F.regexp_extract_all(F.col("file_bytes").cast("string"), F.lit(self._piece), 0)
@@ -102,7 +106,7 @@ class FileTree(FileSource):
         # one unnoticed. The scan's file index does hold it. `DataFrame.inputFiles` would fetch that
         # index from the JVM name by name, so it is fetched as one text.
         strings = getattr(self._spark._jvm, "org.apache.hadoop.util.StringUtils")
-        uris = pa.array(strings.join(" \n", self._scan._jdf.inputFiles()).split(" \n"))
+        uris = pa.array(strings.join("\n", self._scan._jdf.inputFiles()).split("\n"))
         indexed = self._spark.createDataFrame(pa.table({"uri": uris})).where("uri != ''")
         names = indexed.select(self._relative("uri"), F.lit(0))
         sizes = self._scan.select(self._relative(), F.col("length").alias("size_bytes"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom import functions as L
-from ledgerloom.functions.columns import aggregate, remembered
+from ledgerloom.functions.columns import aggregate, fence, remembered
 from ledgerloom.scaling.staging import materialize, ship_with_tasks
 from ledgerloom.sources.files import FileSource, FileTable
 from ledgerloom.sources.filesystem import FileSystem, literal_path
@@ -165,6 +165,7 @@ def records_of(decoded: DataFrame, headers: Mapping[str, str]) -> DataFrame:
         .withColumns({name: _field_under(header) for name, header in headers.items()})
         .withColumns({name: L.null_if_missing(name) for name in headers})
         .select("file_path", *headers)
+        .transform(fence, headers)
     )
 
 

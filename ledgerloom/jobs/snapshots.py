@@ -21,19 +21,23 @@ from ledgerloom.sources.store import Store
 EXTRACTS_PER_COMMIT = 64
 
 
-def _unhandled(records: DataFrame, store: Store, log: str, at_once: int) -> Iterator[DataFrame]:
-    """The stamped records of the extracts that the `log` table lacks, `at_once` extracts at a time.
+def _unhandled(
+    records: DataFrame, store: Store, log: str, at_once: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The extracts that the `log` table lacks and their stamped records, `at_once` at a time.
 
     The names go into a plain filter, so a source partitioned by file skips the handled ones.
     """
     arrived = snapshots.extracts_in(records)
     while True:
-        is_new_store = not store.has(log)
-        pending = arrived if is_new_store else arrived.join(store.read(log), "file_name", "left_anti")
-        names = [row.file_name for row in pending.orderBy("snapshot_ts").limit(at_once).collect()]
-        if names or is_new_store:
-            yield snapshots.stamped(records.where(F.col("file_name").isin(names)))
-        if len(names) < at_once:
+        is_first = not store.has(log)
+        pending = arrived if is_first else arrived.join(store.read(log), "file_name", "left_anti")
+        oldest = pending.orderBy("snapshot_ts").limit(at_once).toArrow()
+        if len(oldest) or is_first:
+            extracts = records.sparkSession.createDataFrame(oldest, pending.schema)
+            theirs = records.where(F.col("file_name").isin(oldest["file_name"].to_pylist()))
+            yield extracts, theirs.join(F.broadcast(extracts), "file_name")
+        if len(oldest) < at_once:
             return
 
 
@@ -46,10 +50,10 @@ def merge_snapshots(
     waiting together are merged together, so the table is rewritten once for all of them.
     """
     store = Store(records.sparkSession, output)
-    for new in _unhandled(records, store, "merged_extracts", extracts_per_merge):
+    for extracts, new in _unhandled(records, store, "merged_extracts", extracts_per_merge):
         with store.commit() as run:
             merge_no = f"{run.number} AS merge_no"
-            run.append("merged_extracts", snapshots.extracts_in(new).selectExpr(merge_no, "*"))
+            run.append("merged_extracts", extracts.selectExpr(merge_no, "*"))
             newest = run.read("merged_extracts").agg(F.max("snapshot_ts")).scalar()
             merged = snapshots.merge_lines(new, run.read("current_lines"), newest)
             counts = [f"count_if(effect = '{e}') AS {e}" for e in ("inserted", "updated", "deleted")]
@@ -77,7 +81,7 @@ def report_weeks(
     and by no other. `run_log` has each extract's name and row counts.
     """
     store = Store(records.sparkSession, output)
-    for new in _unhandled(records, store, "run_log", extracts_per_run):
+    for _, new in _unhandled(records, store, "run_log", extracts_per_run):
         totals = materialize(_reported_totals(new, segment))
         with store.commit() as run:
             entries = aggregate(

@@ -19,14 +19,14 @@ from ledgerloom.scaling.staging import materialize
 # Every clue starts as if it had been seen this often with the categories in their overall shares.
 _SMOOTHING = 3
 
-_AS_EVIDENCE = "map_from_entries(collect_list(struct(struct(label, prior), weight)))"
+_AS_EVIDENCE = "map_from_entries(collect_list(struct(label, struct(prior, weight))))"
 
 
 def predict_categories(ledger: DataFrame, cutoff: date) -> DataFrame:
     """A category and its `confidence` for each line that has none or was entered from `cutoff` on.
 
     Only lines entered before `cutoff` are learned from, so `known_category` on the later ones is a
-    fair test. Without any line to learn from there is no prediction.
+    fair test. Without any line to learn from, the prediction is empty text.
     """
     lines = (
         ledger.select(
@@ -46,13 +46,13 @@ def predict_categories(ledger: DataFrame, cutoff: date) -> DataFrame:
         "sum(n)", "min_by(label, struct(-n, label))", "max(n)"
     ).first()
     priors = broadcast_if_small(counts).selectExpr("label", f"n / {total or 1} AS prior")
-    fallback = F.struct(
-        F.lit(commonest).cast("string").alias("label"),
-        F.lit(most / total if total else 1.0).alias("prior"),
+    fallback = F.create_map(
+        F.lit(commonest or ""), F.expr(f"struct({most or 1} / {total or 1} AS prior, 0D AS weight)")
     )
     with_vendor = salted_join(asked, _vendor_evidence(training, priors), ["vendor"], "left")
     clued = salted_join(with_vendor, _memo_evidence(training, asked, priors), ["memo"], "left")
-    return _most_likely(clued.withColumn("by_default", F.create_map(fallback, F.lit(0.0))))
+    predicted = _most_likely(clued.withColumn("by_default", fallback))
+    return predicted.withColumn("commonest_category", F.lit(commonest or ""))
 
 
 def category_report(predictions: DataFrame) -> DataFrame:
@@ -97,19 +97,19 @@ def _memo_evidence(training: DataFrame, asked: DataFrame, priors: DataFrame) ->
 def _most_likely(clued: DataFrame) -> DataFrame:
     evidence = "by_default"
     for more in ("by_vendor", "by_memo"):
-        evidence = f"""map_zip_with({evidence}, coalesce({more}, by_default),
-                                    (category, a, b) -> coalesce(a, 0) + coalesce(b, 0))"""
-    # Rounding keeps the order in which tasks added the weights from deciding a tie.
-    scores = f"""transform(map_entries({evidence}),
-        e -> struct(round(ln(e.key.prior) + e.value, 9) AS score, e.key.label AS label))"""
+        evidence = f"""map_zip_with({evidence}, coalesce({more}, by_default), (category, a, b) ->
+            struct(coalesce(a.prior, b.prior) AS prior,
+                   coalesce(a.weight, 0) + coalesce(b.weight, 0) AS weight))"""
+    # Nine places keep the order in which tasks added the weights from deciding a tie.
+    scores = f"""transform(map_entries({evidence}), e ->
+        struct(rint(1e9 * (ln(e.value.prior) + e.value.weight)) / 1e9 AS score, e.key AS label))"""
     return (
-        clued.selectExpr("line_id", "label AS known_category", "by_default", f"{scores} AS scores")
+        clued.selectExpr("line_id", "label AS known_category", f"{scores} AS scores")
         .selectExpr("*", "array_max(scores) AS best")
         .selectExpr(
             "line_id",
             "known_category",
             "best.label AS predicted_category",
             "1 / aggregate(scores, 0D, (odds, s) -> odds + exp(s.score - best.score)) AS confidence",
-            "map_keys(by_default)[0].label AS commonest_category",
         )
     )

@@ -24,6 +24,8 @@ _ASPECTS = {
     "entry_time": "hour(entered_at) div 2 + if(weekday(entered_at) > 4, 12, 0)",
     "entry_delay": "sign(delay) * ceil(log2(1 + abs(delay)))",
 }
+_SLOTS = {aspect: f"{n * 10**6} + {aspect}" for n, aspect in enumerate(_ASPECTS)}
+
 REASONS = (*_ASPECTS, "type_for_vendor", "amount")
 
 
@@ -48,23 +50,31 @@ def score_postings(typed: DataFrame) -> DataFrame:
     others, prior = "(own_n - 1)", _PRIOR_POSTINGS
     mean = f"(own_sum - size + {prior} * kind_mean) / ({others} + {prior})"
     squares = f"(own_squares - size * size + {prior} * kind_squares) / ({others} + {prior})"
-    share_of_kind = f"kind_n / {max(lines.count(), 1)}"
+    kind_share = f"kind_n / {max(lines.count(), 1)}"
+    own_share = f"({others} + {prior} * {kind_share}) / (vendor_n - 1 + {prior})"
     surprises = {
-        **{
-            aspect: f"-ln((seen[{n * 10**6} + {aspect}] - 0.5) / kind_n)"
-            for n, aspect in enumerate(_ASPECTS)
-        },
-        "type_for_vendor": f"-ln(({others} + {prior} * {share_of_kind}) / (vendor_n - 1 + {prior}))",
-        # A Student's t with ten degrees of freedom on the log scale, whose tails forgive a little.
-        "amount": f"5.5 * log1p(pow(size - {mean}, 2) / (10 * ({squares} - pow({mean}, 2) + 0.01)))",
+        **{aspect: f"-ln((seen[{slot}] - 0.5D) / kind_n)" for aspect, slot in _SLOTS.items()},
+        # A type that is rare everywhere is mostly a typo, and only half of that rarity counts.
+        "type_for_vendor": f"greatest(ln({kind_share}) / 2 - ln({own_share}), 0)",
+        # Student's t on the log scale. An amount that is too small puts less money at risk.
+        "amount": "if(excess > 0, 10D, 3D) * log1p(excess * excess / (20 * variance))",
     }
     largest = ", ".join(f"struct({r}_surprise AS surprise, '{r}' AS reason)" for r in REASONS)
-    return known.selectExpr(
-        "line_id", *fields, *[f"round(double({v}), 6) AS {r}_surprise" for r, v in surprises.items()]
-    ).selectExpr(
-        "*",
-        " + ".join(f"{reason}_surprise" for reason in REASONS) + " AS score",
-        f"greatest({largest}).reason AS reason",
+    return (
+        known.selectExpr(
+            "*", f"size - {mean} AS excess", f"{squares} - pow({mean}, 2) + 0.01D AS variance"
+        )
+        .selectExpr(
+            "line_id",
+            *fields,
+            # Six places hide the order in which tasks happened to add up the sizes.
+            *[f"rint(1e6 * {value}) / 1e6 AS {r}_surprise" for r, value in surprises.items()],
+        )
+        .selectExpr(
+            "*",
+            " + ".join(f"{reason}_surprise" for reason in REASONS) + " AS score",
+            f"greatest({largest}).reason AS reason",
+        )
     )
 
 
@@ -86,7 +96,7 @@ def _vendor_habits(lines: DataFrame) -> DataFrame:
 
 def _type_habits(lines: DataFrame) -> DataFrame:
     """Per type, its sizes and how often each value of each aspect was `seen`, in a single map."""
-    slots = ", ".join(f"{n * 10**6} + {aspect}" for n, aspect in enumerate(_ASPECTS))
+    slots = ", ".join(_SLOTS.values())
     counted = aggregate(
         lines.selectExpr("kind", "size", f"explode(array({slots})) AS slot"),
         ["kind", "slot"],

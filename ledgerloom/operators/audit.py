@@ -10,8 +10,15 @@ from ledgerloom.functions.columns import aggregate, evaluated_once
 from ledgerloom.functions.money import MONEY
 from ledgerloom.operators.ledger import IS_POSTING, postings
 from ledgerloom.operators.settlements import bill_documents
-from ledgerloom.scaling.joins import salted_join
-from ledgerloom.scaling.running import group_sum, row_number, running_min, running_sum, with_running
+from ledgerloom.scaling.running import (
+    Windows,
+    group_sum,
+    per_key,
+    row_number,
+    running_min,
+    running_sum,
+    with_running,
+)
 
 
 def duplicate_bills(typed: DataFrame, within_days: int = 7) -> DataFrame:
@@ -21,28 +28,26 @@ def duplicate_bills(typed: DataFrame, within_days: int = 7) -> DataFrame:
     bills from the latest back, each bill takes one reading at its own place and one at the start
     of its window. Its twins are the bills passed in between.
     """
-    bills = bill_documents(typed).where("amount > 0")
-    readings = bills.withColumn("name", L.normalize_text("vendor")).selectExpr(
-        "name",
-        "amount",
-        "doc_number",
-        "vendor",
-        "bill_day",
-        f"stack(2, bill_day, true, date_sub(bill_day, {within_days}), false) AS (day, is_bill)",
-    )
-    walked = with_running(
-        readings,
-        ["name", "amount"],
-        [F.desc("day"), F.desc("is_bill"), F.desc("doc_number")],
-        passed=running_sum("int(is_bill)"),
-        earliest=running_min("if(is_bill, struct(day, doc_number), NULL)"),
-    )
-    return aggregate(
-        walked,
-        ["doc_number", "vendor", "bill_day", "amount"],
-        "max(passed) - min(passed) AS twin_count",
-        "min(earliest).doc_number AS first_twin",
-    ).where("twin_count > 0")
+
+    def count_twins(bills: DataFrame, windows: Windows) -> DataFrame:
+        readings = f"stack(2, bill_day, true, bill_day - {within_days}, false) AS (day, is_bill)"
+        walked = windows.running(
+            bills.selectExpr("*", readings),
+            [F.desc("day"), F.desc("is_bill"), F.desc("doc_number")],
+            passed=running_sum("int(is_bill)"),
+            earliest=running_min("if(is_bill, struct(day, doc_number), NULL)"),
+        )
+        return aggregate(
+            walked,
+            bills.columns,
+            "max(passed) - min(passed) AS twin_count",
+            "min(earliest).doc_number AS first_twin",
+        )
+
+    name = L.normalize_text("vendor").alias("name")
+    named = bill_documents(typed).select("doc_number", "vendor", "bill_day", "amount", name)
+    counted = per_key(named.where("amount > 0"), ["name", "amount"], count_twins)
+    return counted.where("twin_count > 0").drop("name")
 
 
 def unreversed_adjustments(typed: DataFrame) -> DataFrame:
@@ -51,19 +56,21 @@ def unreversed_adjustments(typed: DataFrame) -> DataFrame:
     With a group's negative postings ordered before its positive ones, a row number and two counts
     tell each posting's rank on its own side and the size of the other side.
     """
-    adjustments = postings(
-        typed.where("class_name = 'adjustments'"), "vendor", "account_code", "txn_day", "amount_value"
-    )
-    ranked = with_running(
-        adjustments.selectExpr("*", "abs(amount_value) AS size"),
-        ["vendor", "account_code", "size"],
-        ["amount_value", "txn_day", "line_id"],
-        place=row_number(),
-        negatives=group_sum("int(amount_value < 0)"),
-        positives=group_sum("int(amount_value > 0)"),
-    )
-    standing = ranked.where("if(amount_value < 0, place > positives, place - negatives > negatives)")
-    return standing.select(*adjustments.columns)
+
+    def left_standing(lines: DataFrame, windows: Windows) -> DataFrame:
+        return windows.running(
+            lines,
+            ["amount_value", "txn_day", "line_id"],
+            place=row_number(),
+            negatives=group_sum("int(amount_value < 0)"),
+            positives=group_sum("int(amount_value > 0)"),
+        ).where("if(amount_value < 0, place > positives, place - negatives > negatives)")
+
+    fields = ["vendor", "account_code", "txn_day", "amount_value"]
+    adjustments = typed.where("class_name = 'adjustments'")
+    sized = postings(adjustments, *fields).selectExpr("*", "abs(amount_value) AS size")
+    standing = per_key(sized, ["vendor", "account_code", "size"], left_standing)
+    return standing.select("line_id", *fields)
 
 
 def dormant_vendor_activity(
@@ -93,13 +100,16 @@ def dormant_vendor_activity(
     )
 
 
-def _with_lower_median(rows: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
-    """Add each group's exact lower median of a column, and its `members`, sorting it in slices."""
-    ranked = with_running(rows, group, [value, "line_id"], place=row_number(), n=group_sum("1L"))
-    medians = ranked.where("place = (n + 1) div 2").selectExpr(
-        *group, f"{value} AS {name}", "n AS members"
+def _with_lower_median(rows: DataFrame, windows: Windows, name: str, value: str) -> DataFrame:
+    """Add each key's exact lower median of a SQL value, and its number of `members`."""
+    ranked = windows.running(
+        rows.selectExpr("*", f"CAST({value} AS {MONEY}) AS measured"),
+        ["measured", "line_id"],
+        place=row_number(),
+        members=group_sum("1L"),
     )
-    return salted_join(ranked.select(*rows.columns), medians, group)
+    middle = "max(if(place = (members + 1) div 2, measured, NULL))"
+    return windows.spread(ranked, name, middle).drop("measured", "place")
 
 
 def amount_outliers(typed: DataFrame, min_postings: int = 10, spreads: int = 20) -> DataFrame:
@@ -108,20 +118,16 @@ def amount_outliers(typed: DataFrame, min_postings: int = 10, spreads: int = 20)
     The yardstick, `spread`, is the median distance from that median, which the outliers themselves
     can't inflate. Groups that are too small or have no spread are not judged.
     """
+    excess = "abs(amount_value) - median_size"
+
+    def outliers(lines: DataFrame, windows: Windows) -> DataFrame:
+        centred = _with_lower_median(lines, windows, "median_size", "abs(amount_value)")
+        judged = centred.where(f"members >= {min_postings}").drop("members")
+        measured = _with_lower_median(judged, windows, "spread", f"abs({excess})")
+        return measured.where(f"spread > 0 AND {excess} > {spreads} * spread").drop("members")
+
     group = ["vendor", "class_name"]
-    sized = postings(typed, *group, "amount_value").selectExpr("*", "abs(amount_value) AS size")
-    centred = (
-        _with_lower_median(sized, group, "size", "median_size")
-        .where(f"members >= {min_postings}")
-        .selectExpr(
-            "* EXCEPT (size, members)", f"CAST(abs(size - median_size) AS {MONEY}) AS distance"
-        )
-    )
-    return (
-        _with_lower_median(centred, group, "distance", "spread")
-        .where(f"spread > 0 AND abs(amount_value) > median_size + {spreads} * spread")
-        .select("line_id", *group, "amount_value", "median_size", "spread")
-    )
+    return per_key(postings(typed, *group, "amount_value"), group, outliers)
 
 
 def monetary_unit_sample(

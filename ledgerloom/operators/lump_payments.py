@@ -23,7 +23,7 @@ from ledgerloom.functions.money import MONEY_TOTAL
 from ledgerloom.operators.ledger import postings
 from ledgerloom.operators.settlements import IS_BILL_PAYMENT, IS_SETTLEMENT, bill_documents
 from ledgerloom.scaling.joins import salted_join
-from ledgerloom.scaling.running import running_max, running_sum, with_running
+from ledgerloom.scaling.running import Windows, per_key, running_max, running_sum
 from ledgerloom.scaling.staging import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -93,15 +93,17 @@ def _match_single_bills(payments: DataFrame, bills: DataFrame, max_age_days: int
         "name", "amount", "day", "doc_number", "line_id", "line_id IS NOT NULL AS is_payment"
     )
     in_time = ["day", "is_payment", "doc_number", "line_id"]
-    nested = with_running(
-        events, ["name", "amount"], in_time, depth=running_sum("if(is_payment, -1, 1)")
-    )
-    met = with_running(
-        nested.selectExpr("*", "depth + int(is_payment) AS level"),
-        ["name", "amount", "level"],
-        in_time,
-        bill=running_max("if(is_payment, NULL, struct(day, doc_number))"),
-    )
+
+    def meet(equal_amounts: DataFrame, windows: Windows) -> DataFrame:
+        nested = windows.running(equal_amounts, in_time, depth=running_sum("if(is_payment, -1, 1)"))
+        return windows.running(
+            nested.selectExpr("*", "depth + int(is_payment) AS level"),
+            in_time,
+            also_by=["level"],
+            bill=running_max("if(is_payment, NULL, struct(day, doc_number))"),
+        )
+
+    met = per_key(events, ["name", "amount"], meet)
     return met.where(f"is_payment AND datediff(day, bill.day) <= {max_age_days}").selectExpr(
         "line_id", "bill.doc_number", "amount AS allocated", "'single_bill' AS match_kind"
     )

@@ -16,7 +16,7 @@ from ledgerloom import functions as L
 from ledgerloom.functions.columns import aggregate
 from ledgerloom.functions.measures import total_where
 from ledgerloom.operators.ledger import postings
-from ledgerloom.scaling.running import running_min, running_sum, with_running
+from ledgerloom.scaling.running import Windows, per_key, running_min, running_sum
 
 IS_BILL = "(class_name = 'bill' AND canonical_type = 'vendor bill')"
 IS_BILL_PAYMENT = "(class_name = 'payment' AND canonical_type = 'bill payment')"
@@ -138,27 +138,26 @@ def fifo_payment_allocation(typed: DataFrame) -> DataFrame:
     lines = postings(
         sides, "vendor", "txn_day", "amount_value > 0 AS is_charge", "abs(amount_value) AS size"
     )
-    laid_out = with_running(
-        lines, ["vendor", "is_charge"], ["txn_day", "line_id"], upper=running_sum("size")
+    return per_key(lines, ["vendor"], _overlaps)
+
+
+def _overlaps(lines: DataFrame, windows: Windows) -> DataFrame:
+    laid_out = windows.running(
+        lines, ["txn_day", "line_id"], also_by=["is_charge"], high=running_sum("size")
     )
-    stretch = "struct(upper, size, line_id, txn_day)"
-    walked = with_running(
+    stretch = "struct(high - size AS low, line_id, txn_day)"
+    walked = windows.running(
         laid_out,
-        ["vendor"],
-        [F.desc("upper"), "is_charge"],
+        [F.desc("high"), "is_charge"],
         charge=running_min(f"if(is_charge, {stretch}, NULL)"),
         payment=running_min(f"if(is_charge, NULL, {stretch})"),
     )
-    return (
-        walked.where("charge IS NOT NULL AND payment IS NOT NULL")
-        .selectExpr(
-            "payment.line_id AS payment_line_id",
-            "charge.line_id AS charge_line_id",
-            "vendor",
-            "upper - greatest(charge.upper - charge.size, payment.upper - payment.size) AS allocated",
-            "datediff(payment.txn_day, charge.txn_day) AS days_between",
-        )
-        .where("allocated > 0")
+    return walked.where("high > charge.low AND high > payment.low").selectExpr(
+        "payment.line_id AS payment_line_id",
+        "charge.line_id AS charge_line_id",
+        "vendor",
+        "high - greatest(charge.low, payment.low) AS allocated",
+        "datediff(payment.txn_day, charge.txn_day) AS days_between",
     )
 
 

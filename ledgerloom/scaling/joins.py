@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from ledgerloom.scaling.staging import shuffle_width
 
 BROADCAST_ROWS = 200_000
+
+# No key is worth splitting below this many rows, whatever its share.
+MIN_HOT_ROWS = 20_000
+
 _MOST_QUANTILES = 4_000
 
 
@@ -33,10 +37,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     steps = min(4 * shuffle_width(rows.sparkSession), _MOST_QUANTILES)
     fractions = f"array({', '.join(f'{step / steps:.6f}D' for step in range(steps))})"
     sketch = rows.select(F.hash(*keys).alias("key")).selectExpr(
-        f"percentile_approx(key, {fractions}, {4 * steps})"
+        "count(*)", f"percentile_approx(key, {fractions}, {4 * steps})"
     )
-    quantiles = Counter(sketch.first()[0] or ())
-    return {key: 2 * share for key, share in quantiles.items() if share > 1}
+    total, quantiles = sketch.first()
+    shares = Counter(quantiles or ()).items()
+    return {key: 2 * n for key, n in shares if n > 1 and total * n / steps >= MIN_HOT_ROWS}
 
 
 def salted_join(

@@ -1,24 +1,30 @@
-"""Running totals and row numbers over groups too large for one task.
+"""Running totals and row numbers that stay spread out however large a group is.
 
 A plain window sends each group, or the whole table if there are no groups, to a single task.
-Here the rows are cut into evenly sized slices of the sort order instead. Each slice is windowed on
-its own, and the few groups that cross a slice boundary get the other slices' totals added.
+`with_running` cuts the rows into evenly sized slices of the sort order instead. Each slice is
+windowed on its own, and the few groups that cross a boundary get the other slices' totals added.
+
+Slicing costs a second shuffle, so `per_key` spends it on the hot keys alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import aggregate
+from ledgerloom.scaling.joins import hot_keys
 from ledgerloom.scaling.staging import materialize
 
 # How a slice's own result takes in what is carried from other slices, which may be null.
 _COMBINE = {"sum": "{} + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
 
+Order = Sequence[Column | str]
+
 
 class Running(NamedTuple):
     """An aggregate of a SQL expression, through the current row or over its whole group."""
@@ -27,6 +33,11 @@ class Running(NamedTuple):
     value: str
     whole_group: bool = False
 
+    def over(self, in_order: WindowSpec) -> Column:
+        last = Window.unboundedFollowing if self.whole_group else Window.currentRow
+        frame = in_order.rowsBetween(Window.unboundedPreceding, last)
+        return F.expr(f"{self.function}({self.value})").over(frame)
+
 
 def row_number() -> Running:
     return Running("sum", "1L")
@@ -50,10 +61,54 @@ def group_sum(value: str) -> Running:
     return Running("sum", value, whole_group=True)
 
 
+@dataclass(frozen=True)
+class Windows:
+    """Window functions over the rows of each key, in the way that suits how many rows that is."""
+
+    keys: tuple[str, ...]
+    are_hot: bool
+
+    def running(
+        self, rows: DataFrame, order: Order, also_by: Sequence[str] = (), **results: Running
+    ) -> DataFrame:
+        """Add `results` along `order`, per key and per any further columns."""
+        group = [*self.keys, *also_by]
+        if self.are_hot:
+            return with_running(rows, group, order, **results)
+        in_order = Window.partitionBy(*group).orderBy(*order)
+        return rows.withColumns({name: result.over(in_order) for name, result in results.items()})
+
+    def spread(self, rows: DataFrame, name: str, total: str) -> DataFrame:
+        """Give every row an aggregate, written in SQL, over all the rows of its key."""
+        keys = ", ".join(self.keys)
+        if not self.are_hot:
+            return rows.selectExpr("*", f"{total} OVER (PARTITION BY {keys}) AS {name}")
+        keyed = rows.selectExpr("*", f"struct({keys}) AS _key")
+        # One row per hot key, of which `hot_keys` can report only a bounded number.
+        totals = F.broadcast(aggregate(keyed, ["_key"], f"{total} AS {name}"))
+        return keyed.join(totals, "_key").drop("_key")
+
+
+def per_key(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Windows], DataFrame]
+) -> DataFrame:
+    """Apply `compute`, which must treat each key's rows on their own, to ordinary and hot keys.
+
+    Ordinary keys are shuffled once, for all the windows that `compute` uses. Hot ones are sliced.
+    """
+    rows = materialize(rows)
+    hot = hot_keys(rows, keys)
+    is_hot = F.hash(*keys).isin(list(hot))
+    ordinary = compute(rows.where(~is_hot).repartition(*keys), Windows(tuple(keys), are_hot=False))
+    if not hot:
+        return ordinary
+    return ordinary.unionByName(compute(rows.where(is_hot), Windows(tuple(keys), are_hot=True)))
+
+
 def with_running(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **results: Running
+    rows: DataFrame, group: Sequence[str], order: Order, **results: Running
 ) -> DataFrame:
-    """Add one column per entry of `results`, computed per `group` along `order`.
+    """Add one column per entry of `results`, computed per `group` along `order`, in slices.
 
     The order should be total within a group; rows that tie are taken in no particular order.
     """
@@ -73,23 +128,15 @@ def with_running(
 
 
 def _within_slices(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    results: dict[str, Running],
+    rows: DataFrame, group: Sequence[str], order: Order, results: dict[str, Running]
 ) -> DataFrame:
     """Each result within its slice. A group's first row there also holds its slice totals."""
     sliced = rows.repartitionByRange(*group, *order).selectExpr(
         "*", "spark_partition_id() AS _slice"
     )
     in_order = Window.partitionBy("_slice", *group).orderBy(*order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    own, totals = [], []
-    for name, result in results.items():
-        value = F.expr(f"{result.function}({result.value})")
-        own.append(value.over(whole if result.whole_group else so_far).alias(name))
-        totals.append(value.over(whole).alias(name))
+    own = [result.over(in_order).alias(name) for name, result in results.items()]
+    totals = [r._replace(whole_group=True).over(in_order).alias(n) for n, r in results.items()]
     part = F.when(F.row_number().over(in_order) == 1, F.struct(*totals))
     key = F.expr(f"struct({', '.join(group) or '0 AS everything'}) AS _group")
     return sliced.select("*", *own, key, part.alias("_part"))

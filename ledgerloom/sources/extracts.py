@@ -24,7 +24,7 @@ from ledgerloom.settings import FILE_HEADERS, HEADER_OF_FIELD
 from ledgerloom.sources.files import FileSource, FileTree
 from ledgerloom.sources.filesystem import FileSystem, literal_path
 
-LARGE_FILE_BYTES = 16 * 2**20
+LARGE_FILE_BYTES = 32 * 2**20
 
 ALL_HEADERS = {**HEADER_OF_FIELD, "doc_number": "Document Number", "memo": "Memo"}
 FILE_COLUMNS = ("file_path", "folder", "file_name", "snapshot_ts")

@@ -8,7 +8,6 @@ import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime, timedelta
-from functools import reduce
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -21,6 +20,12 @@ ship_with_tasks(__name__)
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
+# Members above this size are parsed piece by piece, which is slower but needs little memory.
+_STREAMED_BYTES = 4 * 2**20
+
+# XML can't hold most control characters, so the format spells them _xHHHH_.
+_NEEDS_SPELLING = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
+
 # The built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 
@@ -65,7 +70,7 @@ class Workbook:
         sheets = book.findall("{*}sheets/{*}sheet")
         self.sheet_names = [_unescaped(sheet.get("name", "")) for sheet in sheets]
         links = [{key.rpartition("}")[2]: v for key, v in s.items()}["id"] for s in sheets]
-        self._sheets = [archive.getinfo(relations[link][1]) for link in links]
+        self._sheets = [archive.getinfo(relations[link][1]).filename for link in links]
         tab = _attribute(book, "{*}bookViews/{*}workbookView", "activeTab")
         self.active_index = int(tab) + 1 if tab.isdecimal() and int(tab) < len(sheets) else 1
         self._is_1904 = _attribute(book, "{*}workbookPr", "date1904") in ("1", "true")
@@ -80,7 +85,7 @@ class Workbook:
             namespace, number = row.tag[:-3], row.get("r", "")
             row_index = int(number) if number.isdecimal() else row_index + 1
             col_index, cells = 0, []
-            for cell in row.iterfind(namespace + "c"):
+            for cell in row:
                 address = cell.get("r", "")
                 letters = address.rstrip("0123456789")
                 col_index = _column_number(letters) if letters else col_index + 1
@@ -159,11 +164,14 @@ class Workbook:
     def _tree(self, member: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(member))
 
-    def _elements(self, member: str | zipfile.ZipInfo, name: str) -> Iterator[ElementTree.Element]:
-        qualified = "}" + name
+    def _elements(self, member: str, name: str) -> Iterator[ElementTree.Element]:
+        if self._archive.getinfo(member).file_size <= _STREAMED_BYTES:
+            root = self._tree(member)
+            yield from root.iter(root.tag[: root.tag.find("}") + 1] + name)
+            return
         with self._archive.open(member) as stream:
             for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith(qualified) or element.tag == name:
+                if element.tag.rpartition("}")[2] == name:
                     yield element
                     element.clear()
 
@@ -176,6 +184,8 @@ def _attribute(root: ElementTree.Element, path: str, name: str) -> str:
 def _joined_runs(item: ElementTree.Element) -> str:
     """The text of a string item, without its phonetic guides."""
     plain, run = item.tag[:-2] + "t", item.tag[:-2] + "r"
+    if len(item) == 1 and item[0].tag == plain:
+        return _unescaped(item[0].text or "")
     parts = (p.text if p.tag == plain else p.findtext(plain) for p in item if p.tag in (plain, run))
     return _unescaped("".join(filter(None, parts)))
 
@@ -187,7 +197,10 @@ def _unescaped(text: str) -> str:
 
 
 def _column_number(letters: str) -> int:
-    return reduce(lambda number, letter: 26 * number + ord(letter) % 32, letters, 0)
+    number = 0
+    for letter in letters:
+        number = 26 * number + ord(letter) % 32
+    return number
 
 
 def _column_letters(number: int) -> str:
@@ -252,7 +265,5 @@ def write_workbook(out: BinaryIO, sheet_name: str, rows: Iterable[Sequence]) ->
 def _cell_xml(address: str, value: object) -> str:
     if not isinstance(value, str):
         return f'<c r="{address}"><v>{value}</v></c>'
-    # XML can't hold most control characters, so the format spells them _xHHHH_.
-    unsafe = r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})"
-    text = escape(re.sub(unsafe, lambda m: f"_x{ord(m[0]):04X}_", value), {"\r": "&#13;"})
+    text = escape(_NEEDS_SPELLING.sub(lambda m: f"_x{ord(m[0]):04X}_", value), {"\r": "&#13;"})
     return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'

@@ -28,6 +28,11 @@ TYPES = ["Bill", "Bill Payment", "Journal"] * 4 + [
     "Item Receipt", "Bill Credit", "Vendor Credit", "VendorPrepayment", "Jöurnal", "bill paid", " ",
     "Vendor Prepayment Application", None,
 ]
+EQUAL_AMOUNTS = [
+    {"txn_type": "Bill", "gl_account": "21110", "amount": "100"},
+    {"txn_type": "Journal", "gl_account": None, "amount": "100"},
+    {"txn_type": "Journal", "gl_account": None, "amount": "-100"},
+]
 DAYS = [date(2025, 8, 25) - timedelta(n) for n in (0, 1, 2, 7, 8, 9, 31, 61, 62, 241, 242, 422, 900)]
 HEADERS = [
     "Period 1- Week 1", "period 01 - week 004", "Period 9- Week 4", "Period 7- Week 28", "Notes",
@@ -63,6 +68,9 @@ def _ledger(random: Random) -> list[dict]:
             "memo": random.choice([None, " ", 'a,"b"\\', "x\ry\r\nz\n", "# note", '"', "é" * 5000]),
             "entered_at": datetime.combine(random.choice(DAYS), datetime.min.time()) + delay,
         }
+        if line_id % 5 == 0:
+            line |= {"vendor_name": "Hotspot Supply", "doc_number": f"E{line_id}"}
+            line |= random.choice(EQUAL_AMOUNTS)
         rows += [line] * (400 if line_id == 7 else random.choice([1] * 9 + [3]))
     return rows
 

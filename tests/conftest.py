@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from ledgerloom import build_session
+from ledgerloom.scaling import joins
 from tests.awkward import write_awkward_tables
 
 
@@ -43,3 +44,17 @@ def awkward_tables(tables, tmp_path_factory) -> str:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "job output")
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make small data take the ways that large data takes: keys are hot and nothing is small."""
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    settings = {"spark.sql.shuffle.partitions": "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -11,17 +11,6 @@ from ledgerloom.scaling import graphs, joins, running, similarity, staging
 from tests.support import assert_rows, frame
 
 
-@pytest.fixture
-def wide_shuffles(spark):
-    settings = {"spark.sql.shuffle.partitions": "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have one key, and another third have none."""
@@ -31,7 +20,7 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("group", [["key"], []])
-def test_running_results_equal_a_plain_window(skewed, wide_shuffles, group):
+def test_running_results_equal_a_plain_window(skewed, as_if_large, group):
     found = running.with_running(
         skewed,
         group,
@@ -51,12 +40,12 @@ def test_running_results_equal_a_plain_window(skewed, wide_shuffles, group):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, skewed, wide_shuffles, how):
+def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
     lookup = spark.range(600).selectExpr("id % 300 AS key", "id AS extra")
     assert_rows(joins.salted_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
-def test_a_salted_join_spreads_only_the_hot_keys(skewed, wide_shuffles):
+def test_a_salted_join_spreads_only_the_hot_keys(skewed, as_if_large):
     assert len(joins.hot_keys(skewed, ["key"])) == 2 and not joins.hot_keys(skewed, ["id"])
     joined = joins.salted_join(skewed, skewed.groupBy("key").count(), ["key"], "left")
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("count"))

@@ -14,6 +14,23 @@ def test_query_matches_its_sql(spark, awkward_tables, name):
     assert_matches_sql(named_queries()[name](spark, awkward_tables), name, awkward_tables)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "amount_outliers",
+        "document_families",
+        "duplicate_bills",
+        "fifo_payment_allocation",
+        "journal_chains",
+        "load_latest_extract",
+        "requested_range_totals",
+        "unreversed_adjustments",
+    ],
+)
+def test_the_ways_for_large_data_give_the_same_rows(spark, awkward_tables, as_if_large, name):
+    assert_matches_sql(named_queries()[name](spark, awkward_tables), name, awkward_tables)
+
+
 def test_sql_files_also_run_unexpanded(tables):
     folder, connection = files("ledgerloom.plans") / "sql", database(tables)
     expected = connection.sql(statement("vendor_totals")).fetchall()

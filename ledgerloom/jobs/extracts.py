@@ -63,13 +63,13 @@ def summarize_folders(
     """
     source = file_source(spark, root, skip_unreadable=True)
     folders = materialize(extracts.newest_extracts(source.listing()))
-    blocks = extracts.read_blocks(source, folders.where("status = 'ok'"))
+    blocks = extracts.read_blocks(source.only(folders.where("status = 'ok'")))
     totals = materialize(summarize_extracts(blocks, days, segment))
     states = totals.where("vendor IS NULL").select("folder", "state")
     outcomes = folders.join(states, "folder", "left").selectExpr(
         "folder", "file_name", "if(status = 'ok', coalesce(state, 'unreadable'), status) AS reason"
     )
-    summaries = totals.where("vendor IS NOT NULL").select("folder", "vendor", "file_name", *MEASURES)
+    summaries = totals.select("folder", "vendor", "file_name", *MEASURES).dropna(subset="vendor")
     store = Store(spark, output)
     with store.commit() as run:
         run.upsert("summaries", summaries, ["folder"], clear=folders)
@@ -93,7 +93,8 @@ def ingest_archive(
         pending = _not_yet_handled(listed, store.read("files")) if store.has("files") else listed
         waiting = pending.count()
         if waiting > files_per_commit:
-            pending = materialize(pending.orderBy("snapshot_ts", "file_path").limit(files_per_commit))
+            oldest_first = pending.orderBy("snapshot_ts", "file_path")
+            pending = materialize(oldest_first.limit(files_per_commit))
         if waiting or not store.has("files"):
             with store.commit() as run:
                 _ingest(source, pending, run)
@@ -107,7 +108,7 @@ def _not_yet_handled(listed: DataFrame, handled: DataFrame) -> DataFrame:
 
 
 def _ingest(source: FileSource, pending: DataFrame, run: Run) -> None:
-    blocks = extracts.read_blocks(source, pending.where("snapshot_ts IS NOT NULL"))
+    blocks = extracts.read_blocks(source.only(pending.where("snapshot_ts IS NOT NULL")))
     states = extracts.file_states(blocks).select("file_path", "state", "record_count")
     handled = pending.join(states, "file_path", "left").selectExpr(
         "file_path",
@@ -130,4 +131,5 @@ def _ingest(source: FileSource, pending: DataFrame, run: Run) -> None:
         "date(snapshot_ts) AS snapshot_day",
     )
     run.append("archive", archived, partition_by=["snapshot_day"])
-    run.append("quarantine", run.append("files", handled).where("reason IS NOT NULL"))
+    rejected = run.append("files", handled).where("reason IS NOT NULL")
+    run.upsert("quarantine", rejected, ["file_path"], clear=pending)

@@ -11,7 +11,7 @@ from ledgerloom.functions.measures import MEASURES, SUMMARY_HEADINGS, total_wher
 from ledgerloom.operators import quality, sketches, summary, trends
 from ledgerloom.operators.calendar import fiscal_weeks
 from ledgerloom.operators.ledger import filter_ledger, reportable_rows, typed_ledger
-from ledgerloom.scaling.staging import materialize, shuffle_width
+from ledgerloom.scaling.staging import materialize
 from ledgerloom.settings import DEFAULT_SEGMENT, Segment
 from ledgerloom.sources.csv_files import write_csv
 from ledgerloom.sources.store import Store
@@ -73,7 +73,7 @@ def backfill_weekly_totals(
     if only_missing and store.has("weekly_totals"):
         done = store.read("weekly_totals").select(*_WEEK).distinct()
         rows, scope = rows.join(done, _WEEK, "left_anti"), None
-    laid_out = rows.repartitionByRange(shuffle_width(spark), *_WEEK, "vendor")
+    laid_out = rows.repartitionByRange(spark.sparkContext.defaultParallelism, *_WEEK, "vendor")
     with store.commit() as run:
         run.upsert("weekly_totals", laid_out, _WEEK, clear=scope, partition_by=_WEEK)
         run.replace("coverage", coverage)
@@ -92,7 +92,8 @@ def export_summary_workbooks(
     The files are in `Store.folder("workbooks")`, and a rerun replaces them all at once. Raises
     SheetTooLongError, and changes nothing, if a week has more vendors than a sheet has rows.
     """
-    totals = trends.vendor_weekly_totals(reportable_rows(typed_ledger(ledger), segment), fiscal_years)
+    reportable = reportable_rows(typed_ledger(ledger), segment)
+    totals = trends.vendor_weekly_totals(reportable, fiscal_years)
     sheets = totals.where("fiscal_year IS NOT NULL").selectExpr(
         "format_string('FY%d_W%02d.xlsx', fiscal_year, fiscal_week) AS file_name",
         "week_label AS sheet_name",

@@ -17,7 +17,8 @@ from ledgerloom.sources.store import Store
 
 
 def _with_new_header(accepted: DataFrame, columns: list[str]) -> DataFrame:
-    return accepted.withColumn("headers", F.expr("array_append(headers, next_label)")).select(columns)
+    headers = F.expr("array_append(headers, next_label)")
+    return accepted.withColumn("headers", headers).select(columns)
 
 
 def extend_listings(

@@ -13,7 +13,9 @@ from ledgerloom.settings import DEFAULT_SEGMENT, DateRange, Segment
 from ledgerloom.sources.store import Store
 
 
-def _publish(predictions: DataFrame, report: Callable[[DataFrame], DataFrame], output: str) -> Store:
+def _publish(
+    predictions: DataFrame, report: Callable[[DataFrame], DataFrame], output: str
+) -> Store:
     store = Store(predictions.sparkSession, output)
     with store.commit() as run:
         run.replace("report", report(run.replace("predictions", predictions)))

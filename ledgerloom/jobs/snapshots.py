@@ -50,13 +50,13 @@ def merge_snapshots(
     waiting together are merged together, so the table is rewritten once for all of them.
     """
     store = Store(records.sparkSession, output)
+    counts = [f"count_if(effect = '{e}') AS {e}" for e in ("inserted", "updated", "deleted")]
     for extracts, new in _unhandled(records, store, "merged_extracts", extracts_per_merge):
         with store.commit() as run:
             merge_no = f"{run.number} AS merge_no"
             run.append("merged_extracts", extracts.selectExpr(merge_no, "*"))
             newest = run.read("merged_extracts").agg(F.max("snapshot_ts")).scalar()
             merged = snapshots.merge_lines(new, run.read("current_lines"), newest)
-            counts = [f"count_if(effect = '{e}') AS {e}" for e in ("inserted", "updated", "deleted")]
             run.append("merges", run.replace("current_lines", merged).selectExpr(merge_no, *counts))
     return store
 
@@ -101,8 +101,11 @@ def report_weeks(
                 "max_by(run_no, snapshot_ts) AS run_no",
             ).where(f"run_no = {run.number}")
             # This run wins at most one week for each of its extracts.
-            rows = totals.join(F.broadcast(won), "snapshot_ts", "left_semi").where("vendor IS NOT NULL")
-            report = rows.select("week_start", "vendor", "snapshot_ts", *MEASURES)
+            report = (
+                totals.join(F.broadcast(won), "snapshot_ts", "left_semi")
+                .where("vendor IS NOT NULL")
+                .select("week_start", "vendor", "snapshot_ts", *MEASURES)
+            )
             run.upsert("weekly_report", report, ["week_start"], won, partition_by=["week_start"])
     return store
 

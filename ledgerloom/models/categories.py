@@ -74,7 +74,8 @@ def _weights(sightings: DataFrame, clue: str, priors: DataFrame) -> DataFrame:
 
 
 def _vendor_evidence(training: DataFrame, priors: DataFrame) -> DataFrame:
-    return aggregate(_weights(training, "vendor", priors), ["vendor"], f"{_AS_EVIDENCE} AS by_vendor")
+    weights = _weights(training, "vendor", priors)
+    return aggregate(weights, ["vendor"], f"{_AS_EVIDENCE} AS by_vendor")
 
 
 def _memo_evidence(training: DataFrame, asked: DataFrame, priors: DataFrame) -> DataFrame:
@@ -110,6 +111,6 @@ def _most_likely(clued: DataFrame) -> DataFrame:
             "line_id",
             "known_category",
             "best.label AS predicted_category",
-            "1 / aggregate(scores, 0D, (odds, s) -> odds + exp(s.score - best.score)) AS confidence",
+            "1 / aggregate(scores, 0D, (sum, s) -> sum + exp(s.score - best.score)) AS confidence",
         )
     )

@@ -22,6 +22,9 @@ HISTORY_BLOCKS = 13
 _TRAINING_STEPS = 6
 _MIN_TRAINING_ROWS = 50
 
+# The logarithm of the largest total that a decimal can hold.
+_HIGHEST_LEVEL = 73
+
 
 def _faded_mean(value: str, fade: float) -> str:
     """The mean over the history, idle blocks included, each weighing `fade` times the next."""
@@ -72,15 +75,14 @@ def forecast_bills(reportable: DataFrame, cutoff: date) -> DataFrame:
     if training.count() >= _MIN_TRAINING_ROWS:
         examples = training.withColumn("features", array_to_vector("history"))
         model = LinearRegression(regParam=0.01, solver="normal").fit(examples)
-        terms = [f"{weight:.9f}D * history[{n}]" for n, weight in enumerate(model.coefficients)]
-        level = " + ".join([f"{model.intercept:.9f}D", *terms])
-    return cases.where("step = 0").selectExpr(
-        "vendor", "previous", "actual", f"round(expm1(least(greatest({level}, 0), 75)), 2) AS forecast"
-    )
+        terms = [f"{weight:.6f}D * history[{n}]" for n, weight in enumerate(model.coefficients)]
+        level = " + ".join([f"{model.intercept:.6f}D", *terms])
+    forecast = f"round(expm1(least(greatest({level}, 0), {_HIGHEST_LEVEL})), 2) AS forecast"
+    return cases.where("step = 0").selectExpr("vendor", "previous", "actual", forecast)
 
 
 def forecast_report(forecasts: DataFrame) -> DataFrame:
-    """The summed squared log error, beside that of repeating `previous` and of the best constant."""
+    """The summed squared log error, beside those of `previous` and of the best constant."""
 
     def error(prediction: str) -> str:
         return f"sum(pow(log1p({prediction}) - log1p(actual), 2))"

@@ -59,7 +59,7 @@ def predict_late_payments(typed: DataFrame, due: DateRange) -> DataFrame:
         model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(
             examples.withColumn("features", array_to_vector("features"))
         )
-        terms = [f"{weight:.6f}D * {f}" for weight, f in zip(model.coefficients.toArray(), features)]
+        terms = [f"{weight:.6f}D * {value}" for weight, value in zip(model.coefficients, features)]
         risk = f"1 / (1 + exp(-({' + '.join([f'{model.intercept:.6f}D', *terms])})))"
     return cases.where("NOT is_past").selectExpr(
         "doc_number", "vendor", "due_day", "was_late", f"round({risk}, {_RISK_PLACES}) AS risk"
@@ -71,7 +71,8 @@ def late_payment_report(predictions: DataFrame) -> DataFrame:
     levels = aggregate(
         predictions, ["risk"], "count_if(was_late) AS late", "count_if(NOT was_late) AS timely"
     )
-    return levels.selectExpr("*", "sum(timely) OVER (ORDER BY risk) - timely / 2 AS below").selectExpr(
+    ranked = levels.selectExpr("*", "sum(timely) OVER (ORDER BY risk) - timely / 2 AS below")
+    return ranked.selectExpr(
         "coalesce(sum(late + timely), 0) AS bills",
         "coalesce(sum(late), 0) AS late_bills",
         "try_divide(sum(late * below), double(sum(late)) * sum(timely)) AS area_under_roc",

@@ -15,16 +15,21 @@ SHARES = [f"{name}_share" for name in MEASURE_OF_CLASS]
 
 
 def cluster_vendors(
-    reportable: DataFrame, clusters: int = 4, min_rows: int = 10, seed: int = 7
+    reportable: DataFrame, clusters: int = 4, min_rows: int = 10, starts: int = 2
 ) -> DataFrame:
-    """Each vendor with enough rows: the share of them in each class, and its k-means `cluster`."""
+    """Each vendor with enough rows: the share of them in each class, and its k-means `cluster`.
+
+    K-means can settle on a poor grouping, so it is started several times and the tightest is kept.
+    """
     shares = [f"avg(int(class_name = '{name}')) AS {name}_share" for name in MEASURE_OF_CLASS]
     counted = aggregate(reportable, ["vendor"], *shares, "count(*) AS n")
     vendors = materialize(counted.where(f"n >= {min_rows}").drop("n"))
     if len(vendors.select(SHARES).distinct().take(2)) < 2:
         return vendors.withColumn("cluster", F.lit(0))
     points = vendors.withColumn("features", array_to_vector(F.array(*SHARES)))
-    model = KMeans(k=clusters, predictionCol="cluster", seed=seed, tol=2e-3).fit(points)
+    kmeans = KMeans(k=clusters, predictionCol="cluster", tol=5e-3)
+    fitted = [kmeans.setSeed(seed).fit(points) for seed in range(starts)]
+    model = min(fitted, key=lambda candidate: candidate.summary.trainingCost)
     return model.transform(points).drop("features")
 
 

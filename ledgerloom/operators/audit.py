@@ -76,7 +76,7 @@ def unreversed_adjustments(typed: DataFrame) -> DataFrame:
 def dormant_vendor_activity(
     typed: DataFrame, idle_days: int = 180, follow_days: int = 30
 ) -> DataFrame:
-    """Each day on which a vendor came back after `idle_days`, and what was paid to it soon after."""
+    """Each day on which a vendor came back after `idle_days`, and what it was paid soon after."""
     # Only payments are summed, so other postings collapse to one row a day before the shuffle.
     lines = typed.where(IS_POSTING).selectExpr(
         "vendor",
@@ -85,11 +85,12 @@ def dormant_vendor_activity(
         "if(class_name = 'payment', amount_value, 0) AS paid",
     )
     keyed = lines.distinct().withColumn("vendor_key", evaluated_once(L.normalize_text("vendor")))
-    days = aggregate(keyed.where("vendor_key != ''"), ["vendor_key", "txn_day"], "sum(paid) AS paid")
+    days = aggregate(keyed, ["vendor_key", "txn_day"], "sum(paid) AS paid")
     in_time = "PARTITION BY vendor_key ORDER BY day_no"
     following = f"RANGE BETWEEN CURRENT ROW AND {follow_days - 1} FOLLOWING"
     return (
-        days.selectExpr("*", "unix_date(txn_day) AS day_no")
+        days.where("vendor_key != ''")
+        .selectExpr("*", "unix_date(txn_day) AS day_no")
         .selectExpr(
             "vendor_key",
             "txn_day AS resumed_day",
@@ -144,9 +145,6 @@ def monetary_unit_sample(
     laid_out = with_running(
         payments, [], ["txn_day", "line_id"], running_total=running_sum("abs(amount_value)")
     )
-
-    def points_up_to(total: str) -> str:
-        return f"({total} + {interval - first_point}) div {interval}"
-
-    hits = f"{points_up_to('running_total')} - {points_up_to('running_total - abs(amount_value)')}"
+    since_point = f"(running_total - abs(amount_value) + {interval - first_point}) % {interval}"
+    hits = f"({since_point} + abs(amount_value)) div {interval}"
     return laid_out.selectExpr("*", f"{hits} AS hits").where("hits > 0")

@@ -74,7 +74,8 @@ def _numeric_cells(decoded: DataFrame) -> DataFrame:
         name = F.replace(F.regexp_replace(prefix, r"^'|'?!\z", ""), F.lit("''"), F.lit("'"))
         exact = F.array_position("sheet_names", name)
         caseless = F.array_position(F.transform("sheet_names", lambda n: F.lower(n)), F.lower(name))
-        sheet = F.when(prefix == "", F.col("sheet_index")).when(exact > 0, exact).otherwise(caseless)
+        named = F.when(exact > 0, exact).otherwise(caseless)
+        sheet = F.when(prefix == "", F.col("sheet_index")).otherwise(named)
         text = F.upper(F.regexp_replace(term, rf"{_SHEET}|(?i)SUM\(|[\s$)]", ""))
         return F.struct(sheet.cast("int").alias("sheet_index"), text.alias("text"))
 
@@ -121,7 +122,7 @@ def _dependencies(cells: DataFrame) -> DataFrame:
 
 
 def _cover(terms: DataFrame, cells: DataFrame) -> DataFrame:
-    """Join each cell or range to the cells in it, tile by tile within the used part of its sheet."""
+    """Join each cell or range to the cells in it, tile by tile over the used part of a sheet."""
 
     def corner(end: int, open_row: int, open_column: int) -> tuple[str, str]:
         place = f"substring_index(text, ':', {end})"
@@ -132,6 +133,9 @@ def _cover(terms: DataFrame, cells: DataFrame) -> DataFrame:
         row = f"int(regexp_substr({place}, '[0-9]+'))"
         return f"coalesce({row}, {open_row})", f"coalesce(nullif({column}, 0), {open_column})"
 
+    def each(first: str, last: str) -> str:
+        return f"explode(if({first} > {last}, NULL, sequence({first}, {last})))"
+
     (row_a, column_a), (row_b, column_b) = corner(1, 1, 1), corner(-1, MAX_ROWS, MAX_COLUMNS)
     sheet = ["file_path", "sheet_index"]
     used = aggregate(cells, sheet, "max(row_index) AS last_row", "max(col_index) AS last_column")
@@ -149,14 +153,8 @@ def _cover(terms: DataFrame, cells: DataFrame) -> DataFrame:
             "array_min(columns) AS leftmost",
             "least(array_max(columns), last_column) AS rightmost",
         )
-        .selectExpr(
-            "*", "explode(if(leftmost > rightmost, NULL, sequence(leftmost, rightmost))) AS col_index"
-        )
-        .selectExpr(
-            "*",
-            f"""explode(if(top > bottom, NULL,
-                           sequence(top div {_TILE_ROWS}, bottom div {_TILE_ROWS}))) AS tile""",
-        )
+        .selectExpr("*", f"{each('leftmost', 'rightmost')} AS col_index")
+        .selectExpr("*", f"{each(f'top div {_TILE_ROWS}', f'bottom div {_TILE_ROWS}')} AS tile")
     )
     targets = cells.selectExpr(
         *sheet,

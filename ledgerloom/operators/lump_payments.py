@@ -32,9 +32,9 @@ ship_with_tasks(__name__)
 _BATCH_BILLS = 8
 
 # Among enough combinations some will hit any amount. A match counts as evidence only while there
-# is at most one combination for every so many cents of the payment.
-_CENTS_PER_COMBINATION = 10
-_MOST_SCATTERED_ITEMS = 6
+# are few of them for each unit of money, and never among more than a million.
+_COMBINATIONS_PER_UNIT = 10
+_MOST_CONVINCING = 1_000_000
 
 
 def match_lump_payments(
@@ -47,8 +47,9 @@ def match_lump_payments(
     `days_late` after their due days.
     """
     lumps = typed.where(f"{IS_BILL_PAYMENT} AND ref_doc IS NULL AND amount_value < 0")
+    paid = f"CAST(-amount_value AS {MONEY_TOTAL}) AS amount"
     payments = (
-        postings(lumps, "vendor", "txn_day AS day", f"CAST(-amount_value AS {MONEY_TOTAL}) AS amount")
+        postings(lumps, "vendor", "txn_day AS day", paid)
         .withColumn("name", L.normalize_text("vendor"))
         .transform(materialize)
     )
@@ -87,7 +88,7 @@ def _match_single_bills(payments: DataFrame, bills: DataFrame, max_age_days: int
     """Give each payment the latest earlier bill of its amount that no payment has taken yet.
 
     That is how closing brackets find their opening ones, so a running count of bills minus payments
-    gives the nesting level at which the two meet, and equal amounts are never paired with each other.
+    gives the nesting level at which the two meet, without forming pairs of equal amounts.
     """
     events = bills.unionByName(payments, allowMissingColumns=True).selectExpr(
         "name", "amount", "day", "doc_number", "line_id", "line_id IS NOT NULL AS is_payment"
@@ -135,7 +136,7 @@ def _match_combinations(
         ["name", "block"],
         "sort_array(collect_list(struct(due_day, item, amount, booked))) AS items",
     )
-    in_window = f"i.booked <= day AND datediff(day, i.due_day) BETWEEN {-days_early} AND {days_late}"
+    in_window = f"i.booked <= day AND i.due_day BETWEEN day - {days_late} AND day + {days_early}"
     searches = (
         salted_join(
             payments.selectExpr("*", "shiftright(unix_date(day), 5) AS block"),
@@ -157,7 +158,8 @@ def _match_combinations(
         .selectExpr("item", "claim.*", "count(*) OVER (PARTITION BY claim.line_id) AS won")
         .where("won = size")
     )
-    return salted_join(members.select("item", "doc_number", "amount"), granted, ["item"]).selectExpr(
+    settled = salted_join(members.select("item", "doc_number", "amount"), granted, ["item"])
+    return settled.selectExpr(
         "line_id", "doc_number", "amount AS allocated", "'combination' AS match_kind"
     )
 
@@ -175,19 +177,19 @@ def _claims(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist(claims)
 
 
-def _subsets(target: Decimal, amounts: list[Decimal]) -> Iterator[tuple[int, ...]]:
-    """Positions whose amounts add up: unbroken runs of any length, and small scattered sets."""
-    starts = {total: n for n, total in enumerate(accumulate(amounts, initial=0))}
-    for total, start in starts.items():
-        if total + target in starts:
-            yield tuple(range(start, starts[total + target]))
-    for size in range(2, _MOST_SCATTERED_ITEMS + 1):
-        if comb(len(amounts), size) * _CENTS_PER_COMBINATION > 100 * target:
-            return
+def _subsets(target: Decimal, amounts: list[Decimal]) -> list[tuple[int, ...]]:
+    """Positions whose amounts add up: unbroken runs of any length, and the smallest other sets."""
+    place = {total: n for n, total in enumerate(accumulate(amounts, initial=0))}
+    found = [tuple(range(place[t], place[t + target])) for t in place if t + target in place]
+    usable = [n for n, amount in enumerate(amounts) if amount < target]
+    convincing = min(target * _COMBINATIONS_PER_UNIT, _MOST_CONVINCING)
+    for size in range(2, len(usable) + 1):
+        if comb(len(usable), size) > convincing or any(len(match) < size for match in found):
+            break
         halves = defaultdict(list)
-        for half in combinations(range(len(amounts)), size // 2):
-            halves[sum(amounts[i] for i in half)].append(half)
-        for rest in combinations(range(len(amounts)), size - size // 2):
-            for half in halves.get(target - sum(amounts[i] for i in rest), ()):
-                if half[-1] < rest[0]:
-                    yield half + rest
+        for half in combinations(usable, size // 2):
+            halves[sum(amounts[n] for n in half)].append(half)
+        for rest in combinations(usable, size - size // 2):
+            lacking = target - sum(amounts[n] for n in rest)
+            found += [half + rest for half in halves.get(lacking, ()) if half[-1] < rest[0]]
+    return found

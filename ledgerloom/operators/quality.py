@@ -29,8 +29,8 @@ def row_counts(
         "classified_rows": F.expr(IS_CLASSIFIED),
     }
     names = list(filters)
-    survivors = [f"count_if({' AND '.join(names[:n])}) AS {name}" for n, name in enumerate(names, 1)]
-    return typed.withColumns(filters).selectExpr("count(*) AS raw_rows", *survivors)
+    counts = [f"count_if({' AND '.join(names[:n])}) AS {name}" for n, name in enumerate(names, 1)]
+    return typed.withColumns(filters).selectExpr("count(*) AS raw_rows", *counts)
 
 
 def with_faults(ledger: DataFrame, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:

@@ -6,13 +6,14 @@ by those first, and tries rules and spellings on the totals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import functions as L
 from ledgerloom.functions.columns import aggregate
 from ledgerloom.functions.measures import total_where
 from ledgerloom.functions.rules import STANDARD_RULES, UNCLASSIFIED, Rule
+from ledgerloom.scaling.joins import is_small
 
 _COMBINATION = ["account_code", "canonical_type"]
 
@@ -52,7 +53,7 @@ def rule_coverage(kept: DataFrame, rules: tuple[Rule, ...] = STANDARD_RULES) ->
 def type_alias_candidates(
     kept: DataFrame, rules: tuple[Rule, ...] = STANDARD_RULES, max_distance: int = 3
 ) -> DataFrame:
-    """Each type that no rule knows, the known type nearest to it, and what an alias would recover."""
+    """Each type that no rule knows, the nearest known type, and what an alias would recover."""
     known = sorted({name for rule in rules for name in rule.types})
     unknown = aggregate(
         kept.where(~F.col("canonical_type").isin(known)),
@@ -61,9 +62,10 @@ def type_alias_candidates(
         "sum(amount_value) AS total",
     )
 
-    def scored(name):
-        distance = F.levenshtein("canonical_type", name, max_distance)
-        return F.when(distance >= 0, F.struct(distance.alias("distance"), name.alias("name")))
+    def scored(name: Column) -> Column:
+        distance = F.levenshtein("canonical_type", name)
+        option = F.struct(distance.alias("distance"), name.alias("name"))
+        return F.when(distance <= max_distance, option)
 
     suggested = (
         unknown.withColumn("nearest", F.array_min(F.transform(F.lit(known), scored)))
@@ -101,9 +103,11 @@ def rule_change_impact(reportable: DataFrame, drafts: DataFrame) -> DataFrame:
                struct(precedence, rule_id, draft_name, class_name, account_codes, is_negated)
            )) AS rules""",
     )
+    if is_small(drafts):
+        rules_by_type = F.broadcast(rules_by_type)
     draft_names = drafts.agg(F.collect_set("draft_name")).scalar()
-    first_fit = """get(filter(rules, r -> r.draft_name = draft_name
-        AND (array_contains(r.account_codes, account_code) IS TRUE) != (r.is_negated IS TRUE)), 0)"""
+    fits = "(array_contains(r.account_codes, account_code) IS TRUE) != (r.is_negated IS TRUE)"
+    first_fit = f"get(filter(rules, r -> r.draft_name = draft_name AND {fits}), 0)"
     verdicts = (
         totals.join(rules_by_type, "canonical_type", "left")
         .withColumn("draft_names", draft_names)

@@ -22,15 +22,10 @@ _FIELDS = f"struct({', '.join(SEVEN_FIELDS)})"
 _ALONG_LINE = "OVER (PARTITION BY line_id ORDER BY snapshot_ts)"
 
 
-def stamped(records: DataFrame) -> DataFrame:
-    """The rows that come from extracts, with their `snapshot_ts`. Those of other files drop."""
-    stamp = evaluated_once(L.snapshot_timestamp("file_name"))
-    return records.withColumn("snapshot_ts", stamp).where("snapshot_ts IS NOT NULL")
-
-
 def extracts_in(records: DataFrame) -> DataFrame:
-    """The `file_name` and `snapshot_ts` of each extract that has records."""
-    return stamped(records.select("file_name").distinct())
+    """The `file_name` and `snapshot_ts` of each extract that has records. Other files drop."""
+    stamp = evaluated_once(L.snapshot_timestamp("file_name"))
+    return records.select("file_name").distinct().withColumn("snapshot_ts", stamp).dropna()
 
 
 def newest_records(records: DataFrame) -> DataFrame:
@@ -93,7 +88,8 @@ def snapshot_diff(records: DataFrame) -> DataFrame:
         "old.amount AS old_value",
         "new.amount AS new_value",
     )
-    return described.withColumns({name: L.parse_amount(name) for name in ("old_value", "new_value")})
+    values = {name: L.parse_amount(name) for name in ("old_value", "new_value")}
+    return described.withColumns(values)
 
 
 def line_history(records: DataFrame) -> DataFrame:
@@ -149,7 +145,10 @@ def merge_lines(records: DataFrame, stored: DataFrame | None, newest: Column) ->
     (which includes coming back), `deleted`, or null.
     """
     sightings = _with_clean_fields(records).selectExpr(
-        "line_id", *SEVEN_FIELDS, "snapshot_ts AS first_seen", "snapshot_ts AS last_seen",
+        "line_id",
+        *SEVEN_FIELDS,
+        "snapshot_ts AS first_seen",
+        "snapshot_ts AS last_seen",
         "boolean(NULL) AS is_deleted",
     )
     if stored is not None:

@@ -77,7 +77,7 @@ def segment_cube(typed: DataFrame, fiscal_years: DataFrame) -> DataFrame:
 
 
 def fiscal_rollup(reportable: DataFrame, fiscal_years: DataFrame) -> DataFrame:
-    """The measures of every week, period, quarter and year, idle ones too, with year-to-date net."""
+    """The measures of every week, period, quarter and year, even if idle, and the net to date."""
     weekly = with_fiscal_week(sum_by_vendor(reportable, L.week_start()), fiscal_years)
     activity = aggregate(
         weekly.selectExpr("*", _SPANS),
@@ -110,13 +110,12 @@ def vendor_balance_rollforward(
     Balances are carried over a vendor's active periods, of which a window holds a dozen a year.
     Each of those then fills the idle periods that follow it, without another shuffle.
     """
-    periods = aggregate(
-        fiscal_weeks(fiscal_years), ["fiscal_year", "fiscal_period"], "min(week_start) AS week_start"
-    ).transform(broadcast_calendar)
-    dated = with_fiscal_week(reportable.where(f"txn_day <= DATE '{as_of}'"), fiscal_years)
-    active = sum_by_vendor(dated, "fiscal_year", "fiscal_period").join(
-        periods, ["fiscal_year", "fiscal_period"]
+    period = ["fiscal_year", "fiscal_period"]
+    periods = broadcast_calendar(
+        aggregate(fiscal_weeks(fiscal_years), period, "min(week_start) AS week_start")
     )
+    dated = with_fiscal_week(reportable.where(f"txn_day <= DATE '{as_of}'"), fiscal_years)
+    active = sum_by_vendor(dated, *period).join(periods, period)
     in_time = "OVER (PARTITION BY vendor ORDER BY week_start)"
     carried = active.selectExpr(
         "vendor",

@@ -23,10 +23,9 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     enough to link each to its pattern's least name. A pattern has at most a name per character.
     """
     # A line break serves as the wildcard, since normalizing leaves none in a name.
-    patterns = names.selectExpr("name", "explode(sequence(0, 2 * length(name))) AS slot").selectExpr(
-        "name", r"overlay(name, '\n', int(slot div 2) + 1, slot % 2) AS pattern"
-    )
-    return patterns.selectExpr("name AS a", "min(name) OVER (PARTITION BY pattern) AS b")
+    pattern = r"overlay(name, '\n', int(slot div 2) + 1, slot % 2)"
+    slots = names.selectExpr("name", "explode(sequence(0, 2 * length(name))) AS slot")
+    return slots.selectExpr("name AS a", f"min(name) OVER (PARTITION BY {pattern}) AS b")
 
 
 def vendor_name_clusters(
@@ -76,11 +75,10 @@ def similar_vendor_names(ledger: DataFrame, threshold: float = 0.75) -> DataFram
     )
     # A code point needs 21 bits, so three pack into one number without loss.
     trigram = "shiftleft(points[i], 42) | shiftleft(points[i + 1], 21) | points[i + 2]"
+    trigrams = f"transform(sequence(0, length(id) - 3), i -> {trigram})"
     sets = (
         names.where("length(id) >= 3")
         .selectExpr("id", "transform(split(id, ''), letter -> bigint(ascii(letter))) AS points")
-        .selectExpr(
-            "id", f"array_distinct(transform(sequence(0, length(id) - 3), i -> {trigram})) AS tokens"
-        )
+        .selectExpr("id", f"array_distinct({trigrams}) AS tokens")
     )
     return similar_pairs(sets, threshold).toDF("name_a", "name_b", "similarity")

@@ -10,7 +10,7 @@ from ledgerloom.functions.columns import aggregate
 from ledgerloom.functions.measures import measure_totals
 from ledgerloom.operators.ledger import reportable_rows, typed_ledger
 from ledgerloom.operators.listings import with_next_week
-from ledgerloom.scaling.joins import is_small
+from ledgerloom.scaling.joins import is_small, salted_join
 from ledgerloom.scaling.staging import materialize
 from ledgerloom.settings import DEFAULT_SEGMENT, FILE_HEADERS, HEADER_OF_FIELD, Segment
 from ledgerloom.sources.workbooks import absent_headers, records_of
@@ -55,7 +55,7 @@ def reconcile_with_ledger(picked: DataFrame, ledger: DataFrame) -> DataFrame:
         F.sum(L.parse_amount_or_zero("amount")).alias("amount"),
     )
     return (
-        in_sheets.join(in_ledger, "doc_number", "left")
+        salted_join(in_sheets, in_ledger, ["doc_number"], "left")
         .selectExpr(
             "file_path",
             "doc_number",

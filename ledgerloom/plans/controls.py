@@ -16,7 +16,9 @@ def row_counts(spark: SparkSession, tables: str, days: DateRange = REPORT_WEEK)
     return quality.row_counts(typed(spark, tables), days)
 
 
-def quarantine_ledger_rows(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def quarantine_ledger_rows(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Set aside, with reasons, the faulty rows that the weekly job would drop in silence."""
     store = jobs.quarantine_rows(raw(spark, tables), output_folder(spark, output))
     return store.read("quarantine").select("line_id", "reasons", *SEVEN_FIELDS)

@@ -27,7 +27,9 @@ def weekly_summary_by_folder(
     return store.read("summaries")
 
 
-def ingest_extract_archive(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def ingest_extract_archive(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Load every sound extract, old and new, into one typed archive, and read that back."""
     store = jobs.ingest_archive(spark, _drop_folders(spark, tables), output_folder(spark, output))
     return store.read("archive").drop("snapshot_day")
@@ -40,8 +42,7 @@ def load_latest_extract(spark: SparkSession, tables: str) -> DataFrame:
 
 def scan_extract(spark: SparkSession, tables: str) -> DataFrame:
     """The records of every readable extract as text."""
-    source = _drop_folders(spark, tables)
-    return extracts.load_extracts(source, extracts.list_extracts(source.listing()))
+    return extracts.load_extracts(_drop_folders(spark, tables))
 
 
 def extract_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,7 +56,7 @@ def snapshot_catalog(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, tables: str, days: DateRange = REPORT_WEEK) -> DataFrame:
-    """The extract that each folder would use, or why none, and whether it predates the week's end."""
+    """The extract that each folder would use, or why none, and whether it is too old."""
     return extracts.newest_extracts(_drop_folders(spark, tables).listing()).selectExpr(
         "folder",
         "status",

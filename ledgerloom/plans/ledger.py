@@ -13,12 +13,16 @@ from ledgerloom.settings import DEFAULT_SEGMENT, SEVEN_FIELDS, DateRange, Segmen
 from ledgerloom.sources.csv_files import read_csv
 
 
-def filter_ledger(spark: SparkSession, tables: str, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
+def filter_ledger(
+    spark: SparkSession, tables: str, segment: Segment = DEFAULT_SEGMENT
+) -> DataFrame:
     """One segment's non-zero rows, with the amount made numeric."""
     return ops.filter_ledger(raw(spark, tables), segment)
 
 
-def export_filtered_ledger(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def export_filtered_ledger(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Export the filtered ledger as comma-separated files, and read its main columns back."""
     return export_csv(spark, tables, output).select("line_id", *SEVEN_FIELDS, "doc_number", "memo")
 
@@ -60,7 +64,9 @@ def filter_exact(spark: SparkSession, tables: str, segment: Segment = DEFAULT_SE
     return rows.select("line_id", *SEVEN_FIELDS)
 
 
-def filter_folded(spark: SparkSession, tables: str, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
+def filter_folded(
+    spark: SparkSession, tables: str, segment: Segment = DEFAULT_SEGMENT
+) -> DataFrame:
     """The rows whose category is the segment's, apart from case and outer white space."""
     rows = ops.filter_folded(raw(spark, tables), "category", segment.category)
     return rows.select("line_id", *SEVEN_FIELDS)
@@ -82,8 +88,8 @@ def rule_matches(spark: SparkSession, tables: str) -> DataFrame:
 
 def is_adjustment(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each row is a journal outside the bill accounts, or one without an account."""
-    test = L.is_adjustment(L.account_code("gl_account"), L.canonical_type("txn_type"))
-    return raw(spark, tables).select("line_id", "gl_account", "txn_type", test.alias("is_adjustment"))
+    test = L.is_adjustment("account_code", "canonical_type").alias("is_adjustment")
+    return ops.with_class(raw(spark, tables)).select("line_id", "gl_account", "txn_type", test)
 
 
 def spread_by_class(spark: SparkSession, tables: str) -> DataFrame:

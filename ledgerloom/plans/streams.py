@@ -32,7 +32,9 @@ def stream_folder_summaries(
     return Store(spark, output).read("folders")
 
 
-def stream_workbook_intake(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_workbook_intake(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """The log of arriving workbooks, each checked once and its picked sheet landed."""
     output = output_folder(spark, output)
     drain(files.start_workbook_intake(spark, stream_table(spark, tables, "workbook_files"), output))
@@ -62,7 +64,9 @@ def stream_bill_payments(spark: SparkSession, tables: str, output: str | None =
     return Store(spark, output).read("bill_payments")
 
 
-def stream_vendor_balances(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_vendor_balances(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Each vendor's running balance and its highest point, back-dated lines included."""
     output = output_folder(spark, output)
     drain(ledger.start_vendor_balances(stream_table(spark, tables, "ap_ledger"), output))

@@ -55,7 +55,9 @@ def order_by_vendor(spark: SparkSession, tables: str, days: DateRange = YEAR_TO_
     return summary.number_vendors(summary.sum_by_vendor(in_range))
 
 
-def requested_range_totals(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def requested_range_totals(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """The summaries for many requests at once, each with its own dates and segment."""
     requests = read_table(spark, tables, "report_requests")
     store = jobs.answer_requests(raw(spark, tables), requests, output_folder(spark, output))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ BROADCAST_ROWS = 200_000
 # No key is worth splitting below this many rows, whatever its share.
 MIN_HOT_ROWS = 20_000
 
-_MOST_QUANTILES = 4_000
+_SAMPLED_ROWS_OF_HOT_KEY = 100
 
 
 def is_small(rows: DataFrame, max_rows: int | None = None) -> bool:
@@ -29,19 +29,19 @@ def broadcast_if_small(rows: DataFrame, max_rows: int | None = None) -> DataFram
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys that would crowd a shuffle partition, and how many ways to split each.
+    """The hashes of the keys that would fill half a shuffle partition, and how to split each.
 
-    A key that holds a share of the rows fills the same share of the quantiles of the key's hash,
-    so one quantile sketch finds all hot keys without a shuffle, and there can be only a few.
+    There can be at most two such keys per partition. A sample is enough to find them, since they
+    decide only how work is spread and never what comes out.
     """
-    steps = min(4 * shuffle_width(rows.sparkSession), _MOST_QUANTILES)
-    fractions = f"array({', '.join(f'{step / steps:.6f}D' for step in range(steps))})"
-    sketch = rows.select(F.hash(*keys).alias("key")).selectExpr(
-        "count(*)", f"percentile_approx(key, {fractions}, {4 * steps})"
-    )
-    total, quantiles = sketch.first()
-    shares = Counter(quantiles or ()).items()
-    return {key: 2 * n for key, n in shares if n > 1 and total * n / steps >= MIN_HOT_ROWS}
+    most = 2 * shuffle_width(rows.sparkSession)
+    rate = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / MIN_HOT_ROWS)
+    hashes = rows.select(F.hash(*keys).alias("key")).sample(rate, seed=1)
+    largest = hashes.rollup("key").count().orderBy(F.desc("count")).limit(most + 1)
+    counts = dict(largest.collect())
+    total = counts.pop(None, 0)
+    least = max(total / most, MIN_HOT_ROWS * rate)
+    return {key: ceil(4 * most * n / total) for key, n in counts.items() if n >= least}
 
 
 def salted_join(

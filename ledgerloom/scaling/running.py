@@ -23,19 +23,20 @@ from ledgerloom.scaling.staging import materialize
 # How a slice's own result takes in what is carried from other slices, which may be null.
 _COMBINE = {"sum": "{} + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
 
+_WHOLE_GROUP = Window.unboundedFollowing
+
 Order = Sequence[Column | str]
 
 
 class Running(NamedTuple):
-    """An aggregate of a SQL expression, through the current row or over its whole group."""
+    """An aggregate of a SQL expression, from the start of a group `through` a frame boundary."""
 
     function: str
     value: str
-    whole_group: bool = False
+    through: int = Window.currentRow
 
     def over(self, in_order: WindowSpec) -> Column:
-        last = Window.unboundedFollowing if self.whole_group else Window.currentRow
-        frame = in_order.rowsBetween(Window.unboundedPreceding, last)
+        frame = in_order.rowsBetween(Window.unboundedPreceding, self.through)
         return F.expr(f"{self.function}({self.value})").over(frame)
 
 
@@ -56,9 +57,14 @@ def running_max(value: str) -> Running:
     return Running("max", value)
 
 
+def greatest_before(value: str) -> Running:
+    """The maximum over the rows before the current one."""
+    return Running("max", value, -1)
+
+
 def group_sum(value: str) -> Running:
     """The sum over the row's whole group, of a value that is never null."""
-    return Running("sum", value, whole_group=True)
+    return Running("sum", value, _WHOLE_GROUP)
 
 
 @dataclass(frozen=True)
@@ -136,7 +142,7 @@ def _within_slices(
     )
     in_order = Window.partitionBy("_slice", *group).orderBy(*order)
     own = [result.over(in_order).alias(name) for name, result in results.items()]
-    totals = [r._replace(whole_group=True).over(in_order).alias(n) for n, r in results.items()]
+    totals = [r._replace(through=_WHOLE_GROUP).over(in_order).alias(n) for n, r in results.items()]
     part = F.when(F.row_number().over(in_order) == 1, F.struct(*totals))
     key = F.expr(f"struct({', '.join(group) or '0 AS everything'}) AS _group")
     return sliced.select("*", *own, key, part.alias("_part"))
@@ -152,7 +158,7 @@ def _across_slices(local: DataFrame, results: dict[str, Running]) -> DataFrame:
     before = "PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carried = [
         f"sum(_part.{name}) OVER (PARTITION BY _group) - _part.{name} AS {name}"
-        if result.whole_group
+        if result.through == _WHOLE_GROUP
         else f"{result.function}(_part.{name}) OVER ({before}) AS {name}"
         for name, result in results.items()
     ]

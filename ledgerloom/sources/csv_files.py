@@ -7,10 +7,11 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.sources.filesystem import literal_path
 
-# Spark's defaults trim values and escape quotes with a backslash, and both lose text.
+# Spark's defaults trim values and give backslashes and NUL characters a meaning, and so lose text.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,

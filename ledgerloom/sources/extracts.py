@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerloom import functions as L
 from ledgerloom.functions.columns import aggregate, evaluated_once, fence, remembered
 from ledgerloom.scaling.joins import broadcast_if_small
+from ledgerloom.scaling.running import Windows, greatest_before, per_key, row_number
 from ledgerloom.scaling.staging import materialize
 from ledgerloom.settings import FILE_HEADERS, HEADER_OF_FIELD
 from ledgerloom.sources.files import FileSource, FileTree
@@ -60,10 +61,19 @@ def list_extracts(listing: DataFrame) -> DataFrame:
     return extracts.select(*FILE_COLUMNS, "size_bytes")
 
 
+def only_extracts(source: FileSource) -> FileSource:
+    """The files of a source that are named like extracts."""
+    return source.where(L.is_extract(L.file_name_of("file_path")))
+
+
 def snapshot_catalog(listing: DataFrame) -> DataFrame:
     """The extracts, each with its `recency` in its folder: 1 for the greatest stamp."""
-    rank = "row_number() OVER (PARTITION BY folder ORDER BY snapshot_ts DESC NULLS LAST)"
-    return list_extracts(listing).selectExpr("*", f"if(snapshot_ts IS NULL, NULL, {rank}) AS recency")
+
+    def ranked(files: DataFrame, windows: Windows) -> DataFrame:
+        return windows.running(files, [F.desc_nulls_last("snapshot_ts")], recency=row_number())
+
+    catalog = per_key(list_extracts(listing), ["folder"], ranked)
+    return catalog.withColumn("recency", F.expr("if(snapshot_ts IS NULL, NULL, int(recency))"))
 
 
 def newest_extracts(listing: DataFrame) -> DataFrame:
@@ -90,20 +100,17 @@ def newest_extracts(listing: DataFrame) -> DataFrame:
     )
 
 
-def read_blocks(
-    source: FileSource, chosen: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
-    """The blocks of the files that `chosen` lists by `file_path` and `size_bytes`.
+def read_blocks(source: FileSource, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """The blocks of all the files in a source.
 
     Each has its `records` as raw text, and its whole file's `header`, `record_count`,
     `overlong_records`, `absent_headers` and `state`: `empty`, `overlong`, `incomplete` or `sound`.
     Every file has exactly one block that `is_first`.
     """
-    chosen = materialize(chosen.select("file_path", "size_bytes"))
-    large = chosen.where(f"size_bytes > {large_file_bytes}")
-    blocks = _whole_files(source.contents(chosen.where(f"size_bytes <= {large_file_bytes}")))
-    if not large.isEmpty():
-        blocks = blocks.unionByName(_split_files(source.text_pieces(large)))
+    large = source.where(f"size_bytes > {large_file_bytes}")
+    blocks = _whole_files(source.where(f"size_bytes <= {large_file_bytes}").contents())
+    if large.listing().count():
+        blocks = blocks.unionByName(_split_files(large.text_pieces()))
     absent = f"array_except(array{tuple(sorted(FILE_HEADERS.names))}, header)"
     return with_file_columns(blocks).selectExpr(
         "*",
@@ -130,30 +137,33 @@ def records_of(blocks: DataFrame, headers: Mapping[str, str] = HEADER_OF_FIELD)
 
 def audit_extracts(source: FileSource) -> DataFrame:
     """The structure of every extract, and whether its layout differs from the one before it."""
-    files = file_states(read_blocks(source, list_extracts(source.listing())))
-    return files.selectExpr(
-        "*", "if(state = 'empty' OR snapshot_ts IS NULL, NULL, header) AS layout"
-    ).selectExpr(
+
+    def with_previous(files: DataFrame, windows: Windows) -> DataFrame:
+        return windows.running(files, ["snapshot_ts"], before=greatest_before("layout"))
+
+    layout = "if(state = 'empty' OR snapshot_ts IS NULL, NULL, struct(snapshot_ts, header))"
+    states = file_states(read_blocks(only_extracts(source))).selectExpr("*", f"{layout} AS layout")
+    return per_key(states, ["folder"], with_previous).selectExpr(
         "file_path",
         "state",
         "size(header) AS column_count",
         "record_count",
         "overlong_records",
         "absent_headers",
-        """layout != lag(layout) IGNORE NULLS OVER (PARTITION BY folder ORDER BY snapshot_ts)
-           AS layout_changed""",
+        "layout.header != before.header AS layout_changed",
     )
 
 
-def load_extracts(source: FileSource, chosen: DataFrame) -> DataFrame:
-    """The records of the chosen extracts as text. Empty and overlong files give none."""
-    readable = read_blocks(source, chosen).where("state IN ('sound', 'incomplete')")
+def load_extracts(source: FileSource) -> DataFrame:
+    """The records of all the extracts in a source, as text. Empty and overlong files give none."""
+    readable = read_blocks(only_extracts(source)).where("state IN ('sound', 'incomplete')")
     return records_of(readable, ALL_HEADERS).select("file_path", *ALL_HEADERS)
 
 
 def load_latest_extracts(source: FileSource) -> DataFrame:
     """The records of every folder's newest extract. An older file never stands in for a bad one."""
-    return load_extracts(source, newest_extracts(source.listing()).where("status = 'ok'"))
+    newest = materialize(newest_extracts(source.listing()).where("status = 'ok'"))
+    return load_extracts(source.only(newest))
 
 
 def scan_extract(spark: SparkSession, path: str | PathLike) -> DataFrame:
@@ -166,7 +176,7 @@ def scan_extract(spark: SparkSession, path: str | PathLike) -> DataFrame:
     files.check_readable(path)
     folder, _, name = path.rpartition("/")
     source = FileTree(spark, folder + "/", literal_path(name))
-    blocks = read_blocks(source, source.listing().where(F.col("file_path") == name))
+    blocks = read_blocks(source.where(F.col("file_path") == name))
     file = file_states(blocks).first()
     if file.state == "empty":
         raise UnreadableExtractError(f"{path} has no header")
@@ -190,7 +200,7 @@ def load_latest_extract(spark: SparkSession, folder: str | PathLike) -> tuple[Da
         raise FileNotFoundError(f"{folder} holds no extract")
     if newest.status == "bad_stamp":
         raise ImpossibleStampError(f"an extract in {folder} is named for an impossible time")
-    path = f"{source.root}/{newest.file_name}"
+    path = source.root + newest.file_name
     return scan_extract(spark, path), path
 
 

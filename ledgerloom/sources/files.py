@@ -1,15 +1,16 @@
 """Many files as DataFrames, whether they lie in real folders or in a table of paths and bytes.
 
-Jobs first choose from the `listing` and then ask for the chosen files only, so old snapshots are
-never read.
+Jobs narrow a source down by its `listing` before they ask for `contents`, so old snapshots in a
+folder are never opened.
 """
 
 from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from functools import cached_property
+from copy import copy
 from os import PathLike
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,10 @@ from ledgerloom.scaling.joins import broadcast_if_small
 from ledgerloom.scaling.staging import tasks_for_small_scan
 from ledgerloom.sources.filesystem import FileSystem, literal_path
 
+# A copy may keep its old modification time, and a stream must not take it for seen.
+NEVER_TOO_OLD = {"maxFileAge": "36500d"}
+
+_BROADCAST_PATHS = 500_000
 _BYTES_PER_TASK = 100_000
 _PIECE_CHARACTERS = 2_000_000
 _PIECE_LINES = 20_000
@@ -28,50 +33,66 @@ _SCHEME = r"^[A-Za-z][\w+.-]*:(//[^/]*)?"
 
 
 class FileSource(ABC):
-    """A set of files. `wanted` is always a part of its listing."""
+    """A set of files."""
 
     @abstractmethod
     def listing(self) -> DataFrame:
         """`file_path` and `size_bytes` of every file."""
 
     @abstractmethod
-    def contents(self, wanted: DataFrame | None = None) -> DataFrame:
-        """`file_path` and `file_bytes` of the wanted files, or of all."""
+    def contents(self) -> DataFrame:
+        """`file_path` and `file_bytes` of every file."""
+
+    @abstractmethod
+    def text_pieces(self) -> DataFrame:
+        """Text files spread over tasks: `file_path`, an ordered `piece` and whole-line `text`."""
 
     @abstractmethod
-    def text_pieces(self, wanted: DataFrame) -> DataFrame:
-        """Large text files spread over tasks: `file_path`, an ordered `piece`, whole-line `text`."""
+    def only(self, wanted: DataFrame) -> Self:
+        """The files in a part of the listing, which should be cheap to read again."""
+
+    def where(self, condition: Column | str) -> Self:
+        """The files that meet a condition on `file_path` and `size_bytes`."""
+        return self.only(self.listing().where(condition))
 
 
 class FileTable(FileSource):
-    """Files held in a DataFrame with `file_path` and `file_bytes`, which is null for a lost file."""
+    """Files in a DataFrame with `file_path` and `file_bytes`, which is null for a lost file."""
 
     def __init__(self, files: DataFrame, piece_characters: int = _PIECE_CHARACTERS) -> None:
-        self._files = files.select("file_path", "file_bytes")
+        self._files = self._listing = files.selectExpr(
+            "file_path", "file_bytes", "bigint(length(file_bytes)) AS size_bytes"
+        )
+        self._tasks = tasks_for_small_scan(files, _BYTES_PER_TASK)
         self._piece = rf"(?s).{{1,{piece_characters}}}+[^\n]*+\n?"
 
     def listing(self) -> DataFrame:
-        return self._files.selectExpr("file_path", "bigint(length(file_bytes)) AS size_bytes")
+        return self._listing.select("file_path", "size_bytes")
 
-    def contents(self, wanted: DataFrame | None = None) -> DataFrame:
-        files = self._files
-        if wanted is not None:
-            paths = broadcast_if_small(wanted.select("file_path"))
-            files = files.join(paths, "file_path", "left_semi")
-        tasks = tasks_for_small_scan(self._files, _BYTES_PER_TASK)
-        return files.repartition(tasks, "file_path") if tasks else files
+    def contents(self) -> DataFrame:
+        files = self._files.drop("size_bytes")
+        return files.repartition(self._tasks, "file_path") if self._tasks else files
 
-    def text_pieces(self, wanted: DataFrame) -> DataFrame:
+    def text_pieces(self) -> DataFrame:
         pieces = F.regexp_extract_all(F.col("file_bytes").cast("string"), F.lit(self._piece), 0)
-        return (
-            self.contents(wanted)
-            .select("file_path", F.posexplode(pieces).alias("piece", "text"))
-            .repartition("file_path", "piece")
-        )
+        numbered = self._files.select("file_path", F.posexplode(pieces).alias("piece", "text"))
+        return numbered.repartition("file_path", "piece")
+
+    def only(self, wanted: DataFrame) -> Self:
+        paths = broadcast_if_small(wanted.select("file_path"), _BROADCAST_PATHS)
+        return self._with(self._files.join(paths, "file_path", "left_semi"), wanted)
+
+    def where(self, condition: Column | str) -> Self:
+        return self._with(self._files.where(condition), self._listing.where(condition))
+
+    def _with(self, files: DataFrame, listing: DataFrame) -> Self:
+        narrowed = copy(self)
+        narrowed._files, narrowed._listing = files, listing
+        return narrowed
 
 
 class FileTree(FileSource):
-    """The files below a real folder, named by their paths relative to it.
+    """The files below a real folder whose names match `pattern`, by their paths relative to it.
 
     As everywhere in Spark, names that start with a dot or an underscore are hidden. With
     `skip_unreadable`, a file that is listed but then won't open is left out of `contents`.
@@ -86,42 +107,39 @@ class FileTree(FileSource):
         piece_lines: int = _PIECE_LINES,
     ) -> None:
         files = FileSystem(spark, root)
-        self.root = files.qualified(root).rstrip("/")
-        if not files.is_folder(self.root + "/"):
+        self.root = files.qualified(root).rstrip("/") + "/"
+        if not files.is_folder(self.root):
             raise FileNotFoundError(f"no such folder: {root}")
-        self._spark, self._piece_lines = spark, piece_lines
+        self._spark, self._piece_lines, self._wanted = spark, piece_lines, None
         self._options = {
             "recursiveFileLookup": True,
             "pathGlobFilter": pattern,
             "ignoreCorruptFiles": skip_unreadable,
             "ignoreMissingFiles": skip_unreadable,
         }
-
-    @cached_property
-    def _scan(self) -> DataFrame:
-        return self._spark.read.load(literal_path(self.root + "/"), "binaryFile", **self._options)
+        self._scan = spark.read.load(literal_path(self.root), "binaryFile", **self._options)
 
     def listing(self) -> DataFrame:
+        if self._wanted is not None:
+            return self._wanted
         # A scan gives no row for an empty file, so an empty newest extract would lose to an older
         # one unnoticed. The scan's file index does hold it. `DataFrame.inputFiles` would fetch that
         # index from the JVM name by name, so it is fetched as one text.
         strings = getattr(self._spark._jvm, "org.apache.hadoop.util.StringUtils")
-        uris = pa.array(strings.join("\n", self._scan._jdf.inputFiles()).split("\n"))
+        uris = strings.join("\n", self._scan._jdf.inputFiles()).split("\n")
         indexed = self._spark.createDataFrame(pa.table({"uri": uris})).where("uri != ''")
-        names = indexed.select(self._relative("uri"), F.lit(0))
-        sizes = self._scan.select(self._relative(), F.col("length").alias("size_bytes"))
-        return aggregate(sizes.union(names), ["file_path"], "max(size_bytes) AS size_bytes")
-
-    def contents(self, wanted: DataFrame | None = None) -> DataFrame:
-        if wanted is None:
-            wanted, scan = self.listing(), self._scan
-        else:
-            scan = self._spark.read.load(self._paths(wanted), "binaryFile", **self._options)
-        empty = wanted.where("size_bytes = 0").selectExpr("file_path", "X''")
+        both = self._sizes(self._scan).union(indexed.select(self._relative("uri"), F.lit(0)))
+        return aggregate(both, ["file_path"], "max(size_bytes) AS size_bytes")
+
+    def contents(self) -> DataFrame:
+        scan = self._scan
+        if self._wanted is not None:
+            scan = self._spark.read.load(self._paths(), "binaryFile", **self._options)
+        empty = self.listing().where("size_bytes = 0").selectExpr("file_path", "X''")
         return scan.select(self._relative(), F.col("content").alias("file_bytes")).union(empty)
 
-    def text_pieces(self, wanted: DataFrame) -> DataFrame:
-        lines = self._spark.read.text(self._paths(wanted), lineSep="\n").select(
+    def text_pieces(self) -> DataFrame:
+        lines = self._spark.read.text(self._paths(), lineSep="\n").select(
             self._relative(),
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("line_no"),
@@ -131,43 +149,28 @@ class FileTree(FileSource):
         text = r"array_join(sort_array(collect_list(struct(line_no, value))).value, '\n') || '\n'"
         return aggregate(lines, ["file_path", piece], f"{text} AS text")
 
-    def arrivals(self, files_per_batch: int = 1000) -> DataFrame:
-        """A stream of `file_path` and `size_bytes`, with a row for each new file that has bytes."""
-        stream = self._spark.readStream.load(
-            literal_path(self.root + "/"),
-            "binaryFile",
-            "path string, modificationTime timestamp, length long, content binary",
-            maxFilesPerTrigger=files_per_batch,
-            # A copy may keep its old modification time, and must not be taken for seen.
-            maxFileAge="36500d",
-            **self._options,
-        )
-        return stream.select(self._relative(), F.col("length").alias("size_bytes"))
+    def only(self, wanted: DataFrame) -> Self:
+        narrowed = copy(self)
+        narrowed._wanted = wanted.select("file_path", "size_bytes")
+        return narrowed
+
+    def arrivals(self, files_per_batch: int = 10_000) -> DataFrame:
+        """The listing as a stream, with a row for each new file that has bytes."""
+        options = {**self._options, **NEVER_TOO_OLD, "maxFilesPerTrigger": files_per_batch}
+        reader = self._spark.readStream.schema(self._scan.schema).options(**options)
+        return self._sizes(reader.load(literal_path(self.root), "binaryFile"))
+
+    def _sizes(self, scan: DataFrame) -> DataFrame:
+        return scan.select(self._relative(), F.col("length").alias("size_bytes"))
 
-    def _paths(self, wanted: DataFrame) -> list[str]:
+    def _paths(self) -> list[str]:
         """Readers take their paths as a list. It is a subset of the file index that Spark holds."""
-        chosen = wanted.select("file_path").collect()
-        return [literal_path(f"{self.root}/{row.file_path}") for row in chosen]
+        names = self.listing().select("file_path").toArrow()["file_path"].to_pylist()
+        return [literal_path(self.root + name) for name in names]
 
     def _relative(self, uri: str = "_metadata.file_path") -> Column:
         path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME, ""), F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(re.sub(_SCHEME, "", self.root)) + 2)).alias("file_path")
-
-
-class FileSubset(FileSource):
-    """Some of another source's files."""
-
-    def __init__(self, source: FileSource, wanted: DataFrame) -> None:
-        self._source, self._listing = source, wanted
-
-    def listing(self) -> DataFrame:
-        return self._listing
-
-    def contents(self, wanted: DataFrame | None = None) -> DataFrame:
-        return self._source.contents(self._listing if wanted is None else wanted)
-
-    def text_pieces(self, wanted: DataFrame) -> DataFrame:
-        return self._source.text_pieces(wanted)
+        return F.substr(path, F.lit(len(re.sub(_SCHEME, "", self.root)) + 1)).alias("file_path")
 
 
 Files = FileSource | DataFrame | str | PathLike

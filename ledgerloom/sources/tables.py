@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.settings import SEVEN_FIELDS
+from ledgerloom.sources.files import NEVER_TOO_OLD
 from ledgerloom.sources.filesystem import FileSystem, literal_path
 
 _SEVEN = ", ".join(f"{name} string" for name in SEVEN_FIELDS)
@@ -36,7 +37,7 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The same table as a stream, which picks up its part files as they appear."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**NEVER_TOO_OLD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{folder}/{name}.parquet"

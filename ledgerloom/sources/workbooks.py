@@ -82,7 +82,7 @@ def decode_workbooks(
 
 
 def files_of(decoded: DataFrame) -> DataFrame:
-    """Each file's `status` (`absent`, `not_zip`, `corrupt` or `ok`), with the reason in `detail`."""
+    """Each file's `status` (`absent`, `not_zip`, `corrupt` or `ok`), and why in `detail`."""
     return decoded.where("row_index IS NULL").selectExpr(
         "file_path", "status", "size_bytes", "array_size(sheet_names) AS sheet_count", "detail"
     )
@@ -238,8 +238,12 @@ def _sheet_rows(scope: Scope, preferred: str, path: str, data: bytes | None) ->
 def _decode(
     scope: Scope, preferred: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    files = (file for batch in batches for file in zip(*batch.columns))
-    rows = chain.from_iterable(_sheet_rows(scope, preferred, p.as_py(), d.as_py()) for p, d in files)
+    rows = (
+        row
+        for batch in batches
+        for path, data in zip(*batch.columns)
+        for row in _sheet_rows(scope, preferred, path.as_py(), data.as_py())
+    )
     while True:
         contexts, places, numbers, row_cells, held = [], [], [], [], 0
         for context, row_index, cells in rows:

@@ -30,6 +30,7 @@ _NEEDS_SPELLING = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 
 _SCHEMAS = "http://schemas.openxmlformats.org"
+_PACKAGE = f"{_SCHEMAS}/package/2006"
 _RELATION = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
@@ -237,11 +238,11 @@ def write_workbook(out: BinaryIO, sheet_name: str, rows: Iterable[Sequence]) ->
 
     def links(kind: str, target: str) -> str:
         link = f'<Relationship Id="rId1" Type="{_RELATION}/{kind}" Target="{target}"/>'
-        return f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{link}</Relationships>'
+        return f'<Relationships xmlns="{_PACKAGE}/relationships">{link}</Relationships>'
 
     sheet = "worksheets/sheet1.xml"
     members = {
-        "[Content_Types].xml": f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
+        "[Content_Types].xml": f'<Types xmlns="{_PACKAGE}/content-types">'
         '<Default Extension="rels" '
         'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
         f'<Override PartName="/xl/workbook.xml" ContentType="{_CONTENT}.sheet.main+xml"/>'
@@ -257,12 +258,13 @@ def write_workbook(out: BinaryIO, sheet_name: str, rows: Iterable[Sequence]) ->
         with io.TextIOWrapper(archive.open(f"xl/{sheet}", "w"), "utf-8", newline="") as stream:
             stream.write(f'<worksheet xmlns="{_MAIN}"><sheetData>')
             for number, row in enumerate(rows, 1):
-                cells = (_cell_xml(f"{_column_letters(n)}{number}", v) for n, v in enumerate(row, 1))
+                cells = (_cell_xml(number, column, value) for column, value in enumerate(row, 1))
                 stream.write(f'<row r="{number}">{"".join(cells)}</row>')
             stream.write("</sheetData></worksheet>")
 
 
-def _cell_xml(address: str, value: object) -> str:
+def _cell_xml(row: int, column: int, value: object) -> str:
+    address = f"{_column_letters(column)}{row}"
     if not isinstance(value, str):
         return f'<c r="{address}"><v>{value}</v></c>'
     text = escape(_NEEDS_SPELLING.sub(lambda m: f"_x{ord(m[0]):04X}_", value), {"\r": "&#13;"})

@@ -18,8 +18,8 @@ from ledgerloom.operators.summary import summarize_extracts
 from ledgerloom.operators.workbooks import intake_log
 from ledgerloom.scaling.staging import materialize
 from ledgerloom.settings import DEFAULT_SEGMENT, DateRange, Segment
-from ledgerloom.sources.extracts import FILE_COLUMNS, list_extracts, read_blocks
-from ledgerloom.sources.files import FileSource, FileSubset, FileTable, FileTree
+from ledgerloom.sources.extracts import FILE_COLUMNS, only_extracts, read_blocks
+from ledgerloom.sources.files import FileSource, FileTable, FileTree
 from ledgerloom.sources.store import Run
 from ledgerloom.sources.workbooks import WORKBOOK_PATTERN, cells_of, decode_workbooks, files_of
 from ledgerloom.streaming.runner import start_stream
@@ -43,10 +43,10 @@ def _watch(
         else:
             # A file stream gives no row for an empty file, so those come from the listing.
             tree = FileTree(spark, files, pattern)
-            source = FileSubset(tree, batch.union(tree.listing().where("size_bytes = 0")))
+            source = tree.only(batch.union(tree.listing().where("size_bytes = 0")))
         if (handled := run.read(log)) is not None:
             unseen = source.listing().join(handled, "file_path", "left_anti")
-            source = FileSubset(source, materialize(unseen))
+            source = source.only(materialize(unseen))
         handle(source, run)
 
     stream = files if is_table else FileTree(spark, files, pattern).arrivals()
@@ -68,7 +68,7 @@ def start_folder_summaries(
     """
 
     def summarize(source: FileSource, run: Run) -> None:
-        blocks = read_blocks(source, list_extracts(source.listing()))
+        blocks = read_blocks(only_extracts(source))
         reason = "if(snapshot_ts IS NULL, 'bad_stamp', nullif(state, 'sound')) AS reason"
         per_file = aggregate(
             summarize_extracts(blocks, days, segment),

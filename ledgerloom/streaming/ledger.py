@@ -60,7 +60,8 @@ def _land_new_lines(run: Run, table: str, lines: DataFrame) -> DataFrame:
     if landed is not None:
         lines = materialize(lines)
         months = lines.agg(F.collect_set("entered_month")).first()[0]
-        lines = lines.join(landed.where(F.col("entered_month").isin(months)), "line_id", "left_anti")
+        same_months = landed.where(F.col("entered_month").isin(months))
+        lines = lines.join(same_months, "line_id", "left_anti")
     by_month = lines.hint("rebalance", "entered_month")
     return run.append(table, by_month, partition_by=["entered_month"])
 
@@ -131,7 +132,8 @@ def start_bill_payments(
         touched = _land_new_lines(run, "lines", postings(batch, *fields))
         if earlier is not None:
             documents = touched.select("doc_number").distinct()
-            touched = touched.unionByName(salted_join(earlier, documents, ["doc_number"], "left_semi"))
+            theirs = salted_join(earlier, documents, ["doc_number"], "left_semi")
+            touched = touched.unionByName(theirs)
         run.upsert("bill_payments", match_payments(touched, within_days), ["doc_number"])
 
     return start_stream(relevant, output, match, interval)
@@ -170,7 +172,8 @@ def start_vendor_balances(
         has_history = run.store.has("daily_net")
         days = run.upsert("daily_net", changed, ["vendor", "txn_day"])
         if has_history:
-            days = run.read("daily_net").join(days.select("vendor").distinct(), "vendor", "left_semi")
+            vendors = days.select("vendor").distinct()
+            days = run.read("daily_net").join(vendors, "vendor", "left_semi")
         run.upsert("balances", balances_of(days), ["vendor"])
 
     return start_stream(daily, output, update, interval, "update")

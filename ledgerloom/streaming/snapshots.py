@@ -10,7 +10,7 @@ from ledgerloom import functions as L
 from ledgerloom.functions.columns import aggregate
 from ledgerloom.functions.measures import measure_sums
 from ledgerloom.operators.ledger import reportable_rows, typed_ledger
-from ledgerloom.operators.snapshots import extracts_in, stamped
+from ledgerloom.operators.snapshots import extracts_in
 from ledgerloom.operators.summary import sum_by_vendor
 from ledgerloom.settings import DEFAULT_SEGMENT, Segment
 from ledgerloom.sources.store import Run
@@ -29,12 +29,12 @@ def start_latest_snapshot_totals(
     def follow(batch: DataFrame, run: Run) -> None:
         known, stored = run.read("newest_extract"), run.read("totals")
         seen = extracts_in(batch) if known is None else extracts_in(batch).union(known)
-        newest = run.replace("newest_extract", seen.orderBy(F.desc("snapshot_ts")).limit(1)).first()
-        name = F.lit(newest and newest.file_name).cast("string")
-        reportable = reportable_rows(typed_ledger(batch.where(F.col("file_name") == name)), segment)
-        totals = stamped(sum_by_vendor(reportable, L.week_start(), "file_name")).drop("file_name")
+        newest = run.replace("newest_extract", seen.orderBy(F.desc("snapshot_ts")).limit(1))
+        its_records = batch.join(F.broadcast(newest), "file_name")
+        reportable = reportable_rows(typed_ledger(its_records), segment)
+        totals = sum_by_vendor(reportable, L.week_start(), "snapshot_ts")
         if stored is not None:
-            totals = totals.unionByName(stored.where(stored.snapshot_ts == L.snapshot_timestamp(name)))
+            totals = totals.unionByName(stored.join(F.broadcast(newest), "snapshot_ts", "semi"))
         keys = ["vendor", "week_start", "snapshot_ts"]
         run.replace("totals", aggregate(totals, keys, *measure_sums()))
 

@@ -20,9 +20,9 @@ VENDORS = ["Hotspot Supply"] * 7 + [
     "hotspot  supply ", "Hotspot Suply", "Hotspot Suplys", "Zed", "acme", " ", "NA", None, "ab",
     "Émile & <Söhne> 商会", "😀 Smile Traders", "ｚ Smile Traders", "Line\r\nBreak\x01_x0041_ Ltd",
 ]
-AMOUNTS = ["100", "(100)", "$100.00", "-100", "50", "(50)", "150", "-25", "25.005", "(25.005)"] * 3 + [
-    "0", None, "tbd", "0.0000005", "0.0000004", "75,000", "(50,000)", "123456789012345.678901", "1e22",
-]
+AMOUNTS = ["100", "(100)", "$100.00", "-100", "50", "(50)", "150", "-25", "25.005", "(25.005)"] * 3
+AMOUNTS += ["0", None, "tbd", "0.0000005", "0.0000004", "75,000", "(50,000)", "1e22"]
+AMOUNTS += ["123456789012345.678901"]
 ACCOUNTS = ["21110"] * 5 + ["21117 x", "21109", "21142", "13150", "60000", "00915", None, "GL"]
 TYPES = ["Bill", "Bill Payment", "Journal"] * 4 + [
     "Item Receipt", "Bill Credit", "Vendor Credit", "VendorPrepayment", "Jöurnal", "bill paid", " ",
@@ -33,7 +33,9 @@ EQUAL_AMOUNTS = [
     {"txn_type": "Journal", "gl_account": None, "amount": "100"},
     {"txn_type": "Journal", "gl_account": None, "amount": "-100"},
 ]
-DAYS = [date(2025, 8, 25) - timedelta(n) for n in (0, 1, 2, 7, 8, 9, 31, 61, 62, 241, 242, 422, 900)]
+DAYS = [
+    date(2025, 8, 25) - timedelta(n) for n in (0, 1, 2, 7, 8, 9, 31, 61, 62, 241, 242, 422, 900)
+]
 HEADERS = [
     "Period 1- Week 1", "period 01 - week 004", "Period 9- Week 4", "Period 7- Week 28", "Notes",
     "Period 12- Week 52", "Period 12- Week 53", "Period 0- Week 0", "Period 1- Week 99", None,
@@ -166,7 +168,9 @@ def write_awkward_tables(sample: str, folder: Path, seed: int = 1) -> str:
     for name in SCHEMAS:
         table = pq.read_table(f"{sample}/{name}.parquet")
         rows = added.get(name, [])
-        rows = [row if isinstance(row, dict) else dict(zip(table.schema.names, row)) for row in rows]
+        rows = [
+            row if isinstance(row, dict) else dict(zip(table.schema.names, row)) for row in rows
+        ]
         both = pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)])
         pq.write_table(both, folder / f"{name}.parquet")
     return str(folder)

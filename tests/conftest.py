@@ -49,7 +49,7 @@ def output(tmp_path) -> str:
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small data take the ways that large data takes: keys are hot and nothing is small."""
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 0)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     settings = {"spark.sql.shuffle.partitions": "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     before = {name: spark.conf.get(name) for name in settings}

@@ -92,7 +92,9 @@ def read_naively(data: bytes) -> dict[str, dict[tuple[int, int], tuple]]:
     strings = [runs(item) for item in parts.get("xl/sharedStrings.xml", "").split("<si>")[1:]]
     book = parts["xl/workbook.xml"]
     epoch = datetime(1904, 1, 1) if 'date1904="1"' in book else datetime(1899, 12, 30)
-    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="([^"]+)"', parts["xl/_rels/workbook.xml.rels"]))
+    targets = dict(
+        re.findall(r'Id="(\w+)"[^>]*Target="([^"]+)"', parts["xl/_rels/workbook.xml.rels"])
+    )
     sheets = {}
     for name, link in re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', book):
         cells = sheets[html.unescape(name)] = {}

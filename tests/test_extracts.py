@@ -65,7 +65,8 @@ def tangled_text(random: Random) -> str:
     def field() -> str:
         if random.random() < 0.4:
             return random.choice(["", "plain", '12" duct', "é😀", " "])
-        return '"' + "".join(random.choices(['""', "\n", "\r\n", "^", "a"], k=random.randrange(9))) + '"'
+        inside = random.choices(['""', "\n", "\r\n", "^", "a"], k=random.randrange(9))
+        return '"' + "".join(inside) + '"'
 
     header = random.choice(["a^b^c", '"c"^"two\nlines"^a', "b"])
     records = ["^".join(field() for _ in range(random.randint(1, 4))) for _ in range(40)]
@@ -83,7 +84,7 @@ def test_records_are_those_of_a_plain_csv_reader(spark, tmp_path, way):
         source = FileTree(spark, write_files(tmp_path, files), piece_lines=2)
     else:
         source = FileTable(file_table(spark, files), piece_characters=3)
-    blocks = extracts.read_blocks(source, source.listing(), 10**6 if way == "whole" else 0)
+    blocks = extracts.read_blocks(source, 10**6 if way == "whole" else 0)
 
     states, records = [], []
     for name, text in texts.items():
@@ -152,7 +153,9 @@ def test_a_file_that_cannot_be_read_stops_no_other_folder(spark, tmp_path, outpu
     assert_rows(store.read("failures"), [("bad", NEW, "unreadable")])
 
 
-def test_the_archive_takes_each_file_once_across_stops_and_runs(spark, tmp_path, output, monkeypatch):
+def test_the_archive_takes_each_file_once_across_stops_and_runs(
+    spark, tmp_path, output, monkeypatch
+):
     files = {
         f"a/{OLD}": extract(Acme=1),
         f"a/{NEW}": extract(Acme=2),
@@ -176,4 +179,5 @@ def test_the_archive_takes_each_file_once_across_stops_and_runs(spark, tmp_path,
     archive = ingest_archive(spark, root, output).read("archive")
     days = [(date(2025, 8, 18), 1), (date(2025, 8, 25), 2), (date(2025, 8, 25), 3)]
     assert_rows(archive.select("snapshot_day", "amount_value"), days)
+    assert_rows(store.read("quarantine").select("reason"), [("bad_stamp",)])
     assert all("/snapshot_day=2025-08-" in path for path in archive.inputFiles())

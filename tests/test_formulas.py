@@ -63,15 +63,16 @@ def evaluate(sheets: dict, name: str, address: tuple, known: dict, trail=()) ->
     if (name, address) in trail:
         raise Loop
     if (name, address) not in known:
-        total = Decimal(0)
+        total, trail = Decimal(0), (*trail, (name, address))
         for sign, term in re.findall(r"([=+-])([^+-]+)", source):
             sheet, _, cells = term.removeprefix("SUM(").removesuffix(")").rpartition("!")
             if cells[0].isdigit():
                 value = Decimal(cells)
             else:
-                (top, left), (bottom, right) = place(cells.split(":")[0]), place(cells.split(":")[-1])
+                corners = cells.split(":")
+                (top, left), (bottom, right) = place(corners[0]), place(corners[-1])
                 value = sum(
-                    evaluate(sheets, sheet.strip("'") or name, (r, c), known, (*trail, (name, address)))
+                    evaluate(sheets, sheet.strip("'") or name, (r, c), known, trail)
                     for r in range(top, bottom + 1)
                     for c in range(left, right + 1)
                 )

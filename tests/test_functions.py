@@ -127,7 +127,9 @@ def test_every_combination_of_account_and_type(spark):
         None: "-------",
     }
     names = {"A": "accrued", "B": "bill", "J": "adjustments", "P": "payment", "-": "other"}
-    cells = [(a, kind, names[mark]) for kind, row in table.items() for a, mark in zip(accounts, row)]
+    cells = [
+        (a, kind, names[mark]) for kind, row in table.items() for a, mark in zip(accounts, row)
+    ]
     combinations = frame(spark, cells, "code int, kind string")
     assert_rows(combinations.select("*", L.classify("code", "kind")), cells)
 

@@ -67,7 +67,10 @@ def small(spark):
     ]
     listings = [{"listing_id": n, **ready, **variant} for n, variant in enumerate(variants, 1)]
     rows = [(1, 1, "Acme", ["$5"]), (2, 1, None, ["1", "2", "3"]), (3, 2, "Acme", None)]
-    return frame(spark, listings, SCHEMAS["week_listings"]), frame(spark, rows, SCHEMAS["listing_rows"])
+    return (
+        frame(spark, listings, SCHEMAS["week_listings"]),
+        frame(spark, rows, SCHEMAS["listing_rows"]),
+    )
 
 
 def test_extending_fills_and_reports_refusals(small, output):

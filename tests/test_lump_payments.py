@@ -32,7 +32,7 @@ def test_matches(spark):
         bill("Part", "part", 500),
         payment("Part", 104, 200, ref_doc="part"),
         payment("Part", 105, 300, ref_doc="N/A"),
-        *[bill("Gaps", f"g{n}", amount) for n, amount in enumerate([101.01, 77, 202.02, 55, 404.04])],
+        *[bill("Gaps", f"g{n}", size) for n, size in enumerate([101.01, 77, 202.02, 55, 404.04])],
         payment("Gaps", 106, 707.07),
         payment("Gaps", 107, 707.07),
         *[bill("Bulk", f"b{n}", 10) for n in range(30)],
@@ -56,7 +56,9 @@ def test_matches(spark):
 def test_hidden_links_are_recovered(spark, tables):
     """Some payments have their lines added up and their links to bills removed."""
     typed = inputs.typed(spark, tables).distinct()
-    is_hidden = F.expr(f"({IS_BILL_PAYMENT} AND ref_doc > '' AND hash(doc_number) % 10 = 0) IS TRUE")
+    is_hidden = F.expr(
+        f"({IS_BILL_PAYMENT} AND ref_doc > '' AND hash(doc_number) % 10 = 0) IS TRUE"
+    )
     others = [F.min(name).alias(name) for name in typed.columns if name != "doc_number"]
     lumps = (
         typed.where(is_hidden)

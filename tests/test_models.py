@@ -23,7 +23,9 @@ def test_categories(spark, tables, output):
     known = rows.dropna(subset="known_category")
     assert rows.line_id.is_unique and rows.predicted_category.notna().all()
     assert rows.confidence.between(0, 1).all()
-    assert scores.accuracy == pytest.approx((known.known_category == known.predicted_category).mean())
+    assert scores.accuracy == pytest.approx(
+        (known.known_category == known.predicted_category).mean()
+    )
     assert scores.held_out_lines >= 300
     assert 1 - scores.accuracy <= 0.7 * (1 - scores.baseline_accuracy)
 

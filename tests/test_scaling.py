@@ -106,9 +106,9 @@ def test_roots_of_chains_hubs_and_loops(spark):
             node = parents[node]
         return None, None
 
-    forest = frame(spark, list(parents.items()), "node string, parent string").repartition(4, "node")
+    forest = frame(spark, list(parents.items()), "node string, parent string")
     expected = [(name, *walk(name)) for name in names]
-    assert_rows(graphs.trace_roots(forest, chunk_rows=400), expected)
+    assert_rows(graphs.trace_roots(forest.repartition(4, "node"), chunk_rows=400), expected)
 
 
 @pytest.mark.parametrize(("threshold", "crowded_pairs"), [(0.75, 10**9), (0.6, 30)])

@@ -98,7 +98,9 @@ def test_watching_real_drop_folders(spark, tmp_path, output):
 
 
 def test_watching_a_real_folder_of_workbooks(spark, tmp_path, output):
-    filled = workbook({"A": {"A1": text("no")}, "B": {"A1": text("x"), "C1": formula("1")}}, active=1)
+    filled = workbook(
+        {"A": {"A1": text("no")}, "B": {"A1": text("x"), "C1": formula("1")}}, active=1
+    )
     arrivals = [
         {"filled.xlsx": filled, "empty.xlsx": b""},
         {"blank.xlsx": workbook({"A": {}}), "text.xlsx": b"text"},

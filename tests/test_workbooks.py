@@ -153,9 +153,13 @@ def test_a_sheet_as_a_ledger(spark, output):
 
 
 def test_reconciliation(spark):
-    pasted = [["same", "5"], ["same", "tbd"], ["fewer", "5"], ["sum", "6"], ["new", None], ["NA", "1"]]
+    pasted = [
+        ["same", "5"], ["same", "tbd"], ["fewer", "5"], ["sum", "6"], ["new", None], ["NA", "1"]
+    ]
     files = {"a": workbook({"S": table(["Document Number", "Amount"], *pasted)})}
-    lines = [("same", "5"), ("same", None), ("fewer", "2"), ("fewer", "3"), ("sum", "5"), ("NA", "9")]
+    lines = [
+        ("same", "5"), ("same", None), ("fewer", "2"), ("fewer", "3"), ("sum", "5"), ("NA", "9")
+    ]
     rows = ledger(spark, *[{"doc_number": doc, "amount": amount} for doc, amount in lines])
     assert_rows(
         ops.reconcile_with_ledger(decoded(spark, files, "picked"), rows.union(rows)),
@@ -193,7 +197,9 @@ def test_an_export_is_replaced_whole_or_not_at_all(spark, tables, output):
         export_summary_workbooks(ledger(spark, {}, {"vendor_name": "B"}), years, output, max_rows=2)
     assert exported() == ["FY2023_W53.xlsx", "FY2025_W29.xlsx"]
 
-    store = export_summary_workbooks(ledger(spark, {"amount": "(1.005)"}), years, output, max_rows=2)
+    store = export_summary_workbooks(
+        ledger(spark, {"amount": "(1.005)"}), years, output, max_rows=2
+    )
     assert exported() == ["FY2025_W29.xlsx"]
     data = Path(store.folder("workbooks").removeprefix("file:"), "FY2025_W29.xlsx").read_bytes()
     cells = read_naively(data)["Period 7- Week 29"]

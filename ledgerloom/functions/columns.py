@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, so that dots and spaces in it mean nothing."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(value: ColumnOrName) -> Column:
-    """A column, or the column of that exact name: dots and spaces in a header mean nothing."""
-    if isinstance(value, Column):
-        return value
-    return F.col("`" + value.replace("`", "``") + "`")
+    """A column, or the column of that exact name."""
+    return value if isinstance(value, Column) else F.col(quoted(value))
 
 
 def expression(value: Column | str) -> Column:

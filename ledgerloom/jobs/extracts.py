@@ -8,9 +8,9 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.measures import MEASURES
-from ledgerloom.operators.ledger import filter_ledger, is_kept, typed_ledger
+from ledgerloom.operators.ledger import is_kept, typed_ledger
 from ledgerloom.operators.quality import row_counts
-from ledgerloom.operators.summary import summarize_extracts, vendor_totals
+from ledgerloom.operators.summary import segment_totals, summarize_extracts
 from ledgerloom.scaling.staging import materialize
 from ledgerloom.settings import DEFAULT_SEGMENT, FILE_HEADERS, DateRange, Segment
 from ledgerloom.sources import extracts
@@ -43,7 +43,7 @@ def summarize_week(
     to use marked. Any fault in the folder, the extract or the workbook raises an error.
     """
     ledger, path = extracts.load_latest_extract(spark, folder)
-    totals = vendor_totals(filter_ledger(ledger, segment, FILE_HEADERS), days, FILE_HEADERS)
+    totals = segment_totals(ledger, days, segment, FILE_HEADERS)
     counts = row_counts(typed_ledger(ledger, FILE_HEADERS), days, segment, FILE_HEADERS)
     sheets = None if workbook is None else load_workbook(spark, workbook)[0]
     return WeeklySummary(path, len(ledger.columns), counts, totals, sheets)

@@ -91,6 +91,12 @@ def is_kept(segment: Segment = DEFAULT_SEGMENT) -> Column:
     return F.coalesce(kept, F.lit(False)).alias("is_kept")
 
 
+def _require_filter_columns(ledger: DataFrame, columns: LedgerColumns) -> None:
+    absent = absent_columns(ledger, [columns.amount, columns.merch_type, columns.category])
+    if absent:
+        raise KeyError(f"the ledger has no column {absent[0]!r}")
+
+
 def filter_ledger(
     ledger: DataFrame, segment: Segment = DEFAULT_SEGMENT, columns: LedgerColumns = TABLE_COLUMNS
 ) -> DataFrame:
@@ -99,9 +105,7 @@ def filter_ledger(
     All columns stay in place, so the result can be filtered again. Raises KeyError for the first
     of the amount, merch type and category columns that is absent.
     """
-    absent = absent_columns(ledger, [columns.amount, columns.merch_type, columns.category])
-    if absent:
-        raise KeyError(f"the ledger has no column {absent[0]!r}")
+    _require_filter_columns(ledger, columns)
     return (
         ledger.transform(filter_exact, columns.merch_type, segment.merch_type)
         .transform(filter_folded, columns.category, segment.category)
@@ -153,6 +157,7 @@ def kept_rows(
     typed: DataFrame, segment: Segment = DEFAULT_SEGMENT, columns: LedgerColumns = TABLE_COLUMNS
 ) -> DataFrame:
     """The typed rows of a segment whose value is neither null nor zero."""
+    _require_filter_columns(typed, columns)
     return typed.where(in_segment(segment, columns)).where("amount_value != 0")
 
 
@@ -160,7 +165,7 @@ def reportable_rows(
     typed: DataFrame, segment: Segment = DEFAULT_SEGMENT, columns: LedgerColumns = TABLE_COLUMNS
 ) -> DataFrame:
     """The kept rows that have a day and a vendor."""
-    return typed.where(in_segment(segment, columns)).where(IS_POSTING)
+    return kept_rows(typed, segment, columns).where(HAS_DAY_AND_VENDOR)
 
 
 def postings(typed: DataFrame, *fields: str) -> DataFrame:

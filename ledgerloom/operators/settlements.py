@@ -124,6 +124,40 @@ def days_to_pay(typed: DataFrame) -> DataFrame:
     )
 
 
+def match_timely_payments(lines: DataFrame, within_days: int) -> DataFrame:
+    """Each bill line with each payment entered within `within_days` after it, or with nulls.
+
+    `lines` tells the two apart by `is_bill`, and has the bill's `doc_number` on both. Time is cut
+    into spans of that many days and a payment looks in its own and the one before, so a number that
+    is reused for years doesn't pair all its bills with all its payments.
+    """
+    spanned = lines.selectExpr("*", f"floor(unix_date(date(entered_at)) / {within_days}) AS span")
+    bills = spanned.where("is_bill").selectExpr(
+        "line_id AS bill_line_id",
+        "doc_number",
+        "vendor",
+        "amount_value AS bill_value",
+        "entered_at AS billed_at",
+        "span",
+    )
+    payments = spanned.where("NOT is_bill").selectExpr(
+        "line_id AS payment_line_id",
+        "doc_number",
+        "amount_value AS payment_value",
+        "entered_at",
+        "explode(array(span - 1, span)) AS span",
+    )
+    # In an inner join of two plain shuffles, adaptive execution splits a hot key on either side.
+    # An outer join would leave all the payments of one bill to one task.
+    pairs = bills.join(payments, ["doc_number", "span"]).where(
+        f"entered_at BETWEEN billed_at AND billed_at + INTERVAL {within_days} DAYS"
+    )
+    unpaid = bills.join(pairs.select("bill_line_id").distinct(), "bill_line_id", "left_anti")
+    return pairs.unionByName(unpaid, allowMissingColumns=True).select(
+        "bill_line_id", "payment_line_id", "doc_number", "vendor", "bill_value", "payment_value"
+    )
+
+
 def fifo_payment_allocation(typed: DataFrame) -> DataFrame:
     """How much of each payment covers each charge, if a vendor's oldest charges are paid first.
 

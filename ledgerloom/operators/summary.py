@@ -9,7 +9,7 @@ from ledgerloom import functions as L
 from ledgerloom.functions.columns import aggregate
 from ledgerloom.functions.measures import MEASURES, SUMMARY_HEADINGS, measure_sums, measure_totals
 from ledgerloom.functions.rules import STANDARD_RULES, Rule
-from ledgerloom.operators.ledger import IS_POSTING, in_segment, typed_ledger
+from ledgerloom.operators.ledger import IS_POSTING, in_segment, kept_rows, typed_ledger
 from ledgerloom.scaling.joins import broadcast_if_small
 from ledgerloom.scaling.running import row_number, with_running
 from ledgerloom.settings import DEFAULT_SEGMENT, TABLE_COLUMNS, DateRange, LedgerColumns, Segment
@@ -49,6 +49,17 @@ def vendor_totals(
     return project_summary(sum_by_vendor(in_range).orderBy("vendor"))
 
 
+def segment_totals(
+    ledger: DataFrame,
+    days: DateRange,
+    segment: Segment = DEFAULT_SEGMENT,
+    columns: LedgerColumns = TABLE_COLUMNS,
+) -> DataFrame:
+    """`filter_ledger` and `vendor_totals` in one step, which parses no amount outside `days`."""
+    in_range = kept_rows(typed_ledger(ledger, columns), segment, columns).where(days.holds())
+    return project_summary(sum_by_vendor(in_range).orderBy("vendor"))
+
+
 def number_vendors(totals: DataFrame) -> DataFrame:
     """Number the summary's lines from 1 by the code points of the vendor's name."""
     numbered = with_running(totals, [], ["vendor"], line_no=row_number())

@@ -142,6 +142,19 @@ def vendor_balance_rollforward(
     )
 
 
+def peak_balances(daily: DataFrame) -> DataFrame:
+    """Each vendor's last and highest balance, from one row of `net` per vendor and `txn_day`."""
+    so_far = "sum(net) OVER (PARTITION BY vendor ORDER BY txn_day) AS so_far"
+    return aggregate(
+        daily.selectExpr("*", so_far),
+        ["vendor"],
+        "max(txn_day) AS last_day",
+        "sum(net) AS balance",
+        "min_by(txn_day, struct(-so_far, txn_day)) AS peak_day",
+        "max(so_far) AS peak_balance",
+    )
+
+
 def vendor_year_over_year(
     reportable: DataFrame, fiscal_years: DataFrame, year: int, through_week: int
 ) -> DataFrame:

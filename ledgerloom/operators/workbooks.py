@@ -18,8 +18,8 @@ from ledgerloom.sources.workbooks import absent_headers, records_of
 
 def workbook_vendor_totals(picked: DataFrame, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
     """The vendor summary over all days of each workbook's picked sheet, read as a ledger."""
-    reportable = reportable_rows(typed_ledger(records_of(picked, HEADER_OF_FIELD)), segment)
-    return aggregate(reportable, ["file_path", "vendor"], "count(*) AS row_count", *measure_totals())
+    rows = reportable_rows(typed_ledger(records_of(picked, HEADER_OF_FIELD)), segment)
+    return aggregate(rows, ["file_path", "vendor"], "count(*) AS row_count", *measure_totals())
 
 
 def skipped_workbooks(picked: DataFrame) -> DataFrame:

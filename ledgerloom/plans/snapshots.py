@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs import snapshots as jobs
 from ledgerloom.operators import snapshots as ops
-from ledgerloom.operators.ledger import filter_ledger
-from ledgerloom.operators.summary import vendor_totals
+from ledgerloom.operators.summary import segment_totals
 from ledgerloom.plans.inputs import REPORT_WEEK, output_folder
 from ledgerloom.settings import DateRange
 from ledgerloom.sources.tables import read_table
@@ -21,7 +20,7 @@ def weekly_vendor_summary(
     spark: SparkSession, tables: str, days: DateRange = REPORT_WEEK
 ) -> DataFrame:
     """The weekly job for one folder: take its newest extract, filter it and total it by vendor."""
-    return vendor_totals(filter_ledger(ops.newest_records(_records(spark, tables))), days)
+    return segment_totals(ops.newest_records(_records(spark, tables)), days)
 
 
 def snapshot_diff(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,6 @@ from ledgerloom.functions.measures import MEASURES
 from ledgerloom.functions.money import MONEY_TOTAL
 from ledgerloom.jobs import ledger as jobs
 from ledgerloom.operators import rankings, sketches, summary, trends
-from ledgerloom.operators.ledger import filter_ledger
 from ledgerloom.plans.inputs import (
     REPORT_FISCAL_WEEK,
     REPORT_FISCAL_YEAR,
@@ -30,7 +29,7 @@ from ledgerloom.sources.workbooks import decode_workbooks
 
 def vendor_totals(spark: SparkSession, tables: str, days: DateRange = REPORT_WEEK) -> DataFrame:
     """Each vendor's accrued purchases, adjustments, bills and payments in a week, as delivered."""
-    return summary.vendor_totals(filter_ledger(raw(spark, tables)), days)
+    return summary.segment_totals(raw(spark, tables), days)
 
 
 def preview_vendors(spark: SparkSession, tables: str, days: DateRange = REPORT_WEEK) -> DataFrame:

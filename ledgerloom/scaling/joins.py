@@ -8,6 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import quoted
 from ledgerloom.scaling.staging import shuffle_width
 
 BROADCAST_ROWS = 200_000
@@ -61,7 +62,7 @@ def salted_join(
         return facts.join(lookup, list(keys), how)
     entries = ", ".join(f"{key}L, {ways}" for key, ways in hot.items())
     ways = f"coalesce(try_element_at(map({entries}), bigint(hash({', '.join(keys)}))), 1)"
-    content = [name for name, kind in facts.dtypes if "map<" not in kind]
+    content = [quoted(name) for name, kind in facts.dtypes if "map<" not in kind]
     spread = facts.selectExpr("*", f"int(pmod(xxhash64({', '.join(content)}), {ways})) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _salt")
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")

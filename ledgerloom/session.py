@@ -11,6 +11,11 @@ RECOMMENDED_SETTINGS = {
     # Split a skewed join even when that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Keep the totals of streaming jobs off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.checkpoint.compress": "true",
     # Let Spark drop a checkpoint of this session once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.columns import aggregate
+from ledgerloom.functions.columns import aggregate, quoted
 from ledgerloom.sources.filesystem import FileSystem, literal_path
 
 # An upserted table is rewritten in one piece once it has this many runs, to keep reads cheap.
@@ -100,7 +100,9 @@ class Store:
             )
             replaced = " AND ".join([*(f"{key} = _{key}" for key in keys), "_run < _last_run"])
             rows = rows.join(claims, F.expr(replaced), "left_anti")
-        return (rows.where("_cleared IS NULL") if keys else rows).selectExpr(*schema.names)
+        if keys:
+            rows = rows.where("_cleared IS NULL")
+        return rows.selectExpr(*map(quoted, schema.names))
 
 
 class Run:

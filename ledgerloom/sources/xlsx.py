@@ -59,12 +59,6 @@ class Workbook:
 
     def __init__(self, archive: zipfile.ZipFile) -> None:
         self._archive = archive
-        for member in archive.infolist():
-            with archive.open(member) as stream:
-                if member.filename.lower().endswith((".xml", ".rels")):
-                    expat.ParserCreate(namespace_separator="}").ParseFile(stream)
-                while stream.read(1 << 20):
-                    pass
         main = dict(self._relations("").values()).get("officeDocument", "xl/workbook.xml")
         book, relations = self._tree(main), self._relations(main)
         self._parts = dict(relations.values())
@@ -76,6 +70,16 @@ class Workbook:
         self.active_index = int(tab) + 1 if tab.isdecimal() and int(tab) < len(sheets) else 1
         self._is_1904 = _attribute(book, "{*}workbookPr", "date1904") in ("1", "true")
         self._strings: dict[str, str] | None = None
+        self._check_members()
+
+    def _check_members(self) -> None:
+        needed = {*self._sheets, self._parts.get("sharedStrings"), self._parts.get("styles")}
+        for member in self._archive.infolist():
+            with self._archive.open(member) as stream:
+                if member.filename in needed or member.filename.lower().endswith((".xml", ".rels")):
+                    expat.ParserCreate(namespace_separator="}").ParseFile(stream)
+                while stream.read(1 << 20):
+                    pass
 
     def rows(self, sheet_index: int) -> Iterator[tuple[int, list[Cell]]]:
         """Each row that has a cell with a text or a formula, parsed as the sheet is unpacked."""

@@ -10,7 +10,8 @@ from ledgerloom import functions as L
 from ledgerloom.functions.columns import aggregate
 from ledgerloom.functions.measures import IS_CLASSIFIED, measure_totals, total_where
 from ledgerloom.operators.ledger import kept_rows, postings, reportable_rows, typed_ledger
-from ledgerloom.operators.settlements import IS_BILL, IS_BILL_PAYMENT
+from ledgerloom.operators.settlements import IS_BILL, IS_BILL_PAYMENT, match_timely_payments
+from ledgerloom.operators.trends import peak_balances
 from ledgerloom.scaling.joins import salted_join
 from ledgerloom.scaling.staging import materialize
 from ledgerloom.settings import DEFAULT_SEGMENT, Segment
@@ -49,6 +50,15 @@ def start_weekly_totals(
     )
 
 
+def _months_around(lines: DataFrame, first: int = 0, last: int = 0) -> Column:
+    """A partition filter for the months from `first` to `last` after one that `lines` has."""
+    months = lines.select("entered_month").distinct().selectExpr(
+        "*", f"explode(sequence({first}, {last})) AS later"
+    )
+    listed = months.selectExpr("collect_set(add_months(entered_month, later))").first()[0]
+    return F.col("entered_month").isin(listed)
+
+
 def _land_new_lines(run: Run, table: str, lines: DataFrame) -> DataFrame:
     """Append those of the distinct `lines` that `table` lacks, and return them.
 
@@ -59,9 +69,7 @@ def _land_new_lines(run: Run, table: str, lines: DataFrame) -> DataFrame:
     landed = run.read(table)
     if landed is not None:
         lines = materialize(lines)
-        months = lines.agg(F.collect_set("entered_month")).first()[0]
-        same_months = landed.where(F.col("entered_month").isin(months))
-        lines = lines.join(same_months, "line_id", "left_anti")
+        lines = lines.join(landed.where(_months_around(lines)), "line_id", "left_anti")
     by_month = lines.hint("rebalance", "entered_month")
     return run.append(table, by_month, partition_by=["entered_month"])
 
@@ -80,36 +88,15 @@ def start_distinct_lines(
     return start_stream(typed, output, land, interval)
 
 
-def match_payments(lines: DataFrame, within_days: int) -> DataFrame:
-    """Each bill line with each payment entered within `within_days` after it, or with nulls.
+def _within_reach(earlier: DataFrame, new: DataFrame, within_days: int) -> DataFrame:
+    """The earlier bills that a `new` line could pay, and all payments that match any of the bills.
 
-    Time is cut into spans of that length and a bill looks in its own and the next, so a document
-    number that is reused for years doesn't pair all its bills with all its payments.
+    Both lie within a few months of the new lines, so the rest of the history isn't read.
     """
-    spanned = lines.selectExpr("*", f"floor(unix_date(date(entered_at)) / {within_days}) AS span")
-    bills = spanned.where("is_bill").selectExpr(
-        "line_id AS bill_line_id",
-        "doc_number",
-        "vendor",
-        "amount_value AS bill_value",
-        "entered_at AS billed_at",
-        "span",
-    )
-    payments = spanned.where("NOT is_bill").selectExpr(
-        "line_id AS payment_line_id",
-        "doc_number",
-        "amount_value AS payment_value",
-        "entered_at",
-        "explode(array(span - 1, span)) AS span",
-    )
-    # Both sides come straight from a shuffle, so adaptive execution can split a hot key in either.
-    pairs = bills.join(payments, ["doc_number", "span"]).where(
-        f"entered_at BETWEEN billed_at AND billed_at + INTERVAL {within_days} DAYS"
-    )
-    unpaid = bills.join(pairs.select("bill_line_id").distinct(), "bill_line_id", "left_anti")
-    return pairs.unionByName(unpaid, allowMissingColumns=True).select(
-        "bill_line_id", "payment_line_id", "doc_number", "vendor", "bill_value", "payment_value"
-    )
+    reach = within_days // 28 + 1
+    bill_months, payment_months = _months_around(new, -reach, 0), _months_around(new, -reach, reach)
+    nearby = earlier.where(payment_months).where(~F.col("is_bill") | bill_months)
+    return salted_join(nearby, new.select("doc_number").distinct(), ["doc_number"], "left_semi")
 
 
 def start_bill_payments(
@@ -131,29 +118,12 @@ def start_bill_payments(
         earlier = run.read("lines")
         touched = _land_new_lines(run, "lines", postings(batch, *fields))
         if earlier is not None:
-            documents = touched.select("doc_number").distinct()
-            theirs = salted_join(earlier, documents, ["doc_number"], "left_semi")
-            touched = touched.unionByName(theirs)
-        run.upsert("bill_payments", match_payments(touched, within_days), ["doc_number"])
+            touched = touched.unionByName(_within_reach(earlier, touched, within_days))
+        run.upsert("bill_payments", match_timely_payments(touched, within_days), ["bill_line_id"])
 
     return start_stream(relevant, output, match, interval)
 
 
-def balances_of(daily: DataFrame) -> DataFrame:
-    """Each vendor's last and highest balance, from its `net` per day."""
-    running = daily.selectExpr(
-        "*", "sum(net) OVER (PARTITION BY vendor ORDER BY txn_day) AS balance"
-    )
-    return aggregate(
-        running,
-        ["vendor"],
-        "max(txn_day) AS last_day",
-        "sum(net) AS balance",
-        "min_by(txn_day, struct(-balance, txn_day)) AS peak_day",
-        "max(balance) AS peak_balance",
-    )
-
-
 def start_vendor_balances(
     feed: DataFrame, output: str, segment: Segment = DEFAULT_SEGMENT, interval: str | None = None
 ) -> StreamingQuery:
@@ -174,6 +144,6 @@ def start_vendor_balances(
         if has_history:
             vendors = days.select("vendor").distinct()
             days = run.read("daily_net").join(vendors, "vendor", "left_semi")
-        run.upsert("balances", balances_of(days), ["vendor"])
+        run.upsert("balances", peak_balances(days), ["vendor"])
 
     return start_stream(daily, output, update, interval, "update")

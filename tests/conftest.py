@@ -47,14 +47,23 @@ def output(tmp_path) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small data take the ways that large data takes: keys are hot and nothing is small."""
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    settings = {"spark.sql.shuffle.partitions": "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
+def configure(spark):
+    """A function that changes a Spark setting until the test ends."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
         spark.conf.set(name, value)
-    yield
+
+    yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
+    """Make small data take the ways that large data takes: keys are hot and nothing is small."""
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    configure("spark.sql.shuffle.partitions", "12")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -76,11 +76,12 @@ def tangled_text(random: Random) -> str:
 
 
 @pytest.mark.parametrize("way", ["whole", "split table", "split folder"])
-def test_records_are_those_of_a_plain_csv_reader(spark, tmp_path, way):
+def test_records_are_those_of_a_plain_csv_reader(spark, tmp_path, configure, way):
     random = Random(way)
     texts = {f"f{n}": tangled_text(random) for n in range(12)} | {"blank": "\n\r\n\n\n\n"}
     files = {name: text.encode() for name, text in texts.items()}
     if way == "split folder":
+        configure("spark.sql.files.maxPartitionBytes", "450")
         source = FileTree(spark, write_files(tmp_path, files), piece_lines=2)
     else:
         source = FileTable(file_table(spark, files), piece_characters=3)

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.settlements import match_timely_payments
 from ledgerloom.scaling import graphs, joins, running, similarity, staging
 from tests.support import assert_rows, frame
 
@@ -52,6 +53,23 @@ def test_a_salted_join_spreads_only_the_hot_keys(skewed, as_if_large):
     assert max(row.n for row in tasks.collect()) < 1200
 
 
+def test_the_payments_of_one_bill_are_split_among_tasks(spark, as_if_large, configure, capsys):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    lines = spark.range(0, 9000, 1, 8).selectExpr(
+        "id AS line_id",
+        "id % 9 = 0 AS is_bill",
+        "string(if(id % 9 = 0, id, 0)) AS doc_number",
+        "'Acme' AS vendor",
+        "id AS amount_value",
+        "TIMESTAMP_NTZ '2025-01-01' AS entered_at",
+    )
+    matches = match_timely_payments(lines.checkpoint(), 60)
+    assert len(matches.collect()) == 8999
+    matches.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_only_a_small_side_is_broadcast(spark, skewed, capsys):
     for limit, strategy in ((100, "BroadcastHashJoin"), (99, "SortMergeJoin")):
         skewed.join(joins.broadcast_if_small(spark.range(100), limit), "id").explain()

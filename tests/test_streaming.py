@@ -1,6 +1,7 @@
 """Each stream gives the batch answer, however its input is cut up and wherever it is stopped."""
 
 from collections.abc import Callable
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +22,7 @@ from tests.support import (
     assert_rows,
     extract,
     extract_name,
+    ledger,
     stop_at_commit,
     write_files,
 )
@@ -62,6 +64,24 @@ def test_a_stream_resumes_after_a_stop(
     assert_matches_sql(run(spark, feed, output=output), name, awkward_tables)
 
 
+def test_bills_and_payments_meet_across_batches_months_apart(spark, tmp_path, output):
+    def line(line_id: int, day: int, **fields) -> dict:
+        entered_at = datetime(2025, 1, 31, 12) + timedelta(day)
+        return {"line_id": line_id, "doc_number": "B", "entered_at": entered_at, **fields}
+
+    paid = {"txn_type": "Bill Payment", "ref_doc": "B"}
+    arrivals = [
+        [line(1, 0), line(20, -140, **paid), line(3, 300), line(30, 360, **paid)],
+        [line(10, 60, **paid), line(11, 61, **paid)],
+        [line(2, -200), line(40, 210, **paid), line(10, 60, **paid), line(4, 100)],
+    ]
+    for arrival in arrivals:
+        ledger(spark, *arrival).write.mode("append").parquet(str(tmp_path / "ap_ledger.parquet"))
+        matches = queries.stream_bill_payments(spark, str(tmp_path), output)
+    pairs = matches.select("bill_line_id", "payment_line_id")
+    assert_rows(pairs, [(1, 10), (2, 20), (3, 30), (4, None)])
+
+
 def test_late_lines_are_diverted_and_none_is_lost(spark, tables, output):
     totals = queries.stream_weekly_vendor_totals(spark, tables, output)
     diverted = Store(spark, f"{output}/diverted").read("diverted_rows").count()

@@ -84,6 +84,11 @@ def test_the_weekly_job_from_the_command_line(spark, folder, tmp_path, capsys):
     assert written.columns == HEADINGS and written.count() == 4
 
 
+def test_filtering_and_then_totalling_gives_the_same(golden):
+    totals = vendor_totals(filter_ledger(golden, columns=FILE_HEADERS), WEEK, FILE_HEADERS)
+    assert [tuple(row) for row in totals.collect()] == SUMMARY
+
+
 def test_totals_without_the_filter_keep_vendors_with_no_amount(golden):
     unfiltered = [*SUMMARY, ("Dune", 0, 0, 0, 0), ("Elm", 0, 0, 400, 0)]
     assert_rows(vendor_totals(golden, WEEK, FILE_HEADERS), unfiltered)

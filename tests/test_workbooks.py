@@ -211,9 +211,10 @@ def test_an_export_is_replaced_whole_or_not_at_all(spark, tables, output):
 @pytest.fixture(scope="module")
 def sample(spark, tables) -> dict:
     """The sound sample workbooks, as the naive reader sees them."""
-    sound = {row.file_path for row in queries.workbook_audit(spark, tables).collect() if not row.detail}
+    files = files_in(tables, "workbook_files")
+    sound = queries.workbook_audit(spark, tables).where("status = 'ok'").collect()
     assert len(sound) > 15
-    return {path: read_naively(files_in(tables, "workbook_files")[path]) for path in sound}
+    return {row.file_path: read_naively(files[row.file_path]) for row in sound}
 
 
 def test_sample_cells_and_formulas_match_the_naive_reader(spark, tables, sample):

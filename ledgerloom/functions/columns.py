@@ -58,7 +58,11 @@ def evaluated_once(value: Column) -> Column:
 
 
 def fence(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """`evaluated_once` for several columns that `rows` already has. They move to the end."""
+    """`evaluated_once` for several columns that `rows` already has. They move to the end.
+
+    It is also needed before an `explode`: generated code puts off computing a column until its
+    first use, which would be once per exploded row.
+    """
     listed = ", ".join(names)
     return rows.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
 

@@ -30,13 +30,13 @@ LARGE_FILE_BYTES = 32 * 2**20
 ALL_HEADERS = {**HEADER_OF_FIELD, "doc_number": "Document Number", "memo": "Memo"}
 FILE_COLUMNS = ("file_path", "folder", "file_name", "snapshot_ts")
 
-# A quote opens only at the start of a field. All repeats are possessive, so that a field of any
+# A quote opens only at the start of a field. Groups repeat possessively, so that a field of any
 # length is matched without backtracking or recursion.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_OPENING_QUOTE = r'(?<![^\^\n])"'
-_RECORD = rf'(?:[^"\r\n]++|\r(?!\n)|{_OPENING_QUOTE}{_INSIDE_QUOTES}"?|")++'
-_FIELD = rf'((?:"{_INSIDE_QUOTES}")?+[^\^]*+)\^'
-_ALL_QUOTES_CLOSED = rf'^(?:[^"]++|{_OPENING_QUOTE}{_INSIDE_QUOTES}"|(?<=[^\^\n])")*+\z'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_OPENING_QUOTE = r'"(?<![^\^\n]")'
+_RECORD = rf'(?:[^"\r\n]+|\r(?!\n)|{_OPENING_QUOTE}{_INSIDE_QUOTES}"?|")++'
+_FIELD = rf'((?:"{_INSIDE_QUOTES}")?+[^\^]*)\^'
+_ALL_QUOTES_CLOSED = rf'^(?:[^"]+|{_OPENING_QUOTE}{_INSIDE_QUOTES}"|"(?<=[^\^\n]"))*+\z'
 
 
 class ImpossibleStampError(ValueError):
@@ -112,12 +112,13 @@ def read_blocks(source: FileSource, large_file_bytes: int = LARGE_FILE_BYTES) ->
     if large.listing().count():
         blocks = blocks.unionByName(_split_files(large.text_pieces()))
     absent = f"array_except(array{tuple(sorted(FILE_HEADERS.names))}, header)"
-    return with_file_columns(blocks).selectExpr(
+    described = with_file_columns(blocks).selectExpr(
         "*",
         f"{absent} AS absent_headers",
         f"""CASE WHEN size(header) = 0 THEN 'empty' WHEN overlong_records > 0 THEN 'overlong'
                  WHEN size({absent}) > 0 THEN 'incomplete' ELSE 'sound' END AS state""",
     )
+    return fence(described, [*FILE_COLUMNS, "state"])
 
 
 def file_states(blocks: DataFrame) -> DataFrame:
@@ -226,10 +227,10 @@ def _pick_fields(blocks: DataFrame, places: Mapping[str, Column]) -> DataFrame:
     """Explode the records, and take each named field from its place, worked out once per block."""
     return (
         blocks.withColumns(dict(places))
+        .transform(fence, places)
         .selectExpr("* EXCEPT (records)", "explode(records) AS record")
-        .withColumn("fields", _raw_fields("record"))
+        .withColumn("fields", _fields("record"))
         .withColumns({name: F.expr(f"get(fields, {name})") for name in places})
-        .withColumns({name: _unquoted(name) for name in places})
         .withColumns({name: L.null_if_missing(name) for name in places})
         .drop("fields")
         .transform(fence, places)
@@ -237,17 +238,17 @@ def _pick_fields(blocks: DataFrame, places: Mapping[str, Column]) -> DataFrame:
 
 
 @remembered
-def _raw_fields(record: Column | str) -> Column:
-    """A record's fields with their quotes still on. Most have none, and take a plain split."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit("^")), F.lit(_FIELD), 1)
-    return F.when(F.contains(record, F.lit('"')), quoted).otherwise(F.split(record, r"\^"))
+def _fields(record: Column | str) -> Column:
+    """A record's fields, unquoted. Most records have no quotes, and take a plain split."""
+    raw = F.regexp_extract_all(F.concat(record, F.lit("^")), F.lit(_FIELD), 1)
+    has_quotes = F.contains(record, F.lit('"'))
+    return F.when(has_quotes, F.transform(raw, _unquoted)).otherwise(F.split(record, r"\^"))
 
 
-@remembered
-def _unquoted(field: Column | str) -> Column:
+def _unquoted(field: Column) -> Column:
     inner = F.regexp_replace(field, rf'^"({_INSIDE_QUOTES})"?', "$1")
     unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-    return F.coalesce(F.when(F.startswith(field, F.lit('"')), unescaped), field)
+    return F.when(field.startswith('"'), unescaped).otherwise(field)
 
 
 @remembered
@@ -258,7 +259,7 @@ def _records_in(text: str) -> Column:
 @remembered
 def _header_in(record: str) -> Column:
     """The names in a header record, of which a file without one has none."""
-    return F.coalesce(F.transform(_raw_fields(record), lambda name: _unquoted(name)), F.array())
+    return F.coalesce(_fields(record), F.array())
 
 
 @remembered
@@ -268,8 +269,8 @@ def _overlong_records() -> Column:
 
     def is_overlong(record: Column) -> Column:
         has_surplus = F.call_function("substring_index", record, F.lit("^"), width) != record
-        surplus = F.slice(_raw_fields(record), width + 1, F.length(record))
-        return has_surplus & F.exists(surplus, lambda field: ~field.isin("", '""'))
+        surplus = F.slice(_fields(record), width + 1, F.length(record))
+        return has_surplus & F.exists(surplus, lambda field: field != "")
 
     return F.size(F.filter("records", is_overlong)).cast("bigint").alias("overlong_records")
 
@@ -295,22 +296,19 @@ def _whole_files(files: DataFrame) -> DataFrame:
 def _split_files(pieces: DataFrame) -> DataFrame:
     """Many blocks per file, with the facts of the whole file gathered from them and joined back."""
     texts = _cut_at_records(materialize(pieces))
-    first_records = texts.withColumn("record", F.regexp_extract("text", _RECORD, 0))
-    headers = aggregate(
-        first_records,
-        ["file_path"],
-        "min(piece) AS first_piece",
-        "min(piece) FILTER (WHERE record != '') AS header_piece",
-        "min_by(record, piece) FILTER (WHERE record != '') AS header",
-    ).withColumn("header", _header_in("header"))
+    headers = (
+        texts.where("is_first")
+        .withColumn("record", F.regexp_substr("text", F.lit(_RECORD)))
+        .select("file_path", _header_in("record").alias("header"))
+    )
     blocks = (
         texts.join(broadcast_if_small(materialize(headers)), "file_path")
         .withColumn("records", evaluated_once(_records_in("text")))
         .selectExpr(
             "file_path",
             "header",
-            "piece = first_piece AS is_first",
-            "if(piece = header_piece, slice(records, 2, size(records)), records) AS records",
+            "is_first",
+            "if(is_first, slice(records, 2, size(records)), records) AS records",
         )
     )
     counts = aggregate(
@@ -328,7 +326,7 @@ def _cut_at_records(pieces: DataFrame) -> DataFrame:
     A piece can begin inside a quoted field. Its first lines then go to the piece in which that
     record began. Only those few lines and a row of flags per piece are shuffled.
     """
-    starts = materialize(_piece_starts(pieces).where("is_first OR starts_inside"))
+    starts = materialize(_piece_starts(pieces).where("starts_file OR starts_inside OR is_first"))
     reopened = F.concat(F.lit('"'), "text")
     overhang = F.when(F.col("starts_inside"), F.regexp_extract(reopened, _RECORD, 0))
     marked = (
@@ -336,7 +334,7 @@ def _cut_at_records(pieces: DataFrame) -> DataFrame:
         .withColumn("overhang", F.substr(overhang, F.lit(2)))
         .selectExpr(
             "* EXCEPT (text)",
-            f"""CASE WHEN is_first THEN {_without_byte_order_mark("text")}
+            f"""CASE WHEN starts_file THEN {_without_byte_order_mark("text")}
                      WHEN starts_inside THEN substr(text, length(overhang) + 1)
                      ELSE text END AS text""",
         )
@@ -348,7 +346,7 @@ def _cut_at_records(pieces: DataFrame) -> DataFrame:
     )
     return marked.join(
         broadcast_if_small(materialize(endings), 10_000), ["file_path", "piece"], "left"
-    ).selectExpr("file_path", "piece", "concat_ws('', text, ending) AS text")
+    ).selectExpr("file_path", "is_first IS TRUE AS is_first", "concat_ws('', text, ending) AS text")
 
 
 def _piece_starts(pieces: DataFrame) -> DataFrame:
@@ -356,17 +354,19 @@ def _piece_starts(pieces: DataFrame) -> DataFrame:
 
     Each piece is read twice, as if it started outside and inside quotes. If both readings end
     alike, that settles the state after it; otherwise it keeps or flips the state before it.
+    `is_first` marks the first piece with more than empty lines, which has the header.
     """
-    reopened = F.concat(F.lit('"'), "text")
+    text, reopened = F.expr(_without_byte_order_mark("text")), F.concat(F.lit('"'), "text")
     readings = pieces.select(
         "file_path",
         "piece",
-        (~F.expr(_without_byte_order_mark("text")).rlike(_ALL_QUOTES_CLOSED)).alias("opens"),
+        text.rlike(_RECORD).alias("has_record"),
+        (~text.rlike(_ALL_QUOTES_CLOSED)).alias("opens"),
         (~reopened.rlike(_ALL_QUOTES_CLOSED)).alias("stays_open"),
         reopened.rlike(rf"^{_RECORD}\z").alias("never_closes"),
     )
-    along = "PARTITION BY file_path ORDER BY piece"
-    before = f"OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    by_file = "PARTITION BY file_path ORDER BY"
+    before = f"OVER ({by_file} piece ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     settled = f"last(if(opens = stays_open, opens != flipped, NULL), true) {before}"
     return (
         readings.selectExpr("*", f"count_if(opens AND NOT stays_open) {before} % 2 = 1 AS flipped")
@@ -375,7 +375,8 @@ def _piece_starts(pieces: DataFrame) -> DataFrame:
             "file_path",
             "piece",
             "starts_inside",
-            f"row_number() OVER ({along}) = 1 AS is_first",
+            f"count(*) {before} = 0 AS starts_file",
+            f"row_number() OVER ({by_file} has_record DESC, piece) = 1 AS is_first",
             f"last(if(starts_inside AND never_closes, NULL, piece), true) {before} AS owner",
         )
     )

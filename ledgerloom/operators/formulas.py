@@ -24,7 +24,11 @@ from ledgerloom.sources.xlsx import MAX_COLUMNS, MAX_ROWS
 ship_with_tasks(__name__)
 
 BAND_ROWS = 32_768
-_TILE_ROWS = 16
+
+# A node is a number with a cell's row, a block level, its sheet and its column in successive bits.
+# At level 0 it is that cell, and at each further level a block of 16 times as many rows below it.
+_ROW_BIT, _LEVEL_BIT, _SHEET_BIT = 32, 30, 15
+_TOP_LEVEL = 3
 
 # Room for any amount, and for the fifteen places that a spreadsheet can hold.
 _EXACT = "decimal(38,15)"
@@ -66,6 +70,11 @@ def stale_formula_cells(
     ).where("finding IS NOT NULL")
 
 
+def _node(row: str, level: str = "0") -> str:
+    parts = {row: _ROW_BIT, level: _LEVEL_BIT, "sheet_index": _SHEET_BIT, "col_index": 0}
+    return " + ".join(f"shiftleft(bigint({part}), {bit})" for part, bit in parts.items())
+
+
 def _numeric_cells(decoded: DataFrame) -> DataFrame:
     """The cells with a `number` or with the `terms` of a plain formula. All others count as 0."""
 
@@ -90,7 +99,7 @@ def _numeric_cells(decoded: DataFrame) -> DataFrame:
             "sheet_name",
             "row_index",
             "col_index",
-            "shiftleft(bigint(row_index), 32) + shiftleft(sheet_index, 15) + col_index AS node",
+            f"{_node('row_index')} AS node",
             f"if(cell_type = 'number', try_cast(cell_text AS {_EXACT}), NULL) AS number",
             "if(array_contains(terms.sheet_index, 0), NULL, terms) AS terms",
         )
@@ -112,7 +121,7 @@ def _dependencies(cells: DataFrame) -> DataFrame:
         "sign",
         f"if({is_number}, try_cast(text AS {_EXACT}), NULL) AS number",
     )
-    covered = _cover(terms.where(f"NOT {is_number}"), cells)
+    covered = _cover(_column_spans(terms.where(f"NOT {is_number}"), cells), cells)
     return aggregate(
         literals.unionByName(covered),
         ["file_path", "node", "needs"],
@@ -121,8 +130,8 @@ def _dependencies(cells: DataFrame) -> DataFrame:
     )
 
 
-def _cover(terms: DataFrame, cells: DataFrame) -> DataFrame:
-    """Join each cell or range to the cells in it, tile by tile over the used part of a sheet."""
+def _column_spans(terms: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each cell or range as rows `top` to `bottom` of every column that has something in them."""
 
     def corner(end: int, open_row: int, open_column: int) -> tuple[str, str]:
         place = f"substring_index(text, ':', {end})"
@@ -133,41 +142,68 @@ def _cover(terms: DataFrame, cells: DataFrame) -> DataFrame:
         row = f"int(regexp_substr({place}, '[0-9]+'))"
         return f"coalesce({row}, {open_row})", f"coalesce(nullif({column}, 0), {open_column})"
 
-    def each(first: str, last: str) -> str:
-        return f"explode(if({first} > {last}, NULL, sequence({first}, {last})))"
-
     (row_a, column_a), (row_b, column_b) = corner(1, 1, 1), corner(-1, MAX_ROWS, MAX_COLUMNS)
     sheet = ["file_path", "sheet_index"]
-    used = aggregate(cells, sheet, "max(row_index) AS last_row", "max(col_index) AS last_column")
-    tiles = (
-        terms.selectExpr(
-            "*", f"array({row_a}, {row_b}) AS rows", f"array({column_a}, {column_b}) AS columns"
+    used = aggregate(
+        aggregate(cells, [*sheet, "col_index"], "max(row_index) AS last_row"),
+        sheet,
+        "collect_list(struct(col_index, last_row)) AS used",
+    )
+    corners = terms.selectExpr(
+        "*", f"array({row_a}, {row_b}) AS rows", f"array({column_a}, {column_b}) AS columns"
+    )
+    in_range = "c.col_index BETWEEN array_min(columns) AND array_max(columns)"
+    return (
+        corners.join(used, sheet)
+        .selectExpr("*", f"inline(filter(used, c -> {in_range}))")
+        .selectExpr("*", "array_min(rows) AS top", "least(array_max(rows), last_row) AS bottom")
+    )
+
+
+def _cover(spans: DataFrame, cells: DataFrame) -> DataFrame:
+    """Link each span to the few aligned blocks that tile it, and each block to its cells.
+
+    Ranges share their blocks, so a column of running sums doesn't pair each row with all above it.
+    """
+
+    def numbers(first: str, stop: str) -> str:
+        return f"if({first} < {stop}, sequence({first}, {stop} - 1), array())"
+
+    levels = spans.selectExpr("*", f"explode(sequence(0, {_TOP_LEVEL})) AS level").selectExpr(
+        "*", "shiftleft(1, 4 * level) AS height"
+    )
+    # The whole blocks of this level, and the part of them that larger blocks take over.
+    first, stop = "(top + height - 1) div height", "(bottom + 1) div height"
+    inner_first, inner_stop = f"({first} + 15) div 16 * 16", f"{stop} div 16 * 16"
+    tiling = f"""if(level = {_TOP_LEVEL} OR {inner_first} >= {inner_stop}, {numbers(first, stop)},
+                    concat({numbers(first, inner_first)}, {numbers(inner_stop, stop)}))"""
+    blocks = levels.selectExpr("*", f"explode({tiling}) AS n").selectExpr(
+        "file_path", "node", "sign", f"{_node('n * height', 'level')} AS target", "height"
+    )
+    members = (
+        blocks.where("height > 1")
+        .select("file_path", "target", "height")
+        .distinct()
+        .selectExpr("*", "explode(sequence(0L, height - 1)) AS below")
+        .selectExpr(
+            "file_path",
+            "target AS node",
+            "1 AS sign",
+            f"(target & ~{_TOP_LEVEL << _LEVEL_BIT}) + shiftleft(below, {_ROW_BIT}) AS target",
+            "1 AS height",
         )
-        .join(used, sheet)
+    )
+    targets = cells.selectExpr("file_path", "node AS target", "number", "terms IS NULL AS is_fixed")
+    return (
+        blocks.union(members)
+        .join(targets.hint("merge"), ["file_path", "target"], "left")
         .selectExpr(
-            *sheet,
+            "file_path",
             "node",
+            "if(height > 1 OR NOT is_fixed, target, NULL) AS needs",
             "sign",
-            "array_min(rows) AS top",
-            "least(array_max(rows), last_row) AS bottom",
-            "array_min(columns) AS leftmost",
-            "least(array_max(columns), last_column) AS rightmost",
+            "if(is_fixed, number, NULL) AS number",
         )
-        .selectExpr("*", f"{each('leftmost', 'rightmost')} AS col_index")
-        .selectExpr("*", f"{each(f'top div {_TILE_ROWS}', f'bottom div {_TILE_ROWS}')} AS tile")
-    )
-    targets = cells.selectExpr(
-        *sheet,
-        "col_index",
-        f"row_index div {_TILE_ROWS} AS tile",
-        "row_index",
-        "if(terms IS NULL, NULL, node) AS needs",
-        "if(terms IS NULL, number, NULL) AS number",
-    )
-    return (
-        tiles.join(targets.hint("merge"), [*sheet, "col_index", "tile"])
-        .where("row_index BETWEEN top AND bottom")
-        .select("file_path", "node", "needs", "sign", "number")
     )
 
 
@@ -179,7 +215,7 @@ def _recompute(dependencies: DataFrame, band_rows: int) -> DataFrame:
     """
 
     def band(node: str) -> str:
-        return f"shiftright({node}, 32) div {band_rows}"
+        return f"shiftright({node}, {_ROW_BIT}) div {band_rows}"
 
     def settle(rows: DataFrame) -> DataFrame:
         bands = rows.selectExpr("*", f"{band('node')} AS band").groupBy("file_path", "band")

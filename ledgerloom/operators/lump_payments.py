@@ -11,19 +11,20 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from decimal import Decimal
+from functools import partial
 from itertools import accumulate, combinations
 from math import comb
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom import functions as L
 from ledgerloom.functions.columns import aggregate
-from ledgerloom.functions.money import MONEY_TOTAL
 from ledgerloom.operators.ledger import postings
 from ledgerloom.operators.settlements import IS_BILL_PAYMENT, IS_SETTLEMENT, bill_documents
 from ledgerloom.scaling.joins import salted_join
-from ledgerloom.scaling.running import Windows, per_key, running_max, running_sum
+from ledgerloom.scaling.running import Windows, per_key, running_max, running_min, running_sum
 from ledgerloom.scaling.staging import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -47,67 +48,57 @@ def match_lump_payments(
     `days_late` after their due days.
     """
     lumps = typed.where(f"{IS_BILL_PAYMENT} AND ref_doc IS NULL AND amount_value < 0")
-    paid = f"CAST(-amount_value AS {MONEY_TOTAL}) AS amount"
-    payments = (
-        postings(lumps, "vendor", "txn_day AS day", paid)
-        .withColumn("name", L.normalize_text("vendor"))
-        .transform(materialize)
-    )
-    bills = (
+    paid = postings(lumps, "vendor", "txn_day AS day", "-amount_value AS amount")
+    owed = (
         bill_documents(typed, IS_SETTLEMENT)
         .where("amount > 0 AND amount + settled > 0")
-        .withColumn("name", L.normalize_text("vendor"))
         .selectExpr(
             "doc_number",
-            "name",
+            "vendor",
             "bill_day AS day",
             "coalesce(due_day, bill_day) AS due_day",
             "amount + settled AS amount",
         )
-        .transform(materialize)
     )
-    singles = materialize(_match_single_bills(payments, bills, max_age_days))
+    events = owed.unionByName(paid, allowMissingColumns=True).withColumns(
+        {"name": L.normalize_text("vendor"), "is_payment": F.isnotnull("line_id")}
+    )
+    paired = materialize(per_key(events, ["name", "amount"], partial(_pair_off, max_age_days)))
+    left = paired.where("NOT is_paired")
     combined = _match_combinations(
-        materialize(payments.join(singles, "line_id", "left_anti")),
-        materialize(bills.join(singles, "doc_number", "left_anti")),
+        left.where("is_payment").select("name", "line_id", "day", "amount"),
+        left.where("NOT is_payment").select("name", "doc_number", "day", "due_day", "amount"),
         days_early,
         days_late,
     )
-    return payments.join(singles.union(combined), "line_id", "left").selectExpr(
+    payments = paired.where("is_payment").drop("doc_number")
+    return payments.join(combined, "line_id", "left").selectExpr(
         "line_id AS payment_line_id",
         "vendor",
         "day AS payment_day",
         "amount AS payment_amount",
-        "doc_number AS bill_doc_number",
-        "allocated",
-        "coalesce(match_kind, 'unmatched') AS match_kind",
+        "if(is_paired, bill.doc_number, doc_number) AS bill_doc_number",
+        "if(is_paired, amount, allocated) AS allocated",
+        """CASE WHEN is_paired THEN 'single_bill' WHEN allocated IS NOT NULL THEN 'combination'
+                ELSE 'unmatched' END AS match_kind""",
     )
 
 
-def _match_single_bills(payments: DataFrame, bills: DataFrame, max_age_days: int) -> DataFrame:
-    """Give each payment the latest earlier bill of its amount that no payment has taken yet.
+def _pair_off(max_age_days: int, equal_amounts: DataFrame, windows: Windows) -> DataFrame:
+    """Give each payment the latest earlier `bill` of its amount that no payment has taken yet.
 
-    That is how closing brackets find their opening ones, so a running count of bills minus payments
-    gives the nesting level at which the two meet, without forming pairs of equal amounts.
+    That is how closing brackets find their opening ones. A running count of bills minus payments
+    gives a nesting level, within which the two alternate, so each one's partner is its neighbour.
     """
-    events = bills.unionByName(payments, allowMissingColumns=True).selectExpr(
-        "name", "amount", "day", "doc_number", "line_id", "line_id IS NOT NULL AS is_payment"
-    )
-    in_time = ["day", "is_payment", "doc_number", "line_id"]
-
-    def meet(equal_amounts: DataFrame, windows: Windows) -> DataFrame:
-        nested = windows.running(equal_amounts, in_time, depth=running_sum("if(is_payment, -1, 1)"))
-        return windows.running(
-            nested.selectExpr("*", "depth + int(is_payment) AS level"),
-            in_time,
-            also_by=["level"],
-            bill=running_max("if(is_payment, NULL, struct(day, doc_number))"),
-        )
-
-    met = per_key(events, ["name", "amount"], meet)
-    return met.where(f"is_payment AND datediff(day, bill.day) <= {max_age_days}").selectExpr(
-        "line_id", "bill.doc_number", "amount AS allocated", "'single_bill' AS match_kind"
-    )
+    forward = ["day", "is_payment", "doc_number", "line_id"]
+    nested = windows.running(equal_amounts, forward, depth=running_sum("if(is_payment, -1, 1)"))
+    levelled = nested.selectExpr("*", "depth + int(is_payment) AS level")
+    last_bill = running_max("if(is_payment, NULL, struct(day, doc_number))")
+    next_payment = running_min("if(is_payment, day, NULL)")
+    met = windows.running(levelled, forward, ["level"], bill=last_bill)
+    met = windows.running(met, [*map(F.desc, forward)], ["level"], paid_on=next_payment)
+    in_time = f"coalesce(datediff(paid_on, bill.day) <= {max_age_days}, false)"
+    return met.selectExpr("*", f"{in_time} AS is_paired")
 
 
 def _match_combinations(
@@ -159,9 +150,7 @@ def _match_combinations(
         .where("won = size")
     )
     settled = salted_join(members.select("item", "doc_number", "amount"), granted, ["item"])
-    return settled.selectExpr(
-        "line_id", "doc_number", "amount AS allocated", "'combination' AS match_kind"
-    )
+    return settled.selectExpr("line_id", "doc_number", "amount AS allocated")
 
 
 def _claims(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,12 @@ def specified_queries() -> list[str]:
 
 def statement(name: str) -> str:
     """A single query over the tables that gives the named query's result."""
-    text, views = f"SELECT * FROM (\n{_read(name)})", []
+    return self_contained(_read(name))
+
+
+def self_contained(sql: str) -> str:
+    """A query with the views and macros that it uses written out."""
+    text, views = f"SELECT * FROM (\n{sql})", []
     for view, body in reversed(re.findall(r"(?ms)^CREATE VIEW (\w+) AS\s(.*?);$", _read("_views"))):
         if re.search(rf"\b(FROM |JOIN |typed_rows\(){view}\b", " ".join([text, *views])):
             views.insert(0, f"{view} AS MATERIALIZED ({body})")

@@ -36,7 +36,10 @@ def connected_components(edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
     edges = edges.select("a", "b").where("a != b")
     levels = []
     for step in count():
-        chunked = edges.mapInArrow(partial(_label_chunks, chunk_rows), "node string, root string")
+        # A retried task must cut the same chunks, or labels from two attempts could disagree.
+        chunked = edges.sortWithinPartitions("a", "b").mapInArrow(
+            partial(_label_chunks, chunk_rows), "node string, root string"
+        )
         # A node has at most one row per chunk here.
         along_node = "OVER (PARTITION BY node ORDER BY root)"
         merged = chunked.selectExpr(

@@ -42,11 +42,11 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """A table's current rows. Filters on its partition columns skip the other folders."""
-        return self._read(table, self._refresh()["tables"][table])
+        return self._read(table, self._entry(table))
 
     def folder(self, table: str) -> str:
         """The current folder of a table that every run replaces, such as an export."""
-        return self._folder(table, self._refresh()["tables"][table]["runs"][-1])
+        return self._folder(table, self._entry(table)["runs"][-1])
 
     def live_folders(self) -> list[str]:
         """All folders in force. Any other run folder is superseded or was never finished."""
@@ -66,6 +66,12 @@ class Store:
         self.files.publish_text(json.dumps(after), draft, self._commit_file(number))
         self._state = after
 
+    def _entry(self, table: str) -> dict:
+        tables = self._refresh()["tables"]
+        if table not in tables:
+            raise KeyError(f"{self.path} has no table {table!r}, only {sorted(tables)}")
+        return tables[table]
+
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/_commits/{number:08d}.json"
 

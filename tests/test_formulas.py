@@ -1,5 +1,6 @@
 import re
 from decimal import Decimal
+from random import Random
 
 import pytest
 
@@ -47,6 +48,18 @@ def test_findings(spark, band_rows):
     )
 
 
+def test_long_overlapping_ranges(spark):
+    random = Random(4)
+    column = {f"A{row}": number(row) for row in range(1, 9000) if row % 7 and row // 100 != 3}
+    column |= {f"A{row}": formula(f"{row}+0", row) for row in range(7, 9000, 7) if row // 100 != 3}
+    spans = [(1, n) for n in (15, 16, 255, 256, 8191, 8192)] + [(16, 31), (300, 399), (4096, 8999)]
+    spans += [sorted(random.sample(range(1, 9000), 2)) for _ in range(300)]
+    sums = {f"B{n}": formula(f"SUM(A{top}:A{end})") for n, (top, end) in enumerate(spans, 1)}
+    decoded = decode_workbooks(FileTable(file_table(spark, {"a": workbook({"S": column | sums})})))
+    totals = [sum(row for row in range(top, end + 1) if row // 100 != 3) for top, end in spans]
+    assert_rows(stale_formula_cells(decoded).select("cell_ref", "recomputed"), zip(sums, totals))
+
+
 class Loop(Exception):
     pass
 

@@ -10,15 +10,28 @@ from ledgerloom import Store, reportable_rows, typed_ledger
 from ledgerloom.models import categories, forecast, late_payments, unusual, vendor_clusters
 from ledgerloom.plans import inputs
 from ledgerloom.plans import predictions as queries
-from tests.support import WEEK, assert_rows, ledger
+from ledgerloom.plans.specifications import self_contained
+from tests.support import WEEK, assert_rows, database, ledger
 
 
 def report(spark, output: str):
     return Store(spark, output).read("report")
 
 
+def assert_facts(predictions, tables: str, sql: str) -> None:
+    """The rows that get a prediction, and their columns that aren't predicted, are exact."""
+    expected = database(tables).sql(self_contained(sql))
+    assert_rows(predictions.select(expected.columns), expected.fetchall())
+
+
 def test_categories(spark, tables, output):
     predicted = queries.predict_missing_category(spark, tables, output=output)
+    assert_facts(
+        predicted,
+        tables,
+        """SELECT DISTINCT line_id, normalized(category) AS known_category FROM ap_ledger
+           WHERE known_category IS NULL OR entered_at >= '2025-06-02'""",
+    )
     rows, scores = predicted.toPandas(), report(spark, output).first()
     known = rows.dropna(subset="known_category")
     assert rows.line_id.is_unique and rows.predicted_category.notna().all()
@@ -44,8 +57,17 @@ def test_a_line_without_clues_gets_the_commonest_category(spark):
 
 
 def test_forecast(spark, tables, output):
-    rows = queries.forecast_vendor_bills(spark, tables, output=output).toPandas()
-    scores = report(spark, output).first()
+    predicted = queries.forecast_vendor_bills(spark, tables, output=output)
+    assert_facts(
+        predicted,
+        tables,
+        """SELECT vendor,
+             sum(if(txn_day BETWEEN '2025-06-30' AND '2025-07-27', bill, 0)) AS previous,
+             sum(if(txn_day BETWEEN '2025-07-28' AND '2025-08-24', bill, 0)) AS actual
+           FROM reportable WHERE bill > 0 GROUP BY vendor
+           HAVING bool_or(txn_day BETWEEN '2024-07-29' AND '2025-07-27')""",
+    )
+    rows, scores = predicted.toPandas(), report(spark, output).first()
     errors = np.log1p(rows.forecast) - np.log1p(rows.actual.astype(float))
     assert (rows.forecast >= 0).all() and scores.vendors >= 150
     assert scores.forecast_error == pytest.approx((errors**2).sum())
@@ -57,7 +79,16 @@ def test_forecast(spark, tables, output):
 
 
 def test_late_payments(spark, tables, output):
-    rows = queries.late_payment_risk(spark, tables, output=output).toPandas()
+    predicted = queries.late_payment_risk(spark, tables, output=output)
+    assert_facts(
+        predicted,
+        tables,
+        """SELECT doc AS doc_number, vendor, due_day, NOT EXISTS (
+             SELECT 1 FROM postings p WHERE p.ref = b.doc AND p.txn_day <= b.due_day
+               AND class_name = 'payment' AND canonical_type = 'bill payment') AS was_late
+           FROM bills b WHERE due_day BETWEEN '2025-05-05' AND '2025-08-24'""",
+    )
+    rows = predicted.toPandas()
     late, timely = rows.risk[rows.was_late].to_numpy(), rows.risk[~rows.was_late].to_numpy()
     area = (np.sign(late[:, None] - timely) + 1).mean() / 2
     assert len(rows) >= 500 and rows.risk.between(0, 1).all()
@@ -73,7 +104,13 @@ def test_late_payments(spark, tables, output):
 
 
 def test_vendor_clusters(spark, tables, output):
-    rows = queries.vendor_behaviour_clusters(spark, tables, output).toPandas()
+    predicted = queries.vendor_behaviour_clusters(spark, tables, output)
+    classes = ("accrued", "adjustments", "bill", "payment")
+    mix = ", ".join(f"count_if(class_name = '{c}') / count(*) AS {c}_share" for c in classes)
+    assert_facts(
+        predicted, tables, f"SELECT vendor, {mix} FROM reportable GROUP BY 1 HAVING count(*) >= 10"
+    )
+    rows = predicted.toPandas()
     shares = rows[vendor_clusters.SHARES]
     within = ((shares - shares.groupby(rows.cluster).transform("mean")) ** 2).to_numpy().sum()
     assert len(rows) >= 100 and set(rows.cluster) <= {0, 1, 2, 3}

@@ -79,6 +79,12 @@ def test_cells_of_every_kind(spark):
     )
 
 
+def test_a_sheet_too_large_to_parse_at_once(spark):
+    sheet = {f"A{row}": text(str(row)) for row in range(1, 70_001)}
+    cells = workbooks.cells_of(decoded(spark, {"a": workbook({"S": sheet})}))
+    assert cells.where("cell_text = string(row_index)").distinct().count() == 70_000
+
+
 def test_a_filled_formula_is_shown_as_in_each_cell(spark):
     first = "LOG10(Z1)+$A1+A$1+'Q1'!B2+SUM(C:C)&amp;\"A1\""
     cells = {"B2": f'><f t="shared" si="0">{first}</f>', "C4": '><f t="shared" si="0"/><v>1</v>'}
@@ -241,16 +247,20 @@ def test_sample_cells_and_formulas_match_the_naive_reader(spark, tables, sample)
 
 
 def test_sample_sheets_total_like_a_ledger(spark, tables, sample):
-    records, headers = [], {**HEADER_OF_FIELD, "doc_number": "Document Number"}
+    records, complete = [], []
+    headers = {**HEADER_OF_FIELD, "doc_number": "Document Number"}
     for pick in queries.select_sheet(spark, tables).collect():
         sheet, rows = sample[pick.file_path][pick.sheet_name], defaultdict(dict)
         for (row, column), (_, value, _) in sheet.items():
             if row > 1 and (1, column) in sheet and value not in NULL_TOKENS:
                 rows[row][sheet[1, column][1]] = value
+        if set(HEADER.split("^")) <= {cell[1] for (row, _), cell in sheet.items() if row == 1}:
+            complete.append(pick.file_path)
         records += [(pick.file_path, *map(row.get, headers.values())) for row in rows.values()]
     schema = ", ".join(f"{name} string" for name in ("file_path", *headers))
     pasted = typed_ledger(frame(spark, records, schema))
-    expected = sum_by_vendor(reportable_rows(pasted), "file_path")
+    ledgers = pasted.where(pasted.file_path.isin(complete))
+    expected = sum_by_vendor(reportable_rows(ledgers), "file_path")
     assert_rows(queries.workbook_vendor_totals(spark, tables).select(expected.columns), expected)
 
     differences = spark.sql(

@@ -31,14 +31,16 @@ ship_with_tasks(__name__)
 def connected_components(edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Each `node` of an undirected graph with its `component`, named by its least node.
 
-    `edges` has two text columns, `a` and `b`. Self-links and links with a null end are ignored.
+    `edges` has the columns `a` and `b`, both text or both integers. Self-links and links with a
+    null end are ignored.
     """
     edges = edges.select("a", "b").where("a != b")
+    kind = edges.schema["a"].dataType.simpleString()
     levels = []
     for step in count():
         # A retried task must cut the same chunks, or labels from two attempts could disagree.
         chunked = edges.sortWithinPartitions("a", "b").mapInArrow(
-            partial(_label_chunks, chunk_rows), "node string, root string"
+            partial(_label_chunks, chunk_rows), f"node {kind}, root {kind}"
         )
         # A node has at most one row per chunk here.
         along_node = "OVER (PARTITION BY node ORDER BY root)"
@@ -98,6 +100,16 @@ def trace_roots(forest: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     return traced.selectExpr("node", "target AS root", "if(target IS NULL, NULL, steps) AS depth")
 
 
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In a task: `root`, the least position that each one reaches, after linking a to b."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(shortcut := root[root], root):
+            root = shortcut
+    return root
+
+
 def _regroup(links: DataFrame, one: str, other: str, step: int, partitions: int) -> DataFrame:
     """Put each link beside the others that share one of its ends, chosen anew in every pass."""
     chosen = f"if(xxhash64({one}, {step}) < xxhash64({other}, {step}), {one}, {other})"
@@ -121,13 +133,7 @@ def _label_chunks(chunk_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterato
     for edges in _chunks(batches, chunk_rows):
         nodes = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks)).sort()
         a, b = (pc.index_in(ends, nodes).to_numpy() for ends in edges.columns)
-        root = np.arange(len(nodes))
-        while a.size:
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(shortcut := root[root], root):
-                root = shortcut
-            apart = root[a] != root[b]
-            a, b = root[a[apart]], root[b[apart]]
+        root = merge_roots(np.arange(len(nodes)), a, b)
         yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
 

@@ -66,3 +66,12 @@ def salted_join(
     spread = facts.selectExpr("*", f"int(pmod(xxhash64({', '.join(content)}), {ways})) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _salt")
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join with a stored table of narrow rows: broadcast if a count allows it, else salted."""
+    if is_small(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup.hint("merge"), keys, how)

@@ -6,6 +6,8 @@ import re
 import sys
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -48,11 +50,29 @@ def materialize_step(rows: DataFrame, step: int) -> DataFrame:
     """
     if step % 4 < 3:
         return materialize(rows)
-    folder = fresh_folder(rows.sparkSession, "step")
+    return through_parquet(rows, fresh_folder(rows.sparkSession, "step"))
+
+
+def through_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    """Write `rows` to a new folder, and read them from there."""
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `materialize` whose results last only until the block ends.
+
+    They are Parquet, a fraction of the size of a checkpoint, in a folder made for this block.
+    """
+    folder = fresh_folder(spark, "scratch")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    try:
+        yield lambda rows: through_parquet(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that this session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

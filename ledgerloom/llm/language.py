@@ -102,8 +102,11 @@ def keep_languages(
 
     By default those are all that have a profile. `und` is always rejected, and so is a text that
     scores under `min_score`, which by default means that it has next to nothing in common with any
-    profile, as happens in another script.
+    profile, as happens in another script. With neither profiles nor `languages` there is nothing to
+    judge by, and only texts without a letter are rejected.
     """
+    if languages is None and not profiles.ngrams:
+        return docs.where(column(text_col).rlike(r"\p{L}"))
     wanted = sorted(set(profiles.ngrams if languages is None else languages) - {UNDETERMINED})
     guess = language_of(text_col, profiles)
     return docs.where(guess.lang.isin(wanted) & (guess.score >= min_score))

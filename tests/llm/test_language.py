@@ -76,6 +76,8 @@ def test_nothing_to_learn_from(spark):
     assert none.ngrams == {}
     guess = documents(spark, [(1, "words")]).select(language_of("text", none)).first()[0]
     assert tuple(guess) == ("und", 0.0)
+    docs = documents(spark, [(1, "words"), (2, "12"), (3, None)])
+    assert_rows(keep_languages(docs, none), [(1, "words")])
 
 
 def test_held_out_accuracy(spark, tables):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnOrName, column
 from ledgerloom.llm.records import packed
+from ledgerloom.scaling.joins import salted_join
 from ledgerloom.scaling.staging import materialize, ship_with_tasks
 
 ALLOW, BLOCK = "allow", "block"
 
-# The most text that one broadcast trie holds. A longer list takes one pass per trie.
-TRIE_CHARS = 16 * 2**20
+# The most text that one broadcast trie holds. A longer list is cut into several, which judge
+# the distinct addresses in turn; the pages are then shuffled once, to get their verdicts.
+TRIE_CHARS = 4 * 2**20
 
 _ADDED = ("host", "path", "rule", "verdict")
 _MATCH = {
@@ -80,15 +83,15 @@ def judge_urls(
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict must be {ALLOW!r} or {BLOCK!r}")
     rows = packed(
-        pages,
-        url_host(url_col, bare_hosts).alias("host"),
-        url_path(url_col).alias("path"),
-        F.lit(None).alias("best"),
+        pages, url_host(url_col, bare_hosts).alias("host"), url_path(url_col).alias("path")
     )
-    for number, part in enumerate(_bounded_parts(rules, trie_chars)):
-        # Ending the pass here lets executors give up one trie before they take the next.
-        rows = materialize(rows) if number else rows
-        rows = rows.withColumn("best", F.greatest("best", _best_match(pages.sparkSession, part)))
+    parts = _bounded_parts(rules, trie_chars)
+    first, second = next(parts), next(parts, None)
+    if second is None:
+        rows = rows.withColumn("best", _best_match(pages.sparkSession, first))
+    else:
+        matched = _match_in_passes(rows.select("host", "path"), chain([first, second], parts))
+        rows = salted_join(rows, matched.hint("merge"), ["host", "path"], "left")
     others = [name for name in pages.columns if name.lower() not in _ADDED]
     return rows.select(
         *(F.col("row")[name].alias(name) for name in others),
@@ -113,6 +116,15 @@ def _bounded_parts(rules: Iterable[UrlRule], trie_chars: int) -> Iterator[list[U
     yield part
 
 
+def _match_in_passes(addresses: DataFrame, parts: Iterable[Sequence[UrlRule]]) -> DataFrame:
+    """The distinct addresses that have a `best` rule. Executors hold one trie at a time."""
+    matched = addresses.distinct().withColumn("best", F.lit(None))
+    for part in parts:
+        best = F.greatest("best", _best_match(addresses.sparkSession, part))
+        matched = materialize(matched.withColumn("best", best))
+    return matched.where("best IS NOT NULL")
+
+
 def _best_match(spark: SparkSession, rules: Sequence[UrlRule]) -> Column:
     """The best of these rules for the row's `host` and `path`, as a struct that sorts by rank."""
     shared = spark.sparkContext.broadcast(_build_trie(rules))

@@ -2,75 +2,88 @@
 
 A match must be exact: the same vendor, bills booked by the day of payment, and open amounts that
 add up to the payment. No bill is used twice. Single bills are matched first, since they are the
-likeliest explanation, and combinations are then sought among what is left. A payment that has no
-convincing explanation is reported as unmatched rather than spread over bills by guesswork.
+likeliest explanation, and combinations are then sought among what is left (see `bill_sets`). Dates
+rank the bills, by the vendor's usual delay after the due day, but rule none out.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-from decimal import Decimal
-from functools import partial
-from itertools import accumulate, combinations
-from math import comb
+from collections.abc import Callable
+from datetime import date
+from fractions import Fraction
+from functools import reduce
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom import functions as L
 from ledgerloom.functions.columns import aggregate
+from ledgerloom.operators.bill_sets import Bill, Payment, allocate
 from ledgerloom.operators.ledger import postings
 from ledgerloom.operators.settlements import IS_BILL_PAYMENT, IS_SETTLEMENT, bill_documents
 from ledgerloom.scaling.joins import salted_join
-from ledgerloom.scaling.running import Windows, per_key, running_max, running_min, running_sum
-from ledgerloom.scaling.staging import materialize, ship_with_tasks
+from ledgerloom.scaling.running import (
+    Windows,
+    group_sum,
+    per_key,
+    row_number,
+    running_max,
+    running_min,
+    running_sum,
+)
+from ledgerloom.scaling.staging import materialize, materialize_step, ship_with_tasks
+
+MAX_CHANCE = 0.05
+MAX_RIVALS = 100_000
+BLOCK_ITEMS = 4_000
+
+_FOUND = pa.schema(
+    {
+        "line_id": pa.int64(),
+        "doc_number": pa.string(),
+        "allocated": pa.decimal128(38, 6),
+        "kind": pa.string(),
+        "is_whole": pa.bool_(),
+    }
+)
 
 ship_with_tasks(__name__)
 
-# When more of a vendor's bills than this fall due on one day, they are taken to be paid as a batch.
-_BATCH_BILLS = 8
-
-# Among enough combinations some will hit any amount. A match counts as evidence only while there
-# are few of them for each unit of money, and never among more than a million.
-_COMBINATIONS_PER_UNIT = 10
-_MOST_CONVINCING = 1_000_000
-
 
 def match_lump_payments(
-    typed: DataFrame, max_age_days: int = 180, days_early: int = 30, days_late: int = 60
+    typed: DataFrame,
+    max_chance: float = MAX_CHANCE,
+    max_rivals: int = MAX_RIVALS,
+    block_items: int = BLOCK_ITEMS,
 ) -> DataFrame:
-    """One row per lump payment and bill that it settled, or one with no bill if it is unmatched.
+    """One row per lump payment and bill that it settled, or one with no bill. `match_kind` is:
+
+    - `single_bill` or `combination`;
+    - `ambiguous`: sets fit, but several equally well, or none better than chance would;
+    - `unmatched`: no set of the vendor's remaining bills fits;
+    - `undecided`: no fit was found, but not every set was tried.
 
-    `match_kind` is `single_bill`, `combination` or `unmatched`. A single bill may be up to
-    `max_age_days` old. The bills of a combination are paid between `days_early` before and
-    `days_late` after their due days.
+    The number of sets doubles with every bill. The search goes on until it has so many in play that
+    one would hit the cents by accident with `max_chance`, or there are `max_rivals` of a size.
+    A vendor with over `block_items` open bills and payments is searched in overlapping stretches of
+    time, again and again over what is left, until that grants nothing.
     """
+
+    def search(block: pa.Table) -> pa.Table:
+        return _search_block(block, max_chance, max_rivals)
+
     lumps = typed.where(f"{IS_BILL_PAYMENT} AND ref_doc IS NULL AND amount_value < 0")
-    paid = postings(lumps, "vendor", "txn_day AS day", "-amount_value AS amount")
-    owed = (
-        bill_documents(typed, IS_SETTLEMENT)
-        .where("amount > 0 AND amount + settled > 0")
-        .selectExpr(
-            "doc_number",
-            "vendor",
-            "bill_day AS day",
-            "coalesce(due_day, bill_day) AS due_day",
-            "amount + settled AS amount",
-        )
-    )
-    events = owed.unionByName(paid, allowMissingColumns=True).withColumns(
-        {"name": L.normalize_text("vendor"), "is_payment": F.isnotnull("line_id")}
-    )
-    paired = materialize(per_key(events, ["name", "amount"], partial(_pair_off, max_age_days)))
-    left = paired.where("NOT is_paired")
-    combined = _match_combinations(
-        left.where("is_payment").select("name", "line_id", "day", "amount"),
-        left.where("NOT is_payment").select("name", "doc_number", "day", "due_day", "amount"),
-        days_early,
-        days_late,
+    paid = postings(lumps, "vendor", "txn_day AS day", "-amount_value AS amount").withColumns(
+        {"name": L.normalize_text("vendor"), "expected": F.unix_date("day")}
     )
+    events = _open_bills(typed).unionByName(paid, allowMissingColumns=True)
+    events = events.withColumn("is_payment", F.isnotnull("line_id"))
+    paired = materialize(per_key(events, ["name", "amount"], _pair_off))
+    left = paired.where("NOT is_paired").select(events.columns).drop("vendor")
+    combined = _match_combinations(left, search, block_items)
     payments = paired.where("is_payment").drop("doc_number")
     return payments.join(combined, "line_id", "left").selectExpr(
         "line_id AS payment_line_id",
@@ -79,12 +92,27 @@ def match_lump_payments(
         "amount AS payment_amount",
         "if(is_paired, bill.doc_number, doc_number) AS bill_doc_number",
         "if(is_paired, amount, allocated) AS allocated",
-        """CASE WHEN is_paired THEN 'single_bill' WHEN allocated IS NOT NULL THEN 'combination'
-                ELSE 'unmatched' END AS match_kind""",
+        "if(is_paired, 'single_bill', kind) AS match_kind",
     )
 
 
-def _pair_off(max_age_days: int, equal_amounts: DataFrame, windows: Windows) -> DataFrame:
+def _open_bills(typed: DataFrame) -> DataFrame:
+    """Each bill's open `amount`, and the number of the day on which its payment is `expected`."""
+    bills = bill_documents(typed, IS_SETTLEMENT).where("amount > 0")
+    bills = materialize(bills.withColumn("name", L.normalize_text("vendor")))
+    delay = "int(median(datediff(first_settled, due_day))) AS delay"
+    delays = aggregate(bills, ["name"], delay)
+    return salted_join(bills.where("amount + settled > 0"), delays, ["name"], "left").selectExpr(
+        "doc_number",
+        "vendor",
+        "name",
+        "bill_day AS day",
+        "unix_date(coalesce(due_day, bill_day)) + zeroifnull(delay) AS expected",
+        "amount + settled AS amount",
+    )
+
+
+def _pair_off(equal_amounts: DataFrame, windows: Windows) -> DataFrame:
     """Give each payment the latest earlier `bill` of its amount that no payment has taken yet.
 
     That is how closing brackets find their opening ones. A running count of bills minus payments
@@ -97,88 +125,59 @@ def _pair_off(max_age_days: int, equal_amounts: DataFrame, windows: Windows) ->
     next_payment = running_min("if(is_payment, day, NULL)")
     met = windows.running(levelled, forward, ["level"], bill=last_bill)
     met = windows.running(met, [*map(F.desc, forward)], ["level"], paid_on=next_payment)
-    in_time = f"coalesce(datediff(paid_on, bill.day) <= {max_age_days}, false)"
-    return met.selectExpr("*", f"{in_time} AS is_paired")
+    return met.selectExpr("*", "paid_on IS NOT NULL AND bill IS NOT NULL AS is_paired")
 
 
 def _match_combinations(
-    payments: DataFrame, bills: DataFrame, days_early: int, days_late: int
+    items: DataFrame, search: Callable[[pa.Table], pa.Table], block_items: int
 ) -> DataFrame:
-    """Search each payment's *items*, which are bills or whole batches, for a set that adds up.
-
-    All open bills in the window take part, yet batching bounds the items by the window's length.
-    Where two payments want the same item, the simpler and closer match gets it.
-    """
-    due_days = aggregate(bills, ["name", "due_day"], "count(*) AS n", "min(doc_number) AS batch")
-    members = (
-        salted_join(bills, due_days, ["name", "due_day"])
-        .selectExpr("*", f"if(n > {_BATCH_BILLS}, batch, doc_number) AS item")
-        .transform(materialize)
-    )
-    items = aggregate(
-        members, ["name", "due_day", "item"], "sum(amount) AS amount", "max(day) AS booked"
-    ).selectExpr(
-        "*",
-        f"""explode(sequence(shiftright(unix_date(due_day) - {days_early}, 5),
-                             shiftright(unix_date(due_day) + {days_late}, 5))) AS block""",
-    )
-    payable = aggregate(
-        items,
-        ["name", "block"],
-        "sort_array(collect_list(struct(due_day, item, amount, booked))) AS items",
-    )
-    in_window = f"i.booked <= day AND i.due_day BETWEEN day - {days_late} AND day + {days_early}"
-    searches = (
-        salted_join(
-            payments.selectExpr("*", "shiftright(unix_date(day), 5) AS block"),
-            payable,
-            ["name", "block"],
+    """Each payment's `kind` of outcome, with its bills. Most vendors are done in the first pass."""
+
+    def numbered(rows: DataFrame, windows: Windows) -> DataFrame:
+        order = ["expected", "is_payment", "doc_number", "line_id"]
+        totals = {"items": group_sum("1L"), "payments": group_sum("int(is_payment)")}
+        return windows.running(rows, order, n=row_number(), **totals)
+
+    schema, results, idle_passes = from_arrow_schema(_FOUND), [], 0
+    for step in count():
+        is_whole = f"items <= {block_items}"
+        block = f"if({is_whole}, 0, (n + {step % 2 * block_items // 2}) div {block_items})"
+        blocks = per_key(items, ["name"], numbered).where("payments > 0")
+        blocks = blocks.selectExpr("*", f"{is_whole} AS is_whole", f"{block} AS block")
+        found = materialize(blocks.groupBy("name", "block").applyInArrow(search, schema))
+        granted, waiting = (
+            found.where("NOT is_whole")
+            .selectExpr("count(doc_number)", "count_if(doc_number IS NULL)")
+            .first()
         )
-        .selectExpr("line_id", "day", "amount", f"filter(items, i -> {in_window}) AS items")
-        .selectExpr(
-            "line_id",
-            "amount",
-            "items.item AS names",
-            "items.amount AS amounts",
-            "transform(items, i -> abs(datediff(day, i.due_day))) AS distances",
+        idle_passes = 0 if granted else idle_passes + 1
+        if not waiting or idle_passes == 2:
+            return reduce(DataFrame.unionByName, results, found)
+        results.append(found.where("is_whole OR doc_number IS NOT NULL"))
+        used = results[-1].selectExpr("explode(array('p' || line_id, 'b' || doc_number)) AS item")
+        items = (
+            blocks.where("NOT is_whole")
+            .withColumn("item", F.expr("if(is_payment, 'p' || line_id, 'b' || doc_number)"))
+            .join(used, "item", "left_anti")
+            .select(items.columns)
+            .transform(materialize_step, step)
         )
-    )
-    claims = searches.mapInArrow(_claims, "size long, distance long, line_id long, item string")
-    granted = (
-        aggregate(claims, ["item"], "min(struct(size, distance, line_id)) AS claim")
-        .selectExpr("item", "claim.*", "count(*) OVER (PARTITION BY claim.line_id) AS won")
-        .where("won = size")
-    )
-    settled = salted_join(members.select("item", "doc_number", "amount"), granted, ["item"])
-    return settled.selectExpr("line_id", "doc_number", "amount AS allocated")
-
-
-def _claims(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        claims = []
-        for line_id, target, names, amounts, distances in zip(*batch.to_pydict().values()):
-            found = [(len(s), sum(distances[i] for i in s), s) for s in _subsets(target, amounts)]
-            if found:
-                size, distance, chosen = min(found)
-                claim = {"size": size, "distance": distance, "line_id": line_id}
-                claims += [{**claim, "item": names[i]} for i in chosen]
-        if claims:
-            yield pa.RecordBatch.from_pylist(claims)
-
-
-def _subsets(target: Decimal, amounts: list[Decimal]) -> list[tuple[int, ...]]:
-    """Positions whose amounts add up: unbroken runs of any length, and the smallest other sets."""
-    place = {total: n for n, total in enumerate(accumulate(amounts, initial=0))}
-    found = [tuple(range(place[t], place[t + target])) for t in place if t + target in place]
-    usable = [n for n, amount in enumerate(amounts) if amount < target]
-    convincing = min(target * _COMBINATIONS_PER_UNIT, _MOST_CONVINCING)
-    for size in range(2, len(usable) + 1):
-        if comb(len(usable), size) > convincing or any(len(match) < size for match in found):
-            break
-        halves = defaultdict(list)
-        for half in combinations(usable, size // 2):
-            halves[sum(amounts[n] for n in half)].append(half)
-        for rest in combinations(usable, size - size // 2):
-            lacking = target - sum(amounts[n] for n in rest)
-            found += [half + rest for half in halves.get(lacking, ()) if half[-1] < rest[0]]
-    return found
+
+
+def _search_block(block: pa.Table, max_chance: float, max_rivals: int) -> pa.Table:
+    payments, bills, amounts = [], [], {}
+    for row in block.to_pylist():
+        millionths = int(Fraction(row["amount"]) * 10**6)
+        if row["is_payment"]:
+            believable = min(max(max_chance * millionths / 10**4, 1), max_rivals)
+            payments.append(Payment(row["expected"], row["line_id"], millionths, believable))
+        else:
+            booked = (row["day"] - date(1970, 1, 1)).days
+            bills.append(Bill(row["expected"], row["doc_number"], booked, millionths))
+            amounts[row["doc_number"]] = row["amount"]
+    is_whole, rows = block["is_whole"][0].as_py(), []
+    for payment, outcome in allocate(payments, bills).items():
+        kind = "undecided" if outcome.kind == "unmatched" and not is_whole else outcome.kind
+        for number in [bill.doc_number for bill in outcome.bills] or [None]:
+            rows.append((payment.line_id, number, amounts.get(number), kind, is_whole))
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(_FOUND)))

@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import functions as L
-from ledgerloom.functions.columns import aggregate
+from ledgerloom.functions.columns import aggregate, evaluated_once
 from ledgerloom.functions.measures import total_where
-from ledgerloom.operators.ledger import postings
-from ledgerloom.scaling.running import Windows, per_key, running_min, running_sum
+from ledgerloom.operators.calendar import broadcast_calendar
+from ledgerloom.operators.ledger import IS_POSTING, postings
+from ledgerloom.scaling.joins import salted_join
+from ledgerloom.scaling.running import Windows, per_key, row_number, running_min, running_sum
+from ledgerloom.scaling.staging import materialize
 
 IS_BILL = "(class_name = 'bill' AND canonical_type = 'vendor bill')"
 IS_BILL_PAYMENT = "(class_name = 'payment' AND canonical_type = 'bill payment')"
@@ -70,21 +73,22 @@ def bill_documents(typed: DataFrame, settled_by: str = "false") -> DataFrame:
     ).where("vendor IS NOT NULL")
 
 
+def _open_bills(typed: DataFrame, as_of: date) -> DataFrame:
+    """The `open` amount of each bill on `as_of`, if any, and its `due_day`, else its own day."""
+    today = f"DATE '{as_of}'"
+    return (
+        bill_documents(typed, f"({IS_SETTLEMENT} AND txn_day <= {today})")
+        .where(f"amount > 0 AND bill_day <= {today} AND amount + settled != 0")
+        .selectExpr("vendor", "amount + settled AS open", "coalesce(due_day, bill_day) AS due_day")
+    )
+
+
 def open_bill_aging(typed: DataFrame, as_of: date) -> DataFrame:
     """Each vendor's open bills by days past due on `as_of`, and what was overpaid.
 
     A bill without a due day is due on its own day.
     """
-    today = f"DATE '{as_of}'"
-    bills = (
-        bill_documents(typed, f"({IS_SETTLEMENT} AND txn_day <= {today})")
-        .where(f"amount > 0 AND bill_day <= {today} AND amount + settled != 0")
-        .selectExpr(
-            "vendor",
-            "amount + settled AS open",
-            f"datediff({today}, coalesce(due_day, bill_day)) AS overdue",
-        )
-    )
+    bills = _open_bills(typed, as_of).withColumn("overdue", F.datediff(F.lit(as_of), "due_day"))
     bands = [
         total_where(f"open > 0 AND overdue {days}", "open") + f" AS {name}"
         for name, days in AGING_BANDS.items()
@@ -93,6 +97,70 @@ def open_bill_aging(typed: DataFrame, as_of: date) -> DataFrame:
     return aggregate(bills, ["vendor"], "count(*) AS open_bills", *bands, overpaid)
 
 
+def cash_requirements(typed: DataFrame, as_of: date) -> DataFrame:
+    """Each vendor's open bills on `as_of`, by the coming week in which they fall due.
+
+    What is `already_due` counts for the week of the next day. Overpayments offset nothing.
+    """
+    today = f"DATE '{as_of}'"
+    due = aggregate(
+        _open_bills(typed, as_of).where("open > 0"),
+        [f"trunc(greatest(due_day, {today} + 1), 'week') AS week_start", "vendor"],
+        "count(*) AS open_bills",
+        "sum(open) AS amount_due",
+        f"{total_where(f'due_day <= {today}', 'open')} AS already_due",
+    ).transform(materialize)
+    # A window would gather the first week, which has nearly every vendor, in one task.
+    weeks = aggregate(due, ["week_start"], "sum(amount_due) AS week_total")
+    return due.join(broadcast_calendar(weeks), "week_start")
+
+
+def payment_exceptions(typed: DataFrame) -> DataFrame:
+    """The payments that name no known bill or another vendor's, or that overpay their bill.
+
+    `excess` is how far the bill's payments up to this one, by day and line, exceed it. Such a
+    payment was `paid_twice` if an earlier one of the same bill has the same value.
+    """
+
+    def in_order(payments: DataFrame, windows: Windows) -> DataFrame:
+        order = ["txn_day", "line_id"]
+        summed = windows.running(payments, order, paid=running_sum("-amount_value"))
+        return windows.running(summed, order, ["amount_value"], repeat=row_number())
+
+    naming = typed.where(f"{IS_BILL_PAYMENT} AND amount_value < 0 AND ref_doc IS NOT NULL")
+    payments = postings(naming, "vendor", "ref_doc", "txn_day", "amount_value")
+    bill = f"if({IS_BILL} AND {IS_POSTING}, struct(line_id, vendor, amount_value), NULL) AS bill"
+    lines = typed.where("doc_number IS NOT NULL").selectExpr("doc_number AS ref_doc", bill)
+    documents = aggregate(
+        lines.distinct(),
+        ["ref_doc"],
+        "true AS is_known",
+        "min(bill.vendor) AS billed_by",
+        "sum(bill.amount_value) AS billed",
+    )
+    findings = {
+        "unknown_document": F.isnull("is_known"),
+        "not_a_bill": F.expr("is_known AND billed IS NULL"),
+        "other_vendor": L.normalize_text("vendor") != L.normalize_text("billed_by"),
+        "overpaid": F.expr("paid > billed"),
+        "paid_twice": F.expr("paid > billed AND repeat > 1"),
+    }
+    found = F.array_compact(F.array(*(F.when(holds, name) for name, holds in findings.items())))
+    ordered = materialize(per_key(payments, ["ref_doc"], in_order))
+    return (
+        salted_join(ordered, documents, ["ref_doc"], "left")
+        .select(
+            "line_id",
+            "vendor",
+            "ref_doc",
+            "amount_value",
+            evaluated_once(found).alias("findings"),
+            F.expr("if(paid < billed, 0, paid - billed) AS excess"),
+        )
+        .where("size(findings) > 0")
+    )
+
+
 def days_to_pay(typed: DataFrame) -> DataFrame:
     """How long each vendor waits from bill to payment, and how often it is paid late.
 

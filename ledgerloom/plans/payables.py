@@ -15,6 +15,16 @@ def open_bill_aging(spark: SparkSession, tables: str, as_of: date = REPORT_WEEK.
     return settlements.open_bill_aging(typed(spark, tables), as_of)
 
 
+def cash_requirements(spark: SparkSession, tables: str, as_of: date = REPORT_WEEK.end) -> DataFrame:
+    """Each vendor's open bills by the coming week in which they fall due, to plan payment runs."""
+    return settlements.cash_requirements(typed(spark, tables), as_of)
+
+
+def payment_exceptions(spark: SparkSession, tables: str) -> DataFrame:
+    """Money paid twice, in excess, to another vendor or without a bill."""
+    return settlements.payment_exceptions(typed(spark, tables))
+
+
 def unbilled_receipts(spark: SparkSession, tables: str, as_of: date = REPORT_WEEK.end) -> DataFrame:
     """The purchase orders whose receipts and bills don't cancel out."""
     return settlements.unbilled_receipts(typed(spark, tables), as_of)
@@ -35,9 +45,16 @@ def fifo_payment_allocation(spark: SparkSession, tables: str) -> DataFrame:
     return settlements.fifo_payment_allocation(typed(spark, tables))
 
 
-def match_lump_payments(spark: SparkSession, tables: str) -> DataFrame:
+def match_lump_payments(
+    spark: SparkSession,
+    tables: str,
+    max_chance: float = lump_payments.MAX_CHANCE,
+    max_rivals: int = lump_payments.MAX_RIVALS,
+    block_items: int = lump_payments.BLOCK_ITEMS,
+) -> DataFrame:
     """The open bills that each payment settled, for payments that name none."""
-    return lump_payments.match_lump_payments(typed(spark, tables))
+    limits = max_chance, max_rivals, block_items
+    return lump_payments.match_lump_payments(typed(spark, tables), *limits)
 
 
 def duplicate_bills(spark: SparkSession, tables: str) -> DataFrame:

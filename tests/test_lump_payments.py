@@ -1,9 +1,15 @@
 from collections import Counter
+from itertools import combinations, pairwise
+from random import Random
 
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerloom import typed_ledger
-from ledgerloom.operators.lump_payments import match_lump_payments
+from ledgerloom.operators.bill_sets import Bill, Payment, allocate
+from ledgerloom.operators.lump_payments import BLOCK_ITEMS, match_lump_payments
 from ledgerloom.operators.settlements import IS_BILL_PAYMENT
 from ledgerloom.plans import inputs
 from tests.support import assert_rows, ledger
@@ -38,6 +44,17 @@ def test_matches(spark):
         *[bill("Bulk", f"b{n}", 10) for n in range(30)],
         payment("Bulk", 108, 300),
         payment("Nobody", 109, 77),
+        *[bill("Nine", f"n{n}", size) for n, size in enumerate([101.01, *range(1, 8), 233.17])],
+        payment("Nine", 110, 334.18),
+        *[bill("Twice", f"t{n}", size) for n, size in enumerate([100, 250, 100, 250])],
+        payment("Twice", 111, 350),
+        payment("Twice", 112, 350),
+        bill("Old", "old", 55.5, "1/2/2025", "2/1/2025"),
+        payment("Old", 113, 55.5),
+        *[bill("Either", f"e{n}", size) for n, size in enumerate([100, 250, 150, 200])],
+        payment("Either", 114, 350),
+        *[bill("Many", f"m{n}", 10 + n) for n in range(30)],
+        payment("Many", 115, 300.01),
     )
     found = match_lump_payments(typed_ledger(rows))
     assert_rows(
@@ -48,11 +65,44 @@ def test_matches(spark):
             (105, "part", "single_bill"),
             *[(106, number, "combination") for number in ("g0", "g2", "g4")],
             *[(108, f"b{n}", "combination") for n in range(30)],
+            *[(110, number, "combination") for number in ("n0", "n8")],
+            *[(111 + n // 2, f"t{n}", "combination") for n in range(4)],
+            (113, "old", "single_bill"),
+            (114, None, "ambiguous"),
+            (115, None, "undecided"),
             *[(line_id, None, "unmatched") for line_id in (103, 107, 109)],
         ],
     )
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.integers(1, 30), max_size=9), st.integers(1, 90), st.sampled_from([1, 9, 999]))
+def test_unmatched_means_that_no_set_fits(amounts, target, max_rivals):
+    bills = [Bill(n // 2, str(n), 0, amount) for n, amount in enumerate(amounts)]
+    (outcome,) = allocate([Payment(0, 1, target, max_rivals)], bills).values()
+    fits = any(sum(some) == target for n in range(10) for some in combinations(amounts, n))
+    expected = {"combination", "ambiguous"} if fits else {"unmatched"}
+    assert outcome.kind in expected or outcome.kind == "undecided" and max_rivals < 999
+    assert not outcome.bills or sum(bill.amount for bill in outcome.bills) == target
+
+
+@pytest.mark.parametrize("block_items", [BLOCK_ITEMS, 200])
+def test_a_vendor_with_many_bills_a_day(spark, block_items):
+    random, lines, truth = Random(3), [], set()
+    for day in (f"7/{n}/2025" for n in range(1, 21)):
+        cents = {f"{day} {n}": random.randrange(20_000, 400_000) for n in range(24)}
+        lines += [bill("Busy", number, size / 100, day, day) for number, size in cents.items()]
+        numbers = random.sample(sorted(cents), 21)
+        for start, end in pairwise([0, 2, 4, 7, 10, 13, 17, 21]):
+            line_id, paid = 10_000 + len(lines), numbers[start:end]
+            lines.append(payment("Busy", line_id, sum(map(cents.get, paid)) / 100, day))
+            truth |= {(line_id, number) for number in paid}
+    matches = match_lump_payments(typed_ledger(ledger(spark, *lines)), block_items=block_items)
+    found = {(row.payment_line_id, row.bill_doc_number) for row in matches.dropna().collect()}
+    assert len(found & truth) >= 0.95 * len(found)
+    assert len(found & truth) >= 0.9 * len(truth)
+
+
 def test_hidden_links_are_recovered(spark, tables):
     """Some payments have their lines added up and their links to bills removed."""
     typed = inputs.typed(spark, tables).distinct()
@@ -69,7 +119,7 @@ def test_hidden_links_are_recovered(spark, tables):
     )
     truth = {row.line_id: set(row.bills) for row in lumps.select("line_id", "bills").collect()}
     changed = typed.where(~is_hidden).unionByName(lumps.drop("total", "bills"))
-    matches = match_lump_payments(changed).where("match_kind != 'unmatched'").collect()
+    matches = match_lump_payments(changed).where("allocated IS NOT NULL").collect()
 
     assert max(Counter(row.bill_doc_number for row in matches).values()) == 1
     allocated = Counter()

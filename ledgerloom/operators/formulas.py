@@ -2,15 +2,14 @@
 
 A *plain* formula only adds and subtracts numbers, cells and sums of ranges, so it is a constant
 plus a weighted sum of other plain formulas. Spark splits formulas into terms, joins the terms to
-the cells that they cover and totals the constants. What is left is a dependency graph, which is
-resolved in bands of rows, so that even a huge workbook is never gathered in one task.
+the cells that they cover and totals the constants. What is left is a dependency graph, which one
+task per workbook resolves, as one task decoded it. A long chain costs no more passes than a short.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from decimal import Decimal, localcontext
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,13 +17,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import aggregate
 from ledgerloom.functions.money import MONEY
-from ledgerloom.scaling.staging import materialize, materialize_step, ship_with_tasks
+from ledgerloom.scaling.staging import materialize, ship_with_tasks
 from ledgerloom.sources.xlsx import MAX_COLUMNS, MAX_ROWS
 
 ship_with_tasks(__name__)
 
-BAND_ROWS = 32_768
-
 # A node is a number with a cell's row, a block level, its sheet and its column in successive bits.
 # At level 0 it is that cell, and at each further level a block of 16 times as many rows below it.
 _ROW_BIT, _LEVEL_BIT, _SHEET_BIT = 32, 30, 15
@@ -42,12 +39,10 @@ _TERM = rf"(?i)[\s+-]*+{_OPERAND}"
 _PLAIN = rf"(?i)^=(?:[\s+-]*+{_OPERAND}\s*+(?=[+-]|\z))++\z"
 
 
-def stale_formula_cells(
-    decoded: DataFrame, tolerance: float = 0.005, band_rows: int = BAND_ROWS
-) -> DataFrame:
+def stale_formula_cells(decoded: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """The plain formulas that are `circular`, `unsaved`, or `stale` by more than `tolerance`."""
     cells = materialize(_numeric_cells(decoded))
-    values = _recompute(materialize(_dependencies(cells)), band_rows)
+    values = _recompute(_dependencies(cells))
     checked = (
         cells.where("terms IS NOT NULL")
         .join(values, ["file_path", "node"], "left")
@@ -207,45 +202,20 @@ def _cover(spans: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def _recompute(dependencies: DataFrame, band_rows: int) -> DataFrame:
-    """The exact `value` of each plain formula that is not on or behind a loop.
-
-    One pass settles everything unless formulas need results from other bands. Then the results so
-    far are filled in and the rest is tried again, until a pass settles nothing.
-    """
-
-    def band(node: str) -> str:
-        return f"shiftright({node}, {_ROW_BIT}) div {band_rows}"
-
-    def settle(rows: DataFrame) -> DataFrame:
-        bands = rows.selectExpr("*", f"{band('node')} AS band").groupBy("file_path", "band")
-        return bands.applyInArrow(_settle_band, "file_path string, node long, value string")
-
-    open_rows = dependencies.selectExpr("*", "string(NULL) AS known")
-    if dependencies.where(f"{band('node')} != {band('needs')}").isEmpty():
-        return settle(open_rows)
-    values = None
-    for step in count():
-        settled = materialize(settle(open_rows))
-        values = settled if values is None else values.union(settled)
-        if settled.isEmpty():
-            return values
-        open_rows = (
-            open_rows.join(settled, ["file_path", "node"], "left_anti")
-            .join(settled.withColumnRenamed("node", "needs"), ["file_path", "needs"], "left")
-            .selectExpr("* EXCEPT (known, value)", "coalesce(known, value) AS known")
-            .transform(materialize_step, step)
-        )
+def _recompute(dependencies: DataFrame) -> DataFrame:
+    """The exact `value` of each plain formula that is not on or behind a loop, in one pass."""
+    workbooks = dependencies.groupBy("file_path")
+    return workbooks.applyInArrow(_settle, "file_path string, node long, value string")
 
 
-def _settle_band(rows: pa.Table) -> pa.Table:
-    """Evaluate a band's formulas in dependency order. Those that never become ready stay out."""
+def _settle(rows: pa.Table) -> pa.Table:
+    """Evaluate a workbook's formulas in dependency order. Those that never get ready stay out."""
     totals, waiting, dependents = defaultdict(Decimal), Counter(), defaultdict(list)
-    fields = rows.select(["node", "needs", "weight", "constant", "known"]).to_pydict()
+    fields = rows.select(["node", "needs", "weight", "constant"]).to_pydict()
     with localcontext(prec=80):
-        for node, needs, weight, constant, known in zip(*fields.values()):
-            totals[node] += Decimal(constant or 0) + weight * Decimal(known or 0)
-            if needs is not None and known is None:
+        for node, needs, weight, constant in zip(*fields.values()):
+            totals[node] += Decimal(constant or 0)
+            if needs is not None:
                 waiting[node] += 1
                 dependents[needs].append((node, weight))
         ready = [node for node in totals if not waiting[node]]

@@ -2,9 +2,7 @@ import re
 from decimal import Decimal
 from random import Random
 
-import pytest
-
-from ledgerloom.operators.formulas import BAND_ROWS, stale_formula_cells
+from ledgerloom.operators.formulas import stale_formula_cells
 from ledgerloom.plans import workbooks as queries
 from ledgerloom.sources.files import FileTable
 from ledgerloom.sources.workbooks import decode_workbooks
@@ -12,8 +10,7 @@ from tests.spreadsheets import formula, number, place, read_naively, text, workb
 from tests.support import assert_rows, file_table, files_in, money
 
 
-@pytest.mark.parametrize("band_rows", [BAND_ROWS, 8])
-def test_findings(spark, band_rows):
+def test_findings(spark):
     main = {
         "A1": number(10),
         "A2": text("5"),
@@ -33,7 +30,7 @@ def test_findings(spark, band_rows):
     sheets = {"Main": main, "It's": {"AAA1": formula("Main!B1+1", 1)}, "Blank": {}}
     decoded = decode_workbooks(FileTable(file_table(spark, {"a": workbook(sheets), "b": b"x"})))
     assert_rows(
-        stale_formula_cells(decoded, band_rows=band_rows).drop("file_path"),
+        stale_formula_cells(decoded).drop("file_path"),
         [
             ("Main", "A40", "stale", *money(99, "10.5")),
             ("Main", "B2", "stale", *money("37.506", "37.5")),
@@ -60,6 +57,18 @@ def test_long_overlapping_ranges(spark):
     assert_rows(stale_formula_cells(decoded).select("cell_ref", "recomputed"), zip(sums, totals))
 
 
+def test_a_long_chain_takes_no_more_jobs_than_a_short_one(spark):
+    def jobs_for(links: int) -> int:
+        sheet = {f"A{1000 * n + 1}": formula(f"A{1000 * n + 1001}+1") for n in range(links)}
+        decoded = decode_workbooks(FileTable(file_table(spark, {"a": workbook({"S": sheet})})))
+        spark.sparkContext.setJobGroup(f"chain of {links}", "")
+        assert max(row.recomputed for row in stale_formula_cells(decoded).collect()) == links
+        spark.sparkContext.setJobGroup("", "")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"chain of {links}"))
+
+    assert jobs_for(1000) <= jobs_for(10) + 2
+
+
 class Loop(Exception):
     pass
 

@@ -33,7 +33,7 @@ def predict_categories(ledger: DataFrame, cutoff: date) -> DataFrame:
             "line_id",
             L.normalize_text("category").alias("label"),
             L.normalize_text("vendor_name").alias("vendor"),
-            L.null_if_missing("memo").alias("memo"),
+            F.unhex(F.md5(L.null_if_missing("memo"))).alias("memo"),
             F.expr(f"date(entered_at) < DATE '{cutoff}' AS is_early"),
         )
         .distinct()
@@ -50,7 +50,8 @@ def predict_categories(ledger: DataFrame, cutoff: date) -> DataFrame:
         F.lit(commonest or ""), F.expr(f"struct({most or 1} / {total or 1} AS prior, 0D AS weight)")
     )
     with_vendor = salted_join(asked, _vendor_evidence(training, priors), ["vendor"], "left")
-    clued = salted_join(with_vendor, _memo_evidence(training, asked, priors), ["memo"], "left")
+    by_memo = _memo_evidence(_memo_words(ledger), training, asked, priors)
+    clued = salted_join(with_vendor, by_memo, ["memo"], "left")
     predicted = _most_likely(clued.withColumn("by_default", fallback))
     return predicted.withColumn("commonest_category", F.lit(commonest or ""))
 
@@ -67,28 +68,37 @@ def category_report(predictions: DataFrame) -> DataFrame:
 def _weights(sightings: DataFrame, clue: str, priors: DataFrame) -> DataFrame:
     """How much each value of a clue speaks for each category seen with it; 0 for the others."""
     return (
-        aggregate(sightings.where(f"{clue} != ''"), [clue, "label"], "count(*) AS n")
+        aggregate(sightings.where(f"{clue} != ''"), [clue, "label"], "sum(n) AS n")
         .join(priors, "label")
         .selectExpr("* EXCEPT (n)", f"log1p(n / ({_SMOOTHING} * prior)) AS weight")
     )
 
 
 def _vendor_evidence(training: DataFrame, priors: DataFrame) -> DataFrame:
-    weights = _weights(training, "vendor", priors)
+    weights = _weights(training.withColumn("n", F.lit(1)), "vendor", priors)
     return aggregate(weights, ["vendor"], f"{_AS_EVIDENCE} AS by_vendor")
 
 
-def _memo_evidence(training: DataFrame, asked: DataFrame, priors: DataFrame) -> DataFrame:
-    def words_of(rows: DataFrame) -> DataFrame:
-        words = r"array_distinct(regexp_extract_all(lower(memo), '\\p{L}+', 0)) AS words"
-        return rows.selectExpr("*", words).selectExpr(
+def _memo_words(ledger: DataFrame) -> DataFrame:
+    """The distinct `words` of each distinct memo. From here on, a `memo` is only its digest."""
+    texts = ledger.select(L.null_if_missing("memo").alias("text")).dropna().distinct()
+    words = r"array_distinct(regexp_extract_all(lower(text), '\\p{L}+', 0)) AS words"
+    return materialize(texts.selectExpr("unhex(md5(text)) AS memo", words))
+
+
+def _memo_evidence(
+    words: DataFrame, training: DataFrame, asked: DataFrame, priors: DataFrame
+) -> DataFrame:
+    def word_by_word(memos: DataFrame) -> DataFrame:
+        return memos.join(words, "memo").selectExpr(
             "* EXCEPT (words)", "size(words) AS length", "explode(words) AS word"
         )
 
-    memos = words_of(materialize(asked.select("memo").distinct()))
+    sightings = word_by_word(aggregate(training, ["memo", "label"], "count(*) AS n"))
+    memos = materialize(word_by_word(asked.select("memo").distinct()))
     # The words of a memo are far from independent, so a long one counts for less than their sum.
     summed = aggregate(
-        salted_join(memos, _weights(words_of(training), "word", priors), ["word"]),
+        salted_join(memos, _weights(sightings, "word", priors), ["word"]),
         ["memo", "label", "prior"],
         "sum(weight / sqrt(length)) AS weight",
     )

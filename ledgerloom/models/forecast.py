@@ -19,8 +19,7 @@ from ledgerloom.scaling.staging import materialize
 
 BLOCK_DAYS = 28
 HISTORY_BLOCKS = 13
-_TRAINING_STEPS = 6
-_MIN_TRAINING_ROWS = 50
+TRAINING_STEPS = 6
 
 # The logarithm of the largest total that a decimal can hold.
 _HIGHEST_LEVEL = 73
@@ -44,22 +43,28 @@ _FEATURES = [
 ]
 
 
-def forecast_bills(reportable: DataFrame, cutoff: date) -> DataFrame:
+def forecast_bills(
+    reportable: DataFrame, cutoff: date, training_steps: int = TRAINING_STEPS
+) -> DataFrame:
     """A `forecast` of the four weeks after `cutoff` for each vendor that billed in the year before.
 
     `previous` is what it billed in the four weeks up to `cutoff`, and `actual` what the ledger
     shows for the four after. Nothing dated after `cutoff` influences the forecast.
+
+    The model learns from the last `training_steps` blocks, each with the year before it, so by
+    default it looks back 19 blocks. `method` is `ridge_regression` at any size. Only if there is
+    nothing to fit, as no two earlier cases differ in outcome, is it the `recent_mean`.
     """
     bills = reportable.where("class_name = 'bill' AND amount_value > 0").selectExpr(
         "*", f"floor(datediff(DATE '{cutoff}', txn_day) / {BLOCK_DAYS}) AS blocks_ago"
     )
     blocks = aggregate(
-        bills.where(f"blocks_ago BETWEEN -1 AND {HISTORY_BLOCKS + _TRAINING_STEPS}"),
+        bills.where(f"blocks_ago BETWEEN -1 AND {HISTORY_BLOCKS + training_steps - 1}"),
         ["vendor", "blocks_ago"],
         "sum(amount_value) AS billed",
         "count(*) AS bills",
     )
-    stepped = blocks.selectExpr("*", f"explode(sequence(0, {_TRAINING_STEPS})) AS step").selectExpr(
+    stepped = blocks.selectExpr("*", f"explode(sequence(0, {training_steps})) AS step").selectExpr(
         "*", "blocks_ago - step AS age", "log1p(double(billed)) AS level"
     )
     cases = aggregate(
@@ -71,14 +76,17 @@ def forecast_bills(reportable: DataFrame, cutoff: date) -> DataFrame:
     )
     cases = materialize(cases.where("history[0] IS NOT NULL"))
     training = cases.where("step > 0").selectExpr("history", "log1p(double(actual)) AS label")
-    level = "history[0]"
-    if training.count() >= _MIN_TRAINING_ROWS:
+    level, method = "history[0]", "recent_mean"
+    size, can_fit = training.selectExpr("count(*)", "min(label) < max(label)").first()
+    if can_fit:
         examples = training.withColumn("features", array_to_vector("history"))
-        model = LinearRegression(regParam=0.01, solver="normal").fit(examples)
+        model = LinearRegression(regParam=0.01 + 1 / size, solver="normal").fit(examples)
         terms = [f"{weight:.6f}D * history[{n}]" for n, weight in enumerate(model.coefficients)]
-        level = " + ".join([f"{model.intercept:.6f}D", *terms])
+        level, method = " + ".join([f"{model.intercept:.6f}D", *terms]), "ridge_regression"
     forecast = f"round(expm1(least(greatest({level}, 0), {_HIGHEST_LEVEL})), 2) AS forecast"
-    return cases.where("step = 0").selectExpr("vendor", "previous", "actual", forecast)
+    return cases.where("step = 0").selectExpr(
+        "vendor", "previous", "actual", forecast, f"'{method}' AS method"
+    )
 
 
 def forecast_report(forecasts: DataFrame) -> DataFrame:
@@ -92,4 +100,5 @@ def forecast_report(forecasts: DataFrame) -> DataFrame:
         f"{error('forecast')} AS forecast_error",
         f"{error('previous')} AS previous_error",
         "var_pop(log1p(actual)) * count(*) AS constant_error",
+        "max(method) AS method",
     )

@@ -15,7 +15,6 @@ from ledgerloom.settings import DateRange
 
 # A vendor's record starts with this many imagined bills at the overall rate of lateness.
 _PRIOR_BILLS = 4
-_MIN_OF_EACH_OUTCOME = 25
 _RISK_PLACES = 4
 
 
@@ -23,7 +22,9 @@ def predict_late_payments(typed: DataFrame, due: DateRange) -> DataFrame:
     """The `risk` of being late for each bill that falls due in `due`, beside what did happen.
 
     A logistic regression learns from the bills due earlier: from the vendor's record, the terms
-    and the amount. Those bills' outcomes were all known when `due` began.
+    and the amount. Those bills' outcomes were all known when `due` began. `method` is
+    `logistic_regression` at any size. Only if there is nothing to fit, as the earlier bills don't
+    show both outcomes, is it the smoothed `vendor_rate`.
     """
     bills = (
         bill_documents(typed, IS_BILL_PAYMENT)
@@ -50,30 +51,36 @@ def predict_late_payments(typed: DataFrame, due: DateRange) -> DataFrame:
         "double(amount <= 0)",
     ]
     cases = salted_join(bills, records, ["name"], "left").selectExpr("*", f"{rate} AS rate")
-    risk = "rate"
-    if min(late, total - late) >= _MIN_OF_EACH_OUTCOME:
+    risk, method = "rate", "vendor_rate"
+    if 0 < late < total:
+        method = "logistic_regression"
         cases = materialize(cases)
         examples = cases.where("is_past").selectExpr(
             f"array({', '.join(features)}) AS features", "double(was_late) AS label"
         )
-        model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(
+        model = LogisticRegression(regParam=0.001 + 1 / total, maxIter=25, tol=1e-4).fit(
             examples.withColumn("features", array_to_vector("features"))
         )
         terms = [f"{weight:.6f}D * {value}" for weight, value in zip(model.coefficients, features)]
         risk = f"1 / (1 + exp(-({' + '.join([f'{model.intercept:.6f}D', *terms])})))"
     return cases.where("NOT is_past").selectExpr(
-        "doc_number", "vendor", "due_day", "was_late", f"round({risk}, {_RISK_PLACES}) AS risk"
+        "doc_number",
+        "vendor",
+        "due_day",
+        "was_late",
+        f"round({risk}, {_RISK_PLACES}) AS risk",
+        f"'{method}' AS method",
     )
 
 
 def late_payment_report(predictions: DataFrame) -> DataFrame:
     """The exact area under the ROC curve. Risks have four places, so the window is small."""
-    levels = aggregate(
-        predictions, ["risk"], "count_if(was_late) AS late", "count_if(NOT was_late) AS timely"
-    )
+    outcomes = "count_if(was_late) AS late", "count_if(NOT was_late) AS timely"
+    levels = aggregate(predictions, ["risk", "method"], *outcomes)
     ranked = levels.selectExpr("*", "sum(timely) OVER (ORDER BY risk) - timely / 2 AS below")
     return ranked.selectExpr(
         "coalesce(sum(late + timely), 0) AS bills",
         "coalesce(sum(late), 0) AS late_bills",
         "try_divide(sum(late * below), double(sum(late)) * sum(timely)) AS area_under_roc",
+        "max(method) AS method",
     )

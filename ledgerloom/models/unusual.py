@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ledgerloom import functions as L
 from ledgerloom.functions.columns import aggregate
 from ledgerloom.operators.ledger import postings
-from ledgerloom.scaling.joins import broadcast_if_small, salted_join
+from ledgerloom.scaling.joins import lookup_join, salted_join
+from ledgerloom.scaling.running import row_number, with_running
 from ledgerloom.scaling.staging import materialize
 
 # A vendor's habits start from this many imagined postings that follow the whole ledger's.
@@ -44,9 +45,8 @@ def score_postings(typed: DataFrame) -> DataFrame:
         )
         .transform(materialize)
     )
-    known = salted_join(lines, _vendor_habits(lines), ["name", "kind"]).join(
-        broadcast_if_small(materialize(_type_habits(lines)), 10_000), "kind"
-    )
+    with_vendor = salted_join(lines, _vendor_habits(lines), ["name", "kind"])
+    known = lookup_join(with_vendor, materialize(_type_habits(lines)), ["kind"], max_rows=10_000)
     others, prior = "(own_n - 1)", _PRIOR_POSTINGS
     mean = f"(own_sum - size + {prior} * kind_mean) / ({others} + {prior})"
     squares = f"(own_squares - size * size + {prior} * kind_squares) / ({others} + {prior})"
@@ -78,10 +78,12 @@ def score_postings(typed: DataFrame) -> DataFrame:
     )
 
 
-def unusual_postings(typed: DataFrame, count: int = 1000) -> DataFrame:
-    """The `count` postings with the highest score, numbered by `place` for review."""
-    oddest = score_postings(typed).orderBy(F.desc("score"), "line_id").limit(count)
-    return oddest.selectExpr("row_number() OVER (ORDER BY score DESC, line_id) AS place", "*")
+def unusual_postings(typed: DataFrame, count: int | None = None) -> DataFrame:
+    """Every posting with its `place` for review, 1 for the oddest; or just the first `count`."""
+    scores = materialize(score_postings(typed))
+    ranked = with_running(scores, [], [F.desc("score"), "line_id"], place=row_number())
+    wanted = ranked if count is None else ranked.where(F.col("place") <= count)
+    return wanted.select("place", *scores.columns)
 
 
 def _vendor_habits(lines: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def forecast_vendor_bills(
 ) -> DataFrame:
     """What each vendor will bill in four weeks, beside what it did bill."""
     store = jobs.forecast_bills(raw(spark, tables), output_folder(spark, output), cutoff)
-    return store.read("predictions")
+    return store.read("predictions").drop("method")
 
 
 def late_payment_risk(
@@ -43,7 +43,7 @@ def late_payment_risk(
 ) -> DataFrame:
     """The chance that each bill is still without payment on its due day, beside the outcome."""
     store = jobs.score_late_payments(raw(spark, tables), output_folder(spark, output), days)
-    return store.read("predictions")
+    return store.read("predictions").drop("method")
 
 
 def vendor_behaviour_clusters(
@@ -54,6 +54,6 @@ def vendor_behaviour_clusters(
     return store.read("predictions")
 
 
-def unusual_postings(spark: SparkSession, tables: str) -> DataFrame:
-    """The thousand postings that least resemble the rest of the ledger, each with its reason."""
-    return unusual.unusual_postings(typed(spark, tables))
+def unusual_postings(spark: SparkSession, tables: str, count: int | None = None) -> DataFrame:
+    """All postings ranked by how little they resemble the rest, each with its main reason."""
+    return unusual.unusual_postings(typed(spark, tables), count)

@@ -69,9 +69,13 @@ def salted_join(
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_rows: int | None = None,
 ) -> DataFrame:
     """A join with a stored table of narrow rows: broadcast if a count allows it, else salted."""
-    if is_small(lookup):
+    if is_small(lookup, max_rows):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup.hint("merge"), keys, how)

@@ -128,6 +128,18 @@ def test_models_cope_with_next_to_no_data(spark):
     assert vendor_clusters.cluster_vendors(reportable, min_rows=11).isEmpty()
 
 
+def test_a_few_cases_are_fitted_like_many(spark):
+    billed = zip(["5/1/2025", "6/15/2025", "7/15/2025", "8/19/2025"], ["10", "200", "30", "40"])
+    lines = [{"txn_date": d, "due_date": d, "doc_number": d, "amount": n} for d, n in billed]
+    paid = {"txn_type": "Bill Payment", "txn_date": "5/1/2025", "ref_doc": "5/1/2025"}
+    typed = typed_ledger(ledger(spark, *lines, paid))
+    forecasts = forecast.forecast_bills(reportable_rows(typed), WEEK.end)
+    assert forecast.forecast_report(forecasts).first().method == "ridge_regression"
+    risks = late_payments.predict_late_payments(typed, WEEK)
+    assert late_payments.late_payment_report(risks).first().method == "logistic_regression"
+    assert 0 < risks.first().risk < 1
+
+
 def test_planted_oddities_come_first_with_their_reasons(spark):
     usual = [{"amount": str(90 + n % 20)} for n in range(300)]
     usual += [{"vendor_name": "Birch", "txn_type": "Journal"} for _ in range(100)]
@@ -138,7 +150,7 @@ def test_planted_oddities_come_first_with_their_reasons(spark):
         "entry_delay": {"txn_date": "1/5/2025"},
         "type_for_vendor": {"txn_type": "Journal"},
     }
-    found = unusual.unusual_postings(typed_ledger(ledger(spark, *planted.values(), *usual)), 5)
-    rows = found.collect()
-    assert sorted(row.place for row in rows) == [1, 2, 3, 4, 5]
-    assert {row.line_id: row.reason for row in rows} == dict(enumerate(planted, 1))
+    found = unusual.unusual_postings(typed_ledger(ledger(spark, *planted.values(), *usual)))
+    rows = sorted(found.collect())
+    assert [row.place for row in rows] == list(range(1, 406))
+    assert {row.line_id: row.reason for row in rows[:5]} == dict(enumerate(planted, 1))

@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 from ledgerloom.functions.columns import aggregate, quoted
 from ledgerloom.sources.filesystem import FileSystem, literal_path
 
-# An upserted table is rewritten in one piece once it has this many runs, to keep reads cheap.
-COMPACT_AFTER = 16
+# This many runs of one tier are merged into one of the next. The number of a table's runs, and how
+# often a row is rewritten, then grow only with the logarithm of the number of commits.
+COMPACT_AFTER = 8
 
 
 class Store:
@@ -90,7 +91,7 @@ class Store:
             self._state = json.loads(self.files.read_text(self._commit_file(number)))
         return self._state
 
-    def _read(self, table: str, entry: dict) -> DataFrame:
+    def _read(self, table: str, entry: dict, with_cleared: bool = False) -> DataFrame:
         schema, runs, keys = StructType.fromJson(entry["schema"]), entry["runs"], entry["keys"]
         stored = StructType([*schema]).add("_cleared", "boolean").add("_run", "string")
         rows = (
@@ -106,6 +107,8 @@ class Store:
             )
             replaced = " AND ".join([*(f"{key} = _{key}" for key in keys), "_run < _last_run"])
             rows = rows.join(claims, F.expr(replaced), "left_anti")
+        if with_cleared:
+            return rows.selectExpr(*map(quoted, schema.names), "_cleared")
         if keys:
             rows = rows.where("_cleared IS NULL")
         return rows.selectExpr(*map(quoted, schema.names))
@@ -128,11 +131,13 @@ class Run:
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table."""
-        return self._write(table, rows, [], partition_by)
+        self.tables.pop(table, None)
+        return self._write(table, rows, partition_by)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add `rows` to the table."""
-        return self._write(table, rows, self._runs_of(table), partition_by)
+        self._compact(table, partition_by)
+        return self._write(table, rows, partition_by)
 
     def upsert(
         self,
@@ -147,35 +152,47 @@ class Run:
         The keys in `clear` lose their stored rows even if there are no new ones. Keys are never
         null. Only the new rows are written, so the cost follows the change and not the table.
         """
-        earlier = self._runs_of(table)
-        if len(earlier) >= COMPACT_AFTER:
-            # Its id is a prefix of this run's, so it sorts just before it.
-            compaction = Run(self.store, self.id[:-1], self.tables)
-            compaction._write(table, self.read(table), [], partition_by, keys)
-            earlier = [compaction.id]
-        if earlier and clear is not None:
+        self._compact(table, partition_by)
+        if table in self.tables and clear is not None:
             cleared = clear.selectExpr(*keys, "true AS _cleared")
             rows = rows.unionByName(cleared, allowMissingColumns=True)
-        return self._write(table, rows, earlier, partition_by, keys)
+        return self._write(table, rows, partition_by, keys)
 
     def replace_folder(self, table: str) -> str:
         """A new path for files of any format, which takes the place of the table's last folder."""
         self.tables[table] = {"runs": [self.id]}
         return self.store._folder(table, self.id)
 
-    def _runs_of(self, table: str) -> list[str]:
-        return self.tables[table]["runs"] if table in self.tables else []
+    def _runs_of(self, table: str) -> tuple[list[str], list[int]]:
+        """The table's runs from the oldest, and how many merges lie behind each."""
+        entry = self.tables.get(table, {"runs": []})
+        return entry["runs"], entry.get("tiers", [0] * len(entry["runs"]))
+
+    def _compact(self, table: str, partition_by: Sequence[str]) -> None:
+        """Merge the newest runs if they fill their tier, and with them any tier that this fills."""
+        runs, tiers = self._runs_of(table)
+        tier = 0
+        while tiers.count(tier) + (tier > 0) >= COMPACT_AFTER:
+            tier += 1
+        if not tier:
+            return
+        entry, kept = self.tables[table], sum(older >= tier for older in tiers)
+        # A cleared key has to be remembered for as long as an older run may still hold it.
+        rows = self.store._read(table, {**entry, "runs": runs[kept:]}, bool(kept and entry["keys"]))
+        # This id is a prefix of the run's own, so it sorts just before it.
+        merged = self.id[:-1]
+        rows.hint("rebalance", *partition_by).write.parquet(
+            self.store._folder(table, merged), partitionBy=list(partition_by)
+        )
+        runs, tiers = [*runs[:kept], merged], [*tiers[:kept], tier]
+        self.tables[table] = entry | {"runs": runs, "tiers": tiers}
 
     def _write(
-        self,
-        table: str,
-        rows: DataFrame,
-        earlier: list[str],
-        partition_by: Sequence[str],
-        keys: Sequence[str] = (),
+        self, table: str, rows: DataFrame, partition_by: Sequence[str], keys: Sequence[str] = ()
     ) -> DataFrame:
         rows.write.parquet(self.store._folder(table, self.id), partitionBy=list(partition_by))
         schema = StructType([field for field in rows.schema if field.name != "_cleared"])
         written = {"schema": schema.jsonValue(), "keys": list(keys), "runs": [self.id]}
-        self.tables[table] = {**written, "runs": [*earlier, self.id]}
+        runs, tiers = self._runs_of(table)
+        self.tables[table] = written | {"runs": [*runs, self.id], "tiers": [*tiers, 0]}
         return self.store._read(table, written)

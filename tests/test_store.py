@@ -39,6 +39,21 @@ def test_upserts_replace_whole_keys_and_survive_compaction(spark, output, monkey
     assert len(store.live_folders()) == 2
 
 
+def test_many_commits_leave_few_runs_and_forget_no_cleared_key(spark, output, monkeypatch):
+    monkeypatch.setattr(store_module, "COMPACT_AFTER", 2)
+    store, expected = Store(spark, output), {}
+    for n in range(9):
+        key, cleared = "abcdeefga"[n], "zzzzazzbz"[n]
+        with store.commit() as run:
+            run.append("log", pairs(spark, (key, n)))
+            run.upsert("table", pairs(spark, (key, n)), ["key"], pairs(spark, (cleared, 0)))
+        expected.pop(cleared, None)
+        expected[key] = n
+        assert_rows(store.read("table"), expected.items())
+        assert len(store.live_folders()) == 2 * (n.bit_count() + 1)
+    assert_rows(store.read("log"), zip("abcdeefga", range(9)))
+
+
 def test_an_empty_table_keeps_its_columns(spark, output):
     with Store(spark, output).commit() as run:
         run.replace("table", pairs(spark), partition_by=["key"])

@@ -42,22 +42,36 @@ def _unhandled(
 
 
 def merge_snapshots(
-    records: DataFrame, output: str, extracts_per_merge: int = EXTRACTS_PER_COMMIT
+    records: DataFrame, output: str, extracts_per_commit: int = EXTRACTS_PER_COMMIT
 ) -> Store:
     """Merge the extracts not merged yet into `current_lines`: insert, update and mark deleted.
 
-    `merged_extracts` records which are in, and `merges` what each merge changed. Extracts that are
-    waiting together are merged together, so the table is rewritten once for all of them.
+    Waiting extracts are merged oldest first, and `merges` has a row for each with what it changed.
+    Several share a commit, so that the table is rewritten once for them, which changes no count.
     """
     store = Store(records.sparkSession, output)
-    counts = [f"count_if(effect = '{e}') AS {e}" for e in ("inserted", "updated", "deleted")]
-    for extracts, new in _unhandled(records, store, "merged_extracts", extracts_per_merge):
+    effects = ("inserted", "updated", "deleted")
+    for extracts, new in _unhandled(records, store, "merges", extracts_per_commit):
         with store.commit() as run:
-            merge_no = f"{run.number} AS merge_no"
-            run.append("merged_extracts", extracts.selectExpr(merge_no, "*"))
-            newest = run.read("merged_extracts").agg(F.max("snapshot_ts")).scalar()
+            newest, merges_before = extracts.select("snapshot_ts"), 0
+            if (earlier := run.read("merges")) is not None:
+                so_far = earlier.selectExpr("max(snapshot_ts) AS snapshot_ts")
+                is_later = F.coalesce(F.col("snapshot_ts") > so_far.scalar(), F.lit(True))
+                newest = newest.where(is_later).union(so_far.dropna())
+                merges_before = earlier.count()
             merged = snapshots.merge_lines(new, run.read("current_lines"), newest)
-            run.append("merges", run.replace("current_lines", merged).selectExpr(merge_no, *counts))
+            counts = aggregate(
+                run.replace("current_lines", merged).selectExpr("inline(changes)"),
+                ["snapshot_ts"],
+                *(f"count_if(effect = '{effect}') AS {effect}" for effect in effects),
+            )
+            report = extracts.join(counts, "snapshot_ts", "left").selectExpr(
+                f"{merges_before} + row_number() OVER (ORDER BY snapshot_ts) AS merge_no",
+                "file_name",
+                "snapshot_ts",
+                *(f"zeroifnull({effect}) AS {effect}" for effect in effects),
+            )
+            run.append("merges", report)
     return store
 
 

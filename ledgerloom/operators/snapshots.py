@@ -6,7 +6,7 @@ here run over one line, or one vendor's week, with at most a row per extract.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import functions as L
@@ -137,39 +137,50 @@ def restated_weeks(records: DataFrame, segment: Segment = DEFAULT_SEGMENT) -> Da
     ).where(" OR ".join(f"{change} != 0" for change in changes))
 
 
-def merge_lines(records: DataFrame, stored: DataFrame | None, newest: Column) -> DataFrame:
-    """Merge stamped records into the `stored` current lines, whatever the order they arrived in.
+def merge_lines(records: DataFrame, stored: DataFrame | None, newest: DataFrame) -> DataFrame:
+    """Merge stamped records into the `stored` current lines, as if one extract at a time.
 
-    A line keeps the fields of its latest sighting, and is deleted if that is before `newest`, the
-    greatest stamp merged so far. `effect` tells what this merge did to it: `inserted`, `updated`
-    (which includes coming back), `deleted`, or null.
+    `newest` has the `snapshot_ts` of the extracts that are the newest in turn: the greatest one
+    merged before, and the new ones above it. A line keeps the fields of its latest sighting, and is
+    deleted if the last of those lacks it. `changes` lists what each new extract did to it:
+    `inserted`, `updated` (which includes coming back) or `deleted`.
     """
     sightings = _with_clean_fields(records).selectExpr(
-        "line_id",
-        *SEVEN_FIELDS,
-        "snapshot_ts AS first_seen",
-        "snapshot_ts AS last_seen",
-        "boolean(NULL) AS is_deleted",
+        "line_id", *SEVEN_FIELDS, "snapshot_ts AS first_seen", "snapshot_ts", "true AS is_new"
     )
+    sightings = sightings.distinct()
     if stored is not None:
-        sightings = sightings.unionByName(stored.select(*sightings.columns))
-    merged = aggregate(
-        sightings,
+        known = stored.selectExpr("*", "last_seen AS snapshot_ts", "false AS is_new")
+        sightings = sightings.unionByName(known.select(*sightings.columns))
+    turns = newest.selectExpr(
+        "snapshot_ts",
+        "true AS was_newest",
+        "lag(snapshot_ts) OVER (ORDER BY snapshot_ts) AS previous_ts",
+        "lead(snapshot_ts) OVER (ORDER BY snapshot_ts) AS next_ts",
+    )
+    # One commit's extracts and one more.
+    placed = sightings.join(F.broadcast(turns), "snapshot_ts", "left").selectExpr(
+        "*",
+        "max(if(is_new, NULL, snapshot_ts)) OVER (PARTITION BY line_id) AS stored_ts",
+        f"lag(snapshot_ts) {_ALONG_LINE} AS seen_before",
+        f"lead(snapshot_ts) {_ALONG_LINE} AS seen_next",
+        f"lag({_FIELDS}) {_ALONG_LINE} != {_FIELDS} AS differs",
+    )
+    arrival = """CASE WHEN NOT is_new OR stored_ts > snapshot_ts THEN NULL
+        WHEN seen_before IS NULL THEN 'inserted'
+        WHEN differs OR seen_before != previous_ts THEN 'updated' END"""
+    departure = "if(next_ts IS NULL OR next_ts <=> seen_next, NULL, 'deleted')"
+
+    def listed(effect: str, at: str) -> str:
+        change = f"struct({at} AS snapshot_ts, {effect} AS effect)"
+        return f"collect_list({change}) FILTER (WHERE {effect} IS NOT NULL)"
+
+    return aggregate(
+        placed.selectExpr("*", f"{arrival} AS arrival", f"{departure} AS departure"),
         ["line_id"],
+        f"max_by({_FIELDS}, snapshot_ts) AS fields",
         "min(first_seen) AS first_seen",
-        "max(last_seen) AS last_seen",
-        f"max_by({_FIELDS}, last_seen) AS fields",
-        f"first({_FIELDS}) FILTER (WHERE is_deleted IS NOT NULL) AS stored_fields",
-        "any(is_deleted) AS was_deleted",
-    ).withColumn("is_deleted", F.col("last_seen") < newest)
-    return merged.selectExpr(
-        "line_id",
-        "fields.*",
-        "first_seen",
-        "last_seen",
-        "is_deleted",
-        """CASE WHEN was_deleted IS NULL THEN 'inserted'
-                WHEN is_deleted AND NOT was_deleted THEN 'deleted'
-                WHEN is_deleted != was_deleted OR fields != stored_fields THEN 'updated'
-           END AS effect""",
-    )
+        "max(snapshot_ts) AS last_seen",
+        "NOT any(was_newest IS TRUE AND next_ts IS NULL) AS is_deleted",
+        f"{listed('arrival', 'snapshot_ts')} || {listed('departure', 'next_ts')} AS changes",
+    ).selectExpr("line_id", "fields.*", "* EXCEPT (line_id, fields)")

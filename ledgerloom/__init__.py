@@ -5,7 +5,7 @@ The names here cover the weekly vendor summary from end to end. The rest is in t
 """
 
 from ledgerloom.functions.rules import STANDARD_RULES, Rule
-from ledgerloom.jobs.extracts import summarize_folders, summarize_week
+from ledgerloom.jobs.extracts import run_weekly_report, summarize_folders, summarize_week
 from ledgerloom.operators.ledger import filter_ledger, reportable_rows, typed_ledger
 from ledgerloom.operators.listings import append_week_column
 from ledgerloom.operators.summary import vendor_totals
@@ -30,6 +30,7 @@ __all__ = [
     "load_latest_extract",
     "load_workbook",
     "reportable_rows",
+    "run_weekly_report",
     "scan_extract",
     "summarize_folders",
     "summarize_week",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,23 @@ _TIME = r"(?: (?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?"
 _USUAL_DAY = r"^\d\d?+/\d\d?+/[12]\d\d\d\z"
 _DAY = rf"^{SPACE}*+(?:(\d\d?)/(\d\d?)/{_YEAR}|{_YEAR}-(\d\d?)-(\d\d?)){_TIME}{SPACE}*+\z"
 
+# Further ways in which extracts write dates, by name, in the order in which to try them.
+DATE_FORMS = {
+    "am_pm": ("M/d/yyyy h:mm[:ss] a",),
+    "iso_t": ("yyyy-M-d'T'H:mm[:ss]",),
+    "short_year": ("M/d/yy",),
+    "day_first": ("d/M/yyyy", "d.M.yyyy"),
+}
+
+# The text that each numeric field or bracket of a datetime pattern stands for.
+_SHAPES = {
+    **dict.fromkeys(["M", "d", "H", "h", "m", "s"], r"\d\d?"),
+    **dict.fromkeys(["MM", "dd", "HH", "hh", "mm", "ss", "yy"], r"\d\d"),
+    "yyyy": _YEAR,
+    "[": "(?:",
+    "]": ")?",
+}
+
 
 @remembered
 def parse_day(text: ColumnOrName, extra_formats: tuple[str, ...] = ()) -> Column:
@@ -28,8 +47,25 @@ def parse_day(text: ColumnOrName, extra_formats: tuple[str, ...] = ()) -> Column
     usual = F.concat_ws("-", F.substring_index(written, "/", -1), month_and_day)
     general = F.regexp_replace(written, _DAY, "$3$4-$1$5-$2$6")
     rewritten = F.when(written.rlike(_USUAL_DAY), usual).when(written.rlike(_DAY), general)
-    others = [F.try_to_timestamp(strip(written), F.lit(f)).cast("date") for f in extra_formats]
-    return F.coalesce(rewritten.try_cast("date"), *others)
+    return F.coalesce(rewritten.try_cast("date"), *(day_in_format(text, f) for f in extra_formats))
+
+
+@remembered
+def day_in_format(text: ColumnOrName, pattern: str) -> Column:
+    """The day, if the whole stripped text is a possible time in a Spark datetime pattern."""
+    written = strip(column(text).cast("string"))
+    # Spark's parser is lax about letter case and digit counts, and slow to refuse a text.
+    parsed = F.try_to_timestamp(written, F.lit(pattern)).cast("date")
+    return F.when(written.rlike(_shape_of(pattern)), parsed)
+
+
+def _shape_of(pattern: str) -> str:
+    def shape(token: re.Match) -> str:
+        if token[2]:
+            return _SHAPES.get(token[0], ".+?")
+        return _SHAPES.get(token[0]) or re.escape(token[1] or token[0][0])
+
+    return "^" + re.sub(r"(?s)'([^']*)'|([A-Za-z])\2*|.", shape, pattern) + r"\z"
 
 
 @remembered

@@ -5,18 +5,27 @@ from __future__ import annotations
 from dataclasses import dataclass
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerloom import functions as L
+from ledgerloom.functions.columns import aggregate
 from ledgerloom.functions.measures import MEASURES
+from ledgerloom.functions.rules import STANDARD_RULES, Rule
+from ledgerloom.operators.extracts import summarize_extracts
 from ledgerloom.operators.ledger import is_kept, typed_ledger
 from ledgerloom.operators.quality import row_counts
-from ledgerloom.operators.summary import segment_totals, summarize_extracts
+from ledgerloom.operators.summary import segment_totals
+from ledgerloom.scaling.joins import lookup_join
 from ledgerloom.scaling.staging import materialize
-from ledgerloom.settings import DEFAULT_SEGMENT, FILE_HEADERS, DateRange, Segment
+from ledgerloom.settings import DEFAULT_SEGMENT, FILE_HEADERS, HEADER_OF_FIELD, DateRange, Segment
 from ledgerloom.sources import extracts
-from ledgerloom.sources.files import Files, FileSource, file_source
+from ledgerloom.sources.delimited import read_records
+from ledgerloom.sources.files import FILES_PER_READ, Files, FileSource, FileTree, file_source
 from ledgerloom.sources.store import Run, Store
-from ledgerloom.sources.workbooks import load_workbook
+from ledgerloom.sources.workbooks import decode_workbooks, load_workbook
+
+PREVIEW_LINES = 5
 
 
 @dataclass(frozen=True)
@@ -36,6 +45,8 @@ def summarize_week(
     days: DateRange,
     segment: Segment = DEFAULT_SEGMENT,
     workbook: str | PathLike | None = None,
+    rules: tuple[Rule, ...] = STANDARD_RULES,
+    date_formats: tuple[str, ...] = (),
 ) -> WeeklySummary:
     """The weekly job for one folder: load its newest extract, filter it and total it by vendor.
 
@@ -43,8 +54,9 @@ def summarize_week(
     to use marked. Any fault in the folder, the extract or the workbook raises an error.
     """
     ledger, path = extracts.load_latest_extract(spark, folder)
-    totals = segment_totals(ledger, days, segment, FILE_HEADERS)
-    counts = row_counts(typed_ledger(ledger, FILE_HEADERS), days, segment, FILE_HEADERS)
+    totals = segment_totals(ledger, days, segment, FILE_HEADERS, rules, date_formats)
+    typed = typed_ledger(ledger, FILE_HEADERS, rules, date_formats)
+    counts = row_counts(typed, days, segment, FILE_HEADERS)
     sheets = None if workbook is None else load_workbook(spark, workbook)[0]
     return WeeklySummary(path, len(ledger.columns), counts, totals, sheets)
 
@@ -55,70 +67,150 @@ def summarize_folders(
     output: str,
     days: DateRange,
     segment: Segment = DEFAULT_SEGMENT,
+    rules: tuple[Rule, ...] = STANDARD_RULES,
+    date_formats: tuple[str, ...] = (),
 ) -> Store:
-    """The weekly job for every folder under `root` at once. A bad folder stops no other.
+    """The vendor summary of every folder under `root` at once. A bad folder stops no other.
 
     Writes `summaries`, and `failures` with the reason for each folder that has none. A rerun
     replaces the rows of the folders that it sees in both, and leaves those of other folders.
     """
-    source = file_source(spark, root, skip_unreadable=True)
-    folders = materialize(extracts.newest_extracts(source.listing()))
-    blocks = extracts.read_blocks(source.only(folders.where("status = 'ok'")))
-    totals = materialize(summarize_extracts(blocks, days, segment))
-    states = totals.where("vendor IS NULL").select("folder", "state")
-    outcomes = folders.join(states, "folder", "left").selectExpr(
-        "folder", "file_name", "if(status = 'ok', coalesce(state, 'unreadable'), status) AS reason"
+    folders, vendors = _summarize_newest(spark, root, days, segment, rules, date_formats)
+    failures = folders.selectExpr(
+        "folder", "file_name", "if(status = 'ok', state, status) AS reason"
+    ).where("reason != 'sound'")
+    store = Store(spark, output)
+    with store.commit() as run:
+        run.upsert("summaries", vendors, ["folder"], clear=folders)
+        run.upsert("failures", failures, ["folder"], clear=folders)
+    return store
+
+
+def run_weekly_report(
+    spark: SparkSession,
+    root: Files,
+    workbook: FileSource | str | PathLike | None,
+    output: str,
+    days: DateRange,
+    segment: Segment = DEFAULT_SEGMENT,
+    rules: tuple[Rule, ...] = STANDARD_RULES,
+    date_formats: tuple[str, ...] = (),
+) -> Store:
+    """The whole weekly job for every folder under `root`, with a record of what it did.
+
+    Writes each folder's vendor `summaries`, their first lines as `previews`, and in `runs` the
+    extract taken, its row counts and totals, and the sheets of the one report `workbook`. A fault
+    in an extract or in the workbook is named there, and stops nothing. A rerun replaces the rows of
+    the folders that it sees.
+    """
+    folders, vendors = _summarize_newest(spark, root, days, segment, rules, date_formats)
+    figures = {
+        "raw_rows": "record_count",
+        "raw_columns": "size(header)",
+        **{name: name for name in ("kept_rows", "undated_rows", "vendor_count", *MEASURES)},
+        "preview": "coalesce(preview, array())",
+    }
+    numbered = vendors.selectExpr(
+        "*", "row_number() OVER (PARTITION BY folder ORDER BY vendor) AS line_no"
     )
-    summaries = totals.select("folder", "vendor", "file_name", *MEASURES).dropna(subset="vendor")
     store = Store(spark, output)
     with store.commit() as run:
-        run.upsert("summaries", summaries, ["folder"], clear=folders)
-        run.upsert("failures", outcomes.where("reason != 'sound'"), ["folder"], clear=folders)
+        run.upsert("summaries", vendors, ["folder"], clear=folders)
+        first_lines = numbered.where(f"line_no <= {PREVIEW_LINES}")
+        previews = run.upsert("previews", first_lines, ["folder"], clear=folders)
+        names = aggregate(previews, ["folder"], "sort_array(collect_list(vendor)) AS preview")
+        records = folders.join(names, "folder", "left").selectExpr(
+            "folder",
+            "coalesce(state, status) AS status",
+            "file_name",
+            *(f"if(state = 'sound', {value}, NULL) AS {name}" for name, value in figures.items()),
+        )
+        run.upsert("runs", records.withColumns(_describe_workbook(spark, workbook)), ["folder"])
     return store
 
 
+def _summarize_newest(
+    spark: SparkSession, root: Files, days: DateRange, *reading
+) -> tuple[DataFrame, DataFrame]:
+    """Each folder's `status` beside the facts of its newest extract, and the vendor summaries."""
+    source = file_source(spark, root)
+    folders = materialize(extracts.newest_extracts(source.listing()))
+    chosen = source.only(folders.where("file_path IS NOT NULL"))
+    files, vendors = summarize_extracts(chosen, days, *reading)
+    return folders.select("folder", "status").join(files, "folder", "left"), vendors
+
+
+def _describe_workbook(
+    spark: SparkSession, workbook: FileSource | str | PathLike | None
+) -> dict[str, Column]:
+    file = {}
+    try:
+        if workbook is not None:
+            is_source = isinstance(workbook, FileSource)
+            source = workbook if is_source else FileTree.of_file(spark, workbook)
+            for found in decode_workbooks(source, "none").coalesce(1).take(1):
+                file = found.asDict() | ({} if is_source else {"file_path": str(workbook)})
+    except FileNotFoundError:
+        file = {"file_path": str(workbook), "status": "absent"}
+    names = file.get("sheet_names")
+    return {
+        "workbook_path": F.lit(file.get("file_path")).cast("string"),
+        "workbook_status": F.lit(file.get("status")).cast("string"),
+        "sheet_names": F.lit(names).cast("array<string>"),
+        "picked_sheet": F.lit(names[file["picked_index"] - 1] if names else None).cast("string"),
+    }
+
+
 def ingest_archive(
-    spark: SparkSession, root: Files, output: str, files_per_commit: int = 100_000
+    spark: SparkSession,
+    root: Files,
+    output: str,
+    files_per_commit: int = FILES_PER_READ,
+    rules: tuple[Rule, ...] = STANDARD_RULES,
+    date_formats: tuple[str, ...] = (),
 ) -> Store:
     """Load each extract under `root` into a typed archive exactly once, across any number of runs.
 
     Writes `archive`, partitioned by `snapshot_day`; `files`, the record of every extract handled;
     and `quarantine`, the rejected ones with the reason. Work is committed `files_per_commit` files
-    at a time, so a stopped run resumes where it got to. A rejected file is tried again if its size
-    has changed, as when it was caught in the middle of a copy.
+    at a time, oldest first, so a stopped run resumes where it got to. A rejected file is tried
+    again if it couldn't be read or its size has changed, as when it was caught while being copied.
     """
-    source, store = file_source(spark, root), Store(spark, output)
-    listed = materialize(extracts.list_extracts(source.listing()))
-    while True:
-        pending = _not_yet_handled(listed, store.read("files")) if store.has("files") else listed
-        waiting = pending.count()
-        if waiting > files_per_commit:
-            oldest_first = pending.orderBy("snapshot_ts", "file_path")
-            pending = materialize(oldest_first.limit(files_per_commit))
-        if waiting or not store.has("files"):
-            with store.commit() as run:
-                _ingest(source, pending, run)
-        if waiting <= files_per_commit:
+    source, store = extracts.only_extracts(file_source(spark, root)), Store(spark, output)
+    if store.has("files"):
+        pending = materialize(_not_yet_handled(source.listing(), store.read("files")))
+        if pending.isEmpty():
             return store
+        source = source.only(pending)
+    stamp = L.snapshot_timestamp(L.file_name_of("file_path"))
+    for batch in source.batches(files_per_commit, [stamp]):
+        with store.commit() as run:
+            _ingest(batch, run, rules, date_formats)
+    return store
 
 
 def _not_yet_handled(listed: DataFrame, handled: DataFrame) -> DataFrame:
     unloaded = listed.join(handled.where("reason IS NULL"), "file_path", "left_anti")
-    return unloaded.join(handled, ["file_path", "size_bytes"], "left_anti")
+    refused = handled.where("reason != 'unreadable'")
+    return unloaded.join(refused, ["file_path", "size_bytes"], "left_anti")
 
 
-def _ingest(source: FileSource, pending: DataFrame, run: Run) -> None:
-    blocks = extracts.read_blocks(source.only(pending.where("snapshot_ts IS NOT NULL")))
-    states = extracts.file_states(blocks).select("file_path", "state", "record_count")
-    handled = pending.join(states, "file_path", "left").selectExpr(
-        "file_path",
-        "snapshot_ts",
-        "size_bytes",
-        "record_count",
-        "if(snapshot_ts IS NULL, 'bad_stamp', nullif(state, 'sound')) AS reason",
+def _ingest(
+    batch: FileSource, run: Run, rules: tuple[Rule, ...], date_formats: tuple[str, ...]
+) -> None:
+    rows = read_records(batch, HEADER_OF_FIELD, stored=True)
+    states = extracts.file_states(extracts.count_records(rows)).join(batch.listing(), "file_path")
+    outcomes = states.selectExpr(
+        "file_path", "snapshot_ts", "size_bytes", "record_count", f"{extracts.REJECTION} AS reason"
+    )
+    handled = run.append("files", outcomes)
+    rejected = handled.where("reason IS NOT NULL")
+    loaded = handled.where("reason IS NULL").select(
+        "file_path", L.folder_of("file_path").alias("folder"), "snapshot_ts"
     )
-    records = typed_ledger(extracts.records_of(blocks.where("state = 'sound'")))
-    archived = records.select("*", is_kept()).selectExpr(
+    records = lookup_join(rows.where("is_record"), loaded, ["file_path"])
+    typed = typed_ledger(records, rules=rules, date_formats=date_formats).select("*", is_kept())
+    archived = typed.selectExpr(
         "folder",
         "snapshot_ts",
         "txn_day",
@@ -131,5 +223,4 @@ def _ingest(source: FileSource, pending: DataFrame, run: Run) -> None:
         "date(snapshot_ts) AS snapshot_day",
     )
     run.append("archive", archived, partition_by=["snapshot_day"])
-    rejected = run.append("files", handled).where("reason IS NOT NULL")
-    run.upsert("quarantine", rejected, ["file_path"], clear=pending)
+    run.upsert("quarantine", rejected, ["file_path"], clear=handled)

@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators.workbooks import skipped_workbooks, workbook_vendor_totals
+from ledgerloom.operators.ledger import reportable_rows, typed_ledger
+from ledgerloom.operators.workbooks import (
+    listings_to_update,
+    next_week_cells,
+    skipped_workbooks,
+    workbook_vendor_totals,
+)
 from ledgerloom.scaling.staging import materialize
 from ledgerloom.settings import DEFAULT_SEGMENT, Segment
-from ledgerloom.sources.files import Files, file_source
+from ledgerloom.sources.files import Files, FileTable, file_source
 from ledgerloom.sources.store import Store
-from ledgerloom.sources.workbooks import WORKBOOK_PATTERN, cells_of, decode_workbooks, files_of
+from ledgerloom.sources.workbooks import (
+    WORKBOOK_PATTERN,
+    add_columns,
+    cells_of,
+    decode_workbooks,
+    files_of,
+    save_workbooks,
+    saved_path,
+)
 
 
 def load_workbooks(spark: SparkSession, root: Files, output: str, data_only: bool = True) -> Store:
     """Load the `cells` of every sound workbook under `root`, and list the `bad_workbooks`."""
-    decoded = materialize(decode_workbooks(file_source(spark, root, pattern=WORKBOOK_PATTERN)))
+    decoded = decode_workbooks(file_source(spark, root, WORKBOOK_PATTERN), stored=True)
     store = Store(spark, output)
     with store.commit() as run:
         run.replace("cells", cells_of(decoded, data_only))
@@ -26,10 +40,43 @@ def summarize_workbooks(
     spark: SparkSession, root: Files, output: str, segment: Segment = DEFAULT_SEGMENT
 ) -> Store:
     """Write each workbook's vendor `totals`, and list in `skipped` those that aren't a ledger."""
-    source = file_source(spark, root, pattern=WORKBOOK_PATTERN)
-    picked = materialize(decode_workbooks(source, "picked"))
+    picked = decode_workbooks(file_source(spark, root, WORKBOOK_PATTERN), "picked", stored=True)
     store = Store(spark, output)
     with store.commit() as run:
         run.replace("totals", workbook_vendor_totals(picked, segment))
         run.replace("skipped", skipped_workbooks(picked))
     return store
+
+
+def update_report_workbooks(
+    root: Files,
+    ledger: DataFrame,
+    fiscal_years: DataFrame,
+    output: str,
+    year: int,
+    is_53_week: bool = False,
+    segment: Segment = DEFAULT_SEGMENT,
+) -> Store:
+    """Save a copy of each workbook with the next week's vendor nets added to all its listings.
+
+    The copies are in `Store.folder("workbooks")`, and the originals are only read, so a rerun adds
+    no second column. `updated` has each new column and its copy's `saved_path`, `refused` the
+    listings that can take none, and `skipped` the workbooks without a copy, each with the reason.
+    """
+    spark = ledger.sparkSession
+    originals = file_source(spark, root, WORKBOOK_PATTERN).read(lambda files: files)
+    decoded = decode_workbooks(FileTable(originals), stored=True)
+    listings = materialize(listings_to_update(decoded, is_53_week))
+    accepted = listings.where("reason IS NULL")
+    reportable = reportable_rows(typed_ledger(ledger), segment)
+    cells = next_week_cells(decoded, accepted, reportable, fiscal_years, year)
+    skipped = files_of(decoded).join(accepted, "file_path", "left_anti")
+    reason = "if(status = 'ok', 'nothing_to_update', status) AS reason"
+    store = Store(spark, output)
+    with store.commit() as run:
+        save_workbooks(add_columns(originals, cells), run.replace_folder("workbooks"))
+        run.replace("updated", accepted.drop("reason").withColumn("saved_path", saved_path()))
+        refused = listings.select("file_path", "sheet_name", "reason").dropna(subset="reason")
+        run.replace("refused", refused)
+        run.replace("skipped", skipped.selectExpr("file_path", reason, "detail"))
+    return store

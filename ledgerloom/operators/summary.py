@@ -9,11 +9,10 @@ from ledgerloom import functions as L
 from ledgerloom.functions.columns import aggregate
 from ledgerloom.functions.measures import MEASURES, SUMMARY_HEADINGS, measure_sums, measure_totals
 from ledgerloom.functions.rules import STANDARD_RULES, Rule
-from ledgerloom.operators.ledger import IS_POSTING, in_segment, kept_rows, typed_ledger
+from ledgerloom.operators.ledger import IS_POSTING, kept_rows, typed_ledger
 from ledgerloom.scaling.joins import broadcast_if_small
 from ledgerloom.scaling.running import row_number, with_running
 from ledgerloom.settings import DEFAULT_SEGMENT, TABLE_COLUMNS, DateRange, LedgerColumns, Segment
-from ledgerloom.sources.extracts import FILE_COLUMNS, records_of
 
 # Requests meet ledger days in blocks of 2^6 days, which turns the range test into an equi-join.
 _BLOCK_BITS = 6
@@ -54,9 +53,12 @@ def segment_totals(
     days: DateRange,
     segment: Segment = DEFAULT_SEGMENT,
     columns: LedgerColumns = TABLE_COLUMNS,
+    rules: tuple[Rule, ...] = STANDARD_RULES,
+    date_formats: tuple[str, ...] = (),
 ) -> DataFrame:
     """`filter_ledger` and `vendor_totals` in one step, which parses no amount outside `days`."""
-    in_range = kept_rows(typed_ledger(ledger, columns), segment, columns).where(days.holds())
+    typed = typed_ledger(ledger, columns, rules, date_formats)
+    in_range = kept_rows(typed, segment, columns).where(days.holds())
     return project_summary(sum_by_vendor(in_range).orderBy("vendor"))
 
 
@@ -71,24 +73,6 @@ def preview_vendors(totals: DataFrame, count: int = 5) -> DataFrame:
     return totals.orderBy("vendor").limit(count)
 
 
-def summarize_extracts(
-    blocks: DataFrame, days: DateRange, segment: Segment = DEFAULT_SEGMENT
-) -> DataFrame:
-    """The summary of each sound extract in `read_blocks`, with the file's columns on every row.
-
-    Every file, sound or not, also gets a row with a null vendor. That reports its `state` and
-    `record_count` from the same pass, so that no file has to be read twice.
-    """
-    marked = blocks.withColumn(
-        "records", F.expr("array_append(if(state = 'sound', records, array()), NULL)")
-    )
-    is_marker = F.isnull("record")
-    rows = typed_ledger(records_of(marked))
-    for test in (in_segment(segment), days.holds(), F.expr(IS_POSTING)):
-        rows = rows.where(is_marker | test)
-    return aggregate(rows, [*FILE_COLUMNS, "state", "record_count", "vendor"], *measure_totals())
-
-
 def review_requests(requests: DataFrame, default: Segment = DEFAULT_SEGMENT) -> DataFrame:
     """Read summary requests as typed by users. `refusal` says why one can't be answered."""
     return requests.select(

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import functions as L
-from ledgerloom.functions.columns import aggregate
-from ledgerloom.functions.measures import measure_totals
+from ledgerloom.functions.columns import aggregate, evaluated_once
+from ledgerloom.functions.measures import IS_CLASSIFIED, measure_totals, total_where
+from ledgerloom.operators.calendar import with_fiscal_week
 from ledgerloom.operators.ledger import reportable_rows, typed_ledger
 from ledgerloom.operators.listings import with_next_week
 from ledgerloom.scaling.joins import is_small, salted_join
 from ledgerloom.scaling.staging import materialize
 from ledgerloom.settings import DEFAULT_SEGMENT, FILE_HEADERS, HEADER_OF_FIELD, Segment
 from ledgerloom.sources.workbooks import absent_headers, records_of
+from ledgerloom.sources.xlsx import MAX_COLUMNS
 
 
 def workbook_vendor_totals(picked: DataFrame, segment: Segment = DEFAULT_SEGMENT) -> DataFrame:
@@ -89,6 +91,64 @@ def workbook_next_week(decoded: DataFrame, is_53_week: bool = False) -> DataFram
     )
 
 
+def listings_to_update(decoded: DataFrame, is_53_week: bool = False) -> DataFrame:
+    """Each sheet with week headers: its `next_week`, that week's `new_header` and its `col_index`.
+
+    The column lies right of everything in the sheet. `reason` is `year_end` or `no_room` if the
+    sheet can't take it, and else null.
+    """
+    sheets = aggregate(
+        decoded.where("row_index IS NOT NULL"),
+        ["file_path", "sheet_index", "sheet_name"],
+        "max(header) FILTER (WHERE row_index = 1) AS headers",
+        "max(array_max(cells.col_index)) + 1 AS col_index",
+        f"{is_53_week} AS is_53_week",
+    )
+    return (
+        with_next_week(sheets)
+        .where("latest_week IS NOT NULL")
+        .selectExpr(
+            "file_path",
+            "sheet_index",
+            "sheet_name",
+            "col_index",
+            "next_week",
+            "next_label AS new_header",
+            f"if(col_index > {MAX_COLUMNS}, 'no_room', nullif(status, 'ok')) AS reason",
+        )
+    )
+
+
+def next_week_cells(
+    decoded: DataFrame, listings: DataFrame, reportable: DataFrame, calendar: DataFrame, year: int
+) -> DataFrame:
+    """The new column of each listing: its header as `text`, and below it each row's `number`.
+
+    A row that names a vendor in column A gets that vendor's net in the week, in cents. A row named
+    `Total` gets the sum of those.
+    """
+    weeks = with_fiscal_week(reportable, calendar.where(F.col("fiscal_year") == year))
+    nets = aggregate(
+        weeks,
+        ["vendor", "fiscal_week AS next_week"],
+        f"round({total_where(IS_CLASSIFIED)}, 2) AS net",
+    )
+    first_cell = "get(filter(cells, c -> c.col_index = 1 AND c.cell_type = 'text'), 0).cell_text"
+    names = decoded.where("row_index > 1").select(
+        "file_path", "sheet_index", "row_index", evaluated_once(F.expr(first_cell)).alias("vendor")
+    )
+    named = names.where(L.null_if_missing("vendor").isNotNull())
+    rows = materialize(named.join(listings, ["file_path", "sheet_index"]))
+    own = "if(vendor = 'Total', 0, coalesce(net, 0))"
+    total = f"sum({own}) OVER (PARTITION BY file_path, sheet_index)"
+    place = ["file_path", "sheet_index", "col_index"]
+    figures = salted_join(rows, nets, ["vendor", "next_week"], "left").selectExpr(
+        *place, "row_index", f"if(vendor = 'Total', {total}, {own}) AS number"
+    )
+    headers = listings.selectExpr(*place, "1 AS row_index", "new_header AS text")
+    return figures.unionByName(headers, allowMissingColumns=True)
+
+
 def intake_log(picked: DataFrame) -> DataFrame:
     """One row per file: its status and, if it is sound, its picked sheet and that sheet's size."""
     return aggregate(

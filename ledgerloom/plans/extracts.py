@@ -5,19 +5,50 @@ The same jobs and functions take a real root folder in its place.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.dates import DATE_FORMS
+from ledgerloom.functions.measures import SUMMARY_HEADINGS
 from ledgerloom.jobs import extracts as jobs
+from ledgerloom.operators import extracts as ops
 from ledgerloom.plans.inputs import REPORT_WEEK, files, output_folder
 from ledgerloom.settings import DateRange
 from ledgerloom.sources import extracts
-from ledgerloom.sources.files import FileSource
+from ledgerloom.sources.files import FileSource, FileTable
+from ledgerloom.sources.store import Store
+from ledgerloom.sources.tables import read_table
 
 
 def _drop_folders(spark: SparkSession, tables: str) -> FileSource:
     return files(spark, tables, "extract_files")
 
 
+def _weekly_report(spark: SparkSession, tables: str, days: DateRange, output: str | None) -> Store:
+    """The weekly job, with the latest of `workbook_files` as its report workbook."""
+    books = read_table(spark, tables, "workbook_files")
+    latest = books.selectExpr("max(struct(modified_at, file_path)).file_path").first()[0]
+    workbook = FileTable(books.where(books.file_path == latest))
+    source = _drop_folders(spark, tables)
+    return jobs.run_weekly_report(spark, source, workbook, output_folder(spark, output), days)
+
+
+def weekly_report_run(
+    spark: SparkSession, tables: str, days: DateRange = REPORT_WEEK, output: str | None = None
+) -> DataFrame:
+    """The whole weekly job's record: extract taken, row counts, totals, preview and sheets."""
+    return _weekly_report(spark, tables, days, output).read("runs")
+
+
+def weekly_vendor_summary(
+    spark: SparkSession, tables: str, days: DateRange = REPORT_WEEK, output: str | None = None
+) -> DataFrame:
+    """The whole weekly job from raw files, and each folder's vendor summary as it is delivered."""
+    summaries = _weekly_report(spark, tables, days, output).read("summaries")
+    return summaries.drop("file_name").withColumnsRenamed(SUMMARY_HEADINGS)
+
+
 def weekly_summary_by_folder(
     spark: SparkSession, tables: str, days: DateRange = REPORT_WEEK, output: str | None = None
 ) -> DataFrame:
@@ -50,6 +81,16 @@ def extract_audit(spark: SparkSession, tables: str) -> DataFrame:
     return extracts.audit_extracts(_drop_folders(spark, tables))
 
 
+def extract_date_forms(
+    spark: SparkSession,
+    tables: str,
+    days: DateRange = REPORT_WEEK,
+    forms: Mapping[str, Sequence[str]] = DATE_FORMS,
+) -> DataFrame:
+    """Per extract and form of date, the rows and money that the summary would lose in silence."""
+    return ops.extract_date_forms(_drop_folders(spark, tables), days, forms)
+
+
 def snapshot_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """The extracts of all folders, ranked by the timestamp in their names."""
     return extracts.snapshot_catalog(_drop_folders(spark, tables).listing())

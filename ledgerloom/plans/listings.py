@@ -54,7 +54,8 @@ def append_filled_column(
     """The year's bills as one wide listing, with an empty column added for the coming week."""
     calendar = fiscal_years(spark, tables)
     listing = ops.wide_listing(reportable(spark, tables), calendar, "bill", year, through_week)
-    return ops.append_week_column(listing)[0]
+    is_53_week = not calendar.where(f"fiscal_year = {year} AND is_53_week").isEmpty()
+    return ops.append_week_column(listing, is_53_week)[0]
 
 
 def post_week_to_listings(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

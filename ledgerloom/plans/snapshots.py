@@ -16,10 +16,10 @@ def _records(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "ledger_snapshots")
 
 
-def weekly_vendor_summary(
+def newest_snapshot_summary(
     spark: SparkSession, tables: str, days: DateRange = REPORT_WEEK
 ) -> DataFrame:
-    """The weekly job for one folder: take its newest extract, filter it and total it by vendor."""
+    """The week's vendor summary from the records of the folder's newest extract."""
     return segment_totals(ops.newest_records(_records(spark, tables)), days)
 
 
@@ -36,7 +36,7 @@ def restated_weeks(spark: SparkSession, tables: str) -> DataFrame:
 def merge_snapshots(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Merge all extracts into a table of current lines, and read it back."""
     store = jobs.merge_snapshots(_records(spark, tables), output_folder(spark, output))
-    return store.read("current_lines").drop("effect")
+    return store.read("current_lines").drop("changes")
 
 
 def ledger_line_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

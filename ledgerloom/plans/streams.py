@@ -46,7 +46,7 @@ def stream_weekly_vendor_totals(
 ) -> DataFrame:
     """Totals per vendor and week, without the lines entered after their week was closed."""
     output = output_folder(spark, output)
-    drain(*ledger.start_weekly_totals(stream_table(spark, tables, "ap_ledger"), output))
+    drain(ledger.start_weekly_totals(stream_table(spark, tables, "ap_ledger"), output))
     return Store(spark, output).read("weekly_totals")
 
 

@@ -6,8 +6,9 @@ import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import chain
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -59,18 +60,37 @@ def through_parquet(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def concatenated(parts: Iterable[DataFrame]) -> DataFrame:
+    """One or more like tables as one. Several are written out in turn, so that none stays held."""
+    parts = iter(parts)
+    first = next(parts)
+    if (second := next(parts, None)) is None:
+        return first
+    folder = fresh_folder(first.sparkSession, "parts")
+    for part in chain([first, second], parts):
+        part.write.parquet(folder, mode="append")
+    return first.sparkSession.read.schema(first.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, under: str | None = None) -> Iterator[str]:
+    """A path that is new for this block, by default in the shared folder, and is removed after."""
+    folder = f"{under or shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    try:
+        yield folder
+    finally:
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function like `materialize` whose results last only until the block ends.
 
-    They are Parquet, a fraction of the size of a checkpoint, in a folder made for this block.
+    They are Parquet, a fraction of the size of a checkpoint.
     """
-    folder = fresh_folder(spark, "scratch")
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    try:
+    with scratch_folder(spark) as folder:
         yield lambda rows: through_parquet(rows, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -1,42 +1,32 @@
-"""Ledger extracts: caret-delimited text files with a timestamp in their names.
-
-Spark's CSV source applies one layout to all the files of a read, and can't split a file whose
-quoted fields hold line breaks. Extracts differ in layout from file to file, and one may be very
-large, so they are cut up with Spark's string functions instead. No Python runs on their contents.
-
-The unit of work is a *block*: a run of whole records with the header and state of its file. A file
-of ordinary size is one block and needs no shuffle. A large one is spread over many.
-"""
+"""Ledger extracts: caret-delimited text files with a timestamp in their names."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from os import PathLike
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import functions as L
-from ledgerloom.functions.columns import aggregate, evaluated_once, fence, remembered
-from ledgerloom.scaling.joins import broadcast_if_small
+from ledgerloom.functions.columns import aggregate
+from ledgerloom.scaling.joins import lookup_join
 from ledgerloom.scaling.running import Windows, greatest_before, per_key, row_number
 from ledgerloom.scaling.staging import materialize
 from ledgerloom.settings import FILE_HEADERS, HEADER_OF_FIELD
+from ledgerloom.sources.delimited import read_header, read_records
 from ledgerloom.sources.files import FileSource, FileTree
-from ledgerloom.sources.filesystem import FileSystem, literal_path
-
-LARGE_FILE_BYTES = 32 * 2**20
 
 ALL_HEADERS = {**HEADER_OF_FIELD, "doc_number": "Document Number", "memo": "Memo"}
 FILE_COLUMNS = ("file_path", "folder", "file_name", "snapshot_ts")
 
-# A quote opens only at the start of a field. Groups repeat possessively, so that a field of any
-# length is matched without backtracking or recursion.
-_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
-_OPENING_QUOTE = r'"(?<![^\^\n]")'
-_RECORD = rf'(?:[^"\r\n]+|\r(?!\n)|{_OPENING_QUOTE}{_INSIDE_QUOTES}"?|")++'
-_FIELD = rf'((?:"{_INSIDE_QUOTES}")?+[^\^]*)\^'
-_ALL_QUOTES_CLOSED = rf'^(?:[^"]+|{_OPENING_QUOTE}{_INSIDE_QUOTES}"|"(?<=[^\^\n]"))*+\z'
+# What `file_states` needs to know of any group of one file's rows.
+FILE_FACTS = (
+    "count_if(is_record) AS record_count",
+    "count_if(is_overlong) AS overlong_records",
+)
+
+# Why a file of `file_states` can't be used as a snapshot; null if it can.
+REJECTION = "if(snapshot_ts IS NULL AND file_name != '', 'bad_stamp', nullif(state, 'sound'))"
 
 
 class ImpossibleStampError(ValueError):
@@ -62,8 +52,9 @@ def list_extracts(listing: DataFrame) -> DataFrame:
 
 
 def only_extracts(source: FileSource) -> FileSource:
-    """The files of a source that are named like extracts."""
-    return source.where(L.is_extract(L.file_name_of("file_path")))
+    """The files of a source that are named like extracts, and real folders that won't open."""
+    name = L.file_name_of("file_path")
+    return source.where(L.is_extract(name) | (name == "") & isinstance(source, FileTree))
 
 
 def snapshot_catalog(listing: DataFrame) -> DataFrame:
@@ -79,61 +70,61 @@ def snapshot_catalog(listing: DataFrame) -> DataFrame:
 def newest_extracts(listing: DataFrame) -> DataFrame:
     """One row per folder with its newest extract by stamp, never by modification time.
 
-    `status` is `no_extract`, `bad_stamp` (any stamp there is impossible), `zero_bytes` or `ok`.
-    The file's columns are null for the first two.
+    `status` is `unreadable` (the folder won't open), `no_extract`, `bad_stamp` (any stamp there is
+    impossible), `zero_bytes` or `ok`. The file's columns are null for the first three.
     """
     files = with_file_columns(listing).withColumn("is_extract", L.is_extract("file_name"))
     folders = aggregate(
         files,
         ["folder"],
         "count_if(is_extract) AS extract_count",
+        "any(file_name = '' AND size_bytes IS NULL) AS is_unlisted",
         """CASE WHEN count_if(is_extract) = count(snapshot_ts)
                 THEN max_by(struct(file_path, file_name, snapshot_ts, size_bytes), snapshot_ts)
            END AS newest""",
     )
     return folders.selectExpr(
         "folder",
-        """CASE WHEN extract_count = 0 THEN 'no_extract' WHEN newest IS NULL THEN 'bad_stamp'
-                WHEN newest.size_bytes = 0 THEN 'zero_bytes' ELSE 'ok' END AS status""",
+        """CASE WHEN is_unlisted THEN 'unreadable' WHEN extract_count = 0 THEN 'no_extract'
+                WHEN newest IS NULL THEN 'bad_stamp' WHEN newest.size_bytes = 0 THEN 'zero_bytes'
+                ELSE 'ok' END AS status""",
         "newest.*",
         "extract_count",
     )
 
 
-def read_blocks(source: FileSource, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """The blocks of all the files in a source.
+def file_states(facts: DataFrame, *totals: str) -> DataFrame:
+    """One row per file, from its rows grouped by `file_path`, `header` and any further keys.
 
-    Each has its `records` as raw text, and its whole file's `header`, `record_count`,
-    `overlong_records`, `absent_headers` and `state`: `empty`, `overlong`, `incomplete` or `sound`.
-    Every file has exactly one block that `is_first`.
+    It has the file's columns, its `FILE_FACTS`, any further `totals`, its `absent_headers` and its
+    `state`: `unreadable`, `empty`, `overlong`, `incomplete` or `sound`.
     """
-    large = source.where(f"size_bytes > {large_file_bytes}")
-    blocks = _whole_files(source.where(f"size_bytes <= {large_file_bytes}").contents())
-    if large.listing().count():
-        blocks = blocks.unionByName(_split_files(large.text_pieces()))
+    files = aggregate(
+        facts,
+        ["file_path"],
+        "max(header) AS header",
+        "sum(record_count) AS record_count",
+        "sum(overlong_records) AS overlong_records",
+        *totals,
+    )
     absent = f"array_except(array{tuple(sorted(FILE_HEADERS.names))}, header)"
-    described = with_file_columns(blocks).selectExpr(
+    return with_file_columns(files).selectExpr(
         "*",
         f"{absent} AS absent_headers",
-        f"""CASE WHEN size(header) = 0 THEN 'empty' WHEN overlong_records > 0 THEN 'overlong'
-                 WHEN size({absent}) > 0 THEN 'incomplete' ELSE 'sound' END AS state""",
+        f"""CASE WHEN header IS NULL THEN 'unreadable' WHEN size(header) = 0 THEN 'empty'
+                 WHEN overlong_records > 0 THEN 'overlong' WHEN size({absent}) > 0 THEN 'incomplete'
+                 ELSE 'sound' END AS state""",
     )
-    return fence(described, [*FILE_COLUMNS, "state"])
 
 
-def file_states(blocks: DataFrame) -> DataFrame:
-    """One row per file of `read_blocks`, without its records."""
-    return blocks.where("is_first").drop("is_first", "records")
+def count_records(rows: DataFrame) -> DataFrame:
+    """The rows of `read_records` reduced to what `file_states` needs."""
+    return aggregate(rows, ["file_path", "header"], *FILE_FACTS)
 
 
-def records_of(blocks: DataFrame, headers: Mapping[str, str] = HEADER_OF_FIELD) -> DataFrame:
-    """One row per `record`, with a text column for each name in `headers`.
-
-    Fields are found by their own file's header. One is null if it is missing, if the record is
-    too short for it, or if the file has no such header.
-    """
-    places = {name: _place_of(header) for name, header in headers.items()}
-    return _pick_fields(blocks, places)
+def without_files(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The stored rows whose `file_path` is not in another stored table."""
+    return lookup_join(rows, unwanted.select("file_path"), ["file_path"], "left_anti")
 
 
 def audit_extracts(source: FileSource) -> DataFrame:
@@ -142,12 +133,13 @@ def audit_extracts(source: FileSource) -> DataFrame:
     def with_previous(files: DataFrame, windows: Windows) -> DataFrame:
         return windows.running(files, ["snapshot_ts"], before=greatest_before("layout"))
 
-    layout = "if(state = 'empty' OR snapshot_ts IS NULL, NULL, struct(snapshot_ts, header))"
-    states = file_states(read_blocks(only_extracts(source))).selectExpr("*", f"{layout} AS layout")
+    layout = "if(size(header) > 0 AND snapshot_ts IS NOT NULL, struct(snapshot_ts, header), NULL)"
+    facts = read_records(only_extracts(source), HEADER_OF_FIELD, count_records)
+    states = file_states(facts).selectExpr("*", f"{layout} AS layout")
     return per_key(states, ["folder"], with_previous).selectExpr(
         "file_path",
         "state",
-        "size(header) AS column_count",
+        "array_size(header) AS column_count",
         "record_count",
         "overlong_records",
         "absent_headers",
@@ -157,8 +149,9 @@ def audit_extracts(source: FileSource) -> DataFrame:
 
 def load_extracts(source: FileSource) -> DataFrame:
     """The records of all the extracts in a source, as text. Empty and overlong files give none."""
-    readable = read_blocks(only_extracts(source)).where("state IN ('sound', 'incomplete')")
-    return records_of(readable, ALL_HEADERS).select("file_path", *ALL_HEADERS)
+    rows = read_records(only_extracts(source), ALL_HEADERS, stored=True)
+    records = without_files(rows.where("is_record"), rows.where("is_overlong"))
+    return records.select("file_path", *ALL_HEADERS)
 
 
 def load_latest_extracts(source: FileSource) -> DataFrame:
@@ -172,33 +165,34 @@ def scan_extract(spark: SparkSession, path: str | PathLike) -> DataFrame:
 
     Raises FileNotFoundError, PermissionError or UnreadableExtractError.
     """
-    files = FileSystem(spark, path)
-    path = files.qualified(path)
-    files.check_readable(path)
-    folder, _, name = path.rpartition("/")
-    source = FileTree(spark, folder + "/", literal_path(name))
-    blocks = read_blocks(source.where(F.col("file_path") == name))
-    file = file_states(blocks).first()
-    if file.state == "empty":
+    source = FileTree.of_file(spark, path)
+    header = read_header(source, source.listing().first().file_path).names
+    if not header:
         raise UnreadableExtractError(f"{path} has no header")
+    places = {f"field_{n}": n for n in range(len(header))}
+    rows = read_records(source, places)
+    file = file_states(count_records(rows)).first()
+    if file.state == "unreadable":
+        raise PermissionError(f"{path} can't be read to its end")
     if file.state == "overlong":
         raise UnreadableExtractError(
             f"{path} has {file.overlong_records} record(s) with more fields than its header"
         )
-    places = {f"field_{n}": F.lit(n) for n in range(len(file.header))}
-    return _pick_fields(blocks, places).select(*places).toDF(*_column_names(file.header))
+    return rows.where("is_record").select(*places).toDF(*_column_names(header))
 
 
 def load_latest_extract(spark: SparkSession, folder: str | PathLike) -> tuple[DataFrame, str]:
     """The newest extract directly in one folder, as `scan_extract` gives it, and its path.
 
-    Raises FileNotFoundError if there is no extract, ImpossibleStampError, or
+    Raises FileNotFoundError if there is no extract, PermissionError, ImpossibleStampError or
     UnreadableExtractError.
     """
-    source = FileTree(spark, folder)
+    source = FileTree(spark, folder, recursive=False)
     newest = newest_extracts(source.listing()).where("folder = ''").first()
     if newest is None or newest.status == "no_extract":
         raise FileNotFoundError(f"{folder} holds no extract")
+    if newest.status == "unreadable":
+        raise PermissionError(f"{folder} can't be listed")
     if newest.status == "bad_stamp":
         raise ImpossibleStampError(f"an extract in {folder} is named for an impossible time")
     path = source.root + newest.file_name
@@ -216,167 +210,3 @@ def _column_names(header: list[str]) -> list[str]:
             name = f"{first_choice}.{repeats}"
         names.append(name)
     return names
-
-
-@remembered
-def _place_of(header: str) -> Column:
-    return (F.array_position("header", header) - 1).cast("int")
-
-
-def _pick_fields(blocks: DataFrame, places: Mapping[str, Column]) -> DataFrame:
-    """Explode the records, and take each named field from its place, worked out once per block."""
-    return (
-        blocks.withColumns(dict(places))
-        .transform(fence, places)
-        .selectExpr("* EXCEPT (records)", "explode(records) AS record")
-        .withColumn("fields", _fields("record"))
-        .withColumns({name: F.expr(f"get(fields, {name})") for name in places})
-        .withColumns({name: L.null_if_missing(name) for name in places})
-        .drop("fields")
-        .transform(fence, places)
-    )
-
-
-@remembered
-def _fields(record: Column | str) -> Column:
-    """A record's fields, unquoted. Most records have no quotes, and take a plain split."""
-    raw = F.regexp_extract_all(F.concat(record, F.lit("^")), F.lit(_FIELD), 1)
-    has_quotes = F.contains(record, F.lit('"'))
-    return F.when(has_quotes, F.transform(raw, _unquoted)).otherwise(F.split(record, r"\^"))
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'^"({_INSIDE_QUOTES})"?', "$1")
-    unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
-
-
-@remembered
-def _records_in(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
-
-
-@remembered
-def _header_in(record: str) -> Column:
-    """The names in a header record, of which a file without one has none."""
-    return F.coalesce(_fields(record), F.array())
-
-
-@remembered
-def _overlong_records() -> Column:
-    """How many `records` have a filled field beyond the `header`. Few have even the carets."""
-    width = F.size("header")
-
-    def is_overlong(record: Column) -> Column:
-        has_surplus = F.call_function("substring_index", record, F.lit("^"), width) != record
-        surplus = F.slice(_fields(record), width + 1, F.length(record))
-        return has_surplus & F.exists(surplus, lambda field: field != "")
-
-    return F.size(F.filter("records", is_overlong)).cast("bigint").alias("overlong_records")
-
-
-def _without_byte_order_mark(text: str) -> str:
-    return rf"if(startswith({text}, '﻿'), substr({text}, 2), {text})"
-
-
-def _whole_files(files: DataFrame) -> DataFrame:
-    """One block per file. The generators keep later filters from redoing the work."""
-    return (
-        files.selectExpr("file_path", _without_byte_order_mark("string(file_bytes)") + " AS text")
-        .select("file_path", evaluated_once(_records_in("text")).alias("records"))
-        .selectExpr(
-            "file_path", "get(records, 0) AS header", "slice(records, 2, size(records)) AS records"
-        )
-        .withColumn("header", evaluated_once(_header_in("header")))
-        .withColumn("overlong_records", evaluated_once(_overlong_records()))
-        .selectExpr("*", "bigint(size(records)) AS record_count", "true AS is_first")
-    )
-
-
-def _split_files(pieces: DataFrame) -> DataFrame:
-    """Many blocks per file, with the facts of the whole file gathered from them and joined back."""
-    texts = _cut_at_records(materialize(pieces))
-    headers = (
-        texts.where("is_first")
-        .withColumn("record", F.regexp_substr("text", F.lit(_RECORD)))
-        .select("file_path", _header_in("record").alias("header"))
-    )
-    blocks = (
-        texts.join(broadcast_if_small(materialize(headers)), "file_path")
-        .withColumn("records", evaluated_once(_records_in("text")))
-        .selectExpr(
-            "file_path",
-            "header",
-            "is_first",
-            "if(is_first, slice(records, 2, size(records)), records) AS records",
-        )
-    )
-    counts = aggregate(
-        blocks.select("*", _overlong_records()),
-        ["file_path"],
-        "sum(size(records)) AS record_count",
-        "sum(overlong_records) AS overlong_records",
-    )
-    return blocks.join(broadcast_if_small(materialize(counts)), "file_path")
-
-
-def _cut_at_records(pieces: DataFrame) -> DataFrame:
-    """Turn pieces of whole lines into pieces of whole records.
-
-    A piece can begin inside a quoted field. Its first lines then go to the piece in which that
-    record began. Only those few lines and a row of flags per piece are shuffled.
-    """
-    starts = materialize(_piece_starts(pieces).where("starts_file OR starts_inside OR is_first"))
-    reopened = F.concat(F.lit('"'), "text")
-    overhang = F.when(F.col("starts_inside"), F.regexp_extract(reopened, _RECORD, 0))
-    marked = (
-        pieces.join(broadcast_if_small(starts), ["file_path", "piece"], "left")
-        .withColumn("overhang", F.substr(overhang, F.lit(2)))
-        .selectExpr(
-            "* EXCEPT (text)",
-            f"""CASE WHEN starts_file THEN {_without_byte_order_mark("text")}
-                     WHEN starts_inside THEN substr(text, length(overhang) + 1)
-                     ELSE text END AS text""",
-        )
-    )
-    endings = aggregate(
-        marked.where("starts_inside"),
-        ["file_path", "owner AS piece"],
-        "array_join(sort_array(collect_list(struct(piece, overhang))).overhang, '') AS ending",
-    )
-    return marked.join(
-        broadcast_if_small(materialize(endings), 10_000), ["file_path", "piece"], "left"
-    ).selectExpr("file_path", "is_first IS TRUE AS is_first", "concat_ws('', text, ending) AS text")
-
-
-def _piece_starts(pieces: DataFrame) -> DataFrame:
-    """Per piece: whether it `starts_inside` quotes, and the `owner` piece where that record began.
-
-    Each piece is read twice, as if it started outside and inside quotes. If both readings end
-    alike, that settles the state after it; otherwise it keeps or flips the state before it.
-    `is_first` marks the first piece with more than empty lines, which has the header.
-    """
-    text, reopened = F.expr(_without_byte_order_mark("text")), F.concat(F.lit('"'), "text")
-    readings = pieces.select(
-        "file_path",
-        "piece",
-        text.rlike(_RECORD).alias("has_record"),
-        (~text.rlike(_ALL_QUOTES_CLOSED)).alias("opens"),
-        (~reopened.rlike(_ALL_QUOTES_CLOSED)).alias("stays_open"),
-        reopened.rlike(rf"^{_RECORD}\z").alias("never_closes"),
-    )
-    by_file = "PARTITION BY file_path ORDER BY"
-    before = f"OVER ({by_file} piece ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    settled = f"last(if(opens = stays_open, opens != flipped, NULL), true) {before}"
-    return (
-        readings.selectExpr("*", f"count_if(opens AND NOT stays_open) {before} % 2 = 1 AS flipped")
-        .selectExpr("*", f"coalesce({settled}, false) != flipped AS starts_inside")
-        .selectExpr(
-            "file_path",
-            "piece",
-            "starts_inside",
-            f"count(*) {before} = 0 AS starts_file",
-            f"row_number() OVER ({by_file} has_record DESC, piece) = 1 AS is_first",
-            f"last(if(starts_inside AND never_closes, NULL, piece), true) {before} AS owner",
-        )
-    )

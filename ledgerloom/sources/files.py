@@ -1,51 +1,70 @@
 """Many files as DataFrames, whether they lie in real folders or in a table of paths and bytes.
 
-Jobs narrow a source down by its `listing` before they ask for `contents`, so old snapshots in a
-folder are never opened.
+Jobs narrow a source down by its `listing` before they `read` it, so old snapshots in a folder are
+never opened. Every listed file reaches the result: one that won't open is marked as such, and stops
+no other.
 """
 
 from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from copy import copy
+from fnmatch import fnmatchcase
+from itertools import islice
+from math import ceil
 from os import PathLike
 from typing import Self
+from urllib.parse import unquote
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import aggregate
 from ledgerloom.scaling.joins import broadcast_if_small
-from ledgerloom.scaling.staging import tasks_for_small_scan
+from ledgerloom.scaling.running import row_number, with_running
+from ledgerloom.scaling.staging import (
+    concatenated,
+    materialize,
+    scratch_folder,
+    tasks_for_small_scan,
+)
 from ledgerloom.sources.filesystem import FileSystem, literal_path
 
-# A copy may keep its old modification time, and a stream must not take it for seen.
-NEVER_TOO_OLD = {"maxFileAge": "36500d"}
+# Spark's readers take their paths as a list, and get at most this many at a time.
+FILES_PER_READ = 20_000
 
+_LISTED_AT_ONCE = 200_000
+_FOLDERS_AT_ONCE = 256
+_THREADS = 16
 _BROADCAST_PATHS = 500_000
 _BYTES_PER_TASK = 100_000
-_PIECE_CHARACTERS = 2_000_000
-_PIECE_LINES = 20_000
 
 _SCHEME = r"^[A-Za-z][\w+.-]*:(//[^/]*)?"
+_CONTENTS = pa.schema(
+    {"file_path": pa.string(), "file_bytes": pa.binary(), "is_unreadable": pa.bool_()}
+)
 
 
 class FileSource(ABC):
     """A set of files."""
 
+    spark: SparkSession
+
     @abstractmethod
     def listing(self) -> DataFrame:
         """`file_path` and `size_bytes` of every file."""
 
     @abstractmethod
-    def contents(self) -> DataFrame:
-        """`file_path` and `file_bytes` of every file."""
+    def read(self, decode: Callable[[DataFrame], DataFrame], stored: bool = False) -> DataFrame:
+        """What `decode` makes of the files' `file_path`, `file_bytes` and `is_unreadable`.
 
-    @abstractmethod
-    def text_pieces(self) -> DataFrame:
-        """Text files spread over tasks: `file_path`, an ordered `piece` and whole-line `text`."""
+        It must treat each file on its own. A `stored` result can be read again at little cost.
+        """
 
     @abstractmethod
     def only(self, wanted: DataFrame) -> Self:
@@ -55,28 +74,49 @@ class FileSource(ABC):
         """The files that meet a condition on `file_path` and `size_bytes`."""
         return self.only(self.listing().where(condition))
 
+    def batches(self, size: int, order: Sequence[Column] = ()) -> Iterator[Self]:
+        """All the files, `size` at a time, by `order` and then by path. No files are one batch."""
+        count = self.listing().count()
+        if count <= size:
+            yield self
+            return
+        paths = materialize(self.listing().select("file_path"))
+        numbered = with_running(paths, [], [*order, "file_path"], n=row_number())
+        rows = self._rows()
+        batched = rows.join(numbered, "file_path").withColumn("n", F.expr(f"(n - 1) div {size}"))
+        with scratch_folder(self.spark) as folder:
+            batched.hint("rebalance", "n").write.parquet(folder, partitionBy="n")
+            for n in range(ceil(count / size)):
+                yield self._of_rows(self.spark.read.schema(rows.schema).parquet(f"{folder}/n={n}"))
+
+    def _rows(self) -> DataFrame:
+        """One row per file, from which `_of_rows` can make a source again."""
+        return self.listing()
+
+    def _of_rows(self, rows: DataFrame) -> Self:
+        return self.only(rows)
+
 
 class FileTable(FileSource):
     """Files in a DataFrame with `file_path` and `file_bytes`, which is null for a lost file."""
 
-    def __init__(self, files: DataFrame, piece_characters: int = _PIECE_CHARACTERS) -> None:
+    def __init__(self, files: DataFrame) -> None:
+        self.spark = files.sparkSession
         self._files = self._listing = files.selectExpr(
-            "file_path", "file_bytes", "bigint(length(file_bytes)) AS size_bytes"
+            "file_path",
+            "file_bytes",
+            "is_unreadable" if "is_unreadable" in files.columns else "false AS is_unreadable",
+            "bigint(length(file_bytes)) AS size_bytes",
         )
         self._tasks = tasks_for_small_scan(files, _BYTES_PER_TASK)
-        self._piece = rf"(?s).{{1,{piece_characters}}}+[^\n]*+\n?"
 
     def listing(self) -> DataFrame:
         return self._listing.select("file_path", "size_bytes")
 
-    def contents(self) -> DataFrame:
+    def read(self, decode: Callable[[DataFrame], DataFrame], stored: bool = False) -> DataFrame:
         files = self._files.drop("size_bytes")
-        return files.repartition(self._tasks, "file_path") if self._tasks else files
-
-    def text_pieces(self) -> DataFrame:
-        pieces = F.regexp_extract_all(F.col("file_bytes").cast("string"), F.lit(self._piece), 0)
-        numbered = self._files.select("file_path", F.posexplode(pieces).alias("piece", "text"))
-        return numbered.repartition("file_path", "piece")
+        decoded = decode(files.repartition(self._tasks, "file_path") if self._tasks else files)
+        return materialize(decoded) if stored else decoded
 
     def only(self, wanted: DataFrame) -> Self:
         paths = broadcast_if_small(wanted.select("file_path"), _BROADCAST_PATHS)
@@ -90,96 +130,160 @@ class FileTable(FileSource):
         narrowed._files, narrowed._listing = files, listing
         return narrowed
 
+    def _rows(self) -> DataFrame:
+        return self._files
+
+    def _of_rows(self, rows: DataFrame) -> Self:
+        return FileTable(rows)
+
 
 class FileTree(FileSource):
     """The files below a real folder whose names match `pattern`, by their paths relative to it.
 
-    As everywhere in Spark, names that start with a dot or an underscore are hidden. With
-    `skip_unreadable`, a file that is listed but then won't open is left out of `contents`.
+    No name is hidden, though Spark's own listing would skip those that start with a dot or an
+    underscore. A folder that can't be listed shows as a file with an empty name and no size.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str | PathLike,
-        pattern: str = "*",
-        skip_unreadable: bool = False,
-        piece_lines: int = _PIECE_LINES,
+        self, spark: SparkSession, root: str | PathLike, pattern: str = "*", recursive: bool = True
     ) -> None:
-        files = FileSystem(spark, root)
-        self.root = files.qualified(root).rstrip("/") + "/"
-        if not files.is_folder(self.root):
+        self.spark, self.files = spark, FileSystem(spark, root)
+        self.root = self.files.qualified(root).rstrip("/") + "/"
+        if not self.files.is_folder(self.root):
             raise FileNotFoundError(f"no such folder: {root}")
-        self._spark, self._piece_lines, self._wanted = spark, piece_lines, None
-        self._options = {
-            "recursiveFileLookup": True,
-            "pathGlobFilter": pattern,
-            "ignoreCorruptFiles": skip_unreadable,
-            "ignoreMissingFiles": skip_unreadable,
-        }
-        self._scan = spark.read.load(literal_path(self.root), "binaryFile", **self._options)
+        self._pattern, self._recursive, self._listing = pattern, recursive, None
+
+    @classmethod
+    def of_file(cls, spark: SparkSession, path: str | PathLike) -> Self:
+        """Just one file, known by its name. Raises FileNotFoundError."""
+        files = FileSystem(spark, path)
+        folder, _, name = files.qualified(path).rpartition("/")
+        tree = cls(spark, folder + "/")
+        return tree.only(tree._listed([(name, files.size(tree.root + name))]))
 
     def listing(self) -> DataFrame:
-        if self._wanted is not None:
-            return self._wanted
-        # A scan gives no row for an empty file, so an empty newest extract would lose to an older
-        # one unnoticed. The scan's file index does hold it. `DataFrame.inputFiles` would fetch that
-        # index from the JVM name by name, so it is fetched as one text.
-        strings = getattr(self._spark._jvm, "org.apache.hadoop.util.StringUtils")
-        uris = strings.join("\n", self._scan._jdf.inputFiles()).split("\n")
-        indexed = self._spark.createDataFrame(pa.table({"uri": uris})).where("uri != ''")
-        both = self._sizes(self._scan).union(indexed.select(self._relative("uri"), F.lit(0)))
-        return aggregate(both, ["file_path"], "max(size_bytes) AS size_bytes")
-
-    def contents(self) -> DataFrame:
-        scan = self._scan
-        if self._wanted is not None:
-            scan = self._spark.read.load(self._paths(), "binaryFile", **self._options)
-        empty = self.listing().where("size_bytes = 0").selectExpr("file_path", "X''")
-        return scan.select(self._relative(), F.col("content").alias("file_bytes")).union(empty)
-
-    def text_pieces(self) -> DataFrame:
-        lines = self._spark.read.text(self._paths(), lineSep="\n").select(
-            self._relative(),
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("line_no"),
-            "value",
-        )
-        piece = f"struct(file_block_start, line_no div {self._piece_lines} AS part) AS piece"
-        text = r"array_join(sort_array(collect_list(struct(line_no, value))).value, '\n') || '\n'"
-        return aggregate(lines, ["file_path", piece], f"{text} AS text")
+        if self._listing is None:
+            self._listing = concatenated(map(self._listed, _chunks(self._walk(), _LISTED_AT_ONCE)))
+        return self._listing
+
+    def read(self, decode: Callable[[DataFrame], DataFrame], stored: bool = False) -> DataFrame:
+        with scratch_folder(self.spark) as scratch:
+            return self.scan(lambda sizes, failed: decode(self._contents(sizes, failed, scratch)))
 
     def only(self, wanted: DataFrame) -> Self:
         narrowed = copy(self)
-        narrowed._wanted = wanted.select("file_path", "size_bytes")
+        narrowed._listing = wanted.select("file_path", "size_bytes")
         return narrowed
 
-    def arrivals(self, files_per_batch: int = 10_000) -> DataFrame:
-        """The listing as a stream, with a row for each new file that has bytes."""
-        options = {**self._options, **NEVER_TOO_OLD, "maxFilesPerTrigger": files_per_batch}
-        reader = self._spark.readStream.schema(self._scan.schema).options(**options)
-        return self._sizes(reader.load(literal_path(self.root), "binaryFile"))
-
-    def _sizes(self, scan: DataFrame) -> DataFrame:
-        return scan.select(self._relative(), F.col("length").alias("size_bytes"))
-
-    def _paths(self) -> list[str]:
-        """Readers take their paths as a list. It is a subset of the file index that Spark holds."""
-        names = self.listing().select("file_path").toArrow()["file_path"].to_pylist()
-        return [literal_path(self.root + name) for name in names]
+    def scan(self, reader: Callable[[dict[str, int], list[str]], DataFrame]) -> DataFrame:
+        """The stored results of `reader`, over all the files in bounded batches.
+
+        It gets the sizes of the files to read by path, and the paths of those that can't be read.
+        """
+        return concatenated(batch._scan_batch(reader) for batch in self.batches(FILES_PER_READ))
+
+    def _scan_batch(self, reader: Callable[[dict[str, int], list[str]], DataFrame]) -> DataFrame:
+        """Try again without the files that fail. Spark's own skipping would keep half a file."""
+        listed = self.listing().collect()
+        sizes = {path: size for path, size in listed if size is not None}
+        failed = [path for path, size in listed if size is None]
+        while True:
+            try:
+                return materialize(reader(sizes, failed))
+            except (OSError, Py4JJavaError, PySparkException) as error:
+                culprits = self._culprits(list(sizes), unquote(str(error)), str(error))
+                if not culprits:
+                    raise
+            failed += culprits
+            sizes = {path: size for path, size in sizes.items() if path not in culprits}
+
+    def _culprits(self, paths: list[str], *messages: str) -> set[str]:
+        """The files that won't open, and those named in the messages that fail further on."""
+        root = re.sub(_SCHEME, "", self.root)
+
+        def fails(path: str) -> bool:
+            is_named = any(root + path in message for message in messages)
+            try:
+                self.files.check_readable(self.root + path, throughout=is_named)
+            except OSError:
+                return True
+            return False
+
+        return {path for path, failed in zip(paths, in_threads(fails, paths)) if failed}
+
+    def _contents(self, sizes: dict[str, int], failed: list[str], scratch: str) -> DataFrame:
+        # Spark's scan gives no row for an empty file.
+        known = [(path, b"", False) for path, size in sizes.items() if not size]
+        contents = local_table(self.spark, known + [(p, None, True) for p in failed], _CONTENTS)
+        if not (filled := [path for path, size in sizes.items() if size]):
+            return contents
+
+        def visible(path: str) -> str:
+            """Spark opens no file with a hidden name, so it gets a copy of such a one."""
+            place, is_hidden = self.root + path, path.rpartition("/")[2].startswith(("_", "."))
+            return self.files.copy_into(place, scratch) if is_hidden else place
+
+        places = in_threads(visible, filled)
+        scan = self.spark.read.load(list(map(literal_path, places)), "binaryFile")
+        named = self.with_facts(scan, places, pa.table({"file_path": filled}))
+        return contents.union(named.selectExpr("file_path", "content", "false"))
+
+    def with_facts(self, scan: DataFrame, places: Sequence[str], facts: pa.Table) -> DataFrame:
+        """Give each row of a scan of one batch's `places` the row of `facts` about its file."""
+        uris = pa.array(in_threads(self.files.uri, places), pa.string())
+        known = self.spark.createDataFrame(facts.append_column("uri", uris))
+        located = scan.selectExpr("*", "_metadata.file_path AS uri")
+        return (
+            located.join(F.broadcast(known), "uri", "left")
+            .withColumn("file_path", F.expr("nvl(file_path, raise_error('not listed: ' || uri))"))
+            .drop("uri")
+        )
 
-    def _relative(self, uri: str = "_metadata.file_path") -> Column:
-        path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME, ""), F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(re.sub(_SCHEME, "", self.root)) + 1)).alias("file_path")
+    def _walk(self) -> Iterator[tuple[str, int | None]]:
+        """Depth first, so that only the folders along the way are held at once."""
+        waiting = [""]
+        while waiting:
+            folders = [waiting.pop() for _ in range(min(len(waiting), _FOLDERS_AT_ONCE))]
+            listed = in_threads(self.files.entries, [self.root + folder for folder in folders])
+            for folder, entries in zip(folders, listed):
+                if entries is None:
+                    yield folder, None
+                for name, size in entries or ():
+                    if size is None and self._recursive:
+                        waiting.append(f"{folder}{name}/")
+                    elif size is not None and fnmatchcase(name, self._pattern):
+                        yield folder + name, size
+
+    def _listed(self, files: list[tuple[str, int | None]]) -> DataFrame:
+        schema = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64()})
+        return local_table(self.spark, files, schema)
 
 
 Files = FileSource | DataFrame | str | PathLike
 
 
-def file_source(spark: SparkSession, files: Files, **tree_options) -> FileSource:
+def file_source(spark: SparkSession, files: Files, pattern: str = "*") -> FileSource:
     """The source for a root folder, or for a DataFrame of paths and bytes."""
     if isinstance(files, FileSource):
         return files
     if isinstance(files, DataFrame):
         return FileTable(files)
-    return FileTree(spark, files, **tree_options)
+    return FileTree(spark, files, pattern)
+
+
+def local_table(spark: SparkSession, rows: Sequence[tuple], schema: pa.Schema) -> DataFrame:
+    """A bounded list of rows as a DataFrame, for which no Python has to run in tasks."""
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, pa.struct(schema))))
+
+
+def in_threads(function: Callable, items: Iterable) -> list:
+    """`map` for calls that mostly wait for a file system."""
+    with ThreadPoolExecutor(_THREADS) as pool:
+        return list(pool.map(function, items))
+
+
+def _chunks(items: Iterator, size: int) -> Iterator[list]:
+    """Lists of up to `size` items. The first may be empty."""
+    yield list(islice(items, size))
+    while chunk := list(islice(items, size)):
+        yield chunk

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# How most file systems describe a file or a folder: its name, and the size if it is a file.
+_STATUS = re.compile(r"(?s)path=.*/([^/]*); isDirectory=(?:true|false; length=(\d+))")
+
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which take brackets, braces and stars as patterns."""
@@ -18,6 +24,8 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, anchor: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._arrays = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+        self._streams = getattr(spark._jvm, "java.io.OutputStream")
         self._hadoop = self._path(str(anchor)).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -25,8 +33,8 @@ class FileSystem:
         return self._hadoop.makeQualified(self._path(str(path))).toString()
 
     def uri(self, path: str) -> str:
-        """The absolute path as a percent-encoded URI."""
-        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+        """A qualified path in the form in which a scan's metadata shows it."""
+        return self._path(self._path(path).toString()).toUri().toString()
 
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
@@ -37,15 +45,64 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
-    def check_readable(self, path: str) -> None:
-        """Raise FileNotFoundError if the file is absent, PermissionError if it won't open."""
+    def size(self, path: str) -> int | None:
+        """A file's bytes, or None for a folder. Raises FileNotFoundError."""
         if not self.exists(path):
             raise FileNotFoundError(f"no such file: {path}")
+        status = self._hadoop.getFileStatus(self._path(path))
+        return None if status.isDirectory() else status.getLen()
+
+    def entries(self, folder: str) -> list[tuple[str, int | None]] | None:
+        """Each name in a folder with its size, None for a subfolder; or None if it won't open."""
+        try:
+            statuses = self._hadoop.listStatus(self._path(folder))
+        except Py4JJavaError:
+            return None
+        # One text for the whole folder saves crossing into the JVM five times for every file.
+        joined = self._arrays.unsafeWrapArray(statuses).mkString("\0")
+        described = [_STATUS.search(status) for status in joined.split("\0") if status]
+        if all(described):
+            return [(found[1], int(found[2]) if found[2] else None) for found in described]
+        return [(s.getPath().getName(), None if s.isDirectory() else s.getLen()) for s in statuses]
+
+    def check_readable(self, path: str, throughout: bool = False) -> None:
+        """Raise FileNotFoundError if the file is absent, PermissionError if it can't be read."""
+        with self._opened(path) as stream:
+            stream.read()
+            if throughout:
+                stream.transferTo(self._streams.nullOutputStream())
+
+    def read_start(self, path: str, size: int) -> bytes:
+        """Up to `size` bytes from the start of a file. Raises like `check_readable`."""
+        with self._opened(path) as stream:
+            return bytes(stream.readNBytes(size))
+
+    def copy_into(self, path: str, folder: str) -> str:
+        """Copy a file into a folder on any file system, under a new name, and return its path."""
+        target = self._path(f"{folder}/{uuid.uuid4().hex}")
+        files = target.getFileSystem(self._hadoop.getConf())
+        with self._opened(path) as stream, closing(files.create(target, False)) as copy:
+            stream.transferTo(copy)
+        return files.makeQualified(target).toString()
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file, leaving behind any checksum file, which a later edit would make stale."""
+        is_local = self._hadoop.getUri().getScheme() == "file"
+        files = self._hadoop.getRawFileSystem() if is_local else self._hadoop
+        files.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not files.rename(self._path(source), self._path(target)):
+            raise FileExistsError(f"{target} exists already, or can't be made")
+
+    @contextmanager
+    def _opened(self, path: str) -> Iterator:
         try:
-            self._hadoop.open(self._path(path)).close()
+            with closing(self._hadoop.open(self._path(path))) as stream:
+                yield stream
         except Py4JJavaError as error:
+            if not self.exists(path):
+                raise FileNotFoundError(f"no such file: {path}") from None
             reason = error.java_exception.getMessage()
-            raise PermissionError(f"{path} is locked or can't be opened: {reason}") from None
+            raise PermissionError(f"{path} is locked or can't be read: {reason}") from None
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))

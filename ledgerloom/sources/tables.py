@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.settings import SEVEN_FIELDS
-from ledgerloom.sources.files import NEVER_TOO_OLD
 from ledgerloom.sources.filesystem import FileSystem, literal_path
 
 _SEVEN = ", ".join(f"{name} string" for name in SEVEN_FIELDS)
@@ -36,10 +35,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The same table as a stream, which picks up its part files as they appear."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**NEVER_TOO_OLD)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """The same table as a stream, which picks up its part files as they appear.
+
+    A backlog is taken `files_per_batch` at a time, by default four for each core, so that a stop
+    loses only one batch's work.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).options(
+        maxFilesPerTrigger=files_per_batch or 4 * spark.sparkContext.defaultParallelism,
+        # A copy may keep its old modification time, and must not be taken for seen.
+        maxFileAge="36500d",
+    )
     path = f"{folder}/{name}.parquet"
     if FileSystem(spark, path).is_folder(path):
         return reader.parquet(literal_path(path))

@@ -6,25 +6,25 @@ stream of sheet rows, and sheets that a job doesn't ask for are only checked.
 
 from __future__ import annotations
 
-import uuid
+import io
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from os import PathLike
 from typing import Literal
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom import functions as L
 from ledgerloom.functions.columns import aggregate, fence, remembered
-from ledgerloom.scaling.staging import materialize, ship_with_tasks
-from ledgerloom.sources.files import FileSource, FileTable
-from ledgerloom.sources.filesystem import FileSystem, literal_path
-from ledgerloom.sources.xlsx import MAX_ROWS, open_workbook, write_workbook
+from ledgerloom.scaling.staging import materialize, scratch_folder, ship_with_tasks
+from ledgerloom.sources.files import FileSource, FileTree, in_threads
+from ledgerloom.sources.filesystem import FileSystem
+from ledgerloom.sources.xlsx import MAX_ROWS, ZIP_COMMENT, open_workbook, write_workbook
+from ledgerloom.sources.xlsx_edit import with_columns
 
 ship_with_tasks(__name__)
 
@@ -34,6 +34,7 @@ RESULTS_SHEET = "APAnalysisReportByWeekResults"
 WORKBOOK_PATTERN = "*.[xX][lL][sS][xXmM]"
 
 _CELLS_PER_BATCH = 100_000
+_RENAMED_AT_ONCE = 10_000
 
 _TEXT, _NUMBER = pa.string(), pa.int32()
 _CELL = pa.struct({"col_index": _NUMBER, "cell_type": _TEXT, "cell_text": _TEXT, "formula": _TEXT})
@@ -69,7 +70,10 @@ class SheetTooLongError(ValueError):
 
 
 def decode_workbooks(
-    source: FileSource, scope: Scope = "all", preferred_sheet: str = RESULTS_SHEET
+    source: FileSource,
+    scope: Scope = "all",
+    preferred_sheet: str = RESULTS_SHEET,
+    stored: bool = False,
 ) -> DataFrame:
     """One row for each file, with a null `row_index`, and one for each sheet row within `scope`.
 
@@ -78,11 +82,14 @@ def decode_workbooks(
     as `header`. No file makes this fail. The functions below turn the result into plainer tables.
     """
     decode = partial(_decode, scope, preferred_sheet)
-    return source.contents().mapInArrow(decode, from_arrow_schema(_DECODED))
+    return source.read(lambda files: files.mapInArrow(decode, from_arrow_schema(_DECODED)), stored)
 
 
 def files_of(decoded: DataFrame) -> DataFrame:
-    """Each file's `status` (`absent`, `not_zip`, `corrupt` or `ok`), and why in `detail`."""
+    """Each file's `status`, and why in `detail`.
+
+    It is `locked` (there, but not to be read), `absent`, `not_zip`, `corrupt` or `ok`.
+    """
     return decoded.where("row_index IS NULL").selectExpr(
         "file_path", "status", "size_bytes", "array_size(sheet_names) AS sheet_count", "detail"
     )
@@ -176,18 +183,17 @@ def load_workbook(
 
     Raises FileNotFoundError, PermissionError if it is locked, NotAZipError or CorruptWorkbookError.
     """
-    files = FileSystem(spark, path)
-    path = files.qualified(path)
-    files.check_readable(path)
-    scan = spark.read.load(literal_path(path), "binaryFile")
-    source = FileTable(scan.selectExpr("path AS file_path", "content AS file_bytes"))
-    catalog = materialize(decode_workbooks(source, "none"))
-    file = files_of(catalog).first()
-    if file is None or file.status == "not_zip":
+    source = FileTree.of_file(spark, path)
+    decoded = decode_workbooks(source)
+    decoded = decoded.withColumn("file_path", F.concat(F.lit(source.root), "file_path"))
+    file = files_of(decoded).first()
+    if file.status == "locked":
+        raise PermissionError(f"{path} is locked or can't be read; close it wherever it is open")
+    if file.status == "not_zip":
         raise NotAZipError(f"{path} is not an .xlsx file; open it and save it again as one")
     if file.status == "corrupt":
         raise CorruptWorkbookError(f"{path} is damaged: {file.detail}")
-    return sheets_of(catalog), cells_of(decode_workbooks(source), data_only)
+    return sheets_of(decoded), cells_of(decoded, data_only)
 
 
 def write_workbooks(
@@ -196,8 +202,7 @@ def write_workbooks(
     """Write one workbook per `file_name` of `rows`, with one sheet called `sheet_name`.
 
     The sheet holds the columns in `headings`, sorted by the first. Nothing is written if a sheet
-    would exceed `max_rows`, which also bounds what one task gets for a file. A file is renamed into
-    place when complete, so a retried task leaves none half written.
+    would exceed `max_rows`, which also bounds what one task gets for a file.
     """
     rows = materialize(rows.select("file_name", "sheet_name", *headings))
     sizes = aggregate(rows, ["file_name"], "count(*) AS n")
@@ -205,16 +210,68 @@ def write_workbooks(
         raise SheetTooLongError(
             f"{too_long.file_name} needs {too_long.n} rows and a header; a sheet has {max_rows}"
         )
-    files = FileSystem(rows.sparkSession, folder)
-    files.make_folder(folder)
-    encode = partial(_encode, files.uri(folder), list(headings.values()))
     ordered = rows.repartition("file_name").sortWithinPartitions("file_name", next(iter(headings)))
-    ordered.mapInArrow(encode, "file_name string").write.format("noop").mode("append").save()
+    encode = partial(_encode, list(headings.values()))
+    save_workbooks(ordered.mapInArrow(encode, "file_path string, file_bytes binary"), folder)
+
+
+def add_columns(files: DataFrame, cells: DataFrame) -> DataFrame:
+    """The `file_path` and new `file_bytes` of those `files` that get new `cells`.
+
+    A cell has its `file_path`, `sheet_index`, `row_index` and `col_index`, and a `text` or a
+    `number`. The cells of a sheet share one column, and lie in rows that it already has.
+    """
+    sheets = aggregate(
+        cells.repartition("file_path"),
+        ["file_path", "sheet_index", "col_index"],
+        "collect_list(struct(row_index, text, number)) AS cells",
+    )
+    edits = aggregate(
+        sheets, ["file_path"], "collect_list(struct(sheet_index, col_index, cells)) AS sheets"
+    )
+    edited = files.select("file_path", "file_bytes").join(edits.hint("merge"), "file_path")
+    return edited.mapInArrow(_edit, "file_path string, file_bytes binary")
+
 
+def saved_path(file_path: str = "file_path") -> Column:
+    """Where `save_workbooks` puts a file: its path, with whatever could lead elsewhere escaped."""
+    escaped = F.expr(f"replace(replace({file_path}, '%', '%25'), ':', '%3A')")
+    return F.regexp_replace(escaped, r"(?<![^/])(\.{0,2})(?![^/])", "%$1")
 
-def _sheet_rows(scope: Scope, preferred: str, path: str, data: bytes | None) -> Iterator[tuple]:
+
+def save_workbooks(files: DataFrame, folder: str) -> None:
+    """Save workbooks made here at their `saved_path` in a new folder.
+
+    Tasks write them through Spark's own writer, so any file system that the session can reach will
+    do, and a retried task leaves nothing half written. They are then renamed into place.
+    """
+    spark = files.sparkSession
+    target = FileSystem(spark, folder)
+    target.make_folder(folder)
+    files = materialize(files.withColumns({"part": F.md5("file_path"), "name": saved_path()}))
+    line = f"string(left(file_bytes, length(file_bytes) - {len(ZIP_COMMENT)}))"
+    with scratch_folder(spark, under=folder) as scratch:
+        files.selectExpr("part", line).write.partitionBy("part").text(
+            scratch, compression="none", lineSep=ZIP_COMMENT.decode()
+        )
+
+        def rename(file: tuple[str, str]) -> None:
+            part = f"{scratch}/part={file[0]}"
+            ((written, _),) = target.entries(part)
+            target.move(f"{part}/{written}", f"{folder}/{file[1]}")
+
+        names = files.select("part", "name").toLocalIterator()
+        while some := list(islice(names, _RENAMED_AT_ONCE)):
+            in_threads(rename, some)
+
+
+def _sheet_rows(
+    scope: Scope, preferred: str, path: str, data: bytes | None, is_unreadable: bool
+) -> Iterator[tuple]:
     """A file's own row, then its sheet rows, each as its context, its number and its cells."""
     status, detail, book = open_workbook(data)
+    if is_unreadable:
+        status, detail = "locked", "the file is locked or can't be read"
     size = None if data is None else len(data)
     file = {"file_path": path, "status": status, "detail": detail, "size_bytes": size}
     names = book.sheet_names if book else []
@@ -241,8 +298,8 @@ def _decode(
     rows = (
         row
         for batch in batches
-        for path, data in zip(*batch.columns)
-        for row in _sheet_rows(scope, preferred, path.as_py(), data.as_py())
+        for file in zip(*batch.columns)
+        for row in _sheet_rows(scope, preferred, *(value.as_py() for value in file))
     )
     while True:
         contexts, places, numbers, row_cells, held = [], [], [], [], 0
@@ -262,14 +319,19 @@ def _decode(
         yield pa.record_batch([*shared.columns, numbers, row_cells], _DECODED)
 
 
-def _encode(
-    folder_uri: str, headings: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    files, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
+def _encode(headings: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for (file_name, sheet_name), sheet in groupby(rows, key=lambda row: row[:2]):
-        draft = f"{folder}/_{uuid.uuid4().hex}.draft"
-        with files.open_output_stream(draft) as out:
-            write_workbook(out, sheet_name, chain([headings], (row[2:] for row in sheet)))
-        files.move(draft, f"{folder}/{file_name}")
-        yield pa.record_batch({"file_name": [file_name]})
+        out = io.BytesIO()
+        write_workbook(out, sheet_name, chain([headings], (row[2:] for row in sheet)))
+        yield pa.record_batch({"file_path": [file_name], "file_bytes": [out.getvalue()]})
+
+
+def _edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, data, sheets in (file for batch in batches for file in zip(*batch.columns)):
+        columns = {
+            index: (column, {cell["row_index"]: cell["text"] or cell["number"] for cell in cells})
+            for index, column, cells in map(dict.values, sheets.as_py())
+        }
+        edited = with_columns(data.as_py(), columns)
+        yield pa.record_batch({"file_path": [path.as_py()], "file_bytes": [edited]})

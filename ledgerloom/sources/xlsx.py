@@ -20,6 +20,9 @@ ship_with_tasks(__name__)
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
+# Archives written here end in this comment, so that Spark's text writer can save them as a line.
+ZIP_COMMENT = b"\n"
+
 # Members above this size are parsed piece by piece, which is slower but needs little memory.
 _STREAMED_BYTES = 4 * 2**20
 
@@ -84,16 +87,16 @@ class Workbook:
     def rows(self, sheet_index: int) -> Iterator[tuple[int, list[Cell]]]:
         """Each row that has a cell with a text or a formula, parsed as the sheet is unpacked."""
         if self._strings is None:
-            self._strings, self._date_styles = self._shared_strings(), self._styles_with_dates()
+            self._strings, self._date_styles = self._shared_strings(), self.date_styles()
         row_index, shared = 0, {}
-        for row in self._elements(self._sheets[sheet_index - 1], "row"):
+        for row in self._elements(self.sheet_member(sheet_index), "row"):
             namespace, number = row.tag[:-3], row.get("r", "")
             row_index = int(number) if number.isdecimal() else row_index + 1
             col_index, cells = 0, []
             for cell in row:
                 address = cell.get("r", "")
                 letters = address.rstrip("0123456789")
-                col_index = _column_number(letters) if letters else col_index + 1
+                col_index = column_number(letters) if letters else col_index + 1
                 if not number and letters != address:
                     row_index = int(address[len(letters) :])
                 kind, text = self._content(cell, namespace)
@@ -141,7 +144,12 @@ class Workbook:
         items = self._elements(member, "si") if member in self._archive.NameToInfo else ()
         return {str(index): _joined_runs(item) for index, item in enumerate(items)}
 
-    def _styles_with_dates(self) -> set[str]:
+    def sheet_member(self, sheet_index: int) -> str:
+        """The name of the archive's member that holds a sheet."""
+        return self._sheets[sheet_index - 1]
+
+    def date_styles(self) -> set[str]:
+        """The numbers of the cell styles that show a date or a time."""
         member = self._parts.get("styles", "xl/styles.xml")
         if member not in self._archive.NameToInfo:
             return set()
@@ -201,15 +209,15 @@ def _unescaped(text: str) -> str:
     return re.sub(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_", lambda m: chr(int(m[1], 16)), text)
 
 
-def _column_number(letters: str) -> int:
+def column_number(letters: str) -> int:
     number = 0
     for letter in letters:
         number = 26 * number + ord(letter) % 32
     return number
 
 
-def _column_letters(number: int) -> str:
-    return _column_letters((number - 1) // 26) + chr(65 + (number - 1) % 26) if number > 0 else ""
+def column_letters(number: int) -> str:
+    return column_letters((number - 1) // 26) + chr(65 + (number - 1) % 26) if number > 0 else ""
 
 
 def _formula_text(formula: ElementTree.Element, shared: dict, row: int, col: int) -> str:
@@ -225,7 +233,7 @@ def _formula_text(formula: ElementTree.Element, shared: dict, row: int, col: int
                 return part[0]
             if part[0].isdecimal():
                 return str(int(part[0]) + row - from_row)
-            return _column_letters(_column_number(part[0]) + col - from_col)
+            return column_letters(column_number(part[0]) + col - from_col)
 
         letters, digits = r"\$?[A-Z]{1,3}", r"\$?[0-9]{1,7}"
         place = f"{letters}{digits}|{letters}:{letters}|{digits}:{digits}"
@@ -257,18 +265,19 @@ def write_workbook(out: BinaryIO, sheet_name: str, rows: Iterable[Sequence]) ->
         f'<sheet name={quoteattr(sheet_name)} sheetId="1" r:id="rId1"/></sheets></workbook>',
     }
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
+        archive.comment = ZIP_COMMENT
         for name, xml in members.items():
             archive.writestr(name, xml)
         with io.TextIOWrapper(archive.open(f"xl/{sheet}", "w"), "utf-8", newline="") as stream:
             stream.write(f'<worksheet xmlns="{_MAIN}"><sheetData>')
             for number, row in enumerate(rows, 1):
-                cells = (_cell_xml(number, column, value) for column, value in enumerate(row, 1))
+                cells = (cell_xml(number, column, value) for column, value in enumerate(row, 1))
                 stream.write(f'<row r="{number}">{"".join(cells)}</row>')
             stream.write("</sheetData></worksheet>")
 
 
-def _cell_xml(row: int, column: int, value: object) -> str:
-    address = f"{_column_letters(column)}{row}"
+def cell_xml(row: int, column: int, value: object) -> str:
+    address = f"{column_letters(column)}{row}"
     if not isinstance(value, str):
         return f'<c r="{address}"><v>{value}</v></c>'
     text = escape(_NEEDS_SPELLING.sub(lambda m: f"_x{ord(m[0]):04X}_", value), {"\r": "&#13;"})

@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.columns import aggregate
-from ledgerloom.functions.measures import MEASURES, measure_sums
-from ledgerloom.operators.summary import summarize_extracts
+from ledgerloom.functions.measures import MEASURES
+from ledgerloom.functions.rules import STANDARD_RULES, Rule
+from ledgerloom.operators.extracts import summarize_extracts
 from ledgerloom.operators.workbooks import intake_log
 from ledgerloom.scaling.staging import materialize
 from ledgerloom.settings import DEFAULT_SEGMENT, DateRange, Segment
-from ledgerloom.sources.extracts import FILE_COLUMNS, only_extracts, read_blocks
-from ledgerloom.sources.files import FileSource, FileTable, FileTree
-from ledgerloom.sources.store import Run
+from ledgerloom.sources.extracts import FILE_COLUMNS, REJECTION, only_extracts
+from ledgerloom.sources.files import FILES_PER_READ, FileSource, FileTable, FileTree
+from ledgerloom.sources.store import Run, Store
 from ledgerloom.sources.workbooks import WORKBOOK_PATTERN, cells_of, decode_workbooks, files_of
-from ledgerloom.streaming.runner import start_stream
+from ledgerloom.streaming.runner import start_polling, start_stream
+
+_EXTRACT_PATTERN = f"AP_Analysis_Report_{'[0-9]' * 8}_{'[0-9]' * 6}.csv"
 
 
 def _watch(
@@ -34,23 +37,33 @@ def _watch(
     handle: Callable[[FileSource, Run], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Call `handle` with the files of each batch whose paths the `log` table doesn't have yet."""
-    is_table = isinstance(files, DataFrame)
+    """Call `handle`, in a commit each, with batches of the files that the `log` table lacks.
+
+    A real folder is listed once per poll, however many batches that takes. Spark's file stream
+    would miss its empty files and its hidden names.
+    """
+
+    def unseen(source: FileSource, store: Store) -> FileSource:
+        if not store.has(log):
+            return source
+        new = source.listing().join(store.read(log), "file_path", "left_anti")
+        return source.only(materialize(new))
+
+    def handle_rows(batch: DataFrame, run: Run) -> None:
+        handle(unseen(FileTable(batch), run.store), run)
+
+    if isinstance(files, DataFrame):
+        return start_stream(files, output, handle_rows, interval)
+    store, root = Store(spark, output), FileTree(spark, files).root
 
-    def handle_new(batch: DataFrame, run: Run) -> None:
-        if is_table:
-            source = FileTable(batch)
-        else:
-            # A file stream gives no row for an empty file, so those come from the listing.
-            tree = FileTree(spark, files, pattern)
-            source = tree.only(batch.union(tree.listing().where("size_bytes = 0")))
-        if (handled := run.read(log)) is not None:
-            unseen = source.listing().join(handled, "file_path", "left_anti")
-            source = source.only(materialize(unseen))
-        handle(source, run)
+    def poll() -> None:
+        arrived = unseen(FileTree(spark, root, pattern), store)
+        if not store.has(log) or not arrived.listing().isEmpty():
+            for batch in arrived.batches(FILES_PER_READ):
+                with store.commit() as run:
+                    handle(batch, run)
 
-    stream = files if is_table else FileTree(spark, files, pattern).arrivals()
-    return start_stream(stream, output, handle_new, interval)
+    return start_polling(store, poll, interval)
 
 
 def start_folder_summaries(
@@ -60,6 +73,8 @@ def start_folder_summaries(
     days: DateRange,
     segment: Segment = DEFAULT_SEGMENT,
     interval: str | None = None,
+    rules: tuple[Rule, ...] = STANDARD_RULES,
+    date_formats: tuple[str, ...] = (),
 ) -> StreamingQuery:
     """Keep in `folders` each folder's totals for `days`, from its latest usable extract.
 
@@ -68,12 +83,9 @@ def start_folder_summaries(
     """
 
     def summarize(source: FileSource, run: Run) -> None:
-        blocks = read_blocks(only_extracts(source))
-        reason = "if(snapshot_ts IS NULL, 'bad_stamp', nullif(state, 'sound')) AS reason"
-        per_file = aggregate(
-            summarize_extracts(blocks, days, segment),
-            [*FILE_COLUMNS, reason, "record_count"],
-            *measure_sums(),
+        found = summarize_extracts(only_extracts(source), days, segment, rules, date_formats)
+        per_file = found.files.selectExpr(
+            *FILE_COLUMNS, f"{REJECTION} AS reason", "record_count", *MEASURES
         )
         earlier = run.read("extracts")
         touched = run.append("extracts", per_file)
@@ -82,7 +94,7 @@ def start_folder_summaries(
             touched = touched.unionByName(earlier.join(touched, "folder", "left_semi"))
         run.upsert("folders", _folder_rows(touched), ["folder"])
 
-    return _watch(spark, files, "*.csv", output, "extracts", summarize, interval)
+    return _watch(spark, files, _EXTRACT_PATTERN, output, "extracts", summarize, interval)
 
 
 def _folder_rows(extracts: DataFrame) -> DataFrame:
@@ -111,7 +123,7 @@ def start_workbook_intake(
     """
 
     def take_in(source: FileSource, run: Run) -> None:
-        picked = materialize(decode_workbooks(source, "picked"))
+        picked = decode_workbooks(source, "picked", stored=True)
         run.append("cells", cells_of(picked))
         run.append("intake_log", intake_log(picked))
         run.append("quarantine", files_of(picked).where("status != 'ok'"))

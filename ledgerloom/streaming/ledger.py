@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom import functions as L
 from ledgerloom.functions.columns import aggregate
-from ledgerloom.functions.measures import IS_CLASSIFIED, measure_totals, total_where
+from ledgerloom.functions.measures import IS_CLASSIFIED, measure_sums, measure_totals, total_where
 from ledgerloom.operators.ledger import kept_rows, postings, reportable_rows, typed_ledger
 from ledgerloom.operators.settlements import IS_BILL, IS_BILL_PAYMENT, match_timely_payments
 from ledgerloom.operators.trends import peak_balances
@@ -18,6 +18,9 @@ from ledgerloom.settings import DEFAULT_SEGMENT, Segment
 from ledgerloom.sources.store import Run
 from ledgerloom.streaming.runner import start_stream
 
+# Part of the stored layout, so it must not change under a running stream.
+VENDOR_BUCKETS = 32
+
 
 def start_weekly_totals(
     feed: DataFrame,
@@ -25,30 +28,38 @@ def start_weekly_totals(
     open_days: int = 35,
     segment: Segment = DEFAULT_SEGMENT,
     interval: str | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Keep `weekly_totals` per vendor, and set aside lines entered after their week had closed.
 
     A week closes `open_days` after its Monday. Only `entered_at` decides that, never the time of
-    delivery. Late lines go to `diverted_rows` in the store `<output>/diverted`.
+    delivery. Late lines go to `diverted_rows` in the same commit, from the same read of the feed.
     """
-    rows = reportable_rows(typed_ledger(feed), segment).select("*", L.week_start())
-    in_time = f"datediff(date(entered_at), week_start) < {open_days}"
-    totals = aggregate(
-        rows.where(in_time), ["vendor", "week_start"], "count(*) AS row_count", *measure_totals()
+    keys = ["vendor", "week_start"]
+    late_line = F.when(
+        F.expr(f"datediff(date(entered_at), week_start) >= {open_days}"), F.struct(*feed.columns)
     )
-    late = rows.where(f"NOT ({in_time})").select(*feed.columns, "week_start")
-
-    def upsert_totals(changed: DataFrame, run: Run) -> None:
-        run.upsert("weekly_totals", changed, ["vendor", "week_start"])
-
-    def divert(lines: DataFrame, run: Run) -> None:
-        run.append("diverted_rows", lines)
-
-    return (
-        start_stream(totals, output, upsert_totals, interval, "update"),
-        start_stream(late, f"{output}/diverted", divert, interval),
+    rows = reportable_rows(typed_ledger(feed), segment).select(
+        "vendor", L.week_start(), "class_name", "amount_value", late_line.alias("late_line")
     )
 
+    def update(batch: DataFrame, run: Run) -> None:
+        # Each late line is a group of its own, so one small result serves both tables.
+        groups = aggregate(batch, [*keys, "late_line"], "count(*) AS row_count", *measure_totals())
+        groups = materialize(groups)
+        totals = groups.where("late_line IS NULL").drop("late_line")
+        if (stored := run.read("weekly_totals")) is not None:
+            weeks = totals.selectExpr("collect_set(week_start)").first()[0]
+            before = stored.where(F.col("week_start").isin(weeks)).join(totals, keys, "left_semi")
+            totals = aggregate(
+                totals.unionByName(before), keys, "sum(row_count) AS row_count", *measure_sums()
+            )
+        run.upsert("weekly_totals", totals.sortWithinPartitions("week_start"), keys)
+        late = groups.where("late_line IS NOT NULL")
+        repeated = "inline(array_repeat(late_line, int(row_count)))"
+        run.append("diverted_rows", late.selectExpr(repeated, "week_start"))
+
+    return start_stream(rows, output, update, interval)
+
 
 def _months_around(lines: DataFrame, first: int = 0, last: int = 0) -> Column:
     """A partition filter for the months from `first` to `last` after one that `lines` has."""
@@ -129,21 +140,24 @@ def start_vendor_balances(
 ) -> StreamingQuery:
     """Keep each vendor's running balance and its peak in `balances`.
 
-    A back-dated line moves all later balances, so the state is the net per vendor and day, kept in
-    `daily_net`, and each batch replays the days of the vendors that it touches.
+    A back-dated line moves all later balances, so `daily_net` keeps what each batch added per
+    vendor and day, and a batch replays the days of the vendors that it touches. That table is
+    partitioned by a hash of the vendor, and only those vendors' partitions are read.
     """
-    daily = aggregate(
-        reportable_rows(typed_ledger(feed), segment),
-        ["vendor", "txn_day"],
-        f"{total_where(IS_CLASSIFIED)} AS net",
-    )
+    bucket = f"pmod(hash(vendor), {VENDOR_BUCKETS}) AS bucket"
 
-    def update(changed: DataFrame, run: Run) -> None:
-        has_history = run.store.has("daily_net")
-        days = run.upsert("daily_net", changed, ["vendor", "txn_day"])
-        if has_history:
+    def update(batch: DataFrame, run: Run) -> None:
+        earlier = run.read("daily_net")
+        keys = ["vendor", "txn_day"]
+        added = aggregate(batch, keys, f"{total_where(IS_CLASSIFIED)} AS net", bucket)
+        days = run.append("daily_net", added.hint("rebalance", "bucket"), partition_by=["bucket"])
+        if earlier is not None:
+            touched = F.col("bucket").isin(days.selectExpr("collect_set(bucket)").first()[0])
             vendors = days.select("vendor").distinct()
-            days = run.read("daily_net").join(vendors, "vendor", "left_semi")
-        run.upsert("balances", peak_balances(days), ["vendor"])
+            history = earlier.where(touched).join(vendors, "vendor", "left_semi")
+            days = aggregate(days.unionByName(history), keys, "sum(net) AS net")
+        run.upsert("balances", peak_balances(days.drop("bucket")), ["vendor"])
 
-    return start_stream(daily, output, update, interval, "update")
+    rows = reportable_rows(typed_ledger(feed), segment)
+    needed = rows.select("vendor", "txn_day", "class_name", "amount_value")
+    return start_stream(needed, output, update, interval)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerloom.scaling.staging import fresh_folder
 from ledgerloom.sources.store import Run, Store
 
 
@@ -32,14 +33,20 @@ def start_stream(
         with store.commit(batch_id) as run:
             apply_batch(batch, run)
 
+    writer = stream.writeStream.foreachBatch(commit_batch).outputMode(output_mode)
+    return _start(writer, f"{store.path}/_stream", interval)
+
+
+def start_polling(store: Store, poll: Callable[[], None], interval: str | None) -> StreamingQuery:
+    """Call `poll` once, or forever at an `interval`, as a query that is managed like any other."""
+    clock = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    writer = clock.writeStream.foreachBatch(lambda _tick, _number: poll())
+    return _start(writer, fresh_folder(store.spark, "clock"), interval)
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(commit_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{store.path}/_stream")
-        .trigger(**trigger)
-        .start()
-    )
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def drain(*queries: StreamingQuery) -> None:

@@ -99,7 +99,8 @@ def read_naively(data: bytes) -> dict[str, dict[tuple[int, int], tuple]]:
     for name, link in re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', book):
         cells = sheets[html.unescape(name)] = {}
         pattern = r'(?s)<c r="(\w+)"([^>/]*)>(.*?)</c>'
-        for address, attributes, xml in re.findall(pattern, parts["xl/" + targets[link]]):
+        member = "xl/" + targets[link].removeprefix("/xl/")
+        for address, attributes, xml in re.findall(pattern, parts[member]):
             found = {tag: html.unescape(t) for tag, t in re.findall(r"<([fv])>([^<]*)", xml)}
             kind, value = "number", found.get("v")
             if 't="s"' in attributes:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
@@ -69,6 +71,13 @@ def write_files(root: Path, files: dict[str, bytes | None]) -> str:
     return str(root)
 
 
+def unreadable(name: str, data: bytes) -> dict[str, bytes]:
+    """A file with a made-up checksum file beside it, which makes reading its last bytes fail."""
+    sums = [zlib.crc32(data[start : start + 512]) for start in range(0, len(data), 512)]
+    wrong = b"".join(value.to_bytes(4) for value in (512, *sums[:-1], sums[-1] ^ 1))
+    return {name: data, str(Path(name).with_name(f".{Path(name).name}.crc")): b"crc\0" + wrong}
+
+
 def files_in(tables: str, name: str) -> dict[str, bytes | None]:
     rows = pq.read_table(f"{tables}/{name}.parquet").to_pylist()
     return {row["file_path"]: row["file_bytes"] for row in rows}
@@ -101,9 +110,17 @@ def database(tables: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _family(type_name: str) -> str:
+    """A Spark or DuckDB type without its width, in which sums differ between the two."""
+    name = re.sub(r"array<(.*)>", r"\1[]", type_name.lower())
+    name = re.sub(r"\b(huge|big|small|tiny)?int(eger)?\b", "int", name)
+    return re.sub(r"\(.*\)|_ntz", "", name).replace("varchar", "string")
+
+
 def assert_matches_sql(result: DataFrame, name: str, tables: str) -> None:
     expected = database(tables).sql(statement(name))
     assert result.columns == expected.columns
+    assert [_family(kind) for _, kind in result.dtypes] == [_family(str(t)) for t in expected.types]
     assert_rows(result, expected.fetchall())
 
 

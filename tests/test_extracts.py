@@ -7,8 +7,8 @@ import pytest
 
 from ledgerloom import Store, load_latest_extract, scan_extract, summarize_folders
 from ledgerloom.jobs.extracts import ingest_archive
-from ledgerloom.sources import extracts
-from ledgerloom.sources.files import FileTable, FileTree
+from ledgerloom.sources import delimited, extracts
+from ledgerloom.sources.files import FileTable, FileTree, file_source
 from tests.support import (
     HEADER,
     WEEK,
@@ -59,13 +59,13 @@ def test_any_columns_load_as_text(spark, tmp_path):
     assert_rows(rows, [(" 007 ", None, 'q"\\', None)])
 
 
-def tangled_text(random: Random) -> str:
+def tangled_text(random: Random, quoted=('""', "\n", "\r\n", "^", "a")) -> str:
     """Made-up records that are full of line breaks, carets and quotes, stray ones included."""
 
     def field() -> str:
         if random.random() < 0.4:
             return random.choice(["", "plain", '12" duct', "é😀", " "])
-        inside = random.choices(['""', "\n", "\r\n", "^", "a"], k=random.randrange(9))
+        inside = random.choices(quoted, k=random.randrange(9))
         return '"' + "".join(inside) + '"'
 
     header = random.choice(["a^b^c", '"c"^"two\nlines"^a', "b"])
@@ -75,17 +75,17 @@ def tangled_text(random: Random) -> str:
     return lead + header + "".join(end + record for end, record in zip(ends, records))
 
 
-@pytest.mark.parametrize("way", ["whole", "split table", "split folder"])
-def test_records_are_those_of_a_plain_csv_reader(spark, tmp_path, configure, way):
+@pytest.mark.parametrize("way", ["table", "folder", "split folder"])
+def test_records_are_those_of_a_plain_csv_reader(spark, tmp_path, configure, monkeypatch, way):
     random = Random(way)
     texts = {f"f{n}": tangled_text(random) for n in range(12)} | {"blank": "\n\r\n\n\n\n"}
+    texts |= {f"flat{n}": tangled_text(random, ['""', "^", "a"]) for n in range(12)}
     files = {name: text.encode() for name, text in texts.items()}
     if way == "split folder":
         configure("spark.sql.files.maxPartitionBytes", "450")
-        source = FileTree(spark, write_files(tmp_path, files), piece_lines=2)
-    else:
-        source = FileTable(file_table(spark, files), piece_characters=3)
-    blocks = extracts.read_blocks(source, 10**6 if way == "whole" else 0)
+        monkeypatch.setattr(delimited, "SPLIT_ABOVE_BYTES", 0)
+    given = file_table(spark, files) if way == "table" else write_files(tmp_path, files)
+    found = delimited.read_records(file_source(spark, given), {name: name for name in "abc"})
 
     states, records = [], []
     for name, text in texts.items():
@@ -95,16 +95,17 @@ def test_records_are_those_of_a_plain_csv_reader(spark, tmp_path, configure, way
         named = [dict(zip(header, row)) for row in rows]
         records += [(name, *(row.get(column) or None for column in "abc")) for row in named]
     facts = ["file_path", "header", "record_count", "overlong_records"]
-    assert_rows(extracts.file_states(blocks).select(facts), states)
-    found = extracts.records_of(blocks, {name: name for name in "abc"})
-    assert_rows(found.select("file_path", *"abc"), records)
+    assert_rows(found.where("is_record").select("file_path", *"abc"), records)
+    assert_rows(extracts.file_states(extracts.count_records(found)).select(facts), states)
 
 
-def test_a_very_long_field_is_read_whole(spark):
+def test_a_very_long_field_is_read_whole(spark, tmp_path):
     memo = 'say "^"\n' * 100_000
     text = 'Memo\n"' + memo.replace('"', '""') + '"'
     source = FileTable(file_table(spark, {NEW: text.encode()}))
     assert extracts.load_latest_extracts(source).first().memo == memo
+    rows, _ = load_latest_extract(spark, write_files(tmp_path, {NEW: text.encode()}))
+    assert rows.first().Memo == memo
 
 
 def test_real_folders_give_the_same_as_the_table_of_files(spark, tables, tmp_path, output):

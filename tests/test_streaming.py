@@ -12,8 +12,9 @@ from pyspark.errors import StreamingQueryException
 from ledgerloom import Store, reportable_rows, typed_ledger
 from ledgerloom.plans import streams as queries
 from ledgerloom.plans import workbooks as workbook_queries
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import read_table, stream_table
 from ledgerloom.streaming import files
+from ledgerloom.streaming.ledger import start_vendor_balances, start_weekly_totals
 from ledgerloom.streaming.runner import drain
 from tests.spreadsheets import formula, text, workbook
 from tests.support import (
@@ -84,11 +85,33 @@ def test_bills_and_payments_meet_across_batches_months_apart(spark, tmp_path, ou
 
 def test_late_lines_are_diverted_and_none_is_lost(spark, tables, output):
     totals = queries.stream_weekly_vendor_totals(spark, tables, output)
-    diverted = Store(spark, f"{output}/diverted").read("diverted_rows").count()
+    diverted = Store(spark, output).read("diverted_rows").count()
     reportable = reportable_rows(typed_ledger(read_table(spark, tables, "ap_ledger"))).count()
     assert 0 < diverted == reportable - totals.groupBy().sum("row_count").first()[0]
 
 
+@pytest.mark.parametrize(
+    ("start", "name", "table"),
+    [
+        (start_weekly_totals, "stream_weekly_vendor_totals", "weekly_totals"),
+        (start_vendor_balances, "stream_vendor_balances", "balances"),
+    ],
+)
+def test_a_backlog_in_small_batches_is_read_once_and_compacted(
+    spark, tables, tmp_path, output, monkeypatch, start, name, table
+):
+    monkeypatch.setattr("ledgerloom.sources.store.COMPACT_AFTER", 2)
+    lines = read_table(spark, tables, "ap_ledger")
+    lines.repartition(5).write.parquet(str(tmp_path / "ap_ledger.parquet"))
+    query = start(stream_table(spark, str(tmp_path), "ap_ledger", files_per_batch=1), output)
+    drain(query)
+    assert [progress.batchId for progress in query.recentProgress] == list(range(5))
+    assert sum(progress.numInputRows for progress in query.recentProgress) <= lines.count()
+    store = Store(spark, output)
+    assert len(store.live_folders()) == 4
+    assert_matches_sql(store.read(table), name, tables)
+
+
 def test_a_newer_extract_without_totals_empties_the_table(spark, tables, tmp_path, output):
     records, feed = read_table(spark, tables, "ledger_snapshots"), tmp_path / "feed"
     older = records.where("file_name LIKE '%0811%'")

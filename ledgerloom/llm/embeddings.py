@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import aggregate, column
 from ledgerloom.llm.cosine_tiles import link_blocks, rotated_units
 from ledgerloom.llm.records import least_of_component
+from ledgerloom.scaling.graphs import CHUNK_ROWS
 from ledgerloom.scaling.joins import lookup_join
 from ledgerloom.scaling.running import row_number, with_running
 from ledgerloom.scaling.staging import materialize, ship_with_tasks, shuffle_width
@@ -73,7 +74,9 @@ def near_duplicate_vectors(
     found = _compare(_pack(usable, placed), _block_pairs(placed, threshold), axes, threshold)
 
     counted = aggregate(found, ["node"], "sum(links) AS links")
-    least = least_of_component(nodes, found.selectExpr("node AS a", "root AS b"))
+    # A cluster's root recurs in every chunk that holds one of its links, so chunks should be full.
+    chunks = found.coalesce(found.count() // CHUNK_ROWS + 1)
+    least = least_of_component(nodes, chunks.selectExpr("node AS a", "root AS b"))
     linked = (
         nodes.join(counted, "node", "left")
         .join(least, "node", "left")

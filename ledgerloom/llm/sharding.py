@@ -13,6 +13,7 @@ data.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate, groupby
 from typing import NamedTuple
@@ -29,7 +30,7 @@ from ledgerloom.scaling.staging import materialize, shuffle_width
 RECORD_OVERHEAD = 16
 
 _SAMPLES_PER_RANGE = 8
-_LEAST = -(2**63)
+_LEAST, _GREATEST = -(2**63), 2**63 - 1
 
 # A record's key, and a hash that orders the records of one key.
 Place = tuple[int | str, int]
@@ -166,13 +167,19 @@ def _draw(
                 quantiles.append((key, tie))
                 filled = 0.0
             filled += weight
-        quantiles.append(r.highest)
+        last = r.highest
         if r.lowest[0] != r.highest[0]:
-            quantiles = [(key, _LEAST) for key, _ in quantiles]
-        found += [place for place in quantiles[:-1] if place > r.lowest] or quantiles[-1:]
+            quantiles, last = _between_keys([r.lowest, *quantiles]), (r.highest[0], _LEAST)
+        found += [place for place in quantiles if r.lowest < place <= r.highest] or [last]
     return found
 
 
+def _between_keys(places: list[Place]) -> list[Place]:
+    """Cut before each place's key, and also after one that is heavy enough to have several."""
+    hits = Counter(key for key, _ in places)
+    return [(key, _LEAST) for key in hits] + [(key, _GREATEST) for key in hits if hits[key] > 1]
+
+
 def _measure(sizes: DataFrame, splitters: list[Place]) -> list[_Range]:
     ranged = _with_range(sizes, splitters)
     totals = aggregate(ranged, ["range"], "sum(size)", "count(*)", "min(place)", "max(place)")

@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import aggregate, evaluated_once
+from ledgerloom import functions as L
+from ledgerloom.functions.columns import aggregate, evaluated_once, fence
 from ledgerloom.functions.dates import DATE_FORMS, day_in_format
 from ledgerloom.functions.measures import (
     IS_CLASSIFIED,
@@ -18,7 +19,7 @@ from ledgerloom.functions.measures import (
     total_where,
 )
 from ledgerloom.functions.rules import STANDARD_RULES, Rule
-from ledgerloom.operators.ledger import is_kept, typed_ledger
+from ledgerloom.operators.ledger import in_segment, is_kept, typed_ledger, with_class
 from ledgerloom.scaling.staging import materialize
 from ledgerloom.settings import DEFAULT_SEGMENT, HEADER_OF_FIELD, DateRange, Segment
 from ledgerloom.sources.delimited import read_records
@@ -31,6 +32,8 @@ from ledgerloom.sources.extracts import (
 )
 from ledgerloom.sources.files import FileSource
 
+_REPORTED = ("vendor_name", "gl_account", "txn_type")
+
 
 class ExtractSummaries(NamedTuple):
     """A row for each of the `files`, and one for each of the `vendors` of each sound file."""
@@ -53,15 +56,23 @@ def summarize_extracts(
     """
 
     def by_vendor(records: DataFrame) -> DataFrame:
-        rows = typed_ledger(records, rules=rules, date_formats=date_formats)
-        reported = F.when(F.col("is_kept") & days.holds(), F.col("vendor"))
+        # Every row has to be counted, so fields that can't matter are blanked instead of parsed.
+        rows = (
+            records.withColumn("is_wanted", evaluated_once(in_segment(segment)))
+            .transform(_only_if, "is_wanted", amount_value=L.parse_amount("amount"))
+            .withColumn("is_kept", F.expr("amount_value != 0"))
+            .transform(_only_if, "is_kept", txn_day=L.parse_day("txn_date", date_formats))
+            .withColumn("is_reported", days.holds() & F.isnotnull("vendor_name"))
+            .transform(_only_if, "is_reported", **{name: F.col(name) for name in _REPORTED})
+            .transform(with_class, rules=rules)
+        )
         return aggregate(
-            rows.select("*", is_kept(segment)).withColumn("vendor", reported),
-            ["file_path", "header", "vendor"],
+            rows,
+            ["file_path", "header", "vendor_name AS vendor"],
             *FILE_FACTS,
             "count_if(is_kept) AS kept_rows",
             "count_if(is_kept AND txn_day IS NULL) AS undated_rows",
-            *measure_totals("if(vendor IS NULL, NULL, amount_value)"),
+            *measure_totals("if(is_reported, amount_value, NULL)"),
         )
 
     totals = read_records(source, HEADER_OF_FIELD, by_vendor, stored=True)
@@ -78,6 +89,11 @@ def summarize_extracts(
     )
 
 
+def _only_if(rows: DataFrame, condition: str, **columns: Column) -> DataFrame:
+    guarded = {name: F.when(F.col(condition), value) for name, value in columns.items()}
+    return fence(rows.withColumns(guarded), columns)
+
+
 def extract_date_forms(
     source: FileSource,
     days: DateRange,

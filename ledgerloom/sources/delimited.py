@@ -116,7 +116,7 @@ def _splittable(tree: FileTree, paths: list[str]) -> set[str]:
 def _read_csv(
     tree: FileTree, headers: dict[str, Header], width: int, by_line: bool, fields: Fields
 ) -> DataFrame:
-    """The records of files of one width. The few with more or fewer fields come as raw text."""
+    """The records of files of one width. Those with more or fewer fields come as raw text too."""
     places, columns = [tree.root + path for path in headers], [f"c{n}" for n in range(width)]
     scan = tree.spark.read.csv(
         list(map(literal_path, places)),
@@ -125,39 +125,45 @@ def _read_csv(
         columnNameOfCorruptRecord="ragged",
         **_CSV,
     )
-    facts = {
-        "file_path": list(headers),
-        # Spark may take such a blank line for the header, and then gives the header as a record.
-        "stray_header": pa.array(
-            [h.names if h.follows_blank_line else None for h in headers.values()],
-            pa.list_(pa.string()),
-        ),
-        **{
-            name: pa.array([_place_in(h.names, field) for h in headers.values()], pa.int32())
-            for name, field in fields.items()
-        },
-    }
-    regular = F.array(*columns[:-1], _without_return(columns[-1]))
-    is_blank = "c0 <=> '\\r'" + (" AND ragged IS NOT NULL AND c1 IS NULL" if width > 1 else "")
-    values = F.when(F.isnull("ragged"), regular).otherwise(_values(_without_return("ragged")))
+    # Spark may take a blank line for the header, and then gives the header as a record.
+    strays = [
+        "^".join(filter(None, header.names)) if header.follows_blank_line else None
+        for header in headers.values()
+    ]
+    facts = {"file_path": list(headers), "stray_header": pa.array(strays, pa.string())}
+    for name, field in fields.items():
+        facts[name] = pa.array([_number_in(h.names, field) for h in headers.values()], pa.int32())
+    listed = ", ".join(columns)
+    is_blank = r"c0 <=> '\r'" + (" AND length(ragged) <= 1 IS TRUE" if width > 1 else "")
+    is_stray = rf"nvl2(stray_header, stray_header = btrim(concat_ws('^', {listed}), '\r'), false)"
+    has_surplus = rf'^(?>{_FIELD}){{{width}}}(?:(?:"")?\^)*+(?!(?:"")?\r?\z)'
+
+    def field(name: str) -> Column:
+        """A record's last field still has the carriage return of a CRLF."""
+        text = f"elt({name}, {listed})"
+        has_return = rf"({name} = {width} OR ragged IS NOT NULL) AND endswith({text}, '\r')"
+        return F.expr(f"if({has_return}, left({text}, length({text}) - 1), {text}) AS {name}")
+
     return (
         tree.with_facts(scan, places, pa.table(facts))
-        .withColumn("values", evaluated_once(F.when(~F.expr(is_blank), values)))
-        .where("values IS NOT NULL")
-        .where("stray_header IS NULL OR stray_header != transform(values, v -> nvl(v, ''))")
+        .withColumn("is_no_record", evaluated_once(F.expr(f"{is_blank} OR {is_stray}")))
+        .where("NOT is_no_record")
         .select(
             "file_path",
             F.lit(None).alias("header"),
             F.lit(True).alias("is_record"),
-            *_picked(str(width), fields),
+            F.coalesce(F.col("ragged").rlike(has_surplus), F.lit(False)).alias("is_overlong"),
+            *map(field, fields),
         )
+        .transform(fence, fields)
     )
 
 
 def _from_bytes(files: DataFrame, fields: Fields) -> DataFrame:
     """The generators keep later steps from redoing a file's work for each of its records."""
-    text = F.regexp_replace(F.col("file_bytes").cast("string"), "^﻿", "")
+    text = F.regexp_replace(F.col("file_bytes").cast("string"), r"^\x{FEFF}", "")
     records = F.coalesce(F.regexp_extract_all(text, F.lit(_RECORD), 0), F.array())
+    surplus = "array_join(slice(values, size(header) + 1, size(values)), '')"
     places = {name: _place_of(field) for name, field in fields.items()}
     return (
         files.select("file_path", "is_unreadable", evaluated_once(records).alias("records"))
@@ -172,29 +178,22 @@ def _from_bytes(files: DataFrame, fields: Fields) -> DataFrame:
             "file_path",
             F.expr("if(is_record OR is_unreadable, NULL, header) AS header"),
             "is_record",
-            *_picked("size(header)", fields),
+            F.expr(f"(size(values) > size(header) AND {surplus} != '') IS TRUE AS is_overlong"),
+            *(F.expr(f"get(values, {name}) AS {name}") for name in fields),
         )
         .transform(_with_missing_as_null, fields)
     )
 
 
-def _picked(width: str, fields: Fields) -> list[Column]:
-    """`is_overlong` and the fields, from a record's `values` and each field's place."""
-    surplus = f"array_join(slice(values, {width} + 1, size(values)), '')"
-    return [
-        F.expr(f"(size(values) > {width} AND {surplus} != '') IS TRUE AS is_overlong"),
-        *(F.expr(f"get(values, {name}) AS {name}") for name in fields),
-    ]
-
-
 def _with_missing_as_null(rows: DataFrame, fields: Fields) -> DataFrame:
     return fence(rows.withColumns({name: L.null_if_missing(name) for name in fields}), fields)
 
 
-def _place_in(names: list[str], field: str | int) -> int:
+def _number_in(names: list[str], field: str | int) -> int | None:
+    """Which of a header's fields this is, counted from 1."""
     if isinstance(field, int):
-        return field
-    return names.index(field) if field in names else -1
+        return field + 1
+    return names.index(field) + 1 if field in names else None
 
 
 @remembered
@@ -204,10 +203,6 @@ def _place_of(field: str | int) -> Column:
     return (F.array_position("header", field) - 1).cast("int")
 
 
-def _without_return(name: str) -> Column:
-    return F.expr(rf"if(endswith({name}, '\r'), left({name}, length({name}) - 1), {name})")
-
-
 @remembered
 def _values(record: Column | str) -> Column:
     """A record's fields, unquoted. Most records have no quotes, and take a plain split."""

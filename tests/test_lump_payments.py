@@ -128,5 +128,5 @@ def test_hidden_links_are_recovered(spark, tables):
     assert all(total == amount for (_, amount), total in allocated.items())
     tested = [row for row in matches if row.payment_line_id in truth]
     right = [row for row in tested if row.bill_doc_number in truth[row.payment_line_id]]
-    assert len(right) > 0.9 * len(tested)
-    assert len({row.payment_line_id for row in right}) > 0.5 * len(truth)
+    assert len(right) > 0.95 * len(tested)
+    assert len({row.payment_line_id for row in right}) > 0.62 * len(truth)

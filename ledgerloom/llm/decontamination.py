@@ -20,13 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import aggregate, column, fence
+from ledgerloom.llm.bitmaps import screened
 from ledgerloom.llm.records import packed, text_key
-from ledgerloom.scaling.joins import broadcast_if_small, lookup_join
+from ledgerloom.scaling.joins import is_small, lookup_join
 from ledgerloom.scaling.staging import materialize
 
-# The bitmap has at most this many 64-bit words. A fuller one only lets more false hits through.
-BITMAP_WORDS = 2**21
-
 
 def _positions(mask: str, offset: int = 0) -> list[int]:
     return [offset + n for n, digit in enumerate(mask) if digit == "1"]
@@ -107,9 +105,15 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which `benchmark_overlaps` finds nothing, with all their columns."""
     windows = _matching_windows(docs, benchmark, seeds, id_col, text_col)
-    contaminated = broadcast_if_small(materialize(windows.select("key").distinct()))
+    contaminated = materialize(windows.select("key").distinct())
     rows = packed(docs, text_key(id_col, text_col))
-    return rows.join(contaminated, "key", "left_anti").select("row.*")
+    if is_small(contaminated):
+        return rows.join(F.broadcast(contaminated), "key", "left_anti").select("row.*")
+    # Too many to broadcast, but still a sliver of the corpus, most of which needn't be shuffled.
+    doubtful = screened(rows, contaminated, "xxhash64(key)")
+    cleared = doubtful.join(contaminated.hint("merge"), "key", "left_anti")
+    untouched = screened(rows, contaminated, "xxhash64(key)", "left_anti")
+    return untouched.unionByName(cleared).select("row.*")
 
 
 def _matching_windows(
@@ -173,9 +177,6 @@ def _seeded_windows(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
 def _likely_hits(words: DataFrame, tests: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The corpus's seeds that the bitmap doesn't rule out, each with the words `around` it."""
-    word = f"seed & {BITMAP_WORDS - 1}"
-    bits = " | ".join(f"shiftleft(1L, int((seed >>> {shift}) & 63))" for shift in (46, 52, 58))
-    bitmap = aggregate(tests, [f"{word} AS word"], f"bit_or({bits}) AS bits")
     per_mask = ", ".join(_seed(mask, "words", "position") for mask in seeds.masks)
     shortest = min(map(len, seeds.masks))
     positions = f"sequence(0, greatest(size(words) - {shortest}, 0))"
@@ -183,7 +184,7 @@ def _likely_hits(words: DataFrame, tests: DataFrame, seeds: SpacedSeeds) -> Data
         fence(words, ["key", "words"])
         .selectExpr("*", f"explode({positions}) AS position")
         .selectExpr("*", f"explode(array({per_mask})) AS seed")
-        .join(F.broadcast(bitmap), F.expr(f"word = ({word}) AND (({bits}) & ~bits) = 0"))
+        .transform(screened, tests, "seed")
         .selectExpr("*", f"greatest(position - {seeds.window - shortest}, 0) AS around_from")
         .selectExpr(
             "key",

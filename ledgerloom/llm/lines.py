@@ -9,8 +9,8 @@ each other, so each is paired only with the earliest of them, never with the who
 
 Three things keep the work small, and none loses a pair. Equal lines collapse first. Of k + 1
 separate stretches of a line, k edits leave one whole, so a line that shares no stretch with another
-has no neighbour, and its variants could join nothing. And the texts of all other lines are never
-shuffled.
+has no neighbour, and its variants could join nothing. And only the remaining lines are fetched as
+text; the others are shuffled as hashes.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from xxhash import xxh3_128_digest
 
 from ledgerloom.functions.columns import aggregate, column
 from ledgerloom.llm.batches import text_slices
+from ledgerloom.llm.bitmaps import screened
 from ledgerloom.llm.records import packed, text_key
 from ledgerloom.llm.word_edits import stretch_keys, variant_keys, within_edits
 from ledgerloom.scaling.joins import lookup_join, salted_join
@@ -69,7 +70,7 @@ def drop_repeated_lines(
     key = text_key(id_col, text_col)
     texts = docs.select(key, column(text_col).alias("text"))
     with scratch_tables(docs.sparkSession) as store:
-        removed = _per_document(_repeats(texts, max_edits, min_words, store))
+        removed, _ = _per_document(_repeats(texts, max_edits, min_words, store))
 
     kept = F.filter(
         F.split(F.col("row")[text_col], "\n"), lambda _, n: ~F.array_contains("numbers", n)
@@ -122,8 +123,11 @@ def _suspects(texts: DataFrame, distinct: DataFrame, store: Store) -> DataFrame:
     shared = store(stretches.groupBy("stretch").count().where("count > 1").select("stretch"))
     wanted = store(lookup_join(stretches, shared, ["stretch"]).select("key", "line").distinct())
     ranked = with_running(wanted, [], ["key", "line"], rank=row_number())
+    listed, is_broadcast = _per_document(ranked, "struct(line, rank)")
+    if not is_broadcast:
+        texts = screened(texts, wanted, "xxhash64(key)")
     return (
-        texts.join(_per_document(ranked, "struct(line, rank)"), "key")
+        texts.join(listed, "key")
         .selectExpr("key", "numbers", r"explode(array(split(text, '\n'))) AS lines")
         .selectExpr("key", "lines", "inline(numbers)")
         .selectExpr("key", "line", "rank", "binary(get(lines, line)) AS text")
@@ -165,11 +169,12 @@ def _near_repeats(suspects: DataFrame, max_edits: int, store: Store) -> DataFram
     )
 
 
-def _per_document(lines: DataFrame, entry: str = "line") -> DataFrame:
-    """Each document's sorted entries as `numbers`, marked for broadcast if they measure small."""
+def _per_document(lines: DataFrame, entry: str = "line") -> tuple[DataFrame, bool]:
+    """Each document's sorted entries as `numbers`, and whether they measured fit to broadcast."""
     listed = materialize(aggregate(lines, ["key"], f"sort_array(collect_set({entry})) AS numbers"))
     size = listed.selectExpr("sum(96L + 32L * size(numbers))").first()[0] or 0
-    return F.broadcast(listed) if size <= BROADCAST_LINE_BYTES else listed.hint("merge")
+    is_small = size <= BROADCAST_LINE_BYTES
+    return listed.hint("broadcast" if is_small else "merge"), is_small
 
 
 def _describe_lines(

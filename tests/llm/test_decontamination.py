@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from ledgerloom.llm import decontamination
+from ledgerloom.llm import bitmaps
 from ledgerloom.llm.decontamination import SpacedSeeds, benchmark_overlaps, drop_contaminated
 from ledgerloom.llm.queries import benchmark_contamination
 from tests.llm.corpora import (
@@ -97,8 +97,9 @@ def test_odd_rows_match_brute_force_without_python(spark, odd_case, monkeypatch)
     assert_native(*plans, plan_of(found))
 
 
-def test_clean_rows_stay_even_with_a_full_bitmap(spark, odd_case, as_if_large, monkeypatch):
-    monkeypatch.setattr(decontamination, "BITMAP_WORDS", 1)
+@pytest.mark.parametrize("size", [1, bitmaps.BITMAP_WORDS])
+def test_clean_rows_stay_however_full_the_bitmap(spark, odd_case, as_if_large, monkeypatch, size):
+    monkeypatch.setattr(bitmaps, "BITMAP_WORDS", size)
     rows, items = odd_case
     docs, covered = with_clashing_columns(documents(spark, rows)), overlap_finder(items)
     kept = drop_contaminated(docs, frame(spark, items, ITEMS))

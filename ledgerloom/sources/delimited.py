@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import functions as L
 from ledgerloom.functions.columns import evaluated_once, fence, remembered
-from ledgerloom.sources.files import FileSource, FileTree, in_threads, local_table
+from ledgerloom.sources.files import FileSource, FileTree, RealFile, in_threads, local_table
 from ledgerloom.sources.filesystem import literal_path
 
 # A larger file is worth a quick pass to see whether several tasks can share it.
@@ -60,7 +60,7 @@ def read_records(
     has none, and null if it can't be read. `then` must treat each file on its own.
     """
     if isinstance(source, FileTree):
-        return source.scan(lambda sizes, failed: then(_from_files(source, sizes, failed, fields)))
+        return source.scan(lambda files, failed: then(_from_files(source, files, failed, fields)))
     return source.read(lambda files: then(_from_bytes(files, fields)), stored)
 
 
@@ -82,17 +82,17 @@ def read_header(tree: FileTree, path: str) -> Header:
 
 
 def _from_files(
-    tree: FileTree, sizes: dict[str, int], failed: list[str], fields: Fields
+    tree: FileTree, files: list[RealFile], failed: list[str], fields: Fields
 ) -> DataFrame:
-    headers = dict(zip(sizes, in_threads(lambda path: read_header(tree, path), sizes)))
-    by_line = _splittable(tree, [path for path in sizes if sizes[path] > SPLIT_ABOVE_BYTES])
+    headers = dict(zip(files, in_threads(lambda file: read_header(tree, file.path), files)))
+    by_line = _splittable(tree, [file for file in files if file.size > SPLIT_ABOVE_BYTES])
     reads = defaultdict(dict)
-    for path, header in headers.items():
+    for file, header in headers.items():
         if header.names:
-            reads[len(header.names), path in by_line][path] = header
+            reads[len(header.names), file.path in by_line][file] = header
     own_rows = local_table(
         tree.spark,
-        [(path, headers[path].names if path in headers else None) for path in (*sizes, *failed)],
+        [(file.path, headers[file].names) for file in files] + [(path, None) for path in failed],
         pa.schema({"file_path": pa.string(), "header": pa.list_(pa.string())}),
     ).selectExpr(
         "*", "false AS is_record", "false AS is_overlong", *(f"string(NULL) AS {f}" for f in fields)
@@ -101,25 +101,24 @@ def _from_files(
     return _with_missing_as_null(reduce(DataFrame.unionByName, records, own_rows), fields)
 
 
-def _splittable(tree: FileTree, paths: list[str]) -> set[str]:
+def _splittable(tree: FileTree, files: list[RealFile]) -> set[str]:
     """The files that read the same line by line: none has a line that Spark would cut or skip."""
-    if not paths:
+    if not files:
         return set()
-    places = [tree.root + path for path in paths]
-    lines = tree.spark.read.text(list(map(literal_path, places)), lineSep="\n")
+    lines = tree.spark.read.text([literal_path(file.place) for file in files], lineSep="\n")
     is_open = F.contains("value", F.lit('"')) & ~F.col("value").rlike(_ALL_QUOTES_CLOSED)
     awkward = lines.where(is_open | F.col("value").rlike(r"^(?!\r\z)[\x00- ]++\z"))
-    named = tree.with_facts(awkward, places, pa.table({"file_path": paths}))
-    return set(paths) - {path for (path,) in named.select("file_path").distinct().collect()}
+    refused = tree.named(awkward, files).select("file_path").distinct().collect()
+    return {file.path for file in files} - {path for (path,) in refused}
 
 
 def _read_csv(
-    tree: FileTree, headers: dict[str, Header], width: int, by_line: bool, fields: Fields
+    tree: FileTree, headers: dict[RealFile, Header], width: int, by_line: bool, fields: Fields
 ) -> DataFrame:
     """The records of files of one width. Those with more or fewer fields come as raw text too."""
-    places, columns = [tree.root + path for path in headers], [f"c{n}" for n in range(width)]
+    columns = [f"c{n}" for n in range(width)]
     scan = tree.spark.read.csv(
-        list(map(literal_path, places)),
+        [literal_path(file.place) for file in headers],
         ", ".join(f"{name} string" for name in (*columns, "ragged")),
         multiLine=not by_line,
         columnNameOfCorruptRecord="ragged",
@@ -130,7 +129,7 @@ def _read_csv(
         "^".join(filter(None, header.names)) if header.follows_blank_line else None
         for header in headers.values()
     ]
-    facts = {"file_path": list(headers), "stray_header": pa.array(strays, pa.string())}
+    facts = {"stray_header": pa.array(strays, pa.string())}
     for name, field in fields.items():
         facts[name] = pa.array([_number_in(h.names, field) for h in headers.values()], pa.int32())
     listed = ", ".join(columns)
@@ -145,7 +144,7 @@ def _read_csv(
         return F.expr(f"if({has_return}, left({text}, length({text}) - 1), {text}) AS {name}")
 
     return (
-        tree.with_facts(scan, places, pa.table(facts))
+        tree.named(scan, list(headers), **facts)
         .withColumn("is_no_record", evaluated_once(F.expr(f"{is_blank} OR {is_stray}")))
         .where("NOT is_no_record")
         .select(

@@ -16,7 +16,7 @@ from fnmatch import fnmatchcase
 from itertools import islice
 from math import ceil
 from os import PathLike
-from typing import Self
+from typing import NamedTuple, Self
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -50,6 +50,18 @@ _CONTENTS = pa.schema(
 )
 
 
+class RealFile(NamedTuple):
+    """A file by its `path` in a tree, and the `place` at which Spark can read it."""
+
+    path: str
+    size: int
+    place: str
+
+
+# Makes a table of some files, and of the paths of those that can't be read.
+Reader = Callable[[list[RealFile], list[str]], DataFrame]
+
+
 class FileSource(ABC):
     """A set of files."""
 
@@ -167,29 +179,35 @@ class FileTree(FileSource):
         return self._listing
 
     def read(self, decode: Callable[[DataFrame], DataFrame], stored: bool = False) -> DataFrame:
-        with scratch_folder(self.spark) as scratch:
-            return self.scan(lambda sizes, failed: decode(self._contents(sizes, failed, scratch)))
+        return self.scan(lambda files, failed: decode(self._contents(files, failed)))
 
     def only(self, wanted: DataFrame) -> Self:
         narrowed = copy(self)
         narrowed._listing = wanted.select("file_path", "size_bytes")
         return narrowed
 
-    def scan(self, reader: Callable[[dict[str, int], list[str]], DataFrame]) -> DataFrame:
-        """The stored results of `reader`, over all the files in bounded batches.
-
-        It gets the sizes of the files to read by path, and the paths of those that can't be read.
-        """
-        return concatenated(batch._scan_batch(reader) for batch in self.batches(FILES_PER_READ))
+    def scan(self, reader: Reader) -> DataFrame:
+        """The stored results of `reader`, over all the files in bounded batches."""
+        with scratch_folder(self.spark) as scratch:
+            batches = self.batches(FILES_PER_READ)
+            return concatenated(batch._scan_batch(reader, scratch) for batch in batches)
 
-    def _scan_batch(self, reader: Callable[[dict[str, int], list[str]], DataFrame]) -> DataFrame:
+    def _scan_batch(self, reader: Reader, scratch: str) -> DataFrame:
         """Try again without the files that fail. Spark's own skipping would keep half a file."""
         listed = self.listing().collect()
         sizes = {path: size for path, size in listed if size is not None}
         failed = [path for path, size in listed if size is None]
+
+        def located(path: str) -> RealFile:
+            """Spark opens no file with a hidden name, so it gets a copy of such a one."""
+            place = self.root + path
+            if path.rpartition("/")[2].startswith(("_", ".")):
+                place = self.files.copy_into(place, scratch)
+            return RealFile(path, sizes[path], place)
+
         while True:
             try:
-                return materialize(reader(sizes, failed))
+                return materialize(reader(in_threads(located, sizes), failed))
             except (OSError, Py4JJavaError, PySparkException) as error:
                 culprits = self._culprits(list(sizes), unquote(str(error)), str(error))
                 if not culprits:
@@ -211,27 +229,20 @@ class FileTree(FileSource):
 
         return {path for path, failed in zip(paths, in_threads(fails, paths)) if failed}
 
-    def _contents(self, sizes: dict[str, int], failed: list[str], scratch: str) -> DataFrame:
+    def _contents(self, files: list[RealFile], failed: list[str]) -> DataFrame:
         # Spark's scan gives no row for an empty file.
-        known = [(path, b"", False) for path, size in sizes.items() if not size]
+        known = [(file.path, b"", False) for file in files if not file.size]
         contents = local_table(self.spark, known + [(p, None, True) for p in failed], _CONTENTS)
-        if not (filled := [path for path, size in sizes.items() if size]):
+        if not (filled := [file for file in files if file.size]):
             return contents
-
-        def visible(path: str) -> str:
-            """Spark opens no file with a hidden name, so it gets a copy of such a one."""
-            place, is_hidden = self.root + path, path.rpartition("/")[2].startswith(("_", "."))
-            return self.files.copy_into(place, scratch) if is_hidden else place
-
-        places = in_threads(visible, filled)
-        scan = self.spark.read.load(list(map(literal_path, places)), "binaryFile")
-        named = self.with_facts(scan, places, pa.table({"file_path": filled}))
-        return contents.union(named.selectExpr("file_path", "content", "false"))
-
-    def with_facts(self, scan: DataFrame, places: Sequence[str], facts: pa.Table) -> DataFrame:
-        """Give each row of a scan of one batch's `places` the row of `facts` about its file."""
-        uris = pa.array(in_threads(self.files.uri, places), pa.string())
-        known = self.spark.createDataFrame(facts.append_column("uri", uris))
+        scan = self.spark.read.load([literal_path(file.place) for file in filled], "binaryFile")
+        return contents.union(self.named(scan, filled).selectExpr("file_path", "content", "false"))
+
+    def named(self, scan: DataFrame, files: Sequence[RealFile], **facts: pa.Array) -> DataFrame:
+        """Give each row of a scan of one batch's `files` its `file_path` and its file's `facts`."""
+        uris = in_threads(self.files.uri, [file.place for file in files])
+        paths = [file.path for file in files]
+        known = self.spark.createDataFrame(pa.table({"uri": uris, "file_path": paths, **facts}))
         located = scan.selectExpr("*", "_metadata.file_path AS uri")
         return (
             located.join(F.broadcast(known), "uri", "left")

@@ -53,8 +53,8 @@ def test_one_folder_fails_with_distinct_errors(spark, tmp_path, files, error):
 
 
 def test_any_columns_load_as_text(spark, tmp_path):
-    write_files(tmp_path, {"any.txt": b'a.b^^a.b^"x^y"\n 007 ^"NA"^"q""\\"\n'})
-    rows = scan_extract(spark, tmp_path / "any.txt")
+    write_files(tmp_path, {"_any.txt": b'a.b^^a.b^"x^y"\n 007 ^"NA"^"q""\\"\n'})
+    rows = scan_extract(spark, tmp_path / "_any.txt")
     assert rows.columns == ["a.b", "Unnamed: 1", "a.b.1", "x^y"]
     assert_rows(rows, [(" 007 ", None, 'q"\\', None)])
 

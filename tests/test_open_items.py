@@ -4,9 +4,10 @@ from datetime import date
 
 import pytest
 
-from ledgerloom import typed_ledger
-from ledgerloom.operators import audit, settlements
-from tests.support import WEEK, assert_rows, ledger
+from ledgerloom import reportable_rows, typed_ledger
+from ledgerloom.operators import audit, settlements, trends
+from ledgerloom.sources.tables import SCHEMAS
+from tests.support import WEEK, assert_rows, frame, ledger
 
 
 def bill(number: str, amount: int, day: str, due: str | None = None, **fields) -> dict:
@@ -58,6 +59,21 @@ def test_oldest_charges_are_paid_first(typed):
     )
 
 
+def test_balances_carry_over_year_ends_and_idle_periods(spark):
+    calendar = [(2024, date(2024, 2, 5), False), (2025, date(2025, 2, 3), False)]
+    years = frame(spark, calendar, SCHEMAS["fiscal_years"])
+    rows = ledger(spark, bill("a", 100, "2/2/2025"), paid("a", 30, "3/3/2025"), {})
+    reportable = reportable_rows(typed_ledger(rows))
+    assert_rows(
+        trends.vendor_balance_rollforward(reportable, years, date(2025, 3, 9)),
+        [
+            ("Acme", 2024, 12, 0, 0, 0, 100, 0, 100),
+            ("Acme", 2025, 1, 100, 0, 0, 0, 0, 100),
+            ("Acme", 2025, 2, 100, 0, 0, 0, -30, 70),
+        ],
+    )
+
+
 def test_payment_exceptions(spark):
     rows = ledger(
         spark,

@@ -53,7 +53,8 @@ def salted_join(
     Only the lookup rows of hot keys are replicated. Adaptive execution can't split such a key when
     the lookup is an aggregate on the same key, or when the next step reuses the partitioning.
     `facts` is read twice, so it should be a scan or a checkpoint. The salt depends only on a row's
-    content, so a retried task sends each row to the same place.
+    content and partition, so equal rows are spread too, and a retried task sends each row to the
+    same place.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join can't be of type {how!r}")
@@ -63,7 +64,8 @@ def salted_join(
     entries = ", ".join(f"{key}L, {ways}" for key, ways in hot.items())
     ways = f"coalesce(try_element_at(map({entries}), bigint(hash({', '.join(keys)}))), 1)"
     content = [quoted(name) for name, kind in facts.dtypes if "map<" not in kind]
-    spread = facts.selectExpr("*", f"int(pmod(xxhash64({', '.join(content)}), {ways})) AS _salt")
+    salt = f"pmod(bigint(hash({', '.join(content)})) + spark_partition_id(), {ways})"
+    spread = facts.selectExpr("*", f"int({salt}) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _salt")
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 

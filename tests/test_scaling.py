@@ -53,6 +53,13 @@ def test_a_salted_join_spreads_only_the_hot_keys(skewed, as_if_large):
     assert max(row.n for row in tasks.collect()) < 1200
 
 
+def test_a_salted_join_spreads_rows_that_are_equal_throughout(spark, as_if_large):
+    facts = spark.range(0, 6000, 1, 12).selectExpr("7L AS key")
+    joined = joins.salted_join(facts, facts.groupBy("key").count(), ["key"])
+    per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 6000 and max(per_task) <= 2000
+
+
 def test_the_payments_of_one_bill_are_split_among_tasks(spark, as_if_large, configure, capsys):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")

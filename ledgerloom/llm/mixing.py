@@ -8,7 +8,8 @@ never more or less.
 Documents stand in order of size, so every size is sampled at the source's rate, and the words taken
 miss the target by less than the source's longest document. Sums are exact decimals, computed in
 slices: a source that holds most of the corpus is still spread over all tasks, and neither
-partitioning nor a retry changes the result.
+partitioning nor a retry changes the result. Equal rows stand side by side, so they are summed as
+one longer stretch, however many they are.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import aggregate, column
-from ledgerloom.llm.records import row_key, rows_for
+from ledgerloom.llm.records import most_repeats, repeated, row_key, rows_for
 from ledgerloom.scaling.joins import lookup_join
 from ledgerloom.scaling.running import group_sum, row_number, running_sum, with_running
 from ledgerloom.scaling.staging import materialize
@@ -67,13 +68,14 @@ def plan_mix(
     own. Other columns are ignored, and no rows give no rows.
     """
     docs = docs.select(*map(column, dict.fromkeys([id_col, text_col, source_col])))
-    return _sample(docs, recipe, id_col, text_col, source_col).select(
+    stretches = _stretches(docs, recipe, id_col, text_col, source_col)
+    return repeated(stretches, most_repeats(stretches)).select(
         F.col("key.id").alias(id_col),
         F.col("source.name").alias("source"),
         "size",
         "source_size",
         "target",
-        "copies",
+        (_crossed("repeat + 1") - _crossed("repeat")).cast("int").alias("copies"),
     )
 
 
@@ -86,26 +88,38 @@ def mix_sources(
     source_col: str = "source",
 ) -> DataFrame:
     """The mix itself: every row, with all its columns, as many times as `plan_mix` takes it."""
-    plan = _sample(docs, recipe, id_col, text_col, source_col)
-    taken = plan.selectExpr("explode(array_repeat(key, copies)) AS key")
-    return rows_for(docs, row_key(docs, id_col), taken)
+    stretches = _stretches(docs, recipe, id_col, text_col, source_col)
+    taken = stretches.select("key", (_crossed("repeats") - _crossed("0")).alias("repeats"))
+    rows = rows_for(docs, row_key(docs, id_col), taken)
+    return repeated(rows, most_repeats(taken)).select("row.*")
 
 
-def _sample(
+def _crossed(repeats: str) -> Column:
+    """How many whole numbers the sum has crossed once it has passed that many repeats of a row."""
+    return F.expr(f"bigint(floor(start + {_expected(repeats)}))")
+
+
+def _expected(repeats: str) -> str:
+    # Wider operands would make Spark round the product.
+    return f"cast(expected * cast({repeats} AS decimal(13)) AS decimal(32, 15))"
+
+
+def _stretches(
     docs: DataFrame, recipe: Recipe, id_col: str, text_col: str, source_col: str
 ) -> DataFrame:
+    """Each distinct row's `repeats`, and the `start` of their stretch of the source's sum."""
     name = column(source_col).cast("string")
     sized = docs.select(
         row_key(docs, id_col),
         F.struct(name.isNull().alias("unnamed"), name.alias("name")).alias("source"),
         F.zeroifnull(F.regexp_count(column(text_col), F.lit(WORD))).cast("long").alias("size"),
-    ).transform(materialize)
-    sources = materialize(aggregate(sized, ["source"], "sum(size) AS source_size"))
-    rated = lookup_join(sized, materialize(_rates(sources, recipe)), ["source"])
-    order = ["size", F.xxhash64("key.id", F.lit(recipe.seed)), "key"]
-    summed = with_running(rated, ["source"], order, through=running_sum("expected"))
-    end = "cast(through AS decimal(32, 15)) + offset"
-    return summed.selectExpr("*", f"int(floor({end}) - floor({end} - expected)) AS copies")
+    )
+    counted = materialize(aggregate(sized, sized.columns, "count(*) AS repeats"))
+    sources = materialize(aggregate(counted, ["source"], "sum(size * repeats) AS source_size"))
+    rated = lookup_join(counted, materialize(_rates(sources, recipe)), ["source"])
+    order, length = ["size", F.xxhash64("key.id", F.lit(recipe.seed)), "key"], _expected("repeats")
+    summed = with_running(rated, ["source"], order, through=running_sum(length))
+    return summed.selectExpr("*", f"cast(through AS decimal(32, 15)) - {length} + offset AS start")
 
 
 def _rates(sources: DataFrame, recipe: Recipe) -> DataFrame:

@@ -2,6 +2,9 @@
 
 The operators decide on narrow tables and leave the texts where they are. An id alone can't lead
 back to a row, since ids may be null or repeated, so a row is known by its id and its content.
+
+No hash can spread rows that are equal throughout. They are counted instead, travel as one, and are
+`repeated` at the end.
 """
 
 from __future__ import annotations
@@ -14,7 +17,10 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import aggregate, column
 from ledgerloom.scaling.graphs import connected_components
 from ledgerloom.scaling.joins import lookup_join
-from ledgerloom.scaling.staging import materialize
+from ledgerloom.scaling.staging import materialize, shuffle_width
+
+# The most repeats of one row that are made in one piece.
+REPEATS_PER_RUN = 10_000
 
 
 def text_key(id_col: str, text_col: str) -> Column:
@@ -45,9 +51,29 @@ def packed(rows: DataFrame, *beside: Column) -> DataFrame:
 
 
 def rows_for(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """One of the `rows` with that key for each `key` in `wanted`. The rows are shuffled once."""
-    distinct = packed(rows, key).dropDuplicates(["key"])
-    return distinct.join(wanted.select("key").hint("merge"), "key").select("row.*")
+    """`wanted`, with one of the `rows` of each `key` packed as `row`. They are shuffled once."""
+    return packed(rows, key).dropDuplicates(["key"]).join(wanted.hint("merge"), "key")
+
+
+def most_repeats(counted: DataFrame) -> int:
+    """The greatest `repeats` in a stored table."""
+    return counted.agg(F.max("repeats")).first()[0] or 0
+
+
+def repeated(rows: DataFrame, most: int) -> DataFrame:
+    """Each row as often as its `repeats` says, numbered from 0 as `repeat`.
+
+    `most` is the greatest of those counts. A row with very many is made by several tasks.
+    """
+    runs = rows.where("repeats > 0").selectExpr(
+        "*", f"explode(sequence(0L, repeats - 1, {REPEATS_PER_RUN}L)) AS run"
+    )
+    if most > REPEATS_PER_RUN:
+        is_hot = F.col("repeats") > REPEATS_PER_RUN
+        spread = runs.where(is_hot).repartition(shuffle_width(rows.sparkSession), "repeats", "run")
+        runs = runs.where(~is_hot).unionByName(spread)
+    last = f"least(run + {REPEATS_PER_RUN}, repeats) - 1"
+    return runs.selectExpr("* EXCEPT (run, repeats)", f"explode(sequence(run, {last})) AS repeat")
 
 
 def least_of_component(nodes: DataFrame, links: DataFrame) -> DataFrame:

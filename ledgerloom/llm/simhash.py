@@ -70,7 +70,7 @@ def drop_near_duplicates(
     """
     groups = _groups(docs, shingle_words, max_bits, task_fingerprints, id_col, text_col)
     keepers = groups.where("key = least").select("key").distinct()
-    return rows_for(docs, text_key(id_col, text_col), keepers)
+    return rows_for(docs, text_key(id_col, text_col), keepers).select("row.*")
 
 
 def _groups(

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from ledgerloom.llm import records
 from ledgerloom.llm.mixing import WORD, Recipe, mix_sources, plan_mix
 from ledgerloom.llm.queries import source_mix
 from tests.llm.corpora import table_rows, with_clashing_columns
@@ -79,6 +80,18 @@ def test_the_mix_follows_the_plan_however_rows_are_spread(spark, rows, request):
     assert bag(mixed.select("doc_id", "text", "source")) == +expected
 
 
+def test_a_much_repeated_row_is_shared_among_tasks(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(records, "REPEATS_PER_RUN", 50)
+    rows = [(n, "some words", "b") for n in range(900)] + [(7, "the same row", "a")] * 3000
+    docs, recipe = frame(spark, rows, SCHEMA), Recipe([3, 1], volume=1.3, max_epochs=2)
+    plan = plan_mix(docs, recipe).collect()
+    assert_sound(plan, rows, recipe)
+    mixed = mix_sources(docs, recipe).selectExpr("source", "spark_partition_id() AS task").collect()
+    per_task = Counter(row.task for row in mixed if row.source == "a")
+    assert per_task.total() == sum(row.copies for row in plan if row.source == "a")
+    assert max(per_task.values()) < per_task.total() / 4
+
+
 def test_no_documents(spark):
     assert plan_mix(frame(spark, [], SCHEMA), RECIPE).collect() == []
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, LongType, StringType
 
 from ledgerloom.functions.columns import ColumnOrName, aggregate, column, fence
-from ledgerloom.llm.records import packed
+from ledgerloom.llm.records import packed, repeated, row_key
 from ledgerloom.scaling.staging import materialize, shuffle_width
 
 # What a record takes beside its text.
@@ -62,9 +62,9 @@ def assign_shards(
 
     A shard misses its even share by about one range at most. A range holds up to `tolerance` of a
     share, or as much as the largest record if that is more. The records of one key stay in one
-    shard unless they alone overfill a range; then they are divided by a hash of id and text. Rows
-    equal in key, id and text always stay together, each in its own slot. Null ids are ids like any
-    other. With fewer distinct rows than shards, the last shards are empty, and no rows give no
+    shard unless they alone overfill a range; then they are divided by a hash of all their columns.
+    Repeated rows have a slot each, and are divided too if they overfill a range. Null ids are ids
+    like any other. With too few rows to go round, the last shards are empty, and no rows give no
     rows. Columns that already have one of the three names are replaced.
     """
     if shards < 1 or not 0 < tolerance <= 1:
@@ -73,10 +73,14 @@ def assign_shards(
     size = F.zeroifnull(F.octet_length(text)).cast("long") + RECORD_OVERHEAD
     place = F.struct(
         _sort_key(docs, F.xxhash64(text) if key is None else column(key)).alias("key"),
-        F.xxhash64(column(id_col), text).alias("tie"),
+        row_key(docs, id_col).digest.alias("tie"),
     )
     records = packed(docs, place.alias("place"), size.alias("size"))
-    splitters, ranges = _cut(materialize(records.drop("row")), shards, tolerance, seed)
+    sizes = materialize(records.drop("row"))
+    splitters, ranges, piles = _cut(sizes, shards, tolerance, seed)
+    if piles:
+        records, sizes = _spread(records, piles), materialize(_spread(sizes, piles))
+        splitters, ranges, _ = _cut(sizes, shards, tolerance, seed)
 
     shard_of, first_slot_of, task_of = ([0] * (len(splitters) + 1) for _ in range(3))
     for shard, members in enumerate(_pack(ranges, shards)):
@@ -120,25 +124,45 @@ def _sort_key(docs: DataFrame, key: Column) -> Column:
 
 def _cut(
     sizes: DataFrame, shards: int, tolerance: float, seed: int
-) -> tuple[list[Place], list[_Range]]:
-    """Splitters that leave no divisible range overfull, and the ranges that hold records."""
+) -> tuple[list[Place], list[_Range], list[_Range]]:
+    """Splitters that leave no divisible range overfull, the ranges that hold records, and piles.
+
+    A pile is an overfull range that no splitter can divide, because it repeats a single row.
+    """
     splitters: list[Place] = []
     ranges = _measure(sizes, splitters)
     if not ranges:
-        return splitters, ranges
+        return splitters, ranges, []
     share, largest = ranges[0].size / shards, sizes.agg(F.max("size")).first()[0]
     limit = tolerance * share
     one_key_limit = max(limit, min(largest, share))
 
     def is_overfull(r: _Range) -> bool:
         one_key = r.lowest[0] == r.highest[0]
-        return r.lowest != r.highest and r.size > (one_key_limit if one_key else limit)
+        return r.rows > 1 and r.size > (one_key_limit if one_key else limit)
 
-    while overfull := list(filter(is_overfull, ranges)):
+    while overfull := [r for r in ranges if is_overfull(r) and r.lowest != r.highest]:
         drawn = _draw(sizes, splitters, overfull, limit / 2, seed + len(splitters))
         splitters = sorted({*splitters, *drawn})
         ranges = _measure(sizes, splitters)
-    return splitters, ranges
+    return splitters, ranges, list(filter(is_overfull, ranges))
+
+
+def _spread(records: DataFrame, piles: list[_Range]) -> DataFrame:
+    """The same records, with a place of its own for each one in the `piles`."""
+    counts = [{"key": r.lowest[0], "tie": r.lowest[1], "repeats": r.rows} for r in piles]
+    listed = _constant(counts, records.selectExpr("place.*", "0L AS repeats").schema)
+    # Each pile overfills a range, so there are fewer than `shards / tolerance` of them.
+    piled = F.broadcast(
+        records.sparkSession.tvf.inline(listed).selectExpr("struct(key, tie) AS place", "repeats")
+    )
+    numbered = repeated(
+        records.join(piled, "place").dropDuplicates(["place"]), max(r.rows for r in piles)
+    )
+    own_place = F.col("place").withField("tie", F.xxhash64("place.tie", "repeat"))
+    return records.join(piled, "place", "left_anti").unionByName(
+        numbered.withColumn("place", own_place).drop("repeat")
+    )
 
 
 def _draw(

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerloom.llm import records
 from ledgerloom.llm.queries import document_shards
 from ledgerloom.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import documents, plan_of, table_rows, with_clashing_columns
@@ -57,6 +58,17 @@ def test_shards_follow_a_given_key_whatever_the_partitioning(spark, rows, config
     assert_rows(assign_shards(documents(spark, rows[::-1]), 5, key="text"), placed)
 
 
+@pytest.mark.parametrize("key", [None, "text"])
+def test_a_row_repeated_over_a_third_of_the_table_is_divided(spark, monkeypatch, key):
+    monkeypatch.setattr(records, "REPEATS_PER_RUN", 300)
+    rows = [(n, f"text {n}", n) for n in range(3000)] + [(7, "the same row", None)] * 2500
+    rows += [(None, "the same text", n % 700) for n in range(1400)] + [(None, None, None)] * 200
+    placed = assign_shards(frame(spark, rows, "doc_id long, text string, n int"), 9, key=key)
+    placed = placed.collect()
+    assert_rows([row[:3] for row in placed], rows)
+    assert_balanced(placed, 9)
+
+
 def test_a_giant_record_leaves_no_shard_empty(spark):
     rows = [(n, "x" * (500_000 if n == 90 else 50)) for n in range(100)]
     assert_balanced(assign_shards(documents(spark, rows), 20, key="doc_id").collect(), 20)
@@ -65,7 +77,7 @@ def test_a_giant_record_leaves_no_shard_empty(spark):
 def test_fewer_rows_than_shards(spark):
     assert assign_shards(documents(spark, []), 4).collect() == []
     placed = assign_shards(documents(spark, [(1, "a"), (1, "a"), (2, "b")]), 4, key="doc_id")
-    assert_rows(placed.select("doc_id", "shard", "slot"), [(1, 0, 0), (1, 0, 1), (2, 1, 0)])
+    assert_rows(placed.select("doc_id", "shard", "slot"), [(1, 0, 0), (1, 1, 0), (2, 2, 0)])
 
 
 def test_files_hold_runs_of_slots_after_one_shuffle(spark, rows, tmp_path):

@@ -11,6 +11,7 @@ code point.
 
 from __future__ import annotations
 
+import json
 import sys
 import unicodedata
 from collections.abc import Collection, Iterator, Mapping, Sequence
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnOrName, aggregate, column
 from ledgerloom.llm.batches import text_slices
-from ledgerloom.scaling.staging import ship_with_tasks
+from ledgerloom.scaling.staging import materialize, ship_with_tasks
 
 UNDETERMINED = "und"
 
@@ -39,9 +40,13 @@ ship_with_tasks(__name__)
 
 @dataclass(frozen=True)
 class Profiles:
-    """Each language's up to `size` most frequent n-grams, the most frequent first."""
+    """Each language's up to `size` most frequent n-grams, the most frequent first.
+
+    `coverage` is their share of all the n-grams that were counted in the language.
+    """
 
     ngrams: Mapping[str, Sequence[str]]
+    coverage: Mapping[str, float]
     size: int
 
 
@@ -58,18 +63,25 @@ def learn_profiles(
         column(lang_col).cast("string").alias("lang"), column(text_col).cast("binary").alias("text")
     )
     counts = texts.dropna().mapInArrow(_count_ngrams, "lang string, ngram long, n long")
-    ranked = aggregate(counts, ["lang", "ngram"], "sum(n) AS n").selectExpr(
-        "lang", "row_number() OVER (PARTITION BY lang ORDER BY n DESC, ngram) AS rank", "ngram"
+    totals = materialize(aggregate(counts, ["lang", "ngram"], "sum(n) AS n"))
+    ranked = totals.selectExpr(
+        "*", "row_number() OVER (PARTITION BY lang ORDER BY n DESC, ngram) AS rank"
     )
     lists = aggregate(
         ranked.where(f"rank <= {size}"),
         ["lang"],
         "sort_array(collect_list(struct(rank, ngram))).ngram AS ngrams",
+        "sum(n) AS listed",
     )
-    found = lists.orderBy("lang").take(MAX_LANGUAGES + 1)
+    counted = aggregate(totals, ["lang"], "sum(n) AS counted")
+    found = lists.join(counted, "lang").orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"{lang_col!r} holds more than {MAX_LANGUAGES} languages")
-    return Profiles({lang: [_spelled(code) for code in codes] for lang, codes in found}, size)
+    return Profiles(
+        {row.lang: [_spelled(code) for code in row.ngrams] for row in found},
+        {row.lang: row.listed / row.counted for row in found},
+        size,
+    )
 
 
 def language_of(text: ColumnOrName, profiles: Profiles) -> Column:
@@ -94,22 +106,27 @@ def keep_languages(
     docs: DataFrame,
     profiles: Profiles,
     languages: Collection[str] | None = None,
-    min_score: float = 0.05,
+    min_fit: float = 0.3,
     *,
     text_col: str = "text",
 ) -> DataFrame:
     """The rows, repeated or not and with all their columns, whose text is in one of `languages`.
 
-    By default those are all that have a profile. `und` is always rejected, and so is a text that
-    scores under `min_score`, which by default means that it has next to nothing in common with any
-    profile, as happens in another script. With neither profiles nor `languages` there is nothing to
-    judge by, and only texts without a letter are rejected.
+    By default those are all that have a profile. `und` is always rejected. Some language is nearest
+    to any other text, even to base64 or to a language without a profile, so a text must also score
+    `min_fit` times the coverage of that language's profile. A fixed score wouldn't do: in a script
+    of thousands of characters a profile covers little, and the language's own texts score low.
+
+    With neither profiles nor `languages` there is nothing to go by, and only texts without a letter
+    are rejected.
     """
     if languages is None and not profiles.ngrams:
         return docs.where(column(text_col).rlike(r"\p{L}"))
-    wanted = sorted(set(profiles.ngrams if languages is None else languages) - {UNDETERMINED})
+    wanted = set(profiles.ngrams if languages is None else languages) - {UNDETERMINED}
+    least = {lang: min_fit * share for lang, share in profiles.coverage.items() if lang in wanted}
+    least_scores = F.from_json(F.lit(json.dumps(least)), "map<string, double>")
     guess = language_of(text_col, profiles)
-    return docs.where(guess.lang.isin(wanted) & (guess.score >= min_score))
+    return docs.where(guess.score >= F.try_element_at(least_scores, guess.lang))
 
 
 class _Alphabet:

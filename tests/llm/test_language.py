@@ -1,3 +1,5 @@
+import base64
+import random
 import unicodedata
 import zlib
 from collections import Counter
@@ -5,7 +7,7 @@ from collections import Counter
 import pytest
 
 from ledgerloom.llm.language import keep_languages, language_of, learn_profiles
-from ledgerloom.llm.queries import document_languages
+from ledgerloom.llm.queries import document_languages, read_table
 from tests.llm.corpora import documents, table_rows, with_clashing_columns
 from tests.support import assert_rows, frame
 
@@ -71,6 +73,32 @@ def test_the_filter_rejects_what_is_in_no_wanted_language(spark, profiles):
     assert [row.doc_id for row in keep_languages(docs, profiles, ["de", "und"]).collect()] == [5]
 
 
+def test_the_filter_rejects_junk_and_unknown_languages_in_a_known_script(spark, tables):
+    corpus = read_table(spark, tables, "documents")
+    noise = random.Random(2).randbytes(900)
+    # Made up for the test.
+    foreign = [
+        (-1, base64.b64encode(noise).decode()),
+        (-2, noise.hex()),
+        (-3, "Wczoraj wieczorem poszliśmy z przyjaciółmi nad rzekę, żeby zobaczyć zachód słońca."),
+    ]
+    docs = corpus.select("doc_id", "text").union(documents(spark, foreign))
+    kept = keep_languages(docs, learn_profiles(corpus))
+    assert_rows(kept.select("doc_id"), table_rows(tables, "documents", "doc_id"))
+
+
+def test_the_filter_keeps_a_language_whose_many_characters_make_scores_low(spark):
+    rng = random.Random(3)
+    characters = [chr(0x4E00 + n) for n in range(5000)]
+    frequencies = [1 / (rank + 10) for rank in range(5000)]
+    rows = [("zh", "".join(rng.choices(characters, frequencies, k=300))) for _ in range(200)]
+    docs = frame(spark, rows, "lang string, text string")
+    profiles = learn_profiles(docs)
+    scores = docs.select(language_of("text", profiles).score).collect()
+    assert all(score < 0.3 for (score,) in scores)
+    assert_rows(keep_languages(docs, profiles), rows)
+
+
 def test_nothing_to_learn_from(spark):
     none = learn_profiles(frame(spark, [], "lang string, text string"))
     assert none.ngrams == {}

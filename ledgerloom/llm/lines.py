@@ -118,7 +118,10 @@ def _repeats(texts: DataFrame, max_edits: int, min_words: int, store: Store) ->
 
 
 def _suspects(texts: DataFrame, distinct: DataFrame, store: Store) -> DataFrame:
-    """The distinct lines that share a stretch, with their `text` and their `rank` in the corpus."""
+    """The distinct lines that share a stretch, with their `text` and their `rank` in the corpus.
+
+    Each comes once, or the repeats of two documents would all be paired with each other.
+    """
     stretches = distinct.selectExpr("earliest.*", "explode(stretches) AS stretch")
     shared = store(stretches.groupBy("stretch").count().where("count > 1").select("stretch"))
     wanted = store(lookup_join(stretches, shared, ["stretch"]).select("key", "line").distinct())
@@ -131,6 +134,7 @@ def _suspects(texts: DataFrame, distinct: DataFrame, store: Store) -> DataFrame:
         .selectExpr("key", "numbers", r"explode(array(split(text, '\n'))) AS lines")
         .selectExpr("key", "lines", "inline(numbers)")
         .selectExpr("key", "line", "rank", "binary(get(lines, line)) AS text")
+        .dropDuplicates(["rank"])
         .transform(store)
     )
 

@@ -85,6 +85,21 @@ def test_odd_rows_and_a_hot_family_of_lines(spark, as_if_large, monkeypatch):
     )
 
 
+def test_the_lines_of_repeated_documents_are_verified_once(spark, monkeypatch):
+    verified, verify = [], lines._near_repeats
+
+    def counting(*arguments):
+        near = verify(*arguments)
+        verified.append(near.count())
+        return near
+
+    monkeypatch.setattr(lines, "_near_repeats", counting)
+    rows = [(1, "a b c d e f"), (2, "a b c d e g")] * 200
+    cleaned = drop_repeated_lines(documents(spark, rows))
+    assert_rows(cleaned, [(1, "a b c d e f", []), (2, "", [0])] * 200)
+    assert verified == [1]
+
+
 def test_no_documents(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import aggregate, column, fence
 from ledgerloom.llm.bitmaps import screened
 from ledgerloom.llm.records import packed, text_key
-from ledgerloom.scaling.joins import is_small, lookup_join
+from ledgerloom.scaling.joins import is_small, lookup_join, salted_join
 from ledgerloom.scaling.staging import materialize
 
 
@@ -84,14 +84,11 @@ def benchmark_overlaps(
     document is clean.
     """
     found = _spans(_matching_windows(docs, benchmark, seeds, id_col, text_col))
-    return (
-        docs.select(text_key(id_col, text_col))
-        .join(found.hint("merge"), "key", "left")
-        .select(
-            F.col("key.id").alias(id_col),
-            F.expr("spans IS NOT NULL AS contaminated"),
-            F.expr("coalesce(spans, array()) AS spans"),
-        )
+    keys = materialize(docs.select(text_key(id_col, text_col)))
+    return salted_join(keys, found.hint("merge"), ["key"], "left").select(
+        F.col("key.id").alias(id_col),
+        F.expr("spans IS NOT NULL AS contaminated"),
+        F.expr("coalesce(spans, array()) AS spans"),
     )
 
 

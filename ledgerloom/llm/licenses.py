@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import aggregate, column, fence
 from ledgerloom.llm.license_templates import STANDARD_TEMPLATES, Template
 from ledgerloom.llm.records import text_key
+from ledgerloom.scaling.joins import salted_join
 from ledgerloom.scaling.staging import materialize
 
 # What stands between words once A-Z are lower-cased: all of ASCII but digits and letters.
@@ -62,12 +63,9 @@ def scan_licenses(
     found = materialize(_hits(words, places, sizes))
     spans = _verified_spans(_bands(found.where("position >= 0"), max_drift))
     per_document = aggregate(spans, ["key"], "sort_array(collect_list(span)) AS spans")
-    return (
-        found.where("position < 0")
-        .join(per_document.hint("merge"), "key", "left")
-        .select(
-            F.col("key.id").alias(id_col), "n_words", F.expr("coalesce(spans, array()) AS spans")
-        )
+    lengths = found.where("position < 0").select("key", "n_words")
+    return salted_join(lengths, per_document.hint("merge"), ["key"], "left").select(
+        F.col("key.id").alias(id_col), "n_words", F.expr("coalesce(spans, array()) AS spans")
     )
 
 
@@ -146,10 +144,10 @@ def _hits(words: DataFrame, places: DataFrame, sizes: Sequence[int]) -> DataFram
 def _bands(hits: DataFrame, max_drift: int) -> DataFrame:
     """The `hits` of each band of neighbouring diagonals whose votes could make a match."""
     diagonals = aggregate(
-        hits.repartition("key"),
+        hits,
         ["key", "template", "position - offset AS diagonal"],
         "collect_set(struct(position, offset)) AS votes",
-    )
+    ).repartition("key")
     in_order = "OVER (PARTITION BY key, template ORDER BY diagonal)"
     room = f"floor(template.length / template.min_similarity + {_ROUNDING}) - template.length"
     is_apart = f"diagonal - lag(diagonal) {in_order} > least({room}, {max_drift})"

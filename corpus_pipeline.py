@@ -3,10 +3,14 @@
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given, whatever those are named. No stage fails
 on null values, repeated rows or an empty table; what it does with them is stated at its operator.
+
+    spark-submit corpus_pipeline.py /data/tables /data/out/corpus
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.llm.decontamination import drop_contaminated
@@ -15,13 +19,17 @@ from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.queries import MAX_BITS, RECIPE, SHARDS, SHINGLE_WORDS, read_table
 from ledgerloom.llm.sharding import assign_shards
 from ledgerloom.llm.simhash import drop_near_duplicates
-from ledgerloom.scaling.staging import fresh_folder, through_parquet
+from ledgerloom.scaling.staging import fresh_folder
+from ledgerloom.session import build_session
+from ledgerloom.sources.filesystem import literal_path
+from ledgerloom.sources.store import Store
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, and drop texts in none of them.
 
-    A document without a label is judged like any other. One without a letter goes.
+    A document without a label is treated like any other. One without a letter goes, and so does one
+    that fits its nearest language poorly, as encoded data and unknown languages do.
     """
     return keep_languages(docs, learn_profiles(docs))
 
@@ -55,9 +63,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    docs, folder = read_table(spark, sf_dir, "documents"), fresh_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and store each result as Parquet in `output`.
+
+    By default that is a new place in the shared folder. `Store(spark, output).folder(name)` locates
+    a stage's files. A call with the same `output` resumes after the last stage that was finished
+    there, so other documents need another `output`.
+    """
+    store = Store(spark, output or fresh_folder(spark, "corpus"))
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = through_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        if not store.has(name):
+            with store.commit() as attempt:
+                stage(spark, docs, sf_dir).write.parquet(attempt.replace_folder(name))
+        docs = spark.read.parquet(literal_path(store.folder(name)))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and print how many rows each stage gave and where they are."""
+    parser = ArgumentParser(description="Turn a table of documents into training shards.")
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the results; name it again to resume")
+    given, spark = parser.parse_args(), build_session()
+    run(spark, given.tables, given.output)
+    store = Store(spark, given.output)
+    for name, _ in STAGES:
+        folder = store.folder(name)
+        print(name, spark.read.parquet(literal_path(folder)).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

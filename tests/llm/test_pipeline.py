@@ -1,9 +1,11 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpora import with_clashing_columns
-from tests.support import frame
+from tests.support import assert_rows, frame
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -53,6 +55,26 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert len(set(places)) == len(places) and {row.shard for row in places} == set(range(40))
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, output, monkeypatch):
+    rows = [(n, "words", "xx", "s0", 5) for n in range(20)]
+    frame(spark, rows, SCHEMA).repartition(4).write.parquet(str(tmp_path / "documents.parquet"))
+    calls, conditions = [], ["assert_true(doc_id != 13, 'stopped') IS NULL", "doc_id < 15"]
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id >= 10")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where(conditions.pop(0))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), output)
+    assert_rows(corpus_pipeline.run(spark, str(tmp_path), output), rows[10:15])
+    assert calls == ["first", "second", "second"]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     write_benchmark(spark, tmp_path, None)
     frame(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))

@@ -6,7 +6,8 @@ language's list, with the greatest penalty for one that isn't there. The nearest
 
 Words are runs of letters and marks in lower case, with a space at either end. Their n-grams have
 one to three characters, a lone space aside. Equally frequent n-grams rank by length and then by
-code point.
+code point. A long text is counted piece by piece, so a task holds its distinct n-grams and never
+all their occurrences.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from __future__ import annotations
 import json
 import sys
 import unicodedata
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ MAX_LANGUAGES = 2_000
 
 _SPACE = ord(" ")
 _POINT_BITS = 21
+_PIECE_CHARS = 2**16
+_OCCURRENCES_HELD = 2**19
 _COUNTS_HELD = 1_000_000
 
 ship_with_tasks(__name__)
@@ -135,12 +139,16 @@ class _Alphabet:
     def __init__(self) -> None:
         self._folded = np.zeros(sys.maxunicode + 1, np.int64)
 
-    def ngrams(self, utf8: bytes) -> np.ndarray:
-        """One code per occurrence. A code packs the n-gram's code points, so none collide."""
-        text = utf8.decode(errors="replace")
-        if not any(map(str.isalpha, text)):
-            return np.empty(0, np.int64)
-        written = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
+    def ngrams(self, utf8: bytes) -> Iterator[np.ndarray]:
+        """One code per occurrence, in pieces. A code packs the code points, so none collide."""
+        padded = f" {utf8.decode(errors='replace')}  "
+        if any(map(str.isalpha, padded)):
+            for start in range(0, len(padded) - 2, _PIECE_CHARS):
+                yield self._starting_in(padded[start : start + _PIECE_CHARS + 2])
+
+    def _starting_in(self, piece: str) -> np.ndarray:
+        """The n-grams that start before the last two characters, which open the next piece."""
+        written = np.frombuffer(piece.encode("utf-32-le"), "<u4")
         points = self._folded[written]
         if not points.all():
             for point in np.unique(written[points == 0]):
@@ -148,11 +156,10 @@ class _Alphabet:
                 self._folded[point] = ord(chr(point).lower()[0]) if in_word else _SPACE
             points = self._folded[written]
         in_word = points != _SPACE
-        pairs = points[:-1] << _POINT_BITS | points[1:]
-        triples = pairs[:-1] << _POINT_BITS | points[2:]
-        return np.concatenate(
-            [points[in_word], pairs[in_word[:-1] | in_word[1:]], triples[in_word[1:-1]]]
-        )
+        first, second = in_word[:-2], in_word[1:-1]
+        pairs = points[:-2] << _POINT_BITS | points[1:-1]
+        triples = pairs << _POINT_BITS | points[2:]
+        return np.concatenate([points[:-2][first], pairs[first | second], triples[second]])
 
 
 class _RankTable:
@@ -167,10 +174,10 @@ class _RankTable:
         for language, own in enumerate(codes):
             self._ranks[np.searchsorted(self._codes, own), language] = np.arange(len(own))
 
-    def nearest(self, ngrams: np.ndarray) -> tuple[str, float]:
-        if not len(ngrams) or not self._languages:
+    def nearest(self, ngrams: Iterable[np.ndarray]) -> tuple[str, float]:
+        codes, counts = _tally(ngrams)
+        if not len(codes) or not self._languages:
             return UNDETERMINED, 0.0
-        codes, counts = np.unique(ngrams, return_counts=True)
         profile = codes[np.argsort(-counts, kind="stable")[: self._size]]
         rows = np.searchsorted(self._codes, profile)
         ranks = self._ranks[np.where(self._codes[rows] == profile, rows, -1)]
@@ -189,14 +196,38 @@ def _spelled(code: int) -> str:
     return "".join(chr(point) for point in points if point)
 
 
+def _tally(pieces: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes of all pieces in order, and how often each occurs."""
+    codes = counts = np.empty(0, np.int64)
+    for occurrences in _gathered(pieces):
+        found, n = np.unique(occurrences, return_counts=True)
+        if len(codes):
+            found, places = np.unique(np.concatenate([codes, found]), return_inverse=True)
+            n = np.bincount(places, np.concatenate([counts, n])).astype(np.int64)
+        codes, counts = found, n
+    return codes, counts
+
+
+def _gathered(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    held, size = [], 0
+    for piece in pieces:
+        held.append(piece)
+        size += len(piece)
+        if size >= _OCCURRENCES_HELD:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     alphabet, held = _Alphabet(), []
     for rows in text_slices(batches):
-        by_language: dict[str, list[np.ndarray]] = {}
+        by_language: dict[str, list[bytes]] = {}
         for lang, text in zip(rows["lang"].to_pylist(), rows["text"].to_pylist()):
-            by_language.setdefault(lang, []).append(alphabet.ngrams(text))
-        for lang, ngrams in by_language.items():
-            codes, n = np.unique(np.concatenate(ngrams), return_counts=True)
+            by_language.setdefault(lang, []).append(text)
+        for lang, texts in by_language.items():
+            codes, n = _tally(chain.from_iterable(map(alphabet.ngrams, texts)))
             held.append(pa.table({"lang": pa.repeat(lang, len(codes)), "ngram": codes, "n": n}))
         if sum(map(len, held)) > _COUNTS_HELD:
             yield from _added_up(held)

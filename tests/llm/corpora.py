@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections.abc import Callable, Sequence
 from itertools import combinations
 
@@ -64,6 +65,16 @@ def edit_distance(one: Sequence, other: Sequence) -> int:
     return above[-1]
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that `work` holds at once in Python objects and numpy arrays."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -6,9 +6,10 @@ from collections import Counter
 
 import pytest
 
+from ledgerloom.llm import language
 from ledgerloom.llm.language import keep_languages, language_of, learn_profiles
 from ledgerloom.llm.queries import document_languages, read_table
-from tests.llm.corpora import documents, table_rows, with_clashing_columns
+from tests.llm.corpora import documents, peak_bytes, table_rows, with_clashing_columns
 from tests.support import assert_rows, frame
 
 LABELLED = [
@@ -23,13 +24,18 @@ LABELLED = [
 TEXTS = [None, "", "12 %", "\u0301", "THE north", "die Nacht", "हिन्दी", "жжж", "the " * 50_000]
 
 
-def ranked(texts, size):
+def counted(texts):
     counts = Counter()
     for text in texts:
         spaced = "".join(c.lower() if unicodedata.category(c)[0] in "LM" else " " for c in text)
         for word in (f" {word} " for word in spaced.split()):
             counts.update(word[at : at + n] for n in (1, 2, 3) for at in range(len(word) - n + 1))
     del counts[" "]
+    return counts
+
+
+def ranked(texts, size):
+    counts = counted(texts)
     return sorted(counts, key=lambda ngram: (-counts[ngram], len(ngram), ngram))[:size]
 
 
@@ -57,6 +63,20 @@ def test_profiles_rank_exact_counts(profiles):
     }
 
 
+@pytest.mark.parametrize("piece_chars", [1, 2, 3, 7, 1000])
+def test_counts_do_not_depend_on_where_a_text_is_cut(monkeypatch, piece_chars):
+    monkeypatch.setattr(language, "_PIECE_CHARS", piece_chars)
+    monkeypatch.setattr(language, "_OCCURRENCES_HELD", 10)
+    for text in ("a", "ab 😀 c", *(text for _, text in LABELLED[:4])):
+        codes, counts = language._tally(language._Alphabet().ngrams(text.encode()))
+        assert dict(zip(map(language._spelled, codes), counts)) == counted([text])
+
+
+def test_a_long_text_takes_little_more_memory_than_itself():
+    text, alphabet = b"The winters there are long. " * 400_000, language._Alphabet()
+    assert peak_bytes(lambda: language._tally(alphabet.ngrams(text))) < 4 * len(text)
+
+
 def test_distances_match_brute_force(spark, profiles):
     rows = [*enumerate(TEXTS), (None, TEXTS[4]), (4, TEXTS[4])]
     found = documents(spark, rows).select("doc_id", language_of("text", profiles).alias("guess"))

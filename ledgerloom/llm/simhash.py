@@ -6,7 +6,8 @@ a group of copies costs as much as one document. `hamming` finds the links, and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import repeat
 
@@ -25,6 +26,9 @@ from ledgerloom.scaling.staging import materialize, ship_with_tasks
 
 SEED = 42
 
+# Up to 64 KiB of a text, and the rest of the word that this would cut.
+_PIECE = re.compile(rb"(?s).{1,65536}\S*")
+
 ship_with_tasks(__name__)
 
 
@@ -108,9 +112,23 @@ def _fingerprint_rows(
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    # On bytes, `lower` and `split` know only ASCII.
-    words = text.lower().split()
-    shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return np.packbits(votes > len(hashes) // 2).view(np.int64)[0]
+    votes, voters = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        spelled = map(b" ".join, shingles)
+        hashes = np.fromiter(map(xxh64_intdigest, spelled, repeat(SEED)), np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        voters += len(hashes)
+    return np.packbits(votes > voters // 2).view(np.int64)[0]
+
+
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """All shingles of a text, a piece at a time, so that a long one is never held as words."""
+    words, is_short = [], True
+    for piece in _PIECE.finditer(text):
+        # On bytes, `lower` and `split` know only ASCII.
+        words += piece[0].lower().split()
+        if len(words) >= shingle_words:
+            yield zip(*(words[start:] for start in range(shingle_words)))
+            words, is_short = words[len(words) - shingle_words + 1 :], False
+    if words and is_short:
+        yield [words]

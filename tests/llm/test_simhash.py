@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from ledgerloom.llm import simhash
 from ledgerloom.llm.hamming import spanning_links
 from ledgerloom.llm.queries import simhash_groups
 from ledgerloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -12,6 +13,7 @@ from tests.llm.corpora import (
     components,
     documents,
     least_id,
+    peak_bytes,
     table_rows,
     with_clashing_columns,
     words,
@@ -48,6 +50,19 @@ def odd_rows():
     return [*rows, rows[3], rows[0], (None, edited[0]), (None, "all on its own")]
 
 
+@pytest.mark.parametrize("gap", [65_530, 65_534, 65_535, 65_536, 200_000])
+@pytest.mark.parametrize("count", [1, 2, 3, 4, 7])
+def test_shingles_reach_across_the_pieces_of_a_long_text(gap, count):
+    few = words(random.Random(count), count)
+    for text in (("\n" * gap).join(few), " ".join(word + "É" * (gap // 2) for word in few)):
+        assert simhash._fingerprint(text.encode(), 3) == signed(fingerprint(text))
+
+
+def test_a_long_text_takes_less_memory_than_itself():
+    text = b"The winters there are long. " * 150_000
+    assert peak_bytes(lambda: simhash._fingerprint(text, 3)) < len(text)
+
+
 @pytest.mark.parametrize(("max_bits", "capacity"), [(0, 1000), (2, 1000), (3, 400), (2, 90)])
 def test_the_trie_join_loses_and_invents_no_link(spark, max_bits, capacity):
     rng, values = random.Random(max_bits), {0, 1, 2**64 - 1, 2**63}

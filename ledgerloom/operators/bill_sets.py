@@ -1,4 +1,4 @@
-"""Finding the sets of bills that add up to payments, within one bounded block inside a task.
+"""Finding the sets of bills that add up to payments, among all of a vendor's, inside a task.
 
 Among enough combinations some will hit any amount, so a fit is only as convincing as it has few
 *rivals*: sets that are as simple and lie as near the payment. A set of s bills among the r nearest
@@ -7,13 +7,13 @@ has C(r, s) of them, and an unbroken run of bills has about r.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Collection, Hashable, Iterable, Sequence
 from math import comb
 from typing import NamedTuple
 
+import numpy as np
+
 from ledgerloom.scaling.staging import ship_with_tasks
 
 # Two fits are equally good unless one has over this many times the rivals of the other.
@@ -50,32 +50,51 @@ def allocate(payments: Sequence[Payment], bills: Sequence[Bill]) -> dict[Payment
     """Grant the most convincing fits first, and search again for the rest until none is granted."""
     outcomes, waiting, open_bills = {}, sorted(payments), sorted(bills)
     while waiting:
-        outcomes |= {payment: _explain(payment, open_bills) for payment in waiting}
-        taken, granted = set(), set()
-        for payment in sorted(waiting, key=lambda payment: outcomes[payment].rivals):
-            if outcomes[payment].bills and taken.isdisjoint(outcomes[payment].bills):
-                taken.update(outcomes[payment].bills)
-                granted.add(payment)
-        if not granted:
+        outcomes |= best_fits(waiting, open_bills)
+        in_turn = sorted(waiting, key=lambda payment: outcomes[payment].rivals)
+        if not (granted := grant((payment, outcomes[payment].bills) for payment in in_turn)):
             break
+        taken = {bill for payment in granted for bill in outcomes[payment].bills}
         waiting = [payment for payment in waiting if payment not in granted]
         open_bills = [bill for bill in open_bills if bill not in taken]
     return outcomes
 
 
-def _explain(payment: Payment, bills: Sequence[Bill]) -> Outcome:
-    def distance(bill: Bill) -> int:
-        return abs(payment.day - bill.expected)
+def best_fits(payments: Sequence[Payment], bills: Sequence[Bill]) -> dict[Payment, Outcome]:
+    """What each payment would claim if it were the only one."""
+    bills, outcomes = sorted(bills), {}
+    highest = sum(bill.amount for bill in bills) + max((p.amount for p in payments), default=0)
+    amounts = np.array([bill.amount for bill in bills], np.int64 if highest < 2**63 else object)
+    expected = np.array([bill.expected for bill in bills], np.int64)
+    booked = np.array([bill.booked for bill in bills], np.int64)
+    in_order = np.fromiter(bills, object, len(bills))
+    for payment in payments:
+        usable = (booked <= payment.day) & (amounts <= payment.amount)
+        outcomes[payment] = _explain(payment, in_order[usable], expected[usable], amounts[usable])
+    return outcomes
 
-    def rank(bill: Bill) -> int:
-        return bisect_right(distances, distance(bill))
 
-    usable = [b for b in bills if b.booked <= payment.day and b.amount <= payment.amount]
-    nearest = sorted(usable, key=distance)
-    distances = list(map(distance, nearest))
-    fits = [(max(rank(run[0]), rank(run[-1])), run) for run in _runs(usable, payment.amount)]
+def grant(claims: Iterable[tuple[Hashable, Collection]]) -> set:
+    """The claimants who, served in turn, find all the bills that they claim still free."""
+    taken, granted = set(), set()
+    for claimant, bills in claims:
+        if bills and taken.isdisjoint(bills):
+            taken.update(bills)
+            granted.add(claimant)
+    return granted
+
+
+def _explain(
+    payment: Payment, usable: np.ndarray, expected: np.ndarray, amounts: np.ndarray
+) -> Outcome:
+    """The `usable` bills come in order, with their `expected` days and their `amounts`."""
+    distances = np.abs(payment.day - expected)
+    by_distance = np.argsort(distances, kind="stable")
+    ranks = np.searchsorted(distances[by_distance], distances, side="right")
+    fits = _runs(usable, ranks, amounts, payment.amount)
     limit = min([payment.max_rivals, *(rivals * _CLEARLY_WORSE for rivals, _ in fits)])
-    scattered, is_finished = _sets(nearest, list(map(rank, nearest)), payment.amount, limit)
+    nearest = ((usable[n], int(ranks[n])) for n in by_distance)
+    scattered, is_finished = _sets(nearest, int(amounts.sum()), payment.amount, limit)
     if not (fits := fits + scattered):
         return Outcome("unmatched" if is_finished else "undecided")
     fewest, best = min(fits, key=lambda fit: fit[0])
@@ -87,28 +106,38 @@ def _explain(payment: Payment, bills: Sequence[Bill]) -> Outcome:
     }
     if len(as_good) > 1 or fewest > payment.max_rivals:
         return Outcome("ambiguous")
-    return Outcome("combination", fewest, best)
+    return Outcome("combination", fewest, list(best))
 
 
-def _runs(bills: list[Bill], target: int) -> Iterator[list[Bill]]:
-    totals = accumulate((bill.amount for bill in bills), initial=0)
-    place = {total: n for n, total in enumerate(totals)}
-    return (bills[n : place[t + target]] for t, n in place.items() if t + target in place)
+def _runs(
+    bills: np.ndarray, ranks: np.ndarray, amounts: np.ndarray, target: int
+) -> list[tuple[int, np.ndarray]]:
+    """The unbroken runs that fit, with their rivals, but for those clearly worse than another."""
+    totals = np.concatenate([[0], np.cumsum(amounts)])
+    reached = np.searchsorted(totals, totals + target, side="right") - 1
+    starts = np.flatnonzero(totals[reached] == totals + target)
+    if not starts.size:
+        return []
+    ends = reached[starts]
+    rivals = np.maximum(ranks[starts], ranks[ends - 1])
+    good = np.flatnonzero(rivals <= rivals.min() * _CLEARLY_WORSE)
+    return [(int(rivals[n]), bills[starts[n] : ends[n]]) for n in good]
 
 
 def _sets(
-    nearest: list[Bill], ranks: list[int], target: int, limit: float
+    nearest: Iterable[tuple[Bill, int]], left: int, target: int, limit: float
 ) -> tuple[list[tuple[int, list[Bill]]], bool]:
-    """All fits with up to `limit` rivals, and whether no other set can fit either.
+    """All fits of several bills with up to `limit` rivals, and whether no other set can fit either.
 
-    Partial sets, as bit masks by size and sum, grow outward from the nearest bill. Of bills with
-    equal amounts, a set takes the nearer ones first.
+    The `nearest` bills come with their ranks, and add up to `left`. Partial sets, as bit masks by
+    size and sum, grow outward from the nearest bill. Of bills with equal amounts, a set takes the
+    nearer ones first.
     """
     partial: dict[int, dict[int, list[int]]] = {0: {0: [0]}}
-    fits, is_finished, last_of_amount = [], True, {}
-    left = sum(bill.amount for bill in nearest)
-    for n, (bill, rank) in enumerate(zip(nearest, ranks)):
-        needed, last_of_amount[bill.amount] = last_of_amount.get(bill.amount, 0), 1 << n
+    fits, is_finished, last_of_amount, nearer = [], True, {}, []
+    for n, (bill, rank) in enumerate(nearest):
+        needed = 1 << last_of_amount[bill.amount] if bill.amount in last_of_amount else 0
+        last_of_amount[bill.amount] = n
         left -= bill.amount
         for size in sorted(partial, reverse=True):
             if comb(rank, min(size + 1, n - size)) > limit:
@@ -116,7 +145,7 @@ def _sets(
                 continue
             for mask in partial[size].get(target - bill.amount, ()):
                 if mask & needed == needed:
-                    chosen = [other for m, other in enumerate(nearest[:n]) if mask >> m & 1]
+                    chosen = [other for m, other in enumerate(nearer) if mask >> m & 1]
                     fits.append((comb(rank, size + 1), [*chosen, bill]))
                     limit = min(limit, fits[-1][0] * _CLEARLY_WORSE)
             if comb(rank, min(size + 2, n - size)) > limit:
@@ -127,4 +156,8 @@ def _sets(
                 if target - left <= total + bill.amount < target:
                     if grown := [mask | 1 << n for mask in masks if mask & needed == needed]:
                         larger[total + bill.amount] += grown
+        # Once no set can be begun or continued, any further fit is one bill, and so is a run.
+        if 1 not in partial and not any(sets for size, sets in partial.items() if size):
+            break
+        nearer.append(bill)
     return fits, is_finished

@@ -8,8 +8,10 @@ rank the bills, by the vendor's usual delay after the due day, but rule none out
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 from datetime import date
+from decimal import Decimal
 from fractions import Fraction
 from functools import reduce
 from itertools import count
@@ -21,32 +23,29 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom import functions as L
 from ledgerloom.functions.columns import aggregate
-from ledgerloom.operators.bill_sets import Bill, Payment, allocate
+from ledgerloom.operators.bill_sets import Bill, Payment, allocate, best_fits, grant
 from ledgerloom.operators.ledger import postings
 from ledgerloom.operators.settlements import IS_BILL_PAYMENT, IS_SETTLEMENT, bill_documents
 from ledgerloom.scaling.joins import salted_join
-from ledgerloom.scaling.running import (
-    Windows,
-    group_sum,
-    per_key,
-    row_number,
-    running_max,
-    running_min,
-    running_sum,
-)
-from ledgerloom.scaling.staging import materialize, materialize_step, ship_with_tasks
+from ledgerloom.scaling.running import Windows, per_key, running_max, running_min, running_sum
+from ledgerloom.scaling.staging import materialize, materialize_step, ship_with_tasks, shuffle_width
 
 MAX_CHANCE = 0.05
 MAX_RIVALS = 100_000
 BLOCK_ITEMS = 4_000
 
+_ROWS_AT_ONCE = 10_000
+
 _FOUND = pa.schema(
     {
+        "name": pa.string(),
+        "rivals": pa.int64(),
+        "day": pa.int64(),
         "line_id": pa.int64(),
         "doc_number": pa.string(),
         "allocated": pa.decimal128(38, 6),
         "kind": pa.string(),
-        "is_whole": pa.bool_(),
+        "is_final": pa.bool_(),
     }
 )
 
@@ -68,12 +67,12 @@ def match_lump_payments(
 
     The number of sets doubles with every bill. The search goes on until it has so many in play that
     one would hit the cents by accident with `max_chance`, or there are `max_rivals` of a size.
-    A vendor with over `block_items` open bills and payments is searched in overlapping stretches of
-    time, again and again over what is left, until that grants nothing.
+    The payments of a vendor with over `block_items` open bills and payments are shared out among
+    several tasks. Each of them holds all of the vendor's open bills, so no result depends on that.
     """
 
-    def search(block: pa.Table) -> pa.Table:
-        return _search_block(block, max_chance, max_rivals)
+    def search(share: pa.Table) -> pa.Table:
+        return _search_share(share, max_chance, max_rivals)
 
     lumps = typed.where(f"{IS_BILL_PAYMENT} AND ref_doc IS NULL AND amount_value < 0")
     paid = postings(lumps, "vendor", "txn_day AS day", "-amount_value AS amount").withColumns(
@@ -131,32 +130,32 @@ def _pair_off(equal_amounts: DataFrame, windows: Windows) -> DataFrame:
 def _match_combinations(
     items: DataFrame, search: Callable[[pa.Table], pa.Table], block_items: int
 ) -> DataFrame:
-    """Each payment's `kind` of outcome, with its bills. Most vendors are done in the first pass."""
+    """Each payment's `kind` of outcome, with its bills.
+
+    A vendor with one share is done in the first pass. For the others, a pass is one turn of the
+    loop in `allocate`: the shares find their payments' best fits, which are then granted together.
+    """
 
-    def numbered(rows: DataFrame, windows: Windows) -> DataFrame:
-        order = ["expected", "is_payment", "doc_number", "line_id"]
-        totals = {"items": group_sum("1L"), "payments": group_sum("int(is_payment)")}
-        return windows.running(rows, order, n=row_number(), **totals)
+    def counted(rows: DataFrame, windows: Windows) -> DataFrame:
+        sized = windows.spread(rows, "items", "count(1)")
+        return windows.spread(sized, "payments", "count_if(is_payment)")
 
-    schema, results, idle_passes = from_arrow_schema(_FOUND), [], 0
+    tasks = shuffle_width(items.sparkSession)
+    shares = f"int(least(ceil(items / {block_items}), payments, {tasks}))"
+    dealt_to = "if(is_payment, array(pmod(hash(line_id), shares)), sequence(0, shares - 1))"
+    schema, results = from_arrow_schema(_FOUND), []
     for step in count():
-        is_whole = f"items <= {block_items}"
-        block = f"if({is_whole}, 0, (n + {step % 2 * block_items // 2}) div {block_items})"
-        blocks = per_key(items, ["name"], numbered).where("payments > 0")
-        blocks = blocks.selectExpr("*", f"{is_whole} AS is_whole", f"{block} AS block")
-        found = materialize(blocks.groupBy("name", "block").applyInArrow(search, schema))
-        granted, waiting = (
-            found.where("NOT is_whole")
-            .selectExpr("count(doc_number)", "count_if(doc_number IS NULL)")
-            .first()
-        )
-        idle_passes = 0 if granted else idle_passes + 1
-        if not waiting or idle_passes == 2:
-            return reduce(DataFrame.unionByName, results, found)
-        results.append(found.where("is_whole OR doc_number IS NOT NULL"))
+        sized = per_key(items, ["name"], counted).where("payments > 0")
+        sized = sized.selectExpr("*", f"{shares} AS shares")
+        dealt = sized.selectExpr("*", f"explode({dealt_to}) AS share")
+        claims = dealt.groupBy("name", "share").applyInArrow(search, schema)
+        found = materialize(claims.groupBy("name").applyInArrow(_settle_claims, schema))
+        results.append(found.where("is_final").select("line_id", "doc_number", "allocated", "kind"))
+        if found.where("NOT is_final").isEmpty():
+            return reduce(DataFrame.unionByName, results)
         used = results[-1].selectExpr("explode(array('p' || line_id, 'b' || doc_number)) AS item")
         items = (
-            blocks.where("NOT is_whole")
+            sized.where("shares > 1")
             .withColumn("item", F.expr("if(is_payment, 'p' || line_id, 'b' || doc_number)"))
             .join(used, "item", "left_anti")
             .select(items.columns)
@@ -164,9 +163,10 @@ def _match_combinations(
         )
 
 
-def _search_block(block: pa.Table, max_chance: float, max_rivals: int) -> pa.Table:
-    payments, bills, amounts = [], [], {}
-    for row in block.to_pylist():
+def _search_share(share: pa.Table, max_chance: float, max_rivals: int) -> pa.Table:
+    """The outcomes of some of a vendor's payments. They are final if it has no other payments."""
+    payments, bills = [], []
+    for row in (row for batch in share.to_batches(_ROWS_AT_ONCE) for row in batch.to_pylist()):
         millionths = int(Fraction(row["amount"]) * 10**6)
         if row["is_payment"]:
             believable = min(max(max_chance * millionths / 10**4, 1), max_rivals)
@@ -174,10 +174,23 @@ def _search_block(block: pa.Table, max_chance: float, max_rivals: int) -> pa.Tab
         else:
             booked = (row["day"] - date(1970, 1, 1)).days
             bills.append(Bill(row["expected"], row["doc_number"], booked, millionths))
-            amounts[row["doc_number"]] = row["amount"]
-    is_whole, rows = block["is_whole"][0].as_py(), []
-    for payment, outcome in allocate(payments, bills).items():
-        kind = "undecided" if outcome.kind == "unmatched" and not is_whole else outcome.kind
-        for number in [bill.doc_number for bill in outcome.bills] or [None]:
-            rows.append((payment.line_id, number, amounts.get(number), kind, is_whole))
+    name, is_whole, rows = share["name"][0].as_py(), share["shares"][0].as_py() == 1, []
+    for payment, outcome in (allocate if is_whole else best_fits)(payments, bills).items():
+        claim = name, outcome.rivals, payment.day, payment.line_id
+        settled = [(bill.doc_number, Decimal(f"{bill.amount}e-6")) for bill in outcome.bills]
+        rows += [(*claim, *bill, outcome.kind, is_whole) for bill in settled or [(None, None)]]
     return pa.Table.from_struct_array(pa.array(rows, pa.struct(_FOUND)))
+
+
+def _settle_claims(found: pa.Table) -> pa.Table:
+    """Mark a vendor's granted claims as final, or all of its outcomes once none is granted."""
+    if found["is_final"][0].as_py():
+        return found
+    found = found.sort_by([(name, "ascending") for name in ("rivals", "day", "line_id")])
+    line_ids, claims = found["line_id"].to_pylist(), defaultdict(list)
+    for line_id, number in zip(line_ids, found["doc_number"].to_pylist()):
+        if number is not None:
+            claims[line_id].append(number)
+    granted = grant(claims.items())
+    is_final = pa.array([line_id in granted or not granted for line_id in line_ids])
+    return found.drop_columns("is_final").append_column("is_final", is_final)

@@ -103,6 +103,63 @@ def test_a_vendor_with_many_bills_a_day(spark, block_items):
     assert len(found & truth) >= 0.9 * len(truth)
 
 
+def outcomes(spark, lines: list[dict], block_items: int = BLOCK_ITEMS):
+    matches = match_lump_payments(typed_ledger(ledger(spark, *lines)), block_items=block_items)
+    return matches.select("payment_line_id", "bill_doc_number", "match_kind")
+
+
+def test_a_payment_finds_its_bills_behind_thousands_of_others(spark):
+    lines = [
+        bill("Large", "first", 3000.01, "1/2/2025", "2/1/2025"),
+        bill("Large", "second", 2000.02, "1/3/2025", "2/2/2025"),
+        *[bill("Large", f"other {n}", 9000 + n) for n in range(BLOCK_ITEMS + 100)],
+        payment("Large", 10_001, 5000.03),
+        payment("Large", 10_002, 12.34),
+    ]
+    assert_rows(
+        outcomes(spark, lines),
+        [
+            *[(10_001, number, "combination") for number in ("first", "second")],
+            (10_002, None, "unmatched"),
+        ],
+    )
+
+
+def test_rival_sets_are_counted_over_the_whole_vendor(spark):
+    lines = [
+        *[bill("Either", f"early {size}", size, due="8/4/2025") for size in (100, 250)],
+        *[bill("Either", f"late {size}", size, due="8/6/2025") for size in (150, 200)],
+        payment("Either", 101, 350),
+        payment("Either", 102, 1, "9/1/2025"),
+    ]
+    assert_rows(outcomes(spark, lines, 4), [(101, None, "ambiguous"), (102, None, "unmatched")])
+
+
+@pytest.mark.parametrize("block_items, is_hot", [(1, False), (25, False), (25, True)])
+def test_results_do_not_depend_on_block_items(spark, request, block_items, is_hot):
+    """Payments are drawn from overlapping sets, so that some lose their bills and search again."""
+    random, lines = Random(5), []
+    for vendor, bills in (("Wide", 40), ("Narrow", 8)):
+        cents = [random.randrange(20_000, 400_000) for _ in range(bills)]
+        for n, size in enumerate(cents):
+            lines.append(bill(vendor, f"{vendor} {n}", size / 100, due=f"8/{1 + n // 2}/2025"))
+        for _ in range(bills // 3):
+            paid, day = sum(random.sample(cents, 2)), f"8/{random.randint(1, 20)}/2025"
+            lines.append(payment(vendor, 10_000 + len(lines), paid / 100, day))
+    lines += [bill("Twice", f"t{n}", size) for n, size in enumerate([100, 250, 100, 250])]
+    lines += [payment("Twice", line_id, 350) for line_id in (20_001, 20_002, 20_003)]
+    expected = [tuple(row) for row in outcomes(spark, lines).collect()]
+    if is_hot:
+        request.getfixturevalue("as_if_large")
+    assert_rows(outcomes(spark, lines, block_items), expected)
+
+
+def test_sums_beyond_64_bits_stay_exact():
+    bills = [Bill(n, str(n), 0, 2**62 + n) for n in range(4)]
+    (outcome,) = allocate([Payment(3, 1, 2**63 + 5, 999)], bills).values()
+    assert sorted(outcome.bills) == bills[2:]
+
+
 def test_hidden_links_are_recovered(spark, tables):
     """Some payments have their lines added up and their links to bills removed."""
     typed = inputs.typed(spark, tables).distinct()

@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from ledgerloom import functions as L
 from ledgerloom.functions.columns import evaluated_once, fence, remembered
-from ledgerloom.sources.files import FileSource, FileTree, RealFile, in_threads, local_table
+from ledgerloom.sources.files import FileSource, FileTree, RealFile, local_table
 from ledgerloom.sources.filesystem import literal_path
 
 # A larger file is worth a quick pass to see whether several tasks can share it.
 SPLIT_ABOVE_BYTES = 32 * 2**20
 
+_START_BYTES_AT_ONCE = 32 * 2**20
+
 # A quote opens only at the start of a field. Groups repeat possessively, so that a field of any
 # length is matched without backtracking or recursion.
 _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
@@ -66,14 +68,24 @@ def read_records(
 
 def read_header(tree: FileTree, path: str) -> Header:
     """A real file's first record, from no more of the file than it takes."""
-    wanted = 1024
-    while True:
-        start = tree.files.read_start(tree.root + path, wanted)
-        text = start.decode("utf-8-sig", "replace")
-        record = re.search(_RECORD, text)
-        if len(start) < wanted or record and record.end() < len(text):
-            break
+    return _read_headers(tree, [path])[path]
+
+
+def _read_headers(tree: FileTree, paths: list[str]) -> dict[str, Header]:
+    headers, wanted = {}, 1024
+    while waiting := [path for path in paths if path not in headers]:
+        at_once = max(_START_BYTES_AT_ONCE // wanted, 1)
+        for n in range(0, len(waiting), at_once):
+            for path, start in tree.starts(waiting[n : n + at_once], wanted).items():
+                text = start.decode("utf-8-sig", "replace")
+                record = re.search(_RECORD, text)
+                if len(start) < wanted or record and record.end() < len(text):
+                    headers[path] = _header(record)
         wanted *= 16
+    return headers
+
+
+def _header(record: re.Match | None) -> Header:
     names = [
         re.sub(_QUOTED, lambda quoted: quoted[1].replace('""', '"'), field)
         for field in re.findall(_FIELD, record[0] + "^" if record else "")
@@ -84,7 +96,8 @@ def read_header(tree: FileTree, path: str) -> Header:
 def _from_files(
     tree: FileTree, files: list[RealFile], failed: list[str], fields: Fields
 ) -> DataFrame:
-    headers = dict(zip(files, in_threads(lambda file: read_header(tree, file.path), files)))
+    by_path = _read_headers(tree, [file.path for file in files])
+    headers = {file: by_path[file.path] for file in files}
     by_line = _splittable(tree, [file for file in files if file.size > SPLIT_ABOVE_BYTES])
     reads = defaultdict(dict)
     for file, header in headers.items():

@@ -1,0 +1,109 @@
+"""Folder listings and the starts of files as columns, so that tasks fetch them.
+
+Python in a task can't reach a store for which only Spark has a client, and Spark's own listing
+skips hidden names. These columns call Hadoop's client through the Catalyst expressions with which
+Spark's encoders call JVM methods, so executors need nothing installed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+_SQL = "org.apache.spark.sql"
+_HADOOP = "org.apache.hadoop"
+_TEXT = "org.apache.spark.unsafe.types.UTF8String"
+
+
+class FileColumns:
+    """What lies at the qualified paths in the column named `paths`. Each is null on a failure."""
+
+    def __init__(self, spark: SparkSession, paths: str) -> None:
+        self._jvm = spark._jvm
+        shipped = "org.apache.spark.util.SerializableConfiguration"
+        settings = getattr(self._jvm, shipped)(spark._jsc.hadoopConfiguration())
+        settings = self._node("Literal", settings, self._type(shipped))
+        settings = self._call(settings, "value", f"{_HADOOP}.conf.Configuration")
+        column = self._node("UnresolvedAttribute", [paths])
+        text = self._call(column, "toString", "java.lang.String")
+        self._path = self._new(f"{_HADOOP}.fs.Path", text)
+        self._files = self._call(self._path, "getFileSystem", f"{_HADOOP}.fs.FileSystem", settings)
+
+    def entries(self) -> Column:
+        """An array of the `name`, `is_folder` and `size` of everything in a folder."""
+
+        def described(status: JavaObject) -> JavaObject:
+            path = self._call(status, "getPath", f"{_HADOOP}.fs.Path")
+            return self._struct(
+                name=self._string(self._call(path, "getName", "java.lang.String")),
+                is_folder=self._call(status, "isDirectory", "Boolean"),
+                size=self._call(status, "getLen", "Long"),
+            )
+
+        status = f"{_HADOOP}.fs.FileStatus"
+        listed = self._call(self._files, "listStatus", f"[L{status};", self._path)
+        array = getattr(self._jvm, f"{_SQL}.types.ArrayType")(self._type(status), False)
+        statuses = self._new(f"{_SQL}.catalyst.util.GenericArrayData", listed, array)
+        return self._column(self._each(statuses, described))
+
+    def start(self, size: int) -> Column:
+        """Up to `size` bytes from the start of a file."""
+
+        def read_and_close(stream: JavaObject) -> JavaObject:
+            wanted = self._node("Literal", size, self._type("Integer"))
+            start = self._node("TryEval", self._call(stream, "readNBytes", "Binary", wanted))
+            return self._struct(start=start, closed=self._call(stream, "close", "Null"))
+
+        stream = self._call(self._files, "open", f"{_HADOOP}.fs.FSDataInputStream", self._path)
+        # As the one element of an array, the stream is opened once for both of its uses.
+        read = self._each(self._node("CreateArray", [stream], False), read_and_close)
+        return F.get(self._column(read), 0)["start"]
+
+    def _call(self, target: JavaObject, method: str, gives: str, *given: JavaObject) -> JavaObject:
+        """Marked as not deterministic, which keeps the optimizer from repeating the call."""
+        result = self._type(gives)
+        return self._node("objects.Invoke", target, method, result, [*given], [], True, True, False)
+
+    def _new(self, name: str, given: JavaObject, result: JavaObject | None = None) -> JavaObject:
+        result, outer = result or self._type(name), self._jvm.scala.Option.empty()
+        made = self._class(name)
+        return self._node("objects.NewInstance", made, [given], [], True, result, outer)
+
+    def _string(self, text: JavaObject) -> JavaObject:
+        owner, result = self._class(_TEXT), self._type("String")
+        defaults = [], True, True, True, self._jvm.scala.Option.empty()
+        return self._node("objects.StaticInvoke", owner, result, "fromString", [text], *defaults)
+
+    def _each(self, array: JavaObject, function: Callable[[JavaObject], JavaObject]) -> JavaObject:
+        item = self._node("UnresolvedNamedLambdaVariable", ["item"])
+        body = self._node("LambdaFunction", function(item), [item], False)
+        return self._node("ArrayTransform", array, body)
+
+    def _struct(self, **fields: JavaObject) -> JavaObject:
+        def literal(name: str) -> JavaObject:
+            text = getattr(self._jvm, _TEXT).fromString(name)
+            return self._node("Literal", text, self._type("String"))
+
+        parts = [part for name, value in fields.items() for part in (literal(name), value)]
+        return self._node("CreateNamedStruct", parts)
+
+    def _column(self, node: JavaObject) -> Column:
+        utilities = getattr(self._jvm, f"{_SQL}.classic.ExpressionUtils")
+        return Column(utilities.column(self._node("TryEval", node)))
+
+    def _node(self, name: str, *parts: object) -> JavaObject:
+        package = "analysis" if name == "UnresolvedAttribute" else "expressions"
+        parts = (self._jvm.PythonUtils.toSeq(p) if isinstance(p, list) else p for p in parts)
+        return getattr(self._jvm, f"{_SQL}.catalyst.{package}.{name}")(*parts)
+
+    def _type(self, name: str) -> JavaObject:
+        """One of Spark's own types, or that of a JVM class if the name has a package."""
+        if "." in name:
+            return getattr(self._jvm, f"{_SQL}.types.ObjectType")(self._class(name))
+        return getattr(getattr(self._jvm, f"{_SQL}.types.DataTypes"), f"{name}Type")
+
+    def _class(self, name: str) -> JavaObject:
+        return getattr(self._jvm, "java.lang.Class").forName(name)

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from copy import copy
 from fnmatch import fnmatchcase
+from functools import reduce
 from itertools import islice
 from math import ceil
 from os import PathLike
@@ -33,13 +34,16 @@ from ledgerloom.scaling.staging import (
     scratch_folder,
     tasks_for_small_scan,
 )
+from ledgerloom.sources.file_columns import FileColumns
 from ledgerloom.sources.filesystem import FileSystem, literal_path
 
 # Spark's readers take their paths as a list, and get at most this many at a time.
 FILES_PER_READ = 20_000
 
+# Up to this many folders or files are looked at directly, which is quicker than starting a job.
+IN_TASKS_ABOVE = 32
+
 _LISTED_AT_ONCE = 200_000
-_FOLDERS_AT_ONCE = 256
 _THREADS = 16
 _BROADCAST_PATHS = 500_000
 _BYTES_PER_TASK = 100_000
@@ -175,7 +179,11 @@ class FileTree(FileSource):
 
     def listing(self) -> DataFrame:
         if self._listing is None:
-            self._listing = concatenated(map(self._listed, _chunks(self._walk(), _LISTED_AT_ONCE)))
+            waiting = [""]
+            parts = [self._gathered(self._walk(waiting)), *self._levels(waiting)]
+            # A long listing is written out, so that the planner knows its true size.
+            is_long = len(parts) > 1 and reduce(DataFrame.union, parts).count() > _LISTED_AT_ONCE
+            self._listing = concatenated(parts) if is_long else reduce(DataFrame.union, parts)
         return self._listing
 
     def read(self, decode: Callable[[DataFrame], DataFrame], stored: bool = False) -> DataFrame:
@@ -192,6 +200,22 @@ class FileTree(FileSource):
             batches = self.batches(FILES_PER_READ)
             return concatenated(batch._scan_batch(reader, scratch) for batch in batches)
 
+    def starts(self, paths: Sequence[str], size: int) -> dict[str, bytes]:
+        """Up to `size` bytes from the start of each file of a batch. Raises OSError."""
+        starts = self._starts_in_tasks(paths, size)
+        rest = [path for path in paths if path not in starts]
+        read = in_threads(lambda path: self.files.read_start(self.root + path, size), rest)
+        return starts | dict(zip(rest, read))
+
+    def _starts_in_tasks(self, paths: Sequence[str], size: int) -> dict[str, bytes]:
+        """The starts of the files that open, or none if the files are too few to be worth a job."""
+        if len(paths) <= IN_TASKS_ABOVE:
+            return {}
+        files = self._dealt(self._listed([(path, None) for path in paths]), len(paths))
+        column = FileColumns(self.spark, "place").start(size)
+        read = files.select("file_path", column.alias("start"))
+        return {path: bytes(start) for path, start in read.collect() if start is not None}
+
     def _scan_batch(self, reader: Reader, scratch: str) -> DataFrame:
         """Try again without the files that fail. Spark's own skipping would keep half a file."""
         listed = self.listing().collect()
@@ -217,10 +241,12 @@ class FileTree(FileSource):
 
     def _culprits(self, paths: list[str], *messages: str) -> set[str]:
         """The files that won't open, and those named in the messages that fail further on."""
-        root = re.sub(_SCHEME, "", self.root)
+        root, opened = re.sub(_SCHEME, "", self.root), self._starts_in_tasks(paths, 1)
 
         def fails(path: str) -> bool:
             is_named = any(root + path in message for message in messages)
+            if path in opened and not is_named:
+                return False
             try:
                 self.files.check_readable(self.root + path, throughout=is_named)
             except OSError:
@@ -250,11 +276,11 @@ class FileTree(FileSource):
             .drop("uri")
         )
 
-    def _walk(self) -> Iterator[tuple[str, int | None]]:
-        """Depth first, so that only the folders along the way are held at once."""
-        waiting = [""]
-        while waiting:
-            folders = [waiting.pop() for _ in range(min(len(waiting), _FOLDERS_AT_ONCE))]
+    def _walk(self, waiting: list[str]) -> Iterator[tuple[str, int | None]]:
+        """The files of the first few folders, level by level. The next level stays `waiting`."""
+        seen = 0
+        while waiting and (seen := seen + len(waiting)) <= IN_TASKS_ABOVE:
+            folders = [waiting.pop() for _ in range(len(waiting))]
             listed = in_threads(self.files.entries, [self.root + folder for folder in folders])
             for folder, entries in zip(folders, listed):
                 if entries is None:
@@ -265,6 +291,40 @@ class FileTree(FileSource):
                     elif size is not None and fnmatchcase(name, self._pattern):
                         yield folder + name, size
 
+    def _levels(self, waiting: list[str]) -> Iterator[DataFrame]:
+        """The files in and below the `waiting` folders, of which tasks list one level at a time."""
+        if not (count := len(waiting)):
+            return
+        folders, pattern = self._gathered((folder, None) for folder in waiting), self._pattern
+        entries = FileColumns(self.spark, "place").entries()
+        matches = F.udf(lambda name: name is None or fnmatchcase(name, pattern), "boolean")
+        while count:
+            level = materialize(
+                self._dealt(folders, count)
+                .select("file_path", entries.alias("entries"))
+                .selectExpr("file_path", "entries IS NULL AS is_shut", "entries")
+                .selectExpr("file_path", "is_shut", "inline_outer(entries)")
+                .where("is_shut OR name IS NOT NULL")
+                .where(F.lit(True) if pattern == "*" else F.col("is_folder") | matches("name"))
+                .selectExpr(
+                    "concat_ws('', file_path, name, if(is_folder, '/', '')) AS file_path",
+                    "size AS size_bytes",
+                    "is_folder IS TRUE AS is_folder",
+                )
+            )
+            yield level.where("NOT is_folder").drop("is_folder")
+            folders = level.where("is_folder")
+            count = folders.count()
+
+    def _dealt(self, paths: DataFrame, count: int) -> DataFrame:
+        """The `file_path` and `place` of `count` files or folders, spread over the cluster."""
+        tasks = min(count, self.spark.sparkContext.defaultParallelism)
+        place = F.concat(F.lit(self.root), "file_path").alias("place")
+        return paths.repartition(tasks, "file_path").select("file_path", place)
+
+    def _gathered(self, files: Iterator[tuple[str, int | None]]) -> DataFrame:
+        return concatenated(map(self._listed, _chunks(files, _LISTED_AT_ONCE)))
+
     def _listed(self, files: list[tuple[str, int | None]]) -> DataFrame:
         schema = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64()})
         return local_table(self.spark, files, schema)

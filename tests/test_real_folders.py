@@ -94,6 +94,47 @@ def test_thousands_of_folders_are_read_in_bounded_batches(spark, tmp_path, outpu
     assert store.read("failures").count() == 1800
 
 
+def test_tasks_list_many_folders_and_read_their_headers(spark, tmp_path, output, monkeypatch):
+    listed, opened, entries, read_start = [], [], FileSystem.entries, FileSystem.read_start
+    monkeypatch.setattr(FileSystem, "entries", lambda fs, at: listed.append(at) or entries(fs, at))
+    monkeypatch.setattr(
+        FileSystem, "read_start", lambda fs, at, size: opened.append(at) or read_start(fs, at, size)
+    )
+    tree = {f"_{n}/.côte [1] 50%+/{NAME}": extract(A=n) for n in range(1, 41)}
+    root = write_files(tmp_path / "drop", tree | unreadable(f"bad/{NAME}", extract(A=9)))
+    store = summarize_folders(spark, root, output, WEEK)
+    assert_rows(store.read("summaries").select("bill"), zip(range(1, 41)))
+    assert_rows(store.read("failures"), [("bad", NAME, "unreadable")])
+    assert {at.partition("/drop/")[2] for at in listed if "/drop/" in at} == {""}
+    assert {at.partition("/drop/")[2] for at in opened} == {f"bad/{NAME}"}
+
+
+@pytest.mark.parametrize("pattern, listed_at_once", [("*", 1000), ("*.xlsx", 2)])
+def test_tasks_give_the_same_listing(spark, books, tmp_path, monkeypatch, pattern, listed_at_once):
+    write_files(tmp_path / "in", {"a/b/c/empty.xlsx": b"", "k=v/côte [1] 50%+/notes.txt": b"x"})
+    (tmp_path / "in" / "nothing").mkdir()
+    direct = files.FileTree(spark, books, pattern).listing().collect()
+    monkeypatch.setattr(files, "IN_TASKS_ABOVE", 1)
+    monkeypatch.setattr(files, "_LISTED_AT_ONCE", listed_at_once)
+    assert_rows(files.FileTree(spark, books, pattern).listing(), map(tuple, direct))
+
+
+def test_a_task_reports_a_folder_that_it_cannot_list(spark, tmp_path, monkeypatch):
+    gone = [f"gone {n}" for n in range(40)]
+    top = [(name, None) for name in gone]
+    monkeypatch.setattr(FileSystem, "entries", lambda fs, at: [] if "/gone " in at else top)
+    assert_rows(files.FileTree(spark, tmp_path).listing(), [(f"{name}/", None) for name in gone])
+
+
+def test_tasks_read_long_headers_whole(spark, tmp_path):
+    names = {f"{n}.csv": ["x" * 500 * n + "é", "last"] for n in range(40)}
+    texts = {path: "^".join(header).encode() + b"\n1^2" for path, header in names.items()}
+    root = write_files(tmp_path, texts)
+    rows = delimited.read_records(files.FileTree(spark, root), {"last": "last"})
+    assert dict(rows.where("NOT is_record").select("file_path", "header").collect()) == names
+    assert_rows(rows.where("is_record").select("last"), [("2",)] * 40)
+
+
 def test_a_table_of_files_is_archived_in_batches(spark, output):
     given = file_table(spark, {f"{n}/{NAME}": extract(Acme=n) for n in range(1, 4)})
     archive = ingest_archive(spark, given, output, files_per_commit=2).read("archive")

@@ -96,13 +96,17 @@ class Windows:
 
 
 def per_key(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Windows], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[DataFrame, Windows], DataFrame],
+    is_stored: bool = False,
 ) -> DataFrame:
     """Apply `compute`, which must treat each key's rows on their own, to ordinary and hot keys.
 
     Ordinary keys are shuffled once, for all the windows that `compute` uses. Hot ones are sliced.
+    The rows are read more than once, and so are checkpointed first unless their table `is_stored`.
     """
-    rows = materialize(rows)
+    rows = rows if is_stored else materialize(rows)
     hot = hot_keys(rows, keys)
     is_hot = F.hash(*keys).isin(list(hot))
     ordinary = compute(rows.where(~is_hot).repartition(*keys), Windows(tuple(keys), are_hot=False))

@@ -12,6 +12,9 @@
 | `chat` | Dialogues rendered from each participant's side, with loss masks |
 | `mixing` | Sources mixed to target weights, by systematic sampling |
 | `sharding` | Shards of even size, by sampled splitters |
+| `pii` | Personal data found and redacted, by a character LSTM with CRF transitions |
+| `prefix_trie` | The prefixes that conversations share, by range minima over sorted LCPs |
+| `manifest` | A Merkle manifest with a proof for every row, as a postorder append log |
 
-`queries` applies each of them to its table. Nothing else in the library depends on this package.
+`queries` has their production settings. Nothing else in the library depends on this package.
 """

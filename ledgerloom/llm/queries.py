@@ -22,8 +22,12 @@ from ledgerloom.llm.license_templates import BASE_PHRASES, NOTICES
 from ledgerloom.llm.licenses import scan_licenses
 from ledgerloom.llm.lines import drop_repeated_lines
 from ledgerloom.llm.mixing import Recipe, plan_mix
+from ledgerloom.llm.pii import find_personal_data
+from ledgerloom.llm.pii_labels import weak_labels
+from ledgerloom.llm.pii_patterns import KINDS
 from ledgerloom.llm.sharding import assign_shards
 from ledgerloom.llm.simhash import near_duplicate_groups
+from ledgerloom.llm.tagger_training import train_tagger
 from ledgerloom.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
 from ledgerloom.sources.filesystem import literal_path
 
@@ -146,3 +150,20 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's number of near duplicates, and the first vector of its group."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"), MIN_COSINE)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: the patterns' matches counted and hashed, and all spans."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    docs = read_table(spark, folder, "documents")
+    found = find_personal_data(docs, train_tagger(weak_labels(docs)))
+    return found.selectExpr("*", "filter(spans, s -> s.by_pattern) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+        "bigint(size(spans)) AS n_spans",
+    )

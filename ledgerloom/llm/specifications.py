@@ -66,3 +66,23 @@ SELECT doc_id, len(words) AS n_words, count(place) AS n_base,
     coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM texts LEFT JOIN places USING (doc_id) GROUP BY ALL
 """
+
+# The columns of `personal_data` that count the patterns' matches.
+PERSONAL_DATA_COUNTS = r"""
+WITH matches AS (
+    SELECT doc_id,
+        regexp_extract_all(text, '[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+') AS emails,
+        regexp_extract_all(text, '[0-9]+(\.[0-9]+){3}') AS addresses,
+        [regexp_extract_all(m, '[0-9]') FOR m IN regexp_extract_all(text, '[0-9]([ -]?[0-9])+')]
+            AS cards,
+        [regexp_extract_all(m, '[0-9]') FOR m IN regexp_extract_all(text, '\+[0-9][ ().0-9-]+[0-9]')]
+            AS phones
+    FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents))
+SELECT doc_id, len(emails) AS n_email,
+    len([a FOR a IN addresses IF list_max(split(a, '.')::DOUBLE[]) <= 255]) AS n_ip,
+    len([c FOR c IN cards IF len(c) BETWEEN 14 AND 19 AND list_sum(list_transform(
+        list_reverse(c)::INTEGER[], lambda d, n: if(n % 2 = 1, d, 2 * d % 10 + d // 5))) % 10 = 0])
+        AS n_card,
+    len([p FOR p IN phones IF len(p) BETWEEN 10 AND 15]) AS n_phone
+FROM matches
+"""

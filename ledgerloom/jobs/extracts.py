@@ -137,7 +137,8 @@ def _summarize_newest(
     folders = materialize(extracts.newest_extracts(source.listing()))
     chosen = source.only(folders.where("file_path IS NOT NULL"))
     files, vendors = summarize_extracts(chosen, days, *reading)
-    return folders.select("folder", "status").join(files, "folder", "left"), vendors
+    lines = extracts.with_file_columns(vendors).select("folder", "vendor", "file_name", *MEASURES)
+    return folders.select("folder", "status").join(files, "folder", "left"), lines
 
 
 def _describe_workbook(
@@ -161,6 +162,30 @@ def _describe_workbook(
     }
 
 
+def total_extracts(
+    spark: SparkSession,
+    root: Files,
+    output: str,
+    days: DateRange | None = None,
+    segment: Segment = DEFAULT_SEGMENT,
+    rules: tuple[Rule, ...] = STANDARD_RULES,
+    date_formats: tuple[str, ...] = (),
+) -> Store:
+    """The vendor `totals` of every extract under `root`, old or new, over `days` or all of them.
+
+    Each file is judged by its own bytes, and counts whole or not at all. `rejected` names the
+    others with their `reason`, and for an `unclosed_quote` the `quote_line` on which to mend it.
+    """
+    source = extracts.only_extracts(file_source(spark, root))
+    files, vendors = summarize_extracts(source, days, segment, rules, date_formats)
+    rejected = files.where("state != 'sound'").selectExpr("file_path", "state reason", "quote_line")
+    store = Store(spark, output)
+    with store.commit() as run:
+        run.replace("totals", vendors)
+        run.replace("rejected", rejected)
+    return store
+
+
 def ingest_archive(
     spark: SparkSession,
     root: Files,

@@ -23,13 +23,7 @@ from ledgerloom.operators.ledger import in_segment, is_kept, typed_ledger, with_
 from ledgerloom.scaling.staging import materialize
 from ledgerloom.settings import DEFAULT_SEGMENT, HEADER_OF_FIELD, DateRange, Segment
 from ledgerloom.sources.delimited import read_records
-from ledgerloom.sources.extracts import (
-    FILE_FACTS,
-    file_states,
-    only_extracts,
-    with_file_columns,
-    without_files,
-)
+from ledgerloom.sources.extracts import FILE_FACTS, file_states, only_extracts, without_files
 from ledgerloom.sources.files import FileSource
 
 _REPORTED = ("vendor_name", "gl_account", "txn_type")
@@ -44,7 +38,7 @@ class ExtractSummaries(NamedTuple):
 
 def summarize_extracts(
     source: FileSource,
-    days: DateRange,
+    days: DateRange | None,
     segment: Segment = DEFAULT_SEGMENT,
     rules: tuple[Rule, ...] = STANDARD_RULES,
     date_formats: tuple[str, ...] = (),
@@ -52,8 +46,9 @@ def summarize_extracts(
     """The vendor summary of every sound file in `source`, and what became of each file.
 
     Beside its state, a file has its `kept_rows`, the `undated_rows` among them, and for `days` its
-    `vendor_count` and the four measures over all its vendors.
+    `vendor_count` and the four measures over all its vendors. Without `days`, any day counts.
     """
+    in_days = days.holds() if days else F.isnotnull("txn_day")
 
     def by_vendor(records: DataFrame) -> DataFrame:
         # Every row has to be counted, so fields that can't matter are blanked instead of parsed.
@@ -62,7 +57,7 @@ def summarize_extracts(
             .transform(_only_if, "is_wanted", amount_value=L.parse_amount("amount"))
             .withColumn("is_kept", F.expr("amount_value != 0"))
             .transform(_only_if, "is_kept", txn_day=L.parse_day("txn_date", date_formats))
-            .withColumn("is_reported", days.holds() & F.isnotnull("vendor_name"))
+            .withColumn("is_reported", in_days & F.isnotnull("vendor_name"))
             .transform(_only_if, "is_reported", **{name: F.col(name) for name in _REPORTED})
             .transform(with_class, rules=rules)
         )
@@ -84,9 +79,7 @@ def summarize_extracts(
         *measure_sums(),
     ).transform(materialize)
     vendors = without_files(totals.where("vendor IS NOT NULL"), files.where("state != 'sound'"))
-    return ExtractSummaries(
-        files, with_file_columns(vendors).select("folder", "vendor", "file_name", *MEASURES)
-    )
+    return ExtractSummaries(files, vendors.select("file_path", "vendor", *MEASURES))
 
 
 def _only_if(rows: DataFrame, condition: str, **columns: Column) -> DataFrame:

@@ -72,6 +72,16 @@ def concatenated(parts: Iterable[DataFrame]) -> DataFrame:
     return first.sparkSession.read.schema(first.schema).parquet(folder)
 
 
+def of_unknown_size(rows: DataFrame) -> DataFrame:
+    """The same rows, for a step that makes far more of them, as reading does of a list of paths.
+
+    The planner would take that step's result for as small as its input, and might broadcast it. A
+    union with an empty table that has no statistics makes it wait for measured sizes instead.
+    """
+    spark = rows.sparkSession
+    return rows.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), rows.schema))
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, under: str | None = None) -> Iterator[str]:
     """A path that is new for this block, by default in the shared folder, and is removed after."""

@@ -1,51 +1,33 @@
-"""The records of caret-delimited text files, each read by its own header.
+"""The records of caret-delimited text files, each read by its own header and checked for quoting.
 
-Real files go through Spark's CSV source: their headers are looked at first, and files of equal
-width share a read. Files that are held as bytes in a column, which that source can't read, are cut
-up with two patterns. No Python runs on the records either way.
+Spark's CSV source is not used, because it can't tell a sound file from a damaged one: it takes all
+that follows an unclosed quote for one field, leaves the quotes in `"Acme" Inc`, and fails its whole
+job on a very wide record. A file comes whole, or line by line from Spark's text source if it is
+large, and both are then cut by the patterns of `quoting`, so a file's size changes no result.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Callable, Mapping
-from functools import reduce
-from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import functions as L
-from ledgerloom.functions.columns import evaluated_once, fence, remembered
-from ledgerloom.sources.files import FileSource, FileTree, RealFile, local_table
-from ledgerloom.sources.filesystem import literal_path
+from ledgerloom.functions.columns import aggregate, evaluated_once, fence, remembered
+from ledgerloom.scaling.joins import lookup_join
+from ledgerloom.scaling.running import Windows, greatest_before, per_key, running_max, running_sum
+from ledgerloom.scaling.staging import materialize, scratch_tables
+from ledgerloom.sources.files import FileSource, FileTree
+from ledgerloom.sources.quoting import has_single_quote, open_field, records_in, values_of
 
-# A larger file is worth a quick pass to see whether several tasks can share it.
-SPLIT_ABOVE_BYTES = 32 * 2**20
+# Several tasks share a larger file.
+SPLIT_ABOVE_BYTES = 16 * 2**20
 
-_START_BYTES_AT_ONCE = 32 * 2**20
+_LINE = ["file_path", "line_no"]
 
-# A quote opens only at the start of a field. Groups repeat possessively, so that a field of any
-# length is matched without backtracking or recursion.
-_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
-_OPENING_QUOTE = r'"(?<![^\^\n]")'
-_RECORD = rf'(?:[^"\r\n]+|\r(?!\n)|{_OPENING_QUOTE}{_INSIDE_QUOTES}"?|")++'
-_FIELD = rf'((?:"{_INSIDE_QUOTES}")?+[^\^]*)\^'
-_QUOTED = rf'^"({_INSIDE_QUOTES})"?'
-_ALL_QUOTES_CLOSED = rf'^(?:[^"]+|{_OPENING_QUOTE}{_INSIDE_QUOTES}"|"(?<=[^\^\n]"))*+\z'
-
-# With a fixed line separator, line breaks inside quotes stay as they are written.
-_CSV = {"sep": "^", "escape": '"', "lineSep": "\n", "header": True}
-
-# Columns to make, each from the field under a header or at a place counted from 0.
-Fields = Mapping[str, str | int]
-
-
-class Header(NamedTuple):
-    names: list[str]
-    follows_blank_line: bool
+# Columns to make, each from the field under a header. None stands for all fields, as `values`.
+Fields = Mapping[str, str] | None
 
 
 def read_records(
@@ -59,170 +41,171 @@ def read_records(
     A record `is_record`, has its `file_path` and the `fields`, and `is_overlong` if it has a filled
     field beyond the header. A field is null if it is missing, if the record is too short for it, or
     if the file has no such header. A file's own row has its `header` instead, which is empty if it
-    has none, and null if it can't be read. `then` must treat each file on its own.
+    has none, and null if it can't be read. If the file ends inside quotes, that row also has the
+    `quote_line` on which they open, and the unfinished record is left out. `then` must treat each
+    file on its own.
     """
-    if isinstance(source, FileTree):
-        return source.scan(lambda files, failed: then(_from_files(source, files, failed, fields)))
-    return source.read(lambda files: then(_from_bytes(files, fields)), stored)
 
+    def whole(files: DataFrame) -> DataFrame:
+        return then(_with_fields(_from_bytes(files, fields), fields))
 
-def read_header(tree: FileTree, path: str) -> Header:
-    """A real file's first record, from no more of the file than it takes."""
-    return _read_headers(tree, [path])[path]
+    def by_line(lines: DataFrame) -> DataFrame:
+        with scratch_tables(source.spark) as keep:
+            records = _from_lines(keep(_with_quoting(lines)), fields)
+            return materialize(then(_with_fields(records, fields)))
 
+    is_large = F.expr(f"size_bytes > {SPLIT_ABOVE_BYTES} IS TRUE")
+    if not isinstance(source, FileTree) or source.listing().where(is_large).isEmpty():
+        return source.read(whole, stored)
+    small = source.where(~is_large).read(whole)
+    return small.unionByName(source.where(is_large).read_lines(by_line))
 
-def _read_headers(tree: FileTree, paths: list[str]) -> dict[str, Header]:
-    headers, wanted = {}, 1024
-    while waiting := [path for path in paths if path not in headers]:
-        at_once = max(_START_BYTES_AT_ONCE // wanted, 1)
-        for n in range(0, len(waiting), at_once):
-            for path, start in tree.starts(waiting[n : n + at_once], wanted).items():
-                text = start.decode("utf-8-sig", "replace")
-                record = re.search(_RECORD, text)
-                if len(start) < wanted or record and record.end() < len(text):
-                    headers[path] = _header(record)
-        wanted *= 16
-    return headers
 
-
-def _header(record: re.Match | None) -> Header:
-    names = [
-        re.sub(_QUOTED, lambda quoted: quoted[1].replace('""', '"'), field)
-        for field in re.findall(_FIELD, record[0] + "^" if record else "")
-    ]
-    return Header(names, bool(record and record.start()))
-
-
-def _from_files(
-    tree: FileTree, files: list[RealFile], failed: list[str], fields: Fields
-) -> DataFrame:
-    by_path = _read_headers(tree, [file.path for file in files])
-    headers = {file: by_path[file.path] for file in files}
-    by_line = _splittable(tree, [file for file in files if file.size > SPLIT_ABOVE_BYTES])
-    reads = defaultdict(dict)
-    for file, header in headers.items():
-        if header.names:
-            reads[len(header.names), file.path in by_line][file] = header
-    own_rows = local_table(
-        tree.spark,
-        [(file.path, headers[file].names) for file in files] + [(path, None) for path in failed],
-        pa.schema({"file_path": pa.string(), "header": pa.list_(pa.string())}),
-    ).selectExpr(
-        "*", "false AS is_record", "false AS is_overlong", *(f"string(NULL) AS {f}" for f in fields)
+def _from_bytes(files: DataFrame, fields: Fields) -> DataFrame:
+    """Each `record` of whole files, beside the columns of `_with_header`."""
+    text = F.col("file_bytes").cast("string")
+    records = records_in(F.regexp_replace(text, r"^\x{FEFF}", ""))
+    rest = open_field(F.try_element_at("records", F.lit(-1)))
+    quote_line = F.regexp_count(text, F.lit("\n")) - F.regexp_count(rest, F.lit("\n")) + 1
+    # The generators keep later steps from redoing a file's work for each of its records.
+    return (
+        files.withColumn("records", evaluated_once(records))
+        .withColumn("quote_line", evaluated_once(F.when(rest != "", quote_line.cast("bigint"))))
+        .selectExpr("*", "size(records) - int(quote_line IS NOT NULL) AS closed")
+        .selectExpr("* EXCEPT (file_bytes)", "if(closed > 0, records[0], NULL) AS first_record")
+        .transform(_with_header, fields)
+        .selectExpr("* EXCEPT (records)", "posexplode_outer(slice(records, 1, closed)) (n, record)")
+        .withColumn("is_record", F.expr("n > 0 IS TRUE"))
     )
-    records = (_read_csv(tree, files, *shape, fields) for shape, files in reads.items())
-    return _with_missing_as_null(reduce(DataFrame.unionByName, records, own_rows), fields)
 
 
-def _splittable(tree: FileTree, files: list[RealFile]) -> set[str]:
-    """The files that read the same line by line: none has a line that Spark would cut or skip."""
-    if not files:
-        return set()
-    lines = tree.spark.read.text([literal_path(file.place) for file in files], lineSep="\n")
-    is_open = F.contains("value", F.lit('"')) & ~F.col("value").rlike(_ALL_QUOTES_CLOSED)
-    awkward = lines.where(is_open | F.col("value").rlike(r"^(?!\r\z)[\x00- ]++\z"))
-    refused = tree.named(awkward, files).select("file_path").distinct().collect()
-    return {file.path for file in files} - {path for (path,) in refused}
+def _with_header(files: DataFrame, fields: Fields) -> DataFrame:
+    """Turn each file's `first_record` into its `header`, its `width` and its fields' places."""
+    header = evaluated_once(F.coalesce(values_of("first_record"), F.array()))
+    facts = {"width": F.size("header")} | {n: _place_of(h) for n, h in (fields or {}).items()}
+    return fence(files.withColumn("header", header).withColumns(facts).drop("first_record"), facts)
 
 
-def _read_csv(
-    tree: FileTree, headers: dict[RealFile, Header], width: int, by_line: bool, fields: Fields
-) -> DataFrame:
-    """The records of files of one width. Those with more or fewer fields come as raw text too."""
-    columns = [f"c{n}" for n in range(width)]
-    scan = tree.spark.read.csv(
-        [literal_path(file.place) for file in headers],
-        ", ".join(f"{name} string" for name in (*columns, "ragged")),
-        multiLine=not by_line,
-        columnNameOfCorruptRecord="ragged",
-        **_CSV,
+@remembered
+def _place_of(header: str) -> Column:
+    return (F.array_position("header", header) - 1).cast("int")
+
+
+def _with_fields(rows: DataFrame, fields: Fields) -> DataFrame:
+    surplus = "array_join(slice(values, width + 1, size(values)), '')"
+    picked = ["values"] if fields is None else [f"get(values, {n}) AS {n}" for n in fields]
+    split = rows.withColumn("values", F.when(F.col("is_record"), values_of("record"))).selectExpr(
+        "file_path",
+        "if(is_record OR read_error IS NOT NULL, NULL, header) AS header",
+        "if(is_record, NULL, quote_line) AS quote_line",
+        "is_record",
+        f"(size(values) > width AND {surplus} != '') IS TRUE AS is_overlong",
+        *picked,
+    )
+    if not fields:
+        return split
+    return fence(split.withColumns({name: L.null_if_missing(name) for name in fields}), fields)
+
+
+def _with_quoting(lines: DataFrame) -> DataFrame:
+    """Add whether each line would end inside quotes if it began outside (`opens`) or inside."""
+    line = F.col("line")
+    return fence(lines.withColumn("is_turn", has_single_quote(line)), ["is_turn"]).withColumns(
+        {
+            "is_filled": ~line.isin("", "\r"),
+            "opens": F.col("is_turn") & (open_field(line) != ""),
+            "stays_open": ~F.col("is_turn") | (open_field(F.concat(F.lit('"'), line)) != ""),
+        }
     )
-    # Spark may take a blank line for the header, and then gives the header as a record.
-    strays = [
-        "^".join(filter(None, header.names)) if header.follows_blank_line else None
-        for header in headers.values()
-    ]
-    facts = {"stray_header": pa.array(strays, pa.string())}
-    for name, field in fields.items():
-        facts[name] = pa.array([_number_in(h.names, field) for h in headers.values()], pa.int32())
-    listed = ", ".join(columns)
-    is_blank = r"c0 <=> '\r'" + (" AND length(ragged) <= 1 IS TRUE" if width > 1 else "")
-    is_stray = rf"nvl2(stray_header, stray_header = btrim(concat_ws('^', {listed}), '\r'), false)"
-    has_surplus = rf'^(?>{_FIELD}){{{width}}}(?:(?:"")?\^)*+(?!(?:"")?\r?\z)'
-
-    def field(name: str) -> Column:
-        """A record's last field still has the carriage return of a CRLF."""
-        text = f"elt({name}, {listed})"
-        has_return = rf"({name} = {width} OR ragged IS NOT NULL) AND endswith({text}, '\r')"
-        return F.expr(f"if({has_return}, left({text}, length({text}) - 1), {text}) AS {name}")
 
-    return (
-        tree.named(scan, list(headers), **facts)
-        .withColumn("is_no_record", evaluated_once(F.expr(f"{is_blank} OR {is_stray}")))
-        .where("NOT is_no_record")
-        .select(
+
+def _from_lines(stored: DataFrame, fields: Fields) -> DataFrame:
+    """The same as `_from_bytes`, from one batch's lines. Only those of broken records are moved."""
+    lines, blocks = _numbered(stored.where("line IS NOT NULL").drop("read_error"))
+    turns = lines.where("is_turn AND has_open_line").select(*_LINE, "opens", "stays_open")
+    turns = materialize(per_key(turns, ["file_path"], _follow_quotes))
+
+    # The lines of each record that has several, and of each header, with the line that starts it.
+    passed = "sequence(if(before.ends_inside, before.line_no + 1, line_no), line_no)"
+    pieces = turns.selectExpr("file_path", f"explode({passed}) AS line_no", "start")
+    first_lines = blocks.selectExpr("file_path", "header_line AS line_no").distinct()
+    pieces = materialize(pieces.union(first_lines.select("*", "line_no")).distinct())
+    joined = aggregate(
+        lookup_join(lines.select(*_LINE, "line"), pieces, _LINE),
+        ["file_path", "start AS line_no"],
+        r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS line",
+    ).transform(materialize)
+
+    record = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+    last_turns = aggregate(turns, ["file_path"], "max(struct(line_no, ends_inside, start)) AS last")
+    files = (
+        stored.where("line IS NULL")
+        .select("file_path", "read_error")
+        .join(joined.join(first_lines, _LINE), "file_path", "left")
+        .join(last_turns.where("last.ends_inside"), "file_path", "left")
+        .selectExpr(
             "file_path",
-            F.lit(None).alias("header"),
-            F.lit(True).alias("is_record"),
-            F.coalesce(F.col("ragged").rlike(has_surplus), F.lit(False)).alias("is_overlong"),
-            *map(field, fields),
+            "read_error",
+            "line_no AS header_line",
+            "last.line_no AS quote_line",
+            "last.start AS unfinished_line",
+            f"if(line_no = last.start, NULL, {record}) AS first_record",
         )
-        .transform(fence, fields)
+        .transform(_with_header, fields)
+        .transform(materialize)
+    )
+    filled = lines.where("is_filled").select(*_LINE, "line")
+    single = lookup_join(filled, pieces, _LINE, "left_anti")
+    return (
+        single.unionByName(joined)
+        # One narrow row for each file of the batch.
+        .join(F.broadcast(files.drop("header")), "file_path")
+        .where("line_no > header_line AND line_no >= unfinished_line IS NOT TRUE")
+        .selectExpr("*", f"{record} AS record", "true AS is_record")
+        .unionByName(files.withColumn("is_record", F.lit(False)), allowMissingColumns=True)
     )
 
 
-def _from_bytes(files: DataFrame, fields: Fields) -> DataFrame:
-    """The generators keep later steps from redoing a file's work for each of its records."""
-    text = F.regexp_replace(F.col("file_bytes").cast("string"), r"^\x{FEFF}", "")
-    records = F.coalesce(F.regexp_extract_all(text, F.lit(_RECORD), 0), F.array())
-    surplus = "array_join(slice(values, size(header) + 1, size(values)), '')"
-    places = {name: _place_of(field) for name, field in fields.items()}
-    return (
-        files.select("file_path", "is_unreadable", evaluated_once(records).alias("records"))
-        .withColumn("record", F.get("records", 0))
-        .withColumn("header", evaluated_once(F.coalesce(_values("record"), F.array())))
-        .withColumns(places)
-        .transform(fence, places)
-        .selectExpr("* EXCEPT (record, records)", "posexplode_outer(records) AS (number, record)")
-        .withColumn("is_record", F.expr("number > 0 IS TRUE"))
-        .withColumn("values", F.when(F.col("is_record"), _values("record")))
-        .select(
+def _numbered(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines with their `line_no`, and their blocks. Both have their file's `header_line`."""
+    of_file = "OVER (PARTITION BY file_path)"
+    blocks = (
+        aggregate(
+            lines,
+            ["file_path", "block"],
+            "count(*) AS size",
+            "max(arrival) AS last",
+            "min(arrival) FILTER (WHERE is_filled) AS first_filled",
+            "any(opens) AS opens",
+        )
+        .selectExpr("*", "sum(size) OVER (PARTITION BY file_path ORDER BY block) - last AS shift")
+        .selectExpr(
             "file_path",
-            F.expr("if(is_record OR is_unreadable, NULL, header) AS header"),
-            "is_record",
-            F.expr(f"(size(values) > size(header) AND {surplus} != '') IS TRUE AS is_overlong"),
-            *(F.expr(f"get(values, {name}) AS {name}") for name in fields),
+            "block",
+            "shift",
+            f"min(first_filled + shift) {of_file} AS header_line",
+            f"any(opens) {of_file} AS has_open_line",
         )
-        .transform(_with_missing_as_null, fields)
+        .transform(materialize)
     )
+    placed = lookup_join(lines, blocks, ["file_path", "block"])
+    return placed.withColumn("line_no", F.expr("arrival + shift")), blocks
 
 
-def _with_missing_as_null(rows: DataFrame, fields: Fields) -> DataFrame:
-    return fence(rows.withColumns({name: L.null_if_missing(name) for name in fields}), fields)
+def _follow_quotes(turns: DataFrame, windows: Windows) -> DataFrame:
+    """Those lines with single quotes that begin or end inside quotes, and their records' `start`.
 
-
-def _number_in(names: list[str], field: str | int) -> int | None:
-    """Which of a header's fields this is, counted from 1."""
-    if isinstance(field, int):
-        return field + 1
-    return names.index(field) + 1 if field in names else None
-
-
-@remembered
-def _place_of(field: str | int) -> Column:
-    if isinstance(field, int):
-        return F.lit(field)
-    return (F.array_position("header", field) - 1).cast("int")
-
-
-@remembered
-def _values(record: Column | str) -> Column:
-    """A record's fields, unquoted. Most records have no quotes, and take a plain split."""
-    raw = F.regexp_extract_all(F.concat(record, F.lit("^")), F.lit(_FIELD), 1)
-    has_quotes = F.contains(record, F.lit('"'))
-    return F.when(has_quotes, F.transform(raw, _unquoted)).otherwise(F.split(record, r"\^"))
-
-
-def _unquoted(field: Column) -> Column:
-    unescaped = F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+    Some lines end in the same state however they begin. After the last such line, the state
+    depends only on how many lines have swapped it since.
+    """
+    swaps = running_sum("int(opens AND NOT stays_open)")
+    settled = running_max("if(opens = stays_open, struct(line_no, swaps + int(opens) AS n), NULL)")
+    rows = windows.running(turns, ["line_no"], swaps=swaps)
+    rows = windows.running(rows, ["line_no"], settled=settled).selectExpr(
+        *_LINE, "(swaps + zeroifnull(settled.n)) % 2 = 1 AS ends_inside"
+    )
+    before = greatest_before("struct(line_no, ends_inside)")
+    rows = windows.running(rows, ["line_no"], before=before)
+    start = running_max("if(before.ends_inside, NULL, line_no)")
+    broken = rows.where("ends_inside OR before.ends_inside")
+    return windows.running(broken, ["line_no"], start=start)

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import functions as L
-from ledgerloom.functions.columns import aggregate
+from ledgerloom.functions.columns import aggregate, evaluated_once
 from ledgerloom.scaling.joins import lookup_join
 from ledgerloom.scaling.running import Windows, greatest_before, per_key, row_number
 from ledgerloom.scaling.staging import materialize
 from ledgerloom.settings import FILE_HEADERS, HEADER_OF_FIELD
-from ledgerloom.sources.delimited import read_header, read_records
+from ledgerloom.sources.delimited import read_records
 from ledgerloom.sources.files import FileSource, FileTree
 
 ALL_HEADERS = {**HEADER_OF_FIELD, "doc_number": "Document Number", "memo": "Memo"}
@@ -23,6 +23,7 @@ FILE_COLUMNS = ("file_path", "folder", "file_name", "snapshot_ts")
 FILE_FACTS = (
     "count_if(is_record) AS record_count",
     "count_if(is_overlong) AS overlong_records",
+    "max(quote_line) AS quote_line",
 )
 
 # Why a file of `file_states` can't be used as a snapshot; null if it can.
@@ -34,7 +35,7 @@ class ImpossibleStampError(ValueError):
 
 
 class UnreadableExtractError(ValueError):
-    """An extract has no header, or a record with more fields than its header."""
+    """An extract has no header, ends inside quotes, or has a record wider than its header."""
 
 
 def with_file_columns(files: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def file_states(facts: DataFrame, *totals: str) -> DataFrame:
     """One row per file, from its rows grouped by `file_path`, `header` and any further keys.
 
     It has the file's columns, its `FILE_FACTS`, any further `totals`, its `absent_headers` and its
-    `state`: `unreadable`, `empty`, `overlong`, `incomplete` or `sound`.
+    `state`: `unreadable`, `unclosed_quote`, `empty`, `overlong`, `incomplete` or `sound`.
     """
     files = aggregate(
         facts,
@@ -105,15 +106,16 @@ def file_states(facts: DataFrame, *totals: str) -> DataFrame:
         "max(header) AS header",
         "sum(record_count) AS record_count",
         "sum(overlong_records) AS overlong_records",
+        "max(quote_line) AS quote_line",
         *totals,
     )
     absent = f"array_except(array{tuple(sorted(FILE_HEADERS.names))}, header)"
     return with_file_columns(files).selectExpr(
         "*",
         f"{absent} AS absent_headers",
-        f"""CASE WHEN header IS NULL THEN 'unreadable' WHEN size(header) = 0 THEN 'empty'
-                 WHEN overlong_records > 0 THEN 'overlong' WHEN size({absent}) > 0 THEN 'incomplete'
-                 ELSE 'sound' END AS state""",
+        f"""CASE WHEN header IS NULL THEN 'unreadable' WHEN quote_line > 0 THEN 'unclosed_quote'
+                 WHEN size(header) = 0 THEN 'empty' WHEN overlong_records > 0 THEN 'overlong'
+                 WHEN size({absent}) > 0 THEN 'incomplete' ELSE 'sound' END AS state""",
     )
 
 
@@ -148,10 +150,10 @@ def audit_extracts(source: FileSource) -> DataFrame:
 
 
 def load_extracts(source: FileSource) -> DataFrame:
-    """The records of all the extracts in a source, as text. Empty and overlong files give none."""
+    """The records of all the sound or merely incomplete extracts in a source, as text."""
     rows = read_records(only_extracts(source), ALL_HEADERS, stored=True)
-    records = without_files(rows.where("is_record"), rows.where("is_overlong"))
-    return records.select("file_path", *ALL_HEADERS)
+    faults = rows.where("is_overlong OR quote_line IS NOT NULL")
+    return without_files(rows.where("is_record"), faults).select("file_path", *ALL_HEADERS)
 
 
 def load_latest_extracts(source: FileSource) -> DataFrame:
@@ -165,20 +167,21 @@ def scan_extract(spark: SparkSession, path: str | PathLike) -> DataFrame:
 
     Raises FileNotFoundError, PermissionError or UnreadableExtractError.
     """
-    source = FileTree.of_file(spark, path)
-    header = read_header(source, source.listing().first().file_path).names
-    if not header:
-        raise UnreadableExtractError(f"{path} has no header")
-    places = {f"field_{n}": n for n in range(len(header))}
-    rows = read_records(source, places)
+    rows = read_records(FileTree.of_file(spark, path), None)
     file = file_states(count_records(rows)).first()
     if file.state == "unreadable":
-        raise PermissionError(f"{path} can't be read to its end")
-    if file.state == "overlong":
-        raise UnreadableExtractError(
-            f"{path} has {file.overlong_records} record(s) with more fields than its header"
-        )
-    return rows.where("is_record").select(*places).toDF(*_column_names(header))
+        raise PermissionError(f"{path} is locked, or can't be read to its end")
+    faults = {
+        "unclosed_quote": f"has a quote that opens on line {file.quote_line} and never closes",
+        "empty": "has no header",
+        "overlong": f"has {file.overlong_records} record(s) with more fields than its header",
+    }
+    if file.state in faults:
+        raise UnreadableExtractError(f"{path} {faults[file.state]}")
+    values = evaluated_once(F.transform("values", lambda value: L.null_if_missing(value)))
+    records = rows.where("is_record").select(values.alias("values"))
+    fields = (f"get(values, {place})" for place in range(len(file.header)))
+    return records.selectExpr(*fields).toDF(*_column_names(file.header))
 
 
 def load_latest_extract(spark: SparkSession, folder: str | PathLike) -> tuple[DataFrame, str]:

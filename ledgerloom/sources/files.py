@@ -7,25 +7,17 @@ no other.
 
 from __future__ import annotations
 
-import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Sequence
 from copy import copy
-from fnmatch import fnmatchcase
-from functools import reduce
-from itertools import islice
 from math import ceil
 from os import PathLike
-from typing import NamedTuple, Self
-from urllib.parse import unquote
+from typing import Self
 
-import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom import functions as L
 from ledgerloom.scaling.joins import broadcast_if_small
 from ledgerloom.scaling.running import row_number, with_running
 from ledgerloom.scaling.staging import (
@@ -34,37 +26,18 @@ from ledgerloom.scaling.staging import (
     scratch_folder,
     tasks_for_small_scan,
 )
-from ledgerloom.sources.file_columns import FileColumns
-from ledgerloom.sources.filesystem import FileSystem, literal_path
+from ledgerloom.sources.arrow_folder import ArrowFolder
+from ledgerloom.sources.filesystem import FileSystem
+from ledgerloom.sources.folders import LISTING, Folder, local_table
+from ledgerloom.sources.hadoop_folder import HadoopFolder
 
 # Spark's readers take their paths as a list, and get at most this many at a time.
 FILES_PER_READ = 20_000
+LARGE_FILES_PER_READ = 1_000
 
-# Up to this many folders or files are looked at directly, which is quicker than starting a job.
-IN_TASKS_ABOVE = 32
-
-_LISTED_AT_ONCE = 200_000
-_THREADS = 16
 _BROADCAST_PATHS = 500_000
 _BYTES_PER_TASK = 100_000
 
-_SCHEME = r"^[A-Za-z][\w+.-]*:(//[^/]*)?"
-_CONTENTS = pa.schema(
-    {"file_path": pa.string(), "file_bytes": pa.binary(), "is_unreadable": pa.bool_()}
-)
-
-
-class RealFile(NamedTuple):
-    """A file by its `path` in a tree, and the `place` at which Spark can read it."""
-
-    path: str
-    size: int
-    place: str
-
-
-# Makes a table of some files, and of the paths of those that can't be read.
-Reader = Callable[[list[RealFile], list[str]], DataFrame]
-
 
 class FileSource(ABC):
     """A set of files."""
@@ -75,9 +48,13 @@ class FileSource(ABC):
     def listing(self) -> DataFrame:
         """`file_path` and `size_bytes` of every file."""
 
+    @abstractmethod
+    def changes(self) -> DataFrame:
+        """`file_path` and `modified_at`, null if unknown, of at least the listed files."""
+
     @abstractmethod
     def read(self, decode: Callable[[DataFrame], DataFrame], stored: bool = False) -> DataFrame:
-        """What `decode` makes of the files' `file_path`, `file_bytes` and `is_unreadable`.
+        """What `decode` makes of the files' `file_path`, `file_bytes` and `read_error`.
 
         It must treat each file on its own. A `stored` result can be read again at little cost.
         """
@@ -117,11 +94,11 @@ class FileTable(FileSource):
     """Files in a DataFrame with `file_path` and `file_bytes`, which is null for a lost file."""
 
     def __init__(self, files: DataFrame) -> None:
-        self.spark = files.sparkSession
+        self.spark, self._given = files.sparkSession, files
         self._files = self._listing = files.selectExpr(
             "file_path",
             "file_bytes",
-            "is_unreadable" if "is_unreadable" in files.columns else "false AS is_unreadable",
+            "read_error" if "read_error" in files.columns else "string(NULL) AS read_error",
             "bigint(length(file_bytes)) AS size_bytes",
         )
         self._tasks = tasks_for_small_scan(files, _BYTES_PER_TASK)
@@ -129,6 +106,10 @@ class FileTable(FileSource):
     def listing(self) -> DataFrame:
         return self._listing.select("file_path", "size_bytes")
 
+    def changes(self) -> DataFrame:
+        when = "modified_at" if "modified_at" in self._given.columns else "NULL"
+        return self._given.selectExpr("file_path", f"CAST({when} AS timestamp_ntz) AS modified_at")
+
     def read(self, decode: Callable[[DataFrame], DataFrame], stored: bool = False) -> DataFrame:
         files = self._files.drop("size_bytes")
         decoded = decode(files.repartition(self._tasks, "file_path") if self._tasks else files)
@@ -154,20 +135,24 @@ class FileTable(FileSource):
 
 
 class FileTree(FileSource):
-    """The files below a real folder whose names match `pattern`, by their paths relative to it.
+    """The files below a real folder, by their paths relative to it.
 
-    No name is hidden, though Spark's own listing would skip those that start with a dot or an
-    underscore. A folder that can't be listed shows as a file with an empty name and no size.
+    Only those count in whose names the regular expression `pattern` is found. No name is hidden,
+    though Spark's own listing would skip those that start with a dot or an underscore. A folder
+    that can't be listed shows as a file with an empty name and no size. Times are in UTC.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str | PathLike, pattern: str = "*", recursive: bool = True
+        self, spark: SparkSession, root: str | PathLike, pattern: str = "", recursive: bool = True
     ) -> None:
-        self.spark, self.files = spark, FileSystem(spark, root)
-        self.root = self.files.qualified(root).rstrip("/") + "/"
-        if not self.files.is_folder(self.root):
+        files = FileSystem(spark, root)
+        self.spark, self.root = spark, files.qualified(root).rstrip("/") + "/"
+        if not files.is_folder(self.root):
             raise FileNotFoundError(f"no such folder: {root}")
-        self._pattern, self._recursive, self._listing = pattern, recursive, None
+        self._hadoop = HadoopFolder(spark, self.root)
+        self._folder: Folder = ArrowFolder.if_reachable(spark, self.root) or self._hadoop
+        self._pattern, self._recursive = pattern, recursive
+        self._found = self._wanted = None
 
     @classmethod
     def of_file(cls, spark: SparkSession, path: str | PathLike) -> Self:
@@ -175,186 +160,67 @@ class FileTree(FileSource):
         files = FileSystem(spark, path)
         folder, _, name = files.qualified(path).rpartition("/")
         tree = cls(spark, folder + "/")
-        return tree.only(tree._listed([(name, files.size(tree.root + name))]))
+        tree._found = local_table(spark, [tuple(files.entry(tree.root + name))], LISTING)
+        return tree
+
+    @classmethod
+    def made_at(cls, spark: SparkSession, root: str) -> Self:
+        """A folder to `save` files in, which need not be there yet."""
+        FileSystem(spark, root).make_folder(root)
+        return cls(spark, root)
 
     def listing(self) -> DataFrame:
-        if self._listing is None:
-            waiting = [""]
-            parts = [self._gathered(self._walk(waiting)), *self._levels(waiting)]
-            # A long listing is written out, so that the planner knows its true size.
-            is_long = len(parts) > 1 and reduce(DataFrame.union, parts).count() > _LISTED_AT_ONCE
-            self._listing = concatenated(parts) if is_long else reduce(DataFrame.union, parts)
-        return self._listing
+        listed = self._walk() if self._wanted is None else self._wanted
+        return listed.select("file_path", "size_bytes")
+
+    def changes(self) -> DataFrame:
+        when = "timestampadd(MILLISECOND, modified, TIMESTAMP_NTZ '1970-01-01')"
+        return self._walk().selectExpr("file_path", f"{when} AS modified_at")
 
     def read(self, decode: Callable[[DataFrame], DataFrame], stored: bool = False) -> DataFrame:
-        return self.scan(lambda files, failed: decode(self._contents(files, failed)))
+        def compute(files: DataFrame) -> DataFrame:
+            return materialize(decode(files))
+
+        batches = self.batches(FILES_PER_READ) if self._folder is self._hadoop else [self]
+        return concatenated(self._folder.read(batch.listing(), compute) for batch in batches)
+
+    def read_lines(self, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The tables that `compute` makes, and stores, from the lines of batches of the files.
+
+        Several tasks share a large file. Each `line` has its `file_path`, the first byte of its
+        `block`, and an `arrival` number that is one more than that of the line before it there.
+        Each file also has a row with no line and with its `read_error`.
+        """
+        batches = self.batches(LARGE_FILES_PER_READ)
+        return concatenated(self._hadoop.read_lines(batch.listing(), compute) for batch in batches)
+
+    def save(self, files: DataFrame) -> DataFrame:
+        """Write the `file_bytes` of each `file_path`, whole or not at all, replacing no file.
+
+        Returns the `file_path` and `write_error` of those that the store refused.
+        """
+        return self._folder.save(files.select("file_path", "file_bytes"))
 
     def only(self, wanted: DataFrame) -> Self:
         narrowed = copy(self)
-        narrowed._listing = wanted.select("file_path", "size_bytes")
+        narrowed._wanted = wanted
         return narrowed
 
-    def scan(self, reader: Reader) -> DataFrame:
-        """The stored results of `reader`, over all the files in bounded batches."""
-        with scratch_folder(self.spark) as scratch:
-            batches = self.batches(FILES_PER_READ)
-            return concatenated(batch._scan_batch(reader, scratch) for batch in batches)
-
-    def starts(self, paths: Sequence[str], size: int) -> dict[str, bytes]:
-        """Up to `size` bytes from the start of each file of a batch. Raises OSError."""
-        starts = self._starts_in_tasks(paths, size)
-        rest = [path for path in paths if path not in starts]
-        read = in_threads(lambda path: self.files.read_start(self.root + path, size), rest)
-        return starts | dict(zip(rest, read))
-
-    def _starts_in_tasks(self, paths: Sequence[str], size: int) -> dict[str, bytes]:
-        """The starts of the files that open, or none if the files are too few to be worth a job."""
-        if len(paths) <= IN_TASKS_ABOVE:
-            return {}
-        files = self._dealt(self._listed([(path, None) for path in paths]), len(paths))
-        column = FileColumns(self.spark, "place").start(size)
-        read = files.select("file_path", column.alias("start"))
-        return {path: bytes(start) for path, start in read.collect() if start is not None}
-
-    def _scan_batch(self, reader: Reader, scratch: str) -> DataFrame:
-        """Try again without the files that fail. Spark's own skipping would keep half a file."""
-        listed = self.listing().collect()
-        sizes = {path: size for path, size in listed if size is not None}
-        failed = [path for path, size in listed if size is None]
-
-        def located(path: str) -> RealFile:
-            """Spark opens no file with a hidden name, so it gets a copy of such a one."""
-            place = self.root + path
-            if path.rpartition("/")[2].startswith(("_", ".")):
-                place = self.files.copy_into(place, scratch)
-            return RealFile(path, sizes[path], place)
-
-        while True:
-            try:
-                return materialize(reader(in_threads(located, sizes), failed))
-            except (OSError, Py4JJavaError, PySparkException) as error:
-                culprits = self._culprits(list(sizes), unquote(str(error)), str(error))
-                if not culprits:
-                    raise
-            failed += culprits
-            sizes = {path: size for path, size in sizes.items() if path not in culprits}
-
-    def _culprits(self, paths: list[str], *messages: str) -> set[str]:
-        """The files that won't open, and those named in the messages that fail further on."""
-        root, opened = re.sub(_SCHEME, "", self.root), self._starts_in_tasks(paths, 1)
-
-        def fails(path: str) -> bool:
-            is_named = any(root + path in message for message in messages)
-            if path in opened and not is_named:
-                return False
-            try:
-                self.files.check_readable(self.root + path, throughout=is_named)
-            except OSError:
-                return True
-            return False
-
-        return {path for path, failed in zip(paths, in_threads(fails, paths)) if failed}
-
-    def _contents(self, files: list[RealFile], failed: list[str]) -> DataFrame:
-        # Spark's scan gives no row for an empty file.
-        known = [(file.path, b"", False) for file in files if not file.size]
-        contents = local_table(self.spark, known + [(p, None, True) for p in failed], _CONTENTS)
-        if not (filled := [file for file in files if file.size]):
-            return contents
-        scan = self.spark.read.load([literal_path(file.place) for file in filled], "binaryFile")
-        return contents.union(self.named(scan, filled).selectExpr("file_path", "content", "false"))
-
-    def named(self, scan: DataFrame, files: Sequence[RealFile], **facts: pa.Array) -> DataFrame:
-        """Give each row of a scan of one batch's `files` its `file_path` and its file's `facts`."""
-        uris = in_threads(self.files.uri, [file.place for file in files])
-        paths = [file.path for file in files]
-        known = self.spark.createDataFrame(pa.table({"uri": uris, "file_path": paths, **facts}))
-        located = scan.selectExpr("*", "_metadata.file_path AS uri")
-        return (
-            located.join(F.broadcast(known), "uri", "left")
-            .withColumn("file_path", F.expr("nvl(file_path, raise_error('not listed: ' || uri))"))
-            .drop("uri")
-        )
-
-    def _walk(self, waiting: list[str]) -> Iterator[tuple[str, int | None]]:
-        """The files of the first few folders, level by level. The next level stays `waiting`."""
-        seen = 0
-        while waiting and (seen := seen + len(waiting)) <= IN_TASKS_ABOVE:
-            folders = [waiting.pop() for _ in range(len(waiting))]
-            listed = in_threads(self.files.entries, [self.root + folder for folder in folders])
-            for folder, entries in zip(folders, listed):
-                if entries is None:
-                    yield folder, None
-                for name, size in entries or ():
-                    if size is None and self._recursive:
-                        waiting.append(f"{folder}{name}/")
-                    elif size is not None and fnmatchcase(name, self._pattern):
-                        yield folder + name, size
-
-    def _levels(self, waiting: list[str]) -> Iterator[DataFrame]:
-        """The files in and below the `waiting` folders, of which tasks list one level at a time."""
-        if not (count := len(waiting)):
-            return
-        folders, pattern = self._gathered((folder, None) for folder in waiting), self._pattern
-        entries = FileColumns(self.spark, "place").entries()
-        matches = F.udf(lambda name: name is None or fnmatchcase(name, pattern), "boolean")
-        while count:
-            level = materialize(
-                self._dealt(folders, count)
-                .select("file_path", entries.alias("entries"))
-                .selectExpr("file_path", "entries IS NULL AS is_shut", "entries")
-                .selectExpr("file_path", "is_shut", "inline_outer(entries)")
-                .where("is_shut OR name IS NOT NULL")
-                .where(F.lit(True) if pattern == "*" else F.col("is_folder") | matches("name"))
-                .selectExpr(
-                    "concat_ws('', file_path, name, if(is_folder, '/', '')) AS file_path",
-                    "size AS size_bytes",
-                    "is_folder IS TRUE AS is_folder",
-                )
-            )
-            yield level.where("NOT is_folder").drop("is_folder")
-            folders = level.where("is_folder")
-            count = folders.count()
-
-    def _dealt(self, paths: DataFrame, count: int) -> DataFrame:
-        """The `file_path` and `place` of `count` files or folders, spread over the cluster."""
-        tasks = min(count, self.spark.sparkContext.defaultParallelism)
-        place = F.concat(F.lit(self.root), "file_path").alias("place")
-        return paths.repartition(tasks, "file_path").select("file_path", place)
-
-    def _gathered(self, files: Iterator[tuple[str, int | None]]) -> DataFrame:
-        return concatenated(map(self._listed, _chunks(files, _LISTED_AT_ONCE)))
-
-    def _listed(self, files: list[tuple[str, int | None]]) -> DataFrame:
-        schema = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64()})
-        return local_table(self.spark, files, schema)
+    def _walk(self) -> DataFrame:
+        if self._found is None:
+            name = L.file_name_of("file_path")
+            wanted = (name == "") | name.rlike(self._pattern)
+            self._found = self._folder.walk(wanted, self._recursive)
+        return self._found
 
 
 Files = FileSource | DataFrame | str | PathLike
 
 
-def file_source(spark: SparkSession, files: Files, pattern: str = "*") -> FileSource:
+def file_source(spark: SparkSession, files: Files, pattern: str = "") -> FileSource:
     """The source for a root folder, or for a DataFrame of paths and bytes."""
     if isinstance(files, FileSource):
         return files
     if isinstance(files, DataFrame):
         return FileTable(files)
     return FileTree(spark, files, pattern)
-
-
-def local_table(spark: SparkSession, rows: Sequence[tuple], schema: pa.Schema) -> DataFrame:
-    """A bounded list of rows as a DataFrame, for which no Python has to run in tasks."""
-    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, pa.struct(schema))))
-
-
-def in_threads(function: Callable, items: Iterable) -> list:
-    """`map` for calls that mostly wait for a file system."""
-    with ThreadPoolExecutor(_THREADS) as pool:
-        return list(pool.map(function, items))
-
-
-def _chunks(items: Iterator, size: int) -> Iterator[list]:
-    """Lists of up to `size` items. The first may be empty."""
-    yield list(islice(items, size))
-    while chunk := list(islice(items, size)):
-        yield chunk

@@ -6,12 +6,28 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-# How most file systems describe a file or a folder: its name, and the size if it is a file.
-_STATUS = re.compile(r"(?s)path=.*/([^/]*); isDirectory=(?:true|false; length=(\d+))")
+# PySpark turns some of the JVM's exceptions into classes of its own, and leaves the others.
+JVM_ERRORS = (Py4JJavaError, PySparkException)
+
+# How most file systems describe a file or a folder: its name, its size and when it was changed.
+_STATUS = re.compile(
+    r"(?s)path=.*/([^/]*); isDirectory=(?:true|false; length=(\d+)).*?; modification_time=(\d+)"
+)
+
+
+class Entry(NamedTuple):
+    """A name in a folder. A subfolder has no `size`. `modified` is in milliseconds since 1970."""
+
+    name: str
+    size: int | None
+    modified: int
 
 
 def literal_path(path: str) -> str:
@@ -19,13 +35,17 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def reason_for(error: Exception) -> str:
+    """An error in one line, without the JVM's stack."""
+    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return text.partition("\n")[0]
+
+
 class FileSystem:
     """The Hadoop file system that holds `anchor`, with the session's configuration."""
 
     def __init__(self, spark: SparkSession, anchor: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._arrays = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
-        self._streams = getattr(spark._jvm, "java.io.OutputStream")
         self._hadoop = self._path(str(anchor)).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -45,78 +65,81 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
-    def size(self, path: str) -> int | None:
-        """A file's bytes, or None for a folder. Raises FileNotFoundError."""
+    def entry(self, path: str) -> Entry:
+        """What lies at a path. Raises FileNotFoundError."""
         if not self.exists(path):
             raise FileNotFoundError(f"no such file: {path}")
-        status = self._hadoop.getFileStatus(self._path(path))
-        return None if status.isDirectory() else status.getLen()
+        return _entry(self._hadoop.getFileStatus(self._path(path)))
 
-    def entries(self, folder: str) -> list[tuple[str, int | None]] | None:
-        """Each name in a folder with its size, None for a subfolder; or None if it won't open."""
+    def entries(self, folder: str) -> Iterator[Entry]:
+        """Everything in a folder, fetched from the store a page at a time. Raises OSError."""
         try:
-            statuses = self._hadoop.listStatus(self._path(folder))
-        except Py4JJavaError:
-            return None
-        # One text for the whole folder saves crossing into the JVM five times for every file.
-        joined = self._arrays.unsafeWrapArray(statuses).mkString("\0")
-        described = [_STATUS.search(status) for status in joined.split("\0") if status]
-        if all(described):
-            return [(found[1], int(found[2]) if found[2] else None) for found in described]
-        return [(s.getPath().getName(), None if s.isDirectory() else s.getLen()) for s in statuses]
-
-    def check_readable(self, path: str, throughout: bool = False) -> None:
-        """Raise FileNotFoundError if the file is absent, PermissionError if it can't be read."""
+            statuses = self._hadoop.listStatusIterator(self._path(folder))
+            while statuses.hasNext():
+                yield _entry(statuses.next())
+        except JVM_ERRORS as error:
+            raise OSError(f"{folder} can't be listed: {reason_for(error)}") from None
+
+    def check_readable(self, path: str) -> None:
+        """Raise FileNotFoundError if the file is absent, PermissionError if it won't open."""
         with self._opened(path) as stream:
             stream.read()
-            if throughout:
-                stream.transferTo(self._streams.nullOutputStream())
-
-    def read_start(self, path: str, size: int) -> bytes:
-        """Up to `size` bytes from the start of a file. Raises like `check_readable`."""
-        with self._opened(path) as stream:
-            return bytes(stream.readNBytes(size))
 
     def copy_into(self, path: str, folder: str) -> str:
         """Copy a file into a folder on any file system, under a new name, and return its path."""
         target = self._path(f"{folder}/{uuid.uuid4().hex}")
         files = target.getFileSystem(self._hadoop.getConf())
-        with self._opened(path) as stream, closing(files.create(target, False)) as copy:
+        with closing(files.create(target, False)) as copy, self._opened(path) as stream:
             stream.transferTo(copy)
         return files.makeQualified(target).toString()
 
     def move(self, source: str, target: str) -> None:
         """Rename a file, leaving behind any checksum file, which a later edit would make stale."""
-        is_local = self._hadoop.getUri().getScheme() == "file"
-        files = self._hadoop.getRawFileSystem() if is_local else self._hadoop
-        files.mkdirs(self._path(target).getParent())
-        if self.exists(target) or not files.rename(self._path(source), self._path(target)):
+        self.make_folder(target.rpartition("/")[0])
+        (files, old), (_, new) = self._unchecked(source), self._unchecked(target)
+        if self.exists(target) or not files.rename(old, new):
             raise FileExistsError(f"{target} exists already, or can't be made")
 
-    @contextmanager
-    def _opened(self, path: str) -> Iterator:
-        try:
-            with closing(self._hadoop.open(self._path(path))) as stream:
-                yield stream
-        except Py4JJavaError as error:
-            if not self.exists(path):
-                raise FileNotFoundError(f"no such file: {path}") from None
-            reason = error.java_exception.getMessage()
-            raise PermissionError(f"{path} is locked or can't be read: {reason}") from None
-
     def read_text(self, path: str) -> str:
-        stream = self._hadoop.open(self._path(path))
-        try:
+        with closing(self._hadoop.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def write_text(self, text: str, path: str) -> None:
+        with closing(self._hadoop.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
 
     def publish_text(self, text: str, draft: str, path: str) -> None:
         """Write `draft` and rename it to `path`, so that the file appears whole or not at all."""
-        stream = self._hadoop.create(self._path(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.write_text(text, draft)
         if self.exists(path) or not self._hadoop.rename(self._path(draft), self._path(path)):
             raise FileExistsError(f"another job has written {path} in the meantime")
+
+    @contextmanager
+    def _opened(self, path: str) -> Iterator[JavaObject]:
+        try:
+            # Hadoop can't spell the path of a checksum file for a name with a colon.
+            has_colon = ":" in path.rpartition("/")[2]
+            files, place = self._unchecked(path) if has_colon else (self._hadoop, self._path(path))
+            with closing(files.open(place)) as stream:
+                yield stream
+        except JVM_ERRORS as error:
+            if not self.exists(path):
+                raise FileNotFoundError(f"no such file: {path}") from None
+            raise PermissionError(f"{path} can't be read: {reason_for(error)}") from None
+
+    def _unchecked(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """The file system beneath any mount table and checksum files, and the path in it."""
+        folder, _, name = path.rpartition("/")
+        real = self._hadoop.resolvePath(self._path(folder + "/"))
+        files = real.getFileSystem(self._hadoop.getConf())
+        if real.toUri().getScheme() == "file":
+            files = files.getRawFileSystem()
+        return files, self._path(f"{real.toString().rstrip('/')}/{name}")
+
+
+def _entry(status: JavaObject) -> Entry:
+    """Reading a status as one text saves four calls into the JVM."""
+    if found := _STATUS.search(status.toString()):
+        return Entry(found[1], found[2] and int(found[2]), int(found[3]))
+    size = None if status.isDirectory() else status.getLen()
+    return Entry(status.getPath().getName(), size, status.getModificationTime())

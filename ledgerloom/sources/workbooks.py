@@ -9,7 +9,8 @@ from __future__ import annotations
 import io
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import chain, groupby, islice
+from hashlib import sha256
+from itertools import chain, groupby
 from os import PathLike
 from typing import Literal
 
@@ -20,10 +21,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom import functions as L
 from ledgerloom.functions.columns import aggregate, fence, remembered
-from ledgerloom.scaling.staging import materialize, scratch_folder, ship_with_tasks
-from ledgerloom.sources.files import FileSource, FileTree, in_threads
-from ledgerloom.sources.filesystem import FileSystem
-from ledgerloom.sources.xlsx import MAX_ROWS, ZIP_COMMENT, open_workbook, write_workbook
+from ledgerloom.scaling.staging import materialize, ship_with_tasks
+from ledgerloom.sources.files import FileSource, FileTree
+from ledgerloom.sources.folders import GONE
+from ledgerloom.sources.xlsx import MAX_ROWS, open_workbook, write_workbook
 from ledgerloom.sources.xlsx_edit import with_columns
 
 ship_with_tasks(__name__)
@@ -31,10 +32,9 @@ ship_with_tasks(__name__)
 # The sheet that holds the ledger lines, if a workbook has it.
 RESULTS_SHEET = "APAnalysisReportByWeekResults"
 
-WORKBOOK_PATTERN = "*.[xX][lL][sS][xXmM]"
+WORKBOOK_PATTERN = r"(?i)\.xls[xm]\z"
 
 _CELLS_PER_BATCH = 100_000
-_RENAMED_AT_ONCE = 10_000
 
 _TEXT, _NUMBER = pa.string(), pa.int32()
 _CELL = pa.struct({"col_index": _NUMBER, "cell_type": _TEXT, "cell_text": _TEXT, "formula": _TEXT})
@@ -44,6 +44,7 @@ _CONTEXT = pa.schema(
         "status": _TEXT,
         "detail": _TEXT,
         "size_bytes": pa.int64(),
+        "sha256": _TEXT,
         "sheet_names": pa.list_(_TEXT),
         "active_index": _NUMBER,
         "picked_index": _NUMBER,
@@ -188,7 +189,9 @@ def load_workbook(
     decoded = decoded.withColumn("file_path", F.concat(F.lit(source.root), "file_path"))
     file = files_of(decoded).first()
     if file.status == "locked":
-        raise PermissionError(f"{path} is locked or can't be read; close it wherever it is open")
+        raise PermissionError(f"{path} is locked; close it wherever it is open ({file.detail})")
+    if file.status == "absent":
+        raise FileNotFoundError(f"no such file: {path}")
     if file.status == "not_zip":
         raise NotAZipError(f"{path} is not an .xlsx file; open it and save it again as one")
     if file.status == "corrupt":
@@ -240,45 +243,29 @@ def saved_path(file_path: str = "file_path") -> Column:
 
 
 def save_workbooks(files: DataFrame, folder: str) -> None:
-    """Save workbooks made here at their `saved_path` in a new folder.
+    """Save each workbook at its `saved_path` in a new folder, whole or not at all.
 
-    Tasks write them through Spark's own writer, so any file system that the session can reach will
-    do, and a retried task leaves nothing half written. They are then renamed into place.
+    Raises OSError if the store refuses one.
     """
-    spark = files.sparkSession
-    target = FileSystem(spark, folder)
-    target.make_folder(folder)
-    files = materialize(files.withColumns({"part": F.md5("file_path"), "name": saved_path()}))
-    line = f"string(left(file_bytes, length(file_bytes) - {len(ZIP_COMMENT)}))"
-    with scratch_folder(spark, under=folder) as scratch:
-        files.selectExpr("part", line).write.partitionBy("part").text(
-            scratch, compression="none", lineSep=ZIP_COMMENT.decode()
-        )
-
-        def rename(file: tuple[str, str]) -> None:
-            part = f"{scratch}/part={file[0]}"
-            ((written, _),) = target.entries(part)
-            target.move(f"{part}/{written}", f"{folder}/{file[1]}")
-
-        names = files.select("part", "name").toLocalIterator()
-        while some := list(islice(names, _RENAMED_AT_ONCE)):
-            in_threads(rename, some)
+    tree = FileTree.made_at(files.sparkSession, folder)
+    if refused := tree.save(files.withColumn("file_path", saved_path())).first():
+        raise OSError(f"{refused.file_path} can't be saved in {folder}: {refused.write_error}")
 
 
 def _sheet_rows(
-    scope: Scope, preferred: str, path: str, data: bytes | None, is_unreadable: bool
+    scope: Scope, preferred: str, path: str, data: bytes | None, read_error: str | None
 ) -> Iterator[tuple]:
     """A file's own row, then its sheet rows, each as its context, its number and its cells."""
     status, detail, book = open_workbook(data)
-    if is_unreadable:
-        status, detail = "locked", "the file is locked or can't be read"
+    if read_error not in (None, GONE):
+        status, detail = "locked", read_error
     size = None if data is None else len(data)
     file = {"file_path": path, "status": status, "detail": detail, "size_bytes": size}
     names = book.sheet_names if book else []
     if book:
         picked = names.index(preferred) + 1 if preferred in names else book.active_index
         file.update(sheet_names=names, active_index=book.active_index, picked_index=picked)
-    yield file, None, None
+    yield file | {"sha256": None if data is None else sha256(data).hexdigest()}, None, None
     for index, name in enumerate(names, 1):
         if scope == "none" or scope == "picked" and index != picked:
             continue

@@ -20,9 +20,6 @@ ship_with_tasks(__name__)
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
-# Archives written here end in this comment, so that Spark's text writer can save them as a line.
-ZIP_COMMENT = b"\n"
-
 # Members above this size are parsed piece by piece, which is slower but needs little memory.
 _STREAMED_BYTES = 4 * 2**20
 
@@ -265,7 +262,6 @@ def write_workbook(out: BinaryIO, sheet_name: str, rows: Iterable[Sequence]) ->
         f'<sheet name={quoteattr(sheet_name)} sheetId="1" r:id="rId1"/></sheets></workbook>',
     }
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
-        archive.comment = ZIP_COMMENT
         for name, xml in members.items():
             archive.writestr(name, xml)
         with io.TextIOWrapper(archive.open(f"xl/{sheet}", "w"), "utf-8", newline="") as stream:

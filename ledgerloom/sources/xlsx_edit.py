@@ -13,7 +13,7 @@ from collections.abc import Collection, Mapping
 from xml.parsers import expat
 
 from ledgerloom.scaling.staging import ship_with_tasks
-from ledgerloom.sources.xlsx import ZIP_COMMENT, Workbook, cell_xml, column_letters, column_number
+from ledgerloom.sources.xlsx import Workbook, cell_xml, column_letters, column_number
 
 ship_with_tasks(__name__)
 
@@ -27,7 +27,6 @@ def with_columns(data: bytes, columns: Mapping[int, tuple[int, Mapping[int, obje
     book = Workbook(original)
     edits = {book.sheet_member(index): edit for index, edit in columns.items()}
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as copy:
-        copy.comment = ZIP_COMMENT
         for name in dict.fromkeys(original.namelist()):
             with original.open(name) as source, copy.open(name, "w") as target:
                 if name in edits:

@@ -1,7 +1,8 @@
 """Jobs that watch for arriving files.
 
-`files` is a root folder to watch, or a streaming DataFrame with `file_path` and `file_bytes`. Each
-path is handled once, so a file should be moved into a watched folder only when it is complete.
+`files` is a folder to watch, or a streaming DataFrame with `file_path` and `file_bytes`. A path
+is accepted once. In a real folder, a file that wouldn't open is tried again at every poll, and any
+other rejected file once its size has changed, as when it was caught while being copied.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.columns import aggregate
+from ledgerloom.functions.filenames import EXTRACT_NAME
 from ledgerloom.functions.measures import MEASURES
 from ledgerloom.functions.rules import STANDARD_RULES, Rule
 from ledgerloom.operators.extracts import summarize_extracts
@@ -25,7 +27,10 @@ from ledgerloom.sources.store import Run, Store
 from ledgerloom.sources.workbooks import WORKBOOK_PATTERN, cells_of, decode_workbooks, files_of
 from ledgerloom.streaming.runner import start_polling, start_stream
 
-_EXTRACT_PATTERN = f"AP_Analysis_Report_{'[0-9]' * 8}_{'[0-9]' * 6}.csv"
+_PATH = ["file_path"]
+
+# The size at which a rejection stands. One that says nothing about a file's bytes has none.
+_REFUSED_SIZE = "if(reason IN ('unreadable', 'locked', 'absent'), NULL, size_bytes) AS refused_size"
 
 
 def _watch(
@@ -34,19 +39,23 @@ def _watch(
     pattern: str,
     output: str,
     log: str,
-    handle: Callable[[FileSource, Run], None],
+    handle: Callable[[FileSource, Run], DataFrame],
     interval: str | None,
 ) -> StreamingQuery:
     """Call `handle`, in a commit each, with batches of the files that the `log` table lacks.
 
-    A real folder is listed once per poll, however many batches that takes. Spark's file stream
-    would miss its empty files and its hidden names.
+    It returns the `file_path` and `reason` of those that it rejects, and must replace what it wrote
+    about a file before. A real folder is listed once per poll, however many batches that takes.
+    Spark's file stream would miss its empty files and its hidden names.
     """
 
     def unseen(source: FileSource, store: Store) -> FileSource:
         if not store.has(log):
             return source
-        new = source.listing().join(store.read(log), "file_path", "left_anti")
+        new = source.listing().join(store.read(log), _PATH, "left_anti")
+        if store.has("retries"):
+            rejected = source.listing().join(store.read("retries"), _PATH)
+            new = new.union(rejected.where("size_bytes = refused_size IS NOT TRUE")[new.columns])
         return source.only(materialize(new))
 
     def handle_rows(batch: DataFrame, run: Run) -> None:
@@ -61,7 +70,9 @@ def _watch(
         if not store.has(log) or not arrived.listing().isEmpty():
             for batch in arrived.batches(FILES_PER_READ):
                 with store.commit() as run:
-                    handle(batch, run)
+                    rejected = handle(batch, run).join(batch.listing(), _PATH)
+                    retries = rejected.selectExpr("file_path", _REFUSED_SIZE)
+                    run.upsert("retries", retries, _PATH, clear=batch.listing())
 
     return start_polling(store, poll, interval)
 
@@ -82,19 +93,20 @@ def start_folder_summaries(
     A folder `is_behind` if it has no usable extract, or a rejected one that is newer.
     """
 
-    def summarize(source: FileSource, run: Run) -> None:
+    def summarize(source: FileSource, run: Run) -> DataFrame:
         found = summarize_extracts(only_extracts(source), days, segment, rules, date_formats)
         per_file = found.files.selectExpr(
             *FILE_COLUMNS, f"{REJECTION} AS reason", "record_count", *MEASURES
         )
-        earlier = run.read("extracts")
-        touched = run.append("extracts", per_file)
-        run.append("quarantine", touched.where("reason IS NOT NULL").select("file_path", "reason"))
-        if earlier is not None:
-            touched = touched.unionByName(earlier.join(touched, "folder", "left_semi"))
-        run.upsert("folders", _folder_rows(touched), ["folder"])
+        # A file from a folder that once wouldn't open shows that it does now.
+        settled = per_file.selectExpr("explode(array(file_path, folder || '/')) AS file_path")
+        touched = run.upsert("extracts", per_file, _PATH, clear=settled)
+        neighbours = run.read("extracts").join(touched, "folder", "left_semi")
+        run.upsert("folders", _folder_rows(neighbours), ["folder"])
+        rejected = touched.where("reason IS NOT NULL").select("file_path", "reason")
+        return run.upsert("quarantine", rejected, _PATH, clear=settled)
 
-    return _watch(spark, files, _EXTRACT_PATTERN, output, "extracts", summarize, interval)
+    return _watch(spark, files, EXTRACT_NAME, output, "extracts", summarize, interval)
 
 
 def _folder_rows(extracts: DataFrame) -> DataFrame:
@@ -122,10 +134,12 @@ def start_workbook_intake(
     Every file gets a row in `intake_log`, and each bad one a row in `quarantine` with the reason.
     """
 
-    def take_in(source: FileSource, run: Run) -> None:
+    def take_in(source: FileSource, run: Run) -> DataFrame:
         picked = decode_workbooks(source, "picked", stored=True)
         run.append("cells", cells_of(picked))
-        run.append("intake_log", intake_log(picked))
-        run.append("quarantine", files_of(picked).where("status != 'ok'"))
+        logged = run.upsert("intake_log", intake_log(picked), _PATH)
+        unsound = files_of(picked).where("status != 'ok'")
+        bad = run.upsert("quarantine", unsound, _PATH, clear=logged)
+        return bad.selectExpr("file_path", "status AS reason")
 
     return _watch(spark, files, WORKBOOK_PATTERN, output, "intake_log", take_in, interval)

@@ -7,6 +7,7 @@ import pytest
 
 from ledgerloom import build_session
 from ledgerloom.scaling import joins
+from ledgerloom.sources import arrow_folder
 from tests.awkward import write_awkward_tables
 
 
@@ -48,6 +49,14 @@ def output(tmp_path) -> str:
     return str(tmp_path / "job output")
 
 
+@pytest.fixture(params=["arrow", "hadoop"])
+def client(request, monkeypatch) -> str:
+    """Reach real folders from Python tasks, and then as if only Spark had a client for them."""
+    if request.param == "hadoop":
+        monkeypatch.setattr(arrow_folder, "SCHEMES", {})
+    return request.param
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes a Spark setting until the test ends."""

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from ledgerloom import Store, load_latest_extract, scan_extract, summarize_folders
-from ledgerloom.jobs.extracts import ingest_archive
+from ledgerloom.jobs.extracts import ingest_archive, total_extracts
 from ledgerloom.sources import delimited, extracts
 from ledgerloom.sources.files import FileTable, FileTree, file_source
 from tests.support import (
@@ -59,46 +59,86 @@ def test_any_columns_load_as_text(spark, tmp_path):
     assert_rows(rows, [(" 007 ", None, 'q"\\', None)])
 
 
-def tangled_text(random: Random, quoted=('""', "\n", "\r\n", "^", "a")) -> str:
+def tangled_text(random: Random, quoted=('""', "\n", "\r\n", "\r", "^", "a")) -> str:
     """Made-up records that are full of line breaks, carets and quotes, stray ones included."""
 
     def field() -> str:
         if random.random() < 0.4:
             return random.choice(["", "plain", '12" duct', "é😀", " "])
         inside = random.choices(quoted, k=random.randrange(9))
-        return '"' + "".join(inside) + '"'
+        return '"' + "".join(inside) + '"' + random.choice(["", "", "", " Inc", ' a"', 'b""c'])
 
-    header = random.choice(["a^b^c", '"c"^"two\nlines"^a', "b"])
+    header = random.choice(["a^b^c", '"c"^"two\nlines"^a', "b", '""a^"b"'])
     records = ["^".join(field() for _ in range(random.randint(1, 4))) for _ in range(40)]
+    records.insert(random.randrange(40), header)
     ends = random.choices(["\n", "\r\n", "\n\n\n"], k=len(records))
-    lead = random.choice(["", "﻿", "\n\n\n\n\n"])
+    lead = random.choice(["", "\ufeff", "\n\n\n\n\n"])
     return lead + header + "".join(end + record for end, record in zip(ends, records))
 
 
-@pytest.mark.parametrize("way", ["table", "folder", "split folder"])
-def test_records_are_those_of_a_plain_csv_reader(spark, tmp_path, configure, monkeypatch, way):
-    random = Random(way)
+def read_plainly(text: str) -> tuple[list[list[str]], int | None]:
+    """The finished records by Python's reader, and the line of a quote that never closes."""
+    ended = io.StringIO(text.removeprefix("\ufeff") + "\nend", newline="")
+    *lines, last = csv.reader(ended, delimiter="^")
+    quote_line = None if last == ["end"] else text.count("\n") - last[-1].count("\n") + 2
+    return [line for line in lines if line], quote_line
+
+
+@pytest.mark.parametrize("way", ["table", "folder", "split folder", "huge files"])
+def test_records_are_those_of_a_plain_csv_reader(
+    spark, tmp_path, configure, monkeypatch, request, way
+):
+    random = Random(7)
     texts = {f"f{n}": tangled_text(random) for n in range(12)} | {"blank": "\n\r\n\n\n\n"}
     texts |= {f"flat{n}": tangled_text(random, ['""', "^", "a"]) for n in range(12)}
+    texts |= {f"open{n}": tangled_text(random) + '\n"x\n"^"y\n""\nz' for n in range(3)}
+    texts |= {f"noise{n}": "".join(random.choices('ab""^\n', k=n)) for n in range(60)}
+    texts["last CR"] = 'a^b\r\n"1\r"\n1^"2\r"\r\n1^"2\r"'
+    texts |= {"cut CRLF": "a\r\n1\r", "open header": '"a\nb'}
+    texts["wide"] = "a^b\n" + "x^" * 21_000
     files = {name: text.encode() for name, text in texts.items()}
-    if way == "split folder":
-        configure("spark.sql.files.maxPartitionBytes", "450")
+    if way in ("split folder", "huge files"):
+        configure("spark.sql.files.maxPartitionBytes", "700")
+        configure("spark.sql.files.openCostInBytes", "1")
         monkeypatch.setattr(delimited, "SPLIT_ABOVE_BYTES", 0)
+    if way == "huge files":
+        request.getfixturevalue("as_if_large")
     given = file_table(spark, files) if way == "table" else write_files(tmp_path, files)
     found = delimited.read_records(file_source(spark, given), {name: name for name in "abc"})
 
     states, records = [], []
     for name, text in texts.items():
-        lines = csv.reader(io.StringIO(text.removeprefix("﻿"), newline=""), delimiter="^")
-        header, *rows = [line for line in lines if line] or [[]]
-        states.append((name, header, len(rows), sum(any(row[len(header) :]) for row in rows)))
-        named = [dict(zip(header, row)) for row in rows]
-        records += [(name, *(row.get(column) or None for column in "abc")) for row in named]
-    facts = ["file_path", "header", "record_count", "overlong_records"]
+        lines, quote_line = read_plainly(text)
+        header, *rows = lines or [[]]
+        overlong = sum(any(row[len(header) :]) for row in rows)
+        states.append((name, header, len(rows), overlong, quote_line))
+        places = [header.index(column) if column in header else None for column in "abc"]
+        records += [(name, *(dict(enumerate(row)).get(n) or None for n in places)) for row in rows]
+    facts = ["file_path", "header", "record_count", "overlong_records", "quote_line"]
     assert_rows(found.where("is_record").select("file_path", *"abc"), records)
     assert_rows(extracts.file_states(extracts.count_records(found)).select(facts), states)
 
 
+@pytest.mark.parametrize("split_above", [delimited.SPLIT_ABOVE_BYTES, 0])
+def test_faulty_quoting_splits_no_vendor_and_loses_no_money(
+    spark, tmp_path, output, monkeypatch, split_above
+):
+    monkeypatch.setattr(delimited, "SPLIT_ABOVE_BYTES", split_above)
+    bills = f"{HEADER}^Memo" + "\n1/2/2025^5.00^21110^Bill^Acme Inc^Merch^Home Services^rush" * 100
+    # Slips that are made up for the test.
+    files = {
+        f"open/{NEW}": bills.replace("rush", '"rush', 1).encode(),
+        f"closed/{IMPOSSIBLE}": bills.replace("Acme Inc", '"Acme" Inc', 40).encode(),
+    }
+    root = write_files(tmp_path / "drop", files)
+    store = total_extracts(spark, root, output)
+    assert_rows(store.read("totals"), [(f"closed/{IMPOSSIBLE}", "Acme Inc", 0, 0, 500, 0)])
+    assert_rows(store.read("rejected"), [(f"open/{NEW}", "unclosed_quote", 2)])
+    with pytest.raises(extracts.UnreadableExtractError, match=f"open/{NEW} .* line 2 "):
+        load_latest_extract(spark, f"{root}/open")
+    assert extracts.load_latest_extracts(FileTable(file_table(spark, files))).isEmpty()
+
+
 def test_a_very_long_field_is_read_whole(spark, tmp_path):
     memo = 'say "^"\n' * 100_000
     text = 'Memo\n"' + memo.replace('"', '""') + '"'

@@ -2,11 +2,11 @@
 
 import pytest
 
-from ledgerloom import Store, load_workbook, summarize_folders
+from ledgerloom import Store, load_workbook, run_weekly_report, summarize_folders
 from ledgerloom.jobs.extracts import ingest_archive
 from ledgerloom.jobs.ledger import export_summary_workbooks
 from ledgerloom.jobs.workbooks import load_workbooks, summarize_workbooks
-from ledgerloom.sources import delimited, files
+from ledgerloom.sources import arrow_folder, delimited, files, hadoop_folder, workbooks
 from ledgerloom.sources.filesystem import FileSystem
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming.files import start_folder_summaries, start_workbook_intake
@@ -26,9 +26,11 @@ from tests.support import (
 )
 
 NAME = extract_name("20250825_060000")
-SOUND = {"_north": 1, ".south": 2, "k=v/côte [1] 50%+": 3}
+SOUND = {"_north": 1, ".south": 2, "k=v/côte [1] 50%+": 3, "at 12:30 [2]": 4}
+FAILED = {"bad": "unreadable", "bad end": "unreadable"}
+FAILED |= {"wide": "overlong", "open": "unclosed_quote"}
 BOOK = workbook({"S": table(HEADER.split("^"), list(ORDINARY_BILL.values())[:7])})
-BOOKS = ["_north/a.xlsx", "_report.xlsx", ".hidden.xlsx"]
+BOOKS = ["_north/a.xlsx", "_report.xlsx", ".hidden.xlsx", "report 12:30.xlsx", "a:b/{é}*?\\\n.XLSX"]
 
 
 @pytest.fixture
@@ -36,6 +38,9 @@ def drop(tmp_path) -> str:
     long = extract(**{f"vendor {n}": n for n in range(5000)})
     sound = {f"{folder}/{NAME}": extract(Acme=amount) for folder, amount in SOUND.items()}
     broken = unreadable(f"bad/{NAME}", extract(Acme=9)) | unreadable(f"bad end/{NAME}", long)
+    # Made-up damage: lines that end in a lone CR are one record, and a quote is left open.
+    broken[f"wide/{NAME}"] = long.replace(b"\n", b"\r").replace(b"\r", b"\n", 1)
+    broken[f"open/{NAME}"] = long.replace(b"^Home", b'^"Home', 1)
     return write_files(tmp_path / "drop", sound | broken)
 
 
@@ -44,19 +49,41 @@ def books(tmp_path) -> str:
     return write_files(tmp_path / "in", dict.fromkeys(BOOKS, BOOK) | unreadable("bad.xlsx", BOOK))
 
 
+@pytest.fixture
+def only_hadoop(monkeypatch) -> None:
+    monkeypatch.setattr(arrow_folder, "SCHEMES", {})
+
+
+def shut_folders(monkeypatch, name: str) -> None:
+    entries = FileSystem.entries
+    monkeypatch.setattr(
+        FileSystem, "entries", lambda self, at: entries(self, at.replace(f"/{name}/", "/nowhere/"))
+    )
+
+
 @pytest.mark.parametrize("split_above", [delimited.SPLIT_ABOVE_BYTES, 0])
-def test_folder_summaries_whatever_the_file_size(spark, drop, output, monkeypatch, split_above):
+def test_folder_summaries_whatever_the_file_size(
+    spark, drop, output, monkeypatch, client, split_above
+):
     monkeypatch.setattr(delimited, "SPLIT_ABOVE_BYTES", split_above)
     store = summarize_folders(spark, drop, output, WEEK)
     assert_rows(store.read("summaries").select("folder", "bill"), SOUND.items())
-    assert_rows(store.read("failures"), [(name, NAME, "unreadable") for name in ("bad", "bad end")])
+    assert_rows(store.read("failures"), [(name, NAME, why) for name, why in FAILED.items()])
 
 
-def test_a_folder_that_cannot_be_listed_is_a_failure(spark, tmp_path, output, monkeypatch):
-    entries = FileSystem.entries
-    monkeypatch.setattr(
-        FileSystem, "entries", lambda self, at: None if at.endswith("shut/") else entries(self, at)
+def test_the_weekly_record_has_every_folder(spark, drop, books, output):
+    runs = run_weekly_report(spark, drop, f"{books}/report 12:30.xlsx", output, WEEK).read("runs")
+    assert_rows(
+        runs.select("folder", "status", "bill", "workbook_status"),
+        [(name, "sound", amount, "ok") for name, amount in SOUND.items()]
+        + [(name, why, None, "ok") for name, why in FAILED.items()],
     )
+
+
+def test_a_folder_that_cannot_be_listed_is_a_failure(
+    spark, tmp_path, output, monkeypatch, only_hadoop
+):
+    shut_folders(monkeypatch, "shut")
     root = write_files(tmp_path / "in", {f"{name}/{NAME}": extract(A=1) for name in ("a", "shut")})
     store = summarize_folders(spark, root, output, WEEK)
     assert_rows(store.read("failures"), [("shut", None, "unreadable")])
@@ -67,66 +94,79 @@ def test_a_folder_that_cannot_be_listed_is_a_failure(spark, tmp_path, output, mo
 def test_the_archive_tries_an_unreadable_file_again(spark, drop, tmp_path, output):
     store = ingest_archive(spark, drop, output)
     assert_rows(store.read("archive").select("folder", "amount_value"), SOUND.items())
-    assert_rows(store.read("quarantine").select("reason"), [("unreadable",)] * 2)
+    assert_rows(store.read("quarantine").select("reason"), zip(FAILED.values()))
     ingest_archive(spark, write_files(tmp_path / "again", {f"bad/{NAME}": extract(Acme=9)}), output)
     archived = store.read("archive").select("folder", "amount_value")
     assert_rows(archived, [*SOUND.items(), ("bad", 9)])
-    assert_rows(store.read("quarantine").select("file_path"), [(f"bad end/{NAME}",)])
+    still_failed = [(f"{name}/{NAME}",) for name in FAILED if name != "bad"]
+    assert_rows(store.read("quarantine").select("file_path"), still_failed)
 
 
 def test_watched_folders_are_listed_once_for_all_batches(spark, drop, output, monkeypatch):
-    listed, entries = [], FileSystem.entries
-    monkeypatch.setattr("ledgerloom.streaming.files.FILES_PER_READ", 3)
-    monkeypatch.setattr(FileSystem, "entries", lambda fs, at: listed.append(at) or entries(fs, at))
+    walks, walk = [], arrow_folder.ArrowFolder.walk
+    monkeypatch.setattr("ledgerloom.streaming.files.FILES_PER_READ", 5)
+    monkeypatch.setattr(arrow_folder.ArrowFolder, "walk", lambda *a: walks.append(a) or walk(*a))
     drain(start_folder_summaries(spark, drop, output, WEEK))
-    assert len(listed) == len(set(listed))
+    assert len(walks) == 1
     store = Store(spark, output)
     assert_rows(store.read("folders").dropna().select("folder", "bill"), SOUND.items())
-    assert_rows(store.read("quarantine").select("reason"), [("unreadable",)] * 2)
+    assert_rows(store.read("quarantine").select("reason"), zip(FAILED.values()))
 
 
-def test_thousands_of_folders_are_read_in_bounded_batches(spark, tmp_path, output, monkeypatch):
+def test_a_watched_extract_is_tried_again_once_it_may_have_healed(
+    spark, tmp_path, output, monkeypatch, only_hadoop
+):
+    whole = {f"{name}/{NAME}": extract(A=7) for name in ("locked", "half", "shut", "fine")}
+    first = whole | unreadable(f"locked/{NAME}", extract(A=7)) | {f"half/{NAME}": b"Date^Am"}
+    with monkeypatch.context() as patch:
+        shut_folders(patch, "shut")
+        drain(start_folder_summaries(spark, write_files(tmp_path / "first", first), output, WEEK))
+    store = Store(spark, output)
+    assert store.read("quarantine").count() == 3
+
+    later = write_files(tmp_path / "later", whole | {f"fine/{NAME}": extract(A=1234)})
+    drain(start_folder_summaries(spark, later, output, WEEK))
+    folders = store.read("folders").select("is_behind", "rejected_files", "bill")
+    assert_rows(folders, [(False, 0, 7)] * 4)
+    assert store.read("quarantine").isEmpty()
+    settled = store.live_folders()
+    drain(start_folder_summaries(spark, later, output, WEEK))
+    assert store.live_folders() == settled
+
+
+def test_a_watched_workbook_is_read_once_it_is_unlocked(spark, tmp_path, output):
+    given = {"open.xlsx": BOOK, "fine.xlsx": BOOK, "text.xlsx": b"text"}
+    for n, folder in enumerate([given | unreadable("open.xlsx", BOOK), given]):
+        drain(start_workbook_intake(spark, write_files(tmp_path / str(n), folder), output))
+    store = Store(spark, output)
+    statuses = [("open.xlsx", "ok"), ("fine.xlsx", "ok"), ("text.xlsx", "not_zip")]
+    assert_rows(store.read("intake_log").select("file_path", "status"), statuses)
+    assert_rows(store.read("quarantine").select("file_path"), [("text.xlsx",)])
+    assert store.read("cells").count() == 28
+
+
+def test_thousands_of_folders_are_read_in_bounded_batches(
+    spark, tmp_path, output, monkeypatch, client
+):
     monkeypatch.setattr(files, "FILES_PER_READ", 120)
-    monkeypatch.setattr(files, "_LISTED_AT_ONCE", 900)
+    monkeypatch.setattr(hadoop_folder, "PATHS_AT_ONCE", 900)
     tree = {f"{n % 7}/{n}/{'notes.txt' if n % 10 else NAME}": extract(A=n + 1) for n in range(2000)}
     store = summarize_folders(spark, write_files(tmp_path / "drop", tree), output, WEEK)
     assert_rows(store.read("summaries").select("bill"), [(n + 1,) for n in range(0, 2000, 10)])
     assert store.read("failures").count() == 1800
 
 
-def test_tasks_list_many_folders_and_read_their_headers(spark, tmp_path, output, monkeypatch):
-    listed, opened, entries, read_start = [], [], FileSystem.entries, FileSystem.read_start
-    monkeypatch.setattr(FileSystem, "entries", lambda fs, at: listed.append(at) or entries(fs, at))
-    monkeypatch.setattr(
-        FileSystem, "read_start", lambda fs, at, size: opened.append(at) or read_start(fs, at, size)
-    )
+def test_tasks_alone_list_and_open_the_files(spark, tmp_path, output, monkeypatch):
+    for method in ("entries", "_opened"):
+        monkeypatch.setattr(FileSystem, method, None)
     tree = {f"_{n}/.côte [1] 50%+/{NAME}": extract(A=n) for n in range(1, 41)}
     root = write_files(tmp_path / "drop", tree | unreadable(f"bad/{NAME}", extract(A=9)))
     store = summarize_folders(spark, root, output, WEEK)
     assert_rows(store.read("summaries").select("bill"), zip(range(1, 41)))
     assert_rows(store.read("failures"), [("bad", NAME, "unreadable")])
-    assert {at.partition("/drop/")[2] for at in listed if "/drop/" in at} == {""}
-    assert {at.partition("/drop/")[2] for at in opened} == {f"bad/{NAME}"}
 
 
-@pytest.mark.parametrize("pattern, listed_at_once", [("*", 1000), ("*.xlsx", 2)])
-def test_tasks_give_the_same_listing(spark, books, tmp_path, monkeypatch, pattern, listed_at_once):
-    write_files(tmp_path / "in", {"a/b/c/empty.xlsx": b"", "k=v/côte [1] 50%+/notes.txt": b"x"})
-    (tmp_path / "in" / "nothing").mkdir()
-    direct = files.FileTree(spark, books, pattern).listing().collect()
-    monkeypatch.setattr(files, "IN_TASKS_ABOVE", 1)
-    monkeypatch.setattr(files, "_LISTED_AT_ONCE", listed_at_once)
-    assert_rows(files.FileTree(spark, books, pattern).listing(), map(tuple, direct))
-
-
-def test_a_task_reports_a_folder_that_it_cannot_list(spark, tmp_path, monkeypatch):
-    gone = [f"gone {n}" for n in range(40)]
-    top = [(name, None) for name in gone]
-    monkeypatch.setattr(FileSystem, "entries", lambda fs, at: [] if "/gone " in at else top)
-    assert_rows(files.FileTree(spark, tmp_path).listing(), [(f"{name}/", None) for name in gone])
-
-
-def test_tasks_read_long_headers_whole(spark, tmp_path):
+def test_long_headers_are_read_whole(spark, tmp_path):
     names = {f"{n}.csv": ["x" * 500 * n + "é", "last"] for n in range(40)}
     texts = {path: "^".join(header).encode() + b"\n1^2" for path, header in names.items()}
     root = write_files(tmp_path, texts)
@@ -141,6 +181,15 @@ def test_a_table_of_files_is_archived_in_batches(spark, output):
     assert_rows(archive.select("folder", "amount_value"), [("1", 1), ("2", 2), ("3", 3)])
 
 
+def test_every_listed_workbook_has_one_status(spark, books, client):
+    decoded = workbooks.decode_workbooks(files.FileTree(spark, books, workbooks.WORKBOOK_PATTERN))
+    audit = workbooks.files_of(decoded).selectExpr("file_path", "status", "detail IS NULL")
+    assert_rows(audit, [("bad.xlsx", "locked", False), *((name, "ok", True) for name in BOOKS)])
+    assert_rows(workbooks.sheets_of(decoded), [(name, 1, "S", True, True) for name in BOOKS])
+    cells = workbooks.cells_of(decoded, data_only=False).groupBy("file_path").count()
+    assert_rows(cells, [(name, 14) for name in BOOKS])
+
+
 def test_loading_and_totalling_workbooks(spark, books, output):
     store = load_workbooks(spark, books, output)
     assert_rows(store.read("cells").select("file_path").distinct(), zip(BOOKS))
@@ -156,8 +205,9 @@ def test_watched_workbooks(spark, books, output):
     assert_rows(log, [("bad.xlsx", "locked"), *((name, "ok") for name in BOOKS)])
 
 
-def test_one_workbook_with_a_hidden_name(spark, books):
-    assert load_workbook(spark, f"{books}/_report.xlsx")[1].count() == 14
+def test_one_workbook_with_an_awkward_name(spark, books, client):
+    for name in ("_report.xlsx", "report 12:30.xlsx"):
+        assert load_workbook(spark, f"{books}/{name}")[1].count() == 14
     with pytest.raises(PermissionError):
         load_workbook(spark, f"{books}/bad.xlsx")
 

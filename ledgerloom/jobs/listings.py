@@ -1,7 +1,7 @@
-"""Jobs that extend, fill and merge weekly listings.
+"""Jobs that extend, fill, roll over and merge weekly listings.
 
-The first two derive their output from their input alone and replace it on every run, so running
-one twice never adds a second column.
+The first three derive their output from their input alone and replace it on every run, so running
+one twice never adds a second column or listing.
 """
 
 from __future__ import annotations
@@ -62,6 +62,25 @@ def post_week_to_listings(
     return store
 
 
+def roll_listings_to_new_year(
+    listings: DataFrame, rows: DataFrame, fiscal_years: DataFrame, output: str
+) -> Store:
+    """Open next year's listing for each book whose latest version has its year's last week.
+
+    Writes the new `listings` and their `rows`, in the form that `extend_listings` takes: each
+    vendor has its total of the closed year, and an empty first week. The other books go to
+    `not_rolled` with the reason.
+    """
+    planned = materialize(ops.plan_year_end(listings))
+    closed, waiting = planned.where("reason IS NULL"), planned.where("reason IS NOT NULL")
+    store = Store(listings.sparkSession, output)
+    with store.commit() as run:
+        opened = run.replace("listings", ops.next_year_listings(closed, fiscal_years))
+        run.replace("rows", ops.carried_rows(opened, listings, rows))
+        run.replace("not_rolled", waiting.select("book_name", "listing_id", "reason"))
+    return store
+
+
 def consolidate_listings(listings: DataFrame, rows: DataFrame, output: str) -> Store:
     """Upsert saved versions into `figures`, where the latest figure wins.
 

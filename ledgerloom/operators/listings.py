@@ -18,10 +18,13 @@ from ledgerloom.functions.columns import aggregate, evaluated_once, remembered
 from ledgerloom.functions.fiscal import name_of_week, week_in_name
 from ledgerloom.functions.measures import IS_CLASSIFIED
 from ledgerloom.operators.calendar import broadcast_calendar, fiscal_weeks, with_fiscal_week
-from ledgerloom.scaling.joins import salted_join
+from ledgerloom.scaling.joins import lookup_join, salted_join
 
 FIGURE_KEY = ["book_name", "vendor_name", "fiscal_week"]
 
+# The columns with which a new year's listing opens.
+OPENING_HEADERS = ("Prior Year Total", name_of_week(1))
+
 # A row's cells, cut or padded with nulls to the number of headers.
 _ALIGNED_CELLS = """slice(concat(coalesce(cells, array()), array_repeat(NULL, size(headers))),
                           1, size(headers))"""
@@ -246,3 +249,73 @@ def latest_figures(figures: DataFrame) -> DataFrame:
         "sum(versions) AS versions",
         "any(was_revised) OR min(figure) != max(figure) AS was_revised",
     ).selectExpr(*FIGURE_KEY, "winner.*", "versions", "was_revised")
+
+
+def plan_year_end(listings: DataFrame) -> DataFrame:
+    """Each book's latest version, with the `reason` if it can't be closed. No older one stands in.
+
+    That is `no_fiscal_year`, `no_week_header`, `year_not_complete` or `beyond_year_end`.
+    """
+    version = "struct(saved_at, listing_id, fiscal_year, is_53_week, class_name, latest_week)"
+    progress = listings.withColumn("latest_week", F.array_max(_header_weeks()))
+    return (
+        aggregate(progress, ["book_name"], f"max({version}) AS latest")
+        .select("book_name", "latest.*")
+        .withColumn("last_week", L.weeks_in_year("is_53_week"))
+        .selectExpr(
+            "* EXCEPT (last_week)",
+            """CASE WHEN try_add(fiscal_year, 1) IS NULL THEN 'no_fiscal_year'
+                    WHEN latest_week IS NULL THEN 'no_week_header'
+                    WHEN latest_week < last_week THEN 'year_not_complete'
+                    WHEN latest_week > last_week THEN 'beyond_year_end' END AS reason""",
+        )
+    )
+
+
+def next_year_listings(closed: DataFrame, fiscal_years: DataFrame) -> DataFrame:
+    """The listing that follows each closed one, which it names as `closed_listing_id`.
+
+    Its id is a hash of its book and year, and it counts as saved a second after the closed one, so
+    it is the same in every run, and is its book's latest version from then on.
+    """
+    following = closed.selectExpr(
+        "book_name",
+        "coalesce(saved_at + INTERVAL 1 SECOND, TIMESTAMP_NTZ '1970-01-01') AS saved_at",
+        "fiscal_year + 1 AS fiscal_year",
+        "class_name",
+        "listing_id AS closed_listing_id",
+    )
+    years = fiscal_years.select("fiscal_year", "is_53_week")
+    return lookup_join(following, years, ["fiscal_year"], "left").select(
+        F.xxhash64("book_name", "fiscal_year").alias("listing_id"),
+        "book_name",
+        "saved_at",
+        "fiscal_year",
+        F.expr("is_53_week IS TRUE AS is_53_week"),
+        "class_name",
+        F.lit(list(OPENING_HEADERS)).alias("headers"),
+        "closed_listing_id",
+    )
+
+
+def carried_rows(opened: DataFrame, listings: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of the `opened` listings: one per vendor name, with its `prior_year_total`.
+
+    The total takes every readable cell under a header of week 1 or later, and so leaves out what
+    the closed listing had itself carried over. Rows without a name share one row.
+    """
+    links = opened.selectExpr("closed_listing_id AS listing_id", "listing_id AS new_id")
+    closed = listings.select("listing_id", _header_weeks().alias("weeks")).join(links, "listing_id")
+    cells = (
+        salted_join(rows, closed, ["listing_id"])
+        .selectExpr("new_id", "vendor_name", "weeks", "posexplode_outer(cells) AS (position, cell)")
+        .withColumn("figure", F.when(F.expr("get(weeks, position) >= 1"), L.parse_amount("cell")))
+    )
+    totals = aggregate(cells, ["new_id", "vendor_name"], "coalesce(sum(figure), 0) AS total")
+    return totals.selectExpr(
+        "xxhash64(new_id, vendor_name, vendor_name IS NULL) AS row_id",
+        "new_id AS listing_id",
+        "vendor_name",
+        "array(string(total), NULL) AS cells",
+        "total AS prior_year_total",
+    )

@@ -15,6 +15,7 @@ from ledgerloom.plans.inputs import (
     raw,
     reportable,
 )
+from ledgerloom.scaling.joins import salted_join
 from ledgerloom.sources.tables import read_table
 
 
@@ -69,6 +70,23 @@ def post_week_to_listings(spark: SparkSession, tables: str, output: str | None =
     return store.read("rows").drop("headers", "cells")
 
 
+def roll_listings_to_new_year(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Close each listing that has reached its last week, and carry its totals into the new year."""
+    inputs = *_with_rows(spark, tables), fiscal_years(spark, tables)
+    store = jobs.roll_listings_to_new_year(*inputs, output_folder(spark, output))
+    return salted_join(store.read("rows"), store.read("listings"), ["listing_id"]).selectExpr(
+        "book_name",
+        "vendor_name",
+        "closed_listing_id",
+        "fiscal_year",
+        "is_53_week",
+        "prior_year_total",
+        "element_at(headers, -1) AS new_header",
+    )
+
+
 def consolidate_listings(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Merge the saved versions of each listing into one table in which the latest figure wins."""
     store = jobs.consolidate_listings(*_with_rows(spark, tables), output_folder(spark, output))

@@ -1,3 +1,4 @@
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -100,3 +101,47 @@ def test_versions_can_be_applied_twice_and_out_of_order(spark, awkward_tables, o
     jobs.consolidate_listings(listings.where("hash(listing_id) > 0"), rows, output)
     merged = queries.consolidate_listings(spark, awkward_tables, output)
     assert_matches_sql(merged, "consolidate_listings", awkward_tables)
+
+
+def test_finished_listings_roll_into_a_year_that_can_be_extended(spark, tables, output, tmp_path):
+    full = ["Note", "Period 0- Week 0", "Period 1- Week 1", "period 12 - week 52"]
+    early, late = datetime(2025, 1, 1), datetime(2025, 2, 1)
+    versions = [
+        (1, "rolls", None, 2022, None, "bill", full),
+        (2, "rolls", early, 2022, None, "bill", full),
+        (3, "reopened", early, 2024, False, "bill", full),
+        (4, "reopened", late, 2024, False, "bill", full[:3]),
+        (5, "long year", early, 2023, True, "bill", full),
+        (6, "undated", early, None, False, "bill", full),
+        (7, "overrun", early, 2024, False, "bill", [*full, "Period 12- Week 53"]),
+        (8, "blank", early, 2024, False, "bill", None),
+    ]
+    lines = [
+        (1, 2, "Acme", ["9", "9", "$1,000.50", "(2)", "9"]),
+        (2, 2, "Acme", [None, None, "soon", "3"]),
+        (3, 2, None, None),
+        (4, 2, None, []),
+        (5, 1, "Older", ["1"] * 4),
+        (6, 3, "Acme", ["1"] * 4),
+    ]
+    listings = frame(spark, versions, SCHEMAS["week_listings"])
+    rows = frame(spark, lines, SCHEMAS["listing_rows"])
+    years = read_table(spark, tables, "fiscal_years")
+    for _ in range(2):
+        store = jobs.roll_listings_to_new_year(listings, rows, years, output)
+    opened, carried = store.read("listings"), store.read("rows")
+    assert_rows(opened.select("closed_listing_id", "fiscal_year", "is_53_week"), [(2, 2023, True)])
+    assert_rows(
+        store.read("not_rolled").drop("book_name"),
+        [(4, "year_not_complete"), (5, "year_not_complete"), (6, "no_fiscal_year")]
+        + [(7, "beyond_year_end"), (8, "no_week_header")],
+    )
+    extended = jobs.extend_listings(opened, carried, str(tmp_path / "week 2")).read("rows")
+    headers = ["Prior Year Total", "Period 1- Week 1", "Period 1- Week 2"]
+    assert_rows(
+        extended.select("vendor_name", "headers", "cells"),
+        [("Acme", headers, ["1001.500000", None, None]), (None, headers, ["0.000000", None, None])],
+    )
+    with_new = listings.unionByName(opened.select(listings.columns))
+    again = jobs.roll_listings_to_new_year(with_new, rows, years, str(tmp_path / "again"))
+    assert again.read("listings").isEmpty()

@@ -7,8 +7,10 @@ has C(r, s) of them, and an unbroken run of bills has about r.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Collection, Hashable, Iterable, Sequence
+from bisect import bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 from math import comb
 from typing import NamedTuple
 
@@ -47,43 +49,85 @@ class Outcome(NamedTuple):
 
 
 def allocate(payments: Sequence[Payment], bills: Sequence[Bill]) -> dict[Payment, Outcome]:
-    """Grant the most convincing fits first, and search again for the rest until none is granted."""
-    outcomes, waiting, open_bills = {}, sorted(payments), sorted(bills)
-    while waiting:
-        outcomes |= best_fits(waiting, open_bills)
-        in_turn = sorted(waiting, key=lambda payment: outcomes[payment].rivals)
-        if not (granted := grant((payment, outcomes[payment].bills) for payment in in_turn)):
-            break
-        taken = {bill for payment in granted for bill in outcomes[payment].bills}
-        waiting = [payment for payment in waiting if payment not in granted]
-        open_bills = [bill for bill in open_bills if bill not in taken]
+    """Grant the fits, and search again for the payments that lost a candidate, until none has."""
+    outcomes, searched, waiting = {}, payments, set(payments)
+    while searched:
+        claims = best_fits(searched, bills)
+        granted = grant(claims, bills)
+        outcomes |= claims | granted
+        waiting -= {*granted, *(p for p, claim in claims.items() if claim.kind == "unmatched")}
+        taken = {bill for outcome in granted.values() for bill in outcome.bills}
+        bills = [bill for bill in bills if bill not in taken]
+        searched = _could_use_any(waiting, taken)
     return outcomes
 
 
+def _could_use_any(payments: Iterable[Payment], bills: Iterable[Bill]) -> list[Payment]:
+    by_day = sorted((bill.booked, bill.amount) for bill in bills)
+    days = [day for day, _ in by_day]
+    least = list(accumulate((amount for _, amount in by_day), min, initial=float("inf")))
+    return [p for p in payments if least[bisect_right(days, p.day)] <= p.amount]
+
+
 def best_fits(payments: Sequence[Payment], bills: Sequence[Bill]) -> dict[Payment, Outcome]:
-    """What each payment would claim if it were the only one."""
+    """What each payment would claim if it were the only one. Like payments share one search."""
     bills, outcomes = sorted(bills), {}
     highest = sum(bill.amount for bill in bills) + max((p.amount for p in payments), default=0)
     amounts = np.array([bill.amount for bill in bills], np.int64 if highest < 2**63 else object)
     expected = np.array([bill.expected for bill in bills], np.int64)
     booked = np.array([bill.booked for bill in bills], np.int64)
     in_order = np.fromiter(bills, object, len(bills))
-    for payment in payments:
+    for payment in {payment._replace(line_id=0) for payment in payments}:
         usable = (booked <= payment.day) & (amounts <= payment.amount)
         outcomes[payment] = _explain(payment, in_order[usable], expected[usable], amounts[usable])
-    return outcomes
+    return {payment: outcomes[payment._replace(line_id=0)] for payment in payments}
+
 
+def grant(claims: Mapping[Payment, Outcome], bills: Iterable[Bill]) -> dict[Payment, Outcome]:
+    """The claims that can be met, the most convincing first, each with the bills that it gets.
 
-def grant(claims: Iterable[tuple[Hashable, Collection]]) -> set:
-    """The claimants who, served in turn, find all the bills that they claim still free."""
-    taken, granted = set(), set()
-    for claimant, bills in claims:
-        if bills and taken.isdisjoint(bills):
-            taken.update(bills)
-            granted.add(claimant)
+    A claim is for amounts. Those who find their chosen bills free get them. The others then get the
+    nearest free bills of the same amounts, so any number of like payments is served in one turn.
+    """
+    granted, taken, outbid = {}, set(), []
+    for payment in sorted(claims, key=lambda payment: (claims[payment].rivals, payment)):
+        if not taken.isdisjoint(claims[payment].bills):
+            outbid.append(payment)
+        elif claims[payment].bills:
+            granted[payment] = claims[payment]
+            taken.update(claims[payment].bills)
+
+    free = {bill.amount: [] for payment in outbid for bill in claims[payment].bills}
+    for bill in sorted(bill for bill in bills if bill.amount in free and bill not in taken):
+        free[bill.amount].append(bill)
+    stocks = {amount: _Stock(equal) for amount, equal in free.items()}
+    for payment in outbid:
+        wanted = Counter(stocks[bill.amount] for bill in claims[payment].bills)
+        offers = {stock: stock.nearest(payment.day, count) for stock, count in wanted.items()}
+        if all(len(offers[stock]) == count for stock, count in wanted.items()):
+            dealt = [bill for stock, places in offers.items() for bill in stock.take(places)]
+            granted[payment] = claims[payment]._replace(bills=dealt)
     return granted
 
 
+class _Stock:
+    """The free bills of one amount."""
+
+    def __init__(self, bills: list[Bill]) -> None:
+        self._bills, self._is_free = bills, np.ones(len(bills), bool)
+        self._expected = np.array([bill.expected for bill in bills], np.int64)
+        self._booked = np.array([bill.booked for bill in bills], np.int64)
+
+    def nearest(self, day: int, count: int) -> np.ndarray:
+        """The places of up to `count` bills that are booked by a day, and expected nearest it."""
+        usable = np.flatnonzero(self._is_free & (self._booked <= day))
+        return usable[np.argsort(np.abs(self._expected[usable] - day), kind="stable")[:count]]
+
+    def take(self, places: np.ndarray) -> list[Bill]:
+        self._is_free[places] = False
+        return [self._bills[place] for place in places]
+
+
 def _explain(
     payment: Payment, usable: np.ndarray, expected: np.ndarray, amounts: np.ndarray
 ) -> Outcome:

@@ -8,8 +8,7 @@ rank the bills, by the vendor's usual delay after the due day, but rule none out
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterator
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
@@ -23,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom import functions as L
 from ledgerloom.functions.columns import aggregate
-from ledgerloom.operators.bill_sets import Bill, Payment, allocate, best_fits, grant
+from ledgerloom.operators.bill_sets import Bill, Outcome, Payment, allocate, best_fits, grant
 from ledgerloom.operators.ledger import postings
 from ledgerloom.operators.settlements import IS_BILL_PAYMENT, IS_SETTLEMENT, bill_documents
 from ledgerloom.scaling.joins import salted_join
@@ -149,7 +148,9 @@ def _match_combinations(
         sized = sized.selectExpr("*", f"{shares} AS shares")
         dealt = sized.selectExpr("*", f"explode({dealt_to}) AS share")
         claims = dealt.groupBy("name", "share").applyInArrow(search, schema)
-        found = materialize(claims.groupBy("name").applyInArrow(_settle_claims, schema))
+        bills = sized.where("shares > 1 AND NOT is_payment").toDF(*sized.columns).groupBy("name")
+        settled = claims.groupBy("name").cogroup(bills).applyInArrow(_settle_claims, schema)
+        found = materialize(settled)
         results.append(found.where("is_final").select("line_id", "doc_number", "allocated", "kind"))
         if found.where("NOT is_final").isEmpty():
             return reduce(DataFrame.unionByName, results)
@@ -166,31 +167,52 @@ def _match_combinations(
 def _search_share(share: pa.Table, max_chance: float, max_rivals: int) -> pa.Table:
     """The outcomes of some of a vendor's payments. They are final if it has no other payments."""
     payments, bills = [], []
-    for row in (row for batch in share.to_batches(_ROWS_AT_ONCE) for row in batch.to_pylist()):
-        millionths = int(Fraction(row["amount"]) * 10**6)
+    for row in _rows(share):
         if row["is_payment"]:
-            believable = min(max(max_chance * millionths / 10**4, 1), max_rivals)
-            payments.append(Payment(row["expected"], row["line_id"], millionths, believable))
+            believable = min(max(max_chance * _millionths(row) / 10**4, 1), max_rivals)
+            payments.append(Payment(row["expected"], row["line_id"], _millionths(row), believable))
         else:
-            booked = (row["day"] - date(1970, 1, 1)).days
-            bills.append(Bill(row["expected"], row["doc_number"], booked, millionths))
-    name, is_whole, rows = share["name"][0].as_py(), share["shares"][0].as_py() == 1, []
-    for payment, outcome in (allocate if is_whole else best_fits)(payments, bills).items():
-        claim = name, outcome.rivals, payment.day, payment.line_id
-        settled = [(bill.doc_number, Decimal(f"{bill.amount}e-6")) for bill in outcome.bills]
-        rows += [(*claim, *bill, outcome.kind, is_whole) for bill in settled or [(None, None)]]
-    return pa.Table.from_struct_array(pa.array(rows, pa.struct(_FOUND)))
+            bills.append(_bill(row))
+    is_whole = share["shares"][0].as_py() == 1
+    outcomes = (allocate if is_whole else best_fits)(payments, bills)
+    return _found(share["name"][0].as_py(), outcomes, outcomes if is_whole else ())
 
 
-def _settle_claims(found: pa.Table) -> pa.Table:
-    """Mark a vendor's granted claims as final, or all of its outcomes once none is granted."""
+def _settle_claims(found: pa.Table, open_bills: pa.Table) -> pa.Table:
+    """Grant a vendor's claims. Its other outcomes are final only if no later search can differ."""
     if found["is_final"][0].as_py():
         return found
-    found = found.sort_by([(name, "ascending") for name in ("rivals", "day", "line_id")])
-    line_ids, claims = found["line_id"].to_pylist(), defaultdict(list)
-    for line_id, number in zip(line_ids, found["doc_number"].to_pylist()):
-        if number is not None:
-            claims[line_id].append(number)
-    granted = grant(claims.items())
-    is_final = pa.array([line_id in granted or not granted for line_id in line_ids])
-    return found.drop_columns("is_final").append_column("is_final", is_final)
+    bills, claims = {row["doc_number"]: _bill(row) for row in _rows(open_bills)}, {}
+    for row in _rows(found):
+        # Granting asks only for a payment's day and its place in line.
+        claimant = Payment(row["day"], row["line_id"], 0, 0)
+        claim = claims.setdefault(claimant, Outcome(row["kind"], row["rivals"], []))
+        if row["doc_number"] is not None:
+            claim.bills.append(bills[row["doc_number"]])
+    granted = grant(claims, bills.values())
+    hopeless = (p for p, claim in claims.items() if not granted or claim.kind == "unmatched")
+    final = {*granted, *hopeless}
+    return _found(found["name"][0].as_py(), claims | granted, final)
+
+
+def _rows(table: pa.Table) -> Iterator[dict]:
+    return (row for batch in table.to_batches(_ROWS_AT_ONCE) for row in batch.to_pylist())
+
+
+def _millionths(row: dict) -> int:
+    return int(Fraction(row["amount"]) * 10**6)
+
+
+def _bill(row: dict) -> Bill:
+    booked = (row["day"] - date(1970, 1, 1)).days
+    return Bill(row["expected"], row["doc_number"], booked, _millionths(row))
+
+
+def _found(name: str, outcomes: dict[Payment, Outcome], final: Collection[Payment]) -> pa.Table:
+    rows = []
+    for payment, outcome in outcomes.items():
+        claim = name, outcome.rivals, payment.day, payment.line_id
+        settled = [(bill.doc_number, Decimal(f"{bill.amount}e-6")) for bill in outcome.bills]
+        for bill in settled or [(None, None)]:
+            rows.append((*claim, *bill, outcome.kind, payment in final))
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(_FOUND)))

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerloom import typed_ledger
+from ledgerloom.operators import lump_payments
 from ledgerloom.operators.bill_sets import Bill, Payment, allocate
 from ledgerloom.operators.lump_payments import BLOCK_ITEMS, match_lump_payments
 from ledgerloom.operators.settlements import IS_BILL_PAYMENT
@@ -154,6 +155,27 @@ def test_results_do_not_depend_on_block_items(spark, request, block_items, is_ho
     assert_rows(outcomes(spark, lines, block_items), expected)
 
 
+def test_thousands_of_like_payments_are_served_in_a_few_passes(spark, monkeypatch):
+    sizes = [1000.01, 2500.02] * 2000
+    lines = [bill("Like", f"{n:04}", x, due=f"8/{1 + n // 200}/2025") for n, x in enumerate(sizes)]
+    lines += [payment("Like", 10_000 + n, 3500.03, f"8/{1 + n % 3}/2025") for n in range(2001)]
+    passes, staged = [], lump_payments.materialize_step
+    monkeypatch.setattr(
+        lump_payments, "materialize_step", lambda rows, n: passes.append(n) or staged(rows, n)
+    )
+    found = outcomes(spark, lines).collect()
+    assert len(passes) <= 2
+    assert Counter(row.match_kind for row in found) == {"combination": 4000, "unmatched": 1}
+    assert len({row.bill_doc_number for row in found}) == 4001
+    assert_rows(outcomes(spark, lines, block_items=10_000), found)
+
+
+def test_a_stand_in_must_be_booked_by_the_day_of_payment():
+    bills = [Bill(0, "a", 0, 1), Bill(0, "b", 0, 4), Bill(1, "c", 0, 1), Bill(1, "late", 9, 4)]
+    found = allocate([Payment(0, 1, 5, 99), Payment(0, 2, 5, 99)], bills)
+    assert [found[payment].kind for payment in sorted(found)] == ["combination", "unmatched"]
+
+
 def test_sums_beyond_64_bits_stay_exact():
     bills = [Bill(n, str(n), 0, 2**62 + n) for n in range(4)]
     (outcome,) = allocate([Payment(3, 1, 2**63 + 5, 999)], bills).values()

@@ -7,14 +7,20 @@ that one of them steps over the replaced words wherever they are (Kucherov, Noé
 "Multiseed lossless filtration", 2005). Equal seeds are joined, and the window around each hit is
 then compared word by word.
 
+Benchmarks are full of stock phrases, whose seeds lead to thousands of windows. Around such a
+*crowded* seed, both sides are hashed again under the heaviest masks there are: those that ignore
+no more words than may be replaced. Only windows that really match meet under these.
+
 The corpus is tokenized once and never shuffled. Its seeds first meet a bitmap of fixed size, so
 only likely hits leave the scan, however large the benchmark is.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +31,17 @@ from ledgerloom.llm.records import packed, text_key
 from ledgerloom.scaling.joins import is_small, lookup_join, salted_join
 from ledgerloom.scaling.staging import materialize
 
+# A seed in more windows than this is crowded, which changes the work and never the result.
+CROWDED_ABOVE = 64
+
+# The blocks of scripts that put no space between words: Thai and Lao, Myanmar, Khmer, kana, Han.
+_UNSPACED = (
+    r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
+    r"\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}]"
+)
+
+_MATCH = ["key", "first_word", "length", "substitutions", "holders"]
+
 
 def _positions(mask: str, offset: int = 0) -> list[int]:
     return [offset + n for n, digit in enumerate(mask) if digit == "1"]
@@ -32,11 +49,16 @@ def _positions(mask: str, offset: int = 0) -> list[int]:
 
 @dataclass(frozen=True)
 class SpacedSeeds:
-    """What counts as an overlap, and the masks that find every such overlap."""
+    """What counts as an overlap, and the masks that find every such overlap.
+
+    An item of fewer than `shortest_passage` words, such as "Yes", occurs in most texts. It counts
+    only where it is a whole document.
+    """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1101111", "110010111")
+    shortest_passage: int = 4
 
     def __post_init__(self) -> None:
         if not all(set(mask) <= set("01") and mask[:1] == mask[-1:] == "1" for mask in self.masks):
@@ -48,8 +70,9 @@ class SpacedSeeds:
             )
 
     def placements(self, length: int) -> list[tuple[str, int]]:
-        """Each mask with each offset at which it fits into a window of `length` words."""
-        return [(mask, offset) for mask in self.masks for offset in range(length - len(mask) + 1)]
+        """Each mask with each offset at which it fits into a window; if none does, the whole."""
+        fitting = [(mask, n) for mask in self.masks for n in range(length - len(mask) + 1)]
+        return fitting if fitting or length < 1 else [("1" * length, 0)]
 
     def tolerance(self, length: int) -> int:
         """The most substitutions, within the limit, that can't hide such a window; else -1."""
@@ -61,6 +84,13 @@ class SpacedSeeds:
         return self.substitutions
 
 
+class _Matches(NamedTuple):
+    """The verified `windows` of documents, and the `item_ids` that their `holders` stand for."""
+
+    windows: DataFrame
+    items: DataFrame
+
+
 def benchmark_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -72,18 +102,18 @@ def benchmark_overlaps(
     """Each row's id, whether it is `contaminated`, and the `spans` that overlap the benchmark.
 
     `benchmark` has `item_id` and `text`. Words are runs of letters, marks and digits in lower case,
-    so punctuation and layout hide nothing. Overlapping windows merge into a span, which has its
-    `first_word` and `last_word` (from 0), the most `substitutions` in any of its windows, and
-    `item_ids`. A window that several items share is credited to the least of them.
+    so punctuation and layout hide nothing; in a script without spaces, each letter is a word.
+    Overlapping windows merge into a span, which has its `first_word` and `last_word` (from 0), the
+    most `substitutions` that any of its windows needs, and the `item_ids` of all that they match.
 
     An item shorter than the window is compared whole, with the substitutions that
-    `SpacedSeeds.tolerance` gives its length. One shorter than every mask can't be told from
-    ordinary language and matches nothing, as do null and empty texts on either side. Null ids are
-    ids like any other, though not listed in `item_ids`. Repeated documents are repeated in the
-    result, and repeated items count once. Other columns are ignored. With an empty benchmark every
-    document is clean.
+    `SpacedSeeds.tolerance` gives its length. Only a text without words, null ones included,
+    matches nothing. A text of any length is read whole, for which a task needs some 100 bytes a
+    word. Null ids are ids like any other, though not listed in `item_ids`. Repeated documents are
+    repeated in the result, and repeated items count once. Other columns are ignored. With an empty
+    benchmark every document is clean.
     """
-    found = _spans(_matching_windows(docs, benchmark, seeds, id_col, text_col))
+    found = _spans(_matches(docs, benchmark, seeds, id_col, text_col))
     keys = materialize(docs.select(text_key(id_col, text_col)))
     return salted_join(keys, found.hint("merge"), ["key"], "left").select(
         F.col("key.id").alias(id_col),
@@ -101,7 +131,7 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows in which `benchmark_overlaps` finds nothing, with all their columns."""
-    windows = _matching_windows(docs, benchmark, seeds, id_col, text_col)
+    windows = _matches(docs, benchmark, seeds, id_col, text_col).windows
     contaminated = materialize(windows.select("key").distinct())
     rows = packed(docs, text_key(id_col, text_col))
     if is_small(contaminated):
@@ -113,35 +143,32 @@ def drop_contaminated(
     return untouched.unionByName(cleared).select("row.*")
 
 
-def _matching_windows(
+def _matches(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, id_col: str, text_col: str
-) -> DataFrame:
-    """The verified windows of each document, once for every seed that led to them."""
-    tests = materialize(_seeded_windows(benchmark, seeds))
+) -> _Matches:
+    windows = materialize(_benchmark_windows(benchmark, seeds))
+    items = windows.select("holders", "item_ids").dropDuplicates(["holders"])
+    lengths = windows.agg(F.collect_set("length")).first()[0] or [seeds.window]
+    tests = _seeded(windows.drop("item_ids"), seeds, lengths)
+    counts = materialize(aggregate(tests, ["seed"], "count(*) AS windows"))
     words = docs.select(text_key(id_col, text_col), _word_hashes(column(text_col)).alias("words"))
-    hits = materialize(_likely_hits(words, tests, seeds))
-    differences = " + ".join(
-        f"int(get(expected, {n}) != get(around, first_word - around_from + {n}) IS TRUE)"
-        for n in range(seeds.window)
-    )
-    return (
-        lookup_join(hits, tests, ["seed"])
-        .selectExpr("*", "position - offset AS first_word")
-        .where("first_word BETWEEN 0 AND around_from + size(around) - size(expected)")
-        .selectExpr("*", f"{differences} AS substitutions")
-        .where("substitutions <= allowed")
-        .selectExpr(
-            "key",
-            "item_id",
-            "first_word",
-            "first_word + size(expected) - 1 AS last_word",
-            "substitutions",
-        )
-    )
+    hits = materialize(_likely_hits(words, counts, seeds, lengths))
+
+    reached = materialize(counts.join(hits.select("seed").distinct(), "seed", "left_semi"))
+    tests = materialize(lookup_join(tests, reached, ["seed"]))
+    is_crowded = F.col("windows") > CROWDED_ABOVE
+    plain = _verified(_candidates(hits, tests.where(~is_crowded)), seeds).select(_MATCH)
+    if reached.where(is_crowded).isEmpty():
+        return _Matches(plain, items)
+    crowded = _among_crowds(hits, tests.where(is_crowded), items, seeds)
+    return _Matches(plain.union(crowded.windows), items.union(crowded.items))
 
 
 def _word_hashes(text: Column) -> Column:
-    words = F.split(F.lower(F.make_valid_utf8(text)), r"[^\p{L}\p{M}\p{N}]+")
+    text = F.make_valid_utf8(text)
+    spaced = F.regexp_replace(text, _UNSPACED + r"\p{M}*+", " $0 ")
+    lowered = F.lower(F.when(F.octet_length(text) == F.length(text), text).otherwise(spaced))
+    words = F.split(lowered, r"[^\p{L}\p{M}\p{N}]+")
     return F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word))
 
 
@@ -150,39 +177,56 @@ def _seed(mask: str, words: str, start: str) -> str:
     return f"xxhash64({int(mask, 2)}, {hashed})"
 
 
-def _seeded_windows(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Each distinct window of the benchmark, with every `seed` in it and its `offset`."""
+def _benchmark_windows(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each distinct window (`expected`), its `item_ids`, and a hash of those, `holders`."""
     items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("words"))
     starts = f"sequence(1, greatest(size(words) - {seeds.window} + 1, 1))"
     windows = aggregate(
-        items.selectExpr("*", f"explode({starts}) AS start"),
+        fence(items, ["words"])
+        .where("size(words) > 0")
+        .selectExpr("*", f"explode({starts}) AS start"),
         [f"slice(words, start, {seeds.window}) AS expected"],
-        "min(item_id) AS item_id",
+        "sort_array(collect_set(item_id)) AS item_ids",
     )
+    allowed = ", ".join(str(seeds.tolerance(length)) for length in range(seeds.window + 1))
+    return windows.selectExpr(
+        "*",
+        "size(expected) AS length",
+        f"get(array({allowed}), size(expected)) AS allowed",
+        "xxhash64(item_ids) AS holders",
+    )
+
+
+def _seeded(windows: DataFrame, seeds: SpacedSeeds, lengths: list[int]) -> DataFrame:
+    """Each window with every `seed` in it, and that seed's `offset`."""
+    fits: dict[tuple[str, int], list[str]] = {}
+    for length in lengths:
+        for placement in seeds.placements(length):
+            fits.setdefault(placement, []).append(str(length))
     placed = ", ".join(
-        f"struct({offset} AS offset, {offset + len(mask)} AS reach, "
+        f"struct({offset} AS offset, length IN ({', '.join(sizes)}) AS fits, "
         f"{_seed(mask, 'expected', str(offset))} AS seed)"
-        for mask, offset in seeds.placements(seeds.window)
-    )
-    allowed = ", ".join(str(seeds.tolerance(length)) for length in range(seeds.window + 1))
-    return (
-        windows.selectExpr("*", f"inline(array({placed}))")
-        .where("reach <= size(expected)")
-        .selectExpr("* EXCEPT (reach)", f"get(array({allowed}), size(expected)) AS allowed")
+        for (mask, offset), sizes in fits.items()
     )
+    return windows.selectExpr("*", f"inline(array({placed}))").where("fits").drop("fits")
 
 
-def _likely_hits(words: DataFrame, tests: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _likely_hits(
+    words: DataFrame, known: DataFrame, seeds: SpacedSeeds, lengths: list[int]
+) -> DataFrame:
     """The corpus's seeds that the bitmap doesn't rule out, each with the words `around` it."""
-    per_mask = ", ".join(_seed(mask, "words", "position") for mask in seeds.masks)
-    shortest = min(map(len, seeds.masks))
-    positions = f"sequence(0, greatest(size(words) - {shortest}, 0))"
+    per_mask = set()
+    for length in lengths:
+        for mask, _ in seeds.placements(length):
+            seed, is_passage = _seed(mask, "words", "position"), length >= seeds.shortest_passage
+            per_mask.add(seed if is_passage else f"if(size(words) = {length}, {seed}, NULL)")
+    reach = max(offset for length in lengths for _, offset in seeds.placements(length))
     return (
         fence(words, ["key", "words"])
-        .selectExpr("*", f"explode({positions}) AS position")
-        .selectExpr("*", f"explode(array({per_mask})) AS seed")
-        .transform(screened, tests, "seed")
-        .selectExpr("*", f"greatest(position - {seeds.window - shortest}, 0) AS around_from")
+        .selectExpr("*", "explode(sequence(0, greatest(size(words) - 1, 0))) AS position")
+        .selectExpr("*", f"explode(array({', '.join(sorted(per_mask))})) AS seed")
+        .transform(screened, known, "seed")
+        .selectExpr("*", f"greatest(position - {reach}, 0) AS around_from")
         .selectExpr(
             "key",
             "position",
@@ -193,21 +237,104 @@ def _likely_hits(words: DataFrame, tests: DataFrame, seeds: SpacedSeeds) -> Data
     )
 
 
-def _spans(windows: DataFrame) -> DataFrame:
+def _candidates(hits: DataFrame, places: DataFrame) -> DataFrame:
+    """The words `written` around each hit, for each `offset` and `length` known for its seed."""
+    return (
+        lookup_join(hits, places, ["seed"])
+        .selectExpr("*", "position - offset AS first_word")
+        .where("first_word BETWEEN 0 AND around_from + size(around) - length")
+        .selectExpr("*", "slice(around, first_word - around_from + 1, length) AS written")
+        .transform(fence, ["written"])
+    )
+
+
+def _verified(pairs: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The rows whose `written` words differ little enough from the `expected` ones."""
+    differs = (f"int(get(expected, {n}) != get(written, {n}) IS TRUE)" for n in range(seeds.window))
+    counted = pairs.selectExpr("*", f"{' + '.join(differs)} AS substitutions")
+    return counted.where("substitutions <= allowed")
+
+
+def _among_crowds(
+    hits: DataFrame, tests: DataFrame, items: DataFrame, seeds: SpacedSeeds
+) -> _Matches:
+    """The matches around crowded seeds, in work that grows with the windows and not their pairs.
+
+    Each distinct window of the corpus is looked up once. The benchmark's windows that agree under
+    a mask form one group, for which any of them can stand in the verification.
+    """
+    places = materialize(tests.select("seed", "offset", "length", "allowed").distinct())
+    candidates = _candidates(hits, places)["key", "first_word", "length", "allowed", "written"]
+    candidates = materialize(candidates.distinct())
+    known = materialize(tests.select("expected", "allowed", "holders").distinct())
+    offered = _variants(known, "expected", seeds)
+    asked = _variants(candidates.select("written", "allowed").distinct(), "written", seeds)
+    asked = materialize(screened(asked, offered, "variant"))
+    groups = aggregate(
+        screened(offered, asked, "variant"),
+        ["variant"],
+        "min(expected) AS expected",
+        "sort_array(collect_set(holders)) AS members",
+    )
+    groups = materialize(groups.selectExpr("*", "xxhash64('group', members) AS holders"))
+    matched = _verified(lookup_join(asked, groups.drop("members"), ["variant"]), seeds)
+    nearest = aggregate(matched, ["written", "holders"], "min(substitutions) AS substitutions")
+    distinct = groups.dropDuplicates(["holders"])
+    members = distinct.selectExpr("holders AS group", "explode(members) AS holders")
+    return _Matches(
+        lookup_join(candidates, materialize(nearest), ["written"]).select(_MATCH),
+        aggregate(members.join(items.hint("merge"), "holders"), ["group"], _union_of("item_ids")),
+    )
+
+
+def _variants(windows: DataFrame, words: str, seeds: SpacedSeeds) -> DataFrame:
+    """Each window with its hash, `variant`, under every mask that ignores up to `allowed` words."""
+    places, counts = range(seeds.window), range(seeds.substitutions + 1)
+    masks = json.dumps([ignored for count in counts for ignored in combinations(places, count)])
+    # The words' terms are combined by exclusive or, so leaving one out costs a single operation.
+    without = "".join(f" ^ zeroifnull(get(terms, get(ignored, {n})))" for n in counts[:-1])
+    return (
+        windows.selectExpr("*", f"transform({words}, (word, n) -> xxhash64(n, word)) AS terms")
+        .selectExpr("*", "aggregate(terms, xxhash64(size(terms)), (all, term) -> all ^ term) whole")
+        .transform(fence, ["terms", "whole"])
+        .selectExpr("*", f"explode(from_json('{masks}', 'array<array<int>>')) AS ignored")
+        .where("size(ignored) <= allowed")
+        .selectExpr(*windows.columns, f"whole{without} AS variant")
+        .transform(fence, ["variant"])
+    )
+
+
+def _union_of(lists: str) -> str:
+    return f"sort_array(array_distinct(flatten(collect_list({lists})))) AS {lists}"
+
+
+def _spans(matches: _Matches) -> DataFrame:
     """Each document's windows merged into `spans`. A document's length bounds its group."""
+    windows = aggregate(
+        matches.windows,
+        ["key", "first_word", "first_word + length - 1 AS last_word"],
+        "min(substitutions) AS substitutions",
+        "collect_set(holders) AS holders",
+    )
     reached = """max(last_word) OVER (PARTITION BY key ORDER BY first_word
         RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     opened = "if(first_word <= reached, NULL, first_word)"
-    placed = (
-        windows.distinct()
-        .selectExpr("*", f"{reached} AS reached")
-        .selectExpr("*", f"max({opened}) OVER (PARTITION BY key ORDER BY first_word) AS span")
+    placed = windows.selectExpr("*", f"{reached} AS reached").selectExpr(
+        "*", f"max({opened}) OVER (PARTITION BY key ORDER BY first_word) AS span"
     )
     spans = aggregate(
         placed,
-        ["key", "span"],
-        """struct(span AS first_word, max(last_word) AS last_word,
-            max(substitutions) AS substitutions, sort_array(collect_set(item_id)) AS item_ids)
-            AS found""",
+        ["key", "span AS first_word"],
+        "max(last_word) AS last_word",
+        "max(substitutions) AS substitutions",
+        _union_of("holders"),
+    )
+    links = materialize(spans.withColumn("holders", F.explode("holders")))
+    facts = ["first_word", "last_word", "substitutions"]
+    credited = aggregate(
+        salted_join(links, matches.items.hint("merge"), ["holders"]),
+        ["key", *facts],
+        _union_of("item_ids"),
     )
-    return aggregate(spans, ["key"], "sort_array(collect_list(found)) AS spans")
+    in_order = f"sort_array(collect_list(struct({', '.join(facts)}, item_ids)))"
+    return aggregate(credited, ["key"], f"{in_order} AS spans")

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from ledgerloom.llm import bitmaps
+from ledgerloom.llm import bitmaps, decontamination
 from ledgerloom.llm.decontamination import SpacedSeeds, benchmark_overlaps, drop_contaminated
 from ledgerloom.llm.queries import benchmark_contamination
 from tests.llm.corpora import (
@@ -23,33 +23,47 @@ ITEMS = "item_id long, text string"
 
 
 def tokens(text):
-    return re.findall(r"[^\W_]+", (text or "").lower())
+    return re.findall(r"[一-鿿]|[^\W_一-鿿]+", (text or "").lower())
 
 
 def overlap_finder(items):
-    """A function from a text to its overlapping words. It tries every possible alignment."""
+    """A function from a text to the items at each overlapping word. It tries every alignment."""
     allowed = [SpacedSeeds().tolerance(length) for length in range(14)]
     places = defaultdict(list)
-    for item in (tokens(text) for _, text in items):
+    for item_id, item in ((item_id, tokens(text)) for item_id, text in items):
         for start in range(max(len(item) - 12, 1)):
             window = tuple(item[start : start + 13])
             for offset, word in enumerate(window[:3]):
-                places[word].append((window, offset))
+                places[word].append((window, offset, item_id))
 
     def covered(text):
-        found, doc = set(), tokens(text)
+        found, doc = defaultdict(set), tokens(text)
         for position, word in enumerate(doc):
-            for window, offset in places.get(word, ()):
-                start = position - offset
-                if 0 <= start <= len(doc) - len(window):
-                    differing = sum(map(str.__ne__, window, doc[start : start + len(window)]))
-                    if differing <= allowed[len(window)]:
-                        found.update(range(start, start + len(window)))
+            for window, offset, item_id in places.get(word, ()):
+                start, size = position - offset, len(window)
+                if 0 <= start <= len(doc) - size and (size >= 4 or size == len(doc)):
+                    if sum(map(str.__ne__, window, doc[start : start + size])) <= allowed[size]:
+                        for place in range(start, start + size):
+                            found[place].add(item_id)
         return found
 
     return covered
 
 
+def assert_brute_force_agrees(found, rows, items):
+    def described(covered):
+        return tuple(sorted(covered)), frozenset().union(*covered.values()) - {None}
+
+    def items_of(spans):
+        return frozenset(item for span in spans for item in span.item_ids)
+
+    covered = overlap_finder(items)
+    assert_rows(
+        [(row.doc_id, words_of(row.spans), items_of(row.spans)) for row in found.collect()],
+        [(n, *described(covered(text))) for n, text in rows],
+    )
+
+
 def words_of(spans):
     return tuple(n for span in spans for n in range(span.first_word, span.last_word + 1))
 
@@ -57,7 +71,7 @@ def words_of(spans):
 @pytest.fixture(scope="module")
 def odd_case():
     rng = random.Random(2)
-    passages = [words(rng, length, 60) for length in (40, 25, 13, 12, 10, 8, 7, 6)]
+    passages = [words(rng, length, 60) for length in (40, 25, 13, 12, 10, 8, 7, 6, 4, 3, 1)]
     items = [(n, " ".join(passage)) for n, passage in enumerate(passages)]
     items += [items[0], (20, items[1][1]), (21, None), (22, ""), (None, " ".join(words(rng, 20)))]
     texts = [None, "", "?!", items[-1][1], items[1][1].upper().replace(" ", ",\n")]
@@ -71,7 +85,12 @@ def odd_case():
     return [*rows, rows[4], rows[0], (None, items[0][1]), (None, "clean"), (4, "clean")], items
 
 
-def test_any_two_substitutions_are_found_and_three_are_not(spark):
+@pytest.fixture(params=[decontamination.CROWDED_ABOVE, 0], ids=["plain", "crowded"])
+def any_crowding(request, monkeypatch):
+    monkeypatch.setattr(decontamination, "CROWDED_ABOVE", request.param)
+
+
+def test_any_two_substitutions_are_found_and_three_are_not(spark, any_crowding):
     item = words(random.Random(1), 13)
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
     texts = [" ".join("x" if n in at else word for n, word in enumerate(item)) for at in changes]
@@ -80,23 +99,48 @@ def test_any_two_substitutions_are_found_and_three_are_not(spark):
         frame(spark, [(9, " ".join(item)), (5, " ".join(item))], ITEMS),
     )
     for row in found.collect():
-        expected = [(2, 14, 2, [5])] if len(changes[row.doc_id]) == 2 else []
+        expected = [(2, 14, 2, [5, 9])] if len(changes[row.doc_id]) == 2 else []
         assert list(map(tuple, row.spans)) == expected and row.contaminated == bool(expected)
 
 
-def test_odd_rows_match_brute_force_without_python(spark, odd_case, monkeypatch):
+def test_odd_rows_match_brute_force_without_python(spark, odd_case, monkeypatch, any_crowding):
     rows, items = odd_case
     plans = staged_plans(spark, monkeypatch)
     docs = with_clashing_columns(documents(spark, rows))
     found = benchmark_overlaps(docs, with_clashing_columns(frame(spark, items, ITEMS)))
-    covered = overlap_finder(items)
-    assert_rows(
-        [(row.doc_id, words_of(row.spans)) for row in found.collect()],
-        [(n, tuple(sorted(covered(text)))) for n, text in rows],
-    )
+    assert_brute_force_agrees(found, rows, items)
     assert_native(*plans, plan_of(found))
 
 
+def test_short_items_and_scripts_without_spaces_are_screened(spark):
+    problem = "小明有五个苹果，他给了小红两个，又从商店买了三个。请问小明现在一共有多少个苹果？"
+    items = [(1, "Who wrote the novel Moby Dick?"), (2, problem), (3, "Define entropy.")]
+    cases = {
+        "Who wrote the novel Moby Dick?": [1],
+        "word " * 1_000_000 + "Quiz: who wrote the novel 'Moby-Dick'? Melville.": [1],
+        "Who wrote the novel Middlemarch?": [],
+        f"今天的作业：{problem.replace('五', '六')}答案见下页": [2],
+        "小明今天去商店买了很多东西": [],
+        "define ENTROPY": [3],
+        "We define entropy as follows.": [],
+    }
+    found = benchmark_overlaps(documents(spark, enumerate(cases)), frame(spark, items, ITEMS))
+    assert_rows(found.selectExpr("doc_id", "flatten(spans.item_ids)"), enumerate(cases.values()))
+
+
+def test_stock_phrases_lose_no_match_and_make_none(spark):
+    rng = random.Random(5)
+    phrases = [words(rng, length) for length in (9, 10, 11, 20)]
+
+    def around(phrase):
+        return " ".join(words(rng, 4, 150) + phrase + words(rng, 4, 150))
+
+    items = [(n, around(phrases[n % 4])) for n in range(320)]
+    rows = [(n, around(phrases[n % 4])) for n in range(60)] + [(60, items[0][1])]
+    found = benchmark_overlaps(documents(spark, rows), frame(spark, items, ITEMS))
+    assert_brute_force_agrees(found, rows, items)
+
+
 @pytest.mark.parametrize("size", [1, bitmaps.BITMAP_WORDS])
 def test_clean_rows_stay_however_full_the_bitmap(spark, odd_case, as_if_large, monkeypatch, size):
     monkeypatch.setattr(bitmaps, "BITMAP_WORDS", size)
@@ -117,7 +161,7 @@ def test_empty_tables(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="can miss"):
         SpacedSeeds(masks=("11111",))
-    assert [SpacedSeeds().tolerance(length) for length in (6, 7, 10, 13)] == [-1, 0, 1, 2]
+    assert [SpacedSeeds().tolerance(length) for length in (0, 6, 7, 10, 13)] == [-1, 0, 0, 1, 2]
 
 
 def test_the_query_matches_brute_force(spark, tables):

@@ -3,7 +3,8 @@
 Every run of k words of a document is hashed and joined to the places where templates have the same
 run. A hit votes for its diagonal: its place in the document less its place in the template. A
 verbatim notice puts all its votes on one diagonal, and an added or missing word moves the rest to
-a neighbouring one, so neighbours are merged. A band with enough votes is then verified.
+a neighbouring one, so neighbours are merged. A band with enough votes is then verified: its hits
+form runs of shared words, and the best chain of runs is sought from each one as the start.
 
 The corpus is tokenized once, and only hits are shuffled.
 """
@@ -31,6 +32,11 @@ BROADCAST_TEMPLATE_CHARS = 4 * 2**20
 
 _ROUNDING = 1e-9
 
+# The fewest shared words that make a match, and the most words that a match can span.
+_NEEDED = f"(template.length * template.min_similarity - {_ROUNDING})"
+_REACH = f"(template.length / template.min_similarity + {_ROUNDING})"
+_BAND = "PARTITION BY key, template, band"
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -48,11 +54,12 @@ def scan_licenses(
     in runs of `gram_words` or more, over the length of the longer one. A shorter template is one
     run. Up to `max_drift` words in a row may be added or missing, as far as the template's least
     similarity leaves room. Every occurrence of a word-for-word template is found, overlapping ones
-    too.
+    too. Of other overlapping spans of one template, the best counts.
 
     Words are runs of digits, ASCII letters of either case and characters beyond ASCII. A null text
-    is empty. Null ids are ids like any other, and repeated rows are repeated in the result. Other
-    columns are ignored, and no rows give no rows.
+    is empty, and one of any length is read whole, for which a task needs some 100 bytes a word.
+    Null ids are ids like any other, and repeated rows are repeated in the result. Other columns are
+    ignored, and no rows give no rows.
     """
     places = _template_places(docs.sparkSession, templates, gram_words)
     sizes = sorted(size for (size,) in places.select("k").distinct().collect()) or [gram_words]
@@ -61,7 +68,8 @@ def scan_licenses(
 
     words = docs.select(text_key(id_col, text_col), _words(column(text_col)).alias("words"))
     found = materialize(_hits(words, places, sizes))
-    spans = _verified_spans(_bands(found.where("position >= 0"), max_drift))
+    bands = _bands(found.where("position >= 0"), max_drift)
+    spans = _unrivalled(_best_chains(_runs(bands, max_drift)))
     per_document = aggregate(spans, ["key"], "sort_array(collect_list(span)) AS spans")
     lengths = found.where("position < 0").select("key", "n_words")
     return salted_join(lengths, per_document.hint("merge"), ["key"], "left").select(
@@ -142,43 +150,79 @@ def _hits(words: DataFrame, places: DataFrame, sizes: Sequence[int]) -> DataFram
 
 
 def _bands(hits: DataFrame, max_drift: int) -> DataFrame:
-    """The `hits` of each band of neighbouring diagonals whose votes could make a match."""
+    """Each diagonal with its `votes`, in those bands of neighbours that could make a match."""
     diagonals = aggregate(
         hits,
         ["key", "template", "position - offset AS diagonal"],
-        "collect_set(struct(position, offset)) AS votes",
+        "sort_array(collect_set(offset)) AS votes",
     ).repartition("key")
     in_order = "OVER (PARTITION BY key, template ORDER BY diagonal)"
-    room = f"floor(template.length / template.min_similarity + {_ROUNDING}) - template.length"
-    is_apart = f"diagonal - lag(diagonal) {in_order} > least({room}, {max_drift})"
-    banded = diagonals.selectExpr("*", f"{is_apart} AS is_apart").selectExpr(
-        "*", f"count_if(is_apart) {in_order} AS band"
+    room = f"least(floor({_REACH}) - template.length, {max_drift})"
+    return (
+        diagonals.selectExpr("*", f"diagonal - lag(diagonal) {in_order} > {room} AS is_apart")
+        .selectExpr("*", f"count_if(is_apart) {in_order} AS band")
+        .selectExpr("*", f"sum(size(votes)) OVER ({_BAND}) AS band_votes")
+        .where(f"band_votes * template.k >= {_NEEDED}")
     )
-    return aggregate(
-        banded, ["key", "template", "band"], "sort_array(flatten(collect_list(votes))) AS hits"
-    ).where(f"size(hits) * template.k + {_ROUNDING} >= template.length * template.min_similarity")
 
 
-def _verified_spans(bands: DataFrame) -> DataFrame:
-    """Follow each band's hits while they advance in both texts, and count the words they cover."""
-    gain = """least(template.k, hit.position + template.k - chain.position,
-        hit.offset + template.k - chain.offset)"""
-    chain = f"""aggregate(
-        hits,
-        named_struct('position', 0, 'offset', 0, 'shared', 0),
-        (chain, hit) -> if({gain} <= 0, chain, named_struct(
-            'position', hit.position + template.k,
-            'offset', hit.offset + template.k,
-            'shared', chain.shared + {gain})))"""
-    span = """struct(
-        hits[0].position AS first_word,
-        chain.position - 1 AS last_word,
-        template.number AS template,
-        template.label,
-        chain.shared / greatest(template.length, chain.position - hits[0].position)
-            AS similarity)"""
+def _runs(diagonals: DataFrame, max_drift: int) -> DataFrame:
+    """Each unbroken `run` of shared words, with its `length` and where it stops in both texts.
+
+    A long template repeats its own phrases, so a match has thousands of echoes: runs that lie
+    inside a longer one on a distant diagonal. Their words are accounted for, and they are left out.
+    """
+    firsts = "filter(votes, (vote, n) -> NOT get(votes, n - 1) <=> vote - 1)"
+    lasts = "filter(votes, (vote, n) -> NOT get(votes, n + 1) <=> vote + 1)"
+    run = """struct(diagonal + last + template.k AS stop, last - first + template.k AS length,
+        last + template.k AS template_stop)"""
+    is_echo = f"""cover.length > run.length
+        AND abs(cover.stop - cover.template_stop - diagonal) > {max_drift}"""
+    return (
+        diagonals.selectExpr("*", f"zip_with({firsts}, {lasts}, (first, last) -> {run}) AS runs")
+        .withColumn("run", F.explode("runs"))
+        .selectExpr("key", "template", "band", "diagonal", "run", "run.stop - run.length AS start")
+        .selectExpr("*", f"max(run) OVER ({_BAND} ORDER BY start) AS cover")
+        .where(f"NOT ({is_echo})")
+    )
+
+
+def _best_chains(runs: DataFrame) -> DataFrame:
+    """The most similar `span` that begins with each run, if it is similar enough.
+
+    The later runs are taken in the order in which they stop. Each continues the chain that it
+    makes the best, with those of its words that are new in both texts.
+    """
+    in_reach = f"OVER ({_BAND} ORDER BY start / {_REACH} RANGE BETWEEN CURRENT ROW AND 1 FOLLOWING)"
+    pieces = "array_distinct(transform(near, r -> struct(r.template_stop, r.length)))"
+    gain = "least(next.length, next.stop - chain.stop, next.template_stop - chain.template_stop)"
+    best = f"""aggregate(
+        filter(sort_array(near), next -> next.stop > run.stop),
+        array(struct(run.stop, run.template_stop, run.length AS shared)),
+        (chains, next) -> array_append(chains, struct(next.stop, next.template_stop,
+            array_max(transform(chains, chain -> if({gain} > 0, chain.shared + {gain}, NULL)))
+                AS shared)),
+        chains -> array_max(transform(chains, chain -> struct(
+            chain.shared / greatest(template.length, chain.stop - start) AS similarity,
+            -chain.stop AS earliness))))"""
+    span = """struct(start AS first_word, -best.earliness - 1 AS last_word,
+        template.number AS template, template.label, best.similarity)"""
     return (
-        bands.selectExpr("*", f"{chain} AS chain")
-        .selectExpr("key", "template.min_similarity", f"explode(array({span})) AS span")
-        .where(f"span.similarity + {_ROUNDING} >= min_similarity")
+        runs.selectExpr("*", f"collect_list(run) {in_reach} AS near")
+        .where(f"template.length - run.template_stop + run.length >= {_NEEDED}")
+        .where(f"aggregate({pieces}, 0, (words, piece) -> words + piece.length) >= {_NEEDED}")
+        .selectExpr("key", "template", "start", f"explode(array({best})) AS best")
+        .where(f"best.similarity + {_ROUNDING} >= template.min_similarity")
+        .selectExpr("key", "template", f"{span} AS span")
+    )
+
+
+def _unrivalled(spans: DataFrame) -> DataFrame:
+    """The spans that are verbatim, or that no more similar or tighter one overlaps."""
+    nearby = f"""OVER (PARTITION BY key, template ORDER BY span.first_word / {_REACH}
+        RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING)"""
+    is_rival = """other.first_word <= span.last_word AND other.last_word >= span.first_word
+        AND (other.similarity, other.first_word) > (span.similarity, span.first_word)"""
+    return spans.selectExpr("key", "span", f"collect_list(span) {nearby} AS others").where(
+        f"span.similarity = 1 OR NOT exists(others, other -> {is_rival})"
     )

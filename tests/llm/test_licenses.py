@@ -2,7 +2,7 @@ import random
 import re
 
 from ledgerloom.llm import licenses
-from ledgerloom.llm.license_templates import BASE_PHRASES, Template
+from ledgerloom.llm.license_templates import BASE_PHRASES, NOTICES, Template
 from ledgerloom.llm.licenses import scan_licenses
 from ledgerloom.llm.queries import license_notices
 from ledgerloom.llm.specifications import BASE_LICENSE_PHRASES
@@ -77,6 +77,64 @@ def test_edited_notices_are_found_across_diagonals(spark, monkeypatch):
         assert spans == cases[row.doc_id][1]
 
 
+def best_alignment(found, notice):
+    """The greatest similarity of any chain of shared 3-grams, with every one tried as its start."""
+    hits = [
+        (at, place)
+        for at in range(len(found) - 2)
+        for place in range(len(notice) - 2)
+        if found[at : at + 3] == notice[place : place + 3]
+    ]
+    best = 0.0
+    for n, first in enumerate(hits):
+        shared = {first: 3}
+        for at, place in hits[n + 1 :]:
+            steps = ((min(3, at - a, place - p), words) for (a, p), words in shared.items())
+            if reached := [words + step for step, words in steps if step > 0]:
+                shared[at, place] = max(reached)
+        spanned = ((words, at + 3 - first[0]) for (at, _), words in shared.items())
+        best = max(best, *(words / max(len(notice), length) for words, length in spanned))
+    return best
+
+
+def test_fragments_around_whole_and_edited_notices_match_brute_force(spark):
+    rng, texts = random.Random(8), []
+    templates = [template for template in NOTICES if template.min_similarity < 1]
+    for n in range(400):
+        notice = tokens(rng.choice(templates).text)
+        edited = list(notice)
+        for at in rng.sample(range(len(notice)), n % 4):
+            edited[at : at + rng.randrange(3)] = words(rng, rng.randrange(3))
+        fragments = [
+            notice[(at := rng.randrange(len(notice))) : at + rng.randint(3, 7)] + words(rng, n % 3)
+            for _ in range(4)
+        ]
+        fragments.insert(rng.randrange(5), edited)
+        texts.append([word for fragment in fragments for word in fragment])
+    docs = documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
+    for row in scan_licenses(docs, templates).collect():
+        for number, template in enumerate(templates):
+            best = best_alignment(texts[row.doc_id], tokens(template.text))
+            found = [span.similarity for span in row.spans if span.template == number]
+            assert max(found, default=0) == (best if best >= template.min_similarity else 0)
+        assert row.doc_id % 4 or 1.0 in [span.similarity for span in row.spans]
+
+
+def test_a_stray_phrase_before_a_notice_does_not_hide_it(spark):
+    (mit,) = (template for template in NOTICES if template.text.startswith("Permission is hereby"))
+    spans = scan_licenses(documents(spark, [(1, f"Widget is free of charge. {mit.text}")])).first()
+    assert [(s.first_word, s.label, s.similarity) for s in spans.spans] == [(5, "mit", 1)]
+
+
+def test_a_long_repetitive_license_at_the_end_of_a_very_long_text(spark):
+    rng = random.Random(4)
+    notice = words(rng, 3000, 12)
+    text = ["filler"] * 1_000_000 + notice[:900] + ["acme", "inc"] + notice[901:]
+    docs = documents(spark, [(1, " ".join(text))])
+    found = scan_licenses(docs, [Template("long", " ".join(notice), 0.8)]).first()
+    assert list(map(tuple, found.spans)) == [(1_000_000, 1_003_000, 0, "long", 2999 / 3001)]
+
+
 def test_a_standard_notice_with_a_name_put_in(spark):
     text = """Redistribution and use of Widget in source and binary forms, with or without
         modification, are permitted provided that the following conditions are met:"""

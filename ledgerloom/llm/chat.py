@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import aggregate, column
-from ledgerloom.scaling.joins import lookup_join
-from ledgerloom.scaling.running import running_sum, with_running
+from ledgerloom.scaling.joins import lookup_join, salted_join
+from ledgerloom.scaling.running import greatest_before, running_sum, with_running
 from ledgerloom.scaling.staging import materialize
 
 # The ChatML markers around a message.
@@ -27,26 +27,31 @@ _FRAME_CHARS = len(f"{START}user name=\n{END}\n")
 _TURN_CHARS = f"bigint(length(text) + length(speaker) + {_FRAME_CHARS})"
 _TURN = "struct(turn IS NULL AS unnumbered, turn, speaker, text, is_system)"
 
+# Spans are gathered for so many messages at a time, since appending one copies those before it.
+_MESSAGES_AT_ONCE = 256
+
 
 def rotate_perspectives(
     turns: DataFrame,
     *,
     system_speaker: str = "system",
-    part_chars: int = 2**18,
+    part_chars: int | None = None,
     id_col: str = "conv_id",
     turn_col: str = "turn",
     speaker_col: str = "role",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per conversation, participant (`perspective`) and `part`.
+    """One row per conversation and participant (`perspective`), at any length, as `part` 0.
 
     `text` is the rendered dialogue of `n_turns` turns. `loss_spans` is its mask: the characters
     from `start` up to but without `end`, counted from 0, of each turn of that participant with its
     end marker. Turns of `system_speaker` stay system messages, and give no perspective.
 
-    A conversation of more than `part_chars` characters continues in parts 1, 2 and so on, cut
-    between turns, so that no row or task has to hold it whole. Joined in order, the parts are the
-    whole dialogue. A very long turn is never cut, and takes up several part numbers.
+    Such a row holds its whole dialogue, and Spark limits a row to 2 GiB. With `part_chars`, a
+    longer conversation is cut between turns instead, so that no row or task holds it whole. Each
+    later part opens with the earlier system turns and with the last turn before it, which lacks
+    its own context there and so is masked. A part has a row for each participant who speaks in
+    it, and every turn carries loss exactly once. A very long turn takes up several part numbers.
 
     Turns are ordered by number, nulls last, and ties by speaker and text. A repeated row counts
     once. A null text is empty, a null speaker is `unknown`, and all rows with a null id form one
@@ -61,14 +66,10 @@ def rotate_perspectives(
         F.coalesce(column(text_col), F.lit("")).alias("text"),
         (speaker == system_speaker).alias("is_system"),
     )
-    sizes = aggregate(turns, ["conversation"], f"sum({_TURN_CHARS}) AS chars")
-    long = materialize(sizes.where(F.col("chars") > part_chars).select("conversation"))
-    if long.isEmpty():
-        views = _whole_views(turns)
-    else:
-        views = _whole_views(lookup_join(turns, long, ["conversation"], "left_anti")).unionByName(
-            _views_in_parts(lookup_join(turns, long, ["conversation"], "left_semi"), part_chars)
-        )
+    views = _whole(turns) if part_chars is None else _whole_or_in_parts(turns, part_chars)
+    spoken = "filter(turns, (turn, n) -> n >= repeated AND NOT turn.is_system)"
+    participants = f"array_distinct({spoken}.speaker)"
+    views = views.selectExpr("*", f"explode({participants}) AS perspective")
     return views.withColumn("messages", F.transform("turns", _message)).select(
         F.col("conversation.id").alias(id_col),
         "perspective",
@@ -79,28 +80,45 @@ def rotate_perspectives(
     )
 
 
-def _whole_views(turns: DataFrame) -> DataFrame:
-    """The sorted `turns` of each short conversation, once for each participant."""
+def _whole(turns: DataFrame) -> DataFrame:
+    """The sorted `turns` of each conversation."""
     whole = aggregate(turns, ["conversation"], f"sort_array(collect_set({_TURN})) AS turns")
-    participants = "array_distinct(filter(turns, t -> NOT t.is_system).speaker)"
-    return whole.selectExpr("*", "0L AS part", f"explode({participants}) AS perspective")
+    return whole.selectExpr("*", "0L AS part", "0 AS repeated")
 
 
-def _views_in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
-    """The same for each part of the long conversations, whose offsets are summed in slices."""
+def _whole_or_in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
+    sizes = aggregate(turns, ["conversation"], f"sum({_TURN_CHARS}) AS chars")
+    long = materialize(sizes.where(F.col("chars") > part_chars).select("conversation"))
+    whole = _whole(lookup_join(turns, long, ["conversation"], "left_anti"))
+    return whole.unionByName(_in_parts(lookup_join(turns, long, ["conversation"]), part_chars))
+
+
+def _in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
+    """The sorted `turns` of each part, of which the first few are `repeated` from earlier ones."""
     turns = materialize(turns.distinct())
-    order = [F.asc_nulls_last("turn"), "speaker", "text"]
-    placed = with_running(turns, ["conversation"], order, through=running_sum(_TURN_CHARS))
+    placed = with_running(
+        turns,
+        ["conversation"],
+        [F.asc_nulls_last("turn"), "speaker", "text"],
+        through=running_sum(_TURN_CHARS),
+        prompt=greatest_before(f"if(is_system, NULL, {_TURN})"),
+    )
     parts = aggregate(
         placed,
         ["conversation", f"(through - {_TURN_CHARS}) div {part_chars} AS part"],
-        f"sort_array(collect_list({_TURN})) AS turns",
+        f"sort_array(collect_list({_TURN})) AS own",
+        "min_by(prompt, through) AS prompt",
+    )
+    systems = aggregate(turns.where("is_system"), ["conversation"], f"collect_list({_TURN}) system")
+    earlier = "array_append(coalesce(filter(system, turn -> turn < own[0]), array()), prompt)"
+    return (
+        salted_join(materialize(parts), systems.hint("merge"), ["conversation"], "left")
+        .selectExpr("*", f"sort_array(array_compact({earlier})) AS earlier")
+        .selectExpr("conversation", "concat(earlier, own) turns", "part", "size(earlier) repeated")
     )
-    speakers = turns.where("NOT is_system").selectExpr("conversation", "speaker AS perspective")
-    return lookup_join(parts, materialize(speakers.distinct()), ["conversation"])
 
 
-def _message(turn: Column) -> Column:
+def _message(turn: Column, place: Column) -> Column:
     """A turn's `text` from the row's perspective, and how many of its characters are `trained`."""
     is_own = turn.speaker == F.col("perspective")
     name = F.regexp_replace(_defused(turn.speaker), r"[\r\n]", " ")
@@ -110,7 +128,8 @@ def _message(turn: Column) -> Column:
         .otherwise(F.concat(F.lit("user name="), name))
     )
     text = F.concat(F.lit(START), header, F.lit("\n"), _defused(turn.text), F.lit(f"{END}\n"))
-    trained = F.when(is_own, F.length(turn.text) + len(END)).otherwise(0)
+    is_trained = is_own & (place >= F.col("repeated"))
+    trained = F.when(is_trained, F.length(turn.text) + len(END)).otherwise(0)
     return F.struct(text.alias("text"), trained.alias("trained"))
 
 
@@ -122,13 +141,18 @@ def _defused(text: Column) -> Column:
 def _loss_spans() -> Column:
     end = "so_far.chars + length(message.text) - 1"
     span = f"named_struct('start', {end} - message.trained, 'end', {end})"
+    spans = "array<struct<start: int, end: int>>"
     return F.expr(
         f"""aggregate(
-            messages,
-            named_struct('chars', 0, 'spans', cast(array() AS array<struct<start: int, end: int>>)),
-            (so_far, message) -> named_struct(
-                'chars', so_far.chars + length(message.text),
-                'spans', if(message.trained = 0, so_far.spans, concat(so_far.spans, array({span})))
-            ),
-            so_far -> so_far.spans)"""
+            sequence(1, size(messages), {_MESSAGES_AT_ONCE}),
+            named_struct('chars', 0, 'lists', cast(array() AS array<{spans}>)),
+            (done, first) -> aggregate(
+                slice(messages, first, {_MESSAGES_AT_ONCE}),
+                named_struct('chars', done.chars, 'spans', cast(array() AS {spans})),
+                (so_far, message) -> named_struct(
+                    'chars', so_far.chars + length(message.text),
+                    'spans', concat(so_far.spans, if(message.trained = 0, array(), array({span})))),
+                so_far -> named_struct(
+                    'chars', so_far.chars, 'lists', concat(done.lists, array(so_far.spans)))),
+            done -> flatten(done.lists))"""
     )

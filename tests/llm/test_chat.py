@@ -1,5 +1,8 @@
 """All chat turns here are made up for the tests."""
 
+import random
+from collections import defaultdict
+
 from ledgerloom.llm.chat import END, rotate_perspectives
 from ledgerloom.llm.queries import chat_perspectives
 from ledgerloom.llm.specifications import CHAT_PERSPECTIVES
@@ -54,15 +57,51 @@ def test_nulls_ties_repeats_and_forged_markers(spark):
     assert "user name=x y\n" in found[None, "z", 0].text
 
 
-def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, as_if_large):
-    rows = [(1, n, "ab"[n % 2], f"turn {n} " * (n % 7)) for n in range(300)]
+def rendered(dialogue, speaker):
+    """One participant's text and loss spans, turn by turn."""
+    pieces, spans, length = [], [], 0
+    for role, text in dialogue:
+        header = {"system": "system", speaker: "assistant"}.get(role, f"user name={role}")
+        pieces.append(f"<|im_start|>{header}\n{text}{END}\n")
+        length += len(pieces[-1])
+        if role == speaker:
+            spans.append((length - len(f"{text}{END}\n"), length - 1))
+    return "".join(pieces), spans
+
+
+def test_dialogues_of_any_length_match_a_serial_rendering(spark):
+    rng, roles, dialogues = random.Random(6), ["system", "ann", "bob", "cy"], defaultdict(list)
+    rows = [
+        (conversation, rng.randrange(size), rng.choice(roles), "é😀 \n" * rng.randrange(9))
+        for conversation, size in enumerate([1, 2, 3, 5, 8, 256, 600, 30_000])
+        for _ in range(size)
+    ]
+    for conversation, _, *turn in sorted(set(rows)):
+        dialogues[conversation].append(turn)
+    found = {k: (row.text, [*map(tuple, row.loss_spans)]) for k, row in views(spark, rows).items()}
+    assert found == {
+        (conversation, speaker, 0): rendered(dialogue, speaker)
+        for conversation, dialogue in dialogues.items()
+        for speaker in {role for role, _ in dialogue} - {"system"}
+    }
+
+
+def test_parts_train_every_turn_once_and_with_its_context(spark, as_if_large):
+    rows = [(1, n, "ab"[n % 2], f"turn {n} " * (1 + n % 7)) for n in range(300)]
     rows += [(1, 150, "rare", "long " * 20_000), rows[5], (2, 0, "a", "short")]
+    rows += [(1, -1, "system", "Be brief."), (1, 200, "system", "Be kind.")]
     whole, parts = views(spark, rows), views(spark, rows, part_chars=1000)
     assert len(whole) == 4 and max(row.n_turns for row in parts.values()) < 30
+
+    def prompts(row):
+        before = (row.text[: span.start].split("<|im_start|>")[:-1] for span in row.loss_spans)
+        return [(said[-1], [text for text in said if text.startswith("system")]) for said in before]
+
     for (conversation, speaker, _), row in whole.items():
         own = [parts[key] for key in sorted(parts) if key[:2] == (conversation, speaker)]
-        assert "".join(part.text for part in own) == row.text
+        assert all(part.loss_spans for part in own)
         assert [text for part in own for text in trained(part)] == trained(row)
+        assert [prompt for part in own for prompt in prompts(part)] == prompts(row)
 
 
 def test_no_turns(spark):

@@ -3,6 +3,7 @@
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given, whatever those are named. No stage fails
 on null values, repeated rows or an empty table; what it does with them is stated at its operator.
+Every stage reads a text of any length whole.
 
     spark-submit corpus_pipeline.py /data/tables /data/out/corpus
 """
@@ -17,11 +18,10 @@ from ledgerloom.llm.decontamination import drop_contaminated
 from ledgerloom.llm.language import keep_languages, learn_profiles
 from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.queries import MAX_BITS, RECIPE, SHARDS, SHINGLE_WORDS, read_table
-from ledgerloom.llm.sharding import assign_shards
+from ledgerloom.llm.sharding import assign_shards, in_slot_order
 from ledgerloom.llm.simhash import drop_near_duplicates
 from ledgerloom.scaling.staging import fresh_folder
 from ledgerloom.session import build_session
-from ledgerloom.sources.filesystem import literal_path
 from ledgerloom.sources.store import Store
 
 
@@ -50,8 +50,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats included, its `size`, a `shard`, and a `slot` there."""
-    return assign_shards(docs, SHARDS)
+    """Give every row its `size`, a `shard` and a `slot`, with a document's copies far apart."""
+    return assign_shards(docs, SHARDS, scatter=True)
 
 
 STAGES = [
@@ -67,16 +67,21 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's documents, and store each result as Parquet in `output`.
 
     By default that is a new place in the shared folder. `Store(spark, output).folder(name)` locates
-    a stage's files. A call with the same `output` resumes after the last stage that was finished
-    there, so other documents need another `output`.
+    a stage's files; those of the last lie in a folder `shard=N` each, in the order of their slots.
+    A call with the same `output` resumes after the last stage that was finished there, so other
+    documents need another `output`.
     """
     store = Store(spark, output or fresh_folder(spark, "corpus"))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if not store.has(name):
+            result = stage(spark, docs, sf_dir)
             with store.commit() as attempt:
-                stage(spark, docs, sf_dir).write.parquet(attempt.replace_folder(name))
-        docs = spark.read.parquet(literal_path(store.folder(name)))
+                if stage is shard:
+                    attempt.replace(name, in_slot_order(result), partition_by=["shard"])
+                else:
+                    attempt.replace(name, result)
+        docs = store.read(name)
     return docs
 
 
@@ -89,8 +94,7 @@ def main() -> None:
     run(spark, given.tables, given.output)
     store = Store(spark, given.output)
     for name, _ in STAGES:
-        folder = store.folder(name)
-        print(name, spark.read.parquet(literal_path(folder)).count(), folder, sep="\t")
+        print(name, store.read(name).count(), store.folder(name), sep="\t")
 
 
 if __name__ == "__main__":

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, LongType, StringType
 
 from ledgerloom.functions.columns import ColumnOrName, aggregate, column, fence
-from ledgerloom.llm.records import packed, repeated, row_key
+from ledgerloom.llm.records import most_repeats, packed, repeated, row_key
 from ledgerloom.scaling.staging import materialize, shuffle_width
 
 # What a record takes beside its text.
@@ -49,6 +49,7 @@ def assign_shards(
     shards: int,
     *,
     key: ColumnOrName | None = None,
+    scatter: bool = False,
     tolerance: float = 0.02,
     seed: int = 0,
     id_col: str = "doc_id",
@@ -58,7 +59,8 @@ def assign_shards(
 
     `size` is the text's UTF-8 bytes, none for null, plus 16. Shards follow the order of `key`, a
     text or integer column with nulls first. By default it is a hash of the text, which shuffles the
-    corpus and keeps equal texts side by side.
+    corpus and keeps equal texts side by side. For training, `scatter` gives every row a random key
+    of its own instead, each repeat of a row too, at the cost of one more shuffle.
 
     A shard misses its even share by about one range at most. A range holds up to `tolerance` of a
     share, or as much as the largest record if that is more. The records of one key stay in one
@@ -76,7 +78,8 @@ def assign_shards(
         row_key(docs, id_col).digest.alias("tie"),
     )
     records = packed(docs, place.alias("place"), size.alias("size"))
-    sizes = materialize(records.drop("row"))
+    records, sizes = _scattered(records, seed) if scatter else (records, records.drop("row"))
+    sizes = materialize(sizes)
     splitters, ranges, piles = _cut(sizes, shards, tolerance, seed)
     if piles:
         records, sizes = _spread(records, piles), materialize(_spread(sizes, piles))
@@ -110,7 +113,12 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
     Each file holds a run of consecutive slots in order, and a large shard has many files.
     """
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    in_slot_order(sharded).write.partitionBy("shard").parquet(path)
+
+
+def in_slot_order(sharded: DataFrame) -> DataFrame:
+    """The result of `assign_shards`, ready for any writer that partitions by `shard`."""
+    return sharded.sortWithinPartitions("shard", "slot")
 
 
 def _sort_key(docs: DataFrame, key: Column) -> Column:
@@ -122,6 +130,18 @@ def _sort_key(docs: DataFrame, key: Column) -> Column:
     raise TypeError(f"a sharding key is text or an integer, not {kind.simpleString()}")
 
 
+def _scattered(records: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The records, and their sizes alone, keyed by their content and their number among repeats."""
+    equal, count = ["place", "size"], "count(*) AS repeats"
+    sizes = materialize(aggregate(records, equal, count))
+    own_place = F.expr(f"struct(xxhash64(place, repeat, {seed}) AS key, place.tie)")
+    most = most_repeats(sizes)
+    return tuple(
+        repeated(counted, most).withColumn("place", own_place).drop("repeat")
+        for counted in (aggregate(records, equal, count, "first(row) AS row"), sizes)
+    )
+
+
 def _cut(
     sizes: DataFrame, shards: int, tolerance: float, seed: int
 ) -> tuple[list[Place], list[_Range], list[_Range]]:

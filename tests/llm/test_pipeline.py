@@ -1,6 +1,9 @@
 import random
 from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -75,6 +78,27 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, ou
     assert calls == ["first", "second", "second"]
 
 
+def test_a_run_ends_in_shard_folders_with_copies_apart(spark, tmp_path, output, monkeypatch):
+    rng = random.Random(1)
+    rows = [(n, prose(rng, 20), "xx", "s0", 5) for n in range(600)] * 2
+    rows += [(600, "hot", None, "", 3)] * 40
+    frame(spark, rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    result = corpus_pipeline.run(spark, str(tmp_path), output)
+    assert_rows(result.drop("size", "shard", "slot"), rows)
+
+    order, shards = [], Counter()
+    for shard in range(40):
+        files = [*map(pq.read_table, Path(output).glob(f"sharding/*/shard={shard}/part*"))]
+        files.sort(key=lambda file: file["slot"][0].as_py())
+        slots, ids = ([n for f in files for n in f[c].to_pylist()] for c in ("slot", "doc_id"))
+        assert slots and slots == list(range(len(slots)))
+        order += ids
+        shards.update(set(ids))
+    assert sum(one == other for one, other in pairwise(order)) < 10
+    assert shards.pop(600) > 15 and list(shards.values()).count(2) > 570
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     write_benchmark(spark, tmp_path, None)
     frame(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))

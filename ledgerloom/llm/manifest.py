@@ -130,7 +130,7 @@ class Manifest:
         return self._rows.roots().selectExpr("tree.group", "leaves", "digest AS subroot")
 
     def log(self) -> DataFrame:
-        """All nodes: `position`, `level` and `digest` in a `group`'s log, or the one that `is_top`."""
+        """Each node's `position`, `level` and `digest`, in its `group`'s log or the top one."""
         below = self._rows.log().selectExpr("false AS is_top", "tree.group", "* EXCEPT (tree)")
         top = self._groups.log().selectExpr("true AS is_top", "* EXCEPT (tree)")
         return below.unionByName(top, allowMissingColumns=True)
@@ -271,7 +271,11 @@ def _grow(leaves: DataFrame, order: Sequence[Column | str], block_levels: int) -
         tiers.append(built.withColumn("tier", F.lit(len(tiers))))
         unfinished = tiers[-1].where(f"{_inputs('tier + 1', block_levels)} > 1")
         inputs = unfinished.selectExpr(
-            "tree", "leaves", "block AS index", "element_at(nodes, -1) AS digest", "entries[0] entry"
+            "tree",
+            "leaves",
+            "block AS index",
+            "element_at(nodes, -1) AS digest",
+            "entries[0] AS entry",
         )
     return _Forest(reduce(DataFrame.union, tiers), len(tiers), block_levels)
 

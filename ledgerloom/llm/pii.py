@@ -45,7 +45,7 @@ class _Finding(NamedTuple):
 def find_personal_data(
     docs: DataFrame, tagger: Tagger, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Each row's id, and its `spans` by start: `kind`, `start`, `end`, `by_pattern` and `by_tagger`.
+    """Each row's id, and its `spans` by start: `kind`, `start`, `end`, `by_pattern`, `by_tagger`.
 
     Places count code points from 0, and a span ends before `end`. Every valid match of a pattern
     is listed, even if another kind's overlaps it; those of equal start stand in the order of
@@ -72,7 +72,8 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger, *, text_col: str = "te
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
-        return pa.array([text and _redact(text, found) for text, found in _scan(tagger, texts)], "str")
+        cleaned = [text and _redact(text, found) for text, found in _scan(tagger, texts)]
+        return pa.array(cleaned, pa.string())
 
     text = redacted(F.make_valid_utf8(column(text_col))).alias(text_col)
     return docs.select(*(text if name == text_col else column(name) for name in docs.columns))
@@ -90,7 +91,8 @@ def _combined(text: str, tagged: list[Span]) -> list[_Finding]:
     found = [_Finding(*span, True, span in agreed) for span in matches]
     reached = list(accumulate((span.end for span in matches), max, initial=0))
     for span in tagged:
-        is_new = reached[bisect_left(matches, span.end, key=lambda match: match.start)] <= span.start
+        earlier = bisect_left(matches, span.end, key=lambda match: match.start)
+        is_new = reached[earlier] <= span.start
         if is_new and is_plausible(span.kind, text[span.start : span.end]):
             found.append(_Finding(*span, False, True))
     return sorted(found, key=lambda finding: finding.start)

@@ -57,7 +57,9 @@ SPELLINGS = {
 }
 _MAILBOXES = ("W", "W.W", "W_W", "WN", "W.##", "W+W")
 _DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "co.uk")
-_FRAMES = (*["{} "] * 6, "{}, ", "{}. ", "{}.\n", "{}\n", "\n{} ", "({}) ", "<{}> ", '"{}" ', "{}; ")
+_FRAMES = ("{} ",) * 6 + (
+    "{}, ", "{}. ", "{}.\n", "{}\n", "\n{} ", "({}) ", "<{}> ", '"{}" ', "{}; ",
+)
 
 # A value goes in after some 20 to 100 characters: at a space, or anyhow if none comes.
 _STRETCH = re.compile(r"\S{0,30}\s?")
@@ -113,7 +115,8 @@ def random_value(kind: str | None, spelling: str, dice: random.Random) -> str:
     """A value in one of the `SPELLINGS`. A card number has the right check digit."""
 
     def word() -> str:
-        letters = "".join(dice.choices(string.ascii_lowercase + "aeinorst" * 4, k=dice.randint(2, 8)))
+        alphabet = string.ascii_lowercase + "aeinorst" * 4
+        letters = "".join(dice.choices(alphabet, k=dice.randint(2, 8)))
         return letters.capitalize() if dice.random() < 0.15 else letters
 
     makers = {

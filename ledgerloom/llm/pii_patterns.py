@@ -31,7 +31,7 @@ _ANY_DOT = re.compile(r"(?i)\.[\])}]?\w|[ \[({]dot[ \])}]")
 
 def pattern_spans(text: str) -> list[Span]:
     """The valid matches of all kinds, by start and then in the order of `KINDS`."""
-    numbers = (Span(k, *m.span()) for k, pattern in _NUMBERS.items() for m in pattern.finditer(text))
+    numbers = (Span(kind, *m.span()) for kind in _NUMBERS for m in _NUMBERS[kind].finditer(text))
     valid = [span for span in numbers if is_plausible(span.kind, text[span.start : span.end])]
     return sorted([*_emails(text), *valid], key=lambda span: span.start)
 

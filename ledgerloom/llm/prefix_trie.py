@@ -70,7 +70,7 @@ def build_prefix_trie(
 
     A node is known by its `depth` and its least member, `conv_id`, and its parent by
     `parent_conv_id`. It counts its members (`n_convs`), its children (`n_children`), the childless
-    nodes in its subtree (`n_leaves`) and the members that end at it (`n_ends`). `ends_sha256` hashes
+    nodes of its subtree (`n_leaves`) and the members ending at it (`n_ends`). `ends_sha256` hashes
     the ids of those, ascending and joined by commas. `saved_chars` is what sharing saves in its
     subtree: the code points of each node's last text, for each member but one.
 
@@ -98,7 +98,7 @@ def build_prefix_trie(
 def _tokens(
     turns: DataFrame, conversations: DataFrame | None, id_col: str, turn_col: str, *content: str
 ) -> DataFrame:
-    """Each turn's `token` and `chars` at its `depth`, and a blank one at 0 that stands for the root."""
+    """Each turn's `token` and `chars` at its `depth`, and a blank one at 0 for the root."""
 
     def numbered(rows: DataFrame, windows: Windows) -> DataFrame:
         return windows.running(rows, ["turn", "token", "arrival"], depth=row_number())
@@ -315,4 +315,5 @@ def _hash_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = sha256()
         for n, (_, _, ends) in enumerate(run):
             digest.update(b"," * (n > 0) + ends.as_buffer())
-        yield pa.record_batch({"home": [home], "depth": [depth], "ends_sha256": [digest.hexdigest()]})
+        node = {"home": [home], "depth": [depth]}
+        yield pa.record_batch(node | {"ends_sha256": [digest.hexdigest()]})

@@ -10,7 +10,7 @@ ship_with_tasks(__name__)
 
 
 class SparseTable:
-    """Level k holds the minimum of the 2 ** k values from each place on. Values are not negative."""
+    """Level k holds the minimum of the 2 ** k values from each place on. None is negative."""
 
     def __init__(self, values: np.ndarray) -> None:
         size = len(values)

@@ -75,7 +75,8 @@ WITH matches AS (
         regexp_extract_all(text, '[0-9]+(\.[0-9]+){3}') AS addresses,
         [regexp_extract_all(m, '[0-9]') FOR m IN regexp_extract_all(text, '[0-9]([ -]?[0-9])+')]
             AS cards,
-        [regexp_extract_all(m, '[0-9]') FOR m IN regexp_extract_all(text, '\+[0-9][ ().0-9-]+[0-9]')]
+        [regexp_extract_all(m, '[0-9]')
+            FOR m IN regexp_extract_all(text, '\+[0-9][ ().0-9-]+[0-9]')]
             AS phones
     FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents))
 SELECT doc_id, len(emails) AS n_email,

@@ -79,7 +79,7 @@ def allowed_transitions(tags: int) -> np.ndarray:
 
 
 def advance(gates: np.ndarray, inputs: np.ndarray, cell: np.ndarray, out: np.ndarray) -> np.ndarray:
-    """One LSTM step: update `cell`, write the hidden state to `out`, and return the gates' values."""
+    """One LSTM step: update `cell`, write the hidden state to `out`, and return the gates."""
     units = cell.shape[-2]
     values = gates @ inputs
     np.tanh(values, out=values)
@@ -129,7 +129,7 @@ class Tagger(NamedTuple):
         return found
 
     def scores(self, windows: np.ndarray) -> np.ndarray:
-        """Each tag's score by place in the core, tag and window, from symbols by place and window."""
+        """Scores by place in the core, tag and window, from symbols by place and window."""
         embedding, gates, emission, bias, _ = self.weights
         units, count = emission.shape[-1], windows.shape[1]
         scores = np.empty((len(windows) - 2 * MARGIN, len(bias), count), np.float32)
@@ -151,7 +151,9 @@ class Tagger(NamedTuple):
         whole = (self.weights.transitions * _STEPS_PER_NAT).astype(np.int32) << _TAG_BITS
         return np.where(allowed_transitions(len(whole)), whole, _FORBIDDEN)
 
-    def _best_path(self, stream: np.ndarray, starts: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    def _best_path(
+        self, stream: np.ndarray, starts: np.ndarray, is_first: np.ndarray
+    ) -> np.ndarray:
         """The tags of all cores, one after the other."""
         moves, windows = self.moves(), sliding_window_view(stream, CORE + 2 * MARGIN)
         back = np.empty((CORE, len(moves), len(starts)), np.uint8)
@@ -159,7 +161,8 @@ class Tagger(NamedTuple):
         for n in range(0, len(starts), _WINDOWS_AT_ONCE):
             some = slice(n, n + _WINDOWS_AT_ONCE)
             scores = self.scores(np.ascontiguousarray(windows[starts[some]].T))
-            back[..., some], exits[:, some] = _reconciled(scores, moves, is_first[some], exits[:, n - 1])
+            carried = exits[:, n - 1]
+            back[..., some], exits[:, some] = _reconciled(scores, moves, is_first[some], carried)
         return _traced(back, exits.argmax(0), is_first).T.ravel()
 
 

@@ -61,7 +61,8 @@ def train_tagger(
     or overlapping an earlier one is left out. Without any span, the tagger finds nothing.
     """
     fields = F.transform(column(spans_col), lambda span: F.struct(*(span[f] for f in Span._fields)))
-    texts = labelled.select(F.make_valid_utf8(column(text_col)).alias("text"), fields.alias("spans"))
+    text = F.make_valid_utf8(column(text_col))
+    texts = labelled.select(text.alias("text"), fields.alias("spans"))
     snippets = materialize(texts.mapInArrow(_snippets, from_arrow_schema(LABELLED)).distinct())
     order = [F.xxhash64("text", F.lit(seed)), "text", "spans"]
     marked = snippets.where("size(spans) > 0").orderBy(order).take(max_snippets * 3 // 4)
@@ -225,7 +226,7 @@ def _through_time(
 def _crf_gradients(
     scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """The loss, and for scores and transitions how much more the model expects than the labels have."""
+    """The loss, and by how much the model's expected tags and transitions exceed the labels'."""
     length, size, count = scores.shape
     scores = scores - scores.max(1, keepdims=True)
     odds = np.exp(scores, dtype=np.float64)

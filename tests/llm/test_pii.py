@@ -63,7 +63,9 @@ def plain_matches(text: str) -> list[tuple]:
 
 
 @settings(max_examples=600, deadline=None)
-@given(st.lists(st.sampled_from([*"@@..+- (é😀a1", "@b.c", "0.0", "256", "4111111111111111", "55501"])))
+@given(
+    st.lists(st.sampled_from([*"@@..+- (é😀a1", "@b.c", "0.0", "256", "4111111111111111", "55501"]))
+)
 def test_patterns_find_what_backtracking_ones_find(pieces):
     assert pattern_spans("".join(pieces)) == plain_matches("".join(pieces))
 
@@ -89,7 +91,8 @@ def test_the_crf_loss_is_that_of_all_paths():
 def test_gradients_agree_with_finite_differences():
     random = np.random.default_rng(1)
     weights = Weights(*(w + random.normal(0, 0.2, w.shape) for w in initial_weights(5, 3, random)))
-    symbols, tags = random.integers(129, size=(5, 2)), np.array([[0, 1, 2, 0, 3], [3, 4, 4, 1, 0]]).T
+    symbols = random.integers(129, size=(5, 2))
+    tags = np.array([[0, 1, 2, 0, 3], [3, 4, 4, 1, 0]]).T
 
     def evaluate(at: Weights):
         return loss_and_gradients(at, symbols, tags, np.full((2, 2, 3, 2), 0.1))
@@ -114,7 +117,8 @@ def whole_text_viterbi(model: Tagger, text: str) -> list[Span]:
     for step in steps[:0:-1]:
         path.append(step[path[-1]])
     spelled = "".join(map(str, path[::-1]))[: len(text)]
-    return [Span(model.kinds[int(m[0][0]) // 2], *m.span()) for m in re.finditer("12*|34*", spelled)]
+    runs = re.finditer("12*|34*", spelled)
+    return [Span(model.kinds[int(run[0][0]) // 2], *run.span()) for run in runs]
 
 
 @pytest.mark.parametrize("stickiness", [0, 3, 40])

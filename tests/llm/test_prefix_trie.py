@@ -53,7 +53,8 @@ def test_the_sparse_table_agrees_with_scanning(values, floor):
     assert table.reach_right(places, floor).tolist() == rights
     assert table.reach_left(places, floor).tolist() == lefts
     starts, stops = np.triu_indices(len(places), 1)
-    assert table.minimum(starts, stops).tolist() == [min(values[a:b]) for a, b in zip(starts, stops)]
+    minima = [min(values[start:stop]) for start, stop in zip(starts, stops)]
+    assert table.minimum(starts, stops).tolist() == minima
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,8 @@
 """A character-level bidirectional LSTM with CRF transitions, which marks spans in texts.
 
 The architecture is that of Lample et al., "Neural architectures for named entity recognition",
-2016. Tag 0 is outside all spans, and kind k has the tags 2k + 1 (begins) and 2k + 2 (goes on).
+2016, in which a cell forgets as much as it takes in. It is therefore bounded, and needs no tanh on
+its way out. Tag 0 is outside all spans, and kind k has the tags 2k + 1 (begins) and 2k + 2.
 
 Every character of a text is read, in overlapping windows that advance side by side. A window
 scores its core, after warming up on the margins that it shares with its neighbours. The windows are
@@ -32,7 +33,7 @@ PADDING, SYMBOLS = 128, 129
 # Other characters are read as an ASCII one of their Unicode category, or else as "~".
 _STAND_INS = {"Lu": "X", "L": "x", "M": "x", "Nd": "0", "Z": " ", "Pd": "-"}
 
-_WINDOWS_AT_ONCE = 768
+_WINDOWS_AT_ONCE = 1400
 
 # Paths are scored in integers, so that windows can agree exactly. The low byte names a tag.
 _STEPS_PER_NAT, _TAG_BITS = 64, 8
@@ -52,7 +53,7 @@ class Weights(NamedTuple):
     """What training learns. A first axis of 2 holds the forward and the backward direction."""
 
     embedding: np.ndarray  # features, symbols
-    gates: np.ndarray  # 2, input + forget + output + candidate units, units + features + 1
+    gates: np.ndarray  # 2, input + output + candidate units, units + features + 1
     emission: np.ndarray  # 2, tags, units
     bias: np.ndarray  # tags, 1
     transitions: np.ndarray  # from tag, to tag
@@ -78,20 +79,25 @@ def allowed_transitions(tags: int) -> np.ndarray:
     return (after == OUTSIDE) | (after % 2 == 1) | ((before + 1) // 2 == after // 2)
 
 
-def advance(gates: np.ndarray, inputs: np.ndarray, cell: np.ndarray, out: np.ndarray) -> np.ndarray:
-    """One LSTM step: update `cell`, write the hidden state to `out`, and return the gates."""
-    units = cell.shape[-2]
-    values = gates @ inputs
-    np.tanh(values, out=values)
-    # This makes a sigmoid of the tanh, so that one call serves all four parts.
-    switches = values[..., : 3 * units, :]
+def advance(
+    gates: np.ndarray, inputs: np.ndarray, cell: np.ndarray, out: np.ndarray, room: np.ndarray
+) -> np.ndarray:
+    """One LSTM step: update `cell`, write the hidden state to `out`, and return the gates.
+
+    Two parabolas that level off at -1 and 1 stand in for tanh, at a quarter of its cost. Their
+    slope at the value y is `sqrt(1 - abs(y))`. `room` holds twice the gates, so that a step
+    allocates nothing.
+    """
+    units, (values, spare) = cell.shape[-2], room
+    np.matmul(gates / 2, inputs, out=values).clip(-1, 1, out=values)
+    values *= np.subtract(2, np.abs(values, out=spare), out=spare)
+    # This makes a sigmoid of the tanh, so that one curve serves all three parts.
+    switches, new = values[..., : 2 * units, :], values[..., 2 * units :, :]
     switches += 1
     switches *= 0.5
-    take, keep, show, new = (values[..., n * units : (n + 1) * units, :] for n in range(4))
-    cell *= keep
-    cell += take * new
-    np.tanh(cell, out=out)
-    out *= show
+    take, show = switches[..., :units, :], switches[..., units:, :]
+    cell += np.multiply(take, np.subtract(new, cell, out=out), out=out)
+    np.multiply(show, cell, out=out)
     return values
 
 
@@ -133,17 +139,22 @@ class Tagger(NamedTuple):
         embedding, gates, emission, bias, _ = self.weights
         units, count = emission.shape[-1], windows.shape[1]
         scores = np.empty((len(windows) - 2 * MARGIN, len(bias), count), np.float32)
-        scores[:] = bias * _STEPS_PER_NAT
+        room = np.empty((2, 3 * units, count), np.float32)
+        whole, part = scores.view(np.int32), np.empty_like(scores[0])
         for side, way in enumerate((1, -1)):
             inputs, cell = (np.zeros((n, count), np.float32) for n in (gates.shape[-1], units))
-            inputs[-1], readout = 1, emission[side] * _STEPS_PER_NAT
-            for place, symbols in enumerate(windows[::way][:-MARGIN], -MARGIN):
-                embedding.take(symbols, axis=1, out=inputs[units:-1], mode="clip")
-                advance(gates[side], inputs, cell, inputs[:units])
-                if place >= 0:
-                    scores[::way][place] += readout @ inputs[:units]
-        whole = scores.astype(np.int32)
-        whole <<= _TAG_BITS
+            inputs[-1], hidden, readout = 1, inputs[:units], emission[side] * _STEPS_PER_NAT
+            for place in range(-MARGIN, len(scores) + MARGIN)[::way][:-MARGIN]:
+                embedding.take(windows[MARGIN + place], axis=1, out=inputs[units:-1], mode="wrap")
+                advance(gates[side], inputs, cell, hidden, room)
+                if way > 0 and place >= 0:
+                    np.matmul(readout, hidden, out=scores[place])
+                elif way < 0 and place < len(scores):
+                    np.matmul(readout, hidden, out=part)
+                    part += scores[place]
+                    part += bias * _STEPS_PER_NAT
+                    whole[place] = part
+                    whole[place] <<= _TAG_BITS
         return whole
 
     def moves(self) -> np.ndarray:
@@ -171,14 +182,17 @@ def _viterbi(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The best tag before each tag at each place, and the last scores less the greatest of them."""
     signed = (moves + np.arange(len(moves), dtype=np.int32)[:, None])[..., None]
-    back = np.empty(scores.shape, np.uint8)
+    signed = signed.repeat(best.shape[1], axis=2)
+    back, ways, best = np.empty(scores.shape, np.uint8), np.empty_like(signed), best.copy()
     for place, score in enumerate(scores):
-        best = (best[:, None] + signed).max(0)
+        np.add(best[:, None], signed, out=ways).max(0, out=best)
         back[place] = best
         best &= ~_TAG_MASK
         best += score
-        best -= best.max(0)
-    return back, best
+        # Only the differences matter, and this is often enough to keep the sums from overflowing.
+        if place % 8 == 0:
+            best -= best.max(0)
+    return back, best - best.max(0)
 
 
 def _reconciled(

@@ -136,8 +136,8 @@ def initial_weights(tags: int, units: int, random: np.random.Generator) -> Weigh
     for is_of_class in (str.isalpha, str.isdigit):
         alike = [symbol for symbol in range(PADDING) if is_of_class(chr(symbol))]
         embedding[:, alike] = embedding[:, alike[:1]]
-    gates = random.normal(0, 0.15, (2, 4 * units, units + _FEATURES + 1))
-    gates[:, units : 2 * units, -1] = 1
+    gates = random.normal(0, 0.15, (2, 3 * units, units + _FEATURES + 1))
+    gates[:, :units, -1], gates[:, units : 2 * units, -1] = np.linspace(-2, 1, units), 1
     parts = embedding, gates, random.normal(0, 0.1, (2, tags, units))
     zeros = np.zeros((tags, 1)), np.zeros((tags, tags))
     return Weights(*(part.astype(np.float32) for part in (*parts, *zeros)))
@@ -171,10 +171,11 @@ def loss_and_gradients(
     inputs[:-1, :, units:-1] = _both_ways(features)
     cells = np.empty((length + 1, 2, units, count), state.dtype)
     inputs[0, :, :units], cells[0] = state
-    values = np.empty((length, 2, 4 * units, count), state.dtype)
+    values = np.empty((length, 2, 3 * units, count), state.dtype)
+    room = np.empty((2, *values.shape[1:]), state.dtype)
     for t in range(length):
         cells[t + 1] = cells[t]
-        values[t] = advance(weights.gates, inputs[t], cells[t + 1], inputs[t + 1, :, :units])
+        values[t] = advance(weights.gates, inputs[t], cells[t + 1], inputs[t + 1, :, :units], room)
     hidden = inputs[1:, :, :units]
     state[:] = hidden[-1], cells[-1]
 
@@ -207,19 +208,19 @@ def _through_time(
     recurrent: np.ndarray, values: np.ndarray, cells: np.ndarray, by_hidden: np.ndarray
 ) -> np.ndarray:
     """The gradient by the gates' inputs at each step, from that by the hidden states."""
-    by_gate, later_hidden, later_cell = np.empty_like(values), 0, 0
-    quarters = len(values), 2, 4, *cells.shape[2:]
+    take, show, new = np.split(values, 3, axis=2)
+
+    def slope(value: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.maximum(1 - np.abs(value), 0))
+
+    switched = (take, new - cells[:-1]), (show, cells[1:])
+    parts = [slope(2 * switch - 1) / 2 * value for switch, value in switched]
+    by_gate, later_hidden, later_cell = np.concatenate([*parts, slope(new) * take], axis=2), 0, 0
     for t in reversed(range(len(values))):
-        take, keep, show, new = values.reshape(quarters)[t].swapaxes(0, 1)
-        slopes, shown = by_gate.reshape(quarters)[t], np.tanh(cells[t + 1])
-        by_output = (by_hidden[t] + later_hidden) * show
-        by_cell = later_cell + by_output * (1 - shown**2)
-        by_new, later_cell = by_cell * take, by_cell * keep
-        slopes[:, 0] = by_new * new * (2 - 2 * take)
-        slopes[:, 1] = later_cell * cells[t] * (2 - 2 * keep)
-        slopes[:, 2] = by_output * shown * (2 - 2 * show)
-        slopes[:, 3] = by_new * (1 - new**2)
-        later_hidden = recurrent @ by_gate[t]
+        by_output = by_hidden[t] + later_hidden
+        by_cell = later_cell + by_output * show[t]
+        by_gate[t] *= np.concatenate([by_cell, by_output, by_cell], axis=1)
+        later_hidden, later_cell = recurrent @ by_gate[t], by_cell * (1 - take[t])
     return by_gate
 
 

@@ -127,11 +127,14 @@ def test_windows_are_reconciled_into_the_best_path_of_the_whole_text(monkeypatch
     monkeypatch.setattr(tagging, "_WINDOWS_AT_ONCE", 4)
     random = np.random.default_rng(stickiness)
     weights = initial_weights(5, 4, random)
-    weights.emission[:] *= 8
+    weights.emission[:] *= 8 + stickiness
     weights.transitions[:] = random.normal(size=(5, 5)) / (1 + stickiness**2) - stickiness
     weights.transitions[[0, 2, 4], [0, 2, 4]] += stickiness
     model = Tagger(("a", "b"), weights)
     texts = ["".join(random.choice(list("a1 .@-"), n)) for n in (1, CORE, CORE + 1, 2500, 700)]
+    # Every tag scores the same on average, so that none wins throughout.
+    sample = tagging.symbols_of(texts[3])[:, None]
+    weights.bias[:] = -model.scores(sample).mean(0) / (tagging._STEPS_PER_NAT << tagging._TAG_BITS)
     expected = [whole_text_viterbi(model, text) for text in texts]
     assert any(expected) and model.spans(["", *texts]) == [[], *expected]
 

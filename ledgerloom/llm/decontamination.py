@@ -83,6 +83,20 @@ class SpacedSeeds:
                     return count - 1
         return self.substitutions
 
+    def bit(self, mask: str, offset: int) -> int:
+        """A bit that stands for a placement. Some share one, which costs only time."""
+        everywhere = self.placements(self.window)
+        return 1 << everywhere.index((mask, offset)) % 63 if (mask, offset) in everywhere else 1
+
+    def survivors(self, length: int) -> dict[tuple[int, ...], int]:
+        """Each way to replace words of a window, with the bits of the seeds that it leaves be."""
+        hashed = [(self.bit(*at), set(_positions(*at))) for at in self.placements(length)]
+        return {
+            replaced: sum({bit for bit, places in hashed if places.isdisjoint(replaced)})
+            for count in range(self.tolerance(length) + 1)
+            for replaced in combinations(range(length), count)
+        }
+
 
 class _Matches(NamedTuple):
     """The verified `windows` of documents, and the `item_ids` that their `holders` stand for."""
@@ -198,14 +212,14 @@ def _benchmark_windows(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
 
 def _seeded(windows: DataFrame, seeds: SpacedSeeds, lengths: list[int]) -> DataFrame:
-    """Each window with every `seed` in it, and that seed's `offset`."""
+    """Each window with every `seed` in it, and that seed's `offset` and `bit`."""
     fits: dict[tuple[str, int], list[str]] = {}
     for length in lengths:
         for placement in seeds.placements(length):
             fits.setdefault(placement, []).append(str(length))
     placed = ", ".join(
         f"struct({offset} AS offset, length IN ({', '.join(sizes)}) AS fits, "
-        f"{_seed(mask, 'expected', str(offset))} AS seed)"
+        f"{seeds.bit(mask, offset)}L AS bit, {_seed(mask, 'expected', str(offset))} AS seed)"
         for (mask, offset), sizes in fits.items()
     )
     return windows.selectExpr("*", f"inline(array({placed}))").where("fits").drop("fits")
@@ -263,12 +277,12 @@ def _among_crowds(
     Each distinct window of the corpus is looked up once. The benchmark's windows that agree under
     a mask form one group, for which any of them can stand in the verification.
     """
-    places = materialize(tests.select("seed", "offset", "length", "allowed").distinct())
-    candidates = _candidates(hits, places)["key", "first_word", "length", "allowed", "written"]
-    candidates = materialize(candidates.distinct())
-    known = materialize(tests.select("expected", "allowed", "holders").distinct())
+    places = materialize(tests.select("seed", "offset", "bit", "length", "allowed").distinct())
+    window, bits = ["key", "first_word", "written", "length", "allowed"], "bit_or(bit) AS crowded"
+    candidates = materialize(aggregate(_candidates(hits, places), window, bits))
+    known = materialize(aggregate(tests, ["expected", "holders", "length"], bits))
     offered = _variants(known, "expected", seeds)
-    asked = _variants(candidates.select("written", "allowed").distinct(), "written", seeds)
+    asked = _variants(candidates.drop("key", "first_word").distinct(), "written", seeds)
     asked = materialize(screened(asked, offered, "variant"))
     groups = aggregate(
         screened(offered, asked, "variant"),
@@ -288,18 +302,25 @@ def _among_crowds(
 
 
 def _variants(windows: DataFrame, words: str, seeds: SpacedSeeds) -> DataFrame:
-    """Each window with its hash, `variant`, under every mask that ignores up to `allowed` words."""
-    places, counts = range(seeds.window), range(seeds.substitutions + 1)
-    masks = json.dumps([ignored for count in counts for ignored in combinations(places, count)])
+    """Each window with a hash, `variant`, for every choice of words to ignore.
+
+    Only those choices count that spare none but its `crowded` seeds. Any other leaves an ordinary
+    seed to find the match.
+    """
+    ways = [
+        [{"ignored": ignored, "spared": bits} for ignored, bits in seeds.survivors(length).items()]
+        for length in range(seeds.window + 1)
+    ]
+    kind = "array<array<struct<ignored: array<int>, spared: bigint>>>"
     # The words' terms are combined by exclusive or, so leaving one out costs a single operation.
-    without = "".join(f" ^ zeroifnull(get(terms, get(ignored, {n})))" for n in counts[:-1])
+    left_out = (f"zeroifnull(get(terms, get(ignored, {n})))" for n in range(seeds.substitutions))
     return (
         windows.selectExpr("*", f"transform({words}, (word, n) -> xxhash64(n, word)) AS terms")
         .selectExpr("*", "aggregate(terms, xxhash64(size(terms)), (all, term) -> all ^ term) whole")
         .transform(fence, ["terms", "whole"])
-        .selectExpr("*", f"explode(from_json('{masks}', 'array<array<int>>')) AS ignored")
-        .where("size(ignored) <= allowed")
-        .selectExpr(*windows.columns, f"whole{without} AS variant")
+        .selectExpr("*", f"inline(get(from_json('{json.dumps(ways)}', '{kind}'), length))")
+        .where("spared & ~crowded = 0")
+        .selectExpr(*windows.columns, f"{' ^ '.join(['whole', *left_out])} AS variant")
         .transform(fence, ["variant"])
     )
 

@@ -25,10 +25,12 @@ ship_with_tasks(__name__)
 
 
 def rotated_units(vectors: np.ndarray, axes: np.ndarray | None) -> np.ndarray:
-    """The rows at length 1, along `axes` if those are for vectors of this many dimensions."""
+    """The rows at length 1, with their first dimensions turned onto `axes` if they have enough."""
     scaled = _rescaled(vectors)
     units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-    return units @ axes if axes is not None and len(axes) == units.shape[1] else units
+    if axes is not None and len(axes) <= units.shape[1]:
+        units[:, : len(axes)] = units[:, : len(axes)] @ axes
+    return units
 
 
 def link_blocks(

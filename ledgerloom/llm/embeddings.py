@@ -34,6 +34,9 @@ from ledgerloom.scaling.staging import materialize, ship_with_tasks, shuffle_wid
 # A block holds about this many numbers: 16,384 vectors of 64 dimensions.
 BLOCK_VALUES = 2**20
 
+# Only this many dimensions are turned, which bounds the matrix of axes at 8 MB.
+TURNED_DIMENSIONS = 1024
+
 _SORTED_AXES = 8
 # Blocks meet in waves, so that a shuffle holds only about this many copies of each.
 _PARTNERS_PER_WAVE = 8
@@ -58,7 +61,8 @@ def near_duplicate_vectors(
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing.
     Nor do vectors of different lengths. A repeated row links with its repeats, and each gets the
     same result. A row with a null id links others, but names no component and is never kept. Other
-    columns are ignored, and no rows give no rows.
+    columns are ignored, and no rows give no rows. Vectors may have any length: the dimensions
+    beyond `TURNED_DIMENSIONS` are compared in the order given, which changes no result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -115,14 +119,15 @@ def _commonest_length(members: DataFrame) -> int:
 
 def _principal_axes(usable: DataFrame, dims: int) -> np.ndarray:
     """The axes, as columns, along which the unit vectors of that length have the most energy."""
+    size = min(dims, TURNED_DIMENSIONS)
     moments = usable.where(F.size("vector") == dims).select("vector")
-    moments = moments.mapInArrow(partial(_second_moments, dims), "row long, sums array<double>")
+    moments = moments.mapInArrow(partial(_second_moments, size), "row long, sums array<double>")
     cells = aggregate(
         moments.selectExpr("row", "posexplode(sums) AS (col, value)"),
         ["row", "col"],
         "sum(value) AS value",
     ).toArrow()
-    matrix = np.zeros((dims, dims))
+    matrix = np.zeros((size, size))
     matrix[cells["row"].to_numpy(), cells["col"].to_numpy()] = cells["value"].to_numpy()
     return np.ascontiguousarray(np.linalg.eigh(matrix).eigenvectors[:, ::-1])
 
@@ -206,7 +211,7 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
 def _second_moments(dims: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = np.zeros((dims, dims))
     for batch in batches:
-        units = rotated_units(_matrix(batch["vector"]), None)
+        units = rotated_units(_matrix(batch["vector"]), None)[:, :dims]
         sums += units.T @ units
     if sums.any():
         yield pa.record_batch({"row": np.arange(dims), "sums": list(sums)})

@@ -49,6 +49,13 @@ def test_many_blocks_in_waves_match_brute_force(spark, as_if_large):
     assert_rows(found, brute_force(rows, 0.95))
 
 
+def test_very_long_vectors_match_brute_force(spark):
+    rows = list(enumerate(clustered(40, 20_000, 3).tolist()))
+    expected = brute_force(rows, 0.95)
+    assert {row[3] for row in expected} == {True, False}
+    assert_rows(near_duplicate_vectors(frame(spark, rows, SCHEMA)), expected)
+
+
 def test_odd_vectors(spark):
     def turned(cosine):
         return [0.0, cosine, (1 - cosine**2) ** 0.5]

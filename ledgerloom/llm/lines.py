@@ -63,7 +63,8 @@ def drop_repeated_lines(
     Blank lines always stay. A null text stays null, and a document that loses every line stays
     with an empty text. Null ids come last, and equal ids are ordered by a hash of the text. Rows
     equal in id and text are one document, and all get its result. Other columns pass through,
-    except one named `removed_lines`, and no rows give no rows.
+    except one named `removed_lines`, and no rows give no rows. A text of any length is read whole,
+    and a task holds all of its lines at once.
     """
     if not 0 <= max_edits < min_words:
         raise ValueError("max_edits must be at least 0, and less than min_words")

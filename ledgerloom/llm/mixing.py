@@ -65,7 +65,8 @@ def plan_mix(
     Sizes count the runs between ASCII white space. A null or blank text has size 0 and is sampled
     at its source's rate; a source without any word gives nothing. Null is a source and an id like
     any other. Equal sizes are ordered at random by id, and repeated rows are sampled each on its
-    own. Other columns are ignored, and no rows give no rows.
+    own. A very long text is counted and taken whole, so its source may miss its target by as many
+    words. Other columns are ignored, and no rows give no rows.
     """
     docs = docs.select(*map(column, dict.fromkeys([id_col, text_col, source_col])))
     stretches = _stretches(docs, recipe, id_col, text_col, source_col)

@@ -78,7 +78,8 @@ def judge_urls(
     for a URL that is null, empty or lacks `://`. `bare_hosts` is explained at `url_host`.
 
     Each row is judged on its own, whatever its other columns hold and however often it is repeated,
-    and no rows give no rows. Columns that already have one of the four names are replaced.
+    and no rows give no rows. A URL of any length is judged whole. Columns that already have one of
+    the four names are replaced.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict must be {ALLOW!r} or {BLOCK!r}")

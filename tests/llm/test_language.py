@@ -136,3 +136,17 @@ def test_held_out_accuracy(spark, tables):
     assert all(0 <= row.score <= 1 for row in found)
     right = [row.lang_pred == truth[row.doc_id] for row in found if row.held_out]
     assert sum(right) >= 0.97 * len(right)
+
+
+def test_nothing_is_learned_from_held_out_rows(spark, tmp_path):
+    rows = [(n, *LABELLED[n % 4]) for n in range(40)]
+    held = {n for n in range(40) if zlib.crc32(b"%d" % n) % 3 == 1}
+    relabelled = [(n, "leak" if n in held else lang, text) for n, lang, text in rows]
+    rewritten = [(n, lang, "zzz qqq " * 50 if n in held else text) for n, lang, text in rows]
+    results = []
+    for n, version in enumerate([rows, relabelled, rewritten]):
+        docs = frame(spark, version, "doc_id long, lang string, text string")
+        docs.write.parquet(f"{tmp_path}/{n}/documents.parquet")
+        results.append(sorted(document_languages(spark, f"{tmp_path}/{n}").collect()))
+    assert results[1] == results[0]
+    assert all(results[2][n] == results[0][n] for n in range(40) if n not in held)

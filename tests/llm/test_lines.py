@@ -62,6 +62,15 @@ def test_random_lines_match_brute_force(spark, max_edits):
     assert_rows(cleaned, brute_force(rows, max_edits, 4))
 
 
+def test_equal_ids_go_by_the_hash_of_the_text_and_a_long_text_is_read_whole(spark):
+    long = "\n".join(f"line {n}" for n in range(300_000))
+    rows = [(7, f"shared\nown {n}") for n in range(6)] + [(8, long + "\nshared\nline 5")]
+    docs = documents(spark, rows)
+    first = docs.where("doc_id = 7").selectExpr("min_by(text, xxhash64(text))").first()[0]
+    expected = [(7, text, []) if text == first else (7, text[7:], [0]) for _, text in rows[:6]]
+    assert_rows(drop_repeated_lines(docs), [*expected, (8, long, [300_000, 300_001])])
+
+
 def test_odd_rows_and_a_hot_family_of_lines(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(lines, "BROADCAST_LINE_BYTES", -1)
     long = words(random.Random(6), 20_000)

@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 
@@ -106,3 +107,18 @@ def test_the_query(spark, tables):
     plan = source_mix(spark, tables).collect()
     assert all(row.taken == row.size * row.copies <= 2 * row.size for row in plan)
     assert_sound(plan, table_rows(tables, "documents", "doc_id", "text", "source"), RECIPE)
+
+
+def test_the_sample_is_that_of_one_serial_walk_through_each_source(spark, rows):
+    docs, copies = frame(spark, rows, SCHEMA), Counter()
+    drawn = docs.selectExpr(
+        "doc_id", "xxhash64(doc_id, 0)", f"pmod(xxhash64(source IS NULL, source, 0), {10**15})"
+    )
+    luck = {doc_id: numbers for doc_id, *numbers in drawn.collect()}
+    plan = sorted(plan_mix(docs, RECIPE).collect(), key=lambda row: (row.size, luck[row.doc_id]))
+    position = {row.source: Decimal(luck[row.doc_id][1]).scaleb(-15) for row in plan}
+    for row in plan:
+        before = position[row.source]
+        position[row.source] += round(Decimal(row.target / (row.source_size or 1)), 15)
+        copies[row.doc_id] += math.floor(position[row.source]) - math.floor(before)
+    assert Counter(row.doc_id for row in mix_sources(docs, RECIPE).collect()) == +copies

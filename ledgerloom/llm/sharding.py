@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, LongType, StringType
 
 from ledgerloom.functions.columns import ColumnOrName, aggregate, column, fence
-from ledgerloom.llm.records import most_repeats, packed, repeated, row_key
+from ledgerloom.llm.records import most_repeats, repeated, row_key
 from ledgerloom.scaling.staging import materialize, shuffle_width
 
 # What a record takes beside its text.
@@ -77,8 +77,11 @@ def assign_shards(
         _sort_key(docs, F.xxhash64(text) if key is None else column(key)).alias("key"),
         row_key(docs, id_col).digest.alias("tie"),
     )
-    records = packed(docs, place.alias("place"), size.alias("size"))
-    records, sizes = _scattered(records, seed) if scatter else (records, records.drop("row"))
+    # Not packed into a struct, whose fields Spark prunes wrongly across several generators.
+    given = {f"column_{n}": name for n, name in enumerate(docs.columns)}
+    renamed = (column(name).alias(alias) for alias, name in given.items())
+    records = docs.select(place.alias("place"), size.alias("size"), *renamed)
+    records, sizes = _scattered(records, seed) if scatter else (records, records.drop(*given))
     sizes = materialize(sizes)
     splitters, ranges, piles = _cut(sizes, shards, tolerance, seed)
     if piles:
@@ -94,13 +97,13 @@ def assign_shards(
         task_of[member.number] = before * tasks // total
 
     within_range = F.expr("row_number() OVER (PARTITION BY task, range ORDER BY place) - 1")
-    others = [name for name in docs.columns if name.lower() not in ("size", "shard", "slot")]
+    others = [alias for alias in given if given[alias].lower() not in ("size", "shard", "slot")]
     return (
         _with_range(records, splitters)
         .withColumn("task", _of_range(task_of).cast("int"))
         .repartitionById(tasks, "task")
         .select(
-            *(F.col("row")[name].alias(name) for name in others),
+            *(F.col(alias).alias(given[alias]) for alias in others),
             "size",
             _of_range(shard_of).cast("int").alias("shard"),
             (_of_range(first_slot_of) + within_range).alias("slot"),
@@ -136,9 +139,10 @@ def _scattered(records: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     sizes = materialize(aggregate(records, equal, count))
     own_place = F.expr(f"struct(xxhash64(place, repeat, {seed}) AS key, place.tie)")
     most = most_repeats(sizes)
+    content = [f"first({name}) AS {name}" for name in records.drop(*equal).columns]
     return tuple(
         repeated(counted, most).withColumn("place", own_place).drop("repeat")
-        for counted in (aggregate(records, equal, count, "first(row) AS row"), sizes)
+        for counted in (aggregate(records, equal, count, *content), sizes)
     )
 
 

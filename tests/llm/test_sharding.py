@@ -98,3 +98,23 @@ def test_the_query(spark, tables):
         [(row.doc_id, row.size, row.text_crc32, row.law, row.grown_shard) for row in placed],
         [(n, size_of(text), zlib.crc32(text.encode()), "bytes", None) for n, text in texts],
     )
+
+
+def test_shards_are_a_serial_sort_cut_near_its_exact_quantiles(spark):
+    rng = random.Random(11)
+    rows = [(n, "x" * rng.randrange(200)) for n in rng.sample(range(10**6), 5000)]
+    placed = assign_shards(documents(spark, rows), 8, key="doc_id").collect()
+    placed.sort(key=lambda row: (row.shard, row.slot))
+    assert [(row.doc_id, row.text) for row in placed] == sorted(rows)
+    share, passed = sum(size_of(text) for _, text in rows) / 8, 0
+    for row in placed:
+        assert int(passed / share - 0.03) <= row.shard <= int(passed / share + 0.03)
+        passed += size_of(row.text)
+
+
+def test_scattered_rows_keep_their_columns_and_their_places_in_a_rerun(spark, rows):
+    docs = with_clashing_columns(documents(spark, rows[-500:] * 2 + rows[:1] * 500))
+    placed = assign_shards(docs, 5, scatter=True)
+    assert_balanced(placed.collect(), 5)
+    assert_rows(placed.select("doc_id", "text", "place"), docs.select("doc_id", "text", "place"))
+    assert_rows(assign_shards(docs.repartition(5), 5, scatter=True), placed)

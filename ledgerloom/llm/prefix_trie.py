@@ -64,7 +64,7 @@ def build_prefix_trie(
     role_col: str = "role",
     text_col: str = "text",
     page_turns: int = 32,
-    block_pages: int = 4096,
+    block_pages: int = 64,
 ) -> PrefixTrie:
     """A node for each distinct sequence of first turns, from the empty one at `depth` 0.
 

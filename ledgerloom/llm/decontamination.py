@@ -152,7 +152,7 @@ def drop_contaminated(
         return rows.join(F.broadcast(contaminated), "key", "left_anti").select("row.*")
     # Too many to broadcast, but still a sliver of the corpus, most of which needn't be shuffled.
     doubtful = screened(rows, contaminated, "xxhash64(key)")
-    cleared = doubtful.join(contaminated.hint("merge"), "key", "left_anti")
+    cleared = salted_join(doubtful, contaminated.hint("merge"), ["key"], "left_anti")
     untouched = screened(rows, contaminated, "xxhash64(key)", "left_anti")
     return untouched.unionByName(cleared).select("row.*")
 

@@ -71,7 +71,7 @@ def drop_repeated_lines(
     key = text_key(id_col, text_col)
     texts = docs.select(key, column(text_col).alias("text"))
     with scratch_tables(docs.sparkSession) as store:
-        removed, _ = _per_document(_repeats(texts, max_edits, min_words, store))
+        removed, is_broadcast = _per_document(_repeats(texts, max_edits, min_words, store))
 
     kept = F.filter(
         F.split(F.col("row")[text_col], "\n"), lambda _, n: ~F.array_contains("numbers", n)
@@ -79,17 +79,18 @@ def drop_repeated_lines(
     cleaned = F.when(F.isnull("numbers"), F.col("row")[text_col]).otherwise(
         F.array_join(kept, "\n")
     )
-    return (
-        packed(docs, key)
-        .join(removed, "key", "left")
-        .select(
-            *(
-                (cleaned if name == text_col else F.col("row")[name]).alias(name)
-                for name in docs.columns
-                if name.lower() != "removed_lines"
-            ),
-            F.expr("coalesce(numbers, array()) AS removed_lines"),
-        )
+    rows = packed(docs, key)
+    if is_broadcast:
+        joined = rows.join(removed, "key", "left")
+    else:
+        joined = salted_join(rows, removed, ["key"], "left")
+    return joined.select(
+        *(
+            (cleaned if name == text_col else F.col("row")[name]).alias(name)
+            for name in docs.columns
+            if name.lower() != "removed_lines"
+        ),
+        F.expr("coalesce(numbers, array()) AS removed_lines"),
     )
 
 
@@ -129,7 +130,7 @@ def _suspects(texts: DataFrame, distinct: DataFrame, store: Store) -> DataFrame:
     ranked = with_running(wanted, [], ["key", "line"], rank=row_number())
     listed, is_broadcast = _per_document(ranked, "struct(line, rank)")
     if not is_broadcast:
-        texts = screened(texts, wanted, "xxhash64(key)")
+        texts = screened(texts, wanted, "xxhash64(key)").dropDuplicates(["key"])
     return (
         texts.join(listed, "key")
         .selectExpr("key", "numbers", r"explode(array(split(text, '\n'))) AS lines")

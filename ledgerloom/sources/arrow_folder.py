@@ -80,11 +80,10 @@ class _Client:
             yield found.base_name, found.size, found.mtime_ns and found.mtime_ns // 10**6
 
     def read(self, path: str) -> bytes:
-        with self.store.open_input_file(self.root + path) as stream:
-            data = stream.read()
         if self.is_local:
-            _verify_checksums(Path(self.root + path), data)
-        return data
+            return _read_verified(_local_path(self.root + path))
+        with self.store.open_input_file(self.root + path) as stream:
+            return stream.read()
 
     def write(self, path: str, data: bytes, drafts: str) -> None:
         """An object appears only once it is complete. A file is renamed into place to do so."""
@@ -220,9 +219,16 @@ def _store(drafts: str, client: _Client, path: str, data: bytes) -> Iterator[tup
         yield path, f"{type(error).__name__}: {error}"
 
 
+def _local_path(path: str) -> Path:
+    """The file that a listed path stands for. Bytes that aren't UTF-8 are listed as escapes."""
+    spelled = path.encode()
+    raw = re.sub(rb"\\x([89a-f][0-9a-f])", lambda code: bytes([int(code[1], 16)]), spelled)
+    return Path(os.fsdecode(spelled if raw == spelled or os.path.lexists(spelled) else raw))
+
+
 def _local_entries(folder: str) -> Iterator[tuple[str, int | None, int | None]]:
     """A mounted folder, name by name. Arrow would hold all of a wide one at once."""
-    with os.scandir(folder.encode()) as entries:
+    with os.scandir(bytes(_local_path(folder))) as entries:
         for entry in entries:
             name = entry.name.decode(errors="backslashreplace")
             if name.startswith(".") and name.endswith(".crc"):
@@ -237,13 +243,15 @@ def _local_entries(folder: str) -> Iterator[tuple[str, int | None, int | None]]:
                 yield name, None if entry.is_dir() else status.st_size, status.st_mtime_ns // 10**6
 
 
-def _verify_checksums(path: Path, data: bytes) -> None:
+def _read_verified(path: Path) -> bytes:
     """Refuse a file that disagrees with a Hadoop checksum file beside it, as Spark's readers do."""
+    data = path.read_bytes()
     try:
         stored = path.with_name(f".{path.name}.crc").read_bytes()
     except OSError:
-        return
+        return data
     if stored.startswith(b"crc\0") and (step := int.from_bytes(stored[4:8])):
         sums = (zlib.crc32(data[n : n + step]).to_bytes(4) for n in range(0, len(data), step))
         if not stored.startswith(b"".join(sums), 8):
-            raise OSError(f"{path.name} fails its checksums")
+            raise OSError("the file fails its checksums")
+    return data

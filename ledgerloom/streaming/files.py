@@ -11,6 +11,7 @@ from collections.abc import Callable
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.columns import aggregate
@@ -55,7 +56,8 @@ def _watch(
         new = source.listing().join(store.read(log), _PATH, "left_anti")
         if store.has("retries"):
             rejected = source.listing().join(store.read("retries"), _PATH)
-            new = new.union(rejected.where("size_bytes = refused_size IS NOT TRUE")[new.columns])
+            changed = rejected.where("size_bytes = refused_size IS NOT TRUE")
+            new = new.union(changed.select(new.columns)).distinct()
         return source.only(materialize(new))
 
     def handle_rows(batch: DataFrame, run: Run) -> None:
@@ -77,6 +79,12 @@ def _watch(
     return start_polling(store, poll, interval)
 
 
+def _with_their_folders(files: DataFrame) -> DataFrame:
+    """The paths that are settled by handling `files`: their folders have evidently opened too."""
+    folder = F.regexp_extract("file_path", "(?s)^.*/", 0)
+    return files.select(F.explode(F.array("file_path", folder)).alias("file_path"))
+
+
 def start_folder_summaries(
     spark: SparkSession,
     files: DataFrame | str | PathLike,
@@ -98,8 +106,7 @@ def start_folder_summaries(
         per_file = found.files.selectExpr(
             *FILE_COLUMNS, f"{REJECTION} AS reason", "record_count", *MEASURES
         )
-        # A file from a folder that once wouldn't open shows that it does now.
-        settled = per_file.selectExpr("explode(array(file_path, folder || '/')) AS file_path")
+        settled = _with_their_folders(per_file)
         touched = run.upsert("extracts", per_file, _PATH, clear=settled)
         neighbours = run.read("extracts").join(touched, "folder", "left_semi")
         run.upsert("folders", _folder_rows(neighbours), ["folder"])
@@ -137,9 +144,10 @@ def start_workbook_intake(
     def take_in(source: FileSource, run: Run) -> DataFrame:
         picked = decode_workbooks(source, "picked", stored=True)
         run.append("cells", cells_of(picked))
-        logged = run.upsert("intake_log", intake_log(picked), _PATH)
+        settled = _with_their_folders(files_of(picked))
+        run.upsert("intake_log", intake_log(picked), _PATH, clear=settled)
         unsound = files_of(picked).where("status != 'ok'")
-        bad = run.upsert("quarantine", unsound, _PATH, clear=logged)
+        bad = run.upsert("quarantine", unsound, _PATH, clear=settled)
         return bad.selectExpr("file_path", "status AS reason")
 
     return _watch(spark, files, WORKBOOK_PATTERN, output, "intake_log", take_in, interval)

@@ -86,9 +86,9 @@ def test_a_lost_or_oversized_file_has_its_own_error(spark, tmp_path, client):
 def test_broken_links_and_names_that_are_no_text_stop_nothing(spark, tmp_path):
     (tmp_path / "loop").symlink_to("loop")
     (tmp_path / "dangling").symlink_to("nowhere")
-    root = write_files(tmp_path, {"fine": b"x", os.fsdecode(b"caf\xe9"): b"x"})
+    root = write_files(tmp_path, {"fine": b"x", os.fsdecode(b"\xe0/\xe9"): b"x"})
     found = contents(FileTree(spark, root)).selectExpr("file_path", "read_error IS NULL")
-    assert_rows(found, [("fine", True), ("loop", False), ("dangling", False), (r"caf\xe9", False)])
+    assert_rows(found, [("fine", True), ("loop", False), ("dangling", False), (r"\xe0/\xe9", True)])
 
 
 def test_a_task_reports_a_folder_that_it_cannot_list(tmp_path):

@@ -77,10 +77,12 @@ def assign_shards(
         _sort_key(docs, F.xxhash64(text) if key is None else column(key)).alias("key"),
         row_key(docs, id_col).digest.alias("tie"),
     )
-    # Not packed into a struct, whose fields Spark prunes wrongly across several generators.
+    # Spark prunes a packed row wrongly across several generators, and for plainly renamed columns
+    # it derives a constraint for every subset of them. A generator of flat columns avoids both.
     given = {f"column_{n}": name for n, name in enumerate(docs.columns)}
     renamed = (column(name).alias(alias) for alias, name in given.items())
-    records = docs.select(place.alias("place"), size.alias("size"), *renamed)
+    record = F.struct(place.alias("place"), size.alias("size"), *renamed)
+    records = docs.select(F.inline(F.array(record)))
     records, sizes = _scattered(records, seed) if scatter else (records, records.drop(*given))
     sizes = materialize(sizes)
     splitters, ranges, piles = _cut(sizes, shards, tolerance, seed)

@@ -118,3 +118,13 @@ def test_scattered_rows_keep_their_columns_and_their_places_in_a_rerun(spark, ro
     assert_balanced(placed.collect(), 5)
     assert_rows(placed.select("doc_id", "text", "place"), docs.select("doc_id", "text", "place"))
     assert_rows(assign_shards(docs.repartition(5), 5, scatter=True), placed)
+
+
+@pytest.mark.parametrize("scatter", [False, True])
+def test_some_columns_of_a_wide_table_with_a_pile_can_be_selected(spark, tmp_path, scatter):
+    rows = [(n, f"text {n}") for n in range(300)] + [(1, "pile")] * 200
+    extra = (f"doc_id + {n} AS extra_{n}" for n in range(40))
+    documents(spark, rows).selectExpr("*", *extra).write.parquet(str(tmp_path / "wide"))
+    placed = assign_shards(spark.read.parquet(str(tmp_path / "wide")), 5, scatter=scatter)
+    assert_rows(placed.select("doc_id", "text"), rows)
+    assert len(placed.collect()) == len(rows)

@@ -17,14 +17,18 @@ from ledgerloom import functions as L
 from ledgerloom.functions.columns import aggregate, evaluated_once, fence, remembered
 from ledgerloom.scaling.joins import lookup_join
 from ledgerloom.scaling.running import Windows, greatest_before, per_key, running_max, running_sum
-from ledgerloom.scaling.staging import materialize, scratch_tables
+from ledgerloom.scaling.staging import materialize, scratch_tables, shuffle_width
 from ledgerloom.sources.files import FileSource, FileTree
 from ledgerloom.sources.quoting import has_single_quote, open_field, records_in, values_of
 
 # Several tasks share a larger file.
 SPLIT_ABOVE_BYTES = 16 * 2**20
 
-_LINE = ["file_path", "line_no"]
+# A longer record is damage, as when two stray quotes enclose most of a file, and is never gathered.
+MAX_RECORD_BYTES = 16 * 2**20
+
+_LINE, _RECORD = ["file_path", "line_no"], ["file_path", "start"]
+_LINES_PER_RUN = 10_000
 
 # Columns to make, each from the field under a header. None stands for all fields, as `values`.
 Fields = Mapping[str, str] | None
@@ -42,8 +46,9 @@ def read_records(
     field beyond the header. A field is null if it is missing, if the record is too short for it, or
     if the file has no such header. A file's own row has its `header` instead, which is empty if it
     has none, and null if it can't be read. If the file ends inside quotes, that row also has the
-    `quote_line` on which they open, and the unfinished record is left out. `then` must treat each
-    file on its own.
+    `quote_line` on which they open, and the unfinished record is left out. A record or a header of
+    over `MAX_RECORD_BYTES` is not cut into fields, and its row `is_oversized`. `then` must treat
+    each file on its own.
     """
 
     def whole(files: DataFrame) -> DataFrame:
@@ -67,18 +72,30 @@ def _from_bytes(files: DataFrame, fields: Fields) -> DataFrame:
     records = records_in(F.regexp_replace(text, r"^\x{FEFF}", ""))
     rest = open_field(F.try_element_at("records", F.lit(-1)))
     quote_line = F.regexp_count(text, F.lit("\n")) - F.regexp_count(rest, F.lit("\n")) + 1
+    first_record = f"if(closed > 0 AND {_fits('get(records, 0)')}, records[0], NULL)"
     # The generators keep later steps from redoing a file's work for each of its records.
     return (
         files.withColumn("records", evaluated_once(records))
         .withColumn("quote_line", evaluated_once(F.when(rest != "", quote_line.cast("bigint"))))
         .selectExpr("*", "size(records) - int(quote_line IS NOT NULL) AS closed")
-        .selectExpr("* EXCEPT (file_bytes)", "if(closed > 0, records[0], NULL) AS first_record")
+        .selectExpr("* EXCEPT (file_bytes)", f"{first_record} AS first_record")
         .transform(_with_header, fields)
         .selectExpr("* EXCEPT (records)", "posexplode_outer(slice(records, 1, closed)) (n, record)")
         .withColumn("is_record", F.expr("n > 0 IS TRUE"))
+        .withColumn("is_oversized", F.expr(f"n IS NOT NULL AND NOT {_fits('record')}"))
     )
 
 
+def _fits(record: str) -> str:
+    """Whether a record is there, and small enough to be cut into fields."""
+    return f"(octet_length({record}) <= {MAX_RECORD_BYTES} IS TRUE)"
+
+
+def _cannot_fit() -> Column:
+    """Whether lines of so many `bytes`, with their ends, are too long even without a last CRLF."""
+    return F.col("bytes") > MAX_RECORD_BYTES + 2
+
+
 def _with_header(files: DataFrame, fields: Fields) -> DataFrame:
     """Turn each file's `first_record` into its `header`, its `width` and its fields' places."""
     header = evaluated_once(F.coalesce(values_of("first_record"), F.array()))
@@ -94,11 +111,13 @@ def _place_of(header: str) -> Column:
 def _with_fields(rows: DataFrame, fields: Fields) -> DataFrame:
     surplus = "array_join(slice(values, width + 1, size(values)), '')"
     picked = ["values"] if fields is None else [f"get(values, {n}) AS {n}" for n in fields]
-    split = rows.withColumn("values", F.when(F.col("is_record"), values_of("record"))).selectExpr(
+    values = F.when(F.expr("is_record AND NOT is_oversized"), values_of("record"))
+    split = rows.withColumn("values", values).selectExpr(
         "file_path",
         "if(is_record OR read_error IS NOT NULL, NULL, header) AS header",
         "if(is_record, NULL, quote_line) AS quote_line",
         "is_record",
+        "is_oversized",
         f"(size(values) > width AND {surplus} != '') IS TRUE AS is_overlong",
         *picked,
     )
@@ -108,15 +127,20 @@ def _with_fields(rows: DataFrame, fields: Fields) -> DataFrame:
 
 
 def _with_quoting(lines: DataFrame) -> DataFrame:
-    """Add whether each line would end inside quotes if it began outside (`opens`) or inside."""
+    """Add whether each line would end inside quotes if it began outside (`opens`) or inside.
+
+    Of a line that no record can hold, only that and its `bytes` are kept.
+    """
     line = F.col("line")
-    return fence(lines.withColumn("is_turn", has_single_quote(line)), ["is_turn"]).withColumns(
+    marked = fence(lines.withColumn("is_turn", has_single_quote(line)), ["is_turn"]).withColumns(
         {
+            "bytes": F.octet_length(line).cast("bigint") + 1,
             "is_filled": ~line.isin("", "\r"),
             "opens": F.col("is_turn") & (open_field(line) != ""),
             "stays_open": ~F.col("is_turn") | (open_field(F.concat(F.lit('"'), line)) != ""),
         }
     )
+    return marked.withColumn("line", F.when(_cannot_fit(), "").otherwise(line))
 
 
 def _from_lines(stored: DataFrame, fields: Fields) -> DataFrame:
@@ -126,17 +150,12 @@ def _from_lines(stored: DataFrame, fields: Fields) -> DataFrame:
     turns = materialize(per_key(turns, ["file_path"], _follow_quotes))
 
     # The lines of each record that has several, and of each header, with the line that starts it.
-    passed = "sequence(if(before.ends_inside, before.line_no + 1, line_no), line_no)"
-    pieces = turns.selectExpr("file_path", f"explode({passed}) AS line_no", "start")
     first_lines = blocks.selectExpr("file_path", "header_line AS line_no").distinct()
-    pieces = materialize(pieces.union(first_lines.select("*", "line_no")).distinct())
-    joined = aggregate(
-        lookup_join(lines.select(*_LINE, "line"), pieces, _LINE),
-        ["file_path", "start AS line_no"],
-        r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS line",
-    ).transform(materialize)
+    pieces = materialize(_lines_passed(turns).union(first_lines.select("*", "line_no")).distinct())
+    joined = _joined(lookup_join(lines.select(*_LINE, "line", "bytes"), pieces, _LINE))
 
     record = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+    has_header = "line_no IS NOT NULL AND NOT line_no <=> last.start"
     last_turns = aggregate(turns, ["file_path"], "max(struct(line_no, ends_inside, start)) AS last")
     files = (
         stored.where("line IS NULL")
@@ -149,23 +168,49 @@ def _from_lines(stored: DataFrame, fields: Fields) -> DataFrame:
             "line_no AS header_line",
             "last.line_no AS quote_line",
             "last.start AS unfinished_line",
-            f"if(line_no = last.start, NULL, {record}) AS first_record",
+            f"if({has_header} AND {_fits(record)}, {record}, NULL) AS first_record",
+            f"{has_header} AND NOT {_fits(record)} AS is_oversized",
         )
         .transform(_with_header, fields)
         .transform(materialize)
     )
-    filled = lines.where("is_filled").select(*_LINE, "line")
+    line = F.when(~_cannot_fit(), F.col("line")).alias("line")
+    filled = lines.where("is_filled").select(*_LINE, line)
     single = lookup_join(filled, pieces, _LINE, "left_anti")
     return (
         single.unionByName(joined)
         # One narrow row for each file of the batch.
-        .join(F.broadcast(files.drop("header")), "file_path")
+        .join(F.broadcast(files.drop("header", "is_oversized")), "file_path")
         .where("line_no > header_line AND line_no >= unfinished_line IS NOT TRUE")
         .selectExpr("*", f"{record} AS record", "true AS is_record")
+        .selectExpr("*", f"NOT {_fits('record')} AS is_oversized")
         .unionByName(files.withColumn("is_record", F.lit(False)), allowMissingColumns=True)
     )
 
 
+def _lines_passed(turns: DataFrame) -> DataFrame:
+    """Each turn's line and the quoted ones before it. Several tasks count off a long stretch."""
+    first = "if(before.ends_inside, before.line_no + 1, line_no)"
+    last = f"least(run + {_LINES_PER_RUN - 1}, line_no)"
+    return (
+        turns.selectExpr("*", f"explode(sequence({first}, line_no, {_LINES_PER_RUN}L)) AS run")
+        .repartition(shuffle_width(turns.sparkSession), "file_path", "run")
+        .selectExpr("file_path", f"explode(sequence(run, {last})) AS line_no", "start")
+    )
+
+
+def _joined(pieces: DataFrame) -> DataFrame:
+    """Each record's lines as one `line`. They are measured first, and too many give a null."""
+    sizes = aggregate(pieces, _RECORD, "sum(bytes) AS bytes")
+    too_large = materialize(sizes.where(_cannot_fit()).select(_RECORD))
+    joined = aggregate(
+        lookup_join(pieces, too_large, _RECORD, "left_anti"),
+        _RECORD,
+        r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS line",
+    ).unionByName(too_large, allowMissingColumns=True)
+    return materialize(joined.withColumnRenamed("start", "line_no"))
+
+
 def _numbered(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines with their `line_no`, and their blocks. Both have their file's `header_line`."""
     of_file = "OVER (PARTITION BY file_path)"

@@ -23,6 +23,7 @@ FILE_COLUMNS = ("file_path", "folder", "file_name", "snapshot_ts")
 FILE_FACTS = (
     "count_if(is_record) AS record_count",
     "count_if(is_overlong) AS overlong_records",
+    "count_if(is_oversized) AS oversized_records",
     "max(quote_line) AS quote_line",
 )
 
@@ -35,7 +36,7 @@ class ImpossibleStampError(ValueError):
 
 
 class UnreadableExtractError(ValueError):
-    """An extract has no header, ends inside quotes, or has a record wider than its header."""
+    """An extract has no header, ends inside quotes, or has a record too wide or too large."""
 
 
 def with_file_columns(files: DataFrame) -> DataFrame:
@@ -98,7 +99,8 @@ def file_states(facts: DataFrame, *totals: str) -> DataFrame:
     """One row per file, from its rows grouped by `file_path`, `header` and any further keys.
 
     It has the file's columns, its `FILE_FACTS`, any further `totals`, its `absent_headers` and its
-    `state`: `unreadable`, `unclosed_quote`, `empty`, `overlong`, `incomplete` or `sound`.
+    `state`: `unreadable`, `unclosed_quote`, `oversized`, `empty`, `overlong`, `incomplete` or
+    `sound`.
     """
     files = aggregate(
         facts,
@@ -106,6 +108,7 @@ def file_states(facts: DataFrame, *totals: str) -> DataFrame:
         "max(header) AS header",
         "sum(record_count) AS record_count",
         "sum(overlong_records) AS overlong_records",
+        "sum(oversized_records) AS oversized_records",
         "max(quote_line) AS quote_line",
         *totals,
     )
@@ -114,6 +117,7 @@ def file_states(facts: DataFrame, *totals: str) -> DataFrame:
         "*",
         f"{absent} AS absent_headers",
         f"""CASE WHEN header IS NULL THEN 'unreadable' WHEN quote_line > 0 THEN 'unclosed_quote'
+                 WHEN oversized_records > 0 THEN 'oversized'
                  WHEN size(header) = 0 THEN 'empty' WHEN overlong_records > 0 THEN 'overlong'
                  WHEN size({absent}) > 0 THEN 'incomplete' ELSE 'sound' END AS state""",
     )
@@ -152,7 +156,7 @@ def audit_extracts(source: FileSource) -> DataFrame:
 def load_extracts(source: FileSource) -> DataFrame:
     """The records of all the sound or merely incomplete extracts in a source, as text."""
     rows = read_records(only_extracts(source), ALL_HEADERS, stored=True)
-    faults = rows.where("is_overlong OR quote_line IS NOT NULL")
+    faults = rows.where("is_overlong OR is_oversized OR quote_line IS NOT NULL")
     return without_files(rows.where("is_record"), faults).select("file_path", *ALL_HEADERS)
 
 
@@ -173,6 +177,7 @@ def scan_extract(spark: SparkSession, path: str | PathLike) -> DataFrame:
         raise PermissionError(f"{path} is locked, or can't be read to its end")
     faults = {
         "unclosed_quote": f"has a quote that opens on line {file.quote_line} and never closes",
+        "oversized": "has a record too large to be one; look for stray quotes or odd line ends",
         "empty": "has no header",
         "overlong": f"has {file.overlong_records} record(s) with more fields than its header",
     }

@@ -139,6 +139,37 @@ def test_faulty_quoting_splits_no_vendor_and_loses_no_money(
     assert extracts.load_latest_extracts(FileTable(file_table(spark, files))).isEmpty()
 
 
+@pytest.mark.parametrize("split_above", [delimited.SPLIT_ABOVE_BYTES, 0])
+def test_a_runaway_record_rejects_its_own_file_only(spark, tmp_path, monkeypatch, split_above):
+    monkeypatch.setattr(delimited, "SPLIT_ABOVE_BYTES", split_above)
+    monkeypatch.setattr(delimited, "MAX_RECORD_BYTES", 100)
+    monkeypatch.setattr(delimited, "_LINES_PER_RUN", 7)
+    at_the_limit = '"' + "é\n" * 32 + 'ab"'
+    # Damage that is made up for the test, each with its state and its number of records.
+    cases = {
+        f"{HEADER}\r\n{at_the_limit}\r\n{'a' * 100}\r\n": ("sound", 2),
+        f"{HEADER}\n{at_the_limit}c\nd": ("oversized", 2),
+        f"{HEADER}\n{'a' * 101}\n": ("oversized", 1),
+        f'{HEADER}\n"rush' + "\nbill" * 500 + '\n12" duct\nlast': ("oversized", 2),
+        f"{HEADER}\n" + "bill\r" * 500: ("oversized", 1),
+        HEADER + "\rbill" * 500: ("oversized", 0),
+        f'{HEADER}\nfirst\n"rush' + '\nbill"^"' * 500: ("unclosed_quote", 1),
+        '"' + "a" * 500: ("unclosed_quote", 0),
+        "\n": ("empty", 0),
+    }
+    root = write_files(tmp_path, {f"{n}/{NEW}": text.encode() for n, text in enumerate(cases)})
+    rows = delimited.read_records(FileTree(spark, root), {"day": "Date"})
+    files = extracts.file_states(extracts.count_records(rows))
+    expected = [(str(n), *facts) for n, facts in enumerate(cases.values())]
+    assert_rows(files.select("folder", "state", "record_count"), expected)
+    days = [(at_the_limit.strip('"'),), ("a" * 100,)]
+    assert_rows(rows.where(f"is_record AND file_path = '0/{NEW}'").select("day"), days)
+    if split_above:
+        assert_rows(extracts.load_extracts(FileTree(spark, root)).select("txn_date"), days)
+        with pytest.raises(extracts.UnreadableExtractError, match=f"3/{NEW} .* too large"):
+            load_latest_extract(spark, f"{root}/3")
+
+
 def test_a_very_long_field_is_read_whole(spark, tmp_path):
     memo = 'say "^"\n' * 100_000
     text = 'Memo\n"' + memo.replace('"', '""') + '"'

@@ -23,6 +23,12 @@ MAX_COLUMNS = 16_384
 # Members above this size are parsed piece by piece, which is slower but needs little memory.
 _STREAMED_BYTES = 4 * 2**20
 
+# Real sheets unpack to some twenty times their size. A large member far beyond that is a zip bomb.
+_HARMLESS_BYTES, _MAX_INFLATION = 32 * 2**20, 200
+
+# An address is read no further than this, by which it lies far outside any sheet.
+ADDRESS_CHARS = 20
+
 # XML can't hold most control characters, so the format spells them _xHHHH_.
 _NEEDS_SPELLING = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
@@ -58,6 +64,9 @@ class Workbook:
     """A checked workbook: every member unpacks, all XML is well formed, and no sheet is lacking."""
 
     def __init__(self, archive: zipfile.ZipFile) -> None:
+        for member in archive.infolist():
+            if member.file_size > max(_HARMLESS_BYTES, _MAX_INFLATION * member.compress_size):
+                raise ValueError(f"{member.filename} would unpack to {member.file_size} bytes")
         self._archive = archive
         main = dict(self._relations("").values()).get("officeDocument", "xl/workbook.xml")
         book, relations = self._tree(main), self._relations(main)
@@ -77,7 +86,9 @@ class Workbook:
         for member in self._archive.infolist():
             with self._archive.open(member) as stream:
                 if member.filename in needed or member.filename.lower().endswith((".xml", ".rels")):
-                    expat.ParserCreate(namespace_separator="}").ParseFile(stream)
+                    parser = expat.ParserCreate(namespace_separator="}")
+                    parser.SkippedEntityHandler = parser.ExternalEntityRefHandler = _refuse_entity
+                    parser.ParseFile(stream)
                 while stream.read(1 << 20):
                     pass
 
@@ -87,11 +98,11 @@ class Workbook:
             self._strings, self._date_styles = self._shared_strings(), self.date_styles()
         row_index, shared = 0, {}
         for row in self._elements(self.sheet_member(sheet_index), "row"):
-            namespace, number = row.tag[:-3], row.get("r", "")
+            namespace, number = row.tag[:-3], row.get("r", "")[:ADDRESS_CHARS]
             row_index = int(number) if number.isdecimal() else row_index + 1
             col_index, cells = 0, []
             for cell in row:
-                address = cell.get("r", "")
+                address = cell.get("r", "")[:ADDRESS_CHARS]
                 letters = address.rstrip("0123456789")
                 col_index = column_number(letters) if letters else col_index + 1
                 if not number and letters != address:
@@ -186,6 +197,10 @@ class Workbook:
                     element.clear()
 
 
+def _refuse_entity(*_: object) -> None:
+    raise ValueError("an XML member uses an entity whose text it doesn't hold")
+
+
 def _attribute(root: ElementTree.Element, path: str, name: str) -> str:
     element = root.find(path)
     return "" if element is None else element.get(name, "")

@@ -13,7 +13,7 @@ from collections.abc import Collection, Mapping
 from xml.parsers import expat
 
 from ledgerloom.scaling.staging import ship_with_tasks
-from ledgerloom.sources.xlsx import Workbook, cell_xml, column_letters, column_number
+from ledgerloom.sources.xlsx import ADDRESS_CHARS, Workbook, cell_xml, column_letters, column_number
 
 ship_with_tasks(__name__)
 
@@ -62,7 +62,7 @@ def _spliced(
 
     def start(tag: str, attributes: dict[str, str]) -> None:
         nonlocal row, at_column, is_replacing
-        name, address = tag.rpartition(":")[2], attributes.get("r", "")
+        name, address = tag.rpartition(":")[2], attributes.get("r", "")[:ADDRESS_CHARS]
         letters = address.rstrip("0123456789")
         if name == "row":
             row, at_column = int(address) if address.isdecimal() else row + 1, 0
@@ -83,4 +83,5 @@ def _spliced(
     parser.StartElementHandler, parser.EndElementHandler = start, end
     parser.Parse(xml, True)
     edited = b"".join([*pieces, xml[copied:]])
-    return re.sub(rb'(<(?:\w+:)?dimension ref="\w+:)([A-Z]+)', widened, edited, count=1)
+    last_column = rb'(<(?:\w+:)?dimension ref="\w+:)([A-Z]{1,3})(?![A-Z])'
+    return re.sub(last_column, widened, edited, count=1)

@@ -1,4 +1,6 @@
+import io
 import re
+import zipfile
 from collections import defaultdict
 from pathlib import Path
 
@@ -16,11 +18,19 @@ from ledgerloom.sources import workbooks
 from ledgerloom.sources.files import FileTable
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.workbooks import RESULTS_SHEET
+from ledgerloom.sources.xlsx_edit import with_columns
 from tests.spreadsheets import formula, members, number, read_naively, table, text, workbook, zipped
 from tests.support import HEADER, assert_rows, file_table, files_in, frame, ledger, write_files
 
 SOUND = members({"Only": {"A1": text("marker")}})
 
+
+def with_marker(content: str, prolog: str = "") -> dict[str, str]:
+    """The parts of the sound workbook, with other XML in the place of its one text."""
+    name = next(name for name, xml in SOUND.items() if "marker" in xml)
+    return SOUND | {name: prolog + SOUND[name].replace("marker", content)}
+
+
 # Made-up files, each damaged on purpose in one way.
 BROKEN = {
     "gone.xlsx": ("absent", None),
@@ -31,6 +41,8 @@ BROKEN = {
     "xml.xlsx": ("corrupt", zipped(SOUND | {"docProps/app.xml": "<a><b></a>"})),
     "no book.xlsx": ("corrupt", zipped({k: v for k, v in SOUND.items() if k != "xl/workbook.xml"})),
     "no sheet.xlsx": ("corrupt", zipped({k: v for k, v in SOUND.items() if "sheet1" not in k})),
+    "entity.xlsx": ("corrupt", zipped(with_marker("&nbsp;", '<!DOCTYPE a SYSTEM "a.dtd">'))),
+    "link.xlsx": ("corrupt", zipped(with_marker("&b;", '<!DOCTYPE a [<!ENTITY b SYSTEM "b">]>'))),
 }
 
 
@@ -48,6 +60,37 @@ def test_every_file_gets_a_status(spark):
     )
 
 
+def test_a_zip_bomb_is_refused_before_it_is_unpacked(spark):
+    bomb = io.BytesIO()
+    with zipfile.ZipFile(bomb, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, xml in with_marker("a" * 40 * 2**20).items():
+            archive.writestr(name, xml)
+    found = decoded(spark, {"bomb": bomb.getvalue(), "sound": zipped(SOUND)})
+    statuses = workbooks.files_of(found).selectExpr("status", "detail LIKE '%would unpack%'")
+    assert_rows(statuses, [("corrupt", True), ("ok", None)])
+    assert_rows(workbooks.cells_of(found).select("file_path", "cell_text"), [("sound", "marker")])
+
+
+def test_endless_addresses_lie_outside_the_sheet_and_stop_nothing(spark):
+    # Addresses that are made up for the test.
+    shared = '<f t="shared" si="0">'
+    rows = {
+        "row": f'<row r="{"9" * 5000}"><c><v>1</v></c></row>',
+        "cell": f'<row><c r="A{"9" * 5000}"><v>1</v></c></row>',
+        "column": f'<row><c r="ZZZ2">{shared}A1</f></c><c r="{"Z" * 3000}2">{shared}</f></c></row>',
+    }
+    end = "</sheetData>"
+    files = {
+        name: zipped({member: xml.replace(end, row + end) for member, xml in SOUND.items()})
+        for name, row in rows.items()
+    }
+    cells = workbooks.cells_of(decoded(spark, files)).select("file_path", "cell_text")
+    assert_rows(cells, [(name, "marker") for name in rows])
+    edited = {name: with_columns(data, {1: (2, {1: "new"})}) for name, data in files.items()}
+    added = workbooks.cells_of(decoded(spark, edited)).where("col_index = 2")
+    assert_rows(added.select("file_path", "cell_text"), [(name, "new") for name in rows])
+
+
 def test_cells_of_every_kind(spark):
     shared = "<si><r><t> two </t></r><r><t>runs</t></r><rPh><t>guide</t></rPh></si><si><t/></si>"
     cases = [

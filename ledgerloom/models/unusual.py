@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom import functions as L
 from ledgerloom.functions.columns import aggregate
 from ledgerloom.operators.ledger import postings
-from ledgerloom.scaling.joins import lookup_join, salted_join
+from ledgerloom.scaling.joins import broadcast_if_small, lookup_join, salted_join
 from ledgerloom.scaling.running import row_number, with_running
 from ledgerloom.scaling.staging import materialize
 
@@ -79,11 +79,16 @@ def score_postings(typed: DataFrame) -> DataFrame:
 
 
 def unusual_postings(typed: DataFrame, count: int | None = None) -> DataFrame:
-    """Every posting with its `place` for review, 1 for the oddest; or just the first `count`."""
+    """Every posting with its `place` for review, 1 for the oddest; or just the first `count`.
+
+    Only ids and scores are sorted, and the places are joined back.
+    """
     scores = materialize(score_postings(typed))
-    ranked = with_running(scores, [], [F.desc("score"), "line_id"], place=row_number())
+    oddest_first = [F.desc("score"), "line_id"]
+    ranked = with_running(scores.select("line_id", "score"), [], oddest_first, place=row_number())
     wanted = ranked if count is None else ranked.where(F.col("place") <= count)
-    return wanted.select("place", *scores.columns)
+    places = broadcast_if_small(wanted.drop("score"))
+    return scores.join(places, "line_id").select("place", *scores.columns)
 
 
 def _vendor_habits(lines: DataFrame) -> DataFrame:

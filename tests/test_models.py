@@ -154,3 +154,11 @@ def test_planted_oddities_come_first_with_their_reasons(spark):
     rows = sorted(found.collect())
     assert [row.place for row in rows] == list(range(1, 406))
     assert {row.line_id: row.reason for row in rows[:5]} == dict(enumerate(planted, 1))
+
+
+def test_places_follow_scores_and_then_ids_when_shuffled(spark, as_if_large):
+    lines = [{"amount": str(10 ** (n % 4))} for n in range(30)] + [{"line_id": 1, "amount": "1"}]
+    typed = typed_ledger(ledger(spark, *lines))
+    scores = sorted(unusual.score_postings(typed).collect(), key=lambda r: (-r.score, r.line_id))
+    expected = [(place, *row) for place, row in enumerate(scores[:12], 1)]
+    assert_rows(unusual.unusual_postings(typed, 12), expected)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnOrName, aggregate, column, fence
-from ledgerloom.scaling.joins import salted_join
+from ledgerloom.scaling.joins import broadcast_if_small, salted_join
 from ledgerloom.scaling.running import group_sum, row_number, with_running
 from ledgerloom.scaling.staging import materialize, ship_with_tasks, shuffle_width
 from ledgerloom.sources.store import Store
@@ -85,10 +85,17 @@ class _Forest:
             )
         )
 
-    def paths(self, above: DataFrame | None = None) -> DataFrame:
+    def leaves(self) -> DataFrame:
+        """Each leaf's `tree`, `entry`, `index` and digest (`leaf`)."""
+        lowest = self.segments.where("tier = 0").selectExpr("*", "posexplode(entries) (n, entry)")
+        index = f"shiftleft(block, {self.block_levels}) + n AS index"
+        return lowest.selectExpr("tree", "entry", index, f"{_node('0', 'n')} AS leaf")
+
+    def paths(self, above: DataFrame | None = None, wanted: DataFrame | None = None) -> DataFrame:
         """Each leaf's `entry`, `index`, digest (`leaf`), its tree's `subroot` and its `proof`.
 
-        `above` has the `proof` that goes on from the root of each `tree`.
+        `above` has the `proof` that goes on from the root of each `tree`. Given the `tree` and
+        `index` of the `wanted` leaves, only the segments between them and their roots are opened.
         """
         paths = self.roots().selectExpr("tree", "0L AS index", "digest AS subroot")
         if above is None:
@@ -100,7 +107,13 @@ class _Forest:
         for tier in reversed(range(self.tiers)):
             blocks = paths.selectExpr("tree", "index AS block", "subroot", "proof")
             # A tree that ends below this tier has no segment in it, and passes through unchanged.
-            segments = self.segments.where(f"tier = {tier}").repartition(tasks, "tree", "block")
+            segments = self.segments.where(f"tier = {tier}")
+            if wanted is not None:
+                block = f"shiftright(index, {min((tier + 1) * self.block_levels, 63)}) AS block"
+                passed = broadcast_if_small(wanted.selectExpr("tree", block).distinct())
+                blocks = blocks.join(passed, ["tree", "block"], "left_semi")
+                segments = segments.join(passed, ["tree", "block"], "left_semi")
+            segments = segments.repartition(tasks, "tree", "block")
             paths = (
                 blocks.join(segments.hint("merge"), ["tree", "block"], "left")
                 .selectExpr("*", "posexplode_outer(entries) AS (n, entry)")
@@ -113,6 +126,8 @@ class _Forest:
                     f"concat(slice(array({steps}), 1, nvl(height, 0)), proof) AS proof",
                 )
             )
+        if wanted is not None:
+            paths = paths.join(broadcast_if_small(wanted), ["tree", "index"], "left_semi")
         return fence(paths, ["leaf", "proof"])
 
 
@@ -135,29 +150,39 @@ class Manifest:
         top = self._groups.log().selectExpr("true AS is_top", "* EXCEPT (tree)")
         return below.unionByName(top, allowMissingColumns=True)
 
-    def proofs(self) -> DataFrame:
+    def proofs(self, ids: DataFrame | None = None) -> DataFrame:
         """Every row's `entry`, `group`, `index` there, `leaf`, `subroot`, `root` and `proof`.
 
         The entry holds the row's id and its kept columns. A proof has a step for each level up to
         the root, with the sibling `before` or `after` the path; the other, or both, are empty.
+
+        With a table of `ids`, under the name that the rows had for them, only the rows of those ids
+        are proved, and only their blocks are shuffled. A null id is an id like any other, one that
+        is asked for twice counts once, and one that isn't listed gives no row.
         """
+        wanted = None
+        if ids is not None:
+            asked = materialize(ids.select(self._key(column(self._id_col))).distinct())
+            listed = self._rows.leaves().select("*", self._key())
+            found = listed.join(broadcast_if_small(asked), "key", "left_semi")
+            wanted = materialize(found.select("tree", "index"))
         above = self._groups.paths().selectExpr("entry AS tree", "proof")
         root = F.lit(self.root).cast("string").alias("root")
-        paths = self._rows.paths(above)
+        paths = self._rows.paths(above, wanted)
         return paths.select("entry", "tree.group", "index", "leaf", "subroot", root, "proof")
 
     def audit(self, rows: DataFrame) -> DataFrame:
         """The `id` and `status` of each row of a later copy, and of each listed id that it lacks.
 
         A row is `intact` if its leaf has a proof that reaches the root, `altered` if only its id is
-        listed, and else `added`. A lacking id is `removed`. Repeats of an intact row are intact.
+        listed, and else `added`. A lacking id is `removed`. Repeats of an intact row are intact;
+        `differences` counts them.
         """
-        name = self._rows.segments.schema["entries"].dataType.elementType.names[0]
-        proofs = self.proofs().withColumn("key", F.struct(F.col("entry")[name].alias("id")))
+        proofs = self.proofs().select("*", self._key())
         folded = proofs.select("key", "leaf", (fold_proof("leaf") == F.col("root")).alias("holds"))
         leaves = materialize(aggregate(folded, ["key", "leaf"], "every(holds) AS holds"))
         ids = aggregate(leaves, ["key"], "true AS is_listed")
-        key = F.struct(column(name).alias("id")).alias("key")
+        key = self._key(column(self._id_col))
         given = materialize(rows.select(key, leaf_digest(self.fields).alias("leaf")))
         known = materialize(salted_join(given, ids.hint("merge"), ["key"], "left"))
         judged = salted_join(known, leaves.hint("merge"), ["key", "leaf"], "left").selectExpr(
@@ -166,6 +191,19 @@ class Manifest:
         lacking = ids.join(given.select("key").distinct().hint("merge"), "key", "left_anti")
         return judged.union(lacking.selectExpr("key.id", "'removed'"))
 
+    def differences(self, rows: DataFrame) -> DataFrame:
+        """Each `id` and `leaf` that is `found` in a later copy more or less often than `listed`.
+
+        No rows mean that the copy has the very same rows, in any order. This also shows a row that
+        was doubled, or lost while another of its id stayed. It trusts the log's leaves, folds no
+        proof, and takes one shuffle of counts.
+        """
+        listed = self._rows.leaves().select(self._key(), "leaf", F.lit(True).alias("is_listed"))
+        given = rows.select(self._key(column(self._id_col)), leaf_digest(self.fields), F.lit(False))
+        counts = "count_if(is_listed) AS listed", "count_if(NOT is_listed) AS found"
+        counted = aggregate(listed.union(given), ["key", "leaf"], *counts)
+        return counted.where("listed != found").select("key.id", "leaf", "listed", "found")
+
     def save(self, path: str) -> None:
         """Store the manifest in one commit, in the place of any earlier one in that folder."""
         spark = self._rows.segments.sparkSession
@@ -188,6 +226,15 @@ class Manifest:
         logs = zip(map(store.read, ("rows", "groups")), tiers)
         return cls(root, tuple(fields), *(_Forest(*log, block_levels) for log in logs))
 
+    @property
+    def _id_col(self) -> str:
+        return self._rows.segments.schema["entries"].dataType.elementType.names[0]
+
+    def _key(self, row_id: Column | None = None) -> Column:
+        """An id, by default that of an `entry`, in a struct, so that null ids match each other."""
+        row_id = F.col("entry")[self._id_col] if row_id is None else row_id
+        return F.struct(row_id.alias("id")).alias("key")
+
 
 def build_manifest(
     rows: DataFrame,

@@ -88,6 +88,8 @@ def test_a_lone_row_is_the_root_and_no_rows_have_none(spark):
     assert_rows(manifest.proofs().select("proof"), [([],)])
     empty = build_manifest(frame(spark, [], SCHEMA))
     assert empty.root is None and empty.proofs().isEmpty()
+    assert empty.proofs(frame(spark, [row], SCHEMA)).isEmpty()
+    assert_rows(empty.differences(frame(spark, [row], SCHEMA)), [(1, leaf_of(row), 0, 1)])
 
 
 def test_a_saved_manifest_audits_a_later_copy(spark, output):
@@ -99,3 +101,28 @@ def test_a_saved_manifest_audits_a_later_copy(spark, output):
     intact = [(n, "intact") for n in (2, 2, 3, 4, None)]
     found = manifest.audit(frame(spark, later, SCHEMA))
     assert_rows(found, [(0, "removed"), (1, "altered"), (9, "added"), *intact])
+
+
+def test_chosen_ids_get_the_same_proofs_as_among_all(spark, request):
+    rows = [(n, "web", "en" if n % 9 else None, n, f"text {n}") for n in range(70)]
+    rows += [(None,) * 5, (70, "web", "lone", 0, ""), (5, "web", "de", 1, "other"), rows[5]]
+    manifest = build_manifest(frame(spark, rows, SCHEMA), block_levels=2)
+    asked = [None, 0, 5, 5, 69, 70, 999]
+    expected = [row for row in manifest.proofs().collect() if row.entry.doc_id in asked]
+    assert len(expected) == 7
+    ids = with_clashing_columns(frame(spark, [(n,) for n in asked], "doc_id long"))
+    assert sorted(manifest.proofs(ids).collect(), key=str) == sorted(expected, key=str)
+    request.getfixturevalue("as_if_large")
+    assert sorted(manifest.proofs(ids).collect(), key=str) == sorted(expected, key=str)
+
+
+def test_differences_count_repeats_and_rows_that_share_an_id(spark):
+    first, second, nothing = (1, "web", "en", 1, "a"), (1, "web", "en", 1, "b"), (None,) * 5
+    repeated = (2, "web", None, 0, "")
+    rows = [first, second, nothing, repeated, repeated, repeated]
+    manifest = build_manifest(frame(spark, rows, SCHEMA))
+    assert manifest.differences(with_clashing_columns(frame(spark, rows[::-1], SCHEMA))).isEmpty()
+    later = frame(spark, [first, nothing, nothing, repeated, repeated], SCHEMA)
+    counts = {second: (1, 0), nothing: (1, 2), repeated: (3, 2)}
+    expected = [(row[0], leaf_of(row), *numbers) for row, numbers in counts.items()]
+    assert_rows(manifest.differences(later), expected)

@@ -70,6 +70,8 @@ class Workbook:
         self._archive = archive
         main = dict(self._relations("").values()).get("officeDocument", "xl/workbook.xml")
         book, relations = self._tree(main), self._relations(main)
+        if book.tag.rpartition("}")[2] != "workbook":
+            raise ValueError(f"the archive's main member, {main}, is no workbook")
         self._parts = dict(relations.values())
         sheets = book.findall("{*}sheets/{*}sheet")
         self.sheet_names = [_unescaped(sheet.get("name", "")) for sheet in sheets]

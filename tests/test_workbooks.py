@@ -60,6 +60,14 @@ def test_every_file_gets_a_status(spark):
     )
 
 
+def test_another_kind_of_office_file_is_no_workbook(spark):
+    link = '<Relationship Id="r1" Type="x/officeDocument" Target="word/document.xml"/>'
+    parts = {"_rels/.rels": f"<Relationships>{link}</Relationships>", "word/document.xml": "<d/>"}
+    decoded = workbooks.decode_workbooks(FileTable(file_table(spark, {"a.xlsx": zipped(parts)})))
+    file = workbooks.files_of(decoded).first()
+    assert file.status == "corrupt" and "word/document.xml, is no workbook" in file.detail
+
+
 def test_a_zip_bomb_is_refused_before_it_is_unpacked(spark):
     bomb = io.BytesIO()
     with zipfile.ZipFile(bomb, "w", zipfile.ZIP_DEFLATED) as archive:

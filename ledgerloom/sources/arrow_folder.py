@@ -27,6 +27,7 @@ from ledgerloom.sources.filesystem import FileSystem
 from ledgerloom.sources.folders import (
     CONTENTS,
     GONE,
+    HEADS,
     LISTING,
     MAX_FILE_BYTES,
     TOO_LARGE,
@@ -85,6 +86,12 @@ class _Client:
         with self.store.open_input_file(self.root + path) as stream:
             return stream.read()
 
+    def read_head(self, path: str, length: int) -> bytes:
+        at = self.root + path
+        opened = _local_path(at).open("rb") if self.is_local else self.store.open_input_file(at)
+        with opened as stream:
+            return stream.read(length)
+
     def write(self, path: str, data: bytes, drafts: str) -> None:
         """An object appears only once it is complete. A file is renamed into place to do so."""
         has_renames = self.store.type_name in ("local", "hdfs")
@@ -131,6 +138,12 @@ class ArrowFolder:
         dealt = self._dealt(listing.select("file_path", "size_bytes"), count, size)
         return compute(self._in_tasks(dealt, _fetch, CONTENTS))
 
+    def read_heads(
+        self, listing: DataFrame, length: int, compute: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        dealt = self._dealt(listing.select("file_path", "size_bytes"), listing.count())
+        return compute(self._in_tasks(dealt, partial(_fetch_head, length), HEADS))
+
     def save(self, files: DataFrame) -> DataFrame:
         with scratch_folder(self.spark, under=self.root.rstrip("/")) as drafts:
             FileSystem(self.spark, drafts).make_folder(drafts)
@@ -211,6 +224,13 @@ def _fetch(client: _Client, path: str, size: int | None) -> Iterator[tuple]:
         yield path, None, f"{type(error).__name__}: {error}"
 
 
+def _fetch_head(length: int, client: _Client, path: str, size: int | None) -> Iterator[tuple]:
+    try:
+        yield path, size, client.read_head(path, length)
+    except _FAILURES:
+        yield path, size, None
+
+
 def _store(drafts: str, client: _Client, path: str, data: bytes) -> Iterator[tuple]:
     try:
         if not client.exists(path):

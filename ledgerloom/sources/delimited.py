@@ -9,6 +9,7 @@ large, and both are then cut by the patterns of `quoting`, so a file's size chan
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,15 @@ from ledgerloom.scaling.joins import lookup_join
 from ledgerloom.scaling.running import Windows, greatest_before, per_key, running_max, running_sum
 from ledgerloom.scaling.staging import materialize, scratch_tables, shuffle_width
 from ledgerloom.sources.files import FileSource, FileTree
-from ledgerloom.sources.quoting import has_single_quote, open_field, records_in, values_of
+from ledgerloom.sources.quoting import (
+    HEAD_BYTES,
+    has_single_quote,
+    line_end_of,
+    open_field,
+    records_in,
+    text_of,
+    values_of,
+)
 
 # Several tasks share a larger file.
 SPLIT_ABOVE_BYTES = 16 * 2**20
@@ -27,6 +36,16 @@ SPLIT_ABOVE_BYTES = 16 * 2**20
 # A longer record is damage, as when two stray quotes enclose most of a file, and is never gathered.
 MAX_RECORD_BYTES = 16 * 2**20
 
+# No record with its line end is as long as this, and the text source holds no such line.
+MAX_LINE_BYTES = MAX_RECORD_BYTES + 2**10
+
+# For each line end, the record in a `line`: without what is left of a line end of several bytes.
+_RECORD_IN_LINE = {
+    "\n": r"if(endswith(line, '\r'), left(line, length(line) - 1), line)",
+    "\r": r"btrim(line, '\n')",
+}
+_MARK_BYTES = len("\ufeff".encode())
+
 _LINE, _RECORD = ["file_path", "line_no"], ["file_path", "start"]
 _LINES_PER_RUN = 10_000
 
@@ -49,36 +68,48 @@ def read_records(
     `quote_line` on which they open, and the unfinished record is left out. A record or a header of
     over `MAX_RECORD_BYTES` is not cut into fields, and its row `is_oversized`. `then` must treat
     each file on its own.
+
+    Two kinds of file have only their own row, with an empty header: one for which `is_utf8` is
+    false, and a real one that `is_oversized` because it has a line of `MAX_LINE_BYTES` or more.
     """
 
     def whole(files: DataFrame) -> DataFrame:
         return then(_with_fields(_from_bytes(files, fields), fields))
 
-    def by_line(lines: DataFrame) -> DataFrame:
+    def by_line(line_end: str, lines: DataFrame) -> DataFrame:
         with scratch_tables(source.spark) as keep:
-            records = _from_lines(keep(_with_quoting(lines)), fields)
+            records = _from_lines(keep(_with_quoting(lines, line_end)), line_end, fields)
             return materialize(then(_with_fields(records, fields)))
 
+    def with_line_ends(heads: DataFrame) -> DataFrame:
+        return heads.withColumn("line_end", line_end_of("head")).drop("head")
+
     is_large = F.expr(f"size_bytes > {SPLIT_ABOVE_BYTES} IS TRUE")
     if not isinstance(source, FileTree) or source.listing().where(is_large).isEmpty():
         return source.read(whole, stored)
-    small = source.where(~is_large).read(whole)
-    return small.unionByName(source.where(is_large).read_lines(by_line))
+    rows = source.where(~is_large).read(whole)
+    large = source.where(is_large).read_heads(HEAD_BYTES, with_line_ends)
+    for (end,) in large.select("line_end").distinct().collect():
+        alike = source.only(large.where(F.col("line_end") == end))
+        rows = rows.unionByName(alike.read_lines(end, MAX_LINE_BYTES, partial(by_line, end)))
+    return rows
 
 
 def _from_bytes(files: DataFrame, fields: Fields) -> DataFrame:
     """Each `record` of whole files, beside the columns of `_with_header`."""
-    text = F.col("file_bytes").cast("string")
-    records = records_in(F.regexp_replace(text, r"^\x{FEFF}", ""))
+    text, end = F.col("file_bytes").cast("string"), F.col("line_end")
+    form = {"is_utf8": F.is_valid_utf8(text), "line_end": line_end_of("file_bytes")}
+    records = records_in(text_of(F.expr("if(is_utf8, file_bytes, NULL)")), end)
     rest = open_field(F.try_element_at("records", F.lit(-1)))
-    quote_line = F.regexp_count(text, F.lit("\n")) - F.regexp_count(rest, F.lit("\n")) + 1
+    quote_line = F.regexp_count(text, end) - F.regexp_count(rest, end) + 1
     first_record = f"if(closed > 0 AND {_fits('get(records, 0)')}, records[0], NULL)"
     # The generators keep later steps from redoing a file's work for each of its records.
     return (
-        files.withColumn("records", evaluated_once(records))
+        fence(files.withColumns(form), form)
+        .withColumn("records", evaluated_once(records))
         .withColumn("quote_line", evaluated_once(F.when(rest != "", quote_line.cast("bigint"))))
         .selectExpr("*", "size(records) - int(quote_line IS NOT NULL) AS closed")
-        .selectExpr("* EXCEPT (file_bytes)", f"{first_record} AS first_record")
+        .selectExpr("* EXCEPT (file_bytes, line_end)", f"{first_record} AS first_record")
         .transform(_with_header, fields)
         .selectExpr("* EXCEPT (records)", "posexplode_outer(slice(records, 1, closed)) (n, record)")
         .withColumn("is_record", F.expr("n > 0 IS TRUE"))
@@ -117,6 +148,7 @@ def _with_fields(rows: DataFrame, fields: Fields) -> DataFrame:
         "if(is_record OR read_error IS NOT NULL, NULL, header) AS header",
         "if(is_record, NULL, quote_line) AS quote_line",
         "is_record",
+        "is_utf8",
         "is_oversized",
         f"(size(values) > width AND {surplus} != '') IS TRUE AS is_overlong",
         *picked,
@@ -126,7 +158,7 @@ def _with_fields(rows: DataFrame, fields: Fields) -> DataFrame:
     return fence(split.withColumns({name: L.null_if_missing(name) for name in fields}), fields)
 
 
-def _with_quoting(lines: DataFrame) -> DataFrame:
+def _with_quoting(lines: DataFrame, line_end: str) -> DataFrame:
     """Add whether each line would end inside quotes if it began outside (`opens`) or inside.
 
     Of a line that no record can hold, only that and its `bytes` are kept.
@@ -135,7 +167,8 @@ def _with_quoting(lines: DataFrame) -> DataFrame:
     marked = fence(lines.withColumn("is_turn", has_single_quote(line)), ["is_turn"]).withColumns(
         {
             "bytes": F.octet_length(line).cast("bigint") + 1,
-            "is_filled": ~line.isin("", "\r"),
+            "is_utf8": F.is_valid_utf8(line),
+            "is_filled": F.expr(_RECORD_IN_LINE[line_end]) != "",
             "opens": F.col("is_turn") & (open_field(line) != ""),
             "stays_open": ~F.col("is_turn") | (open_field(F.concat(F.lit('"'), line)) != ""),
         }
@@ -143,33 +176,34 @@ def _with_quoting(lines: DataFrame) -> DataFrame:
     return marked.withColumn("line", F.when(_cannot_fit(), "").otherwise(line))
 
 
-def _from_lines(stored: DataFrame, fields: Fields) -> DataFrame:
+def _from_lines(stored: DataFrame, line_end: str, fields: Fields) -> DataFrame:
     """The same as `_from_bytes`, from one batch's lines. Only those of broken records are moved."""
-    lines, blocks = _numbered(stored.where("line IS NOT NULL").drop("read_error"))
+    checked = _checked_files(stored)
+    lines = stored.where("line IS NOT NULL").drop("read_error", "size_bytes", "is_utf8")
+    lines, blocks = _numbered(lines, checked.where("is_utf8").select("file_path"))
     turns = lines.where("is_turn AND has_open_line").select(*_LINE, "opens", "stays_open")
     turns = materialize(per_key(turns, ["file_path"], _follow_quotes))
 
     # The lines of each record that has several, and of each header, with the line that starts it.
     first_lines = blocks.selectExpr("file_path", "header_line AS line_no").distinct()
     pieces = materialize(_lines_passed(turns).union(first_lines.select("*", "line_no")).distinct())
-    joined = _joined(lookup_join(lines.select(*_LINE, "line", "bytes"), pieces, _LINE))
+    joined = _joined(lookup_join(lines.select(*_LINE, "line", "bytes"), pieces, _LINE), line_end)
 
-    record = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+    record = _RECORD_IN_LINE[line_end]
     has_header = "line_no IS NOT NULL AND NOT line_no <=> last.start"
     last_turns = aggregate(turns, ["file_path"], "max(struct(line_no, ends_inside, start)) AS last")
     files = (
-        stored.where("line IS NULL")
-        .select("file_path", "read_error")
-        .join(joined.join(first_lines, _LINE), "file_path", "left")
+        checked.join(joined.join(first_lines, _LINE), "file_path", "left")
         .join(last_turns.where("last.ends_inside"), "file_path", "left")
         .selectExpr(
             "file_path",
             "read_error",
+            "is_utf8",
             "line_no AS header_line",
             "last.line_no AS quote_line",
             "last.start AS unfinished_line",
             f"if({has_header} AND {_fits(record)}, {record}, NULL) AS first_record",
-            f"{has_header} AND NOT {_fits(record)} AS is_oversized",
+            f"lacks_lines OR {has_header} AND NOT {_fits(record)} AS is_oversized",
         )
         .transform(_with_header, fields)
         .transform(materialize)
@@ -188,6 +222,19 @@ def _from_lines(stored: DataFrame, fields: Fields) -> DataFrame:
     )
 
 
+def _checked_files(stored: DataFrame) -> DataFrame:
+    """Whether each file `lacks_lines` that were too long to hold; if not, whether it `is_utf8`."""
+    # A line has its file's size as the scan found it, which is more recent than the listing's.
+    size = "max_by(size_bytes, bytes IS NOT NULL)"
+    files = aggregate(
+        stored,
+        ["file_path", "read_error"],
+        f"read_error IS NULL AND {size} - zeroifnull(sum(bytes)) > {_MARK_BYTES} AS lacks_lines",
+        "every(is_utf8) AS is_utf8",
+    )
+    return materialize(files.withColumn("is_utf8", F.expr("if(lacks_lines, NULL, is_utf8)")))
+
+
 def _lines_passed(turns: DataFrame) -> DataFrame:
     """Each turn's line and the quoted ones before it. Several tasks count off a long stretch."""
     first = "if(before.ends_inside, before.line_no + 1, line_no)"
@@ -199,20 +246,21 @@ def _lines_passed(turns: DataFrame) -> DataFrame:
     )
 
 
-def _joined(pieces: DataFrame) -> DataFrame:
+def _joined(pieces: DataFrame, line_end: str) -> DataFrame:
     """Each record's lines as one `line`. They are measured first, and too many give a null."""
     sizes = aggregate(pieces, _RECORD, "sum(bytes) AS bytes")
     too_large = materialize(sizes.where(_cannot_fit()).select(_RECORD))
+    in_order = F.expr("sort_array(collect_list(struct(line_no, line))).line")
     joined = aggregate(
         lookup_join(pieces, too_large, _RECORD, "left_anti"),
         _RECORD,
-        r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS line",
+        F.array_join(in_order, line_end).alias("line"),
     ).unionByName(too_large, allowMissingColumns=True)
     return materialize(joined.withColumnRenamed("start", "line_no"))
 
 
-def _numbered(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines with their `line_no`, and their blocks. Both have their file's `header_line`."""
+def _numbered(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of some `files` with their `line_no`, and their blocks. Both have `header_line`."""
     of_file = "OVER (PARTITION BY file_path)"
     blocks = (
         aggregate(
@@ -223,6 +271,8 @@ def _numbered(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             "min(arrival) FILTER (WHERE is_filled) AS first_filled",
             "any(opens) AS opens",
         )
+        # At most the paths of one batch.
+        .join(F.broadcast(files), "file_path", "left_semi")
         .selectExpr("*", "sum(size) OVER (PARTITION BY file_path ORDER BY block) - last AS shift")
         .selectExpr(
             "file_path",

@@ -25,6 +25,7 @@ FILE_FACTS = (
     "count_if(is_overlong) AS overlong_records",
     "count_if(is_oversized) AS oversized_records",
     "max(quote_line) AS quote_line",
+    "every(is_utf8) AS is_utf8",
 )
 
 # Why a file of `file_states` can't be used as a snapshot; null if it can.
@@ -36,7 +37,7 @@ class ImpossibleStampError(ValueError):
 
 
 class UnreadableExtractError(ValueError):
-    """An extract has no header, ends inside quotes, or has a record too wide or too large."""
+    """An extract isn't UTF-8, has no header, ends in quotes, or has a record that won't fit."""
 
 
 def with_file_columns(files: DataFrame) -> DataFrame:
@@ -99,8 +100,8 @@ def file_states(facts: DataFrame, *totals: str) -> DataFrame:
     """One row per file, from its rows grouped by `file_path`, `header` and any further keys.
 
     It has the file's columns, its `FILE_FACTS`, any further `totals`, its `absent_headers` and its
-    `state`: `unreadable`, `unclosed_quote`, `oversized`, `empty`, `overlong`, `incomplete` or
-    `sound`.
+    `state`: `unreadable`, `not_utf8`, `unclosed_quote`, `oversized`, `empty`, `overlong`,
+    `incomplete` or `sound`.
     """
     files = aggregate(
         facts,
@@ -110,13 +111,15 @@ def file_states(facts: DataFrame, *totals: str) -> DataFrame:
         "sum(overlong_records) AS overlong_records",
         "sum(oversized_records) AS oversized_records",
         "max(quote_line) AS quote_line",
+        "every(is_utf8) AS is_utf8",
         *totals,
     )
     absent = f"array_except(array{tuple(sorted(FILE_HEADERS.names))}, header)"
     return with_file_columns(files).selectExpr(
         "*",
         f"{absent} AS absent_headers",
-        f"""CASE WHEN header IS NULL THEN 'unreadable' WHEN quote_line > 0 THEN 'unclosed_quote'
+        f"""CASE WHEN header IS NULL THEN 'unreadable' WHEN NOT is_utf8 THEN 'not_utf8'
+                 WHEN quote_line > 0 THEN 'unclosed_quote'
                  WHEN oversized_records > 0 THEN 'oversized'
                  WHEN size(header) = 0 THEN 'empty' WHEN overlong_records > 0 THEN 'overlong'
                  WHEN size({absent}) > 0 THEN 'incomplete' ELSE 'sound' END AS state""",
@@ -176,6 +179,7 @@ def scan_extract(spark: SparkSession, path: str | PathLike) -> DataFrame:
     if file.state == "unreadable":
         raise PermissionError(f"{path} is locked, or can't be read to its end")
     faults = {
+        "not_utf8": "is not UTF-8 text; export it again in that encoding",
         "unclosed_quote": f"has a quote that opens on line {file.quote_line} and never closes",
         "oversized": "has a record too large to be one; look for stray quotes or odd line ends",
         "empty": "has no header",

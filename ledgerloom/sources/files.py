@@ -184,15 +184,35 @@ class FileTree(FileSource):
         batches = self.batches(FILES_PER_READ) if self._folder is self._hadoop else [self]
         return concatenated(self._folder.read(batch.listing(), compute) for batch in batches)
 
-    def read_lines(self, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def read_heads(self, length: int, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What `decode` makes of each file's `file_path`, `size_bytes` and `head`, stored.
+
+        That is its first `length` bytes, or null if it won't open.
+        """
+
+        def compute(heads: DataFrame) -> DataFrame:
+            return materialize(decode(heads))
+
+        batches = self.batches(LARGE_FILES_PER_READ) if self._folder is self._hadoop else [self]
+        listings = (batch.listing() for batch in batches)
+        return concatenated(self._folder.read_heads(some, length, compute) for some in listings)
+
+    def read_lines(
+        self, line_end: str, limit: int, compute: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
         """The tables that `compute` makes, and stores, from the lines of batches of the files.
 
         Several tasks share a large file. Each `line` has its `file_path`, the first byte of its
         `block`, and an `arrival` number that is one more than that of the line before it there.
         Each file also has a row with no line and with its `read_error`.
+
+        No task holds a line of `limit` bytes or more. It is skipped, so `compute` must check that a
+        file's lines add up to its `size_bytes`.
         """
-        batches = self.batches(LARGE_FILES_PER_READ)
-        return concatenated(self._hadoop.read_lines(batch.listing(), compute) for batch in batches)
+        return concatenated(
+            self._hadoop.read_lines(batch.listing(), line_end, limit, compute)
+            for batch in self.batches(LARGE_FILES_PER_READ)
+        )
 
     def save(self, files: DataFrame) -> DataFrame:
         """Write the `file_bytes` of each `file_path`, whole or not at all, replacing no file.

@@ -85,6 +85,11 @@ class FileSystem:
         with self._opened(path) as stream:
             stream.read()
 
+    def read_head(self, path: str, length: int) -> bytes:
+        """A file's first bytes. Raises like `check_readable`."""
+        with self._opened(path) as stream:
+            return bytes(stream.readNBytes(length))
+
     def copy_into(self, path: str, folder: str) -> str:
         """Copy a file into a folder on any file system, under a new name, and return its path."""
         target = self._path(f"{folder}/{uuid.uuid4().hex}")

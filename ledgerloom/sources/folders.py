@@ -13,6 +13,7 @@ LISTING = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "modifi
 CONTENTS = pa.schema(
     {"file_path": pa.string(), "file_bytes": pa.binary(), "read_error": pa.string()}
 )
+HEADS = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "head": pa.binary()})
 UNSAVED = pa.schema({"file_path": pa.string(), "write_error": pa.string()})
 
 # A value in a table holds less than 2 GiB, and Spark copies it on its way.
@@ -33,6 +34,11 @@ class Folder(Protocol):
     def read(self, listing: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The table that `compute` makes, and stores, from the `CONTENTS` of listed files."""
 
+    def read_heads(
+        self, listing: DataFrame, length: int, compute: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Like `read`, for the `HEADS` of `length` bytes. A file that won't open has a null one."""
+
     def save(self, files: DataFrame) -> DataFrame:
         """Write each `file_path` that isn't there yet, whole or not at all. Gives `UNSAVED`."""
 

@@ -20,6 +20,7 @@ from ledgerloom.sources.filesystem import JVM_ERRORS, Entry, FileSystem, literal
 from ledgerloom.sources.folders import (
     CONTENTS,
     GONE,
+    HEADS,
     LISTING,
     MAX_FILE_BYTES,
     TOO_LARGE,
@@ -34,6 +35,18 @@ PATHS_AT_ONCE = 100_000
 
 _THREADS = 16
 
+_LINE_LIMIT = "mapreduce.input.linerecordreader.line.maxlength"
+_LINES = pa.schema(
+    {
+        "file_path": pa.string(),
+        "size_bytes": pa.int64(),
+        "read_error": pa.string(),
+        "block": pa.int64(),
+        "arrival": pa.int64(),
+        "line": pa.string(),
+    }
+)
+
 # The paths that Spark's readers don't take as they are: they skip hidden and half-copied files,
 # unpack compressed ones, and trip over a colon in a name or in a path with a pattern's characters.
 _AWKWARD_PATH = re.compile(
@@ -73,21 +86,35 @@ class HadoopFolder:
         huge = [path for path, size in sizes.items() if (size or 0) > MAX_FILE_BYTES]
         return self._despite_failures(sizes, dict.fromkeys(huge, TOO_LARGE), scan)
 
+    def read_heads(
+        self, listing: DataFrame, length: int, compute: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        def fetch(path: str, size: int | None) -> tuple:
+            try:
+                return path, size, self.files.read_head(self.root + path, length)
+            except OSError:
+                return path, size, None
+
+        files = listing.select("file_path", "size_bytes").collect()
+        return compute(local_table(self.spark, _in_threads(lambda row: fetch(*row), files), HEADS))
+
     def read_lines(
-        self, listing: DataFrame, compute: Callable[[DataFrame], DataFrame]
+        self,
+        listing: DataFrame,
+        line_end: str,
+        limit: int,
+        compute: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
         """Like `read`, for the rows that `FileTree.read_lines` describes."""
         sizes = dict(listing.select("file_path", "size_bytes").collect())
+        options = {"format": "text", "lineSep": line_end, _LINE_LIMIT: str(limit)}
 
         def scan(places: dict[str, str], errors: dict[str, str]) -> DataFrame:
-            own = [(path, None, errors.get(path)) for path in sizes]
-            rows = local_table(self.spark, own, CONTENTS).selectExpr(
-                "file_path", "read_error", "0L AS block", "0L AS arrival", "string(NULL) AS line"
-            )
+            own = [(path, size, errors.get(path), 0, 0, None) for path, size in sizes.items()]
+            rows = local_table(self.spark, own, _LINES)
             if places:
-                lines = self._named(places, format="text", lineSep="\n")
-                lines = lines.selectExpr("file_path", "NULL", "block", "arrival", "value")
-                rows = rows.union(lines)
+                found = "file_path", "file_size", "NULL", "block", "arrival", "value"
+                rows = rows.union(self._named(places, **options).selectExpr(*found))
             return compute(rows)
 
         return self._despite_failures(sizes, {}, scan)
@@ -177,6 +204,7 @@ class HadoopFolder:
         scan = self.spark.read.load([*map(literal_path, places.values())], **options).selectExpr(
             "*",
             "_metadata.file_path AS uri",
+            "_metadata.file_size",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS arrival",
         )

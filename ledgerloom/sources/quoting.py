@@ -3,6 +3,9 @@
 A record ends at LF or CRLF, and a field at a caret, unless they stand in double quotes. A quote
 opens only at the start of a field, and is doubled inside. Text after the closing quote continues
 the field as it is written, so `"Acme" Inc` is `Acme Inc`.
+
+Some programs end lines in CR alone, or in CR CR LF. If a file's header ends so, its records end at
+CR instead, and any LFs beside that are skipped.
 """
 
 from __future__ import annotations
@@ -21,10 +24,29 @@ _UP_TO_OPEN_FIELD = rf'^(?:[^"]+|{_OPENING_QUOTE}{_INSIDE_QUOTES}"|"(?<=[^\^\n]"
 RECORD = rf'(?:[^"\r\n]+|\r(?=[^\n])|{_OPENING_QUOTE}{_INSIDE_QUOTES}"?|")++'
 FIELD = rf'(?:"{_INSIDE_QUOTES}")?+[^\^]*'
 
+_UP_TO_BREAK = rf'(?:[^"\r\n]+|"(?<![^\^\r\n]"){_INSIDE_QUOTES}"?|")++'
+_RECORD_UP_TO_CR = rf"{_UP_TO_BREAK}(?:\n++{_UP_TO_BREAK})*+"
+
+# The end of a file's header is looked for in this many of its first bytes.
+HEAD_BYTES = 64 * 2**10
+
+
+def text_of(data: Column) -> Column:
+    """A file's bytes as text, without a byte order mark."""
+    return F.regexp_replace(data.cast("string"), r"^\x{FEFF}", "")
+
+
+@remembered
+def line_end_of(data: ColumnOrName) -> Column:
+    """CR or LF: what ends the lines of the file that begins with these bytes."""
+    head = text_of(F.substring(column(data), 1, HEAD_BYTES))
+    return F.when(head.rlike(rf"^[\r\n]*+{_UP_TO_BREAK}\r[^\n]"), "\r").otherwise("\n")
+
 
-def records_in(text: Column) -> Column:
+def records_in(text: Column, line_end: Column) -> Column:
     """A text's records without their line ends. Empty lines are none."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(RECORD), 0), F.array())
+    record = F.when(line_end == "\r", _RECORD_UP_TO_CR).otherwise(RECORD)
+    return F.coalesce(F.regexp_extract_all(text, record, 0), F.array())
 
 
 def open_field(text: Column) -> Column:

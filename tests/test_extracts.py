@@ -59,7 +59,9 @@ def test_any_columns_load_as_text(spark, tmp_path):
     assert_rows(rows, [(" 007 ", None, 'q"\\', None)])
 
 
-def tangled_text(random: Random, quoted=('""', "\n", "\r\n", "\r", "^", "a")) -> str:
+def tangled_text(
+    random: Random, quoted=('""', "\n", "\r\n", "\r", "^", "a"), breaks=("\n", "\r\n", "\n\n\n")
+) -> str:
     """Made-up records that are full of line breaks, carets and quotes, stray ones included."""
 
     def field() -> str:
@@ -71,16 +73,16 @@ def tangled_text(random: Random, quoted=('""', "\n", "\r\n", "\r", "^", "a")) ->
     header = random.choice(["a^b^c", '"c"^"two\nlines"^a', "b", '""a^"b"'])
     records = ["^".join(field() for _ in range(random.randint(1, 4))) for _ in range(40)]
     records.insert(random.randrange(40), header)
-    ends = random.choices(["\n", "\r\n", "\n\n\n"], k=len(records))
+    ends = random.choices(breaks, k=len(records))
     lead = random.choice(["", "\ufeff", "\n\n\n\n\n"])
     return lead + header + "".join(end + record for end, record in zip(ends, records))
 
 
-def read_plainly(text: str) -> tuple[list[list[str]], int | None]:
+def read_plainly(text: str, line_end: str) -> tuple[list[list[str]], int | None]:
     """The finished records by Python's reader, and the line of a quote that never closes."""
-    ended = io.StringIO(text.removeprefix("\ufeff") + "\nend", newline="")
+    ended = io.StringIO(text.removeprefix("\ufeff") + line_end + "end", newline="")
     *lines, last = csv.reader(ended, delimiter="^")
-    quote_line = None if last == ["end"] else text.count("\n") - last[-1].count("\n") + 2
+    quote_line = None if last == ["end"] else text.count(line_end) - last[-1].count(line_end) + 2
     return [line for line in lines if line], quote_line
 
 
@@ -96,6 +98,10 @@ def test_records_are_those_of_a_plain_csv_reader(
     texts["last CR"] = 'a^b\r\n"1\r"\n1^"2\r"\r\n1^"2\r"'
     texts |= {"cut CRLF": "a\r\n1\r", "open header": '"a\nb'}
     texts["wide"] = "a^b\n" + "x^" * 21_000
+    old_breaks = ("\r", "\r\r\n", "\r\r\r")
+    texts |= {f"CR {n}": tangled_text(random, breaks=old_breaks) for n in range(12)}
+    texts["CR open"] = tangled_text(random, breaks=old_breaks) + '\r"x\r"^"y\r""\nz'
+    texts["CR mixed"] = 'a^"b\r"\r1^2\r\n3^4\n\r"5\n"\n'
     files = {name: text.encode() for name, text in texts.items()}
     if way in ("split folder", "huge files"):
         configure("spark.sql.files.maxPartitionBytes", "700")
@@ -108,7 +114,7 @@ def test_records_are_those_of_a_plain_csv_reader(
 
     states, records = [], []
     for name, text in texts.items():
-        lines, quote_line = read_plainly(text)
+        lines, quote_line = read_plainly(text, "\r" if name.startswith("CR") else "\n")
         header, *rows = lines or [[]]
         overlong = sum(any(row[len(header) :]) for row in rows)
         states.append((name, header, len(rows), overlong, quote_line))
@@ -152,7 +158,7 @@ def test_a_runaway_record_rejects_its_own_file_only(spark, tmp_path, monkeypatch
         f"{HEADER}\n{'a' * 101}\n": ("oversized", 1),
         f'{HEADER}\n"rush' + "\nbill" * 500 + '\n12" duct\nlast': ("oversized", 2),
         f"{HEADER}\n" + "bill\r" * 500: ("oversized", 1),
-        HEADER + "\rbill" * 500: ("oversized", 0),
+        HEADER + "^bill" * 500: ("oversized", 0),
         f'{HEADER}\nfirst\n"rush' + '\nbill"^"' * 500: ("unclosed_quote", 1),
         '"' + "a" * 500: ("unclosed_quote", 0),
         "\n": ("empty", 0),
@@ -170,6 +176,47 @@ def test_a_runaway_record_rejects_its_own_file_only(spark, tmp_path, monkeypatch
             load_latest_extract(spark, f"{root}/3")
 
 
+@pytest.mark.parametrize("split_above", [delimited.SPLIT_ABOVE_BYTES, 0])
+def test_other_line_ends_lose_no_money_and_other_encodings_merge_no_vendors(
+    spark, tmp_path, output, monkeypatch, split_above
+):
+    monkeypatch.setattr(delimited, "SPLIT_ABOVE_BYTES", split_above)
+    bills = extract(Café=1, Cafè=2).decode().replace("\n", "^Memo\n")
+    files = {
+        f"mac/{NEW}": bills.replace("\n", "\r").encode(),
+        f"windows/{NEW}": bills.encode("cp1252"),
+        f"wide/{NEW}": bills.encode("utf-16"),
+        f"cut/{NEW}": f"{bills}^é".encode()[:-1],
+    }
+    root = write_files(tmp_path / "drop", files)
+    store = summarize_folders(spark, root, output, WEEK)
+    summaries = store.read("summaries").select("folder", "vendor", "bill")
+    assert_rows(summaries, [("mac", "Café", 1), ("mac", "Cafè", 2)])
+    assert_rows(store.read("failures"), [(f, NEW, "not_utf8") for f in ("windows", "wide", "cut")])
+    if split_above:
+        with pytest.raises(extracts.UnreadableExtractError, match=f"windows/{NEW} is not UTF-8"):
+            load_latest_extract(spark, f"{root}/windows")
+
+
+def test_a_line_too_long_to_hold_rejects_its_file_wherever_it_stands(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure("spark.sql.files.maxPartitionBytes", "700")
+    configure("spark.sql.files.openCostInBytes", "1")
+    monkeypatch.setattr(delimited, "SPLIT_ABOVE_BYTES", 0)
+    monkeypatch.setattr(delimited, "MAX_LINE_BYTES", 200)
+    # Made-up gaps, such as an interrupted copy leaves.
+    rows = f"\ufeff{HEADER}\n" + "8/19/2025\n" * 70
+    gaps = ["\0" * 199 + "\n", "é" * 1500 + "\n"]
+    texts = [text for gap in gaps for text in (gap, gap + rows, rows + gap + rows, rows + gap)]
+    texts += [rows + "\0" * 200]
+    files = {f"gap {n}": text.encode() for n, text in enumerate(texts)}
+    root = write_files(tmp_path, files | {"fits": f"{rows}{'x' * 198}\n".encode()})
+    found = delimited.read_records(FileTree(spark, root), {}, extracts.count_records)
+    states = extracts.file_states(found).select("file_path", "state", "record_count")
+    assert_rows(states, [("fits", "sound", 71), *((name, "oversized", 0) for name in files)])
+
+
 def test_a_very_long_field_is_read_whole(spark, tmp_path):
     memo = 'say "^"\n' * 100_000
     text = 'Memo\n"' + memo.replace('"', '""') + '"'

@@ -83,6 +83,14 @@ def test_a_lost_or_oversized_file_has_its_own_error(spark, tmp_path, client):
     )
 
 
+def test_the_first_bytes_of_files_of_any_name(spark, tmp_path, client):
+    tree = FileTree(spark, write_files(tmp_path, FILES))
+    lost = frame(spark, [("lost", 5)], "file_path string, size_bytes long")
+    heads = tree.only(tree.listing().union(lost)).read_heads(300, lambda heads: heads)
+    expected = [(name, len(data), data[:300]) for name, data in FILES.items()]
+    assert_rows(heads, [*expected, ("lost", 5, None)])
+
+
 def test_broken_links_and_names_that_are_no_text_stop_nothing(spark, tmp_path):
     (tmp_path / "loop").symlink_to("loop")
     (tmp_path / "dangling").symlink_to("nowhere")
@@ -105,6 +113,7 @@ def test_a_task_works_on_a_store_that_is_not_mounted(tmp_path):
     listed = {path: size for path, size, _, _ in arrow_folder._visit(True, client, "")}
     assert listed == {"sub/old": 1, "12:30.gz": 3}
     assert list(arrow_folder._fetch(client, "12:30.gz", 3)) == [("12:30.gz", b"abc", None)]
+    assert client.read_head("12:30.gz", 2) == b"ab"
 
 
 @pytest.mark.parametrize("is_same_place", [True, False])

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnOrName, aggregate, column, fence
-from ledgerloom.scaling.joins import broadcast_if_small, salted_join
+from ledgerloom.scaling.joins import broadcast_if_small, lookup_join, salted_join
 from ledgerloom.scaling.running import group_sum, row_number, with_running
 from ledgerloom.scaling.staging import materialize, ship_with_tasks, shuffle_width
 from ledgerloom.sources.store import Store
@@ -130,6 +130,30 @@ class _Forest:
             paths = paths.join(broadcast_if_small(wanted), ["tree", "index"], "left_semi")
         return fence(paths, ["leaf", "proof"])
 
+    def extended(self, added: DataFrame, id_col: str) -> _Forest:
+        """The trees with more leaves. Full blocks before a tree's first new leaf aren't opened."""
+
+        def key(entry: str, digest: str) -> Column:
+            return F.struct(F.expr(entry)[id_col].alias("id"), F.expr(digest).alias("digest"))
+
+        first_new = F.min(key("entry", "digest")).alias("first_new")
+        growth = materialize(aggregate(added, ["tree"], "count(*) AS added", first_new))
+        is_full = F.col("width") == 2**self.block_levels
+        is_before = key("element_at(entries, -1)", _node("0", "width - 1")) <= F.col("first_new")
+        stays = F.isnull("added") | is_full & is_before
+        lowest = lookup_join(self.segments.where("tier = 0"), growth, ["tree"], "left")
+        finished = lowest.where(stays).withColumn("leaves", F.expr("leaves + zeroifnull(added)"))
+        finished = materialize(finished.drop("tier", "added", "first_new"))
+
+        opened = _Forest(lowest.where(~stays), 1, self.block_levels).leaves()
+        # Listed leaves keep their order, and stand before equal new ones.
+        opened = opened.selectExpr("tree", "entry", "leaf AS digest", f"index - {2**62} AS arrival")
+        numbered = _numbered(materialize(opened.unionByName(added)), _leaf_order(id_col))
+        skipped = materialize(aggregate(finished, ["tree"], "sum(width) AS skipped"))
+        shifted = {name: F.expr(f"{name} + zeroifnull(skipped)") for name in ("index", "leaves")}
+        inputs = lookup_join(numbered, skipped, ["tree"], "left").withColumns(shifted)
+        return _grow(inputs, self.block_levels, finished)
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -137,9 +161,22 @@ class Manifest:
 
     root: str | None
     fields: tuple[str, ...]
+    group_col: str
     _rows: _Forest
     _groups: _Forest
 
+    def appended(self, rows: DataFrame) -> Manifest:
+        """The manifest that `build_manifest` would give for the listed rows and these together.
+
+        No listed text is needed again. Where new ids follow the old ones of their group, builders
+        reopen only its last block, and rebuild the tiers over the blocks' roots. A lesser id also
+        reopens the blocks from its place on. The `rows` must have the kept columns under their
+        stored names. A row that is listed already gets a further leaf, and no rows change nothing.
+        """
+        id_col, *keep = self._entry_names
+        added = _leaves(rows, self.fields, id_col, self.group_col, keep)
+        return _sealed(self._rows.extended(added, id_col), self.fields, self.group_col)
+
     def subroots(self) -> DataFrame:
         """Each `group` with its number of `leaves` and its `subroot`."""
         return self._rows.roots().selectExpr("tree.group", "leaves", "digest AS subroot")
@@ -210,6 +247,7 @@ class Manifest:
         head = spark.range(1).select(
             F.lit(self.root).cast("string").alias("root"),
             F.lit(list(self.fields)).alias("fields"),
+            F.lit(self.group_col).alias("group_col"),
             F.lit([self._rows.tiers, self._groups.tiers]).alias("tiers"),
             F.lit(self._rows.block_levels).alias("block_levels"),
         )
@@ -222,13 +260,17 @@ class Manifest:
     def load(cls, spark: SparkSession, path: str) -> Manifest:
         """The manifest that was last saved in a folder."""
         store = Store(spark, path)
-        root, fields, tiers, block_levels = store.read("head").first()
+        root, fields, group_col, tiers, block_levels = store.read("head").first()
         logs = zip(map(store.read, ("rows", "groups")), tiers)
-        return cls(root, tuple(fields), *(_Forest(*log, block_levels) for log in logs))
+        return cls(root, tuple(fields), group_col, *(_Forest(*log, block_levels) for log in logs))
+
+    @property
+    def _entry_names(self) -> list[str]:
+        return self._rows.segments.schema["entries"].dataType.elementType.names
 
     @property
     def _id_col(self) -> str:
-        return self._rows.segments.schema["entries"].dataType.elementType.names[0]
+        return self._entry_names[0]
 
     def _key(self, row_id: Column | None = None) -> Column:
         """An id, by default that of an `entry`, in a struct, so that null ids match each other."""
@@ -255,6 +297,17 @@ def build_manifest(
     """
     if not fields or not 1 <= block_levels <= 16:
         raise ValueError("a manifest needs a field, and block_levels from 1 to 16")
+    leaves = _numbered(_leaves(rows, fields, id_col, group_col, keep), _leaf_order(id_col))
+    return _sealed(_grow(leaves, block_levels), fields, group_col)
+
+
+def _leaves(
+    rows: DataFrame,
+    fields: Sequence[str],
+    id_col: str,
+    group_col: str,
+    keep: Sequence[ColumnOrName],
+) -> DataFrame:
     leaves = rows.select(
         F.struct(column(group_col).alias("group")).alias("tree"),
         F.struct(column(id_col), *map(column, keep)).alias("entry"),
@@ -262,11 +315,19 @@ def build_manifest(
         # Equal leaves may stand in any order, and this lets several tasks number a pile of them.
         F.monotonically_increasing_id().alias("arrival"),
     )
-    below = _grow(materialize(leaves), [F.col("entry")[id_col], "digest", "arrival"], block_levels)
+    return materialize(leaves)
+
+
+def _leaf_order(id_col: str) -> list[Column | str]:
+    return [F.col("entry")[id_col], "digest", "arrival"]
+
+
+def _sealed(below: _Forest, fields: Sequence[str], group_col: str) -> Manifest:
+    """The manifest of the groups' trees, with the top tree over their subroots."""
     subroots = below.roots().selectExpr("0 AS tree", "tree AS entry", "digest")
-    top = _grow(subroots, ["entry"], block_levels)
+    top = _grow(_numbered(subroots, ["entry"]), below.block_levels)
     root = top.roots().agg(F.max("digest")).first()[0]
-    return Manifest(root, tuple(fields), below, top)
+    return Manifest(root, tuple(fields), group_col, below, top)
 
 
 def _position(level: str, index: str, leaves: str) -> str:
@@ -294,10 +355,17 @@ def _inputs(tier: str, block_levels: int) -> str:
     return f"(shiftright(leaves - 1, least(({tier}) * {block_levels}, 63)) + 1)"
 
 
-def _grow(leaves: DataFrame, order: Sequence[Column | str], block_levels: int) -> _Forest:
-    """Build each `tree` over its leaves' `digest`, a tier of builders at a time."""
+def _numbered(leaves: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Each leaf with its `index` among the `leaves` of its tree."""
     numbered = with_running(leaves, ["tree"], order, index=row_number(), leaves=group_sum("1L"))
-    inputs = numbered.selectExpr("tree", "leaves", "index - 1 AS index", "digest", "entry")
+    return numbered.selectExpr("tree", "leaves", "index - 1 AS index", "digest", "entry")
+
+
+def _grow(inputs: DataFrame, block_levels: int, finished: DataFrame | None = None) -> _Forest:
+    """Build each `tree` over its numbered leaves, a tier of builders at a time.
+
+    The leaves of the lowest tier's segments that are `finished` already are not among the `inputs`.
+    """
     tiers = []
     while not tiers or not inputs.isEmpty():
         blocks = aggregate(
@@ -315,6 +383,8 @@ def _grow(leaves: DataFrame, order: Sequence[Column | str], block_levels: int) -
             "inputs.digest AS nodes",
         )
         built = materialize(plans.mapInArrow(_build, plans.schema.toNullable()))
+        if finished is not None and not tiers:
+            built = built.unionByName(finished)
         tiers.append(built.withColumn("tier", F.lit(len(tiers))))
         unfinished = tiers[-1].where(f"{_inputs('tier + 1', block_levels)} > 1")
         inputs = unfinished.selectExpr(

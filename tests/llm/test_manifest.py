@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import manifest as merkle
 from ledgerloom.llm.manifest import Manifest, _append_log, build_manifest, fold_proof
 from tests.llm.corpora import with_clashing_columns
 from tests.support import assert_rows, frame
@@ -103,6 +104,42 @@ def test_a_saved_manifest_audits_a_later_copy(spark, output):
     assert_rows(found, [(0, "removed"), (1, "altered"), (9, "added"), *intact])
 
 
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_appending_gives_the_manifest_of_all_rows_and_reopens_few(
+    spark, output, request, monkeypatch, is_hot
+):
+    def rows_of(lang: str | None, ids) -> list[tuple]:
+        return [(n, "web", lang, n, f"text {n}") for n in ids]
+
+    # Each group's listed ids, its new ones, and how many listed leaves have to be reopened.
+    groups = {
+        "after": (range(62), range(62, 70), 2),
+        "full": (range(16), [16], 0),
+        "within": (range(0, 40, 2), [17, 99], 12),
+        "again": (range(8), [3, 3], 4),
+        "lone": ([1], [2], 1),
+        "still": (range(6), [], 0),
+        "new": ([], range(5), 0),
+        None: (range(5), [None], 5),
+    }
+    old = [row for lang, (ids, _, _) in groups.items() for row in rows_of(lang, ids)]
+    new = [row for lang, (_, ids, _) in groups.items() for row in rows_of(lang, ids)]
+    build_manifest(frame(spark, old, SCHEMA), keep=["source"], block_levels=2).save(output)
+    if is_hot:
+        request.getfixturevalue("as_if_large")
+    given, grow = [], merkle._grow
+    monkeypatch.setattr(merkle, "_grow", lambda *args: given.append(args[0]) or grow(*args))
+    grown = Manifest.load(spark, output).appended(with_clashing_columns(frame(spark, new, SCHEMA)))
+    assert_matches_plain_trees(grown, old + new)
+    assert given[0].count() == len(new) + sum(reopened for *_, reopened in groups.values())
+
+
+def test_appending_to_nothing_and_appending_nothing(spark):
+    row, nothing = (1, "web", "en", 2, "hi"), frame(spark, [], SCHEMA)
+    manifest = build_manifest(nothing).appended(frame(spark, [row], SCHEMA))
+    assert manifest.root == manifest.appended(nothing).root == leaf_of(row)
+
+
 def test_chosen_ids_get_the_same_proofs_as_among_all(spark, request):
     rows = [(n, "web", "en" if n % 9 else None, n, f"text {n}") for n in range(70)]
     rows += [(None,) * 5, (70, "web", "lone", 0, ""), (5, "web", "de", 1, "other"), rows[5]]

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,6 +30,7 @@ from ledgerloom.llm.tagger import (
     symbols_of,
 )
 from ledgerloom.scaling.staging import materialize, ship_with_tasks
+from ledgerloom.sources.store import Store
 
 ship_with_tasks(__name__)
 
@@ -71,6 +72,22 @@ def train_tagger(
     return fit(examples, steps, units, seed)
 
 
+def save_tagger(spark: SparkSession, tagger: Tagger, path: str) -> None:
+    """Store a tagger in one commit, in the place of any earlier one in that folder."""
+    model = {"kinds": pa.array([tagger.kinds], pa.list_(pa.string()))}
+    for name, part in tagger.weights._asdict().items():
+        model[name] = pa.array([{"shape": list(part.shape), "values": part.ravel().tolist()}])
+    with Store(spark, path).commit() as run:
+        run.replace("tagger", spark.createDataFrame(pa.table(model)))
+
+
+def load_tagger(spark: SparkSession, path: str) -> Tagger:
+    """The tagger that was last saved in a folder. It finds exactly what it found before."""
+    kinds, *parts = Store(spark, path).read("tagger").select("kinds", *Weights._fields).first()
+    arrays = (np.array(values, np.float32).reshape(shape) for shape, values in parts)
+    return Tagger(tuple(kinds), Weights(*arrays))
+
+
 def as_batch(examples: Sequence[Example]) -> pa.RecordBatch:
     """Labelled texts in the form in which tasks return them."""
     return pa.RecordBatch.from_struct_array(pa.array(examples, pa.struct(LABELLED)))

@@ -15,13 +15,17 @@ from ledgerloom.llm import tagger as tagging
 from ledgerloom.llm.pii import find_personal_data, redact_personal_data
 from ledgerloom.llm.pii_labels import augmented, weak_labels
 from ledgerloom.llm.pii_patterns import pattern_spans
+from ledgerloom.llm.pii_quality import score_personal_data
 from ledgerloom.llm.tagger import CORE, MARGIN, PADDING, Span, Tagger, Weights, allowed_transitions
 from ledgerloom.llm.tagger_training import (
     SNIPPET_CHARS,
     _crf_gradients,
     cut,
+    fit,
     initial_weights,
+    load_tagger,
     loss_and_gradients,
+    save_tagger,
     train_tagger,
 )
 from tests.llm.corpora import documents, peak_bytes, table_rows, with_clashing_columns
@@ -203,6 +207,42 @@ def test_an_empty_corpus_teaches_nothing_and_the_patterns_remain(spark):
     assert_rows(found.selectExpr("inline(spans)"), [("email", 0, 5, True, False)])
 
 
+def test_a_saved_tagger_comes_back_exactly_and_a_later_one_replaces_it(spark, tagger, output):
+    texts = ["write to ann.lee [at] example [dot] org or call (555) 014-2398"]
+    for model in (fit([], 0, 2, 0), tagger):
+        save_tagger(spark, model, output)
+        loaded = load_tagger(spark, output)
+        assert loaded.kinds == model.kinds and loaded.spans(texts) == model.spans(texts)
+        assert all(map(np.array_equal, loaded.weights, model.weights))
+
+
+def test_scores_count_exact_spans_and_those_that_redaction_leaves_exposed(spark):
+    def row(text: str | None, *spans: tuple) -> tuple:
+        return text, [dict(zip(Span._fields, span)) for span in spans]
+
+    rows = [
+        *[row("😀 a@b.c", ("email", 2, 7), ("email", 2, 7))] * 2,
+        row("ann lee@b.c", ("email", 0, 11)),
+        row("ann@b.c 10.0.0.1", ("name", 0, 3)),
+        row("word " * 50_000 + "Ann", ("name", 250_000, 250_003)),
+        row("odd", (None, 0, 1), ("name", 2, 4), ("name", -1, 1), ("name", 1, 1)),
+        row(None, ("name", 0, 1)),
+        ("", None),
+        ("odd", [None]),
+    ]
+    patterns_only = fit([], 0, 2, 0)
+    labelled = with_clashing_columns(frame(spark, rows, LABELLED).toDF("text", "labels"))
+    assert_rows(
+        score_personal_data(labelled.repartition(3), patterns_only, spans_col="labels"),
+        [
+            ("email", 3, 4, 2, 1, 2 / 4, 2 / 3),
+            ("ip", 0, 1, 0, 0, 0.0, None),
+            ("name", 2, 0, 0, 1, None, 0.0),
+        ],
+    )
+    assert score_personal_data(frame(spark, [], LABELLED), patterns_only).isEmpty()
+
+
 def test_the_query_keeps_every_match_and_leaves_clean_documents_alone(spark, tables):
     found = {row.doc_id: row for row in queries.personal_data(spark, tables).collect()}
     counts = database(tables).sql(specifications.PERSONAL_DATA_COUNTS).fetchall()

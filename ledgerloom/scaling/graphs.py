@@ -23,7 +23,11 @@ from pyspark.sql import functions as F
 from ledgerloom.scaling.joins import salted_join
 from ledgerloom.scaling.staging import materialize, materialize_step, ship_with_tasks
 
+# A pass aims at chunks within both sizes, and a task cuts its chunk at twice either of them.
 CHUNK_ROWS = 500_000
+CHUNK_BYTES = 8 * 2**20
+
+_RESULT_ROWS = 10_000
 
 ship_with_tasks(__name__)
 
@@ -50,10 +54,10 @@ def connected_components(edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
         labelled = materialize(merged.where("NOT (root <=> before)").drop("before"))
         levels.append(labelled.where("root = component").drop("root"))
         crossing = labelled.where("root != component").selectExpr("root AS a", "component AS b")
-        remaining = crossing.count()
-        if not remaining:
+        partitions = _chunks_needed(crossing, chunk_rows)
+        if not partitions:
             break
-        edges = _regroup(crossing.distinct(), "a", "b", step, ceil(remaining / chunk_rows))
+        edges = _regroup(crossing.distinct(), "a", "b", step, partitions)
 
     labels = levels.pop()
     while levels:
@@ -84,11 +88,12 @@ def trace_roots(forest: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
         ).transform(materialize_step, step)
         levels.append(followed)
         targets = followed.where("NOT done").selectExpr("target AS node").distinct()
-        remaining = targets.count()
-        if not remaining:
+        # Along a path or loop, each name stands once as a node and once as a target.
+        partitions = _chunks_needed(targets.selectExpr("node", "node AS target"), chunk_rows)
+        if not partitions:
             break
         needed = followed.join(targets, "node", "left_semi")
-        pointers = _regroup(needed, "node", "target", step, ceil(remaining / chunk_rows))
+        pointers = _regroup(needed, "node", "target", step, partitions)
 
     traced = levels.pop()
     while levels:
@@ -110,6 +115,15 @@ def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def _chunks_needed(links: DataFrame, chunk_rows: int) -> int:
+    """How many chunks `links` fill, by their number or by their size in Arrow."""
+    width = " + ".join(
+        f"4 + octet_length({name})" if kind == "string" else "8" for name, kind in links.dtypes
+    )
+    rows, size = links.selectExpr("count(*)", f"zeroifnull(sum({width}))").first()
+    return ceil(max(rows / chunk_rows, size / CHUNK_BYTES))
+
+
 def _regroup(links: DataFrame, one: str, other: str, step: int, partitions: int) -> DataFrame:
     """Put each link beside the others that share one of its ends, chosen anew in every pass."""
     chosen = f"if(xxhash64({one}, {step}) < xxhash64({other}, {step}), {one}, {other})"
@@ -117,45 +131,65 @@ def _regroup(links: DataFrame, one: str, other: str, step: int, partitions: int)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.Table]:
-    held, rows = [], 0
+    held, rows, size = [], 0, 0
     for batch in batches:
         held.append(batch)
         rows += batch.num_rows
-        if rows >= 2 * chunk_rows:
+        size += batch.nbytes
+        if rows >= 2 * chunk_rows or size >= 2 * CHUNK_BYTES:
             yield pa.Table.from_batches(held)
-            held, rows = [], 0
+            held, rows, size = [], 0, 0
     if rows:
         yield pa.Table.from_batches(held)
 
 
+def _result_slices(rows: int) -> Iterator[slice]:
+    """A root's name is repeated for all its nodes, so a result can be far larger than its chunk."""
+    return (slice(start, start + _RESULT_ROWS) for start in range(0, rows, _RESULT_ROWS))
+
+
 def _label_chunks(chunk_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each node of a chunk of edges, with the least node that the chunk connects it to."""
     for edges in _chunks(batches, chunk_rows):
-        nodes = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks)).sort()
-        a, b = (pc.index_in(ends, nodes).to_numpy() for ends in edges.columns)
-        root = merge_roots(np.arange(len(nodes)), a, b)
-        yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
+        yield from _label(edges)
+
+
+def _label(edges: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Each node of a chunk of edges, with the least node that the chunk connects it to."""
+    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks)
+    # Numbering the names by a sort takes a fraction of the memory of a hash table.
+    numbers = pc.rank(ends, tiebreaker="dense").to_numpy().astype(np.int32) - 1
+    place = np.empty(numbers.max() + 1, np.int32)
+    place[numbers] = np.arange(len(ends), dtype=np.int32)
+    root = merge_roots(np.arange(len(place), dtype=np.int32), *np.split(numbers, 2))
+    for some in _result_slices(len(place)):
+        nodes, roots = ends.take(place[some]), ends.take(place[root[some]])
+        yield pa.record_batch({"node": nodes, "root": roots})
 
 
 def _follow_chunks(chunk_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Move each pointer on, doubling the stride, until it is done or leaves its chunk."""
     for pointers in _chunks(batches, chunk_rows):
-        nodes, targets = pointers["node"].combine_chunks(), pointers["target"].combine_chunks()
-        steps, done = pointers["steps"].to_numpy().copy(), pointers["done"].to_numpy()
-        onward = np.where(done, -1, pc.index_in(targets, nodes).fill_null(-1).to_numpy())
-        last = np.arange(len(nodes))
-        for _ in range(len(nodes).bit_length()):
-            moving = np.flatnonzero(onward >= 0)
-            reached = onward[moving]
-            steps[moving] += steps[reached]
-            last[moving], onward[moving] = last[reached], onward[reached]
-        # Whatever still moves after more steps than the chunk has rows is circling.
-        circling = onward >= 0
+        yield from _follow(pointers)
+
+
+def _follow(pointers: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Move each pointer on, doubling the stride, until it is done or leaves its chunk."""
+    nodes, targets = pointers["node"].combine_chunks(), pointers["target"].combine_chunks()
+    steps, done = pointers["steps"].to_numpy().copy(), pointers["done"].to_numpy()
+    onward = np.where(done, -1, pc.index_in(targets, nodes).fill_null(-1).to_numpy())
+    last = np.arange(len(nodes))
+    for _ in range(len(nodes).bit_length()):
+        moving = np.flatnonzero(onward >= 0)
+        reached = onward[moving]
+        steps[moving] += steps[reached]
+        last[moving], onward[moving] = last[reached], onward[reached]
+    # Whatever still moves after more steps than the chunk has rows is circling.
+    circling = onward >= 0
+    for some in _result_slices(len(nodes)):
         yield pa.record_batch(
             {
-                "node": nodes,
-                "target": targets.take(pa.array(last, mask=circling)),
-                "steps": np.where(circling, 0, steps),
-                "done": done[last] | circling,
+                "node": nodes[some],
+                "target": targets.take(pa.array(last[some], mask=circling[some])),
+                "steps": np.where(circling[some], 0, steps[some]),
+                "done": done[last[some]] | circling[some],
             }
         )

@@ -4,6 +4,7 @@ from itertools import combinations
 from random import Random
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,6 +137,45 @@ def test_roots_of_chains_hubs_and_loops(spark):
     assert_rows(graphs.trace_roots(forest.repartition(4, "node"), chunk_rows=400), expected)
 
 
+@pytest.mark.parametrize(("first_width", "width"), [(400, 400), (1000, 8)])
+@pytest.mark.parametrize("task", [graphs._label_chunks, graphs._follow_chunks])
+def test_long_names_do_not_fill_a_graph_task(task, first_width, width):
+    def name(n: int) -> str:
+        return str(n).zfill(width if n else first_width)
+
+    def links(numbers: range) -> pa.RecordBatch:
+        nodes, parents = [name(n + 1) for n in numbers], [name(n) for n in numbers]
+        if task is graphs._label_chunks:
+            return pa.record_batch({"a": nodes, "b": parents})
+        steps, done = [1] * len(nodes), [False] * len(nodes)
+        return pa.record_batch({"node": nodes, "target": parents, "steps": steps, "done": done})
+
+    path = (links(range(start, start + 2000)) for start in range(0, 200_000, 2000))
+    before, held, rows = pa.total_allocated_bytes(), 0, 0
+    for batch in task(graphs.CHUNK_ROWS, path):
+        held = max(held, pa.total_allocated_bytes() - before)
+        rows += batch.num_rows
+    assert rows >= 200_000 and held < 64 * 2**20
+
+
+def test_graphs_cut_by_bytes_are_solved_whole(spark, configure, monkeypatch):
+    monkeypatch.setattr(graphs, "CHUNK_BYTES", 20_000)
+    monkeypatch.setattr(graphs, "_RESULT_ROWS", 7)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    random = Random(8)
+    names = [name * (40 if name[0] == "Z" else 1) for name in shuffled_names(random, 1200)]
+    path, loop = names[:800], names[800:]
+    links = [*zip(path, [None, *path]), *zip(loop, [loop[-1], *loop])]
+    random.shuffle(links)
+    forest = frame(spark, links, "node string, parent string").coalesce(1)
+    assert_rows(
+        graphs.connected_components(forest.toDF("a", "b")),
+        [(name, min(group)) for group in (path, loop) for name in group],
+    )
+    expected = [(name, path[0], depth) for depth, name in enumerate(path)]
+    assert_rows(graphs.trace_roots(forest), expected + [(name, None, None) for name in loop])
+
+
 @pytest.mark.parametrize(("threshold", "crowded_pairs"), [(0.75, 10**9), (0.6, 30)])
 def test_similar_pairs_are_all_found(spark, threshold, crowded_pairs):
     random = Random(7)

@@ -76,26 +76,41 @@ def unreversed_adjustments(typed: DataFrame) -> DataFrame:
 def dormant_vendor_activity(
     typed: DataFrame, idle_days: int = 180, follow_days: int = 30
 ) -> DataFrame:
-    """Each day on which a vendor came back after `idle_days`, and what it was paid soon after."""
-    # Only payments are summed, so other postings collapse to one row a day before the shuffle.
+    """Each day on which a vendor came back after `idle_days`, and what it was paid soon after.
+
+    A silence that long can't lie within a period of `idle_days`, so only a period's first and last
+    active day matter. Payments are summed, so they keep their day and line until copies are gone.
+    """
+    day_no = "unix_date(txn_day)"
+    period = f"int(floor({day_no} / {max(idle_days, 1)}))"
     lines = typed.where(IS_POSTING).selectExpr(
         "vendor",
         "txn_day",
+        f"if(class_name = 'payment', {day_no}, {period}) AS period",
         "if(class_name = 'payment', line_id, NULL) AS line_id",
-        "if(class_name = 'payment', amount_value, 0) AS paid",
+        "if(class_name = 'payment', amount_value, NULL) AS paid",
+    )
+    active = aggregate(
+        lines,
+        ["vendor", "period", "line_id", "paid"],
+        "min(txn_day) AS first_day",
+        "max(txn_day) AS last_day",
+    )
+    keyed = active.withColumn("vendor_key", evaluated_once(L.normalize_text("vendor")))
+    days = aggregate(
+        keyed, ["vendor_key", "first_day"], "max(last_day) AS last_day", "sum(paid) AS paid"
     )
-    keyed = lines.distinct().withColumn("vendor_key", evaluated_once(L.normalize_text("vendor")))
-    days = aggregate(keyed, ["vendor_key", "txn_day"], "sum(paid) AS paid")
     in_time = "PARTITION BY vendor_key ORDER BY day_no"
+    preceding = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     following = f"RANGE BETWEEN CURRENT ROW AND {follow_days - 1} FOLLOWING"
     return (
         days.where("vendor_key != ''")
-        .selectExpr("*", "unix_date(txn_day) AS day_no")
+        .selectExpr("*", "unix_date(first_day) AS day_no")
         .selectExpr(
             "vendor_key",
-            "txn_day AS resumed_day",
-            f"day_no - lag(day_no) OVER ({in_time}) AS idle_days",
-            f"sum(paid) OVER ({in_time} {following}) AS payment",
+            "first_day AS resumed_day",
+            f"datediff(first_day, max(last_day) OVER ({in_time} {preceding})) AS idle_days",
+            f"coalesce(sum(paid) OVER ({in_time} {following}), 0) AS payment",
         )
         .where(f"idle_days >= {idle_days}")
     )
@@ -122,13 +137,16 @@ def amount_outliers(typed: DataFrame, min_postings: int = 10, spreads: int = 20)
     excess = "abs(amount_value) - median_size"
 
     def outliers(lines: DataFrame, windows: Windows) -> DataFrame:
-        centred = _with_lower_median(lines, windows, "median_size", "abs(amount_value)")
+        sized = lines.selectExpr("*", "abs(amount_value) AS size")
+        once = windows.distinct(sized, ["size", "line_id"])
+        centred = _with_lower_median(once, windows, "median_size", "size").drop("size")
         judged = centred.where(f"members >= {min_postings}").drop("members")
         measured = _with_lower_median(judged, windows, "spread", f"abs({excess})")
         return measured.where(f"spread > 0 AND {excess} > {spreads} * spread").drop("members")
 
     group = ["vendor", "class_name"]
-    return per_key(postings(typed, *group, "amount_value"), group, outliers)
+    # The copies of a line meet in its group, so they need no shuffle of their own.
+    return per_key(postings(typed, *group, "amount_value", keep_copies=True), group, outliers)
 
 
 def monetary_unit_sample(

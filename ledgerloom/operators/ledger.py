@@ -168,13 +168,15 @@ def reportable_rows(
     return kept_rows(typed, segment, columns).where(HAS_DAY_AND_VENDOR)
 
 
-def postings(typed: DataFrame, *fields: str) -> DataFrame:
+def postings(typed: DataFrame, *fields: str, keep_copies: bool = False) -> DataFrame:
     """`line_id` and the given SQL fields of each line with a day, a vendor and a non-zero value.
 
     Rows that share a `line_id` are copies, so taking distinct rows takes each line once, and the
-    copies of a line collapse before the shuffle.
+    copies of a line collapse before the shuffle. `keep_copies` saves that shuffle for a caller that
+    drops the copies in one of its own.
     """
-    return typed.where(IS_POSTING).selectExpr("line_id", *fields).distinct()
+    lines = typed.where(IS_POSTING).selectExpr("line_id", *fields)
+    return lines if keep_copies else lines.distinct()
 
 
 def spread_by_class(typed: DataFrame) -> DataFrame:

amount_outliers: shuffle narrower postings

Symptom: amount_outliers wrote more to its shuffle than the size of the ledger it read.
Evidence: its one large exchange moves 1,929,486 postings, each with a 28-digit decimal and the class name as text.
Fix: postings travel with an 18-digit amount and a class number; amounts that don't fit exactly and custom classes stay as text, so results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 874 -> 719 s, shuffle 1.57 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3182 -> 2570 s, shuffle 9.82 -> 4.61 GB, spill 0.01 -> 0.02 GB, read 1.45 -> 1.45 GB, longest task 44 -> 30 s, peak JVM execution memory of a task 604 -> 738 MB; with hot keys, at 1 GB of input CPU 837 -> 831 s, shuffle 1.63 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom import functions as L
 from ledgerloom.functions.columns import aggregate, evaluated_once
+from ledgerloom.functions.measures import MEASURE_OF_CLASS
 from ledgerloom.functions.money import MONEY
+from ledgerloom.functions.rules import UNCLASSIFIED
 from ledgerloom.operators.ledger import IS_POSTING, postings
 from ledgerloom.operators.settlements import bill_documents
 from ledgerloom.scaling.running import (
@@ -20,6 +22,8 @@ from ledgerloom.scaling.running import (
     with_running,
 )
 
+_STANDARD_CLASSES = f"array{(*MEASURE_OF_CLASS, UNCLASSIFIED)}"
+
 
 def duplicate_bills(typed: DataFrame, within_days: int = 7) -> DataFrame:
     """The bills that repeat the vendor and amount of an earlier one within `within_days`.
@@ -128,15 +132,38 @@ def _with_lower_median(rows: DataFrame, windows: Windows, name: str, value: str)
     return windows.spread(ranked, name, middle).drop("measured", "place")
 
 
+def _narrowed(lines: DataFrame) -> DataFrame:
+    """The lines with their class numbered and their amount short, which takes fewer bytes.
+
+    A decimal of up to 18 digits takes a third of the room of a longer one. An amount that doesn't
+    fit or has fractions of a cent is kept as `odd_amount`, and a custom class as `custom_class`.
+    """
+    return lines.selectExpr(
+        "*",
+        "try_cast(amount_value AS decimal(18,2)) AS rounded",
+        f"array_position({_STANDARD_CLASSES}, class_name) AS class_no",
+    ).selectExpr(
+        "line_id",
+        "if(rounded = amount_value, rounded, NULL) AS short_amount",
+        "class_no",
+        "if(class_no = 0, class_name, NULL) AS custom_class",
+        "if(rounded = amount_value, NULL, string(amount_value)) AS odd_amount",
+        "vendor",
+    )
+
+
 def amount_outliers(typed: DataFrame, min_postings: int = 10, spreads: int = 20) -> DataFrame:
     """The postings far above the median size for their vendor and class.
 
     The yardstick, `spread`, is the median distance from that median, which the outliers themselves
     can't inflate. Groups that are too small or have no spread are not judged.
     """
+    group = ["vendor", "class_no", "custom_class"]
+    amount = f"coalesce(short_amount, CAST(odd_amount AS {MONEY}))"
     excess = "abs(amount_value) - median_size"
 
-    def outliers(lines: DataFrame, windows: Windows) -> DataFrame:
+    def outliers(narrow: DataFrame, windows: Windows) -> DataFrame:
+        lines = narrow.selectExpr("line_id", *group, f"{amount} AS amount_value")
         sized = lines.selectExpr("*", "abs(amount_value) AS size")
         once = windows.distinct(sized, ["size", "line_id"])
         centred = _with_lower_median(once, windows, "median_size", "size").drop("size")
@@ -144,9 +171,16 @@ def amount_outliers(typed: DataFrame, min_postings: int = 10, spreads: int = 20)
         measured = _with_lower_median(judged, windows, "spread", f"abs({excess})")
         return measured.where(f"spread > 0 AND {excess} > {spreads} * spread").drop("members")
 
-    group = ["vendor", "class_name"]
     # The copies of a line meet in its group, so they need no shuffle of their own.
-    return per_key(postings(typed, *group, "amount_value", keep_copies=True), group, outliers)
+    posted = postings(typed, "vendor", "class_name", "amount_value", keep_copies=True)
+    return per_key(_narrowed(posted), group, outliers).selectExpr(
+        "line_id",
+        "vendor",
+        f"coalesce(custom_class, get({_STANDARD_CLASSES}, int(class_no) - 1)) AS class_name",
+        "amount_value",
+        "median_size",
+        "spread",
+    )
 
 
 def monetary_unit_sample(

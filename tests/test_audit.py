@@ -2,6 +2,7 @@
 
 import pytest
 
+from ledgerloom.functions.rules import Rule
 from ledgerloom.operators import audit
 from ledgerloom.operators.ledger import typed_ledger
 from tests.support import assert_rows, ledger, money
@@ -32,3 +33,37 @@ def test_outliers_take_one_shuffle_and_one_sort_for_each_median(spark, monkeypat
     plan = plan_of(audit.amount_outliers(typed_ledger(ledger(spark, {}, {}))))
     assert plan.count("Exchange ") == 1
     assert plan.count("Sort [") == 2
+
+
+def test_outliers_shuffle_no_long_decimal_and_no_standard_class_name(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        "ledgerloom.scaling.running.materialize", lambda rows: stored.append(rows) or rows
+    )
+    audit.amount_outliers(typed_ledger(ledger(spark, {"amount": "12.34"})))
+    (shuffled,) = stored
+    assert "decimal(28,6)" not in dict(shuffled.dtypes).values()
+    assert [value for value in shuffled.first() if isinstance(value, str)] == ["Acme"]
+
+
+@pytest.mark.parametrize("keys", ["ordinary", "hot"])
+def test_outliers_keep_odd_amounts_exact_and_custom_classes_apart(spark, request, keys):
+    if keys == "hot":
+        request.getfixturevalue("as_if_large")
+    rules = (Rule("fees", (11111,), ("journal",)), Rule("rent", (22222,), ("journal",)))
+    class_of = {"11111": "fees", "22222": "rent", None: "other"}
+    usual = ["0.000001", "1", "2", "3", "4", "5.005", "6", "7"]
+    large = ["900.004", "-9999999999999999.995", "9999999999999999999999.999999"]
+    lines = [
+        {"amount": amount, "gl_account": account, "txn_type": "Journal"}
+        for account in class_of
+        for amount in usual + large
+    ]
+    assert_rows(
+        audit.amount_outliers(typed_ledger(ledger(spark, *lines), rules=rules)),
+        [
+            (n, "Acme", class_of[line["gl_account"]], *money(line["amount"], "5.005", "3.005"))
+            for n, line in enumerate(lines, 1)
+            if line["amount"] in large
+        ],
+    )

dormant_vendor_activity: find the returns before summing payments

Symptom: dormant_vendor_activity wrote more to its shuffles than the size of the ledger it read.
Evidence: every payment went through three exchanges (26, 20 and 17 MB) to be deduplicated, summed by day and windowed, although few follow a return.
Fix: returns are found from each vendor's first and last day per period; payments are shuffled once into a hash join with them, and only the matches are deduplicated and summed. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 429 -> 396 s, shuffle 1.14 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.43 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 302 -> 69 MB; at 6 GB of input CPU 1509 -> 1246 s, shuffle 7.07 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 2.63 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 470 -> 84 MB; with hot keys, at 1 GB of input CPU 404 -> 402 s, shuffle 1.01 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.43 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 268 -> 69 MB.

@@ -21,6 +21,7 @@ from ledgerloom.scaling.running import (
     running_sum,
     with_running,
 )
+from ledgerloom.scaling.staging import materialize
 
 _STANDARD_CLASSES = f"array{(*MEASURE_OF_CLASS, UNCLASSIFIED)}"
 
@@ -77,49 +78,55 @@ def unreversed_adjustments(typed: DataFrame) -> DataFrame:
     return standing.select("line_id", *fields)
 
 
-def dormant_vendor_activity(
-    typed: DataFrame, idle_days: int = 180, follow_days: int = 30
-) -> DataFrame:
-    """Each day on which a vendor came back after `idle_days`, and what it was paid soon after.
+def _resumptions(lines: DataFrame, idle_days: int) -> DataFrame:
+    """Each `vendor_key` and `resumed_day` that ends a silence of at least `idle_days`, 1 or more.
 
     A silence that long can't lie within a period of `idle_days`, so only a period's first and last
-    active day matter. Payments are summed, so they keep their day and line until copies are gone.
+    active day matter.
     """
-    day_no = "unix_date(txn_day)"
-    period = f"int(floor({day_no} / {max(idle_days, 1)}))"
-    lines = typed.where(IS_POSTING).selectExpr(
-        "vendor",
-        "txn_day",
-        f"if(class_name = 'payment', {day_no}, {period}) AS period",
-        "if(class_name = 'payment', line_id, NULL) AS line_id",
-        "if(class_name = 'payment', amount_value, NULL) AS paid",
-    )
     active = aggregate(
         lines,
-        ["vendor", "period", "line_id", "paid"],
+        ["vendor", f"int(floor(unix_date(txn_day) / {idle_days})) AS period"],
         "min(txn_day) AS first_day",
         "max(txn_day) AS last_day",
     )
     keyed = active.withColumn("vendor_key", evaluated_once(L.normalize_text("vendor")))
-    days = aggregate(
-        keyed, ["vendor_key", "first_day"], "max(last_day) AS last_day", "sum(paid) AS paid"
-    )
-    in_time = "PARTITION BY vendor_key ORDER BY day_no"
+    in_time = "PARTITION BY vendor_key ORDER BY first_day"
     preceding = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    following = f"RANGE BETWEEN CURRENT ROW AND {follow_days - 1} FOLLOWING"
     return (
-        days.where("vendor_key != ''")
-        .selectExpr("*", "unix_date(first_day) AS day_no")
+        keyed.where("vendor_key != ''")
         .selectExpr(
             "vendor_key",
             "first_day AS resumed_day",
             f"datediff(first_day, max(last_day) OVER ({in_time} {preceding})) AS idle_days",
-            f"coalesce(sum(paid) OVER ({in_time} {following}), 0) AS payment",
         )
         .where(f"idle_days >= {idle_days}")
     )
 
 
+def dormant_vendor_activity(
+    typed: DataFrame, idle_days: int = 180, follow_days: int = 30
+) -> DataFrame:
+    """Each day on which a vendor came back after `idle_days`, and what it was paid soon after.
+
+    Those days are found first, from a few rows per vendor. Payments are then shuffled once to meet
+    them, and only the ones that follow such a day go on to be rid of copies and summed.
+    """
+    lines = typed.where(IS_POSTING)
+    resumed = materialize(_resumptions(lines, max(idle_days, 1)))
+    payments = lines.where("class_name = 'payment'").select(
+        "vendor", "txn_day", "line_id", "amount_value"
+    )
+    # Payments stream past the hashed days unsorted, and Spark can split those of a hot vendor.
+    soon_after = payments.join(
+        resumed.hint("shuffle_hash"),
+        (L.normalize_text("vendor") == F.col("vendor_key"))
+        & F.datediff("txn_day", "resumed_day").between(0, follow_days - 1),
+    )
+    once = resumed.unionByName(soon_after, allowMissingColumns=True).distinct()
+    return aggregate(once, resumed.columns, "coalesce(sum(amount_value), 0) AS payment")
+
+
 def _with_lower_median(rows: DataFrame, windows: Windows, name: str, value: str) -> DataFrame:
     """Add each key's exact lower median of a SQL value, and its number of `members`."""
     ranked = windows.running(

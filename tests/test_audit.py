@@ -1,5 +1,7 @@
 """The audit tests take each line once, and shuffle no more than they must."""
 
+from datetime import date, timedelta
+
 import pytest
 
 from ledgerloom.functions.rules import Rule
@@ -67,3 +69,54 @@ def test_outliers_keep_odd_amounts_exact_and_custom_classes_apart(spark, request
             if line["amount"] in large
         ],
     )
+
+
+def day(number: int) -> date:
+    return date(2024, 1, 1) + timedelta(number)
+
+
+def bill(number: int, **fields) -> dict:
+    return {"txn_date": day(number).isoformat(), **fields}
+
+
+def payment(number: int, amount: str, **fields) -> dict:
+    return bill(number, amount=amount, txn_type="Bill Payment", gl_account="21110", **fields)
+
+
+def test_dormant_vendors_with_copies_shared_ids_spellings_and_missing_fields(spark):
+    lines = [
+        *[bill(0), bill(179), bill(359), bill(359, vendor_name=" ACME"), bill(600)],
+        *[payment(359, "-1", line_id=100)] * 3,
+        payment(359, "-1", line_id=100, vendor_name="acme"),
+        payment(360, "-1", line_id=100),
+        *[payment(388, "-10", line_id=None)] * 2,
+        payment(389, "-100"),
+        *[payment(n, "-5", vendor_name="Bolt") for n in (0, 200)],
+        *[payment(n, "-5", vendor_name=name) for n in (0, 200) for name in (None, " ")],
+        *[bill(500, amount=amount) for amount in (None, "0")],
+        {"txn_date": None},
+    ]
+    assert_rows(
+        audit.dormant_vendor_activity(typed_ledger(ledger(spark, *lines))),
+        [
+            ("acme", day(359), 180, *money(-13)),
+            ("acme", day(600), 211, *money(0)),
+            ("bolt", day(200), 200, *money(-5)),
+        ],
+    )
+    assert audit.dormant_vendor_activity(typed_ledger(ledger(spark))).count() == 0
+
+
+@pytest.mark.parametrize("idle_days", [0, 5])
+def test_a_payment_counts_for_every_return_that_it_follows(spark, idle_days):
+    lines = [bill(0), bill(5), bill(5, vendor_name="ACME"), payment(10, "-7")]
+    assert_rows(
+        audit.dormant_vendor_activity(typed_ledger(ledger(spark, *lines)), idle_days),
+        [("acme", day(n), 5, *money(-7)) for n in (5, 10)],
+    )
+
+
+def test_payments_meet_the_returns_without_a_sort_or_a_broadcast(spark):
+    plan = plan_of(audit.dormant_vendor_activity(typed_ledger(ledger(spark, {}, {}))))
+    assert "ShuffledHashJoin" in plan and "Inner, BuildRight" in plan
+    assert "Sort [" not in plan and "Broadcast" not in plan
